@@ -18,6 +18,14 @@ def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a new column that later filters read, where Catalyst would have them each compute it again.
+
+    Filters are not pushed through a generator, and this one yields exactly one row.
+    """
+    return F.explode(F.array(value))
+
+
 def first_label(cases: Iterable[tuple[str, Column]], default: str | None = None) -> Column:
     """The label of the first case whose condition holds, else ``default``."""
     (label, condition), *others = cases

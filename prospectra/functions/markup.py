@@ -10,8 +10,12 @@ markup, and an element left open ends with its parent or with the page.
 
 import re
 import sys
-from collections.abc import Callable
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from functools import cache, partial
 from html import unescape
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from prospectra.functions.expressions import ColumnOrName, as_column
 from prospectra.functions.text import WHITE_SPACE
@@ -27,30 +31,35 @@ from prospectra.functions.text import WHITE_SPACE
 # The scanner travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+# The forms that markup takes after its "<". Java and Python read these patterns alike.
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
+_SCRIPT_START = rf"script(?=[\s/>]){_ATTRIBUTES}>"
+_SCRIPT_CONTENT = r"(?:(?<=/>)|(?:[^<]++|<(?!/script[\s/>]))*+)"
 _TOKEN_FORMS = (
+    r"/[^>]*+>?",
     r"!--.*?(?:-->|(?!.))",
-    rf"script(?=[\s/>]){_ATTRIBUTES}((?<=/)>|>.*?(?=</script[\s/>]|(?!.)))",
-    rf"style(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?=</style[\s/>]|(?!.))",
-    rf"(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>",
-    r"[!?/][^>]*+>?",  # a doctype or the like
-    r"[a-z].*",  # a tag that the end of the page cuts off
+    _SCRIPT_START + _SCRIPT_CONTENT,
+    (_SCRIPT_START + _SCRIPT_CONTENT).replace("script", "style"),
+    f"[a-z]{_ATTRIBUTES}>?",
+    r"[!?][^>]*+>?",
 )
-_TOKEN = rf"(?is)<(?:{'|'.join(_TOKEN_FORMS)})"
-# The script group starts at the ">" before the content, which tells an empty script from no script.
-_SCRIPT_GROUP, _NAME_GROUP, _ATTRIBUTES_GROUP, _STRIDE = 1, 2, 3, 4
+_TOKEN = "|".join(_TOKEN_FORMS)
 
-_TOKENS = re.compile(_TOKEN, re.ASCII)
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_TOKENS = re.compile(f"(?ais)<({_TOKEN})")
+_TAG = re.compile(rf"(?ai)(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>")
+_ATTRIBUTE = re.compile(r"""(?a)([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Results move into Arrow this often, before Python's garbage collector starts to spend time on them.
+_PAGES_PER_CHUNK = 32
+
 
 class Select(NamedTuple):
     """Which elements to return, in document order, and what to say about each.
 
-    ``tags`` and ``fields`` are space-separated names. A field is ``tag``, ``text`` (all text inside the
-    element, stripped) or an attribute, which is null when absent. ``inside`` selects among the element's
-    descendants and is returned under that name.
+    ``tags`` and ``fields`` are space-separated names. A field is ``tag``, ``text`` (all text inside the element,
+    stripped), ``source`` (the content of a script or style) or an attribute, which is null when absent. ``inside``
+    selects among the element's descendants and is returned under that name.
     """
 
     tags: str
@@ -58,119 +67,113 @@ class Select(NamedTuple):
     inside: "Select | None" = None
 
 
-def tag_names(html: ColumnOrName) -> Column:
-    """The lower-case names of a page's tags; those of end tags start with a slash."""
-    names = F.regexp_extract_all(html, F.lit(_TOKEN), _NAME_GROUP)
-    return F.split(F.lower(F.array_join(names, " ")), " ")
-
-
-def count_tag(names: ColumnOrName, tag: str) -> Column:
-    """How many elements of one kind the result of :func:`tag_names` holds. Not for scripts or styles."""
-    return F.array_size(names) - F.array_size(F.array_remove(names, tag))
+def start_tags(html: ColumnOrName, tags: Sequence[str]) -> Column:
+    """The lower-case name of each of a page's elements that is one of ``tags``. Not for scripts or styles."""
+    names = _extract_tokens(html, rf"({'|'.join(tags)})(?=[\s/>]){_ATTRIBUTES}>")
+    return F.transform(names, F.lower)
 
 
 def script_texts(html: ColumnOrName) -> Column:
     """The content of each script of a page; that of an external script is empty."""
-    scripts = F.array_remove(F.regexp_extract_all(html, F.lit(_TOKEN), _SCRIPT_GROUP), "")
-    return F.transform(scripts, lambda script: F.substr(script, F.lit(2)))
+    return _extract_tokens(html, f"{_SCRIPT_START}({_SCRIPT_CONTENT})")
 
 
-def select_elements(html: ColumnOrName, *, scripts: bool = False, **selects: Select) -> Column:
+def _extract_tokens(html: ColumnOrName, form: str) -> Column:
+    """The one group of ``form`` wherever a token has that form. Each match skips all that precedes it."""
+    skipped = f"(?:[^<]++|<(?!{form})(?:{_TOKEN})?+)*+"
+    return F.regexp_extract_all(html, F.lit(rf"(?is)\G{skipped}<{form}"), 2)
+
+
+def select_elements(html: ColumnOrName, **selects: Select) -> Column:
     """A struct with one array of elements per named selection, from a single scan of the page.
 
-    With ``scripts``, the struct also holds :func:`script_texts` under that name. No input makes the scan
-    fail, and a null page has no elements.
+    No input makes the scan fail, and a null page has no elements.
     """
-    schema = StructType()
-    for name, select in selects.items():
-        schema.add(name, _result_type(select))
-    if scripts:
-        schema.add("scripts", ArrayType(StringType()))
-    wanted = frozenset(tag for select in selects.values() for tag in _all_tags(select))
+    schema = StructType([StructField(name, _result_type(select)) for name, select in selects.items()])
     readers = [_reader(select) for select in selects.values()]
     arrow_type = to_arrow_type(schema)
 
-    def read_page(content: bytes | None) -> tuple:
-        parts = _TOKENS.split((content or b"").decode("utf-8", "replace"))
-        elements, texts = _scan(parts, wanted), parts[::_STRIDE]
-        found = [read(elements, elements, texts) for read in readers]
-        if scripts:
-            found.append([script[1:] for script in parts[_SCRIPT_GROUP::_STRIDE] if script])
-        return tuple(found)
-
     @F.arrow_udf(schema)
-    def scan_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([read_page(page) for page in pages.to_pylist()], arrow_type)
+    def scan_pages(contents: pa.Array) -> pa.Array:
+        # Pages repeat the same few tags, so each distinct one is taken apart once per batch.
+        classify = cache(_classify)
+        pages = (_Page((content or b"").decode("utf-8", "replace"), classify) for content in contents.to_pylist())
+        results = (tuple([read(page, -1, len(page.tokens)) for read in readers]) for page in pages)
+        chunks = [pa.array(chunk, arrow_type) for chunk in batched(results, _PAGES_PER_CHUNK)]
+        return pa.chunked_array(chunks, arrow_type).combine_chunks()
 
     # The mark stops Catalyst from copying the scan into every filter on its result.
     return scan_pages.asNondeterministic()(as_column(html).cast("binary"))
 
 
-class _Element:
-    """An element, with the slices of the page's texts and of its later elements that lie inside it."""
-
-    __slots__ = ("tag", "attributes", "text_start", "text_stop", "inside_start", "inside_stop")
-
-    def __init__(self, tag: str, attributes: str, text_start: int, inside_start: int) -> None:
-        self.tag, self.attributes = tag, attributes
-        self.text_start, self.inside_start = text_start, inside_start
-        self.text_stop = self.inside_stop = None
-
-
-def _scan(parts: list[str | None], wanted: frozenset[str]) -> list[_Element]:
-    elements, open_tags, open_elements = [], [], []
-    for token, name in enumerate(parts[_NAME_GROUP::_STRIDE]):
-        if name is None:
-            continue
-        if name[0] != "/":
-            tag, attributes = name.lower(), parts[token * _STRIDE + _ATTRIBUTES_GROUP]
-            open_tags.append(tag)
-            if tag in wanted:
-                elements.append(_Element(tag, attributes, token + 1, len(elements) + 1))
-                open_elements.append(elements[-1])
-            if tag not in _VOID_TAGS and attributes[-2:].lstrip() not in ("/", '"/', "'/"):
-                continue
-        elif (tag := name[1:].lower()) not in reversed(open_tags):
-            continue
-        closed = None
-        while closed != tag:
-            if (closed := open_tags.pop()) in wanted:
-                element = open_elements.pop()
-                element.text_stop, element.inside_stop = token + 1, len(elements)
-    return elements
-
-
-def _reader(select: Select) -> Callable:
-    tags = select.tags.split()
-    getters = [_getter(field) for field in select.fields.split()]
-    if select.inside:
-        read_inside = _reader(select.inside)
-        getters.append(lambda it, page, texts: read_inside(page[it.inside_start : it.inside_stop], page, texts))
-
-    def read(scope: list[_Element], page: list[_Element], texts: list[str]) -> list[tuple]:
-        return [tuple([get(it, page, texts) for get in getters]) for it in scope if it.tag in tags]
+class _Page:
+    """A page as tokens and the texts before each. An element goes by the number of the token that starts it."""
+
+    def __init__(self, html: str, classify: Callable[[str], tuple[str, bool, bool]]) -> None:
+        parts = _TOKENS.split(html)
+        self.texts, self.tokens = parts[::2], parts[1::2]
+        self.starts = starts = defaultdict(list)
+        self.ends = ends = [len(self.tokens)] * len(self.tokens)
+        open_tags, open_elements = [""], []
+        for at, (tag, opens, closes) in enumerate(map(classify, self.tokens)):
+            if opens:
+                starts[tag].append(at)
+                open_tags.append(tag)
+                open_elements.append(at)
+            if closes and (tag == open_tags[-1] or tag in open_tags):
+                ends[open_elements.pop()] = at
+                while open_tags.pop() != tag:
+                    ends[open_elements.pop()] = at
+
+    def tag(self, element: int) -> str:
+        return _classify(self.tokens[element])[0]
+
+    def text(self, element: int) -> str:
+        pieces = self.texts[element + 1 : self.ends[element] + 1]
+        text = "".join(pieces)
+        return ("".join(map(_decode, pieces)) if "&" in text else text).strip(WHITE_SPACE)
+
+    def source(self, element: int) -> str:
+        return _TAG.sub("", self.tokens[element], count=1)
+
+    def attribute(self, element: int, name: str) -> str | None:
+        for found, *value in reversed(_ATTRIBUTE.findall(_TAG.match(self.tokens[element])[3])):
+            if found.lower() == name:
+                return _decode("".join(value))
+        return None
 
-    return read
 
+def _classify(token: str) -> tuple[str, bool, bool]:
+    """A token's tag name, whether it opens an element and whether it closes one."""
+    if not (match := _TAG.match(token)):
+        return "", False, False
+    is_end, tag = bool(match[1]), match[2].lower()
+    return tag, not is_end, is_end or tag in _VOID_TAGS or match[3][-2:].lstrip() in ("/", '"/', "'/")
 
-def _getter(field: str) -> Callable:
-    def tag(element: _Element, *_) -> str:
-        return element.tag
 
-    def text(element: _Element, _, texts: list[str]) -> str:
-        pieces = texts[element.text_start : element.text_stop]
-        return "".join([_decode(piece) if "&" in piece else piece for piece in pieces]).strip(WHITE_SPACE)
+def _reader(select: Select) -> Callable[[_Page, int, int], list[tuple]]:
+    """A function that gives the selection among the elements after one token and up to another."""
+    tags = select.tags.split()
+    built_in = {"tag": _Page.tag, "text": _Page.text, "source": _Page.source}
+    getters = [built_in.get(field) or partial(_Page.attribute, name=field) for field in select.fields.split()]
+    if select.inside:
+        read_inside = _reader(select.inside)
+        getters.append(lambda page, element: read_inside(page, element, page.ends[element]))
 
-    def attribute(element: _Element, *_) -> str | None:
-        for name, *value in reversed(_ATTRIBUTE.findall(element.attributes)):
-            if name.lower() == field:
-                return _decode("".join(value))
-        return None
+    def read(page: _Page, start: int, end: int) -> list[tuple]:
+        found = []
+        for tag in tags:
+            elements = page.starts[tag]
+            found += elements[bisect_right(elements, start) : bisect_right(elements, end)]
+        found.sort()
+        return [tuple([get(page, element) for get in getters]) for element in found]
 
-    return {"tag": tag, "text": text}.get(field, attribute)
+    return read
 
 
 def _decode(text: str) -> str:
+    # The commonest entity by far is replaced directly, which is much faster than the general decoder.
+    text = text.replace("&nbsp;", "\xa0")
     try:
         return unescape(text)
     except ValueError:
@@ -178,14 +181,6 @@ def _decode(text: str) -> str:
         return unescape(re.sub("&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", text))
 
 
-def _all_tags(select: Select) -> list[str]:
-    return select.tags.split() + (_all_tags(select.inside) if select.inside else [])
-
-
 def _result_type(select: Select) -> ArrayType:
-    element = StructType()
-    for field in select.fields.split():
-        element.add(field, StringType())
-    if select.inside:
-        element.add("inside", _result_type(select.inside))
-    return ArrayType(element)
+    element = StructType([StructField(field, StringType()) for field in select.fields.split()])
+    return ArrayType(element.add("inside", _result_type(select.inside)) if select.inside else element)

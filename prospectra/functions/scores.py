@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from prospectra.functions.expressions import ColumnOrName, as_column
-from prospectra.functions.text import SPACE_PATTERN, strip, whole_match
+from prospectra.functions.text import SPACES
 
 MIN_SCORE, MAX_SCORE = 0, 220
 FIRST_YEAR, LAST_YEAR = 2011, 2024
@@ -19,7 +19,7 @@ _NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 
 def number_text(text: ColumnOrName) -> Column:
     """The stripped text if it is a plain decimal number in ASCII digits, else null."""
-    return whole_match(strip(text), _NUMBER)
+    return _number_before(text, "")
 
 
 def number(text: ColumnOrName) -> Column:
@@ -29,7 +29,11 @@ def number(text: ColumnOrName) -> Column:
 
 def rate(text: ColumnOrName) -> Column:
     """A number with an optional percent sign, as a double: ``87 %`` gives 87."""
-    return F.regexp_substr(strip(text), F.lit(rf"\A{_NUMBER}(?=(?:{SPACE_PATTERN}*%)?\z)")).cast("double")
+    return _number_before(text, f"{SPACES}%?").cast("double")
+
+
+def _number_before(text: ColumnOrName, suffix: str) -> Column:
+    return F.nullif(F.regexp_extract(text, rf"\A{SPACES}({_NUMBER}){suffix}{SPACES}\z", 1), F.lit(""))
 
 
 def in_score_range(score: ColumnOrName) -> Column:
@@ -44,7 +48,8 @@ def is_score_year(year: ColumnOrName) -> Column:
 
 def exact_score(text: ColumnOrName) -> Column:
     """The text as an exact decimal if it is a possible admission score, else null."""
-    return F.when(in_score_range(number(text)), number_text(text).try_cast(EXACT_SCORE))
+    score = number_text(text).try_cast(EXACT_SCORE)
+    return F.when(in_score_range(score), score)
 
 
 def is_valid_entry(year: ColumnOrName, score: ColumnOrName) -> Column:

@@ -8,7 +8,10 @@ from prospectra.functions.expressions import ColumnOrName, as_column
 # Every character with the Unicode White_Space property.
 _WIDE_SPACES = (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(map(chr, _WIDE_SPACES))
-SPACE_PATTERN = r"\p{IsWhite_Space}"
+
+# The same as patterns: one such character, and any number of them.
+SPACE = r"\p{IsWhite_Space}"
+SPACES = f"{SPACE}*+"
 
 # Letters that writers use interchangeably: three alefs for the bare alef, and alef maqsura for ya.
 LETTER_FOLDS = {"آ": "ا", "أ": "ا", "إ": "ا", "ى": "ي"}
@@ -24,12 +27,12 @@ def strip(text: ColumnOrName) -> Column:
 
 def squeeze(text: ColumnOrName) -> Column:
     """The stripped text with every run of white space reduced to one space."""
-    return F.trim(F.regexp_replace(text, f"{SPACE_PATTERN}+", " "))
+    return F.trim(F.regexp_replace(text, f"{SPACE}+", " "))
 
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is null or only white space."""
-    return F.coalesce(strip(text), F.lit("")) == ""
+    return F.coalesce(F.ltrim(text, F.lit(WHITE_SPACE)), F.lit("")) == ""
 
 
 def is_filled(text: ColumnOrName) -> Column:
@@ -39,7 +42,7 @@ def is_filled(text: ColumnOrName) -> Column:
 
 def is_stated(text: ColumnOrName) -> Column:
     """Whether the text says something: once stripped, it is neither empty nor a dash."""
-    return is_filled(strip(text))
+    return F.regexp_like(F.coalesce(text, F.lit("")), F.lit(rf"\A(?!{SPACES}-?{SPACES}\z)"))
 
 
 def if_stated(text: ColumnOrName) -> Column:

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from prospectra.functions.expressions import computed_once
 from prospectra.functions.scores import LAST_YEAR, in_score_range, number
 from prospectra.session import checkpoint
 
@@ -22,7 +23,7 @@ def score_segments(offerings: DataFrame, k: int = 5) -> DataFrame:
     Tiers are k-means clusters, numbered from the least selective. There are ``k`` unless fewer profiles differ.
     """
     scores = F.transform(F.lit([str(year) for year in PROFILE_YEARS]), lambda year: number(F.try_element_at("score_history", year)))
-    profiles = offerings.select("record_id", F.explode(F.array(scores)).alias("profile"))
+    profiles = offerings.select("record_id", computed_once(scores).alias("profile"))
     profiles = checkpoint(profiles.where(F.forall("profile", in_score_range)))
 
     centres = _fit_centres(profiles, k)

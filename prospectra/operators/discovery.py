@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prospectra import layout
+from prospectra.functions.expressions import computed_once
 from prospectra.functions.urls import detail_url, id_code, id_prefix, is_programme_code
 from prospectra.operators.captures import current_captures, on_captured_sites
 from prospectra.operators.joins import skew_join
 from prospectra.operators.ranking import first_per_key
 from prospectra.schemas import LINK_FIELDS
-from prospectra.session import shuffle_partitions
+from prospectra.session import spread_by
 
 RANGE_SIZE = 1000
 
@@ -40,8 +41,7 @@ def id_forms(tracks: DataFrame, codes: Sequence[str] = layout.KNOWN_CODES) -> Da
 def pattern_candidates(sites: DataFrame, tracks: DataFrame, codes: Sequence[str] = layout.KNOWN_CODES) -> DataFrame:
     """The URLs that pattern discovery probes on each site: at most three per fixed track and known code."""
     forms = id_forms(tracks, codes).agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
-    spread = sites.repartition(shuffle_partitions(sites.sparkSession), "site")
-    candidates = spread.select("site", forms.alias("forms")).select("site", F.inline("forms"))
+    candidates = spread_by(sites, "site").select("site", forms.alias("forms")).select("site", F.inline("forms"))
     return candidates.withColumn("url", detail_url("site", "ramz_id")).select("site", *LINK_FIELDS, "form_rank")
 
 
@@ -65,8 +65,7 @@ def track_seeds(links: DataFrame) -> DataFrame:
 
 def unseen_neighbours(links: DataFrame, size: int = RANGE_SIZE) -> DataFrame:
     """A link for each of the ``size`` codes in a track's range that the track does not have yet."""
-    # Each row is about to become a thousand, which adaptive execution cannot foresee when it merges partitions.
-    ranges = _open_ranges(links, size).repartition(shuffle_partitions(links.sparkSession))
+    ranges = spread_by(_open_ranges(links, size), *_SITE_TRACK)
     unseen = ranges.selectExpr("*", f"explode(array_except(sequence(start, start + {size - 1}), known)) AS code")
     with_ids = unseen.selectExpr("*", "CAST(code AS STRING) AS ramz_code", "prefix || code AS ramz_id")
     return with_ids.withColumn("url", detail_url("site", "ramz_id")).select("site", *LINK_FIELDS)
@@ -118,7 +117,7 @@ def range_closure(seeds: DataFrame, hits: DataFrame, size: int = RANGE_SIZE) ->
 
     origins = _with_code_parts(seeds).select(*family, "bac_value", F.col("start").alias("origin")).distinct()
     ends = F.aggregate("starts", F.array(F.col("origin") + (size - 1)), extend)
-    intervals = origins.join(ladders, family).select(*family, "bac_value", "origin", F.explode(F.array(ends)).alias("ends"))
+    intervals = origins.join(ladders, family).select(*family, "bac_value", "origin", computed_once(ends).alias("ends"))
     found = skew_join(codes, intervals, family, "inner").where("code BETWEEN origin AND array_max(ends)")
 
     link = [*_SITE_TRACK, "ramz_id", "ramz_code", "url"]

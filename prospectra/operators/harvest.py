@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prospectra import layout
+from prospectra.functions.expressions import ColumnOrName, computed_once, let
 from prospectra.functions.markup import Select, select_elements
-from prospectra.functions.urls import form_value, id_code, query_value, resolve_url, site_url
+from prospectra.functions.urls import id_code, query_value, resolve_url, site_url
 from prospectra.operators.captures import CAPTURE_ORDER, served_pages, site_pages
 from prospectra.operators.joins import skew_join
 from prospectra.operators.ranking import first_per_key
 
 _QUOTED_TARGET = rf'"([^"]*{re.escape(layout.DETAIL_SCRIPT)}[^"]*)"'
 _STANDALONE_CODE = r"(?<![\p{L}\p{N}_])\p{Nd}{5,6}(?![\p{L}\p{N}_])"
+_CANDIDATE = "struct<found_by: string, ramz_code: string, ramz_id: string, url: string>"
 
 
 def search_forms(responses: DataFrame) -> DataFrame:
@@ -56,100 +58,89 @@ def form_tracks(forms: DataFrame) -> DataFrame:
     return tracks.selectExpr("site", "value AS bac_value", "text AS bac_text", "position", "select_name", "action")
 
 
-def result_candidates(responses: DataFrame) -> DataFrame:
-    """Every programme link on every served search result, numbered within its page by ``position``."""
-    results = served_pages(responses).where("params IS NOT NULL")
-    bac_value = form_value("params", layout.TRACK_FIELD).alias("bac_value")
-    pages = _with_finds(results).select("response_id", "site", bac_value, "finds")
-    return _renumbered(_resolve_finds(pages).distinct(), ["response_id"])
+def search_results(responses: DataFrame) -> DataFrame:
+    """The captures of searches, with each body replaced by ``candidates``: the programme links on it, in order.
 
+    Popup anchors come first, then anchors in table cells that show a code, then direct anchors. A capture that did
+    not deliver a page has none. Results are read where they are scanned, so no body is shuffled.
+    """
+    anchor = Select("a", "href")
+    page = select_elements(F.expr("IF(status = 200, body, NULL)"), anchors=anchor, cells=Select("td", "text", anchor))
 
-def first_link_per_code(candidates: DataFrame, page: list[str]) -> DataFrame:
-    """Each page's first candidate for every code, numbered afresh. ``page`` are the columns that name a page."""
-    return _renumbered(first_per_key(candidates, [*page, "ramz_code"], ["position"]), page)
-
-
-def form_links(responses: DataFrame) -> DataFrame:
-    """For every track of every site, the links of the first search endpoint whose answer has any."""
-    root = site_url("site", F.lit(""))
-    own_endpoint = F.when(F.col("action") != "", resolve_url(root, "action"))
-    endpoints = F.array(own_endpoint, *(site_url("site", F.lit(path)) for path in layout.SEARCH_PATHS))
-    attempts = form_tracks(search_forms(responses)).select(
-        "site",
-        "bac_value",
-        "bac_text",
-        F.col("position").alias("track_position"),
-        F.format_string(layout.SEARCH_PARAMS, "bac_value").alias("params"),
-        F.posexplode(endpoints).alias("endpoint_rank", "url"),
-    )
-    answers = _with_finds(_search_answers(responses)).select("url", "params", "method", "finds")
-    answered = skew_join(attempts, answers.hint("merge"), ["url", "params"], "inner").drop("url", "params")
-
-    # A track has at most one page per endpoint, and all that follows works within this one partitioning.
-    track = ["site", "bac_value"]
-    candidates = _resolve_finds(answered).repartition(*track)
-    best_rank = F.min("endpoint_rank").over(Window.partitionBy(*track))
-    winners = candidates.withColumn("best_rank", best_rank).where("endpoint_rank = best_rank")
-    return first_link_per_code(winners, track).select(
-        *track, "ramz_code", "bac_text", "track_position", "endpoint_rank", "method", "position", "ramz_id", "url"
-    )
-
+    def resolve(find: Column) -> Column:
+        def link(ramz_id: Column) -> Column:
+            url = resolve_url(site_url("site", F.lit("")), find["target"])
+            return F.struct(find["found_by"], F.coalesce(find["code"], id_code(ramz_id)), ramz_id, url)
 
-def _search_answers(responses: DataFrame) -> DataFrame:
-    """The page that each search gets: by GET, or by POST if GET was refused. A network error gets none."""
+        return let(F.coalesce(query_value(find["target"], "id"), find["code"]), link).cast(_CANDIDATE)
 
-    def newest(method: str) -> Column:
-        order = F.when(F.col("method") == method, F.struct(*CAPTURE_ORDER))
-        return F.max_by(F.struct("method", "status", "body"), order).alias(f"by_{method.lower()}")
+    candidates = F.filter(F.transform(_finds("page"), resolve), lambda link: F.isnotnull(link["ramz_id"]))
+    searches = responses.where("params IS NOT NULL").withColumn("page", page)
+    return searches.withColumn("candidates", computed_once(candidates)).drop("page", "body")
 
-    searches = responses.where("params IS NOT NULL").groupBy("url", "params").agg(newest("GET"), newest("POST"))
-    answer = F.expr("CASE WHEN by_get.status = 200 THEN by_get WHEN by_get.status <> 200 THEN by_post END")
-    return served_pages(searches.withColumn("answer", answer).select("url", "params", "answer.*"))
 
+def first_per_code(candidates: str = "candidates") -> Column:
+    """The first of a page's candidates for every code, in their order."""
+    by_code = F.expr(f"sort_array(transform({candidates}, (link, at) -> struct(link.ramz_code AS code, at)))")
 
-def _with_finds(pages: DataFrame) -> DataFrame:
-    """Add ``finds``: the unresolved targets of popup anchors, then of cells with a code, then of direct anchors."""
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda it, index: ~F.equal_null(it["code"], F.get(ordered, index - 1)["code"]))["at"]
 
-    def finds(found_by: str, targets: Column, cell_code: Column) -> Column:
-        kind = F.lit(found_by).alias("found_by")
-        return F.transform(targets, lambda it: F.struct(kind, cell_code.alias("cell_code"), it.alias("target")))
+    return F.transform(F.sort_array(let(by_code, firsts)), lambda at: F.get(candidates, at))
 
-    def popup_targets(anchors: Column, call: str) -> Column:
-        calls = F.filter(anchors["href"], lambda href: href.contains(call))
-        return F.array_remove(F.transform(calls, lambda href: F.regexp_extract(href, _QUOTED_TARGET, 1)), "")
 
-    def cell_finds(cell: Column) -> Column:
-        code = F.regexp_substr(cell["text"], F.lit(_STANDALONE_CODE))
-        return finds("cell", popup_targets(cell["inside"], layout.POPUP_FUNCTION), code)
+def link_rows(pages: DataFrame, links: ColumnOrName) -> DataFrame:
+    """One row per link in each page's array, with its fields and its ``position`` from 1."""
+    return pages.select("*", F.posexplode(links)).selectExpr("*", "pos + 1L AS position", "col.*").drop("pos", "col")
 
-    def is_direct(href: Column) -> Column:
-        return href.contains(layout.DETAIL_SCRIPT) & href.contains("id=") & ~href.rlike(r"(?i)\Ajavascript:")
 
-    anchor = Select("a", "href")
-    anchors, no_code = F.col("page.anchors"), F.lit(None).cast("string")
-    all_finds = F.concat(
-        finds("popup", popup_targets(anchors, f"javascript:{layout.POPUP_FUNCTION}"), no_code),
-        F.flatten(F.transform("page.cells", cell_finds)),
-        finds("direct", F.filter(anchors["href"], is_direct), no_code),
+def form_links(tracks: DataFrame, results: DataFrame) -> DataFrame:
+    """For each of :func:`form_tracks`, the links of the first endpoint whose answer in :func:`search_results` has any."""
+    own_endpoint = F.when(F.col("action") != "", resolve_url(site_url("site", F.lit("")), "action"))
+    endpoints = F.array(own_endpoint, *(site_url("site", F.lit(path)) for path in layout.SEARCH_PATHS))
+    attempts = tracks.withColumnRenamed("position", "track_position").select(
+        "*",
+        F.format_string(layout.SEARCH_PARAMS, "bac_value").alias("params"),
+        F.posexplode(endpoints).alias("endpoint_rank", "url"),
     )
-    page = select_elements("body", anchors=anchor, cells=Select("td", "text", anchor))
-    return pages.withColumn("page", page).withColumn("finds", all_finds).drop("page")
+    answered = skew_join(attempts, _fruitful_answers(results).hint("merge"), ["url", "params"], "inner").drop("url")
+    winners = first_per_key(answered, ["site", "bac_value"], ["endpoint_rank"])
+    track = ["bac_text", "track_position", "endpoint_rank", "method"]
+    return link_rows(winners, "links").select("site", "bac_value", "ramz_code", *track, "position", "ramz_id", "url")
 
 
-def _resolve_finds(pages: DataFrame) -> DataFrame:
-    """One row per find that names a programme, with ``position`` giving their order."""
-    ramz_code = F.when(F.col("found_by") == "cell", F.col("cell_code")).otherwise(id_code("ramz_id"))
+def _fruitful_answers(results: DataFrame) -> DataFrame:
+    """Each search's answer if it has ``links``: that to GET, or to POST if GET was refused. An error has no answer."""
+    newest = (
+        f"max_by(struct(method, status, links), IF(method = '{it}', struct({', '.join(CAPTURE_ORDER)}), NULL)) AS by_{it}"
+        for it in ("GET", "POST")
+    )
     return (
-        pages.select("*", F.posexplode_outer("finds").alias("position", "find"))
-        .select("*", "find.*")
-        .withColumn("url", resolve_url(site_url("site", F.lit("")), "target"))
-        .withColumn("ramz_id", F.coalesce(query_value("target", "id"), "cell_code"))
-        .withColumn("ramz_code", ramz_code)
-        .where("ramz_code IS NOT NULL")
-        .drop("finds", "find", "cell_code", "target")
+        results.withColumn("links", first_per_code())
+        .groupBy("url", "params")
+        .agg(*map(F.expr, newest))
+        .selectExpr("*", "CASE by_GET.status = 200 WHEN true THEN by_GET WHEN false THEN by_POST END AS answer")
+        .select("url", "params", "answer.method", "answer.links")
+        .where("size(links) > 0")
     )
 
 
-def _renumbered(links: DataFrame, page: list[str]) -> DataFrame:
-    position = F.row_number().over(Window.partitionBy(*page).orderBy("position"))
-    return links.withColumn("position", position.cast("long"))
+def _finds(page: str) -> Column:
+    """How each link on the page was found, the code that its cell shows if that is how, and its unresolved target."""
+
+    def popups(found_by: str, code: str, anchors: str, call: str) -> str:
+        calls = f"filter({anchors}.href, href -> contains(href, '{call}'))"
+        targets = f"array_remove(transform({calls}, href -> regexp_extract(href, r'{_QUOTED_TARGET}')), '')"
+        return finds(found_by, code, targets)
+
+    def finds(found_by: str, code: str, targets: str) -> str:
+        return f"transform({targets}, target -> struct('{found_by}' AS found_by, {code} AS code, target))"
+
+    no_code, cell_code = "string(NULL)", f"regexp_extract(cell.text, r'{_STANDALONE_CODE}', 0)"
+    in_cells = f"transform({page}.cells, cell -> {popups('cell', cell_code, 'cell.inside', layout.POPUP_FUNCTION)})"
+    is_direct = f"contains(href, '{layout.DETAIL_SCRIPT}') AND contains(href, 'id=') AND href NOT ILIKE 'javascript:%'"
+    return F.concat(
+        F.expr(popups("popup", no_code, f"{page}.anchors", f"javascript:{layout.POPUP_FUNCTION}")),
+        F.expr(f"filter(flatten({in_cells}), find -> find.code <> '')"),
+        F.expr(finds("direct", no_code, f"filter({page}.anchors.href, href -> {is_direct})")),
+    )

@@ -1,35 +1,40 @@
 """Nearest neighbours along a score, without comparing pairs.
 
-A *ladder* is a group of rows, its *rungs*, in score order. Each rung holds an ``entries`` array, or null if it
-only asks a question, and is told the entries that precede it. The order is cut into bands that are scanned in
-parallel. A second scan over one summary per band carries entries across, so no task sees a whole ladder.
+A *ladder* is a group of rows, its *rungs*, each at its own ``level``. A rung holds an ``entries`` array, or null if
+it only asks a question, and is told the entries next to it. Levels are cut into bands one point wide, which are
+scanned in parallel. A second scan over one summary per band carries entries across, so no task sees a whole ladder.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prospectra.session import spread_by
+
+# For each side: the window function that looks there, the one that looks away, and the rung that sees a whole band.
+_SIDES = {"below": ("lag", "lead", "max_by"), "above": ("lead", "lag", "min_by")}
+
 
 @dataclass(frozen=True)
 class Nearest:
-    """Keeps the ``count`` nearest entries."""
+    """Keeps the ``count`` nearest entries. The methods take and return SQL expressions."""
 
     count: int
 
     @property
     def depth(self) -> int:
-        """How many of the rungs that offer entries a rung has to look back over."""
+        """How many of the rungs that offer entries a rung has to look over."""
         return self.count
 
-    def offered(self, ladder: WindowSpec) -> Column:
-        """The entries that a rung offers to later ones."""
-        return F.col("entries")
+    def offered(self, entries: str, onward: str, window: str) -> str:
+        """The entries that a rung offers to those which the window function ``onward`` reaches from it."""
+        return entries
 
-    def shortlist(self, entries: Column) -> Column:
-        """Those of the entries, nearest first, that a later rung may need."""
-        return F.slice(entries, 1, self.count)
+    def shortlist(self, entries: str) -> str:
+        """Those of the entries, nearest first, that any rung may need."""
+        return f"slice({entries}, 1, {self.count})"
 
 
 class NearestOfOthers(Nearest):
@@ -40,55 +45,52 @@ class NearestOfOthers(Nearest):
         """Each wanted entry can lie behind ``count`` offering rungs of the owner that is left out."""
         return self.count * (self.count + 1)
 
-    def offered(self, ladder: WindowSpec) -> Column:
+    def offered(self, entries: str, onward: str, window: str) -> str:
         """Of a run of rungs with one and the same owner, only the last ``count`` can matter to anyone else."""
-        sole_owner = F.expr("IF(array_min(entries.owner) = array_max(entries.owner), entries[0].owner, NULL)")
-        successors = F.array(*(F.lead(sole_owner, step + 1).over(ladder) for step in range(self.count)))
-        hidden = F.isnotnull(sole_owner) & (successors == F.array_repeat(sole_owner, self.count))
-        return F.when(~hidden, F.col("entries"))
+        sole_owner = f"IF(array_min({entries}.owner) = array_max({entries}.owner), get({entries}, 0).owner, NULL)"
+        same_onward = (f"{onward}({sole_owner}, {step + 1}) OVER {window} = {sole_owner}" for step in range(self.count))
+        return f"IF({' AND '.join(same_onward)}, NULL, {entries})"
 
-    def shortlist(self, entries: Column) -> Column:
+    def shortlist(self, entries: str) -> str:
         """Twice ``count`` entries, of which no owner has more than half."""
-
-        def consider(kept: Column, entry: Column) -> Column:
-            n_same_owner = F.size(kept) - F.size(F.array_remove(kept["owner"], entry["owner"]))
-            has_room = (F.size(kept) < 2 * self.count) & (n_same_owner < self.count)
-            return F.when(has_room, F.array_append(kept, entry)).otherwise(kept)
-
-        return F.aggregate(entries, F.slice(entries, 1, 0), consider)
+        n_same_owner = "size(filter(kept, other -> other.owner = entry.owner))"
+        has_room = f"size(kept) < {2 * self.count} AND {n_same_owner} < {self.count}"
+        step = f"(kept, entry) -> IF({has_room}, concat(kept, array(entry)), kept)"
+        return f"IF(size({entries}) <= {self.count}, {entries}, aggregate({entries}, slice({entries}, 1, 0), {step}))"
 
 
-def with_preceding(
-    rungs: DataFrame, keys: Sequence[str], band: Column, order: Sequence[Column], keep: Nearest, into: str
-) -> DataFrame:
-    """Add the column ``into``: the shortlist of the entries on earlier rungs of the ladder, nearest first.
+def with_neighbours(rungs: DataFrame, keys: Sequence[str], keep: Nearest, *sides: str) -> DataFrame:
+    """For each side, ``below`` or ``above``, add a column of that name: the shortlist of entries there, nearest first.
 
-    ``keys`` name the ladder and are never null. ``order`` is ascending and unique within a ladder, and ``band``
-    never decreases along it.
+    ``keys`` name the ladder and are never null.
     """
-    banded = rungs.withColumns({"_band": band, "_order": F.struct(*order)})
-    in_band = _look_back(banded, [*keys, "_band"], "_order", keep, "_in_band")
-    last_rung = F.max_by(_chain(F.col("entries"), F.col("_in_band")), "_order")
-    summaries = in_band.groupBy(*keys, "_band").agg(last_rung.alias("entries"))
-    summaries = summaries.withColumn("entries", F.when(F.size("entries") > 0, keep.shortlist(F.col("entries"))))
-    carried = _look_back(summaries, keys, "_band", keep, "_carried").drop("entries")
-    return (
-        in_band.join(carried, [*keys, "_band"])
-        .withColumn(into, keep.shortlist(F.concat("_in_band", "_carried")))
-        .drop("_band", "_order", "_in_band", "_carried")
-    )
-
-
-def _look_back(rungs: DataFrame, keys: Sequence[str], order: str, keep: Nearest, into: str) -> DataFrame:
-    ladder = Window.partitionBy(*keys).orderBy(order)
-    earlier = [F.expr(f"lag(_offered, {step + 1}) IGNORE NULLS").over(ladder) for step in range(keep.depth)]
-    return (
-        rungs.withColumn("_offered", keep.offered(ladder))
-        .withColumn(into, _chain(*earlier))
-        .withColumn(into, keep.shortlist(F.col(into)))
-        .drop("_offered")
-    )
-
-
-def _chain(*arrays: Column) -> Column:
-    return F.flatten(F.array_compact(F.array(*arrays)))
+    band = [*keys, "_band"]
+    banded = spread_by(rungs.withColumn("_band", F.floor("level")), *band)
+    in_band = _look(banded, band, "level", keep, dict.fromkeys(sides, "entries"))
+
+    whole_band = (f"{_SIDES[side][2]}({_chain('entries', side)}, level) AS _{side}_summary" for side in sides)
+    summaries = in_band.groupBy(*band).agg(*map(F.expr, whole_band))
+    sources = {side: f"_{side}_summary" for side in sides}
+    offers = summaries.withColumns({it: F.expr(f"IF(size({it}) > 0, {it}, NULL)") for it in sources.values()})
+    carried = _look(spread_by(offers, *keys), keys, "_band", keep, sources)
+
+    joined = in_band.join(carried.select(*band, F.struct(*sides).alias("_carried")).hint("merge"), band)
+    both = joined.withColumns({side: F.concat(side, f"_carried.{side}") for side in sides})
+    return both.withColumns({side: F.expr(keep.shortlist(side)) for side in sides}).drop("_band", "_carried")
+
+
+def _look(rungs: DataFrame, keys: Sequence[str], order: str, keep: Nearest, sources: dict[str, str]) -> DataFrame:
+    """Add each side's shortlist within the partitions of ``keys``; ``sources`` name each side's column of entries."""
+    window = f"(PARTITION BY {', '.join(keys)} ORDER BY {order})"
+    offered, seen = {}, {}
+    for side, entries in sources.items():
+        toward, onward, _ = _SIDES[side]
+        offered[side] = F.expr(keep.offered(entries, onward, window))
+        nearest = (f"{toward}({side}, {step + 1}) IGNORE NULLS OVER {window}" for step in range(keep.depth))
+        seen[side] = F.expr(_chain(*nearest))
+    return rungs.withColumns(offered).withColumns(seen).withColumns({it: F.expr(keep.shortlist(it)) for it in sources})
+
+
+def _chain(*arrays: str) -> str:
+    """SQL for the arrays one after the other, skipping null ones."""
+    return f"flatten(array_compact(array({', '.join(arrays)})))"

@@ -1,6 +1,6 @@
 """Lists of links to fetch: choosing their source, checking them and comparing them. A list is one site and run."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prospectra.functions.expressions import first_label
@@ -13,6 +13,7 @@ from prospectra.schemas import LINK_FIELDS, RUN
 # A search form that yields fewer links than this is taken to be broken.
 ENOUGH_FORM_LINKS = 100
 
+_SOURCES = ("form", "pattern", "saved")
 _LIST_ENTRY = (*RUN, "bac_value", "ramz_code")
 
 
@@ -31,27 +32,26 @@ def offered_links(form: DataFrame, pattern: DataFrame, saved: DataFrame) -> Data
 
 def source_choices(offered: DataFrame, enough: int = ENOUGH_FORM_LINKS) -> DataFrame:
     """Per site, how many links each source offers and the one ``source`` to use. Sources are never mixed."""
-    counts = offered.groupBy("site").agg(
-        *(F.expr(f"count_if(source = '{source}') AS n_{source}") for source in ("form", "pattern", "saved"))
-    )
-    preference = [
-        ("form", F.col("n_form") >= enough),
-        ("pattern", F.col("n_pattern") > 0),
-        ("form", F.col("n_form") > 0),
-    ]
-    return counts.withColumn("source", first_label(preference, "saved"))
+    counts = offered.groupBy("site").agg(*(F.expr(f"count_if(source = '{it}') AS n_{it}") for it in _SOURCES))
+    return counts.withColumn("source", _source_to_use(enough))
 
 
 def chosen_links(offered: DataFrame, enough: int = ENOUGH_FORM_LINKS) -> DataFrame:
     """The links of each site's chosen source, numbered through the site by adding up the sizes of its parts."""
     parts = offered.groupBy("site", "source", "part").count()
-    earlier = Window.partitionBy("site", "source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.withColumn("offset", F.zeroifnull(F.sum("count").over(earlier)))
-    chosen = offsets.join(source_choices(offered, enough), ["site", "source"], "left_semi")
+    placed = parts.selectExpr("*", *(f"sum(IF(source = '{it}', count, 0)) OVER (PARTITION BY site) AS n_{it}" for it in _SOURCES))
+    chosen = placed.where(F.col("source") == _source_to_use(enough)).selectExpr(
+        "site", "source", "part", "sum(count) OVER (PARTITION BY site ORDER BY part) - count AS offset"
+    )
     links = skew_join(offered, chosen, ["site", "source", "part"], "inner")
     return links.selectExpr("site", "offset + position AS position", "source", *LINK_FIELDS)
 
 
+def _source_to_use(enough: int) -> Column:
+    preference = [("form", f"n_form >= {enough}"), ("pattern", "n_pattern > 0"), ("form", "n_form > 0")]
+    return first_label(((source, F.expr(test)) for source, test in preference), "saved")
+
+
 def sites_without_links(sites: DataFrame, links: DataFrame) -> DataFrame:
     """The sites for which every source failed."""
     return sites.select("site").distinct().join(links.select("site").distinct(), "site", "left_anti")

@@ -6,7 +6,7 @@ with students plus offerings and never with their product.
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prospectra import layout
@@ -14,7 +14,7 @@ from prospectra.functions.expressions import first_label
 from prospectra.functions.scores import EXACT_SCORE, in_score_range
 from prospectra.functions.text import is_blank, is_stated, name_key
 from prospectra.operators.joins import skew_join
-from prospectra.operators.ladders import Nearest, NearestOfOthers, with_preceding
+from prospectra.operators.ladders import Nearest, NearestOfOthers, with_neighbours
 from prospectra.operators.ranking import top_per_key
 from prospectra.operators.records import with_cutoff
 from prospectra.session import checkpoint
@@ -22,43 +22,38 @@ from prospectra.session import checkpoint
 # What a student's score is multiplied by at an offering that favours its own region.
 REGIONAL_BONUS = Decimal("1.07")
 
+_STUDENT_LADDER = ("site", "bac_type", "field", "favoured", "region")
 _ANY = ""
 
 
 def nearest_alternatives(offerings: DataFrame, count: int = 3, similar_within: int = 5) -> DataFrame:
     """For each offering, the ``count`` nearest in cutoff with its track and programme name at other institutions."""
-    keys, keep = ["bac_type", "programme"], NearestOfOthers(count)
-    rung = [*keys, "cutoff"]
-    stated = with_cutoff(offerings).where(is_stated("specialization") & is_stated("institution") & is_stated("bac_type"))
+    keys = ["bac_type", "programme"]
+    rung = [*keys, "level"]
     # An institution is only ever compared with a few neighbours, so a 64-bit hash can stand for its name.
-    owner = F.xxhash64(name_key("institution")).alias("owner")
-    rows = checkpoint(stated.select("record_id", "bac_type", name_key("specialization").alias("programme"), "cutoff", owner))
+    names = {"programme": name_key("specialization"), "owner": F.xxhash64(name_key("institution"))}
+    stated = offerings.where(is_stated("specialization") & is_stated("institution") & is_stated("bac_type"))
+    rows = checkpoint(with_cutoff(stated).withColumns(names).selectExpr("record_id", *keys, "cutoff AS level", "owner"))
 
     per_owner = top_per_key(rows, [*rung, "owner"], ["record_id"], count)
-    shortlisted = top_per_key(per_owner, rung, ["record_id"], 2 * count)
-    entries = F.sort_array(F.collect_list(F.struct("record_id", "cutoff", "owner")))
-    rungs = shortlisted.groupBy(*rung).agg(entries.alias("entries"))
-    cutoff, band = F.col("cutoff"), F.floor("cutoff")
-    below = with_preceding(rungs, keys, band, [cutoff], keep, "below")
-    above = with_preceding(rungs, keys, -band, [-cutoff], keep, "above").drop("entries")
-    nearby = below.join(above, rung).select(*rung, F.concat("entries", "below", "above").alias("nearby"))
-
-    def with_gap(entry: Column) -> Column:
-        gap = entry["cutoff"] - cutoff
-        return F.struct(F.abs(gap), entry["record_id"].alias("record_id"), gap.alias("gap"))
-
-    others = F.filter("nearby", lambda entry: entry["owner"] != F.col("owner"))
-    nearest = F.slice(F.sort_array(F.transform(others, with_gap)), 1, count)
-    gap = F.col("other.gap")
+    entries = F.expr("sort_array(collect_list(struct(record_id, level, owner))) AS entries")
+    rungs = checkpoint(top_per_key(per_owner, rung, ["record_id"], 2 * count).groupBy(*rung).agg(entries))
+    nearby = with_neighbours(rungs, keys, NearestOfOthers(count), "below", "above")
+
+    others = "filter(concat(entries, below, above), it -> it.owner <> owner)"
+    by_distance = f"sort_array(transform({others}, it -> struct(abs(it.level - level), it.record_id, it.level)))"
+    difficulties = [("Higher", F.col("gap") > similar_within), ("Lower", F.col("gap") < -similar_within)]
     return (
         skew_join(rows, nearby, rung, "inner")
-        .select("record_id", F.posexplode(nearest).alias("index", "other"))
-        .select(
+        .selectExpr("record_id", "level", f"posexplode(slice({by_distance}, 1, {count})) AS (index, other)")
+        .selectExpr("*", "other.level - level AS gap")
+        .withColumn("admission_difficulty", first_label(difficulties, "Similar"))
+        .selectExpr(
             "record_id",
-            F.expr("index + 1 AS position"),
-            F.col("other.record_id").alias("other_record_id"),
-            gap.cast("double").alias("score_gap"),
-            first_label([("Higher", gap > similar_within), ("Lower", gap < -similar_within)], "Similar").alias("admission_difficulty"),
+            "index + 1 AS position",
+            "other.record_id AS other_record_id",
+            "double(gap) AS score_gap",
+            "admission_difficulty",
         )
     )
 
@@ -69,32 +64,28 @@ def reachable_offerings(students: DataFrame, offerings: DataFrame, tracks: DataF
     A student looks at two ladders: all offerings, with their own score, and those that favour their region, with
     their raised score.
     """
-    keys = ["site", "bac_type", "field", "favoured", "region"]
-    rung = [*keys, "level"]
+    rung = [*_STUDENT_LADDER, "level"]
     views = _student_views(students, tracks)
-    options = top_per_key(_ladder_options(offerings), rung, ["record_id"], count)
-    rungs = options.selectExpr(*rung, "position", "array(struct(level AS cutoff, record_id, bonus_region)) AS entries")
-    questions = views.select(*rung).distinct().withColumn("position", F.lit(0))
-    # A question comes after the options at its level, and among those the lowest record id is nearest to it.
-    order = [F.col("level"), -F.col("position")]
-    ladders = rungs.unionByName(questions, allowMissingColumns=True)
-    answers = with_preceding(ladders, keys, F.floor("level"), order, Nearest(count), "in_reach").where("position = 0")
-
-    def as_choice(option: Column) -> Column:
-        score = F.when(option["bonus_region"] == F.col("governorate"), F.col("raised_score")).otherwise(F.col("score"))
-        return F.struct((-option["cutoff"]).alias("order"), option.alias("option"), score.alias("score"))
-
-    seen = skew_join(views, answers.select(*rung, "in_reach"), rung, "inner")
-    choices = F.array_distinct(F.flatten(F.collect_list(F.transform("in_reach", as_choice))))
+    # A level that students reach is a rung even if no offering has it. Its rows have no record and come last.
+    stops = _ladder_options(offerings).unionByName(views.select(*rung), allowMissingColumns=True)
+    entries = "sort_array(collect_list(struct(-level AS order, record_id, bonus_region)) FILTER (WHERE is_option))"
+    rungs = top_per_key(stops, rung, [F.asc_nulls_last("record_id")], count).groupBy(*rung)
+    rungs = checkpoint(rungs.agg(F.expr(f"IF(bool_or(is_option), {entries}, NULL) AS entries")))
+    in_reach = with_neighbours(rungs, _STUDENT_LADDER, Nearest(count), "below").selectExpr(
+        *rung, f"slice(coalesce(concat(entries, below), below), 1, {count}) AS options"
+    )
+
+    scored = "transform(options, it -> struct(it AS option, IF(it.bonus_region = home, raised_score, score) AS score))"
     return (
-        seen.groupBy("student_id")
-        .agg(choices.alias("choices"))
-        .selectExpr("student_id", f"posexplode(slice(sort_array(choices), 1, {count})) AS (index, choice)")
+        skew_join(views, in_reach, rung, "inner")
+        .groupBy("student_id")
+        .agg(F.expr(f"sort_array(array_distinct(flatten(collect_list({scored})))) AS choices"))
+        .selectExpr("student_id", f"posexplode(slice(choices, 1, {count})) AS (index, choice)")
         .selectExpr(
             "student_id",
             "index + 1 AS position",
             "choice.option.record_id",
-            "double(choice.option.cutoff) AS cutoff",
+            "double(-choice.option.order) AS cutoff",
             "double(choice.score) AS effective_score",
         )
     )
@@ -108,13 +99,13 @@ def _student_views(students: DataFrame, tracks: DataFrame) -> DataFrame:
         eligible.select(
             "student_id",
             "site",
-            "governorate",
+            F.col("governorate").alias("home"),
             F.col("bac_text").alias("bac_type"),
             F.when(is_blank("preferred_field"), _ANY).otherwise(F.col("preferred_field")).alias("field"),
             score.cast(EXACT_SCORE).alias("score"),
             (score * REGIONAL_BONUS).cast(EXACT_SCORE).alias("raised_score"),
         )
-        .selectExpr("*", f"stack(2, false, '{_ANY}', score, true, governorate, raised_score) AS (favoured, region, level)")
+        .selectExpr("*", f"stack(2, false, '{_ANY}', score, true, home, raised_score) AS (favoured, region, level)")
         .dropna(subset="region")
     )
 
@@ -129,4 +120,5 @@ def _ladder_options(offerings: DataFrame) -> DataFrame:
         .withColumn("field", F.explode(F.array(F.lit(_ANY), own_field)))
         .selectExpr("*", f"stack(2, false, '{_ANY}', true, bonus_region) AS (favoured, region)")
         .dropna(subset=["field", "region"])
+        .selectExpr(*_STUDENT_LADDER, "level", "record_id", "bonus_region", "true AS is_option")
     )

@@ -10,13 +10,13 @@ from prospectra import layout
 from prospectra.functions.expressions import ColumnOrName, first_label, let
 from prospectra.functions.markup import Select, script_texts, select_elements
 from prospectra.functions.scores import history_text
-from prospectra.functions.text import SPACE_PATTERN, name_key, strip
+from prospectra.functions.text import SPACES, name_key, strip
 from prospectra.functions.times import iso_text
 from prospectra.schemas import CONTENT_FIELDS, RECORD_FIELDS
 
 _TABLES = Select("table", "class", Select("tr", inside=Select("td", "text")))
 
-_MARKERS = {field: f"{word}{SPACE_PATTERN}*:" for field, word in layout.CONTACT_MARKERS.items()}
+_MARKERS = {field: f"{word}{SPACES}:" for field, word in layout.CONTACT_MARKERS.items()}
 _PIECE = rf"([^\r\n]*?)(?=[\r\n]|{'|'.join(_MARKERS.values())}|\z)"
 _CONTACT_PATTERNS = {"institution": rf"\A{_PIECE}"} | {field: it + _PIECE for field, it in _MARKERS.items()}
 
@@ -72,11 +72,11 @@ def with_page_fields(pages: DataFrame, html: str, labels: Mapping[str, str] = la
     has_page = F.isnotnull(html)
     absent = F.when(has_page, "")
     return (
-        pages.withColumn("_page", select_elements(html, tables=_TABLES, scripts=True))
+        pages.withColumn("_page", select_elements(html, tables=_TABLES, scripts=Select("script", "source")))
         .withColumn("_rows", F.reverse(F.transform(filled, labelled)))
         .withColumn("_contacts", F.expr("filter(_rows, row -> row.field = 'institution').value"))
         .withColumns({field: F.coalesce(value, absent) for field, value in values.items()})
-        .withColumn("score_history", F.when(has_page, score_history("_page.scripts")))
+        .withColumn("score_history", F.when(has_page, score_history("_page.scripts.source")))
         .drop("_page", "_rows", "_contacts")
     )
 

@@ -46,25 +46,28 @@ def running_totals(
 ) -> DataFrame:
     """For each named amount add its sum up to and including the row, and its group's sum as ``<name>_total``.
 
-    ``block`` cuts a group into consecutive stretches, so it must never decrease along ``order``. Rows are summed
-    within their block, and only one subtotal per block meets the rest of the group.
+    ``keys`` are never null. ``block`` cuts a group into consecutive stretches, so it never decreases along ``order``.
+    Rows are summed within their block, and only one subtotal per block meets the rest of the group.
     """
-    in_block = Window.partitionBy("_group", "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    group = Window.partitionBy("_group")
-    earlier_blocks = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-
-    # As a struct, the keys join even where they are null, and there may be none at all.
-    blocked = rows.withColumns({"_group": F.struct(F.lit(0), *keys), "_block": block})
-    subtotals = blocked.groupBy("_group", "_block").agg(*(F.sum(it).alias(name) for name, it in amounts.items()))
+    block_key = [*keys, "_block"]
+    in_block = Window.partitionBy(*block_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    blocks = Window.partitionBy(*keys).orderBy("_block")
+    earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    all_blocks = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    blocked = rows.withColumn("_block", block)
+    subtotals = blocked.groupBy(*block_key).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     offsets = subtotals.select(
-        "_group",
-        "_block",
+        *block_key,
         *(F.zeroifnull(F.sum(name).over(earlier_blocks)).alias(f"_{name}_before") for name in amounts),
-        *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
+        *(F.sum(name).over(all_blocks).alias(f"{name}_total") for name in amounts),
+    )
+    return (
+        blocked.withColumns({name: F.sum(amount).over(in_block) for name, amount in amounts.items()})
+        .join(offsets, block_key)
+        .withColumns({name: F.expr(f"{name} + _{name}_before") for name in amounts})
+        .drop("_block", *(f"_{name}_before" for name in amounts))
     )
-    sums = {name: F.sum(it).over(in_block) + F.col(f"_{name}_before") for name, it in amounts.items()}
-    summed = blocked.join(offsets, ["_group", "_block"]).withColumns(sums)
-    return summed.drop("_group", "_block", *(f"_{name}_before" for name in amounts))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: Column) -> DataFrame:
@@ -82,7 +85,7 @@ def describe_values(rows: DataFrame, keys: Sequence[str], value: str, block: Col
 
     Equal values are counted before the shuffle. ``block`` is an expression of ``value`` that never decreases.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("n"))
+    counts = checkpoint(rows.groupBy(*keys, value).agg(F.count("*").alias("n")))
     placed = running_totals(counts, keys, [value], block, through=F.col("n"))
     # A value is in the middle if at most half of the group lies on either side of it. One or two values are.
     middle = F.expr(f"IF(2 * (through - n) <= through_total AND 2 * through >= through_total, `{value}`, NULL)")

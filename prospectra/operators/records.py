@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from prospectra.functions.expressions import first_label, size_or_zero
+from prospectra.functions.expressions import computed_once, first_label, size_or_zero
 from prospectra.functions.scores import CUTOFF_FIELD, exact_score
 from prospectra.functions.text import shorten
 from prospectra.operators.ranking import last_per_key, top_per_key
@@ -24,7 +24,7 @@ def current_records(records: DataFrame) -> DataFrame:
 
 def with_cutoff(records: DataFrame) -> DataFrame:
     """The records that state a possible score for the last student admitted, as the exact decimal ``cutoff``."""
-    return records.withColumn("cutoff", exact_score(CUTOFF_FIELD)).where("cutoff IS NOT NULL")
+    return records.withColumn("cutoff", computed_once(exact_score(CUTOFF_FIELD))).where("cutoff IS NOT NULL")
 
 
 def version_history(records: DataFrame, fields: Sequence[str] = PAGE_FIELDS) -> DataFrame:

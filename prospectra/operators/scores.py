@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from prospectra.functions.expressions import computed_once
 from prospectra.functions.scores import in_score_range, is_score_year, number
 from prospectra.functions.text import is_stated, name_key, or_unknown, strip, whole_match
 from prospectra.operators.joins import skew_join
 from prospectra.operators.ranking import describe_values, running_totals
 from prospectra.operators.records import with_cutoff
 from prospectra.schemas import OFFERING
+from prospectra.session import checkpoint
 
 # Grouping or windowing by these columns treats one current record at a time and needs no further shuffle.
 PER_RECORD = (*OFFERING, "record_id")
@@ -35,9 +37,9 @@ def checked_scores(records: DataFrame, *kept: str) -> DataFrame:
 
 def valid_scores(records: DataFrame, *kept: str) -> DataFrame:
     """The ``kept`` columns, ``score_year`` and ``score`` of every valid history entry."""
-    entries = records.select(*kept, F.explode(F.transform_values("score_history", lambda _, text: number(text))))
-    valid = entries.where(is_score_year("key") & in_score_range("value"))
-    return valid.selectExpr(*kept, "try_cast(key AS INT) AS score_year", "value AS score")
+    entries = records.select(*kept, F.explode("score_history")).withColumn("score", computed_once(number("value")))
+    valid = entries.where(is_score_year("key") & in_score_range("score"))
+    return valid.selectExpr(*kept, "try_cast(key AS INT) AS score_year", "score")
 
 
 def trends(offerings: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ def selectivity_ranks(offerings: DataFrame) -> DataFrame:
     keys = ["training_field", "site", "institution_key"]
     named = with_cutoff(offerings).where(is_stated("institution") & is_stated("training_field"))
     keyed = named.withColumn("institution_key", name_key("institution"))
-    medians = describe_values(keyed, keys, "cutoff", F.floor("cutoff")).select(*keys, "count", "median")
+    medians = checkpoint(describe_values(keyed, keys, "cutoff", F.floor("cutoff")).select(*keys, "count", "median"))
 
     # Institutions that tie are counted together first, so a common median is one row when ranks are summed up.
     ties = medians.groupBy("training_field", "median").agg(F.count("*").alias("n_tied"), F.sum("count").alias("n_offered"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prospectra import layout
-from prospectra.functions.markup import Select, count_tag, script_texts, select_elements, tag_names
+from prospectra.functions.markup import Select, script_texts, select_elements, start_tags
 from prospectra.functions.text import strip
 from prospectra.functions.urls import query_value, resolve_url, web_page_url
 from prospectra.operators.captures import IS_SERVED
@@ -54,7 +54,7 @@ def matching_anchors(pages: DataFrame, needle: str = layout.ARABIC_SECTION, n: i
 
 def tag_census(pages: DataFrame, tags: Sequence[str] = CENSUS_TAGS) -> DataFrame:
     """How many elements of each kind every page has."""
-    named = pages.withColumn("tag_names", tag_names("body"))
+    named = pages.withColumn("tags", start_tags("body", tags))
     return named.select("response_id", "url", *_tag_counts(tags)).distinct()
 
 
@@ -82,9 +82,10 @@ def form_controls(pages: DataFrame, page_key: str = "response_id") -> DataFrame:
     is_select = F.col("control.tag") == "select"
     first_options = F.array_join(F.transform(F.slice("control.inside", 1, _OPTIONS_SHOWN), describe), " | ")
     forms = select_elements("body", forms=_FORMS)["forms"]
-    # Most pages have no form, and those never leave the JVM.
+    # Most pages have no form, and those never leave the JVM. The byte searches spare most of them the pattern.
+    may_have_form = "(contains(body, '<f') OR contains(body, '<F')) AND body RLIKE '(?i)<form'"
     return (
-        pages.where(F.col("body").rlike("(?i)<form"))
+        pages.where(may_have_form)
         .select(page_key, F.posexplode(forms).alias("form_index", "form"))
         .select("*", F.posexplode_outer("form.inside").alias("control_index", "control"))
         .select(
@@ -107,7 +108,7 @@ def structure_report(sites: DataFrame, pages: DataFrame, paths: Sequence[str] =
     arabic_links = F.filter(page_hrefs(), lambda href: href.contains(layout.ARABIC_SECTION))
     counted = (
         pages.withColumn("body", F.when(F.expr(IS_SERVED), F.col("body")))
-        .withColumns({"tag_names": tag_names("body"), "scripts": script_texts("body"), "arabic_links": arabic_links})
+        .withColumns({"tags": start_tags("body", CENSUS_TAGS), "scripts": script_texts("body"), "arabic_links": arabic_links})
         .select(
             "site",
             "path",
@@ -125,7 +126,7 @@ def structure_report(sites: DataFrame, pages: DataFrame, paths: Sequence[str] =
 
 
 def _tag_counts(tags: Sequence[str]) -> list[Column]:
-    return [count_tag("tag_names", tag).alias(f"n_{tag}s") for tag in tags]
+    return [F.expr(f"array_size(tags) - array_size(array_remove(tags, '{tag}')) AS n_{tag}s") for tag in tags]
 
 
 def _flagged_positions(scripts: str, words: Sequence[str]) -> Column:

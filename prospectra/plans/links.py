@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prospectra import layout
+from prospectra.functions.urls import form_value
 from prospectra.operators import captures, discovery, harvest, link_lists
 from prospectra.operators.ranking import top_per_key
 from prospectra.schemas import LINK_FIELDS, RUN
@@ -14,30 +16,31 @@ from prospectra.sources.tables import read_table
 
 def select_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every option of every select on each site's home page, placeholders and repeats included."""
-    return harvest.form_options(harvest.search_forms(read_table(spark, data_dir, "responses"))).drop("action")
+    return harvest.form_options(_search_forms(spark, data_dir)).drop("action")
 
 
 def track_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the tracks that each site's search form offers, in page order, without placeholders or repeats."""
-    return harvest.form_tracks(harvest.search_forms(read_table(spark, data_dir, "responses"))).drop("action")
+    return harvest.form_tracks(_search_forms(spark, data_dir)).drop("action")
 
 
 def link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every programme link from the search results: popup anchors, coded table cells and direct anchors."""
-    candidates = harvest.result_candidates(read_table(spark, data_dir, "responses", spread=True))
-    return candidates.select("response_id", "position", "found_by", "ramz_code", "ramz_id", "url")
+    pages = _search_results(spark, data_dir).select("response_id", "candidates")
+    return harvest.link_rows(pages, "candidates").drop("candidates").distinct()
 
 
 def harvest_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one link per programme code on each search result, preferring popup, then cell, then direct links."""
-    candidates = harvest.result_candidates(read_table(spark, data_dir, "responses", spread=True))
-    links = harvest.first_link_per_code(candidates, ["response_id"])
+    track = form_value("params", layout.TRACK_FIELD).alias("bac_value")
+    pages = _search_results(spark, data_dir).select("response_id", "site", track, "candidates")
+    links = harvest.link_rows(pages, harvest.first_per_code()).drop("candidates").distinct()
     return links.select("response_id", "ramz_code", "position", "site", "bac_value", "found_by", "ramz_id", "url")
 
 
 def endpoint_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each track's links from the first search endpoint that yields any, trying GET before POST."""
-    return harvest.form_links(read_table(spark, data_dir, "responses"))
+    return harvest.form_links(harvest.form_tracks(_search_forms(spark, data_dir)), _search_results(spark, data_dir))
 
 
 def candidate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +148,14 @@ def write_link_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None
     return snapshots.read()
 
 
+def _search_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return harvest.search_forms(read_table(spark, data_dir, "responses"))
+
+
+def _search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return harvest.search_results(read_table(spark, data_dir, "responses", spread=True))
+
+
 def _pattern_links(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = discovery.answered_ids(read_table(spark, data_dir, "responses"))
     return discovery.pattern_links(hits, read_table(spark, data_dir, "bac_tracks"))

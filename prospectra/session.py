@@ -59,8 +59,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that a shuffle starts with in this session."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into partitions that Spark does not merge afterwards.
+
+    Adaptive execution merges partitions by their bytes, which misjudges rows that are about to be multiplied or to
+    take much work each.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

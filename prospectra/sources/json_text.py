@@ -1,29 +1,18 @@
 """Strict decoding of JSON text held in a column.
 
-``from_json`` salvages parts of cut documents, ignores trailing text and turns numbers into strings. Here a text
-is either exactly one well-formed value or nothing, a member of the wrong type is null without harming its
-siblings, and of repeated members the last counts. It all runs in the JVM, on variants.
+``from_json`` salvages parts of cut documents, ignores trailing text and turns numbers into strings. Here a text is
+either exactly one well-formed value or nothing, a member of the wrong type is null without harming its siblings, and
+of repeated members the last counts. It all runs in the JVM, on variants.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DoubleType,
-    LongType,
-    MapType,
-    StringType,
-    StructType,
-)
-
-# The test that a JSON value's inferred type must pass to be read as each Spark type.
-_TYPE_TESTS = {
-    StringType(): "= 'STRING'",
-    BooleanType(): "= 'BOOLEAN'",
-    LongType(): "= 'BIGINT'",
-    DoubleType(): "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'",
-}
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
+
+from prospectra.functions.expressions import computed_once
+
+# A text is parsed as the first element of an array, for the reason given in ``_with_variant``.
+_ROOT = "$[0]"
 
 
 def decode_object(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
@@ -31,14 +20,15 @@ def decode_object(rows: DataFrame, column: str, schema: StructType) -> DataFrame
 
     Members that nothing downstream uses are never converted.
     """
-    members = [f"{_typed('_json', f'$.{field.name}', field.dataType)} AS `{field.name}`" for field in schema]
-    decoded = _with_variant(rows, column).selectExpr("*", f"{_is_object('_json', '$')} AS well_formed", *members)
+    members = [f"{_typed('_json', f'{_ROOT}.{field.name}', field.dataType)} AS `{field.name}`" for field in schema]
+    decoded = _with_variant(rows, column).selectExpr("*", f"{_is_object('_json', _ROOT)} AS well_formed", *members)
     return decoded.drop("_json")
 
 
 def decode_value(rows: DataFrame, column: str, data_type: DataType, into: str) -> DataFrame:
     """Add the column ``into``, which is null unless the text is one JSON value of the given kind."""
-    return _with_variant(rows, column).selectExpr("*", f"{_typed('_json', '$', data_type)} AS `{into}`").drop("_json")
+    value = computed_once(F.expr(_typed("_json", _ROOT, data_type)))
+    return _with_variant(rows, column).withColumn(into, value).drop("_json")
 
 
 def _with_variant(rows: DataFrame, column: str) -> DataFrame:
@@ -46,18 +36,13 @@ def _with_variant(rows: DataFrame, column: str) -> DataFrame:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after one value. In "[text, checksum]" the checksum comes second only if nothing trails it.
     checksum = f"xxhash64(`{column}`)"
-    pair = f"try_parse_json(concat('[', `{column}`, ',', {checksum}, ']'))"
-    value = f"IF(try_variant_get(_pair, '$[1]', 'bigint') = {checksum}, variant_get(_pair, '$[0]'), NULL)"
-    # Filters are not pushed through a generator, so each text is parsed once however the result is used.
-    return (
-        rows.selectExpr("*", f"explode(array({pair})) AS _pair")
-        .selectExpr("*", f"explode(array({value})) AS _json")
-        .drop("_pair")
-    )
+    pair = F.expr(f"try_parse_json(concat('[', `{column}`, ',', {checksum}, ']'))")
+    checked = F.expr(f"IF(try_variant_get(_pair, '$[1]', 'bigint') = {checksum}, _pair, NULL)")
+    return rows.withColumn("_pair", computed_once(pair)).withColumn("_json", computed_once(checked)).drop("_pair")
 
 
 def _is_object(variant: str, path: str) -> str:
-    return f"try_variant_get({variant}, '{path}', 'struct<any: variant>') IS NOT NULL"
+    return f"try_variant_get({variant}, '{path}', 'struct<>') IS NOT NULL"
 
 
 def _typed(variant: str, path: str, data_type: DataType) -> str:
@@ -67,13 +52,21 @@ def _typed(variant: str, path: str, data_type: DataType) -> str:
         return f"try_variant_get({variant}, '{path}', '{type_name}')"
 
     item = f"{variant}_item"
-    if isinstance(data_type, StructType):
-        members = ", ".join(f"'{f.name}', {_typed(variant, f'{path}.{f.name}', f.dataType)}" for f in data_type)
-        return f"IF({_is_object(variant, path)}, named_struct({members}), NULL)"
-    if isinstance(data_type, ArrayType):
-        return f"transform({read_as('array<variant>')}, {item} -> {_typed(item, '$', data_type.elementType)})"
-    if isinstance(data_type, MapType):
-        value = _typed(item, "$", data_type.valueType)
-        return f"transform_values({read_as('map<string, variant>')}, (_, {item}) -> {value})"
-    matches = f"schema_of_variant({read_as('variant')}) {_TYPE_TESTS[data_type]}"
-    return f"IF({matches}, {read_as(data_type.simpleString())}, NULL)"
+    # Casts between scalars are lenient, so a number or flag is read from its JSON text, where a string has quotes.
+    literal = f"to_json({read_as('variant')})"
+    match data_type:
+        case StructType():
+            members = (f"'{it.name}', {_typed(variant, f'{path}.{it.name}', it.dataType)}" for it in data_type)
+            return f"IF({_is_object(variant, path)}, named_struct({', '.join(members)}), NULL)"
+        case ArrayType():
+            return f"transform({read_as('array<variant>')}, {item} -> {_typed(item, '$', data_type.elementType)})"
+        case MapType():
+            value = _typed(item, "$", data_type.valueType)
+            return f"transform_values({read_as('map<string, variant>')}, (_, {item}) -> {value})"
+        case StringType():
+            # Any value can be cast to a string, but only a string to binary.
+            return f"CAST({read_as('binary')} AS STRING)"
+        case BooleanType():
+            return f"try_element_at(map('true', true, 'false', false), {literal})"
+        case _:
+            return f"try_cast({literal} AS {data_type.simpleString()})"
