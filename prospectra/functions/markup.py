@@ -10,19 +10,18 @@ markup, and an element left open ends with its parent or with the page.
 
 import re
 import sys
-from bisect import bisect_right
+from bisect import bisect
 from collections import defaultdict
-from collections.abc import Callable, Sequence
-from functools import cache, partial
+from collections.abc import Sequence
+from functools import cache
 from html import unescape
-from itertools import batched
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from prospectra.functions.expressions import ColumnOrName, as_column
@@ -46,13 +45,10 @@ _TOKEN_FORMS = (
 _TOKEN = "|".join(_TOKEN_FORMS)
 
 _TOKENS = re.compile(f"(?ais)<({_TOKEN})")
-_TAG = re.compile(rf"(?ai)(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>")
+_TAG = re.compile(rf"(?ai)(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>")
 _ATTRIBUTE = re.compile(r"""(?a)([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# Results move into Arrow this often, before Python's garbage collector starts to spend time on them.
-_PAGES_PER_CHUNK = 32
-
 
 class Select(NamedTuple):
     """Which elements to return, in document order, and what to say about each.
@@ -89,91 +85,115 @@ def select_elements(html: ColumnOrName, **selects: Select) -> Column:
 
     No input makes the scan fail, and a null page has no elements.
     """
-    schema = StructType([StructField(name, _result_type(select)) for name, select in selects.items()])
-    readers = [_reader(select) for select in selects.values()]
-    arrow_type = to_arrow_type(schema)
 
-    @F.arrow_udf(schema)
-    def scan_pages(contents: pa.Array) -> pa.Array:
-        # Pages repeat the same few tags, so each distinct one is taken apart once per batch.
+    @F.arrow_udf(StructType([StructField(name, _result_type(select)) for name, select in selects.items()]))
+    def scan_pages(pages: pa.Array) -> pa.Array:
+        collectors = [_Collector(select) for select in selects.values()]
         classify = cache(_classify)
-        pages = (_Page((content or b"").decode("utf-8", "replace"), classify) for content in contents.to_pylist())
-        results = (tuple([read(page, -1, len(page.tokens)) for read in readers]) for page in pages)
-        chunks = [pa.array(chunk, arrow_type) for chunk in batched(results, _PAGES_PER_CHUNK)]
-        return pa.chunked_array(chunks, arrow_type).combine_chunks()
+
+        # Pages made from one template have the same tags in the same order, so their nesting is worked out once.
+        @cache
+        def locate(tags: tuple[str, ...]) -> list[_Places]:
+            elements = _elements(tags)
+            return [collector.locate(elements, [slice(-1, len(tags))]) for collector in collectors]
+
+        for page in pages.to_pylist():
+            parts = _TOKENS.split((page or b"").decode("utf-8", "replace"))
+            tokens, texts = parts[1::2], parts[2::2]
+            for collector, places in zip(collectors, locate(tuple(map(classify, tokens)))):
+                collector.add(places, tokens, texts)
+        return pa.StructArray.from_arrays([collector.finish() for collector in collectors], list(selects))
 
     # The mark stops Catalyst from copying the scan into every filter on its result.
     return scan_pages.asNondeterministic()(as_column(html).cast("binary"))
 
 
-class _Page:
-    """A page as tokens and the texts before each. An element goes by the number of the token that starts it."""
-
-    def __init__(self, html: str, classify: Callable[[str], tuple[str, bool, bool]]) -> None:
-        parts = _TOKENS.split(html)
-        self.texts, self.tokens = parts[::2], parts[1::2]
-        self.starts = starts = defaultdict(list)
-        self.ends = ends = [len(self.tokens)] * len(self.tokens)
-        open_tags, open_elements = [""], []
-        for at, (tag, opens, closes) in enumerate(map(classify, self.tokens)):
-            if opens:
-                starts[tag].append(at)
-                open_tags.append(tag)
-                open_elements.append(at)
-            if closes and (tag == open_tags[-1] or tag in open_tags):
-                ends[open_elements.pop()] = at
-                while open_tags.pop() != tag:
-                    ends[open_elements.pop()] = at
-
-    def tag(self, element: int) -> str:
-        return _classify(self.tokens[element])[0]
-
-    def text(self, element: int) -> str:
-        pieces = self.texts[element + 1 : self.ends[element] + 1]
-        text = "".join(pieces)
-        return ("".join(map(_decode, pieces)) if "&" in text else text).strip(WHITE_SPACE)
-
-    def source(self, element: int) -> str:
-        return _TAG.sub("", self.tokens[element], count=1)
-
-    def attribute(self, element: int, name: str) -> str | None:
-        for found, *value in reversed(_ATTRIBUTE.findall(_TAG.match(self.tokens[element])[3])):
-            if found.lower() == name:
-                return _decode("".join(value))
-        return None
-
-
-def _classify(token: str) -> tuple[str, bool, bool]:
-    """A token's tag name, whether it opens an element and whether it closes one."""
-    if not (match := _TAG.match(token)):
-        return "", False, False
-    is_end, tag = bool(match[1]), match[2].lower()
-    return tag, not is_end, is_end or tag in _VOID_TAGS or match[3][-2:].lstrip() in ("/", '"/', "'/")
+class _Places(NamedTuple):
+    """Where a selection lies on a page. An element is the slice of tokens from its start to its end."""
 
+    counts: list[int]
+    elements: list[slice]
+    inside: "_Places | None"
 
-def _reader(select: Select) -> Callable[[_Page, int, int], list[tuple]]:
-    """A function that gives the selection among the elements after one token and up to another."""
-    tags = select.tags.split()
-    built_in = {"tag": _Page.tag, "text": _Page.text, "source": _Page.source}
-    getters = [built_in.get(field) or partial(_Page.attribute, name=field) for field in select.fields.split()]
-    if select.inside:
-        read_inside = _reader(select.inside)
-        getters.append(lambda page, element: read_inside(page, element, page.ends[element]))
 
-    def read(page: _Page, start: int, end: int) -> list[tuple]:
-        found = []
-        for tag in tags:
-            elements = page.starts[tag]
-            found += elements[bisect_right(elements, start) : bisect_right(elements, end)]
-        found.sort()
-        return [tuple([get(page, element) for get in getters]) for element in found]
+class _Collector:
+    """Gathers one selection over a batch of pages, column by column."""
 
-    return read
+    def __init__(self, select: Select) -> None:
+        self.tags = select.tags.split()
+        self.counts = []
+        self.columns = {field: [] for field in select.fields.split()}
+        self.inside = select.inside and _Collector(select.inside)
 
+    def locate(self, elements: dict[str, list[slice]], scopes: list[slice]) -> _Places:
+        wanted = sorted(chain.from_iterable(elements[tag] for tag in self.tags))
+        starts = [element.start for element in wanted]
+        groups = [wanted[bisect(starts, scope.start) : bisect(starts, scope.stop)] for scope in scopes]
+        found = list(chain.from_iterable(groups))
+        return _Places(list(map(len, groups)), found, self.inside and self.inside.locate(elements, found))
 
-def _decode(text: str) -> str:
+    def add(self, places: _Places, tokens: list[str], texts: list[str]) -> None:
+        self.counts += places.counts
+        for field, values in self.columns.items():
+            if field == "text":
+                values.extend([_text(texts[element]) for element in places.elements])
+            else:
+                values.extend([_token_field(tokens[element.start], field) for element in places.elements])
+        if self.inside:
+            self.inside.add(places.inside, tokens, texts)
+
+    def finish(self) -> pa.Array:
+        columns = {field: pa.array(values, pa.string()) for field, values in self.columns.items()}
+        if self.inside:
+            columns["inside"] = self.inside.finish()
+        offsets = pa.array(accumulate(self.counts, initial=0), pa.int32())
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(columns.values()), list(columns)))
+
+
+def _classify(token: str) -> str:
+    """``td`` for a start tag, ``/td`` for an end tag, ``br/`` for a tag that is both, and nothing for the rest."""
+    if not (match := _TAG.match(token)):
+        return ""
+    name = match[1].lower()
+    return f"{name}/" if name in _VOID_TAGS or match[2][-2:].lstrip() in ("/", '"/', "'/") else name
+
+
+def _elements(tags: tuple[str, ...]) -> dict[str, list[slice]]:
+    elements, open_names, open_starts = defaultdict(list), [], []
+    for at, tag in enumerate(tags):
+        name = tag.strip("/")
+        if name and not tag.startswith("/"):
+            open_names.append(name)
+            open_starts.append(at)
+        if name != tag and name in reversed(open_names):
+            closed = None
+            while closed != name:
+                closed = open_names.pop()
+                elements[closed].append(slice(open_starts.pop(), at))
+    for name, start in zip(open_names, open_starts):
+        elements[name].append(slice(start, len(tags)))
+    return elements
+
+
+def _text(pieces: list[str]) -> str:
     # The commonest entity by far is replaced directly, which is much faster than the general decoder.
-    text = text.replace("&nbsp;", "\xa0")
+    text = "".join(pieces).replace("&nbsp;", "\xa0")
+    return ("".join(map(_decode, pieces)) if "&" in text else text).strip(WHITE_SPACE)
+
+
+def _token_field(token: str, field: str) -> str | None:
+    tag = _TAG.match(token)
+    if field == "tag":
+        return tag[1].lower()
+    if field == "source":
+        return token[tag.end() :]
+    for name, *value in reversed(_ATTRIBUTE.findall(tag[2])):
+        if name.lower() == field:
+            return _decode("".join(value))
+    return None
+
+
+def _decode(text: str) -> str:
     try:
         return unescape(text)
     except ValueError:

@@ -10,7 +10,7 @@ from prospectra.session import checkpoint, run_together
 
 MIN_HISTORY = 3
 
-_TRAINING_YEARS = 3
+_TRAINING_YEARS = 2
 _INPUTS = ("to_recent_mean", "to_mean", "to_trend")
 
 # Moves beyond this many points are mostly errors in the data, and are cut down so that they cannot steer the fit.

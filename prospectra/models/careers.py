@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from prospectra.functions.expressions import first_label
 from prospectra.functions.text import UNKNOWN, is_stated, strip
 from prospectra.models.regression import clamp, fit_linear
+from prospectra.operators.advice import programme_traits
 from prospectra.operators.enrichment import (
     CITY,
     ENTRY_POSITIONS,
+    RATE,
     SALARIES,
+    SECTORS,
     TRAINING,
+    current_documents,
     plausible_employment_rate,
     position_skills,
     positive_salary,
@@ -24,6 +28,8 @@ from prospectra.session import checkpoint
 # One document in this many is kept out of training to measure the error on.
 HOLD_OUT_EVERY = 5
 
+_INPUT_MEMBERS = ("program_details.*", f"{CITY}.cost_of_living_index")
+
 # A training field's mean is blended with the overall mean as if it had this many more, average, programmes.
 _FIELD_PRIOR = 3
 
@@ -37,10 +43,10 @@ _DEMAND_HISTORY_YEARS = 15
 _SIGNIFICANT = 2
 
 
-def employment_predictions(current: DataFrame, traits: DataFrame) -> DataFrame:
+def employment_predictions(enrichments: DataFrame, records: DataFrame) -> DataFrame:
     """Each document's stated and predicted twelve-month employment rate, with the training mean as ``baseline``."""
-    rated = current.withColumn("actual_rate", plausible_employment_rate())
-    learned = _learn(rated, traits, F.col("actual_rate"), _programme_inputs(), ["actual_rate"])
+    rated = current_documents(enrichments, RATE, *_INPUT_MEMBERS).withColumn("actual_rate", plausible_employment_rate())
+    learned = _learn(rated, records, F.col("actual_rate"), _programme_inputs(), ["actual_rate"])
     # With nothing to learn from, the middle of the range is the guess with the least worst error.
     predicted = clamp(F.coalesce("prediction", F.lit(50.0)), 0, 100)
     return learned.select(
@@ -48,16 +54,17 @@ def employment_predictions(current: DataFrame, traits: DataFrame) -> DataFrame:
     )
 
 
-def salary_forecasts(current: DataFrame, traits: DataFrame) -> DataFrame:
+def salary_forecasts(enrichments: DataFrame, records: DataFrame) -> DataFrame:
     """Each document's stated and predicted experienced salary, with the mean growth's result as ``baseline``."""
     salaries = {
         "starting_salary": positive_salary("starting_salary_average"),
         "actual_salary": positive_salary("experienced_salary_average"),
     }
+    current = current_documents(enrichments, f"{SALARIES}.*", *_INPUT_MEMBERS)
     paid = current.withColumns(salaries).dropna(subset="starting_salary")
     growth = F.col("actual_salary") / F.col("starting_salary")
     inputs = _programme_inputs() | {"log_starting_salary": F.log("starting_salary")}
-    learned = _learn(paid, traits, F.log(growth), inputs, list(salaries))
+    learned = _learn(paid, records, F.log(growth), inputs, list(salaries))
 
     predicted_growth = F.exp(clamp(F.zeroifnull("prediction"), -_LARGEST_LOG_GROWTH, _LARGEST_LOG_GROWTH))
     mean_growth = learned.where("NOT held_out").agg(F.avg(growth)).scalar()
@@ -81,12 +88,12 @@ def _programme_inputs() -> dict[str, Column]:
     }
 
 
-def _learn(current: DataFrame, traits: DataFrame, label: Column, inputs: Mapping[str, Column], kept: list[str]) -> DataFrame:
+def _learn(current: DataFrame, records: DataFrame, label: Column, inputs: Mapping[str, Column], kept: list[str]) -> DataFrame:
     """Add ``held_out`` and the ``prediction`` of a model that saw only the labels of the other rows.
 
     The training field enters as the mean label of its training rows, which suits any number of fields.
     """
-    described = current.join(traits, list(PROGRAMME), "left").fillna({"training_field": UNKNOWN})
+    described = current.join(programme_traits(records), list(PROGRAMME), "left").fillna({"training_field": UNKNOWN})
     held_out = F.col("enrichment_id") % HOLD_OUT_EVERY == 0
     columns = {"held_out": held_out, "label": F.when(~held_out, label), **inputs}
     rows = checkpoint(described.withColumns(columns).select("enrichment_id", "training_field", *kept, *columns))
@@ -98,13 +105,14 @@ def _learn(current: DataFrame, traits: DataFrame, label: Column, inputs: Mapping
     return encoded.withColumn("prediction", fit_linear(encoded.dropna(subset="label"), ["field_mean", *inputs], "label"))
 
 
-def demand_forecasts(current: DataFrame) -> DataFrame:
+def demand_forecasts(enrichments: DataFrame) -> DataFrame:
     """For each programme, the sectors and skills that it leads to, with the trend and next year of their demand.
 
     Demand in a year is the percentage of that year's documents that name the sector or skill. Its trend is the
     least-squares slope over all dated documents, in points per year, shrunk towards 0 by its own uncertainty.
     """
-    sectors = F.array_distinct(F.transform(F.filter("employment_data.employment_sectors.sector", is_stated), strip))
+    current = current_documents(enrichments, f"{SECTORS}.sector", f"{ENTRY_POSITIONS}.skills_required", f"{SALARIES}.data_year")
+    sectors = F.array_distinct(F.transform(F.filter(f"{SECTORS}.sector", is_stated), strip))
     skills = F.array_distinct(F.flatten(F.array_compact(F.transform(ENTRY_POSITIONS, position_skills))))
     year, received = F.col(f"{SALARIES}.data_year"), F.year("received_at")
     dated_year = F.when(year.between(received - _DEMAND_HISTORY_YEARS, received), year).cast("int")

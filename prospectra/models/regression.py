@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ def fit_linear(training: DataFrame, inputs: Sequence[str], label: str) -> Column
     terms = [term for name in inputs for term in (f"coalesce(double({name}), 0D)", f"IF({name} IS NULL, 1D, 0D)")]
     features = array_to_vector(F.expr(f"array({', '.join(terms)})"))
     examples = training.select(features.alias("features"), F.col(label).alias("label"))
-    model = LinearRegression(solver="normal", regParam=_PENALTY).fit(examples)
+    model = GeneralizedLinearRegression(family="gaussian", regParam=_PENALTY).fit(examples)
     products = (f"{weight!r}D * {term}" for weight, term in zip(model.coefficients.toArray().tolist(), terms))
     return F.expr(" + ".join([f"{model.intercept!r}D", *products]))
 

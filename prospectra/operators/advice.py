@@ -11,8 +11,10 @@ from prospectra.functions.text import UNKNOWN, if_stated, is_stated
 from prospectra.operators.enrichment import (
     CITY,
     ENTRY_POSITIONS,
+    RATE,
     SALARIES,
     TRAINING,
+    current_documents,
     plausible_employment_rate,
     position_skills,
     positive_salary,
@@ -49,7 +51,7 @@ def programme_traits(records: DataFrame) -> DataFrame:
     )
 
 
-def pros_and_cons(traits: DataFrame, current: DataFrame) -> DataFrame:
+def pros_and_cons(records: DataFrame, enrichments: DataFrame) -> DataFrame:
     """Where each programme is notably better or worse than the others in its training field, and how much it matters."""
     factors = [
         Factor("Employment rate", plausible_employment_rate(), "%.0f%% of graduates are employed within a year", "High"),
@@ -59,7 +61,8 @@ def pros_and_cons(traits: DataFrame, current: DataFrame) -> DataFrame:
         Factor("Cost of living", F.col(f"{CITY}.cost_of_living_index"), "The city's cost index is %.0f", "Low", False),
     ]
     figures = (F.struct(it.figure.cast("double").alias("value"), F.concat_ws("", *it.unit_columns).alias("unit")) for it in factors)
-    programmes = traits.join(current, list(PROGRAMME), "left").fillna({"training_field": UNKNOWN})
+    current = current_documents(enrichments, RATE, f"{SALARIES}.*", f"{TRAINING}.*", f"{CITY}.*")
+    programmes = programme_traits(records).join(current, list(PROGRAMME), "left").fillna({"training_field": UNKNOWN})
     stated = programmes.select(*PROGRAMME, "training_field", F.posexplode(F.array(*figures)).alias("index", "figure"))
     compared = with_group_totals(
         checkpoint(stated.select(*PROGRAMME, "training_field", "index", "figure.*").dropna(subset="value")),
@@ -89,20 +92,22 @@ def pros_and_cons(traits: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def career_paths(choices: DataFrame, offerings: DataFrame, current: DataFrame) -> DataFrame:
+def career_paths(choices: DataFrame, offerings: DataFrame, enrichments: DataFrame) -> DataFrame:
     """For each student, the choice with the best expected first salary and the jobs that it leads to.
 
     The expected salary is that of the best-paid entry-level job times the programme's employment rate, or times
     the mean rate where it states none. A student whose choices name no job keeps their first choice, without a path.
     """
-    rate = F.coalesce("rate", current.agg(F.avg(plausible_employment_rate())).scalar(), F.lit(100.0))
-    ladders = current.select(
+    ladders = current_documents(enrichments, RATE, "career_paths.*").select(
         *PROGRAMME,
         plausible_employment_rate().alias("rate"),
         _best_paid(ENTRY_POSITIONS).alias("entry"),
         _best_paid("career_paths.mid_level_positions").alias("mid"),
         _best_paid("career_paths.senior_positions").alias("senior"),
-    ).withColumns(
+    )
+    ladders = checkpoint(ladders)
+    rate = F.coalesce("rate", ladders.agg(F.avg("rate")).scalar(), F.lit(100.0))
+    ladders = ladders.withColumns(
         {
             "expected_salary": F.col("entry.average_salary") * rate / 100,
             "skills": F.array_join(F.sort_array(position_skills(F.col("entry"))), ", "),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from prospectra.functions.expressions import first_label
 from prospectra.functions.times import utc_day
-from prospectra.operators.enrichment import REPORT_DATE
+from prospectra.operators.enrichment import REPORT_DATE, current_documents
 from prospectra.operators.joins import skew_join
 from prospectra.operators.ranking import last_per_key
 from prospectra.schemas import IMAGE_LISTS
@@ -45,8 +45,9 @@ def audited_assets(assets: DataFrame) -> DataFrame:
     return assets.withColumns(facts).withColumns(flags).drop("content")
 
 
-def listed_images(current: DataFrame, assets: DataFrame, report_date: date = REPORT_DATE) -> DataFrame:
-    """Each image that a document lists, with its newest download and the first thing wrong with that, or ``ok``."""
+def listed_images(enrichments: DataFrame, assets: DataFrame, report_date: date = REPORT_DATE) -> DataFrame:
+    """Each image that a current document lists, with its newest download and the first thing wrong with that, or ``ok``."""
+    current = current_documents(enrichments, *IMAGE_LISTS)
     lists = current.unpivot(["enrichment_id", "site", "ramz_code"], list(IMAGE_LISTS), "image_list", "paths")
     listed = lists.withColumn("path", F.explode(F.array_distinct("paths"))).dropna(subset="path")
     downloads = last_per_key(audited_assets(assets), ["site", "path"], ["downloaded_at", "asset_id"])

@@ -15,7 +15,7 @@ from prospectra.operators.captures import current_captures, on_captured_sites
 from prospectra.operators.joins import skew_join
 from prospectra.operators.ranking import first_per_key
 from prospectra.schemas import LINK_FIELDS
-from prospectra.session import spread_by
+from prospectra.session import spread
 
 RANGE_SIZE = 1000
 
@@ -41,7 +41,7 @@ def id_forms(tracks: DataFrame, codes: Sequence[str] = layout.KNOWN_CODES) -> Da
 def pattern_candidates(sites: DataFrame, tracks: DataFrame, codes: Sequence[str] = layout.KNOWN_CODES) -> DataFrame:
     """The URLs that pattern discovery probes on each site: at most three per fixed track and known code."""
     forms = id_forms(tracks, codes).agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
-    candidates = spread_by(sites, "site").select("site", forms.alias("forms")).select("site", F.inline("forms"))
+    candidates = spread(sites).select("site", forms.alias("forms")).select("site", F.inline("forms"))
     return candidates.withColumn("url", detail_url("site", "ramz_id")).select("site", *LINK_FIELDS, "form_rank")
 
 
@@ -65,7 +65,7 @@ def track_seeds(links: DataFrame) -> DataFrame:
 
 def unseen_neighbours(links: DataFrame, size: int = RANGE_SIZE) -> DataFrame:
     """A link for each of the ``size`` codes in a track's range that the track does not have yet."""
-    ranges = spread_by(_open_ranges(links, size), *_SITE_TRACK)
+    ranges = spread(_open_ranges(links, size))
     unseen = ranges.selectExpr("*", f"explode(array_except(sequence(start, start + {size - 1}), known)) AS code")
     with_ids = unseen.selectExpr("*", "CAST(code AS STRING) AS ramz_code", "prefix || code AS ramz_id")
     return with_ids.withColumn("url", detail_url("site", "ramz_id")).select("site", *LINK_FIELDS)

@@ -6,6 +6,7 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from prospectra.functions.expressions import first_label, size_or_zero
 from prospectra.functions.scores import rate
@@ -14,7 +15,7 @@ from prospectra.functions.times import parse_date
 from prospectra.operators.joins import skew_join
 from prospectra.operators.ranking import last_per_key
 from prospectra.schemas import DOCUMENT_SECTIONS, ENRICHMENT_DOCUMENT, IMAGE_LISTS, OFFERING, PAGE_FIELDS, PROGRAMME
-from prospectra.sources.json_text import decode_object
+from prospectra.sources.json_text import decode_object, malformed_objects, only_members
 
 REPORT_DATE = date(2025, 8, 1)
 
@@ -22,20 +23,29 @@ REPORT_DATE = date(2025, 8, 1)
 COMPLETENESS_TARGETS = {"essential": 100, "enhanced": 85, "visual": 90, "career": 80}
 ESSENTIAL_FIELDS = ("ramz_code", "bac_type", "university", "governorate", "institution", "specialization")
 
+RATE = "employment_data.employment_rate_12_months"
+SECTORS = "employment_data.employment_sectors"
 SALARIES = "employment_data.salary_statistics"
 CITY = "location_details.city_profile"
 TRAINING = "program_details.practical_training"
 ENTRY_POSITIONS = "career_paths.entry_level_positions"
 
 
-def documents(enrichments: DataFrame) -> DataFrame:
-    """Every version whose payload is a JSON object, with the payload's members as columns."""
-    return decode_object(enrichments, "payload", ENRICHMENT_DOCUMENT).where("well_formed").drop("payload", "well_formed")
+def documents(enrichments: DataFrame, *members: str) -> DataFrame:
+    """Every version whose payload is a JSON object, with the named members as columns; ``*`` names them all."""
+    decoded = decode_object(enrichments, "payload", only_members(ENRICHMENT_DOCUMENT, members))
+    return decoded.where("well_formed").drop("payload", "well_formed")
 
 
 def malformed_documents(enrichments: DataFrame) -> DataFrame:
     """The rows that :func:`documents` leaves out, unchanged."""
-    return decode_object(enrichments, "payload", ENRICHMENT_DOCUMENT).where("NOT well_formed").select(*enrichments.columns)
+    return malformed_objects(enrichments, "payload")
+
+
+def documents_without_record(enrichments: DataFrame, records: DataFrame) -> DataFrame:
+    """The well-formed versions about programmes that the records do not have, unchanged."""
+    strays = skew_join(enrichments, records.select(*PROGRAMME).distinct(), PROGRAMME, "left_anti")
+    return decode_object(strays, "payload", StructType()).where("well_formed").select(*enrichments.columns)
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
@@ -43,9 +53,9 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return last_per_key(versions, PROGRAMME, ["received_at", "enrichment_id"])
 
 
-def current_documents(enrichments: DataFrame) -> DataFrame:
-    """Each programme's newest well-formed document."""
-    return newest_versions(documents(enrichments))
+def current_documents(enrichments: DataFrame, *members: str) -> DataFrame:
+    """Each programme's newest well-formed document, with the named members."""
+    return newest_versions(documents(enrichments, *members))
 
 
 def employment_rate(months: int = 12) -> Column:
@@ -70,10 +80,9 @@ def position_skills(position: Column) -> Column:
     return F.array_distinct(F.filter(skills, lambda skill: skill != ""))
 
 
-def sector_rows(versions: DataFrame) -> DataFrame:
-    """One row per employment sector of each document, and one numbered 0 for a document that lists none."""
-    sectors = "employment_data.employment_sectors"
-    share_total = F.expr(f"aggregate(coalesce({sectors}.percentage, array()), 0L, (sum, it) -> try_add(sum, ifnull(it, 0)))")
+def sector_rows(enrichments: DataFrame) -> DataFrame:
+    """One row per employment sector of every document version, and one numbered 0 for a document that lists none."""
+    share_total = F.expr(f"aggregate(coalesce({SECTORS}.percentage, array()), 0L, (sum, it) -> try_add(sum, ifnull(it, 0)))")
     facts = {
         **{f"rate_{months}_months": employment_rate(months) for months in (6, 12, 24)},
         "starting_salary_average": F.col(f"{SALARIES}.starting_salary_average"),
@@ -81,15 +90,17 @@ def sector_rows(versions: DataFrame) -> DataFrame:
         "share_total": share_total,
     }
     return (
-        versions.where("employment_data IS NOT NULL")
+        documents(enrichments, "employment_data.*")
+        .where("employment_data IS NOT NULL")
         .withColumns(facts)
-        .selectExpr("*", f"posexplode_outer({sectors})")
+        .selectExpr("*", f"posexplode_outer({SECTORS})")
         .selectExpr("enrichment_id", "coalesce(pos + 1, 0) AS position", "col.*", *facts, "share_total <=> 100 AS shares_ok")
     )
 
 
-def skills_by_city(current: DataFrame) -> DataFrame:
+def skills_by_city(enrichments: DataFrame) -> DataFrame:
     """Per city and skill, the entry-level positions that ask for it and what they pay."""
+    current = current_documents(enrichments, f"{CITY}.name", f"{ENTRY_POSITIONS}.*")
     city = F.when(is_blank(f"{CITY}.name"), UNKNOWN).otherwise(F.col(f"{CITY}.name"))
     return (
         current.select("enrichment_id", city.alias("city"), F.explode(ENTRY_POSITIONS).alias("job"))
@@ -104,10 +115,11 @@ def skills_by_city(current: DataFrame) -> DataFrame:
     )
 
 
-def overdue_programmes(records: DataFrame, current: DataFrame, report_date: date = REPORT_DATE) -> DataFrame:
+def overdue_programmes(records: DataFrame, enrichments: DataFrame, report_date: date = REPORT_DATE) -> DataFrame:
     """The programmes whose document is missing, undated or over a year old, or whose salary figures are."""
-    updated, data_year = parse_date("last_updated"), F.col(f"{SALARIES}.data_year")
-    dated = current.select(*PROGRAMME, "enrichment_id", updated.alias("updated"), data_year)
+    data_year = f"{SALARIES}.data_year"
+    current = current_documents(enrichments, "last_updated", data_year)
+    dated = current.select(*PROGRAMME, "enrichment_id", parse_date("last_updated").alias("updated"), data_year)
     reasons = [
         ("no_document", F.isnull("enrichment_id")),
         ("undated", F.isnull("updated")),
@@ -142,8 +154,9 @@ def enhanced_summary(enhanced: DataFrame) -> DataFrame:
     )
 
 
-def group_completeness(enhanced: DataFrame) -> DataFrame:
-    """For each of :func:`enhanced_records` and each field group, how many items it should have and has."""
+def group_completeness(offerings: DataFrame, enrichments: DataFrame) -> DataFrame:
+    """For each offering and field group, how many items it should have and how many it has."""
+    enhanced = enhanced_records(offerings, current_documents(enrichments, *IMAGE_LISTS, *DOCUMENT_SECTIONS))
     groups = {
         "essential": [is_filled(field) for field in ESSENTIAL_FIELDS],
         "enhanced": [F.isnotnull("location_details"), F.isnotnull("program_details")],
@@ -166,9 +179,9 @@ def completeness_verdicts(per_record: DataFrame) -> DataFrame:
     )
 
 
-def employment_figures(versions: DataFrame) -> DataFrame:
-    """Each document reduced to what :func:`site_employment` needs."""
-    return versions.select(
+def employment_figures(enrichments: DataFrame) -> DataFrame:
+    """Each document version reduced to what :func:`site_employment` needs."""
+    return documents(enrichments, RATE, f"{SALARIES}.starting_salary_average").select(
         *PROGRAMME,
         "received_at",
         "enrichment_id",

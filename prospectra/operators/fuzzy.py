@@ -12,7 +12,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prospectra.session import spread_by
+from prospectra.session import spread
 
 MAX_DISTANCE = 2
 _SEGMENTS = 8
@@ -43,7 +43,7 @@ def _signatures(rows: DataFrame, keys: Sequence[str], text: str, growths: Sequen
     between = f"substr(`{text}`, {start('first + 1')} + first_growth + 1, {start('second')} - {start('first + 1')})"
     after = f"right(`{text}`, size - {start('second + 1')})"
     return (
-        spread_by(rows.select(*keys, text).distinct(), *keys, text)
+        spread(rows.select(*keys, text).distinct())
         .selectExpr("*", f"inline(array({guesses})) AS (first, second, first_growth, second_growth)")
         .selectExpr("*", f"length(`{text}`) - first_growth - second_growth AS size")
         .where("size >= 0")

@@ -9,6 +9,7 @@ from prospectra.operators.fuzzy import near_texts
 from prospectra.operators.graphs import connected_components
 from prospectra.operators.joins import skew_join, with_group_totals
 from prospectra.operators.ranking import number_rows
+from prospectra.session import checkpoint
 
 PROGRAM_CODE_WIDTH = 3
 MIN_PHONE_DIGITS = 8
@@ -42,7 +43,8 @@ def register_matches(records: DataFrame, register: DataFrame) -> DataFrame:
 def typo_matches(records: DataFrame, register: DataFrame) -> DataFrame:
     """For each name whose key is not in its site's register, the entries whose key is one or two edits away."""
     entries = _keyed_register(register).select("site", "name_key", "institution_id")
-    unmatched = _spellings(records).join(entries, ["site", "name_key"], "left_anti")
+    names = checkpoint(records.select("site", "institution").distinct()).where(is_stated("institution"))
+    unmatched = names.withColumn("name_key", name_key("institution")).join(entries, ["site", "name_key"], "left_anti")
     entries = entries.withColumnRenamed("name_key", "entry_key")
     near = near_texts(unmatched, entries, ["site"], "name_key", "entry_key")
     suggestions = unmatched.join(near, ["site", "name_key"]).join(entries, ["site", "entry_key"])
@@ -52,18 +54,20 @@ def typo_matches(records: DataFrame, register: DataFrame) -> DataFrame:
 def name_clusters(records: DataFrame) -> DataFrame:
     """Each site's spellings of institutions, grouped wherever a chain of shared name keys or phones connects them."""
     # Spellings with one key are one node from the start. A key has no space, so a node's name is unambiguous.
-    node = F.concat_ws(" ", "site", name_key("institution")).alias("node")
-    contacts = records.select("site", "institution", "phone").distinct().where(is_stated("institution"))
-    phones = contacts.select("site", node, F.regexp_replace("phone", "[^0-9]", "").alias("phone"))
+    node = F.concat_ws(" ", "site", name_key("institution"))
+    totals = [F.sum("n_records").alias("n_records"), F.min("record_id").alias("record_id")]
+    contacts = records.withColumn("n_records", F.lit(1)).groupBy("site", "institution", "phone").agg(*totals)
+    contacts = checkpoint(contacts.withColumn("node", node)).where(is_stated("institution"))
+    phones = contacts.select("site", "node", F.regexp_replace("phone", "[^0-9]", "").alias("phone"))
     usable = phones.where(F.length("phone") >= MIN_PHONE_DIGITS)
     # The nodes of a phone are tied to the least of them rather than to each other.
     edges = with_group_totals(usable, ["site", "phone"], F.min("node").alias("b")).selectExpr("node AS a", "b")
 
-    spellings = skew_join(_spellings(records).withColumn("node", node), connected_components(edges), ["node"])
+    spellings = contacts.groupBy("site", "institution", "node").agg(*totals)
     clustered = with_group_totals(
-        spellings.withColumn("root", F.coalesce("root", "node")),
+        skew_join(spellings, connected_components(edges), ["node"]).withColumn("root", F.coalesce("root", "node")),
         ["root"],
-        F.min("first_record_id").alias("cluster_id"),
+        F.min("record_id").alias("cluster_id"),
         F.count("*").alias("n_names"),
         F.min_by("institution", F.struct(F.negative("n_records"), "institution")).alias("canonical_name"),
     )
@@ -81,9 +85,3 @@ def official_names(records: DataFrame, program_codes: DataFrame) -> DataFrame:
 
 def _keyed_register(register: DataFrame) -> DataFrame:
     return register.withColumn("name_key", name_key("table_institution"))
-
-
-def _spellings(records: DataFrame) -> DataFrame:
-    stated = records.where(is_stated("institution"))
-    counts = stated.groupBy("site", "institution").agg(F.count("*").alias("n_records"), F.min("record_id").alias("first_record_id"))
-    return counts.withColumn("name_key", name_key("institution"))

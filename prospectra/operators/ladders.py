@@ -1,17 +1,20 @@
 """Nearest neighbours along a score, without comparing pairs.
 
-A *ladder* is a group of rows, its *rungs*, each at its own ``level``. A rung holds an ``entries`` array, or null if
-it only asks a question, and is told the entries next to it. Levels are cut into bands one point wide, which are
-scanned in parallel. A second scan over one summary per band carries entries across, so no task sees a whole ladder.
+A ``ladder`` is a group of rows, its *rungs*, each at its own ``level``. A rung holds an ``entries`` array, or null if
+it only asks a question, and is told the entries next to it. A long ladder is cut into bands, which are scanned in
+parallel. A second scan over one summary per band carries entries across, so no task sees the whole of it.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prospectra.session import spread_by
+from prospectra.operators.joins import skew_join
+from prospectra.session import checkpoint, spread
+
+BAND_RUNGS = 1000
 
 # For each side: the window function that looks there, the one that looks away, and the rung that sees a whole band.
 _SIDES = {"below": ("lag", "lead", "max_by"), "above": ("lead", "lag", "min_by")}
@@ -59,26 +62,34 @@ class NearestOfOthers(Nearest):
         return f"IF(size({entries}) <= {self.count}, {entries}, aggregate({entries}, slice({entries}, 1, 0), {step}))"
 
 
-def with_neighbours(rungs: DataFrame, keys: Sequence[str], keep: Nearest, *sides: str) -> DataFrame:
-    """For each side, ``below`` or ``above``, add a column of that name: the shortlist of entries there, nearest first.
+def ladder_id(**keys: Column) -> Column:
+    """A 128-bit digest that stands for the keys, null ones included, and is cheaper to shuffle and sort."""
+    return F.unhex(F.md5(F.to_json(F.struct(*(key.alias(name) for name, key in keys.items())))))
+
 
-    ``keys`` name the ladder and are never null.
-    """
-    band = [*keys, "_band"]
-    banded = spread_by(rungs.withColumn("_band", F.floor("level")), *band)
+def with_neighbours(rungs: DataFrame, keep: Nearest, *sides: str, band_rungs: int = BAND_RUNGS) -> DataFrame:
+    """For each side, ``below`` or ``above``, add a column of that name: the shortlist of entries there, nearest first."""
+    band = ["ladder", "_band"]
+    banded = spread(_with_bands(checkpoint(rungs), band_rungs), *band)
     in_band = _look(banded, band, "level", keep, dict.fromkeys(sides, "entries"))
 
-    whole_band = (f"{_SIDES[side][2]}({_chain('entries', side)}, level) AS _{side}_summary" for side in sides)
-    summaries = in_band.groupBy(*band).agg(*map(F.expr, whole_band))
-    sources = {side: f"_{side}_summary" for side in sides}
-    offers = summaries.withColumns({it: F.expr(f"IF(size({it}) > 0, {it}, NULL)") for it in sources.values()})
-    carried = _look(spread_by(offers, *keys), keys, "_band", keep, sources)
+    summaries = {side: f"_{side}_summary" for side in sides}
+    whole_band = (F.expr(f"{_SIDES[side][2]}({_chain('entries', side)}, level) AS {summaries[side]}") for side in sides)
+    bands = in_band.where("_band IS NOT NULL").groupBy(*band).agg(*whole_band)
+    offers = bands.withColumns({it: F.expr(f"IF(size({it}) > 0, {it}, NULL)") for it in summaries.values()})
+    carried = _look(offers, ["ladder"], "_band", keep, summaries).select(*band, F.struct(*sides).alias("_carried"))
 
-    joined = in_band.join(carried.select(*band, F.struct(*sides).alias("_carried")).hint("merge"), band)
-    both = joined.withColumns({side: F.concat(side, f"_carried.{side}") for side in sides})
+    both = in_band.join(carried, band, "left").withColumns({it: F.expr(_chain(it, f"_carried.{it}")) for it in sides})
     return both.withColumns({side: F.expr(keep.shortlist(side)) for side in sides}).drop("_band", "_carried")
 
 
+def _with_bands(rungs: DataFrame, band_rungs: int) -> DataFrame:
+    """Cut each long ladder's levels into bands of equal width. A short ladder's band is null."""
+    ladders = rungs.groupBy("ladder").agg(F.count("*").alias("n"), F.expr("double(max(level) - min(level)) AS span"))
+    widths = ladders.where(f"n > {band_rungs}").selectExpr("ladder", f"span * {band_rungs} / n AS _width")
+    return skew_join(rungs, widths, ["ladder"]).withColumn("_band", F.expr("floor(level / _width)")).drop("_width")
+
+
 def _look(rungs: DataFrame, keys: Sequence[str], order: str, keep: Nearest, sources: dict[str, str]) -> DataFrame:
     """Add each side's shortlist within the partitions of ``keys``; ``sources`` name each side's column of entries."""
     window = f"(PARTITION BY {', '.join(keys)} ORDER BY {order})"

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from prospectra.functions.urls import web_page_url
 from prospectra.schemas import TABLES
-from prospectra.session import spread_by
+from prospectra.session import spread
 
 # The fetch loop travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -108,7 +108,7 @@ def fetch_requests(requests: DataFrame, politeness: Politeness = Politeness(), t
                 for captures in pool.map(lambda lane: [capture(request) for request in lane], lanes.values()):
                     yield pa.RecordBatch.from_pylist(captures, arrow_schema)
 
-    laned = spread_by(with_lanes(requests, politeness), "host", "lane")
+    laned = spread(with_lanes(requests, politeness), "host", "lane")
     # Ordering by a hash mixes a task's lanes into every batch, so that they can wait side by side.
     captures = laned.sortWithinPartitions(F.hash("url")).mapInArrow(fetch_partition, schema)
     return captures.withColumn("response_id", F.xxhash64("url", "method", "params", "fetched_at"))

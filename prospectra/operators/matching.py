@@ -6,7 +6,7 @@ with students plus offerings and never with their product.
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prospectra import layout
@@ -14,7 +14,7 @@ from prospectra.functions.expressions import first_label
 from prospectra.functions.scores import EXACT_SCORE, in_score_range
 from prospectra.functions.text import is_blank, is_stated, name_key
 from prospectra.operators.joins import skew_join
-from prospectra.operators.ladders import Nearest, NearestOfOthers, with_neighbours
+from prospectra.operators.ladders import BAND_RUNGS, Nearest, NearestOfOthers, ladder_id, with_neighbours
 from prospectra.operators.ranking import top_per_key
 from prospectra.operators.records import with_cutoff
 from prospectra.session import checkpoint
@@ -22,29 +22,27 @@ from prospectra.session import checkpoint
 # What a student's score is multiplied by at an offering that favours its own region.
 REGIONAL_BONUS = Decimal("1.07")
 
-_STUDENT_LADDER = ("site", "bac_type", "field", "favoured", "region")
-_ANY = ""
+_RUNG = ("ladder", "level")
 
 
-def nearest_alternatives(offerings: DataFrame, count: int = 3, similar_within: int = 5) -> DataFrame:
+def nearest_alternatives(offerings: DataFrame, count: int = 3, similar_within: int = 5, band_rungs: int = BAND_RUNGS) -> DataFrame:
     """For each offering, the ``count`` nearest in cutoff with its track and programme name at other institutions."""
-    keys = ["bac_type", "programme"]
-    rung = [*keys, "level"]
+    ladder = ladder_id(track=F.col("bac_type"), programme=name_key("specialization"))
     # An institution is only ever compared with a few neighbours, so a 64-bit hash can stand for its name.
-    names = {"programme": name_key("specialization"), "owner": F.xxhash64(name_key("institution"))}
+    names = {"ladder": ladder, "owner": F.xxhash64(name_key("institution"))}
     stated = offerings.where(is_stated("specialization") & is_stated("institution") & is_stated("bac_type"))
-    rows = checkpoint(with_cutoff(stated).withColumns(names).selectExpr("record_id", *keys, "cutoff AS level", "owner"))
+    rows = checkpoint(with_cutoff(stated).withColumns(names).selectExpr("record_id", "ladder", "cutoff AS level", "owner"))
 
-    per_owner = top_per_key(rows, [*rung, "owner"], ["record_id"], count)
+    per_owner = top_per_key(rows, [*_RUNG, "owner"], ["record_id"], count)
     entries = F.expr("sort_array(collect_list(struct(record_id, level, owner))) AS entries")
-    rungs = checkpoint(top_per_key(per_owner, rung, ["record_id"], 2 * count).groupBy(*rung).agg(entries))
-    nearby = with_neighbours(rungs, keys, NearestOfOthers(count), "below", "above")
+    rungs = top_per_key(per_owner, _RUNG, ["record_id"], 2 * count).groupBy(*_RUNG).agg(entries)
+    nearby = with_neighbours(rungs, NearestOfOthers(count), "below", "above", band_rungs=band_rungs)
 
     others = "filter(concat(entries, below, above), it -> it.owner <> owner)"
     by_distance = f"sort_array(transform({others}, it -> struct(abs(it.level - level), it.record_id, it.level)))"
     difficulties = [("Higher", F.col("gap") > similar_within), ("Lower", F.col("gap") < -similar_within)]
     return (
-        skew_join(rows, nearby, rung, "inner")
+        skew_join(rows, nearby, _RUNG, "inner")
         .selectExpr("record_id", "level", f"posexplode(slice({by_distance}, 1, {count})) AS (index, other)")
         .selectExpr("*", "other.level - level AS gap")
         .withColumn("admission_difficulty", first_label(difficulties, "Similar"))
@@ -58,67 +56,59 @@ def nearest_alternatives(offerings: DataFrame, count: int = 3, similar_within: i
     )
 
 
-def reachable_offerings(students: DataFrame, offerings: DataFrame, tracks: DataFrame, count: int = 5) -> DataFrame:
+def reachable_offerings(
+    students: DataFrame, offerings: DataFrame, tracks: DataFrame, count: int = 5, band_rungs: int = BAND_RUNGS
+) -> DataFrame:
     """For each student, the ``count`` offerings of their site, track and field with the highest cutoffs in reach.
 
     A student looks at two ladders: all offerings, with their own score, and those that favour their region, with
     their raised score.
     """
-    rung = [*_STUDENT_LADDER, "level"]
     views = _student_views(students, tracks)
     # A level that students reach is a rung even if no offering has it. Its rows have no record and come last.
-    stops = _ladder_options(offerings).unionByName(views.select(*rung), allowMissingColumns=True)
-    entries = "sort_array(collect_list(struct(-level AS order, record_id, bonus_region)) FILTER (WHERE is_option))"
-    rungs = top_per_key(stops, rung, [F.asc_nulls_last("record_id")], count).groupBy(*rung)
-    rungs = checkpoint(rungs.agg(F.expr(f"IF(bool_or(is_option), {entries}, NULL) AS entries")))
-    in_reach = with_neighbours(rungs, _STUDENT_LADDER, Nearest(count), "below").selectExpr(
-        *rung, f"slice(coalesce(concat(entries, below), below), 1, {count}) AS options"
+    stops = _ladder_options(offerings).unionByName(views.select(*_RUNG), allowMissingColumns=True)
+    entry = "IF(record_id IS NULL, NULL, struct(-level AS order, record_id))"
+    entries = F.expr(f"IF(count(record_id) > 0, sort_array(collect_list({entry})), NULL) AS entries")
+    rungs = top_per_key(stops, _RUNG, [F.asc_nulls_last("record_id")], count).groupBy(*_RUNG).agg(entries)
+    in_reach = with_neighbours(rungs, Nearest(count), "below", band_rungs=band_rungs).selectExpr(
+        *_RUNG, f"slice(coalesce(concat(entries, below), below), 1, {count}) AS options"
     )
 
-    scored = "transform(options, it -> struct(it AS option, IF(it.bonus_region = home, raised_score, score) AS score))"
-    return (
-        skew_join(views, in_reach, rung, "inner")
-        .groupBy("student_id")
-        .agg(F.expr(f"sort_array(array_distinct(flatten(collect_list({scored})))) AS choices"))
-        .selectExpr("student_id", f"posexplode(slice(choices, 1, {count})) AS (index, choice)")
-        .selectExpr(
-            "student_id",
-            "index + 1 AS position",
-            "choice.option.record_id",
-            "double(-choice.option.order) AS cutoff",
-            "double(choice.score) AS effective_score",
-        )
+    # A student has at most two short lists from here on. An offering on both counts with the raised score.
+    seen = skew_join(views, in_reach, _RUNG).selectExpr("student_id", "level", "inline_outer(options)").dropna()
+    choices = seen.repartition("student_id").groupBy("student_id", "order", "record_id").agg(F.max("level").alias("score"))
+    return top_per_key(choices, ["student_id"], ["order", "record_id"], count).selectExpr(
+        "student_id", "position", "record_id", "double(-order) AS cutoff", "double(score) AS effective_score"
     )
 
 
 def _student_views(students: DataFrame, tracks: DataFrame) -> DataFrame:
     """One row for each ladder that a student looks at, with the ``level`` they reach on it."""
     score = F.round("score", 2).try_cast("decimal(5, 2)")
-    eligible = students.where(in_score_range("score")).join(tracks, "bac_value")
+    level = F.nvl2("region", score * REGIONAL_BONUS, score).cast(EXACT_SCORE)
+    field = F.when(~is_blank("preferred_field"), F.col("preferred_field"))
     return (
-        eligible.select(
-            "student_id",
-            "site",
-            F.col("governorate").alias("home"),
-            F.col("bac_text").alias("bac_type"),
-            F.when(is_blank("preferred_field"), _ANY).otherwise(F.col("preferred_field")).alias("field"),
-            score.cast(EXACT_SCORE).alias("score"),
-            (score * REGIONAL_BONUS).cast(EXACT_SCORE).alias("raised_score"),
-        )
-        .selectExpr("*", f"stack(2, false, '{_ANY}', score, true, home, raised_score) AS (favoured, region, level)")
-        .dropna(subset="region")
+        students.where(in_score_range("score"))
+        .join(tracks, "bac_value")
+        .withColumn("region", _any_and(F.col("governorate")))
+        .select("student_id", _student_ladder("bac_text", field), level.alias("level"))
     )
 
 
 def _ladder_options(offerings: DataFrame) -> DataFrame:
     """One row for each ladder that an offering stands on: its own or any field, and its favoured or any region."""
-    bonus_region = F.when(F.col("geographic_distribution") == layout.YES, F.col("governorate"))
-    own_field = F.when(~is_blank("training_field"), F.col("training_field"))
     return (
         with_cutoff(offerings)
-        .withColumns({"level": F.col("cutoff"), "bonus_region": bonus_region})
-        .withColumn("field", F.explode(F.array(F.lit(_ANY), own_field)))
-        .selectExpr("*", f"stack(2, false, '{_ANY}', true, bonus_region) AS (favoured, region)")
-        .dropna(subset=["field", "region"])
-        .selectExpr(*_STUDENT_LADDER, "level", "record_id", "bonus_region", "true AS is_option")
+        .withColumn("field", _any_and(F.when(~is_blank("training_field"), F.col("training_field"))))
+        .withColumn("region", _any_and(F.when(F.col("geographic_distribution") == layout.YES, F.col("governorate"))))
+        .select(_student_ladder("bac_type", F.col("field")), F.col("cutoff").alias("level"), "record_id")
     )
+
+
+def _any_and(value: Column) -> Column:
+    """One row with null, which stands for any value, and one with the value if there is one."""
+    return F.explode(F.array_distinct(F.array(F.lit(None), value)))
+
+
+def _student_ladder(track: str, field: Column) -> Column:
+    return ladder_id(site=F.col("site"), track=F.col(track), field=field, region=F.col("region")).alias("ladder")

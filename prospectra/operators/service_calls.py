@@ -8,7 +8,7 @@ from prospectra.functions.times import parse_utc_time
 from prospectra.operators.joins import skew_join, with_group_totals
 from prospectra.operators.ranking import last_per_key
 from prospectra.schemas import CALL_LOG, PROGRAMME, SERVICE_TASKS
-from prospectra.sources.json_text import decode_object
+from prospectra.sources.json_text import decode_object, malformed_objects
 
 _INSTITUTION = ("site", "name_key")
 
@@ -47,7 +47,7 @@ def logged_calls(logs: DataFrame) -> DataFrame:
 
 def malformed_logs(logs: DataFrame) -> DataFrame:
     """The distinct logs whose payload is not one JSON object."""
-    return decode_object(logs, "payload", CALL_LOG).where("NOT well_formed").select(*logs.columns).distinct()
+    return malformed_objects(logs, "payload").distinct()
 
 
 def service_summary(calls: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from prospectra.functions.scores import history_text
 from prospectra.operators import parsing, publishing, records
+from prospectra.plans.inputs import all_records
 from prospectra.schemas import RECORD_FIELDS, RUN
 from prospectra.session import checkpoint, run_together
 from prospectra.sources import exports
@@ -32,7 +33,7 @@ def upsert_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = N
     pages = read_table(spark, data_dir, "raw_pages", spread=True)
     _, parsed = run_together(
         spark,
-        lambda: catalogue.create(lambda: records.record_entries(read_table(spark, data_dir, "detail_records"))),
+        lambda: catalogue.create(lambda: records.record_entries(all_records(spark, data_dir))),
         lambda: checkpoint(parsing.parse_archive(pages, F.col("scraped_at"))),
     )
     rejects = parsed.where("kind = 'reject'").select("raw_id", *RUN, "ramz_url", "reject_reason").distinct()
@@ -46,7 +47,7 @@ def upsert_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def record_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return ``record_versions``: when each version of an offering held, and which fields it changed."""
-    history = records.version_history(read_table(spark, data_dir, "detail_records"))
+    history = records.version_history(all_records(spark, data_dir))
     return OutputFolder(spark, out_dir).save("record_versions", history)
 
 
@@ -56,7 +57,7 @@ def publish_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = No
     What is left out goes to ``incomplete_records`` and ``dropped_scores``, each with its reason.
     """
     folder, run_id = OutputFolder(spark, out_dir), run_id_or_now(run_id)
-    offerings = checkpoint(records.current_records(read_table(spark, data_dir, "detail_records")))
+    offerings = checkpoint(records.current_records(all_records(spark, data_dir)))
 
     def publish() -> DataFrame:
         links, register = read_table(spark, data_dir, "ramz_links"), read_table(spark, data_dir, "institutions")

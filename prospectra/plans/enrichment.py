@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from prospectra.operators import assets, enrichment, service_calls
-from prospectra.plans.inputs import current_documents, current_offerings
+from prospectra.plans.inputs import all_documents, all_records, current_offerings
 from prospectra.schemas import PROGRAMME
 from prospectra.sources.outputs import OutputFolder
 from prospectra.sources.tables import read_table
@@ -14,12 +14,11 @@ def build_enriched_catalogue(spark: SparkSession, data_dir: str, out_dir: str |
 
     Writes the nested ``enhanced_records``, and sets aside ``malformed_documents`` and ``documents_without_record``.
     """
-    offerings, documents = current_offerings(spark, data_dir), current_documents(spark, data_dir)
-    programmes = read_table(spark, data_dir, "detail_records").select(*PROGRAMME).distinct()
+    offerings, documents = current_offerings(spark, data_dir), all_documents(spark, data_dir)
     enhanced, *_ = OutputFolder(spark, out_dir).save_all(
-        enhanced_records=enrichment.enhanced_records(offerings, documents),
-        malformed_documents=enrichment.malformed_documents(read_table(spark, data_dir, "enrichments")),
-        documents_without_record=documents.join(programmes, list(PROGRAMME), "left_anti"),
+        enhanced_records=enrichment.enhanced_records(offerings, enrichment.current_documents(documents, "*")),
+        malformed_documents=enrichment.malformed_documents(documents),
+        documents_without_record=enrichment.documents_without_record(documents, all_records(spark, data_dir)),
     )
     return enrichment.enhanced_summary(enhanced)
 
@@ -29,9 +28,8 @@ def completeness_gate(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Writes ``record_completeness``, which shows the records that hold a site back.
     """
-    enhanced = enrichment.enhanced_records(current_offerings(spark, data_dir), current_documents(spark, data_dir))
-    per_record = OutputFolder(spark, out_dir).save("record_completeness", enrichment.group_completeness(enhanced))
-    return enrichment.completeness_verdicts(per_record)
+    per_record = enrichment.group_completeness(current_offerings(spark, data_dir), all_documents(spark, data_dir))
+    return enrichment.completeness_verdicts(OutputFolder(spark, out_dir).save("record_completeness", per_record))
 
 
 def flatten_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -39,19 +37,19 @@ def flatten_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Sets aside ``malformed_documents``.
     """
-    enrichments = read_table(spark, data_dir, "enrichments")
+    enrichments = all_documents(spark, data_dir)
     OutputFolder(spark, out_dir).save("malformed_documents", enrichment.malformed_documents(enrichments))
-    return enrichment.sector_rows(enrichment.documents(enrichments))
+    return enrichment.sector_rows(enrichments)
 
 
 def skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per city which skills entry-level jobs ask for, and what those jobs pay."""
-    return enrichment.skills_by_city(current_documents(spark, data_dir))
+    return enrichment.skills_by_city(all_documents(spark, data_dir))
 
 
 def stale_enrichments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the programmes whose enrichment is missing or overdue for its annual update."""
-    return enrichment.overdue_programmes(read_table(spark, data_dir, "detail_records"), current_documents(spark, data_dir))
+    return enrichment.overdue_programmes(all_records(spark, data_dir), all_documents(spark, data_dir))
 
 
 def asset_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +70,14 @@ def enrichment_queries(spark: SparkSession, data_dir: str, *, country: str = "")
 
 def call_log_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report calls, successes and response length per service over both log shapes. Sets aside ``malformed_logs``."""
-    logs = read_table(spark, data_dir, "call_logs")
+    logs = read_table(spark, data_dir, "call_logs", spread=True)
     OutputFolder(spark, out_dir).save("malformed_logs", service_calls.malformed_logs(logs))
     return service_calls.service_summary(service_calls.logged_calls(logs))
 
 
 def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out which calls each institution still needs, so that a stopped enrichment run can go on."""
-    calls = service_calls.logged_calls(read_table(spark, data_dir, "call_logs"))
+    calls = service_calls.logged_calls(read_table(spark, data_dir, "call_logs", spread=True))
     return service_calls.open_tasks(read_table(spark, data_dir, "institutions"), calls)
 
 
@@ -91,11 +89,11 @@ def describe_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return service_calls.institution_profiles(
         read_table(spark, data_dir, "institutions"),
-        service_calls.logged_calls(read_table(spark, data_dir, "call_logs")),
+        service_calls.logged_calls(read_table(spark, data_dir, "call_logs", spread=True)),
         current_offerings(spark, data_dir),
         _listed_images(spark, data_dir),
     )
 
 
 def _listed_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assets.listed_images(current_documents(spark, data_dir), read_table(spark, data_dir, "assets"))
+    return assets.listed_images(all_documents(spark, data_dir), read_table(spark, data_dir, "assets"))

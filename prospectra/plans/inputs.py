@@ -2,20 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prospectra.operators import advice, enrichment, records
+from prospectra.operators import records
 from prospectra.sources.tables import read_table
 
 
 def current_offerings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offering's current record."""
-    return records.current_records(read_table(spark, data_dir, "detail_records"))
+    return records.current_records(all_records(spark, data_dir))
 
 
-def current_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each programme's current enrichment document."""
-    return enrichment.current_documents(read_table(spark, data_dir, "enrichments"))
+def all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions of the enrichment documents, ready to be decoded."""
+    return read_table(spark, data_dir, "enrichments", spread=True)
 
 
-def programme_traits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each programme's training field and mean cutoff."""
-    return advice.programme_traits(read_table(spark, data_dir, "detail_records"))
+def all_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all runs."""
+    return read_table(spark, data_dir, "detail_records")

@@ -3,34 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from prospectra.operators import institutions
+from prospectra.plans.inputs import all_records
 from prospectra.sources.outputs import JSON_LINES, OutputFolder
 from prospectra.sources.tables import read_table
 
 
 def institution_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Derive the sorted list of universities, institutions and locations, and write it as ``institutions.json``."""
-    listed = institutions.distinct_institutions(read_table(spark, data_dir, "detail_records"))
+    listed = institutions.distinct_institutions(all_records(spark, data_dir))
     return OutputFolder(spark, out_dir).save("institutions.json", listed.orderBy("position"), JSON_LINES)
 
 
 def normalized_name_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each record to its site's register, overlooking differences in spacing, alef and ya forms, and tatweel."""
-    records, register = read_table(spark, data_dir, "detail_records"), read_table(spark, data_dir, "institutions")
+    records, register = all_records(spark, data_dir), read_table(spark, data_dir, "institutions")
     return institutions.register_matches(records, register)
 
 
 def approx_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest register entries for the institution names that miss the register by one or two typos."""
-    records, register = read_table(spark, data_dir, "detail_records"), read_table(spark, data_dir, "institutions")
+    records, register = all_records(spark, data_dir), read_table(spark, data_dir, "institutions")
     return institutions.typo_matches(records, register)
 
 
 def institution_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the spellings, typos and aliases of each institution under one id and its commonest name."""
-    return institutions.name_clusters(read_table(spark, data_dir, "detail_records"))
+    return institutions.name_clusters(all_records(spark, data_dir))
 
 
 def code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each record its official programme name, and flag unknown codes and names that disagree."""
-    records, codes = read_table(spark, data_dir, "detail_records"), read_table(spark, data_dir, "program_codes")
+    records, codes = all_records(spark, data_dir), read_table(spark, data_dir, "program_codes")
     return institutions.official_names(records, codes)

@@ -6,7 +6,7 @@ from prospectra.models import admission, careers, segments, training_field
 from prospectra.models.regression import error_report
 from prospectra.operators import advice
 from prospectra.plans import scores as score_jobs
-from prospectra.plans.inputs import current_documents, current_offerings, programme_traits
+from prospectra.plans.inputs import all_documents, all_records, current_offerings
 from prospectra.session import checkpoint
 from prospectra.sources.outputs import OutputFolder
 
@@ -21,7 +21,7 @@ def forecast_admission_scores(spark: SparkSession, data_dir: str, out_dir: str |
 
 def predict_employment_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate each programme's twelve-month employment rate from its traits. Writes ``employment_error``."""
-    predictions = careers.employment_predictions(current_documents(spark, data_dir), programme_traits(spark, data_dir))
+    predictions = careers.employment_predictions(all_documents(spark, data_dir), all_records(spark, data_dir))
     report = error_report(predictions.where("held_out"), "actual_rate", "predicted_rate", "baseline")
     OutputFolder(spark, out_dir).save("employment_error", report)
     return predictions.drop("baseline")
@@ -29,7 +29,7 @@ def predict_employment_rate(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def forecast_salary_progression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forecast what each programme's starting salary grows into with experience. Writes ``salary_error``."""
-    forecasts = careers.salary_forecasts(current_documents(spark, data_dir), programme_traits(spark, data_dir))
+    forecasts = careers.salary_forecasts(all_documents(spark, data_dir), all_records(spark, data_dir))
     report = error_report(forecasts.where("held_out"), "actual_salary", "predicted_salary", "baseline")
     OutputFolder(spark, out_dir).save("salary_error", report)
     return forecasts.drop("baseline")
@@ -49,15 +49,15 @@ def cluster_score_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_industry_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project next year's demand for each sector and skill that a programme leads to, and say if it is growing."""
-    return careers.demand_forecasts(current_documents(spark, data_dir))
+    return careers.demand_forecasts(all_documents(spark, data_dir))
 
 
 def assess_pros_and_cons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word each programme's advantages and disadvantages against its training field, each with its importance."""
-    return advice.pros_and_cons(programme_traits(spark, data_dir), current_documents(spark, data_dir))
+    return advice.pros_and_cons(all_records(spark, data_dir), all_documents(spark, data_dir))
 
 
 def suggest_career_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick for each student the recommended offering with the best prospects, and lay out the jobs it leads to."""
     choices = score_jobs.match_students(spark, data_dir)
-    return advice.career_paths(choices, current_offerings(spark, data_dir), current_documents(spark, data_dir))
+    return advice.career_paths(choices, current_offerings(spark, data_dir), all_documents(spark, data_dir))

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from prospectra.functions.scores import CUTOFF_FIELD
 from prospectra.functions.text import is_blank
 from prospectra.operators import profiling, records
+from prospectra.plans.inputs import all_records
 from prospectra.sources.outputs import OutputFolder
-from prospectra.sources.tables import read_table
 
 
 def analyze_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -15,22 +15,22 @@ def analyze_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None =
     It is written as ``analysis``, with one part per section for the charts to read.
     """
     table = OutputFolder(spark, out_dir).table("analysis", partition_by="section")
-    return table.replace(profiling.catalogue_report(_records(spark, data_dir))).select("section", "item", "value")
+    return table.replace(profiling.catalogue_report(all_records(spark, data_dir))).select("section", "item", "value")
 
 
 def dataset_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the number of records and fields, and the exact numbers of universities, institutions and tracks."""
-    return profiling.cardinalities(_records(spark, data_dir))
+    return profiling.cardinalities(all_records(spark, data_dir))
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records per track and per university. Blank names are marked, so that a list can hide them."""
-    return profiling.value_counts(_records(spark, data_dir), ["bac_type", "university"])
+    return profiling.value_counts(all_records(spark, data_dir), ["bac_type", "university"])
 
 
 def top_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the ten universities with the most records, blank included, their shares of those ten's total."""
-    return profiling.leading_values(_records(spark, data_dir), "university")
+    return profiling.leading_values(all_records(spark, data_dir), "university")
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,38 +40,34 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each record field's type and how many of its values are not null."""
-    return profiling.non_null_counts(_records(spark, data_dir))
+    return profiling.non_null_counts(all_records(spark, data_dir))
 
 
 def completeness_nonblank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often each field holds more than white space, which shows whether the parser found it."""
-    return profiling.nonblank_completeness(_records(spark, data_dir))
+    return profiling.nonblank_completeness(all_records(spark, data_dir))
 
 
 def completeness_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often each field holds more than nothing or a dash, which shows whether the site filled it in."""
-    return profiling.strict_completeness(_records(spark, data_dir))
+    return profiling.strict_completeness(all_records(spark, data_dir))
 
 
 def completeness_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the runs in which a field's completeness fell to under half that of the site's previous run."""
-    return profiling.completeness_by_run(_records(spark, data_dir))
+    return profiling.completeness_by_run(all_records(spark, data_dir))
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each record's 2024 admission score as a number, leaving out the records where it is none."""
-    return profiling.numeric_rows(_records(spark, data_dir), CUTOFF_FIELD, "score").select("record_id", "score")
+    return profiling.numeric_rows(all_records(spark, data_dir), CUTOFF_FIELD, "score").select("record_id", "score")
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the 2024 admission scores in 20 equal bins."""
-    return profiling.histogram(_records(spark, data_dir))
+    return profiling.histogram(all_records(spark, data_dir))
 
 
 def record_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first three records of every run with long values shortened, for checking by eye."""
-    return records.first_records(_records(spark, data_dir))
-
-
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "detail_records")
+    return records.first_records(all_records(spark, data_dir))

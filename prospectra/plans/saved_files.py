@@ -36,7 +36,7 @@ def read_code_lists(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def read_published_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load published 14-field datasets and check their scores. Faulty records go to ``faulty_published_rows``."""
-    rows = data_files.published_rows(read_table(spark, data_dir, "data_files"))
+    rows = data_files.published_rows(read_table(spark, data_dir, "data_files", spread=True))
     faulty = rows.where("row_state <> 'ok'").select("file_id", "position", "row_state", "record")
     OutputFolder(spark, out_dir).save("faulty_published_rows", faulty)
     return rows.drop("record")

@@ -64,8 +64,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` into partitions that Spark does not merge afterwards.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys``, or evenly without any, into partitions that Spark does not merge afterwards.
 
     Adaptive execution merges partitions by their bytes, which misjudges rows that are about to be multiplied or to
     take much work each.

@@ -5,68 +5,92 @@ either exactly one well-formed value or nothing, a member of the wrong type is n
 of repeated members the last counts. It all runs in the JVM, on variants.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
 
 from prospectra.functions.expressions import computed_once
 
-# A text is parsed as the first element of an array, for the reason given in ``_with_variant``.
-_ROOT = "$[0]"
-
 
 def decode_object(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
-    """Add ``well_formed``, true if the text is one JSON object, and a column for each member in ``schema``.
-
-    Members that nothing downstream uses are never converted.
-    """
-    members = [f"{_typed('_json', f'{_ROOT}.{field.name}', field.dataType)} AS `{field.name}`" for field in schema]
-    decoded = _with_variant(rows, column).selectExpr("*", f"{_is_object('_json', _ROOT)} AS well_formed", *members)
-    return decoded.drop("_json")
+    """Add ``well_formed``, true if the text is one JSON object, and a column for each member in ``schema``."""
+    members = (f"{_typed(f'_json.{field.name}', field.dataType)} AS {field.name}" for field in schema)
+    return _with_json(rows, column, schema).selectExpr("*", "_json IS NOT NULL AS well_formed", *members).drop("_json")
 
 
 def decode_value(rows: DataFrame, column: str, data_type: DataType, into: str) -> DataFrame:
     """Add the column ``into``, which is null unless the text is one JSON value of the given kind."""
-    value = computed_once(F.expr(_typed("_json", _ROOT, data_type)))
-    return _with_variant(rows, column).withColumn(into, value).drop("_json")
+    value = computed_once(F.expr(_typed("_json", data_type)))
+    return _with_json(rows, column, data_type).withColumn(into, value).drop("_json")
 
 
-def _with_variant(rows: DataFrame, column: str) -> DataFrame:
+def malformed_objects(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose text is not one JSON object, unchanged."""
+    return decode_object(rows, column, StructType()).where("NOT well_formed").drop("well_formed")
+
+
+def only_members(data_type: DataType, paths: Sequence[str]) -> DataType:
+    """The type reduced to the members on the dotted ``paths``, so that nothing else is converted or shuffled.
+
+    A path that ends at an object asks only whether it is there; one that ends in ``*`` asks for all inside.
+    """
+    if isinstance(data_type, ArrayType):
+        return ArrayType(only_members(data_type.elementType, paths))
+    if "*" in paths or not isinstance(data_type, StructType):
+        return data_type
+    below: dict[str, list[str]] = {}
+    for name, _, rest in (path.partition(".") for path in paths if path):
+        below.setdefault(name, []).append(rest)
+    reduced = StructType()
+    for name, rests in below.items():
+        reduced.add(name, only_members(data_type[name].dataType, rests))
+    return reduced
+
+
+def _with_json(rows: DataFrame, column: str, data_type: DataType) -> DataFrame:
     # The parser has no option for this: without the setting, one repeated member voids the whole document.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after one value. In "[text, checksum]" the checksum comes second only if nothing trails it.
-    checksum = f"xxhash64(`{column}`)"
-    pair = F.expr(f"try_parse_json(concat('[', `{column}`, ',', {checksum}, ']'))")
-    checked = F.expr(f"IF(try_variant_get(_pair, '$[1]', 'bigint') = {checksum}, _pair, NULL)")
-    return rows.withColumn("_pair", computed_once(pair)).withColumn("_json", computed_once(checked)).drop("_pair")
+    checksum = f"xxhash64({column})"
+    pair = F.expr(f"try_parse_json(concat('[', {column}, ',', {checksum}, ']'))")
+    is_whole = F.expr(f"try_variant_get(_pair, '$[1]', 'bigint') = {checksum}")
+    value = F.when(is_whole, F.try_variant_get("_pair", "$[0]", _shape(data_type)))
+    return rows.withColumn("_pair", computed_once(pair)).withColumn("_json", computed_once(value)).drop("_pair")
 
 
-def _is_object(variant: str, path: str) -> str:
-    return f"try_variant_get({variant}, '{path}', 'struct<>') IS NOT NULL"
+def _shape(data_type: DataType) -> str:
+    """The type that a variant is first cast to, which nulls whatever is nested wrongly.
 
+    Casts between scalars are lenient. So text is read as binary, which only a string can become, and other scalars
+    stay variants for now.
+    """
+    match data_type:
+        case StructType():
+            return f"struct<{', '.join(f'{field.name}: {_shape(field.dataType)}' for field in data_type)} >"
+        case ArrayType():
+            return f"array<{_shape(data_type.elementType)}>"
+        case MapType():
+            return f"map<string, {_shape(data_type.valueType)}>"
+        case _:
+            return "binary" if data_type == StringType() else "variant"
 
-def _typed(variant: str, path: str, data_type: DataType) -> str:
-    """SQL that reads the part of a variant at ``path`` as ``data_type``, or as null if it is something else."""
-
-    def read_as(type_name: str) -> str:
-        return f"try_variant_get({variant}, '{path}', '{type_name}')"
 
-    item = f"{variant}_item"
-    # Casts between scalars are lenient, so a number or flag is read from its JSON text, where a string has quotes.
-    literal = f"to_json({read_as('variant')})"
+def _typed(value: str, data_type: DataType) -> str:
+    """SQL that turns a value of the type's :func:`_shape` into the type."""
     match data_type:
         case StructType():
-            members = (f"'{it.name}', {_typed(variant, f'{path}.{it.name}', it.dataType)}" for it in data_type)
-            return f"IF({_is_object(variant, path)}, named_struct({', '.join(members)}), NULL)"
+            members = (f"'{field.name}', {_typed(f'{value}.{field.name}', field.dataType)}" for field in data_type)
+            return f"IF({value} IS NULL, NULL, named_struct({', '.join(members)}))"
         case ArrayType():
-            return f"transform({read_as('array<variant>')}, {item} -> {_typed(item, '$', data_type.elementType)})"
+            return f"transform({value}, item -> {_typed('item', data_type.elementType)})"
         case MapType():
-            value = _typed(item, "$", data_type.valueType)
-            return f"transform_values({read_as('map<string, variant>')}, (_, {item}) -> {value})"
+            return f"transform_values({value}, (_, item) -> {_typed('item', data_type.valueType)})"
         case StringType():
-            # Any value can be cast to a string, but only a string to binary.
-            return f"CAST({read_as('binary')} AS STRING)"
+            return f"string({value})"
+        # A flag or number is read from its JSON text, in which a string keeps its quotes and so fails.
         case BooleanType():
-            return f"try_element_at(map('true', true, 'false', false), {literal})"
+            return f"try_element_at(map('true', true, 'false', false), to_json({value}))"
         case _:
-            return f"try_cast({literal} AS {data_type.simpleString()})"
+            return f"try_cast(to_json({value}) AS {data_type.simpleString()})"

@@ -105,13 +105,13 @@ def stream_employment_stats(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     folder = OutputFolder(spark, out_dir)
     enrichments = stream_table(spark, data_dir, "enrichments")
-    shape = enrichment.employment_figures(enrichment.documents(enrichments))
+    shape = enrichment.employment_figures(enrichments)
     figures = folder.table("employment_figures", schema=shape.schema, merge=enrichment.newest_versions)
     statistics = folder.table("employment_stats", schema=enrichment.site_employment(shape).schema)
     malformed = folder.table("malformed_arrivals")
 
     def update_statistics(batch: DataFrame, batch_id: int) -> None:
-        arrived = enrichment.newest_versions(enrichment.employment_figures(enrichment.documents(batch)))
+        arrived = enrichment.newest_versions(enrichment.employment_figures(batch))
         touched = figures.append(arrived, batch_id).select("site").distinct()
         recomputed = enrichment.site_employment(skew_join(figures.read(), touched, ["site"], "left_semi"))
         statistics.replace(statistics.read().join(touched, "site", "left_anti").unionByName(recomputed), batch_id)
