@@ -42,9 +42,12 @@ def score_segments(offerings: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _fit_centres(profiles: DataFrame, k: int) -> list[list[float]]:
-    if profiles.isEmpty():
-        return [[0.0] * len(PROFILE_YEARS)]
-    model = KMeans(k=k, seed=_SEED, tol=_TOLERANCE).fit(profiles.select(array_to_vector("profile").alias("features")))
+    """Spark's k-means fails unless it starts from ``k`` different points, so it draws them from distinct profiles."""
+    weighted = checkpoint(profiles.groupBy("profile").count())
+    if len(few := weighted.take(k + 1)) <= k:
+        return [row.profile for row in few] or [[0.0] * len(PROFILE_YEARS)]
+    k_means = KMeans(k=k, initMode="random", seed=_SEED, tol=_TOLERANCE, weightCol="count")
+    model = k_means.fit(weighted.withColumn("features", array_to_vector("profile")))
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

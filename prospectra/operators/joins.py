@@ -29,7 +29,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return skew_join(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot_rows: int = 100_000) -> DataFrame:
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot_rows: int = 10_000) -> DataFrame:
     """Left-join a table that is too heavy to broadcast or to shuffle again, such as one of page bodies.
 
     ``table`` has one row per text ``key`` and keeps its partitioning by it. Keys with more than ``hot_rows`` rows

@@ -78,17 +78,18 @@ def score_quantiles(offerings: DataFrame, percents: Sequence[int] = (10, 25, 50,
 
 def seat_totals(offerings: DataFrame) -> DataFrame:
     """Offerings and seats per region and training field, with a subtotal per region and a grand total."""
-    seats = whole_match(strip("capacity_2025"), "[0-9]{1,9}").cast("long")
     keys = ["governorate", "training_field"]
-    fields = offerings.groupBy(*(or_unknown(key).alias(key) for key in keys)).agg(
-        F.count("*").alias("n_offerings"),
-        F.count(seats).alias("n_with_capacity"),
-        F.zeroifnull(F.sum(seats)).alias("total_seats"),
-    )
-    sums = ["n_offerings", "n_with_capacity", "total_seats"]
-    level = F.expr("CASE grouping_id() WHEN 0 THEN 'field' WHEN 1 THEN 'governorate' ELSE 'all' END AS level")
-    totals = fields.rollup(*keys).agg(level, *(F.sum(name).alias(name) for name in sums))
-    return totals.fillna("", keys).select("level", *keys, *sums)
+    seats = whole_match(strip("capacity_2025"), "[0-9]{1,9}").cast("long")
+    figures = {"n_offerings": F.count("*"), "n_with_capacity": F.count(seats), "total_seats": F.sum(seats)}
+    named = offerings.groupBy(*(or_unknown(key).alias(key) for key in keys))
+    fields = named.agg(*(figure.alias(name) for name, figure in figures.items()))
+
+    def totals(level: str, *by: str) -> DataFrame:
+        sums = fields.groupBy(*by).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
+        return sums.selectExpr(f"'{level}' AS level", *(key if key in by else f"'' AS {key}" for key in keys), *figures)
+
+    # Unlike a rollup, this gives a grand total even when there are no offerings.
+    return totals("field", *keys).union(totals("governorate", "governorate")).union(totals("all"))
 
 
 def selectivity_ranks(offerings: DataFrame) -> DataFrame:

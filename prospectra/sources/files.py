@@ -32,3 +32,9 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless the path is taken."""
     system, location = _open(spark, path)
     system.createNewFile(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme, as Spark reports it."""
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toString()

@@ -109,6 +109,8 @@ class StoredTable:
         earlier = self._all_commits()
         for name, parts in earlier.items():
             if parts["batch_id"] == str(batch_id) and self._is_finished(name):
+                # A stateful stream records its state only when the batch is computed, stored already or not.
+                rows.write.format("noop").mode("append").save()
                 return self._load([name]).drop("commit")
         number = max((int(parts["number"]) for parts in earlier.values()), default=0) + 1
         name = f"commit={number:09d}-{kind}" + ("" if batch_id is None else f"-batch{batch_id}")

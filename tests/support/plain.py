@@ -266,6 +266,24 @@ def collect_links(data):
         yield from numbered(pick(it, "site", *LINK_FIELDS) | {"source": source} for it in offers[source])
 
 
+@version
+def expand_until_stable(data):
+    found = {}
+    wave = {(it["site"], it["bac_value"], it["ramz_id"]) for it in sql_rows(data, "discover_links_by_pattern")}
+    while wave:
+        found |= dict.fromkeys(wave, max(found.values(), default=-1) + 1)
+        ranges = {(site, track, ramz_id[:-5], int(ramz_id[-5:-2] + "01")) for site, track, ramz_id in wave}
+        wave = {
+            (site, track, f"{prefix}{code}")
+            for site, track, prefix, start in ranges
+            for code in range(start, min(start + 1000, 100_000))
+            if current(data, detail_url(f"{prefix}{code}", site), "HEAD")["status"] == 200
+        }.difference(found)
+    for (site, track, ramz_id), step in found.items():
+        link = dict(site=site, bac_value=track, ramz_id=ramz_id, ramz_code=ramz_id[-5:])
+        yield link | dict(url=detail_url(ramz_id, site), found_round=step)
+
+
 def table_cells(html):
     tables = [table for table in tree(html).all("table") if "table" in table.get("class", "").split()]
     rows = [row.all("td") for table in tables[:1] for row in table.all("tr")]

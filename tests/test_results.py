@@ -26,3 +26,9 @@ def test_job_equals_its_brute_force_version(spark, data_dir, name):
     expected = plain.VERSIONS[name](data_dir)
     assert expected
     assert_same_rows(rows_of(JOBS[name](spark, data_dir)), expected)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_runs_on_empty_tables(spark, empty_dir, name):
+    rows_about_nothing = {"dataset_cardinalities": 1, "capacity_totals": 1, "column_profile": 20}
+    assert JOBS[name](spark, empty_dir).toArrow().num_rows == rows_about_nothing.get(name, 0)
