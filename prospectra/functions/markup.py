@@ -55,12 +55,13 @@ class Select(NamedTuple):
 
     ``tags`` and ``fields`` are space-separated names. A field is ``tag``, ``text`` (all text inside the element,
     stripped), ``source`` (the content of a script or style) or an attribute, which is null when absent. ``inside``
-    selects among the element's descendants and is returned under that name.
+    selects among the element's descendants and is returned under that name. ``first`` asks for only that many.
     """
 
     tags: str
     fields: str = ""
     inside: "Select | None" = None
+    first: int | None = None
 
 
 def start_tags(html: ColumnOrName, tags: Sequence[str]) -> Column:
@@ -120,7 +121,7 @@ class _Collector:
     """Gathers one selection over a batch of pages, column by column."""
 
     def __init__(self, select: Select) -> None:
-        self.tags = select.tags.split()
+        self.tags, self.first = select.tags.split(), select.first
         self.counts = []
         self.columns = {field: [] for field in select.fields.split()}
         self.inside = select.inside and _Collector(select.inside)
@@ -128,7 +129,7 @@ class _Collector:
     def locate(self, elements: dict[str, list[slice]], scopes: list[slice]) -> _Places:
         wanted = sorted(chain.from_iterable(elements[tag] for tag in self.tags))
         starts = [element.start for element in wanted]
-        groups = [wanted[bisect(starts, scope.start) : bisect(starts, scope.stop)] for scope in scopes]
+        groups = [wanted[bisect(starts, scope.start) : bisect(starts, scope.stop)][: self.first] for scope in scopes]
         found = list(chain.from_iterable(groups))
         return _Places(list(map(len, groups)), found, self.inside and self.inside.locate(elements, found))
 

@@ -50,7 +50,11 @@ def employment_predictions(enrichments: DataFrame, records: DataFrame) -> DataFr
     # With nothing to learn from, the middle of the range is the guess with the least worst error.
     predicted = clamp(F.coalesce("prediction", F.lit(50.0)), 0, 100)
     return learned.select(
-        "enrichment_id", "held_out", "actual_rate", predicted.alias("predicted_rate"), F.col("overall_mean").alias("baseline")
+        "enrichment_id",
+        "held_out",
+        "actual_rate",
+        predicted.alias("predicted_rate"),
+        F.col("overall_mean").alias("baseline"),
     )
 
 
@@ -88,7 +92,9 @@ def _programme_inputs() -> dict[str, Column]:
     }
 
 
-def _learn(current: DataFrame, records: DataFrame, label: Column, inputs: Mapping[str, Column], kept: list[str]) -> DataFrame:
+def _learn(
+    current: DataFrame, records: DataFrame, label: Column, inputs: Mapping[str, Column], kept: list[str]
+) -> DataFrame:
     """Add ``held_out`` and the ``prediction`` of a model that saw only the labels of the other rows.
 
     The training field enters as the mean label of its training rows, which suits any number of fields.
@@ -102,7 +108,9 @@ def _learn(current: DataFrame, records: DataFrame, label: Column, inputs: Mappin
     field_mean = (F.zeroifnull(F.sum("label")) + overall_mean * _FIELD_PRIOR) / (F.count("label") + _FIELD_PRIOR)
     fields = rows.groupBy("training_field").agg(field_mean.alias("field_mean"), overall_mean.alias("overall_mean"))
     encoded = checkpoint(skew_join(rows, fields, ["training_field"]))
-    return encoded.withColumn("prediction", fit_linear(encoded.dropna(subset="label"), ["field_mean", *inputs], "label"))
+    return encoded.withColumn(
+        "prediction", fit_linear(encoded.dropna(subset="label"), ["field_mean", *inputs], "label")
+    )
 
 
 def demand_forecasts(enrichments: DataFrame) -> DataFrame:
@@ -111,12 +119,16 @@ def demand_forecasts(enrichments: DataFrame) -> DataFrame:
     Demand in a year is the percentage of that year's documents that name the sector or skill. Its trend is the
     least-squares slope over all dated documents, in points per year, shrunk towards 0 by its own uncertainty.
     """
-    current = current_documents(enrichments, f"{SECTORS}.sector", f"{ENTRY_POSITIONS}.skills_required", f"{SALARIES}.data_year")
+    current = current_documents(
+        enrichments, f"{SECTORS}.sector", f"{ENTRY_POSITIONS}.skills_required", f"{SALARIES}.data_year"
+    )
     sectors = F.array_distinct(F.transform(F.filter(f"{SECTORS}.sector", is_stated), strip))
     skills = F.array_distinct(F.flatten(F.array_compact(F.transform(ENTRY_POSITIONS, position_skills))))
     year, received = F.col(f"{SALARIES}.data_year"), F.year("received_at")
     dated_year = F.when(year.between(received - _DEMAND_HISTORY_YEARS, received), year).cast("int")
-    listed = checkpoint(current.select(*PROGRAMME, dated_year.alias("year"), sectors.alias("sector"), skills.alias("skill")))
+    listed = checkpoint(
+        current.select(*PROGRAMME, dated_year.alias("year"), sectors.alias("sector"), skills.alias("skill"))
+    )
     lists = listed.unpivot([*PROGRAMME, "year"], ["sector", "skill"], "kind", "names").where("size(names) > 0")
     mentions = lists.withColumn("name", F.explode("names"))
 
@@ -138,7 +150,11 @@ def demand_forecasts(enrichments: DataFrame) -> DataFrame:
         .selectExpr("*", "slope * z * z / (1 + z * z) AS annual_growth")
     )
     predicted = F.expr("demand + annual_growth * (forecast_year - mean_year)")
-    outlooks = [("unknown", F.col("n_naming") == 0), ("growing", F.col("z") >= _SIGNIFICANT), ("declining", F.col("z") <= -_SIGNIFICANT)]
+    outlooks = [
+        ("unknown", F.col("n_naming") == 0),
+        ("growing", F.col("z") >= _SIGNIFICANT),
+        ("declining", F.col("z") <= -_SIGNIFICANT),
+    ]
     return skew_join(mentions, fitted, ["kind", "name"]).select(
         *PROGRAMME,
         "kind",

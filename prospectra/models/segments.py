@@ -22,7 +22,9 @@ def score_segments(offerings: DataFrame, k: int = 5) -> DataFrame:
 
     Tiers are k-means clusters, numbered from the least selective. There are ``k`` unless fewer profiles differ.
     """
-    scores = F.transform(F.lit([str(year) for year in PROFILE_YEARS]), lambda year: number(F.try_element_at("score_history", year)))
+    scores = F.transform(
+        F.lit([str(year) for year in PROFILE_YEARS]), lambda year: number(F.try_element_at("score_history", year))
+    )
     profiles = offerings.select("record_id", computed_once(scores).alias("profile"))
     profiles = checkpoint(profiles.where(F.forall("profile", in_score_range)))
 
@@ -53,7 +55,9 @@ def _fit_centres(profiles: DataFrame, k: int) -> list[list[float]]:
 
 def _assigned(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
     """Add the number of the nearest ``centre`` and the squared ``distance`` from it."""
-    options = (F.struct(_squared_distance(it).alias("distance"), F.lit(at).alias("centre")) for at, it in enumerate(centres))
+    options = (
+        F.struct(_squared_distance(it).alias("distance"), F.lit(at).alias("centre")) for at, it in enumerate(centres)
+    )
     return profiles.withColumn("nearest", F.array_min(F.array(*options))).select("record_id", "profile", "nearest.*")
 
 

@@ -67,9 +67,13 @@ def _likeliest_fields(words: DataFrame, counts: DataFrame) -> DataFrame:
 
     # A text scores as if the field had seen none of its known words, plus a gain for each word that it has seen.
     per_word = counts.groupBy("word").agg(F.count("*").alias("n_fields"))
-    gains = skew_join(counts, per_word, ["word"]).selectExpr("word", "field", f"log1p(count / {_SMOOTHING}D) AS gain", "1 / n_fields AS part")
+    gains = skew_join(counts, per_word, ["word"]).selectExpr(
+        "word", "field", f"log1p(count / {_SMOOTHING}D) AS gain", "1 / n_fields AS part"
+    )
     matches = skew_join(words, gains, ["word"], "inner").repartition(*_TEXT)
     sums = matches.groupBy(*_TEXT, "field").agg(F.sum("gain").alias("gain"), F.sum("part").alias("part"))
     known = sums.selectExpr("*", f"round(sum(part) OVER (PARTITION BY {', '.join(_TEXT)})) AS n_known")
-    scored = skew_join(known, fields, ["field"]).selectExpr("*", "round(ln(n_words) + n_known * unseen + gain, 9) AS score")
+    scored = skew_join(known, fields, ["field"]).selectExpr(
+        "*", "round(ln(n_words) + n_known * unseen + gain, 9) AS score"
+    )
     return scored.groupBy(*_TEXT).agg(F.max_by("field", F.struct("score", "field")).alias("field"))

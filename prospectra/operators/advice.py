@@ -52,15 +52,24 @@ def programme_traits(records: DataFrame) -> DataFrame:
 
 
 def pros_and_cons(records: DataFrame, enrichments: DataFrame) -> DataFrame:
-    """Where each programme is notably better or worse than the others in its training field, and how much it matters."""
+    """Where each programme is notably better or worse than the rest of its training field, and how much it matters."""
     factors = [
-        Factor("Employment rate", plausible_employment_rate(), "%.0f%% of graduates are employed within a year", "High"),
-        Factor("Starting salary", positive_salary("starting_salary_average"), "Graduates start on %.0f", "High", unit_columns=(f"{SALARIES}.currency",)),
+        Factor("Employment rate", plausible_employment_rate(), "%.0f%% of graduates find work within a year", "High"),
+        Factor(
+            "Starting salary",
+            positive_salary("starting_salary_average"),
+            "Graduates start on %.0f",
+            "High",
+            unit_columns=(f"{SALARIES}.currency",),
+        ),
         Factor("Industry connections", F.col(f"{TRAINING}.partner_companies"), "%.0f companies are partners", "Medium"),
         Factor("Ease of admission", F.col("mean_cutoff"), "The last student admitted scored %.0f", "Medium", False),
         Factor("Cost of living", F.col(f"{CITY}.cost_of_living_index"), "The city's cost index is %.0f", "Low", False),
     ]
-    figures = (F.struct(it.figure.cast("double").alias("value"), F.concat_ws("", *it.unit_columns).alias("unit")) for it in factors)
+    figures = (
+        F.struct(it.figure.cast("double").alias("value"), F.concat_ws("", *it.unit_columns).alias("unit"))
+        for it in factors
+    )
     current = current_documents(enrichments, RATE, f"{SALARIES}.*", f"{TRAINING}.*", f"{CITY}.*")
     programmes = programme_traits(records).join(current, list(PROGRAMME), "left").fillna({"training_field": UNKNOWN})
     stated = programmes.select(*PROGRAMME, "training_field", F.posexplode(F.array(*figures)).alias("index", "figure"))
@@ -79,7 +88,8 @@ def pros_and_cons(records: DataFrame, enrichments: DataFrame) -> DataFrame:
         return F.lit(values)[F.col("index")]
 
     is_better = (F.col("deviation") > 0) == factor_property([it.higher_is_better for it in factors])
-    level = factor_property([IMPORTANCE.index(it.importance) for it in factors]) + (F.abs("deviation") >= OUTSTANDING).cast("int")
+    stands_out = F.abs("deviation") >= OUTSTANDING
+    level = factor_property([IMPORTANCE.index(it.importance) for it in factors]) + stands_out.cast("int")
     wording = factor_property([f"{it.wording}, against %.0f across the field." for it in factors])
     return notable.select(
         *PROGRAMME,

@@ -46,7 +46,7 @@ def audited_assets(assets: DataFrame) -> DataFrame:
 
 
 def listed_images(enrichments: DataFrame, assets: DataFrame, report_date: date = REPORT_DATE) -> DataFrame:
-    """Each image that a current document lists, with its newest download and the first thing wrong with that, or ``ok``."""
+    """Each image that a current document lists, with its newest download and that one's first fault, or ``ok``."""
     current = current_documents(enrichments, *IMAGE_LISTS)
     lists = current.unpivot(["enrichment_id", "site", "ramz_code"], list(IMAGE_LISTS), "image_list", "paths")
     listed = lists.withColumn("path", F.explode(F.array_distinct("paths"))).dropna(subset="path")

@@ -79,11 +79,17 @@ def answering_neighbours(links: DataFrame, responses: DataFrame, size: int = RAN
         current_captures(responses, "HEAD")
         .where("status = 200")
         .selectExpr("url", f"explode(sequence(1, {widest})) AS width")
-        .select("url", F.expr("left(url, length(url) - width) AS stem"), _plain_integer(F.right("url", "width")).alias("code"))
+        .select(
+            "url",
+            F.expr("left(url, length(url) - width) AS stem"),
+            _plain_integer(F.right("url", "width")).alias("code"),
+        )
         .selectExpr("*", f"code DIV {size} AS stretch")
     )
     ranges = _open_ranges(links, size).withColumn("stem", detail_url("site", "prefix"))
-    stretches = ranges.selectExpr("*", f"explode(sequence(start DIV {size}, (start + {size - 1}) DIV {size})) AS stretch")
+    stretches = ranges.selectExpr(
+        "*", f"explode(sequence(start DIV {size}, (start + {size - 1}) DIV {size})) AS stretch"
+    )
     return (
         readings.join(stretches, ["stem", "stretch"])
         .where(f"code - start BETWEEN 0 AND {size - 1} AND NOT array_contains(known, code)")

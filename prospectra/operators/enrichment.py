@@ -82,7 +82,9 @@ def position_skills(position: Column) -> Column:
 
 def sector_rows(enrichments: DataFrame) -> DataFrame:
     """One row per employment sector of every document version, and one numbered 0 for a document that lists none."""
-    share_total = F.expr(f"aggregate(coalesce({SECTORS}.percentage, array()), 0L, (sum, it) -> try_add(sum, ifnull(it, 0)))")
+    share_total = F.expr(
+        f"aggregate(coalesce({SECTORS}.percentage, array()), 0L, (sum, it) -> try_add(sum, ifnull(it, 0)))"
+    )
     facts = {
         **{f"rate_{months}_months": employment_rate(months) for months in (6, 12, 24)},
         "starting_salary_average": F.col(f"{SALARIES}.starting_salary_average"),
@@ -94,7 +96,9 @@ def sector_rows(enrichments: DataFrame) -> DataFrame:
         .where("employment_data IS NOT NULL")
         .withColumns(facts)
         .selectExpr("*", f"posexplode_outer({SECTORS})")
-        .selectExpr("enrichment_id", "coalesce(pos + 1, 0) AS position", "col.*", *facts, "share_total <=> 100 AS shares_ok")
+        .selectExpr(
+            "enrichment_id", "coalesce(pos + 1, 0) AS position", "col.*", *facts, "share_total <=> 100 AS shares_ok"
+        )
     )
 
 
@@ -129,12 +133,14 @@ def overdue_programmes(records: DataFrame, enrichments: DataFrame, report_date:
     ]
     age_days = F.datediff(F.lit(report_date), "updated").alias("age_days")
     programmes = records.select(*PROGRAMME).distinct().join(dated, list(PROGRAMME), "left")
-    return programmes.select(*PROGRAMME, first_label(reasons).alias("reason"), "enrichment_id", age_days).dropna(subset="reason")
+    overdue = programmes.withColumn("reason", first_label(reasons)).dropna(subset="reason")
+    return overdue.select(*PROGRAMME, "reason", "enrichment_id", age_days)
 
 
 def enhanced_records(offerings: DataFrame, current: DataFrame) -> DataFrame:
     """Each offering with its document's sections nested, ``n_images`` and ``data_completeness`` out of 100."""
-    joined = skew_join(offerings, current, PROGRAMME).withColumn("n_images", reduce(add, map(size_or_zero, IMAGE_LISTS)))
+    n_images = reduce(add, map(size_or_zero, IMAGE_LISTS))
+    joined = skew_join(offerings, current, PROGRAMME).withColumn("n_images", n_images)
     items = [*map(is_filled, PAGE_FIELDS), F.col("n_images") > 0, *map(F.isnotnull, DOCUMENT_SECTIONS)]
     return joined.withColumn("data_completeness", (_count_true(items) * 100 / len(items)).cast("int"))
 

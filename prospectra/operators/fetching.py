@@ -92,7 +92,15 @@ def resume_states(links: DataFrame, archive: DataFrame, responses: DataFrame) ->
     return (
         link_outcomes(checked, responses)
         .withColumn("state", state)
-        .selectExpr("link_id", *RUN, *LINK_FIELDS, "state", "outcome", "raw_id", "IF(state = 'resumed', response_id, NULL) AS response_id")
+        .selectExpr(
+            "link_id",
+            *RUN,
+            *LINK_FIELDS,
+            "state",
+            "outcome",
+            "raw_id",
+            "IF(state = 'resumed', response_id, NULL) AS response_id",
+        )
     )
 
 

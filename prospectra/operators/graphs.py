@@ -67,7 +67,9 @@ def shortest_depths(edges: DataFrame, sources: DataFrame) -> DataFrame:
         )
         # On equal depth a node that was already searched from wins over a pending one.
         best = F.min(F.struct("depth", "pending")).alias("best")
-        known = checkpoint(known.unionByName(reached).groupBy("node", "block").agg(best).select("node", "block", "best.*"))
+        known = checkpoint(
+            known.unionByName(reached).groupBy("node", "block").agg(best).select("node", "block", "best.*")
+        )
         frontier = known.where("pending").drop("pending")
         if frontier.isEmpty():
             return known.select("node", "depth")

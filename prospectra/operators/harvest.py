@@ -23,7 +23,7 @@ def search_forms(responses: DataFrame) -> DataFrame:
     homes = served_pages(site_pages(responses, [layout.HOME_PATH]))
     selects = Select("select", "name", Select("option", "value text"))
     page = select_elements("body", forms=Select("form", "action"), selects=selects)
-    return homes.select("site", page.alias("page")).selectExpr("site", "page.selects", "get(page.forms, 0).action AS action")
+    return homes.withColumn("page", page).selectExpr("site", "page.selects", "get(page.forms, 0).action AS action")
 
 
 def form_options(forms: DataFrame) -> DataFrame:
@@ -45,7 +45,8 @@ def form_options(forms: DataFrame) -> DataFrame:
 
 def without_placeholders(options: DataFrame) -> DataFrame:
     """The options that stand for a real choice rather than for "please choose"."""
-    return options.where("value NOT IN ('', '0') AND text <> ''").where(~F.col("text").contains(layout.PLACEHOLDER_WORD))
+    is_prompt = F.col("text").contains(layout.PLACEHOLDER_WORD)
+    return options.where("value NOT IN ('', '0') AND text <> ''").where(~is_prompt)
 
 
 def form_tracks(forms: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def link_rows(pages: DataFrame, links: ColumnOrName) -> DataFrame:
 
 
 def form_links(tracks: DataFrame, results: DataFrame) -> DataFrame:
-    """For each of :func:`form_tracks`, the links of the first endpoint whose answer in :func:`search_results` has any."""
+    """For each of :func:`form_tracks`, the links of the first endpoint whose answer in ``results`` has any."""
     own_endpoint = F.when(F.col("action") != "", resolve_url(site_url("site", F.lit("")), "action"))
     endpoints = F.array(own_endpoint, *(site_url("site", F.lit(path)) for path in layout.SEARCH_PATHS))
     attempts = tracks.withColumnRenamed("position", "track_position").select(
@@ -111,15 +112,16 @@ def form_links(tracks: DataFrame, results: DataFrame) -> DataFrame:
 
 def _fruitful_answers(results: DataFrame) -> DataFrame:
     """Each search's answer if it has ``links``: that to GET, or to POST if GET was refused. An error has no answer."""
-    newest = (
-        f"max_by(struct(method, status, links), IF(method = '{it}', struct({', '.join(CAPTURE_ORDER)}), NULL)) AS by_{it}"
-        for it in ("GET", "POST")
-    )
+
+    def newest(method: str) -> Column:
+        order = F.when(F.col("method") == method, F.struct(*CAPTURE_ORDER))
+        return F.max_by(F.struct("method", "status", "links"), order).alias(f"by_{method.lower()}")
+
     return (
         results.withColumn("links", first_per_code())
         .groupBy("url", "params")
-        .agg(*map(F.expr, newest))
-        .selectExpr("*", "CASE by_GET.status = 200 WHEN true THEN by_GET WHEN false THEN by_POST END AS answer")
+        .agg(newest("GET"), newest("POST"))
+        .selectExpr("*", "CASE by_get.status = 200 WHEN true THEN by_get WHEN false THEN by_post END AS answer")
         .select("url", "params", "answer.method", "answer.links")
         .where("size(links) > 0")
     )

@@ -14,7 +14,11 @@ from prospectra.session import checkpoint
 PROGRAM_CODE_WIDTH = 3
 MIN_PHONE_DIGITS = 8
 
-DIMENSION_FIELDS = {"university": "university_name", "institution": "table_institution", "governorate": "table_location"}
+DIMENSION_FIELDS = {
+    "university": "university_name",
+    "institution": "table_institution",
+    "governorate": "table_location",
+}
 
 
 def distinct_institutions(records: DataFrame) -> DataFrame:
@@ -79,7 +83,11 @@ def official_names(records: DataFrame, program_codes: DataFrame) -> DataFrame:
     coded = records.withColumn("program_code", F.right("ramz_code", F.lit(PROGRAM_CODE_WIDTH)))
     agrees = name_key("program_name") == name_key(if_stated("specialization"))
     return coded.join(program_codes, "program_code", "left").select(
-        "record_id", "program_code", "program_name", F.isnotnull("program_name").alias("found"), agrees.alias("name_agrees")
+        "record_id",
+        "program_code",
+        "program_name",
+        F.isnotnull("program_name").alias("found"),
+        agrees.alias("name_agrees"),
     )
 
 

@@ -68,7 +68,7 @@ def ladder_id(**keys: Column) -> Column:
 
 
 def with_neighbours(rungs: DataFrame, keep: Nearest, *sides: str, band_rungs: int = BAND_RUNGS) -> DataFrame:
-    """For each side, ``below`` or ``above``, add a column of that name: the shortlist of entries there, nearest first."""
+    """Add a column named for each side, ``below`` or ``above``: the shortlist of entries there, nearest first."""
     band = ["ladder", "_band"]
     banded = spread(_with_bands(checkpoint(rungs), band_rungs), *band)
     in_band = _look(banded, band, "level", keep, dict.fromkeys(sides, "entries"))

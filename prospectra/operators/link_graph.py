@@ -20,7 +20,9 @@ def click_depths(responses: DataFrame, block_links: int = 250_000) -> DataFrame:
     pages = checkpoint(_with_blocks(checkpoint(linking), block_links))
 
     mentions = pages.selectExpr("url AS node", "block", "explode(targets) AS target")
-    edges = checkpoint(skew_join(mentions, pages.selectExpr("url AS target", "block AS target_block"), ["target"], "inner"))
+    edges = checkpoint(
+        skew_join(mentions, pages.selectExpr("url AS target", "block AS target_block"), ["target"], "inner")
+    )
     homes = pages.where(F.col("url") == site_url("site", F.lit(layout.HOME_PATH))).selectExpr("url AS node", "block")
 
     depths = shortest_depths(edges, homes).withColumnRenamed("node", "url")
@@ -35,7 +37,9 @@ def _with_blocks(pages: DataFrame, block_links: int) -> DataFrame:
     Most links stay on their site, so a site is kept together unless it is larger than that.
     """
     sites = pages.groupBy("site").agg(F.sum(F.size("targets") + 1).alias("n_links"))
-    n_blocks = sites.selectExpr(f"greatest(ceil(sum(n_links) / {block_links}), {shuffle_partitions(pages.sparkSession)})")
+    n_blocks = sites.selectExpr(
+        f"greatest(ceil(sum(n_links) / {block_links}), {shuffle_partitions(pages.sparkSession)})"
+    )
     piece = F.pmod(F.xxhash64("url"), F.ceil(F.col("n_links") / block_links))
     block = F.pmod(F.xxhash64("site", piece), n_blocks.scalar())
     return skew_join(pages, sites, ["site"]).select(*pages.columns, block.alias("block"))

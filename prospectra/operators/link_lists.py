@@ -39,7 +39,9 @@ def source_choices(offered: DataFrame, enough: int = ENOUGH_FORM_LINKS) -> DataF
 def chosen_links(offered: DataFrame, enough: int = ENOUGH_FORM_LINKS) -> DataFrame:
     """The links of each site's chosen source, numbered through the site by adding up the sizes of its parts."""
     parts = offered.groupBy("site", "source", "part").count()
-    placed = parts.selectExpr("*", *(f"sum(IF(source = '{it}', count, 0)) OVER (PARTITION BY site) AS n_{it}" for it in _SOURCES))
+    placed = parts.selectExpr(
+        "*", *(f"sum(IF(source = '{it}', count, 0)) OVER (PARTITION BY site) AS n_{it}" for it in _SOURCES)
+    )
     chosen = placed.where(F.col("source") == _source_to_use(enough)).selectExpr(
         "site", "source", "part", "sum(count) OVER (PARTITION BY site ORDER BY part) - count AS offset"
     )

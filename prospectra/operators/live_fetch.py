@@ -82,7 +82,9 @@ def fetch_durations(requests: DataFrame, politeness: Politeness = Politeness())
     )
 
 
-def fetch_requests(requests: DataFrame, politeness: Politeness = Politeness(), transport: Transport = send_request) -> DataFrame:
+def fetch_requests(
+    requests: DataFrame, politeness: Politeness = Politeness(), transport: Transport = send_request
+) -> DataFrame:
     """Send the requests and return their captures as rows of ``responses``. A network error is a capture too.
 
     Every action on the result sends the requests again, so write it once and read that.

@@ -25,13 +25,17 @@ REGIONAL_BONUS = Decimal("1.07")
 _RUNG = ("ladder", "level")
 
 
-def nearest_alternatives(offerings: DataFrame, count: int = 3, similar_within: int = 5, band_rungs: int = BAND_RUNGS) -> DataFrame:
+def nearest_alternatives(
+    offerings: DataFrame, count: int = 3, similar_within: int = 5, band_rungs: int = BAND_RUNGS
+) -> DataFrame:
     """For each offering, the ``count`` nearest in cutoff with its track and programme name at other institutions."""
     ladder = ladder_id(track=F.col("bac_type"), programme=name_key("specialization"))
     # An institution is only ever compared with a few neighbours, so a 64-bit hash can stand for its name.
     names = {"ladder": ladder, "owner": F.xxhash64(name_key("institution"))}
     stated = offerings.where(is_stated("specialization") & is_stated("institution") & is_stated("bac_type"))
-    rows = checkpoint(with_cutoff(stated).withColumns(names).selectExpr("record_id", "ladder", "cutoff AS level", "owner"))
+    rows = checkpoint(
+        with_cutoff(stated).withColumns(names).selectExpr("record_id", "ladder", "cutoff AS level", "owner")
+    )
 
     per_owner = top_per_key(rows, [*_RUNG, "owner"], ["record_id"], count)
     entries = F.expr("sort_array(collect_list(struct(record_id, level, owner))) AS entries")
@@ -76,7 +80,8 @@ def reachable_offerings(
 
     # A student has at most two short lists from here on. An offering on both counts with the raised score.
     seen = skew_join(views, in_reach, _RUNG).selectExpr("student_id", "level", "inline_outer(options)").dropna()
-    choices = seen.repartition("student_id").groupBy("student_id", "order", "record_id").agg(F.max("level").alias("score"))
+    per_student = seen.repartition("student_id")
+    choices = per_student.groupBy("student_id", "order", "record_id").agg(F.max("level").alias("score"))
     return top_per_key(choices, ["student_id"], ["order", "record_id"], count).selectExpr(
         "student_id", "position", "record_id", "double(-order) AS cutoff", "double(score) AS effective_score"
     )

@@ -36,7 +36,9 @@ def summed_outcomes(counts: DataFrame) -> DataFrame:
 
 def two_latest_runs(cutoffs: DataFrame) -> DataFrame:
     """Each offering's ``cutoff`` in its two latest runs; within a run, the greatest record id counts."""
-    per_run = last_per_key(cutoffs.select(*OFFERING, "run_id", "record_id", "cutoff"), [*OFFERING, "run_id"], ["record_id"])
+    per_run = last_per_key(
+        cutoffs.select(*OFFERING, "run_id", "record_id", "cutoff"), [*OFFERING, "run_id"], ["record_id"]
+    )
     return top_per_key(per_run, OFFERING, [F.desc("run_id")], 2).drop("position")
 
 
@@ -60,7 +62,9 @@ def score_alerts(latest_runs: DataFrame, points: int = ALERT_POINTS) -> DataFram
 
 def fetch_events(links: DataFrame, responses: DataFrame) -> DataFrame:
     """Collected links and plain GET requests in one shape: ``kind``, ``id``, ``url``, ``micros`` and ``status``."""
-    collected = links.dropna(subset="url").selectExpr("'link' AS kind", "link_id AS id", "url", "unix_micros(collected_at) AS micros")
+    collected = links.dropna(subset="url").selectExpr(
+        "'link' AS kind", "link_id AS id", "url", "unix_micros(collected_at) AS micros"
+    )
     requested = responses.where("method = 'GET' AND params IS NULL").selectExpr(
         "'request' AS kind", "response_id AS id", "url", "unix_micros(fetched_at) AS micros", "status"
     )

@@ -14,7 +14,7 @@ from prospectra.functions.text import SPACES, name_key, strip
 from prospectra.functions.times import iso_text
 from prospectra.schemas import CONTENT_FIELDS, RECORD_FIELDS
 
-_TABLES = Select("table", "class", Select("tr", inside=Select("td", "text")))
+_TABLES = Select("table", "class", Select("tr", inside=Select("td", "text", first=2)))
 
 _MARKERS = {field: f"{word}{SPACES}:" for field, word in layout.CONTACT_MARKERS.items()}
 _PIECE = rf"([^\r\n]*?)(?=[\r\n]|{'|'.join(_MARKERS.values())}|\z)"
@@ -30,8 +30,8 @@ def reject_reason(html_bytes: Column, link: Column) -> Column:
 def parse_archive(pages: DataFrame, extracted_at: Column, labels: Mapping[str, str] = layout.FIELD_LABELS) -> DataFrame:
     """Replace ``ramz_info`` and ``html_content`` by a ``reject_reason``, the 20 record fields and a ``kind``.
 
-    That is ``record`` or ``reject``. A rejected page keeps its link's code, URL and track and has no page fields. A page without the data table is
-    not rejected; its fields are empty.
+    That is ``record`` or ``reject``. A rejected page keeps its link's code, URL and track and has no page fields.
+    A page without the data table is not rejected; its fields are empty.
     """
     others = [name for name in pages.columns if name not in ("ramz_info", "html_content", "kind")]
     judged = pages.withColumn("reject_reason", reject_reason(F.octet_length("html_content"), F.col("ramz_info")))
@@ -43,7 +43,9 @@ def parse_archive(pages: DataFrame, extracted_at: Column, labels: Mapping[str, s
         "IF(reject_reason IS NULL, html_content, NULL) AS usable_html",
     )
     parsed = with_page_fields(linked, "usable_html", labels).withColumn("extraction_timestamp", iso_text(extracted_at))
-    return parsed.selectExpr(*others, "reject_reason", *RECORD_FIELDS, "nvl2(reject_reason, 'reject', 'record') AS kind")
+    return parsed.selectExpr(
+        *others, "reject_reason", *RECORD_FIELDS, "nvl2(reject_reason, 'reject', 'record') AS kind"
+    )
 
 
 def parse_results(parsed: DataFrame, *leading: str) -> DataFrame:
@@ -100,7 +102,9 @@ def score_history(scripts: ColumnOrName, pattern: str = layout.YEAR_SCORE_PATTER
 
     def first_per_year(found: Column) -> Column:
         years = found["year"]
-        firsts = F.transform(F.array_distinct(years), lambda it: F.element_at(found, F.array_position(years, it).cast("int")))
+        firsts = F.transform(
+            F.array_distinct(years), lambda it: F.element_at(found, F.array_position(years, it).cast("int"))
+        )
         return F.map_from_entries(F.sort_array(firsts))
 
     plausible = F.filter(F.flatten(F.transform(scripts, pairs)), lambda pair: F.length(pair["score"]) > 2)
@@ -120,7 +124,8 @@ def label_rows(pages: DataFrame, *kept: str) -> DataFrame:
 def contact_rows(pages: DataFrame) -> DataFrame:
     """The name, address and phone in every non-empty institution cell."""
     cells = label_rows(pages).where(label_field("label") == "institution").where("value <> ''")
-    return cells.select("raw_id", "position", *(contact_piece("value", it).alias(it) for it in _CONTACT_PATTERNS)).distinct()
+    pieces = (contact_piece("value", field).alias(field) for field in _CONTACT_PATTERNS)
+    return cells.select("raw_id", "position", *pieces).distinct()
 
 
 def year_scores(pages: DataFrame) -> DataFrame:

@@ -69,11 +69,13 @@ def _presence(rows: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
     """One row per field from a single pass, with its ``place`` in ``tests`` and its ``position`` by count."""
     totals = rows.agg(F.count("*").alias("n_records"), F.array(*map(F.count_if, tests.values())).alias("counts"))
     entries = ", ".join(
-        f"struct(n_records - counts[{at}] AS n_absent, {at + 1} AS place, '{field}' AS field, counts[{at}] AS n_present)"
+        f"struct(-counts[{at}] AS order, {at + 1} AS place, '{field}' AS field, counts[{at}] AS n_present)"
         for at, field in enumerate(tests)
     )
     ranked = totals.selectExpr("n_records", f"posexplode(sort_array(array({entries})))")
-    return ranked.selectExpr("col.*", "n_records", "try_divide(100 * col.n_present, n_records) AS percent", "pos + 1 AS position")
+    return ranked.selectExpr(
+        "col.*", "n_records", "try_divide(100 * col.n_present, n_records) AS percent", "pos + 1 AS position"
+    )
 
 
 def completeness_by_run(records: DataFrame, fields: Sequence[str] = PAGE_FIELDS) -> DataFrame:
@@ -139,10 +141,10 @@ def histogram(rows: DataFrame, field: str = CUTOFF_FIELD, bins: int = 20) -> Dat
 
 def catalogue_report(records: DataFrame) -> DataFrame:
     """The main figures about the records as ``section``, ``item`` and ``value``. Nothing without records."""
-    sizes = {"records": "n_records", "universities": "n_universities", "institutions": "n_institutions", "bac_types": "n_bac_types"}
-    overview = cardinalities(records).where("n_records > 0").select(*(F.col(it).alias(item) for item, it in sizes.items()))
+    sizes = ["records", "universities", "institutions", "bac_types"]
+    overview = cardinalities(records).where("n_records > 0").selectExpr(*(f"n_{item} AS {item}" for item in sizes))
     sections = {
-        "overview": overview.unpivot([], list(sizes), "item", "value"),
+        "overview": overview.unpivot([], sizes, "item", "value"),
         "completeness": strict_completeness(records).select("field", "percent"),
         "top_universities": leading_values(records, "university").select("university", "share_percent"),
         "bac_types": value_counts(records, ["bac_type"]).select("value", "n_records"),

@@ -53,7 +53,9 @@ def dropped_scores(offerings: DataFrame) -> DataFrame:
     """The history entries that published offerings lose, with the ``reason``."""
     checked = checked_scores(offerings.where(F.isnull(_missing_field())), "record_id", *OFFERING)
     reason = first_label((flag, F.col(flag)) for flag in ("not_numeric", "score_out_of_range", "year_out_of_range"))
-    return checked.where("NOT is_valid").select("record_id", *OFFERING, "year_text", "score_text", reason.alias("reason"))
+    return checked.where("NOT is_valid").select(
+        "record_id", *OFFERING, "year_text", "score_text", reason.alias("reason")
+    )
 
 
 def _missing_field() -> Column:

@@ -64,7 +64,9 @@ def first_records(records: DataFrame, fields: Sequence[str] = PREVIEW_FIELDS, n:
 
 def record_entries(records: DataFrame) -> DataFrame:
     """The current records as catalogue entries."""
-    return current_records(records).selectExpr(*RUN, *RECORD_FIELDS, "false AS from_page", "record_id AS source_id", "true AS was_stored")
+    return current_records(records).selectExpr(
+        *RUN, *RECORD_FIELDS, "false AS from_page", "record_id AS source_id", "true AS was_stored"
+    )
 
 
 def page_entries(parsed: DataFrame) -> DataFrame:

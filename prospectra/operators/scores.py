@@ -100,9 +100,16 @@ def selectivity_ranks(offerings: DataFrame) -> DataFrame:
     medians = checkpoint(describe_values(keyed, keys, "cutoff", F.floor("cutoff")).select(*keys, "count", "median"))
 
     # Institutions that tie are counted together first, so a common median is one row when ranks are summed up.
-    ties = medians.groupBy("training_field", "median").agg(F.count("*").alias("n_tied"), F.sum("count").alias("n_offered"))
+    ties = medians.groupBy("training_field", "median").agg(
+        F.count("*").alias("n_tied"), F.sum("count").alias("n_offered")
+    )
     ranks = running_totals(
-        ties, ["training_field"], [F.desc("median")], -F.floor("median"), placed=F.col("n_tied"), offered=F.col("n_offered")
+        ties,
+        ["training_field"],
+        [F.desc("median")],
+        -F.floor("median"),
+        placed=F.col("n_tied"),
+        offered=F.col("n_offered"),
     )
     return skew_join(medians, ranks, ["training_field", "median"]).selectExpr(
         *keys,

@@ -41,7 +41,16 @@ def logged_calls(logs: DataFrame) -> DataFrame:
         dated.dropDuplicates(["log_id"])
         .selectExpr("*", f"stack({len(SERVICE_TASKS)}, {cells}) AS (service, task, call)")
         .where("call IS NOT NULL")
-        .select("log_id", "site", "institution", name_key("institution").alias("name_key"), "called_at", "service", "task", "call.*")
+        .select(
+            "log_id",
+            "site",
+            "institution",
+            name_key("institution").alias("name_key"),
+            "called_at",
+            "service",
+            "task",
+            "call.*",
+        )
     )
 
 
@@ -97,7 +106,9 @@ def institution_profiles(register: DataFrame, calls: DataFrame, offerings: DataF
 
     hosts = offerings.select(*PROGRAMME, name_key(if_stated("institution")).alias("name_key")).dropna().distinct()
     usable = images.where("image_list = 'institution_images' AND state = 'ok'").join(hosts, list(PROGRAMME))
-    pictures = usable.groupBy(*_INSTITUTION).agg(F.count_distinct("path").alias("n_images"), F.min("path").alias("cover_image"))
+    pictures = usable.groupBy(*_INSTITUTION).agg(
+        F.count_distinct("path").alias("n_images"), F.min("path").alias("cover_image")
+    )
 
     return skew_join(skew_join(_keyed(register), best, _INSTITUTION), pictures, _INSTITUTION).selectExpr(
         "institution_id",

@@ -47,7 +47,9 @@ def matching_anchors(pages: DataFrame, needle: str = layout.ARABIC_SECTION, n: i
     return (
         pages.select("response_id", matches.alias("matches"))
         .selectExpr("response_id", "CAST(size(matches) AS BIGINT) AS n_matching", f"posexplode(slice(matches, 1, {n}))")
-        .selectExpr("response_id", "pos + 1 AS position", "col.href", f"left(col.text, {width}) AS link_text", "n_matching")
+        .selectExpr(
+            "response_id", "pos + 1 AS position", "col.href", f"left(col.text, {width}) AS link_text", "n_matching"
+        )
         .distinct()
     )
 
@@ -108,7 +110,9 @@ def structure_report(sites: DataFrame, pages: DataFrame, paths: Sequence[str] =
     arabic_links = F.filter(page_hrefs(), lambda href: href.contains(layout.ARABIC_SECTION))
     counted = (
         pages.withColumn("body", F.when(F.expr(IS_SERVED), F.col("body")))
-        .withColumns({"tags": start_tags("body", CENSUS_TAGS), "scripts": script_texts("body"), "arabic_links": arabic_links})
+        .withColumns(
+            {"tags": start_tags("body", CENSUS_TAGS), "scripts": script_texts("body"), "arabic_links": arabic_links}
+        )
         .select(
             "site",
             "path",

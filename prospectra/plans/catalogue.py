@@ -13,7 +13,14 @@ from prospectra.sources.outputs import OutputFolder, run_id_or_now
 from prospectra.sources.tables import read_table
 
 
-def export_records(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None, *, prefix: str = "records") -> DataFrame:
+def export_records(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_id: str | None = None,
+    *,
+    prefix: str = "records",
+) -> DataFrame:
     """Export all records as ``<prefix>_<run_id>.json`` and ``.csv``, and return what each format reads back."""
     rows = read_table(spark, data_dir, "detail_records", spread=True).select("record_id", *RECORD_FIELDS)
     as_json, as_csv = exports.export_both(rows, OutputFolder(spark, out_dir), prefix, run_id_or_now(run_id))
@@ -51,7 +58,9 @@ def record_versions(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return OutputFolder(spark, out_dir).save("record_versions", history)
 
 
-def publish_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+def publish_dataset(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Publish the complete current offerings, with valid scores only, as ``published_<run_id>.json`` and ``.csv``.
 
     What is left out goes to ``incomplete_records`` and ``dropped_scores``, each with its reason.

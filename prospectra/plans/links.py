@@ -49,7 +49,9 @@ def candidate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.pattern_candidates(sites, read_table(spark, data_dir, "bac_tracks"))
 
 
-def discover_links_by_pattern(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+def discover_links_by_pattern(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Find programme pages without the search form, from the probes of ids made of a track and a known code.
 
     Writes ``links_per_track`` and, if anything was found, the snapshot ``pattern_discovered_ramz_<run_id>.json``.
@@ -69,7 +71,9 @@ def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_lists.source_choices(_offered_links(spark, data_dir))
 
 
-def collect_links(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+def collect_links(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Collect each site's links from its search form, else from probed patterns, else from its newest snapshot.
 
     Writes the snapshot ``collected_ramz_links_<run_id>.json``, ``links_per_track`` and ``sites_without_links``. A
@@ -87,7 +91,7 @@ def collect_links(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def group_seed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where range expansion starts for each site and track: the first usable link, its id prefix and first code."""
+    """Show where range expansion starts for each site and track: its seed link, id prefix and first code."""
     return discovery.track_seeds(read_table(spark, data_dir, "ramz_links"))
 
 

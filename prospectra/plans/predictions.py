@@ -36,7 +36,7 @@ def forecast_salary_progression(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def fill_training_field(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Propose a training field for each offering from its name, to fill those that lack one. Writes ``field_accuracy``."""
+    """Propose a training field for each offering from its name, to fill the gaps. Writes ``field_accuracy``."""
     predictions = checkpoint(training_field.field_predictions(current_offerings(spark, data_dir)))
     OutputFolder(spark, out_dir).save("field_accuracy", training_field.accuracy_report(predictions))
     return predictions.drop("baseline")

@@ -23,7 +23,8 @@ def latest_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     snapshots = data_files.link_snapshots(read_table(spark, data_dir, "data_files"), newest_only=True)
     OutputFolder(spark, out_dir).save("unusable_newest_snapshots", data_files.unusable_snapshots(snapshots))
-    return data_files.snapshot_links(snapshots).where("position > 0").select("site", "position", "file_id", *LINK_FIELDS)
+    links = data_files.snapshot_links(snapshots).where("position > 0")
+    return links.select("site", "position", "file_id", *LINK_FIELDS)
 
 
 def read_code_lists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

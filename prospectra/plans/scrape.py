@@ -14,7 +14,9 @@ from prospectra.sources.tables import read_table
 _LINK = ("site", "position", "source")
 
 
-def scrape_to_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+def scrape_to_catalogue(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Collect every site's links, fetch, archive and parse their pages, export the records and report on the run.
 
     Everything goes to ``<out_dir>/<run_id>``: the link snapshot, ``fetches`` (whose part ``kind=archive`` holds the

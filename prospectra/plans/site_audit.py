@@ -18,10 +18,8 @@ def audit_site_structure(spark: SparkSession, data_dir: str, out_dir: str | None
     responses = read_table(spark, data_dir, "responses")
     pages = checkpoint(captures.site_pages(responses, site_audit.AUDITED_PATHS))
     homes = captures.served_pages(pages).where(pages["path"] == layout.HOME_PATH)
-    OutputFolder(spark, out_dir).save_all(
-        home_forms=site_audit.form_controls(homes, "site"),
-        pages=pages.where("status = 200").select("site", "url", storage_key("url").alias("storage_key"), "body", "fetched_at"),
-    )
+    kept = pages.where("status = 200").select("url", storage_key("url").alias("storage_key"), "body", "fetched_at")
+    OutputFolder(spark, out_dir).save_all(home_forms=site_audit.form_controls(homes, "site"), pages=kept)
     return site_audit.structure_report(captures.captured_sites(responses), pages)
 
 

@@ -25,7 +25,21 @@ from prospectra.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
 
-JOB_MODULES = (scrape, links, fetching, parsing, catalogue, saved_files, site_audit, profiling, scores, institutions, enrichment, predictions, streaming)
+JOB_MODULES = (
+    scrape,
+    links,
+    fetching,
+    parsing,
+    catalogue,
+    saved_files,
+    site_audit,
+    profiling,
+    scores,
+    institutions,
+    enrichment,
+    predictions,
+    streaming,
+)
 
 JOBS: dict[str, Job] = {
     name: function

@@ -32,7 +32,7 @@ def stream_fetch_outcomes(spark: SparkSession, data_dir: str, out_dir: str | Non
     A batch appends only its own counts, which the table adds up.
     """
     folder = OutputFolder(spark, out_dir)
-    responses = stream_table(spark, data_dir, "responses").select("response_id", "site", "method", "status", "fetched_at")
+    responses = stream_table(spark, data_dir, "responses").drop("url", "params", "error", "body")
     schema = monitoring.hourly_outcomes(responses).schema
     hours = folder.table("hourly_outcomes", schema=schema, merge=monitoring.summed_outcomes)
 
@@ -66,7 +66,9 @@ def stream_link_fetches(spark: SparkSession, data_dir: str, out_dir: str | None
     in the table ``fetch_events`` instead, of which a batch reads only the days around its own.
     """
     folder = OutputFolder(spark, out_dir)
-    events = monitoring.fetch_events(stream_table(spark, data_dir, "ramz_links"), stream_table(spark, data_dir, "responses"))
+    events = monitoring.fetch_events(
+        stream_table(spark, data_dir, "ramz_links"), stream_table(spark, data_dir, "responses")
+    )
     history = folder.table("fetch_events", schema=events.withColumn("batch_id", F.lit(0).cast("long")).schema)
     pairs = folder.table("link_fetches", schema=monitoring.new_fetch_pairs(events, None).schema)
 
@@ -85,7 +87,8 @@ def stream_score_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     A batch judges afresh only the offerings that it touches, which also withdraws alerts that no longer hold.
     """
     folder = OutputFolder(spark, out_dir)
-    cutoffs = records.with_cutoff(stream_table(spark, data_dir, "detail_records")).select(*OFFERING, "run_id", "record_id", "cutoff")
+    arriving = stream_table(spark, data_dir, "detail_records")
+    cutoffs = records.with_cutoff(arriving).select(*OFFERING, "run_id", "record_id", "cutoff")
     latest_runs = folder.table("latest_runs", schema=cutoffs.schema, merge=monitoring.two_latest_runs)
     alerts = folder.table("open_alerts", schema=monitoring.score_alerts(cutoffs).schema)
 

@@ -38,7 +38,9 @@ def append_to_files(stream: DataFrame, folder: OutputFolder, name: str, partitio
     return folder.spark.read.schema(stream.schema).parquet(path)
 
 
-def for_each_batch(stream: DataFrame, folder: OutputFolder, name: str, apply: Callable[[DataFrame, int], object]) -> None:
+def for_each_batch(
+    stream: DataFrame, folder: OutputFolder, name: str, apply: Callable[[DataFrame, int], object]
+) -> None:
     """Pass each micro-batch and its id to ``apply``, which must tolerate seeing the last one again after a stop."""
     _run(stream.writeStream.foreachBatch(apply), folder, name)
 

@@ -16,8 +16,31 @@ SITES = [f"{letter}.example.org" for letter in "aaaabcdef"]
 CODES = ["10101", "10102", "10200", "10203", "10999", "11100", "11150", "12050", "13000", "13001", "15000", "99950"]
 ODD_CODES = ["00012", "7", "1010x", "١٠١٠١", ""]
 MISSING = [None, "", " ", "-", " -\xa0", "\t\N{EM SPACE}"]
-NAMES = ["معهد أ", "معهد  ا", "معه\N{ARABIC TATWEEL}د آ", "كلية مبنى", "كلية مبني", "كليه مبني", "Inst B", "Inst C", "Ins", "\N{ARABIC TATWEEL}"]
-TEXTS = ['a "b", c\\', "x\r\ny\rz\n", " edge ", "#🎓", "\\", '"', "\\N", "null", "é" * 60, "🎓" * 61, "\N{FULLWIDTH TILDE}"]
+NAMES = [
+    "معهد أ",
+    "معهد  ا",
+    "معه\N{ARABIC TATWEEL}د آ",
+    "كلية مبنى",
+    "كلية مبني",
+    "كليه مبني",
+    "Inst B",
+    "Inst C",
+    "Ins",
+    "\N{ARABIC TATWEEL}",
+]
+TEXTS = [
+    'a "b", c\\',
+    "x\r\ny\rz\n",
+    " edge ",
+    "#🎓",
+    "\\",
+    '"',
+    "\\N",
+    "null",
+    "é" * 60,
+    "🎓" * 61,
+    "\N{FULLWIDTH TILDE}",
+]
 SCORES = ["100", "100.0", "105", "105.001", "95", "107", "99.99", "110.5", "+110.50", " 133.33\xa0", "0", "220", "-0"]
 ODD_SCORES = ["220.01", "-1", "12,5", "NaN", "1e2", "١٠٠", "100.", ".5", "1 0", "999999"]
 YEARS = [*map(str, range(2009, 2027)), " 2020", "2020.0", "٢٠٢٠", ""]
@@ -89,7 +112,9 @@ class _Maker(random.Random):
             requests += [(site, f"https://{site}{path}", "GET", None, self.plain_page) for path in PATHS]
             for path in ("/find.php", *layout.SEARCH_PATHS):
                 for params in (*(layout.SEARCH_PARAMS % track for track in "123"), "nbac=&nbac=%34+", ""):
-                    requests += [(site, f"https://{site}{path}", it, params, self.result_page) for it in ("GET", "POST")]
+                    requests += [
+                        (site, f"https://{site}{path}", it, params, self.result_page) for it in ("GET", "POST")
+                    ]
             for ramz_id in (prefix + code for prefix in ("", "1", "2", "9") for code in (*CODES, "100500", "13")):
                 requests += [(site, detail_url(ramz_id, site), "GET", None, self.detail_page)]
                 requests += [(site, detail_url(ramz_id, site), "HEAD", None, lambda: None)] * (site < "d")
@@ -100,7 +125,9 @@ class _Maker(random.Random):
                 status = 200 if is_home else self.mostly([200], [404, 429, 503, 302, None], 0.65)
                 body = self.home_page() if is_home else self.mostly([page()], [None, "", " "], 0.9)
                 request = dict(site=site, method=method, params=params, fetched_at=self.time())
-                rows.append(response(len(rows), url, body, status=status, error=None if status else "timeout", **request))
+                rows.append(
+                    response(len(rows), url, body, status=status, error=None if status else "timeout", **request)
+                )
         return self.with_repeats(rows)
 
     def plain_page(self):
@@ -119,11 +146,19 @@ class _Maker(random.Random):
     def result_page(self):
         def cell():
             code = self.mostly(CODES, [str(self.randrange(20000, 21000))], 0.3)
-            query = self.mostly([f"id=1{code}"], [f"id={code}", "id=", f"uid={code}", f"id=&amp;id=%31{code}#top", "id=7"])
-            target = self.mostly(["ar/dynamique/"], ["/x/../ar/dynamique/", "//b.example.org/", "../", ""]) + f"filiere.php?{query}"
-            call = self.mostly(["javascript:PopupCentrer"], ["JavaScript:PopupCentrer", "PopupCentrer", "javascript:open"])
+            query = self.mostly(
+                [f"id=1{code}"], [f"id={code}", "id=", f"uid={code}", f"id=&amp;id=%31{code}#top", "id=7"]
+            )
+            target = self.mostly(
+                ["ar/dynamique/"], ["/x/../ar/dynamique/", "//b.example.org/", "../", ""]
+            ) + f"filiere.php?{query}"
+            call = self.mostly(
+                ["javascript:PopupCentrer"], ["JavaScript:PopupCentrer", "PopupCentrer", "javascript:open"]
+            )
             href = self.choice([target, f"{call}(&quot;{target}&quot;,1)", f'{call}("help.php","{target}")'])
-            text = self.choice([code, "more", f"x{code}", f"1234567 ({code}1)", f"{code}_", "١٠١٠١", f"1<b>{code[1:]}</b>"])
+            text = self.choice(
+                [code, "more", f"x{code}", f"1234567 ({code}1)", f"{code}_", "١٠١٠١", f"1<b>{code[1:]}</b>"]
+            )
             return f"<td><a href='{href}'>{text}</a>{self.mostly([' </td>'], [' '], 0.95)}"
 
         rows = "".join(f"<tr>{cell()}{cell()}</tr>" for _ in range(self.choice([0, 0, 1, 3, 45])))
@@ -135,8 +170,12 @@ class _Maker(random.Random):
             label = self.mostly([phrase, f"<b>{phrase} :</b>"], ["", "other", "طاقة الاستعاب", f"المؤسسة {phrase}"])
             pieces = [*NAMES[:4], "العنوان :", "الهاتف\xa0\n:", "الهاتف", "\r\n", "<br>", " ", "00 123 456"]
             nested = "<table><tr><td>الولاية</td><td>inner</td></tr></table>"
-            value = "".join(self.some(pieces, 7)) if "المؤسسة" in label else self.choice([*NAMES, "", "&nbsp;", "-", nested])
-            return self.mostly([f"<tr><td>{label}</td><TD><p>{value}</TD></tr>"], [f"<tr><th>{label}</th><td>{value}</td></tr>"])
+            value = "".join(self.some(pieces, 7)) if "المؤسسة" in label else self.choice(
+                [*NAMES, "", "&nbsp;", "-", nested]
+            )
+            return self.mostly(
+                [f"<tr><td>{label}</td><TD><p>{value}</TD></tr>"], [f"<tr><th>{label}</th><td>{value}</td></tr>"]
+            )
 
         def table():
             classes = self.mostly(["table", "'wide\n table'"], ["Table", "table-menu", "''"], 0.7)
@@ -150,8 +189,17 @@ class _Maker(random.Random):
 
     def raw_page(self, raw_id):
         site = self.choice(SITES[:6])
-        link, html = self.mostly([self.link_fields(site)], [None], 0.95), self.mostly([self.detail_page()], MISSING, 0.9)
-        return dict(raw_id=raw_id, site=site, run_id=self.choice(RUNS), ramz_info=link, html_content=html, scraped_at=self.time())
+        link, html = (
+            self.mostly([self.link_fields(site)], [None], 0.95), self.mostly([self.detail_page()], MISSING, 0.9)
+        )
+        return dict(
+            raw_id=raw_id,
+            site=site,
+            run_id=self.choice(RUNS),
+            ramz_info=link,
+            html_content=html,
+            scraped_at=self.time(),
+        )
 
     def record(self, record_id):
         site, code = self.choice(SITES), self.mostly([*CODES, *ODD_CODES], [str(self.randrange(20000, 20500))], 0.5)
@@ -167,7 +215,9 @@ class _Maker(random.Random):
             "capacity_2025": ["10", " 007 ", "999999999", "1234567890", "+5", "٥", "1.0"],
             "geographic_distribution": ["نعم", "نعم", "لا", " نعم"],
             "conditions": TEXTS,
-            "last_oriented_score_2024": [self.mostly([*SCORES, *[f"{self.uniform(98, 104):.2f}"] * 15], ODD_SCORES, 0.9)],
+            "last_oriented_score_2024": [
+                self.mostly([*SCORES, *[f"{self.uniform(98, 104):.2f}"] * 15], ODD_SCORES, 0.9)
+            ],
         }
         return dict(
             record_id=record_id,
@@ -192,7 +242,17 @@ class _Maker(random.Random):
             return [spoil(element) for element in it] if isinstance(it, list) else it
 
         text = json.dumps(spoil(value), ensure_ascii=self.random() < 0.5)
-        faults = [None, "", text[:-1], text[: len(text) // 2], f"{text} x", text + text, f"{text}]", f"[{text}]", "null"]
+        faults = [
+            None,
+            "",
+            text[:-1],
+            text[: len(text) // 2],
+            f"{text} x",
+            text + text,
+            f"{text}]",
+            f"[{text}]",
+            "null",
+        ]
         return self.mostly([text, f"\n {text}\t"], faults)
 
     def csv_text(self, header, records):
@@ -206,7 +266,9 @@ class _Maker(random.Random):
 
     def data_file(self, file_id):
         site = self.choice([*SITES[3:], *(f"saved-{it}.example.org" for it in range(8))])
-        name = self.choice(["codes.csv", "published.csv", "ramz.json", "x_ramz_1.json", "x_ramz_2.json", "RAMZ.json", "ramz.json.bak"])
+        name = self.choice(
+            ["codes.csv", "published.csv", "ramz.json", "x_ramz_1.json", "x_ramz_2.json", "RAMZ.json", "ramz.json.bak"]
+        )
         if name == "codes.csv":
             content = self.csv_text(["name", "code"], [[it, self.choice(["007", ""])] for it in self.some(TEXTS, 8)])
         elif name == "published.csv":
@@ -236,10 +298,14 @@ class _Maker(random.Random):
         def jobs():
             skills = self.some(["Excel", " excel\xa0", "ÉCRIT", "", None, "SQL"], 4)
             job = dict(demand_level=self.choice(["High", "high"]), skills_required=skills)
-            return [job | dict(job_title=it, average_salary=self.choice([900, 1500, 0, None])) for it in self.some("XYZ", 3)]
+            return [
+                job | dict(job_title=it, average_salary=self.choice([900, 1500, 0, None])) for it in self.some("XYZ", 3)
+            ]
 
         rates = ["87%", " 87 % ", "100", "0%", "100.5%", "-3%", "n/a", "87%%", "%", 87]
-        salaries = {f"{it}_salary_average": self.choice([1000, 1800, 2500, 0, -5]) for it in ("starting", "experienced")}
+        salaries = {
+            f"{it}_salary_average": self.choice([1000, 1800, 2500, 0, -5]) for it in ("starting", "experienced")
+        }
         shares = self.choice([[], [100], [60, 40], [60, None, 40], [50, 49]])
         payload = {
             **{name: [self.image_path() for _ in range(self.choice([0, 0, 1, 4]))] for name in IMAGE_LISTS},
@@ -248,22 +314,40 @@ class _Maker(random.Random):
                 "employment_sectors": [dict(sector=self.choice("PQR"), percentage=share) for share in shares],
                 "salary_statistics": salaries | dict(data_year=self.choice([2021, 2023, 2024, 2025, None])),
             },
-            "career_paths": {name: jobs() for name in ("entry_level_positions", "mid_level_positions", "senior_positions")},
-            "location_details": {"city_profile": dict(name=self.mostly(["North"], MISSING, 0.6), cost_of_living_index=70)},
-            "program_details": {"practical_training": dict(internship_required=True, partner_companies=self.randrange(50))},
-            "last_updated": self.mostly(["2024-07-31", "2024-08-01", "2026-01-01"], ["2025-02-30", "2025-1-5", "2025-01-05 "]),
+            "career_paths": {
+                name: jobs() for name in ("entry_level_positions", "mid_level_positions", "senior_positions")
+            },
+            "location_details": {
+                "city_profile": dict(name=self.mostly(["North"], MISSING, 0.6), cost_of_living_index=70)
+            },
+            "program_details": {
+                "practical_training": dict(internship_required=True, partner_companies=self.randrange(50))
+            },
+            "last_updated": self.mostly(
+                ["2024-07-31", "2024-08-01", "2026-01-01"], ["2025-02-30", "2025-1-5", "2025-01-05 "]
+            ),
             "verification_status": "Verified",
         }
-        programme = dict(site=self.choice(SITES), ramz_code=self.mostly(CODES, [str(self.randrange(20000, 20500))], 0.6))
+        programme = dict(
+            site=self.choice(SITES), ramz_code=self.mostly(CODES, [str(self.randrange(20000, 20500))], 0.6)
+        )
         return dict(enrichment_id=enrichment_id, payload=self.json_text(payload), received_at=self.time()) | programme
 
     def call_log(self, log_id):
-        times = ["2025-07-01 10:00:00", "2025-07-02 23:59:59"], ["2025-07-03", "2025-02-30 10:00:00", "2025-07-04T10:00:00"]
+        times = (
+            ["2025-07-01 10:00:00", "2025-07-02 23:59:59"], ["2025-07-03", "2025-02-30 10:00:00", "2025-07-04T10:00:00"]
+        )
         payload = {
             "timestamp": self.mostly(*times),
-            "test_university": {it: self.choice([*NAMES, ""]) for it in self.some(["table_institution", "institution"], 4)},
+            "test_university": {
+                it: self.choice([*NAMES, ""]) for it in self.some(["table_institution", "institution"], 4)
+            },
             **{
-                service: dict(success=self.choice([True, False, False, None, "true"]), response_length=self.randrange(99), response="An answer.")
+                service: dict(
+                    success=self.choice([True, False, False, None, "true"]),
+                    response_length=self.randrange(99),
+                    response="An answer.",
+                )
                 for service in self.some(list(SERVICE_TASKS), 4)
             },
         }

@@ -167,7 +167,9 @@ def link_depths(data):
     while level:
         depths |= dict.fromkeys(level, max(depths.values(), default=-1) + 1)
         level = {target for url in level for target in targets[url] if target in pages and target not in depths}
-    return [pick(page, "url", "site") | dict(depth=depths.get(url), n_inbound=inbound[url]) for url, page in pages.items()]
+    return [
+        pick(page, "url", "site") | dict(depth=depths.get(url), n_inbound=inbound[url]) for url, page in pages.items()
+    ]
 
 
 def home(data, site):
@@ -188,7 +190,9 @@ def track_options(data):
     for options in grouped(select_options(data), "site").values():
         real = [it for it in options if it["value"] not in (None, "", "0") and it["text"] and "إختر" not in it["text"]]
         firsts = [same[0] for same in grouped(real, "value").values()]
-        yield from numbered(pick(it, "site", "select_name") | dict(bac_value=it["value"], bac_text=it["text"]) for it in firsts)
+        yield from numbered(
+            pick(it, "site", "select_name") | dict(bac_value=it["value"], bac_text=it["text"]) for it in firsts
+        )
 
 
 @version
@@ -245,7 +249,9 @@ def link_sources(data):
     """For each site with any links: those of each source, and the source to use."""
     offers = {
         "form": sorted(endpoint_fallback(data), key=lambda it: (it["track_position"], it["position"])),
-        "pattern": sorted(sql_rows(data, "discover_links_by_pattern"), key=lambda it: (it["bac_value"], it["ramz_code"])),
+        "pattern": sorted(
+            sql_rows(data, "discover_links_by_pattern"), key=lambda it: (it["bac_value"], it["ramz_code"])
+        ),
         "saved": sorted(sql_rows(data, "latest_snapshot"), key=lambda it: it["position"]),
     }
     for site in {it["site"] for links in offers.values() for it in links}:
@@ -344,7 +350,9 @@ def unmatched_labels(data):
     unknown = [row for row in rows if row["label"] and row["value"] and not field_of(row["label"])]
     for (site, label), same in grouped(unknown, "site", "label").items():
         runs = [row["run_id"] for row in same]
-        counts = dict(n_rows=len(same), n_pages=len(grouped(same, "raw_id")), first_run_id=min(runs), last_run_id=max(runs))
+        counts = dict(
+            n_rows=len(same), n_pages=len(grouped(same, "raw_id")), first_run_id=min(runs), last_run_id=max(runs)
+        )
         yield dict(site=site, label=label, likely_field=field_of(label, name_key)) | counts
 
 
@@ -362,7 +370,9 @@ def incremental_parse(data):
 
 @version
 def top_universities_from_pages(data):
-    programmes = [key for key in grouped(table_rows(data, "ramz_links"), "url", "ramz_code", "bac_text") if None not in key]
+    programmes = [
+        key for key in grouped(table_rows(data, "ramz_links"), "url", "ramz_code", "bac_text") if None not in key
+    ]
     bodies = filter(None, (served_body(current(data, url)) for url, _, _ in programmes))
     counts = Counter(parsed(dict.fromkeys(LINK_FIELDS, ""), body)[1]["university"] for body in bodies)
     leaders = sorted(counts, key=lambda name: (-counts[name], name))[:10]
@@ -407,7 +417,9 @@ def csv_rows(data, file_name):
 def read_code_lists(data):
     for row in csv_rows(data, "codes.csv"):
         name, code = row["fields"] if (well_formed := len(row["fields"]) == 2) else (None, None)
-        yield pick(row, "file_id", "position", "site") | dict(well_formed=well_formed, program_name=name, program_code=code)
+        yield pick(row, "file_id", "position", "site") | dict(
+            well_formed=well_formed, program_name=name, program_code=code
+        )
 
 
 @version
@@ -419,23 +431,32 @@ def read_published_csv(data):
             scores = json.loads(fields.pop("historical_scores") or "", parse_constant=int)
         except ValueError:
             scores = None
-        figures = dict(row_state="bad_scores" if complete else "malformed", n_scores=None, n_valid=None, mean_score=None)
+        figures = dict(
+            row_state="bad_scores" if complete else "malformed", n_scores=None, n_valid=None, mean_score=None
+        )
         if isinstance(scores, dict):
             dated = (scores.get(str(year)) for year in range(2011, 2025))
             valid = [score for score in dated if type(score) in (int, float) and 0 <= score <= 220]
-            figures = dict(row_state="ok", n_scores=len(scores), n_valid=len(valid), mean_score=fmean(valid) if valid else None)
+            figures = dict(
+                row_state="ok", n_scores=len(scores), n_valid=len(valid), mean_score=fmean(valid) if valid else None
+            )
         yield pick(row, "file_id", "position") | fields | figures
 
 
 def spellings(data):
-    return grouped((row for row in table_rows(data, "detail_records") if stated(row["institution"])), "site", "institution")
+    return grouped(
+        (row for row in table_rows(data, "detail_records") if stated(row["institution"])), "site", "institution"
+    )
 
 
 @version
 def approx_name_matches(data):
     register = grouped(table_rows(data, "institutions"), "site")
     for site, name in spellings(data):
-        distances = {it["institution_id"]: edit_distance(name_key(name), name_key(it["table_institution"])) for it in register[site]}
+        distances = {
+            it["institution_id"]: edit_distance(name_key(name), name_key(it["table_institution"]))
+            for it in register[site]
+        }
         for institution_id, distance in distances.items():
             if distance <= 2 and 0 not in distances.values():
                 yield dict(site=site, institution=name, institution_id=institution_id, distance=distance)

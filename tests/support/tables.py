@@ -73,7 +73,9 @@ def link_fields(code, track="1", site=SITE):
 
 
 def link(link_id, code="10101", track="1", site=SITE, **changes):
-    return dict(link_id=link_id, site=site, run_id=RUNS[0], collected_at=START) | link_fields(code, track, site) | changes
+    return dict(
+        link_id=link_id, site=site, run_id=RUNS[0], collected_at=START
+    ) | link_fields(code, track, site) | changes
 
 
 def response(response_id, url, body=None, **changes):

@@ -15,10 +15,17 @@ def test_pros_and_cons_compare_a_programme_with_its_field(spark, tmp_path):
             "location_details": {"city_profile": {"cost_of_living_index": cost}},
         }
 
-    payloads = [payload("95%", cost=140), payload("45%"), *[payload("70%")] * 4, payload("n/a", salary=9, currency="XXX")]
+    payloads = [
+        payload("95%", cost=140),
+        payload("45%"),
+        *[payload("70%")] * 4,
+        payload("n/a", salary=9, currency="XXX"),
+    ]
     records = [record(at, training_field="Law") for at in range(8)] + [record(8, training_field="Alone in its field")]
     documents = [*(document(*it) for it in enumerate(payloads)), document(7, "{"), document(8, payload("1%"))]
-    found = predictions.assess_pros_and_cons(spark, write_tables(tmp_path, detail_records=records, enrichments=documents))
+    found = predictions.assess_pros_and_cons(
+        spark, write_tables(tmp_path, detail_records=records, enrichments=documents)
+    )
     assert tuples_of(found, "ramz_code", "factor", "kind", "importance", "peer_mean") == [
         ("10000", "Cost of living", "disadvantage", "Medium", 80),
         ("10000", "Employment rate", "advantage", "Critical", 70),
@@ -42,7 +49,9 @@ def test_a_career_path_starts_from_the_best_prospect_within_reach(spark, tmp_pat
             document(2, payload("50%", "Artist", 1500)),
             document(3, payload("100%", "Pilot", 9000)),
         ],
-        student_profiles=[dict(student_id=at, site=SITE, bac_value="1", score=it) for at, it in enumerate([120, 95, 5])],
+        student_profiles=[
+            dict(student_id=at, site=SITE, bac_value="1", score=it) for at, it in enumerate([120, 95, 5])
+        ],
         bac_tracks=[dict(bac_value="1", bac_text="T1", prefix="1")],
     )
     columns = ["student_id", "record_id", "expected_salary", "entry_job", "mid_job", "senior_job", "skills"]
@@ -61,7 +70,9 @@ def test_an_institution_gets_its_grounded_description_and_only_real_images(spark
     register = dict(site=SITE, university_id=1, university_name="U")
     data = write_tables(
         tmp_path,
-        institutions=[register | dict(institution_id=at, table_institution=it) for at, it in enumerate(["Law School", "X"])],
+        institutions=[
+            register | dict(institution_id=at, table_institution=it) for at, it in enumerate(["Law School", "X"])
+        ],
         # The answers are made up for the test.
         call_logs=[
             log(1, gemini_search_grounding={"success": True, "has_grounding": True, "response_preview": "Grounded."}),
@@ -70,7 +81,10 @@ def test_an_institution_gets_its_grounded_description_and_only_real_images(spark
         ],
         detail_records=[record(1, institution="LawSchool")],
         enrichments=[document(1, {"institution_images": [*contents, "never-downloaded.jpg"]})],
-        assets=[dict(asset_id=at, site=SITE, path=it, content=contents[it], downloaded_at=START) for at, it in enumerate(contents)],
+        assets=[
+            dict(asset_id=at, site=SITE, path=it, content=contents[it], downloaded_at=START)
+            for at, it in enumerate(contents)
+        ],
     )
     found = enrichment.describe_institutions(spark, data)
     assert tuples_of(found, "institution_id", "description", "log_id", "n_images", "cover_image") == [

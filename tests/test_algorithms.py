@@ -24,7 +24,9 @@ def chance():
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_rows_are_numbered_across_partitions(spark, with_settings, chance, keys):
     with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = [(chance.choice("aaabcd") if keys else "a", it, it % 3) for it in chance.sample(range(-(2**61), 2**61), 2000)]
+    rows = [
+        (chance.choice("aaabcd") if keys else "a", it, it % 3) for it in chance.sample(range(-(2**61), 2**61), 2000)
+    ]
     table = spark.createDataFrame(rows, "key string, id long, amount long")
     expected = []
     for key in "abcd":
@@ -37,7 +39,9 @@ def test_rows_are_numbered_across_partitions(spark, with_settings, chance, keys)
 
 def test_medians_are_exact_across_blocks(spark, chance):
     groups = {size: [chance.randrange(40) / 4 for _ in range(size)] for size in [*range(1, 30), 500, 501]}
-    table = spark.createDataFrame([(key, it) for key, values in groups.items() for it in values], "key int, value double")
+    table = spark.createDataFrame(
+        [(key, it) for key, values in groups.items() for it in values], "key int, value double"
+    )
     expected = [
         dict(key=key, count=key, min=min(values), max=max(values), mean=fmean(values), median=median(values))
         for key, values in groups.items()

@@ -41,7 +41,9 @@ def test_crawl_cardinalities_are_within_five_percent(spark, data_dir):
     found = {period: counts for period, *counts in tuples_of(site_audit.approx_crawl_cardinalities(spark, data_dir))}
     assert found.keys() == periods.keys()
     for period, rows in periods.items():
-        sets = {it["url"] for it in rows}, {it["url"] for it in rows if it["status"] == 200}, {it["site"] for it in rows}
+        sets = (
+            {it["url"] for it in rows}, {it["url"] for it in rows if it["status"] == 200}, {it["site"] for it in rows}
+        )
         assert found[period] == pytest.approx(list(map(len, sets)), rel=0.05, abs=2)
 
 
@@ -81,7 +83,9 @@ def test_the_back_test_never_sees_the_year_it_predicts(spark):
         chance = random.Random(0)
         earlier = ({str(year): str(chance.randrange(90, 120)) for year in range(2016, 2024)} for _ in range(40))
         rows = [record(at, cutoff=last_score, score_history=it | {"2024": last_score}) for at, it in enumerate(earlier)]
-        return rows_of(admission.score_forecasts(frame(spark, "detail_records", rows)).select("record_id", "predicted_2024"))
+        return rows_of(
+            admission.score_forecasts(frame(spark, "detail_records", rows)).select("record_id", "predicted_2024")
+        )
 
     assert_same_rows(back_test("10"), back_test("200"))
 
@@ -97,7 +101,9 @@ def test_employment_predictions_beat_the_mean(spark, sample_dir, tmp_path):
 
 
 def test_salary_forecasts_beat_the_mean_growth(spark, sample_dir, tmp_path):
-    training, tested = split(rows_of(predictions.forecast_salary_progression(spark, sample_dir, tmp_path)), "actual_salary")
+    training, tested = split(
+        rows_of(predictions.forecast_salary_progression(spark, sample_dir, tmp_path)), "actual_salary"
+    )
     growth = fmean(row["actual_salary"] / row["starting_salary"] for row in training)
     model_error = mean_error(tested, "actual_salary", lambda row: row["predicted_salary"])
     baseline_error = mean_error(tested, "actual_salary", lambda row: row["starting_salary"] * growth)
@@ -108,10 +114,14 @@ def test_salary_forecasts_beat_the_mean_growth(spark, sample_dir, tmp_path):
 
 def test_every_document_gets_a_prediction_whatever_it_lacks(spark, awkward_dir):
     documents = plain.sql_rows(awkward_dir, "current_documents")
-    rates = tuples_of(predictions.predict_employment_rate(spark, awkward_dir), "enrichment_id", "held_out", "predicted_rate")
+    rates = tuples_of(
+        predictions.predict_employment_rate(spark, awkward_dir), "enrichment_id", "held_out", "predicted_rate"
+    )
     assert [row[:2] for row in rates] == sorted((it["enrichment_id"], it["enrichment_id"] % 5 == 0) for it in documents)
     assert all(0 <= rate <= 100 for _, _, rate in rates)
-    salaries = dict(tuples_of(predictions.forecast_salary_progression(spark, awkward_dir), "enrichment_id", "predicted_salary"))
+    salaries = dict(
+        tuples_of(predictions.forecast_salary_progression(spark, awkward_dir), "enrichment_id", "predicted_salary")
+    )
     assert salaries.keys() == {it["enrichment_id"] for it in documents if (it["starting_salary"] or 0) > 0}
     assert all(0 < salary < math.inf for salary in salaries.values())
 
@@ -119,9 +129,13 @@ def test_every_document_gets_a_prediction_whatever_it_lacks(spark, awkward_dir):
 def test_held_out_rates_do_not_reach_the_model(spark):
     def predict(held_out_rate):
         rates = {it: f"{60 + it if it % 5 else held_out_rate}%" for it in range(30)}
-        documents = [document(it, {"employment_data": {"employment_rate_12_months": rate}}) for it, rate in rates.items()]
+        documents = [
+            document(it, {"employment_data": {"employment_rate_12_months": rate}}) for it, rate in rates.items()
+        ]
         records = frame(spark, "detail_records", [record(it, training_field=f"Field {it // 10}") for it in rates])
-        return rows_of(careers.employment_predictions(frame(spark, "enrichments", documents), records).drop("actual_rate"))
+        return rows_of(
+            careers.employment_predictions(frame(spark, "enrichments", documents), records).drop("actual_rate")
+        )
 
     assert_same_rows(predict(0), predict(100))
 
@@ -148,8 +162,12 @@ def test_held_out_fields_are_never_predicted(spark):
         record(5, specialization="Surgery", training_field="Medicine"),
     ]
     found = training_field.field_predictions(frame(spark, "detail_records", rows))
-    assert [field for _, field in tuples_of(found, "record_id", "predicted_field")] == ["Law", "Law", "Art", "Art", "Law"]
-    assert tuples_of(training_field.field_predictions(frame(spark, "detail_records", rows[3:])), "predicted_field") == [(None,)] * 2
+    assert [
+        field for _, field in tuples_of(found, "record_id", "predicted_field")
+    ] == ["Law", "Law", "Art", "Art", "Law"]
+    assert tuples_of(
+        training_field.field_predictions(frame(spark, "detail_records", rows[3:])), "predicted_field"
+    ) == [(None,)] * 2
 
 
 def test_segments_are_ordered_tiers_that_explain_the_scores(spark, data_dir):
@@ -165,7 +183,9 @@ def test_segments_are_ordered_tiers_that_explain_the_scores(spark, data_dir):
     assert len(profiles) < 500 or np.square(distances).sum() <= 0.5 * np.square(profiles - profiles.mean(axis=0)).sum()
 
 
-@pytest.mark.parametrize("levels", [["100"], ["100", "100.0", "90"], ["100"] * 300 + ["100.001", "100.002", "0", "220"]])
+@pytest.mark.parametrize(
+    "levels", [["100"], ["100", "100.0", "90"], ["100"] * 300 + ["100.001", "100.002", "0", "220"]]
+)
 def test_each_of_a_few_distinct_profiles_gets_its_own_segment(spark, levels):
     rows = [record(at, score_history={str(year): it for year in range(2020, 2025)}) for at, it in enumerate(levels)]
     found = tuples_of(segments.score_segments(frame(spark, "detail_records", rows)), "record_id", "segment")

@@ -26,12 +26,21 @@ def apply(spark, function, values):
         (text.squeeze, {"\xa0a \n b\t": "a b"}),
         (text.name_key, {"آ أ\xa0إ\N{ARABIC TATWEEL}ى": "اااي", "A b": "Ab", None: None}),
         (lambda it: text.shorten(it, 2), {"🎓🎓": "🎓🎓", "🎓🎓🎓": "🎓🎓...", None: None}),
-        (scores.number, {" +1.50\xa0": 1.5, "-2": -2.0} | dict.fromkeys(["12,5", "NaN", "1e2", "1.", ".5", "١٢", "1d", ""])),
+        (
+            scores.number,
+            {" +1.50\xa0": 1.5, "-2": -2.0} | dict.fromkeys(["12,5", "NaN", "1e2", "1.", ".5", "١٢", "1d", ""]),
+        ),
         (scores.rate, {"87%": 87.0, " 87.5 % ": 87.5, "120": 120.0} | dict.fromkeys(["87%%", "%", "n/a", "8 7%"])),
         (scores.exact_score, {"0": 0, "220": 220, "220.001": None, "-1": None, "9" * 50: None}),
         (scores.is_score_year, {"2011": True, "2024": True, "2010": False, "2025": False, "2024\n": False}),
-        (times.parse_date, {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(["2025-02-29", "2025-1-5", "2025-01-05 "])),
-        (lambda it: F.unix_seconds(times.parse_utc_time(it)), {"1970-01-01 01:00:00": 3600, "1970-01-01 25:00:00": None}),
+        (
+            times.parse_date,
+            {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(["2025-02-29", "2025-1-5", "2025-01-05 "]),
+        ),
+        (
+            lambda it: F.unix_seconds(times.parse_utc_time(it)),
+            {"1970-01-01 01:00:00": 3600, "1970-01-01 25:00:00": None},
+        ),
         (urls.id_prefix, {"110101": "1", "10101": "", "7": "", None: None}),
         (urls.id_code, {"110101": "10101", "7": "7", None: None}),
         (urls.storage_key, {"https://a.org/B.php?x=1": "https__a_org_B_php?x=1.html"}),

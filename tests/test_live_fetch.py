@@ -44,7 +44,9 @@ def test_a_rerun_asks_only_for_what_failed_for_the_time_being(spark, tmp_path):
     data = write_tables(tmp_path, ramz_links=[link(at, url=url) for at, url in enumerate(urls)])
 
     def fetch(transport):
-        return fetching.fetch_live_pages(spark, data, tmp_path / "out", politeness=Politeness(delay_seconds=0), transport=transport)
+        return fetching.fetch_live_pages(
+            spark, data, tmp_path / "out", politeness=Politeness(delay_seconds=0), transport=transport
+        )
 
     first = tuples_of(fetch(flaky_site), "status", "error")
     assert first == [(None, "timed out"), (200, None), (404, None), (429, None), (503, None)]

@@ -10,7 +10,9 @@ from tests.support.plain_web import tree
 
 
 def evaluate(spark, pages, column):
-    return [row[0] for row in spark.createDataFrame([(page,) for page in pages], "html string").select(column).collect()]
+    return [
+        row[0] for row in spark.createDataFrame([(page,) for page in pages], "html string").select(column).collect()
+    ]
 
 
 def cell_texts(spark, *pages):
@@ -44,7 +46,20 @@ def test_attributes_tell_absent_from_empty(spark):
 
 
 def test_both_scanners_agree_with_the_standard_library_on_tag_soup(spark):
-    pieces = ["<tr>", "</tr>", "<td>", "<TD a='<td>'>", "</td >", "<b>", "</b>", "<br>", "<form>", "<formula>", "x", " "]
+    pieces = [
+        "<tr>",
+        "</tr>",
+        "<td>",
+        "<TD a='<td>'>",
+        "</td >",
+        "<b>",
+        "</b>",
+        "<br>",
+        "<form>",
+        "<formula>",
+        "x",
+        " ",
+    ]
     pieces += ["&amp;", "<!--<td>-->", "<script>a<td></script>", "<script src=a></script>", "<script/>", "<td/>", "< "]
     chance = random.Random(0)
     pages = ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(500)]
@@ -53,14 +68,22 @@ def test_both_scanners_agree_with_the_standard_library_on_tag_soup(spark):
     rows = select_elements("html", rows=Select("tr", inside=Select("td", "text")))["rows"]
     found = [[[cell.text for cell in row.inside] for row in page] for page in evaluate(spark, pages, rows)]
     assert found == [[[cell.text() for cell in row.all("td")] for row in root.all("tr")] for root in roots]
-    assert evaluate(spark, pages, script_texts("html")) == [[it.content() for it in root.all("script")] for root in roots]
+    assert evaluate(spark, pages, script_texts("html")) == [
+        [it.content() for it in root.all("script")] for root in roots
+    ]
     tags = evaluate(spark, pages, start_tags("html", ["td", "form"]))
     assert tags == [[it.tag for it in root.all("td", "form")] for root in roots]
 
 
 def test_hostile_pages_are_read_to_their_end(spark):
     size = 100_000
-    starts = ["<p>" * size, "<" * size, f"<a {'b=c ' * size}>", f"<!--{'-' * size}-->", f"<script>{'<' * size}</script>"]
+    starts = [
+        "<p>" * size,
+        "<" * size,
+        f"<a {'b=c ' * size}>",
+        f"<!--{'-' * size}-->",
+        f"<script>{'<' * size}</script>",
+    ]
     pages = [start + f"<td>&#{'1' * 9000};end" for start in starts]
     assert cell_texts(spark, *pages) == [["\N{REPLACEMENT CHARACTER}end"]] * len(pages)
     assert evaluate(spark, pages, start_tags("html", ["td"])) == [["td"]] * len(pages)

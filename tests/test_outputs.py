@@ -84,12 +84,17 @@ def test_a_stopped_scrape_resumes_without_redoing_stages(spark, awkward_dir, out
     assert stages == {"fetch": outcomes["fetch_failed"], "parse": outcomes["rejected"]}
     assert dict(tuples_of(stored(f"{RUN_ID}/counts").groupBy("outcome").sum("n_links"))) == outcomes
     assert set(tuples_of(stored(f"{RUN_ID}/completeness"), "n_records")) == {(outcomes["parsed"],)}
-    assert [tuple(it) for it in json_in(out / RUN_ID / f"catalogue_{RUN_ID}.json")] == [RECORD_FIELDS] * outcomes["parsed"]
+    assert [
+        tuple(it) for it in json_in(out / RUN_ID / f"catalogue_{RUN_ID}.json")
+    ] == [RECORD_FIELDS] * outcomes["parsed"]
     assert data_files_in(out / RUN_ID / f"catalogue_{RUN_ID}.csv")
 
 
 def test_collecting_links_saves_them_and_names_the_sites_without_any(spark, tmp_path, out, stored):
-    snapshots = [data_file(1, "ramz.json", '[{"bac_text": "آداب"}, {}]'), data_file(2, "ramz.json", "[]", site="empty.org")]
+    snapshots = [
+        data_file(1, "ramz.json", '[{"bac_text": "آداب"}, {}]'),
+        data_file(2, "ramz.json", "[]", site="empty.org"),
+    ]
     data = write_tables(tmp_path, data_files=snapshots, responses=[response(1, "https://down.org/", site="down.org")])
     links.collect_links(spark, data, out, RUN_ID)
     assert "آداب" in text_in(out / f"collected_ramz_links_{RUN_ID}.json")
@@ -127,7 +132,9 @@ def test_fetching_again_archives_only_what_changed(spark, tmp_path, out, stored)
     ]
 
     add_file(data, "responses", [response(2, urls[1], "retried", fetched_at=at(1))])
-    assert tuples_of(fetching.fetch_and_archive(spark, data, out), "link_id", "html_length") == [(0, 4), (1, 7), (2, None)]
+    assert tuples_of(
+        fetching.fetch_and_archive(spark, data, out), "link_id", "html_length"
+    ) == [(0, 4), (1, 7), (2, None)]
     assert tuples_of(stored("fetches").dropna(subset="html_content"), "html_content") == [("kept",), ("retried",)]
     assert tuples_of(stored("fetch_counts"), "outcome", "n_links") == [("fetched", 2), ("no_response", 1)]
 
@@ -152,9 +159,16 @@ def test_resuming_appends_each_missing_page_once(spark, tmp_path, out, stored):
 def test_parsing_stores_records_and_rejects_apart(spark, tmp_path, out, stored):
     cell = "Institute A\nالعنوان : 1 Main St الهاتف : 00 000 000"
     page = raw_page(1, detail_page('{"2022":95,"2023":120.5,"2024":130,"2024":131.25}', institution=cell))
-    parsing.parse_pages(spark, write_tables(tmp_path, raw_pages=[page, page, raw_page(2, ""), raw_page(3, "x", ramz_info=None)]), out)
+    parsing.parse_pages(
+        spark, write_tables(tmp_path, raw_pages=[page, page, raw_page(2, ""), raw_page(3, "x", ramz_info=None)]), out
+    )
     (found,) = spark.read.parquet(f"{out}/parsed/*/kind=record").select(*RECORD_FIELDS).collect()
-    assert (found.institution, found.address, found.phone, found.university) == ("Institute A", "1 Main St", "00 000 000", "")
+    assert (
+        found.institution,
+        found.address,
+        found.phone,
+        found.university,
+    ) == ("Institute A", "1 Main St", "00 000 000", "")
     assert found.score_history == {"2023": "120.5", "2024": "131.25"} and found.extraction_timestamp
     rejects = spark.read.parquet(f"{out}/parsed/*/kind=reject")
     assert tuples_of(rejects, "raw_id", "reject_reason") == [(2, "no_html"), (3, "bad_link")]
@@ -167,7 +181,10 @@ def test_exports_are_readable_without_spark(spark, tmp_path, out):
     assert "جامعة" in text_in(out / f"guide_{RUN_ID}.json")
     (as_json,) = json_in(out / f"guide_{RUN_ID}.json")
     assert (as_json["phone"], as_json["score_history"]) == (None, {"2024": "99"})
-    parts = (path.read_text(encoding="utf-8").splitlines(keepends=True) for path in data_files_in(out / f"guide_{RUN_ID}.csv"))
+    parts = (
+        path.read_text(encoding="utf-8").splitlines(keepends=True)
+        for path in data_files_in(out / f"guide_{RUN_ID}.csv")
+    )
     (as_csv,) = [row for lines in parts for row in csv.DictReader(lines)]
     assert (as_csv["university"], json.loads(as_csv["score_history"])) == ('جامعة "A",\n', {"2024": "99"})
 
@@ -181,7 +198,9 @@ def test_merges_can_stop_repeat_and_come_in_any_order(spark, tmp_path, out, stor
     records = [record(1, "10001", university="stored"), record(2, "10002", university="stored", run_id=RUNS[3])]
     older = [raw_page(it, detail_page(university="older"), f"1000{it}") for it in (1, 2, 3)] + [raw_page(4, None)]
     newer = [raw_page(0, detail_page(university="newer"), "10003", run_id=RUNS[1])]
-    batches = [write_tables(tmp_path / str(at), detail_records=records, raw_pages=it) for at, it in enumerate([newer, older])]
+    batches = [
+        write_tables(tmp_path / str(at), detail_records=records, raw_pages=it) for at, it in enumerate([newer, older])
+    ]
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_before_writing(patch, "append", "catalogue")

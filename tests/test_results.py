@@ -1,5 +1,7 @@
 """Every job with an exact result equals its SQL or its brute-force version, on ordinary and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -9,26 +11,47 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import run_sql
 
 
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir, empty_dir):
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Starts the jobs of all selected tests side by side, since one small job leaves most cores idle."""
+
+    def run(name, tables):
+        return JOBS[name](spark, folders[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def column_types(table):
     return [(field.name, "time" if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", [name for name in JOBS if result_sql(name)])
-def test_job_equals_its_sql(spark, data_dir, name):
-    result, expected = JOBS[name](spark, data_dir).toArrow(), run_sql(data_dir, result_sql(name))
+def test_job_equals_its_sql(results, folders, name, tables):
+    found, expected = results[name, tables].result(), run_sql(folders[tables], result_sql(name))
     assert expected.num_rows > 0
-    assert column_types(result) == column_types(expected)
-    assert_same_rows(rows_of(result), rows_of(expected))
+    assert column_types(found) == column_types(expected)
+    assert_same_rows(rows_of(found), rows_of(expected))
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", plain.VERSIONS)
-def test_job_equals_its_brute_force_version(spark, data_dir, name):
-    expected = plain.VERSIONS[name](data_dir)
+def test_job_equals_its_brute_force_version(results, folders, name, tables):
+    found, expected = results[name, tables].result(), plain.VERSIONS[name](folders[tables])
     assert expected
-    assert_same_rows(rows_of(JOBS[name](spark, data_dir)), expected)
+    assert_same_rows(rows_of(found), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
+def test_job_invents_no_rows(results, name, tables):
     rows_about_nothing = {"dataset_cardinalities": 1, "capacity_totals": 1, "column_profile": 20}
-    assert JOBS[name](spark, empty_dir).toArrow().num_rows == rows_about_nothing.get(name, 0)
+    assert results[name, tables].result().num_rows == rows_about_nothing.get(name, 0)

@@ -52,7 +52,9 @@ def test_run_stores_the_outputs_and_the_result(run_command, awkward_dir, tmp_pat
 def test_imported_folders_feed_the_jobs(spark, run_command, tmp_path):
     links = [link_fields("10102"), link_fields("10101")]
     page = dict(ramz_info=links[0], html_content=detail_page(university="جامعة"), scraped_at="2025-03-01T10:00:00.5")
-    exported = dict(ramz_code="10101", ramz_url="u", bac_type="T1", score_history={"2024": "99"}, extraction_timestamp="t")
+    exported = dict(
+        ramz_code="10101", ramz_url="u", bac_type="T1", score_history={"2024": "99"}, extraction_timestamp="t"
+    )
     contents = {
         f"collected_ramz_links_{RUNS[0]}.json": json.dumps(links, indent=2),
         f"raw_html_results_{RUNS[0]}.json": json.dumps([page]),

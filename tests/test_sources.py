@@ -2,7 +2,6 @@
 
 import csv
 import io
-import json
 from pathlib import Path
 
 import pytest
@@ -29,7 +28,20 @@ def decode(spark, *texts):
 
 
 def test_only_one_whole_json_object_is_well_formed(spark):
-    broken = [None, "", "null", "[]", '"{}"', '{"count": 1', "{} x", "{}{}", "{},{}", "{}]", "{'count': 1}", '{"share": NaN}']
+    broken = [
+        None,
+        "",
+        "null",
+        "[]",
+        '"{}"',
+        '{"count": 1',
+        "{} x",
+        "{}{}",
+        "{},{}",
+        "{}]",
+        "{'count': 1}",
+        '{"share": NaN}',
+    ]
     assert [row["well_formed"] for row in decode(spark, " {}\n", *broken)] == [True] + [False] * len(broken)
 
 
@@ -48,7 +60,9 @@ def test_a_wrong_member_is_null_and_spares_its_siblings(spark):
 def test_a_schema_reduces_to_the_members_asked_for():
     schema = StructType.fromDDL(SCHEMA)
     assert only_members(schema, ["*"]) == schema
-    assert only_members(schema, ["flag", "items.id"]) == StructType.fromDDL("flag boolean, items array<struct<id: long>>")
+    assert (
+        only_members(schema, ["flag", "items.id"]) == StructType.fromDDL("flag boolean, items array<struct<id: long>>")
+    )
     with pytest.raises(KeyError):
         only_members(schema, ["items.missing"])
 
@@ -71,7 +85,9 @@ def test_a_very_long_csv_field_is_read_whole(spark):
 @given(texts=st.lists(TEXTS, min_size=150, max_size=150))
 def test_exports_read_back_without_loss(spark, texts):
     texts = [None, "", '""', "\\", "\r", "\r\n", "\x00", "a\x00b", "\N{BYTE ORDER MARK}", *texts]
-    rows = [(number, text, {text or "key": text}) for number, text in enumerate(texts)] + [(-1, "a", {}), (-2, "b", None)]
+    rows = [
+        (number, text, {text or "key": text}) for number, text in enumerate(texts)
+    ] + [(-1, "a", {}), (-2, "b", None)]
     table = spark.createDataFrame(rows, "id long, text string, history map<string, string>")
     as_json, as_csv = exports.export_both(table, OutputFolder(spark), "rows", run_id_or_now(None))
     assert sorted(map(tuple, as_json.collect())) == sorted(rows)
