@@ -42,7 +42,7 @@ def score_forecasts(offerings: DataFrame) -> DataFrame:
             in_year(LAST_YEAR, F.col("actual")).alias(f"actual_{LAST_YEAR}"),
             *forecasts,
         )
-        .dropna(subset="last_score")
+        .where("last_score IS NOT NULL")
     )
 
 

@@ -65,7 +65,7 @@ def salary_forecasts(enrichments: DataFrame, records: DataFrame) -> DataFrame:
         "actual_salary": positive_salary("experienced_salary_average"),
     }
     current = current_documents(enrichments, f"{SALARIES}.*", *_INPUT_MEMBERS)
-    paid = current.withColumns(salaries).dropna(subset="starting_salary")
+    paid = current.withColumns(salaries).where("starting_salary IS NOT NULL")
     growth = F.col("actual_salary") / F.col("starting_salary")
     inputs = _programme_inputs() | {"log_starting_salary": F.log("starting_salary")}
     learned = _learn(paid, records, F.log(growth), inputs, list(salaries))
@@ -109,7 +109,7 @@ def _learn(
     fields = rows.groupBy("training_field").agg(field_mean.alias("field_mean"), overall_mean.alias("overall_mean"))
     encoded = checkpoint(skew_join(rows, fields, ["training_field"]))
     return encoded.withColumn(
-        "prediction", fit_linear(encoded.dropna(subset="label"), ["field_mean", *inputs], "label")
+        "prediction", fit_linear(encoded.where("label IS NOT NULL"), ["field_mean", *inputs], "label")
     )
 
 

@@ -33,7 +33,7 @@ def clamp(value: Column, low: float, high: float) -> Column:
 
 def error_report(tested: DataFrame, actual: str, predicted: str, baseline: str) -> DataFrame:
     """One row with the mean absolute errors of a model and of its baseline, over the rows with an actual value."""
-    return tested.dropna(subset=actual).selectExpr(
+    return tested.where(F.isnotnull(actual)).selectExpr(
         "count(*) AS n_tested",
         f"avg(abs({predicted} - {actual})) AS model_error",
         f"avg(abs({baseline} - {actual})) AS baseline_error",

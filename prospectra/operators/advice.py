@@ -74,7 +74,7 @@ def pros_and_cons(records: DataFrame, enrichments: DataFrame) -> DataFrame:
     programmes = programme_traits(records).join(current, list(PROGRAMME), "left").fillna({"training_field": UNKNOWN})
     stated = programmes.select(*PROGRAMME, "training_field", F.posexplode(F.array(*figures)).alias("index", "figure"))
     compared = with_group_totals(
-        checkpoint(stated.select(*PROGRAMME, "training_field", "index", "figure.*").dropna(subset="value")),
+        checkpoint(stated.select(*PROGRAMME, "training_field", "index", "figure.*").where("value IS NOT NULL")),
         ["training_field", "index", "unit"],
         F.count("*").alias("n_peers"),
         F.avg("value").alias("peer_mean"),

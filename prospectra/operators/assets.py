@@ -49,7 +49,7 @@ def listed_images(enrichments: DataFrame, assets: DataFrame, report_date: date =
     """Each image that a current document lists, with its newest download and that one's first fault, or ``ok``."""
     current = current_documents(enrichments, *IMAGE_LISTS)
     lists = current.unpivot(["enrichment_id", "site", "ramz_code"], list(IMAGE_LISTS), "image_list", "paths")
-    listed = lists.withColumn("path", F.explode(F.array_distinct("paths"))).dropna(subset="path")
+    listed = lists.withColumn("path", F.explode(F.array_distinct("paths"))).where("path IS NOT NULL")
     downloads = last_per_key(audited_assets(assets), ["site", "path"], ["downloaded_at", "asset_id"])
     faults = [
         ("missing", F.isnull("asset_id")),

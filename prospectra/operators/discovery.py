@@ -53,7 +53,7 @@ def pattern_links(hits: DataFrame, tracks: DataFrame, codes: Sequence[str] = lay
 
 def track_seeds(links: DataFrame) -> DataFrame:
     """Each site and track's first usable link, with the id ``prefix`` it implies and the ``start`` of its range."""
-    usable = links.dropna(subset=["bac_value", "ramz_id"]).where(is_programme_code("ramz_code"))
+    usable = links.where("bac_value IS NOT NULL AND ramz_id IS NOT NULL").where(is_programme_code("ramz_code"))
     return first_per_key(usable, _SITE_TRACK, ["link_id"]).select(
         *_SITE_TRACK,
         "bac_text",

@@ -133,7 +133,7 @@ def overdue_programmes(records: DataFrame, enrichments: DataFrame, report_date:
     ]
     age_days = F.datediff(F.lit(report_date), "updated").alias("age_days")
     programmes = records.select(*PROGRAMME).distinct().join(dated, list(PROGRAMME), "left")
-    overdue = programmes.withColumn("reason", first_label(reasons)).dropna(subset="reason")
+    overdue = programmes.withColumn("reason", first_label(reasons)).where("reason IS NOT NULL")
     return overdue.select(*PROGRAMME, "reason", "enrichment_id", age_days)
 
 

@@ -77,7 +77,7 @@ def stage_counts(outcomes: DataFrame) -> DataFrame:
     stages = outcomes.select(*RUN, "outcome", F.when(F.col("outcome") == "fetched", parsing).alias("parsing"))
     return (
         stages.selectExpr(*RUN, "stack(2, 'fetch', outcome, 'parse', parsing) AS (stage, outcome)")
-        .dropna(subset="outcome")
+        .where("outcome IS NOT NULL")
         .groupBy(*RUN, "stage", "outcome")
         .agg(F.count("*").alias("n_links"))
     )

@@ -39,7 +39,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot_rows: int = 1
     # Spark would add this filter to only one of the two joins, and could then not share the table's shuffle.
     table = table.where(F.isnotnull(key))
     row_hash = F.xxhash64(*rows.columns)
-    counts = rows.dropna(subset=key).groupBy(key).count().where(F.col("count") > hot_rows)
+    counts = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > hot_rows)
     hot_keys = F.broadcast(counts.orderBy(F.desc("count"), key).limit(_MAX_HOT_KEYS).select(key))
 
     # Rows without a key match nothing, so they are scattered instead of all meeting in one partition.

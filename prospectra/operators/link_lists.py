@@ -95,10 +95,10 @@ def links_per_track(links: DataFrame, list_key: tuple[str, ...] = RUN) -> DataFr
 def list_changes(links: DataFrame) -> DataFrame:
     """The URLs that each list ``added`` to or ``removed`` from the site's list before it."""
     previous = F.lag("run_id").over(Window.partitionBy("site").orderBy("run_id"))
-    steps = links.select(*RUN).distinct().withColumn("previous_run_id", previous).dropna()
+    steps = links.select(*RUN).distinct().withColumn("previous_run_id", previous).where("previous_run_id IS NOT NULL")
     # A list takes part in up to two comparisons, once as the later list and once as the earlier one.
     roles = steps.selectExpr("*", "explode(array(run_id, previous_run_id)) AS listed_in")
-    urls = links.dropna(subset="url").selectExpr("site", "run_id AS listed_in", "url")
+    urls = links.where("url IS NOT NULL").selectExpr("site", "run_id AS listed_in", "url")
     return (
         skew_join(urls, roles, ["site", "listed_in"], "inner")
         .groupBy(*RUN, "url", "previous_run_id")

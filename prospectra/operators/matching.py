@@ -79,8 +79,8 @@ def reachable_offerings(
     )
 
     # A student has at most two short lists from here on. An offering on both counts with the raised score.
-    seen = skew_join(views, in_reach, _RUNG).selectExpr("student_id", "level", "inline_outer(options)").dropna()
-    per_student = seen.repartition("student_id")
+    seen = skew_join(views, in_reach, _RUNG).selectExpr("student_id", "level", "inline_outer(options)")
+    per_student = seen.where("record_id IS NOT NULL").repartition("student_id")
     choices = per_student.groupBy("student_id", "order", "record_id").agg(F.max("level").alias("score"))
     return top_per_key(choices, ["student_id"], ["order", "record_id"], count).selectExpr(
         "student_id", "position", "record_id", "double(-order) AS cutoff", "double(score) AS effective_score"

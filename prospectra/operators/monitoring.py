@@ -62,7 +62,7 @@ def score_alerts(latest_runs: DataFrame, points: int = ALERT_POINTS) -> DataFram
 
 def fetch_events(links: DataFrame, responses: DataFrame) -> DataFrame:
     """Collected links and plain GET requests in one shape: ``kind``, ``id``, ``url``, ``micros`` and ``status``."""
-    collected = links.dropna(subset="url").selectExpr(
+    collected = links.where("url IS NOT NULL").selectExpr(
         "'link' AS kind", "link_id AS id", "url", "unix_micros(collected_at) AS micros"
     )
     requested = responses.where("method = 'GET' AND params IS NULL").selectExpr(

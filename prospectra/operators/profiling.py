@@ -18,13 +18,13 @@ _WIDE_DECIMAL = "DECIMAL(33, 15)"
 
 def value_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """How many rows have each non-null value of each field, and whether that value is blank."""
-    values = rows.unpivot([], list(fields), "field", "value").dropna()
+    values = rows.unpivot([], list(fields), "field", "value").where("value IS NOT NULL")
     return values.groupBy("field", "value").agg(F.count("*").alias("n_records"), is_blank("value").alias("is_blank"))
 
 
 def leading_values(rows: DataFrame, field: str, k: int = 10) -> DataFrame:
     """The ``k`` commonest non-null values, blank ones included, each with its share of their combined rows."""
-    counts = rows.dropna(subset=field).groupBy(field).agg(F.count("*").alias("n_records"))
+    counts = rows.where(F.isnotnull(field)).groupBy(field).agg(F.count("*").alias("n_records"))
     top = leaders(counts, field, "n_records", k)
     return top.selectExpr(field, "n_records", "position", "100 * n_records / leaders_total AS share_percent")
 
@@ -98,7 +98,7 @@ def completeness_by_run(records: DataFrame, fields: Sequence[str] = PAGE_FIELDS)
 
 def numeric_rows(rows: DataFrame, field: str, into: str) -> DataFrame:
     """The rows whose ``field`` is a plain decimal number, with that number as the double ``into``."""
-    return rows.withColumn(into, number(field)).dropna(subset=into)
+    return rows.withColumn(into, number(field)).where(F.isnotnull(into))
 
 
 def histogram(rows: DataFrame, field: str = CUTOFF_FIELD, bins: int = 20) -> DataFrame:
@@ -107,7 +107,7 @@ def histogram(rows: DataFrame, field: str = CUTOFF_FIELD, bins: int = 20) -> Dat
     Edges are compared in exact decimals, and in doubles only if a number has more than 18 digits before its point.
     """
     # A few distinct values stand for many rows, so the table is read once and the rest works on their counts.
-    counts = rows.groupBy(number_text(field).alias("text")).count().dropna()
+    counts = rows.groupBy(number_text(field).alias("text")).count().where("text IS NOT NULL")
     values = counts.selectExpr(
         "count", f"struct(CAST(text AS DOUBLE) AS rough, try_cast(text AS {_WIDE_DECIMAL}) AS exact) AS value"
     )

@@ -32,7 +32,7 @@ def published_offerings(offerings: DataFrame, links: DataFrame, register: DataFr
     """The complete offerings with ``site`` and the 14 fields; ``historical_scores`` maps years to score text."""
     link_key = ["ramz_url", "bac_type"]
     named_links = links.selectExpr("link_id", "url AS ramz_url", "bac_text AS bac_type", "ramz_id", "bac_value")
-    newest_links = last_per_key(named_links.dropna(subset=link_key), link_key, ["link_id"])
+    newest_links = last_per_key(named_links, link_key, ["link_id"])
     universities = register.groupBy("site", name_key("university_name").alias("university_key")).agg(
         F.min("university_id").alias("university_id")
     )
@@ -46,7 +46,7 @@ def published_offerings(offerings: DataFrame, links: DataFrame, register: DataFr
 
 def incomplete_offerings(offerings: DataFrame) -> DataFrame:
     """The offerings that are not published, with the ``reason``."""
-    return offerings.withColumn("reason", _missing_field()).dropna(subset="reason")
+    return offerings.withColumn("reason", _missing_field()).where("reason IS NOT NULL")
 
 
 def dropped_scores(offerings: DataFrame) -> DataFrame:

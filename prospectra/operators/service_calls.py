@@ -102,7 +102,7 @@ def institution_profiles(register: DataFrame, calls: DataFrame, offerings: DataF
             "grounded": F.expr("has_grounding IS TRUE"),
         }
     )
-    best = last_per_key(answers.dropna(subset="description"), _INSTITUTION, ["grounded", "called_at", "log_id"])
+    best = last_per_key(answers.where("description IS NOT NULL"), _INSTITUTION, ["grounded", "called_at", "log_id"])
 
     hosts = offerings.select(*PROGRAMME, name_key(if_stated("institution")).alias("name_key")).dropna().distinct()
     usable = images.where("image_list = 'institution_images' AND state = 'ok'").join(hosts, list(PROGRAMME))

@@ -29,7 +29,8 @@ def top_universities_from_pages(spark: SparkSession, data_dir: str) -> DataFrame
 
     Pages that name no university compete for a place like any other and are left out afterwards.
     """
-    programmes = read_table(spark, data_dir, "ramz_links").select("ramz_code", "url", "bac_text").dropna().distinct()
+    links = read_table(spark, data_dir, "ramz_links").where("ramz_code IS NOT NULL AND bac_text IS NOT NULL")
+    programmes = links.select("ramz_code", "url", "bac_text").distinct()
     # Each page is parsed once however many programmes link to it, and is never broadcast.
     pages = captures.current_captures(read_table(spark, data_dir, "responses")).where("status = 200 AND body <> ''")
     linked = pages.hint("merge").join(programmes.groupBy("url").count(), "url")

@@ -45,7 +45,10 @@ def test_newest_captures_are_picked_before_the_shuffle_from_the_columns_needed(s
 
 def test_fetching_shuffles_page_bodies_once_and_never_broadcasts_them(spark, sample_dir):
     links, responses = (read_table(spark, sample_dir, name) for name in ("ramz_links", "responses"))
-    plan = plan_of(fetching.fetch_links(links, responses), executed=True)
+    fetches = fetching.fetch_links(links, responses)
+    # The hot and the cold join share one shuffle only if they read the captures in exactly the same way.
+    assert len({re.sub(r"#\d+", "", scan) for scan in re.findall("FileScan.*body:string", plan_of(fetches))}) == 1
+    plan = plan_of(fetches, executed=True)
     assert plan.count("body:string") == plan.count("Exchange hashpartitioning(url") == 1
     assert "Broadcast" not in plan
 
