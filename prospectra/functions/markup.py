@@ -98,12 +98,14 @@ def select_elements(html: ColumnOrName, **selects: Select) -> Column:
             elements = _elements(tags)
             return [collector.locate(elements, [slice(-1, len(tags))]) for collector in collectors]
 
-        for page in pages.to_pylist():
-            parts = _TOKENS.split((page or b"").decode("utf-8", "replace"))
+        distinct = pages.fill_null(b"").dictionary_encode()
+        for page in distinct.dictionary.to_pylist():
+            parts = _TOKENS.split(page.decode("utf-8", "replace"))
             tokens, texts = parts[1::2], parts[2::2]
             for collector, places in zip(collectors, locate(tuple(map(classify, tokens)))):
                 collector.add(places, tokens, texts)
-        return pa.StructArray.from_arrays([collector.finish() for collector in collectors], list(selects))
+        found = pa.StructArray.from_arrays([collector.finish() for collector in collectors], list(selects))
+        return found.take(distinct.indices)
 
     # The mark stops Catalyst from copying the scan into every filter on its result.
     return scan_pages.asNondeterministic()(as_column(html).cast("binary"))

@@ -37,7 +37,7 @@ def is_blank(text: ColumnOrName) -> Column:
 
 def is_filled(text: ColumnOrName) -> Column:
     """Whether the text is anything but null, empty or a lone dash. White space counts as a value."""
-    return ~F.coalesce(text, F.lit("")).isin("", "-")
+    return F.isnotnull(F.nullif(F.nullif(text, F.lit("")), F.lit("-")))
 
 
 def is_stated(text: ColumnOrName) -> Column:

@@ -1,6 +1,6 @@
 """A programme's training field, learned from the words of its name and options."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prospectra.functions.text import if_stated, is_stated, name_key
@@ -10,15 +10,15 @@ from prospectra.session import checkpoint
 # Programmes whose code ends in one of these digits are kept out of training, with all their tracks.
 HELD_OUT_ENDINGS = ("0", "5")
 
-_SMOOTHING = 0.1
 _TEXT = ["specialization", "specializations"]
 
 
 def field_predictions(offerings: DataFrame) -> DataFrame:
     """Each named offering's stated and predicted field, with the commonest training field as ``baseline``.
 
-    The model is multinomial naive Bayes held as a table of word counts, so neither the vocabulary nor the set of
-    fields has to fit in one place. A name without any known word gets the baseline.
+    Each word votes for the field that it was seen in most, the more strongly the more often and more exclusively it
+    was seen there. The model is a table with a row per word, so neither the vocabulary nor the set of fields has to
+    fit in one place. A name without any known word gets the baseline.
     """
     rows = checkpoint(
         offerings.where(is_stated("specialization"))
@@ -31,8 +31,10 @@ def field_predictions(offerings: DataFrame) -> DataFrame:
         )
     )
     training = rows.where("NOT held_out AND actual_field IS NOT NULL").withColumnRenamed("actual_field", "field")
-    commonest = training.groupBy("field").count().agg(F.min_by("field", F.struct(F.negative("count"), "field")))
-    guesses = _likeliest_fields(_words(rows.select(*_TEXT)), _word_counts(training))
+    commonest = training.groupBy("field").count().agg(_leading_field("count"))
+    votes = skew_join(_words(rows.select(*_TEXT)), _word_votes(training), ["word"], "inner")
+    tallies = votes.repartition(*_TEXT).groupBy(*_TEXT, "field").agg(F.sum("weight").alias("weight"))
+    guesses = tallies.groupBy(*_TEXT).agg(_leading_field("weight"))
     return (
         skew_join(rows, guesses, _TEXT)
         .withColumn("baseline", commonest.scalar())
@@ -55,25 +57,12 @@ def _words(texts: DataFrame) -> DataFrame:
     return texts.distinct().withColumn("word", F.explode(F.array_distinct(F.transform(words, name_key))))
 
 
-def _word_counts(training: DataFrame) -> DataFrame:
-    return checkpoint(_words(training.select(*_TEXT, "field")).groupBy("word", "field").count())
+def _word_votes(training: DataFrame) -> DataFrame:
+    """The field that each word votes for, and the vote's weight. Decimals make sums independent of their order."""
+    counts = _words(training.select(*_TEXT, "field")).groupBy("word", "field").count()
+    weight = F.expr("CAST(pow(max(count) / (sum(count) + 1), 2) AS DECIMAL(8, 7)) AS weight")
+    return counts.groupBy("word").agg(_leading_field("count"), weight)
 
 
-def _likeliest_fields(words: DataFrame, counts: DataFrame) -> DataFrame:
-    """For each text, the likeliest of the fields that share a word with it."""
-    fields = counts.groupBy("field").agg(F.sum("count").alias("n_words"))
-    vocabulary = counts.agg(F.count_distinct("word")).scalar()
-    fields = fields.withColumn("unseen", F.log(_SMOOTHING / (F.col("n_words") + _SMOOTHING * vocabulary)))
-
-    # A text scores as if the field had seen none of its known words, plus a gain for each word that it has seen.
-    per_word = counts.groupBy("word").agg(F.count("*").alias("n_fields"))
-    gains = skew_join(counts, per_word, ["word"]).selectExpr(
-        "word", "field", f"log1p(count / {_SMOOTHING}D) AS gain", "1 / n_fields AS part"
-    )
-    matches = skew_join(words, gains, ["word"], "inner").repartition(*_TEXT)
-    sums = matches.groupBy(*_TEXT, "field").agg(F.sum("gain").alias("gain"), F.sum("part").alias("part"))
-    known = sums.selectExpr("*", f"round(sum(part) OVER (PARTITION BY {', '.join(_TEXT)})) AS n_known")
-    scored = skew_join(known, fields, ["field"]).selectExpr(
-        "*", "round(ln(n_words) + n_known * unseen + gain, 9) AS score"
-    )
-    return scored.groupBy(*_TEXT).agg(F.max_by("field", F.struct("score", "field")).alias("field"))
+def _leading_field(amount: str) -> Column:
+    return F.max_by("field", F.struct(amount, "field")).alias("field")

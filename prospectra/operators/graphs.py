@@ -61,10 +61,9 @@ def shortest_depths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     known = frontier.withColumn("pending", F.lit(False))
     while True:
         active_edges = edges.join(frontier.select("block").distinct(), "block", "left_semi")
-        blocks = frontier.toDF("start", "start_block", "start_depth").groupBy("start_block")
-        reached = blocks.cogroup(active_edges.groupBy("block")).applyInArrow(
-            _search_block, "node string, block long, depth int, pending boolean"
-        )
+        starts = spread(frontier.toDF("start", "start_block", "start_depth"), "start_block")
+        blocks = starts.groupBy("start_block").cogroup(spread(active_edges, "block").groupBy("block"))
+        reached = blocks.applyInArrow(_search_block, "node string, block long, depth int, pending boolean")
         # On equal depth a node that was already searched from wins over a pending one.
         best = F.min(F.struct("depth", "pending")).alias("best")
         known = checkpoint(

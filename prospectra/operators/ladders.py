@@ -1,12 +1,15 @@
 """Nearest neighbours along a score, without comparing pairs.
 
-A ``ladder`` is a group of rows, its *rungs*, each at its own ``level``. A rung holds an ``entries`` array, or null if
-it only asks a question, and is told the entries next to it. A long ladder is cut into bands, which are scanned in
-parallel. A second scan over one summary per band carries entries across, so no task sees the whole of it.
+A ``ladder`` is a group of rows, its *rungs*, ordered by ``level`` and, among the few that share a level, by ``step``.
+A rung holds an ``entries`` array, or null if it only asks a question, and is told the entries next to it.
+
+A long ladder is cut into bands, which are scanned in parallel. A second scan over one summary per band carries
+entries across, so no task sees the whole of it.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +19,18 @@ from prospectra.session import checkpoint, spread
 
 BAND_RUNGS = 1000
 
-# For each side: the window function that looks there, the one that looks away, and the rung that sees a whole band.
-_SIDES = {"below": ("lag", "lead", "max_by"), "above": ("lead", "lag", "min_by")}
+_RUNG_ORDER = "level, step"
+
+
+class _Side(NamedTuple):
+    """The SQL functions that look to a side, look away from it, and pick the rung with all others on that side."""
+
+    toward: str
+    onward: str
+    outermost: str
+
+
+_SIDES = {"below": _Side("lag", "lead", "max_by"), "above": _Side("lead", "lag", "min_by")}
 
 
 @dataclass(frozen=True)
@@ -69,25 +82,34 @@ def ladder_id(**keys: Column) -> Column:
 
 def with_neighbours(rungs: DataFrame, keep: Nearest, *sides: str, band_rungs: int = BAND_RUNGS) -> DataFrame:
     """Add a column named for each side, ``below`` or ``above``: the shortlist of entries there, nearest first."""
-    band = ["ladder", "_band"]
-    banded = spread(_with_bands(checkpoint(rungs), band_rungs), *band)
-    in_band = _look(banded, band, "level", keep, dict.fromkeys(sides, "entries"))
+    rungs, own_entries = checkpoint(rungs), dict.fromkeys(sides, "entries")
+    ladders = rungs.groupBy("ladder").agg(F.count("*").alias("n"), F.expr("double(max(level) - min(level)) AS span"))
+    widths = ladders.where(f"n > {band_rungs} AND span > 0").selectExpr("ladder", f"span * {band_rungs} / n AS _width")
+    if widths.isEmpty():
+        return _look(spread(rungs, "ladder"), ["ladder"], _RUNG_ORDER, keep, own_entries)
 
+    # A long ladder's levels are cut into bands of equal width. A short ladder's band is null.
+    band = ["ladder", "_band"]
+    banded = skew_join(rungs, widths, ["ladder"]).withColumn("_band", F.expr("floor(level / _width)"))
+    in_band = _look(spread(banded, *band), band, _RUNG_ORDER, keep, own_entries)
+    return (
+        in_band.join(_from_other_bands(in_band.where("_band IS NOT NULL"), keep, sides), band, "left")
+        .withColumns({side: F.expr(_chain(side, f"_carried.{side}")) for side in sides})
+        .withColumns({side: F.expr(keep.shortlist(side)) for side in sides})
+        .drop("_width", "_band", "_carried")
+    )
+
+
+def _from_other_bands(in_band: DataFrame, keep: Nearest, sides: Sequence[str]) -> DataFrame:
+    """Per band, the shortlists that are ``_carried`` into it. Each band acts as one rung of a much shorter ladder."""
     summaries = {side: f"_{side}_summary" for side in sides}
-    whole_band = (F.expr(f"{_SIDES[side][2]}({_chain('entries', side)}, level) AS {summaries[side]}") for side in sides)
-    bands = in_band.where("_band IS NOT NULL").groupBy(*band).agg(*whole_band)
+    whole_band = (
+        f"{_SIDES[it].outermost}({_chain('entries', it)}, ({_RUNG_ORDER})) AS {summaries[it]}" for it in sides
+    )
+    bands = in_band.groupBy("ladder", "_band").agg(*map(F.expr, whole_band))
     offers = bands.withColumns({it: F.expr(f"IF(size({it}) > 0, {it}, NULL)") for it in summaries.values()})
-    carried = _look(offers, ["ladder"], "_band", keep, summaries).select(*band, F.struct(*sides).alias("_carried"))
-
-    both = in_band.join(carried, band, "left").withColumns({it: F.expr(_chain(it, f"_carried.{it}")) for it in sides})
-    return both.withColumns({side: F.expr(keep.shortlist(side)) for side in sides}).drop("_band", "_carried")
-
-
-def _with_bands(rungs: DataFrame, band_rungs: int) -> DataFrame:
-    """Cut each long ladder's levels into bands of equal width. A short ladder's band is null."""
-    ladders = rungs.groupBy("ladder").agg(F.count("*").alias("n"), F.expr("double(max(level) - min(level)) AS span"))
-    widths = ladders.where(f"n > {band_rungs}").selectExpr("ladder", f"span * {band_rungs} / n AS _width")
-    return skew_join(rungs, widths, ["ladder"]).withColumn("_band", F.expr("floor(level / _width)")).drop("_width")
+    carried = _look(offers, ["ladder"], "_band", keep, summaries)
+    return carried.select("ladder", "_band", F.struct(*sides).alias("_carried"))
 
 
 def _look(rungs: DataFrame, keys: Sequence[str], order: str, keep: Nearest, sources: dict[str, str]) -> DataFrame:

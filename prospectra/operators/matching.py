@@ -39,7 +39,8 @@ def nearest_alternatives(
 
     per_owner = top_per_key(rows, [*_RUNG, "owner"], ["record_id"], count)
     entries = F.expr("sort_array(collect_list(struct(record_id, level, owner))) AS entries")
-    rungs = top_per_key(per_owner, _RUNG, ["record_id"], 2 * count).groupBy(*_RUNG).agg(entries)
+    shortlisted = top_per_key(per_owner, _RUNG, ["record_id"], 2 * count)
+    rungs = shortlisted.groupBy(*_RUNG).agg(entries, F.expr("0 AS step"))
     nearby = with_neighbours(rungs, NearestOfOthers(count), "below", "above", band_rungs=band_rungs)
 
     others = "filter(concat(entries, below, above), it -> it.owner <> owner)"
@@ -71,12 +72,12 @@ def reachable_offerings(
     views = _student_views(students, tracks)
     # A level that students reach is a rung even if no offering has it. Its rows have no record and come last.
     stops = _ladder_options(offerings).unionByName(views.select(*_RUNG), allowMissingColumns=True)
-    entry = "IF(record_id IS NULL, NULL, struct(-level AS order, record_id))"
-    entries = F.expr(f"IF(count(record_id) > 0, sort_array(collect_list({entry})), NULL) AS entries")
-    rungs = top_per_key(stops, _RUNG, [F.asc_nulls_last("record_id")], count).groupBy(*_RUNG).agg(entries)
-    in_reach = with_neighbours(rungs, Nearest(count), "below", band_rungs=band_rungs).selectExpr(
-        *_RUNG, f"slice(coalesce(concat(entries, below), below), 1, {count}) AS options"
-    )
+    entries = "IF(record_id IS NULL, NULL, array(struct(-level AS order, record_id))) AS entries"
+    best = top_per_key(stops, _RUNG, [F.asc_nulls_last("record_id")], count)
+    rungs = best.selectExpr(*_RUNG, "-position AS step", entries)
+    # The top rung of a level has below it all else that the level reaches.
+    tops = with_neighbours(rungs, Nearest(count), "below", band_rungs=band_rungs).where("step = -1")
+    in_reach = tops.selectExpr(*_RUNG, f"slice(coalesce(concat(entries, below), below), 1, {count}) AS options")
 
     # A student has at most two short lists from here on. An offering on both counts with the raised score.
     seen = skew_join(views, in_reach, _RUNG).selectExpr("student_id", "level", "inline_outer(options)")

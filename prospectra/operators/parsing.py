@@ -12,7 +12,7 @@ from prospectra.functions.markup import Select, script_texts, select_elements
 from prospectra.functions.scores import history_text
 from prospectra.functions.text import SPACES, name_key, strip
 from prospectra.functions.times import iso_text
-from prospectra.schemas import CONTENT_FIELDS, RECORD_FIELDS
+from prospectra.schemas import CONTENT_FIELDS, RECORD_FIELDS, RUN
 
 _TABLES = Select("table", "class", Select("tr", inside=Select("td", "text", first=2)))
 
@@ -34,8 +34,7 @@ def parse_archive(pages: DataFrame, extracted_at: Column, labels: Mapping[str, s
     A page without the data table is not rejected; its fields are empty.
     """
     others = [name for name in pages.columns if name not in ("ramz_info", "html_content", "kind")]
-    judged = pages.withColumn("reject_reason", reject_reason(F.octet_length("html_content"), F.col("ramz_info")))
-    linked = judged.selectExpr(
+    linked = _with_reject_reason(pages).selectExpr(
         "*",
         "ramz_info.ramz_code",
         "ramz_info.url AS ramz_url",
@@ -48,6 +47,12 @@ def parse_archive(pages: DataFrame, extracted_at: Column, labels: Mapping[str, s
     )
 
 
+def rejected_pages(pages: DataFrame) -> DataFrame:
+    """The distinct pages that :func:`parse_archive` rejects, found without parsing any."""
+    rejects = _with_reject_reason(pages).where("reject_reason IS NOT NULL")
+    return rejects.select("raw_id", *RUN, "ramz_info", "reject_reason").distinct()
+
+
 def parse_results(parsed: DataFrame, *leading: str) -> DataFrame:
     """The ``leading`` columns and the content of :func:`parse_archive` rows, with the history as text."""
     return parsed.select(*leading, *CONTENT_FIELDS, history_text("score_history").alias("score_history"))
@@ -136,7 +141,7 @@ def year_scores(pages: DataFrame) -> DataFrame:
 
 def unknown_labels(pages: DataFrame, labels: Mapping[str, str] = layout.FIELD_LABELS) -> DataFrame:
     """Per site, the labels that carry a value but feed no field, with the field they are probably a spelling of."""
-    rows = label_rows(pages, "site", "run_id").where("label <> '' AND value <> ''")
+    rows = label_rows(pages, *RUN).where("label <> '' AND value <> ''")
     unknown = rows.where(F.isnull(label_field("label", labels))).drop("value").distinct()
     label_key = name_key("label")
     likely_field = first_label((field, F.contains(label_key, name_key(F.lit(it)))) for field, it in labels.items())
@@ -149,6 +154,10 @@ def unknown_labels(pages: DataFrame, labels: Mapping[str, str] = layout.FIELD_LA
     )
 
 
+def _with_reject_reason(pages: DataFrame) -> DataFrame:
+    return pages.withColumn("reject_reason", reject_reason(F.octet_length("html_content"), F.col("ramz_info")))
+
+
 def _label_rows(tables: Column) -> Column:
     """The first two cells of each row of the first data table; null without such a table."""
     class_token = rf"(?<!\S){re.escape(layout.DATA_TABLE_CLASS)}(?!\S)"

@@ -30,6 +30,11 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return first_per_key(rows, keys, [F.desc(column) for column in order])
 
 
+def drop_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """One of the rows that share an id. On wide rows this is cheaper than ``dropDuplicates``, which aggregates."""
+    return first_per_key(rows, [id_column], [id_column])
+
+
 def leaders(rows: DataFrame, name: str, count: str, k: int) -> DataFrame:
     """The ``k`` names with the greatest counts, ties by name, with ``position`` and their ``leaders_total``."""
     top = rows.orderBy(F.desc(count), name).limit(k)

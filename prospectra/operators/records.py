@@ -71,7 +71,8 @@ def record_entries(records: DataFrame) -> DataFrame:
 
 def page_entries(parsed: DataFrame) -> DataFrame:
     """The newest parsed page of each offering as a catalogue entry."""
-    entries = parsed.selectExpr(*RUN, *RECORD_FIELDS, "true AS from_page", "raw_id AS source_id", "false AS was_stored")
+    pages = parsed.where("kind = 'record'")
+    entries = pages.selectExpr(*RUN, *RECORD_FIELDS, "true AS from_page", "raw_id AS source_id", "false AS was_stored")
     return last_per_key(entries, OFFERING, _VERSION_ORDER)
 
 

@@ -31,7 +31,7 @@ def checked_scores(records: DataFrame, *kept: str) -> DataFrame:
         "score_out_of_range": F.isnotnull("score") & ~in_score_range("score"),
         "year_out_of_range": ~is_score_year("year_text"),
     }
-    flagged = entries.withColumn("score", number("score_text")).withColumns(flags)
+    flagged = entries.withColumn("score", computed_once(number("score_text"))).withColumns(flags)
     return flagged.withColumn("is_valid", F.expr(f"NOT ({' OR '.join(flags)})"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from prospectra.functions.text import if_stated, name_key, squeeze
 from prospectra.functions.times import parse_utc_time
 from prospectra.operators.joins import skew_join, with_group_totals
-from prospectra.operators.ranking import last_per_key
+from prospectra.operators.ranking import drop_copies, last_per_key
 from prospectra.schemas import CALL_LOG, PROGRAMME, SERVICE_TASKS
 from prospectra.sources.json_text import decode_object, malformed_objects
 
@@ -38,7 +38,7 @@ def logged_calls(logs: DataFrame) -> DataFrame:
     decoded = decode_object(logs, "payload", CALL_LOG).where("well_formed")
     dated = decoded.withColumns({"institution": institution, "called_at": parse_utc_time("timestamp")})
     return (
-        dated.dropDuplicates(["log_id"])
+        drop_copies(dated, "log_id")
         .selectExpr("*", f"stack({len(SERVICE_TASKS)}, {cells}) AS (service, task, call)")
         .where("call IS NOT NULL")
         .select(

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from prospectra.functions.scores import history_text
 from prospectra.operators import parsing, publishing, records
+from prospectra.operators.ranking import drop_copies
 from prospectra.plans.inputs import all_records
-from prospectra.schemas import RECORD_FIELDS, RUN
+from prospectra.schemas import RECORD_FIELDS
 from prospectra.session import checkpoint, run_together
 from prospectra.sources import exports
 from prospectra.sources.outputs import OutputFolder, run_id_or_now
@@ -36,19 +37,14 @@ def upsert_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     folder = OutputFolder(spark, out_dir)
     catalogue = folder.table("catalogue", merge=records.winning_entries)
-    rejected = folder.table("rejected_pages", merge=lambda rows: rows.dropDuplicates(["raw_id"]))
+    rejected = folder.table("rejected_pages", merge=lambda rows: drop_copies(rows, "raw_id"))
     pages = read_table(spark, data_dir, "raw_pages", spread=True)
-    _, parsed = run_together(
-        spark,
-        lambda: catalogue.create(lambda: records.record_entries(all_records(spark, data_dir))),
-        lambda: checkpoint(parsing.parse_archive(pages, F.col("scraped_at"))),
-    )
-    rejects = parsed.where("kind = 'reject'").select("raw_id", *RUN, "ramz_url", "reject_reason").distinct()
-    run_together(
-        spark,
-        lambda: catalogue.append(records.page_entries(parsed.where("kind = 'record'"))),
-        lambda: rejected.append(rejects),
-    )
+
+    def merge() -> None:
+        catalogue.create(lambda: records.record_entries(all_records(spark, data_dir)))
+        catalogue.append(records.page_entries(parsing.parse_archive(pages, F.col("scraped_at"))))
+
+    run_together(spark, merge, lambda: rejected.append(parsing.rejected_pages(pages)))
     return records.catalogue_actions(catalogue.read())
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from prospectra.functions.text import is_blank
 from prospectra.operators import captures, parsing
-from prospectra.operators.ranking import leaders
+from prospectra.operators.ranking import drop_copies, leaders
 from prospectra.schemas import RUN
 from prospectra.sources.outputs import OutputFolder
 from prospectra.sources.tables import read_table
@@ -18,7 +18,7 @@ def parse_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     them up per run.
     """
     folder = OutputFolder(spark, out_dir)
-    parsed = parsing.parse_archive(_archive(spark, data_dir), F.current_timestamp()).dropDuplicates(["raw_id"])
+    parsed = drop_copies(parsing.parse_archive(_archive(spark, data_dir), F.current_timestamp()), "raw_id")
     stored = folder.table("parsed", partition_by="kind").replace(parsed)
     folder.save("parse_counts", stored.groupBy(*RUN, "kind", "reject_reason").agg(F.count("*").alias("n_pages")))
     return parsing.parse_results(stored, "raw_id", "reject_reason")

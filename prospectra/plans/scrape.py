@@ -40,7 +40,8 @@ def scrape_to_catalogue(
     parsed = folder.table("parsed", partition_by="kind").create(parse)
 
     records, outcomes = parsed.where("kind = 'record'"), _outcomes(fetches, parsed)
-    quarantine = outcomes.where("reason IS NOT NULL").select(*_LINK, "ramz_code", "ramz_url", "bac_type", "stage", "reason")
+    failures = outcomes.where("reason IS NOT NULL")
+    quarantine = failures.select(*_LINK, "ramz_code", "ramz_url", "bac_type", "stage", "reason")
     counts = outcomes.groupBy("site", "source", "outcome", "reason").agg(F.count("*").alias("n_links"))
     run_together(
         spark,
