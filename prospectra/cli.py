@@ -29,9 +29,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run_job(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     accepted = inspect.signature(job).parameters
-    if arguments.run_id and "run_id" not in accepted:
-        parser.error(f"{arguments.job} takes no --run-id")
-    given = {"out_dir": arguments.out, "run_id": arguments.run_id}
+    given = {"out_dir": arguments.out, "run_id": arguments.run_id, "sites": arguments.sites}
+    for option in ("run_id", "sites"):
+        if given[option] and option not in accepted:
+            parser.error(f"{arguments.job} takes no --{option.replace('_', '-')}")
 
     spark = _session(arguments)
     result = job(spark, arguments.data, **{name: value for name, value in given.items() if name in accepted})
@@ -65,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--out", help="folder for the job's outputs, and for its result under results/JOB")
     run.add_argument("--run-id", help="yyyyMMdd_HHmmss; naming a stopped run resumes it")
+    run.add_argument("--sites", nargs="+", default=(), metavar="HOST", help="sites for crawl_sites to add")
     run.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print")
 
     load = commands.add_parser("import", parents=[shared], help="write input tables from scraper folders")

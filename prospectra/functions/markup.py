@@ -30,7 +30,9 @@ from prospectra.functions.text import WHITE_SPACE
 # The scanner travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The forms that markup takes after its "<". Java and Python read these patterns alike.
+# What may follow a "<": an end tag, a comment, a script or style with its content, a start tag, or a declaration.
+# A token that is never closed runs to the end of the page. Java and Python read these patterns alike, and the
+# possessive quantifiers keep both linear on hostile input.
 _ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
 _SCRIPT_START = rf"script(?=[\s/>]){_ATTRIBUTES}>"
 _SCRIPT_CONTENT = r"(?:(?<=/>)|(?:[^<]++|<(?!/script[\s/>]))*+)"
@@ -112,7 +114,10 @@ def select_elements(html: ColumnOrName, **selects: Select) -> Column:
 
 
 class _Places(NamedTuple):
-    """Where a selection lies on a page. An element is the slice of tokens from its start to its end."""
+    """Where a selection lies on a page. An element is the slice of tokens from its start to its end.
+
+    ``counts`` says how many of the ``elements`` belong to each element of the enclosing selection.
+    """
 
     counts: list[int]
     elements: list[slice]
@@ -162,13 +167,15 @@ def _classify(token: str) -> str:
 
 
 def _elements(tags: tuple[str, ...]) -> dict[str, list[slice]]:
+    """The elements by name. An end tag also ends all that is open inside its element, and a stray one ends nothing."""
     elements, open_names, open_starts = defaultdict(list), [], []
     for at, tag in enumerate(tags):
         name = tag.strip("/")
-        if name and not tag.startswith("/"):
+        opens, closes = bool(name) and not tag.startswith("/"), name != tag
+        if opens:
             open_names.append(name)
             open_starts.append(at)
-        if name != tag and name in reversed(open_names):
+        if closes and name in reversed(open_names):
             closed = None
             while closed != name:
                 closed = open_names.pop()

@@ -25,6 +25,19 @@ LOGIC_WORDS = ("function", "submit")
 
 CODE_WIDTH = 5
 
+# The usual tracks by value, for a crawl that is given no list of its own. A track's ids begin with its value.
+DEFAULT_TRACKS = {
+    "1": "آداب",
+    "2": "رياضيات",
+    "3": "علوم تجريبية",
+    "4": "إقتصاد وتصرف",
+    "5": "العلوم التقنية",
+    "6": "علوم الإعلامية",
+    "7": "Other1",
+    "8": "Other2",
+    "9": "Other3",
+}
+
 # Programme codes that most sites offer, probed when a site's search form yields too little.
 KNOWN_CODES = tuple(
     str(code)

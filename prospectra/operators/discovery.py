@@ -45,6 +45,14 @@ def pattern_candidates(sites: DataFrame, tracks: DataFrame, codes: Sequence[str]
     return candidates.withColumn("url", detail_url("site", "ramz_id")).select("site", *LINK_FIELDS, "form_rank")
 
 
+def next_probes(candidates: DataFrame, responses: DataFrame) -> DataFrame:
+    """Of each track and code's :func:`pattern_candidates`, the first never probed, unless an earlier one answered."""
+    probes = current_captures(responses, "HEAD").select("url", "response_id", "status")
+    stops = skew_join(candidates, probes, ["url"]).where("response_id IS NULL OR status = 200")
+    first = first_per_key(stops, [*_SITE_TRACK, "ramz_code"], ["form_rank"])
+    return first.where("response_id IS NULL").select("site", "url")
+
+
 def pattern_links(hits: DataFrame, tracks: DataFrame, codes: Sequence[str] = layout.KNOWN_CODES) -> DataFrame:
     """For each site, track and known code, the likeliest id among ``hits`` (see :func:`answered_ids`)."""
     matches = hits.join(id_forms(tracks, codes), "ramz_id")

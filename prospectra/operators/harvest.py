@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from prospectra import layout
 from prospectra.functions.expressions import ColumnOrName, computed_once, let
 from prospectra.functions.markup import Select, select_elements
-from prospectra.functions.urls import id_code, query_value, resolve_url, site_url
+from prospectra.functions.urls import id_code, query_value, resolve_url, site_url, web_page_url
 from prospectra.operators.captures import CAPTURE_ORDER, served_pages, site_pages
 from prospectra.operators.joins import skew_join
 from prospectra.operators.ranking import first_per_key
@@ -97,21 +97,36 @@ def link_rows(pages: DataFrame, links: ColumnOrName) -> DataFrame:
 
 def form_links(tracks: DataFrame, results: DataFrame) -> DataFrame:
     """For each of :func:`form_tracks`, the links of the first endpoint whose answer in ``results`` has any."""
+    fruitful = _search_answers(results).where("size(links) > 0")
+    answered = skew_join(_searches(tracks), fruitful.hint("merge"), ["url", "params"], "inner").drop("url")
+    winners = first_per_key(answered, ["site", "bac_value"], ["endpoint_rank"])
+    track = ["bac_text", "track_position", "endpoint_rank", "method"]
+    return link_rows(winners, "links").select("site", "bac_value", "ramz_code", *track, "position", "ramz_id", "url")
+
+
+def next_searches(tracks: DataFrame, results: DataFrame) -> DataFrame:
+    """For each track, the first search that was never captured, unless an earlier endpoint already gave links."""
+    answers = _search_answers(results).selectExpr("url", "params", "has_get", "lacks_post", "size(links) AS n_links")
+    method = F.expr("CASE WHEN has_get IS NOT TRUE THEN 'GET' WHEN lacks_post THEN 'POST' END")
+    searches = _searches(tracks).where(F.isnotnull(web_page_url("url")))
+    stops = skew_join(searches, answers, ["url", "params"]).withColumn("method", method)
+    first = first_per_key(stops.where("method IS NOT NULL OR n_links > 0"), ["site", "bac_value"], ["endpoint_rank"])
+    return first.where("method IS NOT NULL").select("site", "url", "method", "params")
+
+
+def _searches(tracks: DataFrame) -> DataFrame:
+    """The ``url`` and ``params`` of each track's search at every endpoint, the form's own action first."""
     own_endpoint = F.when(F.col("action") != "", resolve_url(site_url("site", F.lit("")), "action"))
     endpoints = F.array(own_endpoint, *(site_url("site", F.lit(path)) for path in layout.SEARCH_PATHS))
-    attempts = tracks.withColumnRenamed("position", "track_position").select(
+    return tracks.withColumnRenamed("position", "track_position").select(
         "*",
         F.format_string(layout.SEARCH_PARAMS, "bac_value").alias("params"),
         F.posexplode(endpoints).alias("endpoint_rank", "url"),
     )
-    answered = skew_join(attempts, _fruitful_answers(results).hint("merge"), ["url", "params"], "inner").drop("url")
-    winners = first_per_key(answered, ["site", "bac_value"], ["endpoint_rank"])
-    track = ["bac_text", "track_position", "endpoint_rank", "method"]
-    return link_rows(winners, "links").select("site", "bac_value", "ramz_code", *track, "position", "ramz_id", "url")
 
 
-def _fruitful_answers(results: DataFrame) -> DataFrame:
-    """Each search's answer if it has ``links``: that to GET, or to POST if GET was refused. An error has no answer."""
+def _search_answers(results: DataFrame) -> DataFrame:
+    """The ``links`` of each search's answer: that to GET, or to POST if GET was refused. An error has no answer."""
 
     def newest(method: str) -> Column:
         order = F.when(F.col("method") == method, F.struct(*CAPTURE_ORDER))
@@ -122,8 +137,14 @@ def _fruitful_answers(results: DataFrame) -> DataFrame:
         .groupBy("url", "params")
         .agg(newest("GET"), newest("POST"))
         .selectExpr("*", "CASE by_get.status = 200 WHEN true THEN by_get WHEN false THEN by_post END AS answer")
-        .select("url", "params", "answer.method", "answer.links")
-        .where("size(links) > 0")
+        .selectExpr(
+            "url",
+            "params",
+            "answer.method",
+            "answer.links",
+            "by_get IS NOT NULL AS has_get",
+            "by_get.status <> 200 AND by_post IS NULL AS lacks_post",
+        )
     )
 
 

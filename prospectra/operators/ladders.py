@@ -64,15 +64,15 @@ class NearestOfOthers(Nearest):
     def offered(self, entries: str, onward: str, window: str) -> str:
         """Of a run of rungs with one and the same owner, only the last ``count`` can matter to anyone else."""
         sole_owner = f"IF(array_min({entries}.owner) = array_max({entries}.owner), get({entries}, 0).owner, NULL)"
-        same_onward = (f"{onward}({sole_owner}, {step + 1}) OVER {window} = {sole_owner}" for step in range(self.count))
+        same_onward = (f"{onward}({sole_owner}, {n + 1}) OVER {window} = {sole_owner}" for n in range(self.count))
         return f"IF({' AND '.join(same_onward)}, NULL, {entries})"
 
     def shortlist(self, entries: str) -> str:
         """Twice ``count`` entries, of which no owner has more than half."""
         n_same_owner = "size(filter(kept, other -> other.owner = entry.owner))"
         has_room = f"size(kept) < {2 * self.count} AND {n_same_owner} < {self.count}"
-        step = f"(kept, entry) -> IF({has_room}, concat(kept, array(entry)), kept)"
-        return f"IF(size({entries}) <= {self.count}, {entries}, aggregate({entries}, slice({entries}, 1, 0), {step}))"
+        take = f"(kept, entry) -> IF({has_room}, concat(kept, array(entry)), kept)"
+        return f"IF(size({entries}) <= {self.count}, {entries}, aggregate({entries}, slice({entries}, 1, 0), {take}))"
 
 
 def ladder_id(**keys: Column) -> Column:
@@ -119,7 +119,7 @@ def _look(rungs: DataFrame, keys: Sequence[str], order: str, keep: Nearest, sour
     for side, entries in sources.items():
         toward, onward, _ = _SIDES[side]
         offered[side] = F.expr(keep.offered(entries, onward, window))
-        nearest = (f"{toward}({side}, {step + 1}) IGNORE NULLS OVER {window}" for step in range(keep.depth))
+        nearest = (f"{toward}({side}, {n + 1}) IGNORE NULLS OVER {window}" for n in range(keep.depth))
         seen[side] = F.expr(_chain(*nearest))
     return rungs.withColumns(offered).withColumns(seen).withColumns({it: F.expr(keep.shortlist(it)) for it in sources})
 

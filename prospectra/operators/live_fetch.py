@@ -66,6 +66,12 @@ def page_requests(links: DataFrame, method: str = "GET") -> DataFrame:
     return urls.select("site", "url", F.lit(method).alias("method"), F.lit(None).cast("string").alias("params"))
 
 
+def uncaptured(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The requests without form fields that ``responses`` has no capture of."""
+    captured = responses.where("params IS NULL").select("url", "method").distinct()
+    return requests.join(captured, ["url", "method"], "left_anti").select(requests.columns)
+
+
 def with_lanes(requests: DataFrame, politeness: Politeness = Politeness()) -> DataFrame:
     """Add the ``host`` that each request goes to and its ``lane`` there."""
     host = F.lower(F.regexp_extract("url", "//([^/?#]*)", 1))

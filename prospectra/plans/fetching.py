@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prospectra.operators import captures, fetching, live_fetch
+from prospectra.operators import fetching
 from prospectra.operators.ranking import last_per_key
 from prospectra.schemas import RUN, TABLES
 from prospectra.session import checkpoint, run_together
@@ -66,31 +66,5 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetching.stage_counts(_link_outcomes(spark, data_dir))
 
 
-def fetch_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per host how long a polite live fetch of the listed links takes at the least."""
-    return live_fetch.fetch_durations(live_fetch.page_requests(read_table(spark, data_dir, "ramz_links")))
-
-
-def fetch_live_pages(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    politeness: live_fetch.Politeness = live_fetch.Politeness(),
-    transport: live_fetch.Transport = live_fetch.send_request,
-) -> DataFrame:
-    """Fetch the listed links over the network, and append the captures to the table ``responses``.
-
-    A rerun asks only for what has no lasting answer yet: new links, network errors, throttling and server errors.
-    """
-    table = OutputFolder(spark, out_dir).table("responses", schema=TABLES["responses"])
-    requests = live_fetch.page_requests(read_table(spark, data_dir, "ramz_links"))
-    if table.exists():
-        settled = captures.current_captures(table.read()).where("status < 500 AND status <> 429")
-        requests = requests.join(settled, "url", "left_anti")
-    table.append(live_fetch.fetch_requests(requests, politeness, transport))
-    return table.read()
-
-
 def _link_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetching.link_outcomes(read_table(spark, data_dir, "ramz_links"), read_table(spark, data_dir, "responses"))

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prospectra.operators import records
+from prospectra.operators import discovery, harvest, link_lists, records
+from prospectra.session import checkpoint
+from prospectra.sources import data_files
 from prospectra.sources.tables import read_table
 
 
@@ -19,3 +21,36 @@ def all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all runs."""
     return read_table(spark, data_dir, "detail_records")
+
+
+def search_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search form on each site's home page."""
+    return harvest.search_forms(read_table(spark, data_dir, "responses"))
+
+
+def search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured searches with the programme links on each."""
+    return harvest.search_results(read_table(spark, data_dir, "responses", spread=True))
+
+
+def form_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links that each site's search form leads to."""
+    return harvest.form_links(harvest.form_tracks(search_forms(spark, data_dir)), search_results(spark, data_dir))
+
+
+def pattern_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links that probing the known codes found."""
+    hits = discovery.answered_ids(read_table(spark, data_dir, "responses"))
+    return discovery.pattern_links(hits, read_table(spark, data_dir, "bac_tracks"))
+
+
+def offered_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's links from its form, from patterns and from its newest snapshot."""
+    snapshots = data_files.link_snapshots(read_table(spark, data_dir, "data_files"), newest_only=True)
+    saved = data_files.snapshot_links(snapshots).where("position > 0")
+    return link_lists.offered_links(form_links(spark, data_dir), pattern_links(spark, data_dir), saved)
+
+
+def chosen_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's links from its best source."""
+    return link_lists.chosen_links(checkpoint(offered_links(spark, data_dir)))

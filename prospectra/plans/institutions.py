@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prospectra.operators import institutions
 from prospectra.plans.inputs import all_records
-from prospectra.sources.outputs import JSON_LINES, OutputFolder
+from prospectra.sources.outputs import OutputFolder
 from prospectra.sources.tables import read_table
 
 
 def institution_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Derive the sorted list of universities, institutions and locations, and write it as ``institutions.json``."""
     listed = institutions.distinct_institutions(all_records(spark, data_dir))
-    return OutputFolder(spark, out_dir).save("institutions.json", listed.orderBy("position"), JSON_LINES)
+    return OutputFolder(spark, out_dir).save("institutions.json", listed.orderBy("position"))
 
 
 def normalized_name_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,40 +7,41 @@ from prospectra import layout
 from prospectra.functions.urls import form_value
 from prospectra.operators import captures, discovery, harvest, link_lists
 from prospectra.operators.ranking import top_per_key
+from prospectra.plans import inputs
 from prospectra.schemas import LINK_FIELDS, RUN
 from prospectra.session import checkpoint, run_together
-from prospectra.sources import data_files, exports
-from prospectra.sources.outputs import JSON_LINES, OutputFolder, run_id_or_now
+from prospectra.sources import exports
+from prospectra.sources.outputs import OutputFolder, run_id_or_now
 from prospectra.sources.tables import read_table
 
 
 def select_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every option of every select on each site's home page, placeholders and repeats included."""
-    return harvest.form_options(_search_forms(spark, data_dir)).drop("action")
+    return harvest.form_options(inputs.search_forms(spark, data_dir)).drop("action")
 
 
 def track_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the tracks that each site's search form offers, in page order, without placeholders or repeats."""
-    return harvest.form_tracks(_search_forms(spark, data_dir)).drop("action")
+    return harvest.form_tracks(inputs.search_forms(spark, data_dir)).drop("action")
 
 
 def link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every programme link from the search results: popup anchors, coded table cells and direct anchors."""
-    pages = _search_results(spark, data_dir).select("response_id", "candidates")
+    pages = inputs.search_results(spark, data_dir).select("response_id", "candidates")
     return harvest.link_rows(pages, "candidates").drop("candidates").distinct()
 
 
 def harvest_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one link per programme code on each search result, preferring popup, then cell, then direct links."""
     track = form_value("params", layout.TRACK_FIELD).alias("bac_value")
-    pages = _search_results(spark, data_dir).select("response_id", "site", track, "candidates")
+    pages = inputs.search_results(spark, data_dir).select("response_id", "site", track, "candidates")
     links = harvest.link_rows(pages, harvest.first_per_code()).drop("candidates").distinct()
     return links.select("response_id", "ramz_code", "position", "site", "bac_value", "found_by", "ramz_id", "url")
 
 
 def endpoint_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each track's links from the first search endpoint that yields any, trying GET before POST."""
-    return harvest.form_links(harvest.form_tracks(_search_forms(spark, data_dir)), _search_results(spark, data_dir))
+    return inputs.form_links(spark, data_dir)
 
 
 def candidate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,18 +58,18 @@ def discover_links_by_pattern(
     Writes ``links_per_track`` and, if anything was found, the snapshot ``pattern_discovered_ramz_<run_id>.json``.
     """
     folder, snapshot = OutputFolder(spark, out_dir), f"pattern_discovered_ramz_{run_id_or_now(run_id)}.json"
-    links = checkpoint(_pattern_links(spark, data_dir))
+    links = checkpoint(inputs.pattern_links(spark, data_dir))
     run_together(
         spark,
         lambda: folder.save("links_per_track", link_lists.links_per_track(links, ("site",))),
-        lambda: None if links.isEmpty() else folder.save(snapshot, links, JSON_LINES),
+        lambda: None if links.isEmpty() else folder.save(snapshot, links),
     )
     return links
 
 
 def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per site how many links the form, the patterns and the saved snapshot offer, and which of them is used."""
-    return link_lists.source_choices(_offered_links(spark, data_dir))
+    return link_lists.source_choices(inputs.offered_links(spark, data_dir))
 
 
 def collect_links(
@@ -81,7 +82,7 @@ def collect_links(
     """
     folder = OutputFolder(spark, out_dir)
     snapshot = exports.collected_links_table(folder, run_id_or_now(run_id))
-    links = snapshot.create(lambda: link_lists.chosen_links(checkpoint(_offered_links(spark, data_dir))))
+    links = snapshot.create(lambda: inputs.chosen_links(spark, data_dir))
     responses, files = (read_table(spark, data_dir, name).select("site") for name in ("responses", "data_files"))
     folder.save_all(
         links_per_track=link_lists.links_per_track(links, ("site",)),
@@ -146,26 +147,7 @@ def link_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_link_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save every link list without repeats in the JSON table ``link_snapshots``, and return what that table holds."""
+    """Save every link list without repeats in ``link_snapshots.json``, and return what that table holds."""
     snapshots = exports.link_snapshot_table(OutputFolder(spark, out_dir))
     snapshots.append(link_lists.numbered_links(dedup_keep_first(spark, data_dir)))
     return snapshots.read()
-
-
-def _search_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return harvest.search_forms(read_table(spark, data_dir, "responses"))
-
-
-def _search_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return harvest.search_results(read_table(spark, data_dir, "responses", spread=True))
-
-
-def _pattern_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    hits = discovery.answered_ids(read_table(spark, data_dir, "responses"))
-    return discovery.pattern_links(hits, read_table(spark, data_dir, "bac_tracks"))
-
-
-def _offered_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    snapshots = data_files.link_snapshots(read_table(spark, data_dir, "data_files"), newest_only=True)
-    saved = data_files.snapshot_links(snapshots).where("position > 0")
-    return link_lists.offered_links(endpoint_fallback(spark, data_dir), _pattern_links(spark, data_dir), saved)

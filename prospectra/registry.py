@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from prospectra.plans import (
     catalogue,
+    crawl,
     enrichment,
     fetching,
     institutions,
@@ -27,6 +28,7 @@ Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
     scrape,
+    crawl,
     links,
     fetching,
     parsing,
@@ -48,6 +50,9 @@ JOBS: dict[str, Job] = {
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# The jobs that send requests to live sites.
+NETWORK_JOBS = ("fetch_live_pages", "crawl_sites")
+
 _SQL_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 

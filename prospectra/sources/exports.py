@@ -7,14 +7,14 @@ from pyspark.sql.types import MapType
 from prospectra.operators.joins import skew_join
 from prospectra.schemas import LINK_FIELDS, RUN
 from prospectra.session import run_together
-from prospectra.sources.outputs import CSV, JSON_LINES, OutputFolder, StoredTable
+from prospectra.sources.outputs import OutputFolder, StoredTable
 
 _LINK_COLUMNS = ", ".join(f"{name} string" for name in LINK_FIELDS)
 
 
 def export_json(rows: DataFrame, folder: OutputFolder, name: str) -> DataFrame:
     """Write JSON lines, null fields included, unless that export is already there. Returns what reads back."""
-    return folder.table(name, JSON_LINES, schema=rows.schema).create(lambda: rows)
+    return folder.table(f"{name}.json", schema=rows.schema).create(lambda: rows)
 
 
 def export_csv(rows: DataFrame, folder: OutputFolder, name: str) -> DataFrame:
@@ -26,7 +26,7 @@ def export_csv(rows: DataFrame, folder: OutputFolder, name: str) -> DataFrame:
         return rows
     maps = {field.name: field.dataType for field in rows.schema if isinstance(field.dataType, MapType)}
     flat = rows.withColumns({column: F.to_json(column) for column in maps})
-    stored = folder.table(name, CSV, schema=flat.schema).create(lambda: flat)
+    stored = folder.table(f"{name}.csv", schema=flat.schema).create(lambda: flat)
     return stored.withColumns({column: F.from_json(column, map_type) for column, map_type in maps.items()})
 
 
@@ -34,15 +34,15 @@ def export_both(rows: DataFrame, folder: OutputFolder, prefix: str, run_id: str)
     """Write ``<prefix>_<run_id>.json`` and ``<prefix>_<run_id>.csv``, and return what each reads back."""
     return run_together(
         folder.spark,
-        lambda: export_json(rows, folder, f"{prefix}_{run_id}.json"),
-        lambda: export_csv(rows, folder, f"{prefix}_{run_id}.csv"),
+        lambda: export_json(rows, folder, f"{prefix}_{run_id}"),
+        lambda: export_csv(rows, folder, f"{prefix}_{run_id}"),
     )
 
 
 def collected_links_table(folder: OutputFolder, run_id: str) -> StoredTable:
     """The JSON snapshot of the links that one run collected."""
     schema = f"site string, position long, source string, {_LINK_COLUMNS}"
-    return folder.table(f"collected_ramz_links_{run_id}.json", JSON_LINES, schema=schema)
+    return folder.table(f"collected_ramz_links_{run_id}.json", schema=schema)
 
 
 def link_snapshot_table(folder: OutputFolder) -> StoredTable:
@@ -51,7 +51,7 @@ def link_snapshot_table(folder: OutputFolder) -> StoredTable:
     Lists are told apart by their columns rather than by a folder each, which would make millions of tiny files.
     """
     schema = f"site string, run_id string, position long, link_id long, {_LINK_COLUMNS}"
-    return folder.table("link_snapshots", JSON_LINES, schema=schema, merge=_last_written_lists)
+    return folder.table("link_snapshots.json", schema=schema, merge=_last_written_lists)
 
 
 def _last_written_lists(links: DataFrame) -> DataFrame:

@@ -114,11 +114,17 @@ class StoredTable:
                 return self._load([name]).drop("commit")
         number = max((int(parts["number"]) for parts in earlier.values()), default=0) + 1
         name = f"commit={number:09d}-{kind}" + ("" if batch_id is None else f"-batch{batch_id}")
-        writer = rows.write.format(self.file_format.name).options(**self.file_format.options)
-        writer.save(f"{self.path}/{name}", partitionBy=self.partition_by)
-        files.touch(self.spark, f"{self.path}/{name}/_SUCCESS")
+        self._write(rows, f"{self.path}/{name}")
         return self._load([name]).drop("commit")
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.save(folder, self.file_format.name, partitionBy=self.partition_by, **self.file_format.options)
+        if self.partition_by and not any("=" in name for name in files.list_names(self.spark, folder)):
+            # Without rows a partitioned write leaves no file, and so no schema for a later reader.
+            empty_part = f"{folder}/{self.partition_by}=none"
+            rows.drop(self.partition_by).limit(0).write.save(empty_part, self.file_format.name)
+        files.touch(self.spark, f"{folder}/_SUCCESS")
+
     def _load(self, commits: list[str]) -> DataFrame:
         reader = self.spark.read.format(self.file_format.name).options(basePath=self.path, **self.file_format.options)
         return reader.load([f"{self.path}/{name}" for name in commits], schema=self.schema)
@@ -151,16 +157,20 @@ class OutputFolder:
         """A folder inside this one."""
         return OutputFolder(self.spark, f"{self.path}/{name}")
 
-    def table(self, name: str, file_format: FileFormat = PARQUET, **settings) -> StoredTable:
-        """The table of that name; ``settings`` are further fields of :class:`StoredTable`."""
+    def table(self, name: str, **settings) -> StoredTable:
+        """The table of that name, which is Parquet unless the name ends in ``.json`` or ``.csv``.
+
+        ``settings`` are further fields of :class:`StoredTable`.
+        """
+        file_format = JSON_LINES if name.endswith(".json") else CSV if name.endswith(".csv") else PARQUET
         return StoredTable(self.spark, f"{self.path}/{name}", file_format, **settings)
 
-    def save(self, name: str, rows: DataFrame, file_format: FileFormat = PARQUET) -> DataFrame:
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the content of the named table, and return them as stored."""
-        return self.table(name, file_format).replace(rows)
+        return self.table(name).replace(rows)
 
     def save_all(self, **tables: DataFrame) -> list[DataFrame]:
-        """Save several Parquet tables side by side."""
+        """Save several tables side by side."""
         return run_together(self.spark, *(partial(self.save, name, rows) for name, rows in tables.items()))
 
 

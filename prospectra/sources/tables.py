@@ -1,5 +1,7 @@
 """The input tables. Each is ``<name>.parquet`` in the data folder, either one file or a folder of files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from prospectra.schemas import TABLES
@@ -27,6 +29,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     return table
 
 
+def ensure_table(spark: SparkSession, data_dir: str, name: str, rows: Sequence[tuple] = ()) -> None:
+    """Create an input table with these few rows, unless it exists."""
+    spark.createDataFrame(list(rows), TABLES[name]).write.parquet(f"{data_dir}/{name}.parquet", "ignore")
+
+
+def append_to_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Add rows to an input table that is a folder."""
+    rows.select(TABLES[name].names).write.parquet(f"{data_dir}/{name}.parquet", "append")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream in which each of its files arrives once."""
     batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE

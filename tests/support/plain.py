@@ -6,6 +6,7 @@ import json
 import re
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import product
 from statistics import fmean
 
 from prospectra import layout
@@ -272,6 +273,41 @@ def collect_links(data):
         yield from numbered(pick(it, "site", *LINK_FIELDS) | {"source": source} for it in offers[source])
 
 
+@version
+def pending_requests(data):
+    def is_captured(request):
+        return request[1:] in captures(data)
+
+    def first_missing(requests, has_succeeded):
+        stop = next((it for it in requests if not is_captured(it) or has_succeeded(current(data, *it[1:]))), None)
+        return {stop} if stop else set()
+
+    def searches(site, params):
+        action = next((form.get("action") for form in home(data, site).all("form")), None)
+        for url in (resolve(f"https://{site}", path) for path in (action, *layout.SEARCH_PATHS) if path):
+            yield site, url, "GET", params
+            if current(data, url, "GET", params)["status"] not in (None, 200):
+                yield site, url, "POST", params
+
+    wanted, fruitful = defaultdict(set), grouped(harvest_links(data), "response_id")
+    for site in sites(data) | {file["site"] for file in table_rows(data, "data_files")}:
+        wanted["home"].add((site, f"https://{site}/index.php", "GET", None))
+        for track, code in product(table_rows(data, "bac_tracks"), layout.KNOWN_CODES):
+            urls = (detail_url(prefix + code, site) for prefix in (track["prefix"], "", track["bac_value"]))
+            wanted["probe"] |= first_missing(
+                ((site, url, "HEAD", None) for url in urls), lambda it: it["status"] == 200
+            )
+    for track in track_options(data):
+        tries = searches(track["site"], layout.SEARCH_PARAMS % track["bac_value"])
+        wanted["search"] |= first_missing(tries, lambda it: it["response_id"] in fruitful)
+    wanted["detail"] = {
+        (it["site"], it["url"], "GET", None) for it in collect_links(data) if "://" in (it["url"] or "")
+    }
+    for purpose, requests in wanted.items():
+        missing = (request for request in requests if not is_captured(request))
+        yield from (dict(zip(("site", "url", "method", "params"), request), purpose=purpose) for request in missing)
+
+
 @version
 def expand_until_stable(data):
     found = {}

@@ -11,10 +11,10 @@ import pytest
 
 from prospectra.operators import live_fetch
 from prospectra.operators.live_fetch import Politeness
-from prospectra.plans import fetching
+from prospectra.plans import crawl, scrape
 from tests.support import plain
 from tests.support.compare import rows_of, tuples_of
-from tests.support.tables import SITE, frame, link, write_tables
+from tests.support.tables import SITE, detail_page, detail_url, frame, link, write_tables
 
 
 def test_a_lane_sends_one_request_at_a_time_with_a_pause_between(spark, with_settings):
@@ -44,7 +44,7 @@ def test_a_rerun_asks_only_for_what_failed_for_the_time_being(spark, tmp_path):
     data = write_tables(tmp_path, ramz_links=[link(at, url=url) for at, url in enumerate(urls)])
 
     def fetch(transport):
-        return fetching.fetch_live_pages(
+        return crawl.fetch_live_pages(
             spark, data, tmp_path / "out", politeness=Politeness(delay_seconds=0), transport=transport
         )
 
@@ -54,9 +54,30 @@ def test_a_rerun_asks_only_for_what_failed_for_the_time_being(spark, tmp_path):
     assert tuples_of(retried, "url") == [(url,) for url in urls[3:6]]
 
 
+def test_a_crawl_from_nothing_captures_just_what_the_scrape_needs(spark, tmp_path):
+    pages = {
+        (f"https://{SITE}/index.php", "GET"): "<form action=find.php><select><option value=1>Arts",
+        (f"https://{SITE}/find.php", "POST"): "<a href='/ar/dynamique/filiere.php?id=120001'>",
+        (detail_url("120001"), "GET"): detail_page(university="Found by form"),
+        (detail_url("210101", "b.example.org"), "HEAD"): None,
+        (detail_url("210101", "b.example.org"), "GET"): detail_page(university="Found by probe"),
+    }
+
+    def web(url, method, *_):
+        return (200, pages[url, method]) if (url, method) in pages else (404, None)
+
+    data, hasty = tmp_path / "data", Politeness(delay_seconds=0)
+    counts = crawl.crawl_sites(spark, data, sites=[SITE, "b.example.org"], politeness=hasty, transport=web)
+    assert dict(tuples_of(counts.groupBy("method").sum("count"))) == {"GET": 5, "POST": 1, "HEAD": 2 * 30 * (9 + 1)}
+    assert tuples_of(scrape.scrape_to_catalogue(spark, data), "source", "bac_type", "university") == [
+        ("form", "Arts", "Found by form"),
+        ("pattern", "رياضيات", "Found by probe"),
+    ]
+
+
 def test_the_schedule_counts_each_url_once(spark, tmp_path):
     links = [link(it, str(it % 300)) for it in range(600)] + [link(600, site="b.example.org"), link(601, url=None)]
-    large, small = tuples_of(fetching.fetch_schedule(spark, write_tables(tmp_path, ramz_links=links)))
+    large, small = tuples_of(crawl.fetch_schedule(spark, write_tables(tmp_path, ramz_links=links)))
     assert large[:3] == (SITE, 300, 15) and 20 <= large[3] <= 40
     assert small == ("b.example.org", 1, 1, 1.0)
 

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow as pa
 import pytest
 
-from prospectra.registry import JOBS, result_sql
+from prospectra.registry import JOBS, NETWORK_JOBS, result_sql
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import run_sql
@@ -51,7 +51,7 @@ def test_job_equals_its_brute_force_version(results, folders, name, tables):
 
 
 @pytest.mark.parametrize("tables", ["empty"])
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in NETWORK_JOBS])
 def test_job_invents_no_rows(results, name, tables):
     rows_about_nothing = {"dataset_cardinalities": 1, "capacity_totals": 1, "column_profile": 20}
     assert results[name, tables].result().num_rows == rows_about_nothing.get(name, 0)

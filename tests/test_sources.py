@@ -124,6 +124,12 @@ def test_a_replayed_batch_and_a_finished_stage_are_not_written_again(spark, tmp_
     assert tuples_of(table.create(lambda: pytest.fail("built again"))) == [(0,), (1,)]
 
 
+def test_an_empty_partitioned_table_can_be_read_later(spark, tmp_path):
+    folder = OutputFolder(spark, tmp_path)
+    folder.table("parts", partition_by="kind").replace(spark.range(0).selectExpr("id", "'a' AS kind"))
+    assert folder.table("parts").read().dtypes == [("id", "bigint"), ("kind", "string")]
+
+
 def test_upserts_are_compacted_without_changing_the_table(spark, tmp_path):
     table = OutputFolder(spark, tmp_path).table("latest", merge=lambda rows: last_per_key(rows, ["key"], ["commit"]))
     for step in range(10):
