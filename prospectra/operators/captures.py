@@ -9,6 +9,7 @@ from prospectra.functions.times import utc_day
 from prospectra.functions.urls import split_site_url, storage_key
 from prospectra.operators.joins import with_group_totals
 from prospectra.operators.ranking import last_per_key
+from prospectra.session import checkpoint
 
 REQUEST = ("url", "method", "params")
 CAPTURE_ORDER = ("fetched_at", "response_id")
@@ -53,7 +54,7 @@ def site_pages(responses: DataFrame, paths: Sequence[str]) -> DataFrame:
 
 def storage_keys(responses: DataFrame) -> DataFrame:
     """The file name of every URL that delivered a page, and how many such URLs share it."""
-    urls = served_pages(responses).select("url").distinct().withColumn("storage_key", storage_key("url"))
+    urls = checkpoint(served_pages(responses).select("url").distinct()).withColumn("storage_key", storage_key("url"))
     counted = with_group_totals(urls, ["storage_key"], F.count("*").alias("n_urls"))
     return counted.selectExpr("url", "storage_key", "n_urls", "n_urls > 1 AS collides")
 

@@ -1,51 +1,89 @@
 """An exact join on edit distance that never compares all pairs.
 
-A text is cut into equal segments. Two edits touch at most two of them, so everything outside some pair of
-segments reappears in the other text: the part before at its start, the part after at its end, and the part
-between moved by at most one character. Texts meet on hashes of those three parts, which cover three quarters of
-them, and only then is their distance computed.
+A text is cut into equal segments. Two edits touch at most two of them, so everything outside some pair of segments
+reappears in the other text: the part before at its start, the part after at its end, and the part between moved by at
+most one character. Texts meet in buckets named by those three parts, and only then is their distance computed.
+
+Many names can share three quarters of their text. Such a crowded bucket is split again in the same way, by the two
+segments that it left out.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prospectra.session import spread
+from prospectra.operators.joins import skew_join
+from prospectra.session import checkpoint, spread
 
 MAX_DISTANCE = 2
+
 _SEGMENTS = 8
 
 
-def near_texts(left: DataFrame, right: DataFrame, keys: Sequence[str], left_text: str, right_text: str) -> DataFrame:
-    """All distinct pairs of texts with equal ``keys`` and a Levenshtein ``distance`` of at most two."""
-    probes = _signatures(left, keys, left_text, growths=(-1, 0, 1))
-    index = _signatures(right, keys, right_text, growths=(0,))
-    # Spark's size estimates do not see that both sides were multiplied, so it must not broadcast on them.
-    candidates = probes.join(index.hint("merge"), ["signature", *keys])
-    pairs = candidates.select(*keys, left_text, right_text).distinct()
+def near_texts(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_text: str, right_text: str, crowd: int = 200
+) -> DataFrame:
+    """All distinct pairs of texts with equal ``keys`` and a Levenshtein ``distance`` of at most two.
+
+    A bucket is split again if it holds more than ``crowd`` right texts.
+    """
+
+    def one_bucket_per_key(rows: DataFrame, text: str) -> DataFrame:
+        return rows.select(*keys, text).distinct().withColumns({"bucket": F.xxhash64(*keys), "rest": F.col(text)})
+
+    meetings = (
+        # Spark's size estimates do not see that both sides were multiplied, so it must not broadcast on them.
+        probes.join(index.hint("merge"), ["bucket", *keys]).select(*keys, left_text, right_text)
+        for probes, index in _buckets(one_bucket_per_key(left, left_text), one_bucket_per_key(right, right_text), crowd)
+    )
+    pairs = reduce(DataFrame.union, meetings).distinct()
     return pairs.withColumn("distance", F.levenshtein(left_text, right_text, MAX_DISTANCE)).where("distance >= 0")
 
 
-def _signatures(rows: DataFrame, keys: Sequence[str], text: str, growths: Sequence[int]) -> DataFrame:
-    """One row per guess of which two segments of an original were edited into this text, and how each grew."""
+def _buckets(probes: DataFrame, index: DataFrame, crowd: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Both sides at each depth of splitting, with the index reduced to the buckets that need no more of it."""
+    while True:
+        probes, index = _split(probes, growths=(-1, 0, 1)), checkpoint(_split(index, growths=(0,)))
+        # Texts that are down to their last two characters are close enough that no split could part them.
+        sizes = index.where(f"length(rest) > {MAX_DISTANCE}").groupBy("bucket").count()
+        crowded = sizes.where(f"count > {crowd}")
+        if crowded.isEmpty():
+            yield probes, index
+            return
+        yield probes, skew_join(index, crowded, ["bucket"], "left_anti")
+        probes, index = (skew_join(side, crowded, ["bucket"], "left_semi").distinct() for side in (probes, index))
+
+
+def _split(rows: DataFrame, growths: Sequence[int]) -> DataFrame:
+    """One row per guess of which two segments of an original were edited into ``rest``, and how each of them grew.
+
+    What lies outside the two refines ``bucket``, and they become the new ``rest``.
+    """
     guesses = ", ".join(
         f"struct({first}, {second}, {first_growth}, {second_growth})"
         for first, second in combinations(range(_SEGMENTS), 2)
         for first_growth, second_growth in product(growths, growths)
     )
-
-    def start(segment: str) -> str:
-        return f"CAST(size * ({segment}) DIV {_SEGMENTS} AS INT)"
-
-    before = f"left(`{text}`, {start('first')})"
-    between = f"substr(`{text}`, {start('first + 1')} + first_growth + 1, {start('second')} - {start('first + 1')})"
-    after = f"right(`{text}`, size - {start('second + 1')})"
+    cuts = {
+        "first_start": f"size * first DIV {_SEGMENTS}",
+        "first_end": f"size * (first + 1) DIV {_SEGMENTS} + first_growth",
+        "second_start": f"size * second DIV {_SEGMENTS} + first_growth",
+        "second_end": f"size * (second + 1) DIV {_SEGMENTS} + first_growth + second_growth",
+    }
+    before, first, between, second, after = (
+        F.expr(f"substr(rest, int({start}) + 1, int({end} - {start}))")
+        for start, end in zip(["0", *cuts], [*cuts, "length(rest)"])
+    )
     return (
-        spread(rows.select(*keys, text).distinct())
+        spread(rows)
         .selectExpr("*", f"inline(array({guesses})) AS (first, second, first_growth, second_growth)")
-        .selectExpr("*", f"length(`{text}`) - first_growth - second_growth AS size")
-        .where("size >= 0")
-        .select(*keys, text, F.expr(f"xxhash64(size, first, second, {before}, {between}, {after}) AS signature"))
+        .selectExpr("*", "length(rest) - first_growth - second_growth AS size")
+        .selectExpr("*", *(f"{cut} AS {name}" for name, cut in cuts.items()))
+        .where("size >= 0 AND first_end >= first_start AND second_end >= second_start")
+        .withColumn("bucket", F.xxhash64("bucket", "size", "first", "second", before, between, after))
+        .withColumn("rest", F.concat(first, second))
+        .select(rows.columns)
     )

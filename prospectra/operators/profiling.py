@@ -111,6 +111,7 @@ def histogram(rows: DataFrame, field: str = CUTOFF_FIELD, bins: int = 20) -> Dat
     values = counts.selectExpr(
         "count", f"struct(CAST(text AS DOUBLE) AS rough, try_cast(text AS {_WIDE_DECIMAL}) AS exact) AS value"
     )
+    # The filter drops nothing. It keeps the counts in this branch too, so that both share one shuffle.
     span = values.where("count > 0").selectExpr("struct(min(value) AS low, max(value) AS high)").scalar()
     offset = f"""CASE WHEN low = high THEN {bins // 2} ELSE coalesce(
         ((value.exact - low.exact) * {bins}BD) DIV nullif(high.exact - low.exact, 0),

@@ -80,15 +80,17 @@ def test_a_shortcut_through_other_blocks_corrects_a_long_chain(spark):
     assert dict(tuples_of(depths)) == expected
 
 
-def test_near_texts_finds_every_pair_within_two_edits(spark, chance):
+@pytest.mark.parametrize("crowd", [2, 200])
+def test_near_texts_finds_every_pair_within_two_edits(spark, chance, crowd):
     def edit(text):
         at = chance.randrange(len(text) + 1)
         return text[:at] + chance.choice(["", "a", "🎓"]) + text[at + chance.randrange(2) :]
 
     rights = {"".join(chance.choices("ab🎓", k=chance.choice([0, 1, 2, 3, 7, 8, 9, 17, 30]))) for _ in range(60)}
+    rights |= {"higher institute of " + "".join(chance.choices("abc", k=4)) for _ in range(20)}
     lefts = {edit(edit(text)) for text in sorted(rights) * 6} | {edit(edit(edit(text))) for text in sorted(rights)}
     left, right = (spark.createDataFrame([(1, it) for it in side], "key int, text string") for side in (lefts, rights))
-    found = fuzzy.near_texts(left, right.toDF("key", "other"), ["key"], "text", "other")
+    found = fuzzy.near_texts(left, right.toDF("key", "other"), ["key"], "text", "other", crowd)
     distances = ((one, other, plain.edit_distance(one, other)) for one, other in product(lefts, rights))
     assert tuples_of(found, "text", "other", "distance") == sorted(pair for pair in distances if pair[2] <= 2)
 
