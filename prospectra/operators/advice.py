@@ -5,7 +5,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prospectra.functions.expressions import first_label
 from prospectra.functions.scores import CUTOFF_FIELD, exact_score
 from prospectra.functions.text import UNKNOWN, if_stated, is_stated
 from prospectra.operators.enrichment import (
@@ -32,14 +31,23 @@ MIN_PEERS = 5
 
 
 class Factor(NamedTuple):
-    """A figure that programmes are compared by. It ranks one step above ``importance`` where it stands out."""
+    """A figure that programmes with the same ``unit`` are compared by. Its importance rises where it stands out."""
 
     name: str
-    figure: Column
+    figure: str
     wording: str
     importance: str
     higher_is_better: bool = True
-    unit_columns: tuple[str, ...] = ()
+    unit: str | None = None
+
+
+FACTORS = (
+    Factor("Employment rate", "employment_rate", "%.0f%% of graduates find work within a year", "High"),
+    Factor("Starting salary", "starting_salary", "Graduates start on %.0f", "High", unit="currency"),
+    Factor("Industry connections", "partner_companies", "%.0f companies are partners", "Medium"),
+    Factor("Ease of admission", "mean_cutoff", "The cutoff is %.0f points", "Medium", higher_is_better=False),
+    Factor("Cost of living", "cost_of_living", "The city's cost index is %.0f", "Low", higher_is_better=False),
+)
 
 
 def programme_traits(records: DataFrame) -> DataFrame:
@@ -53,52 +61,48 @@ def programme_traits(records: DataFrame) -> DataFrame:
 
 def pros_and_cons(records: DataFrame, enrichments: DataFrame) -> DataFrame:
     """Where each programme is notably better or worse than the rest of its training field, and how much it matters."""
-    factors = [
-        Factor("Employment rate", plausible_employment_rate(), "%.0f%% of graduates find work within a year", "High"),
-        Factor(
-            "Starting salary",
-            positive_salary("starting_salary_average"),
-            "Graduates start on %.0f",
-            "High",
-            unit_columns=(f"{SALARIES}.currency",),
-        ),
-        Factor("Industry connections", F.col(f"{TRAINING}.partner_companies"), "%.0f companies are partners", "Medium"),
-        Factor("Ease of admission", F.col("mean_cutoff"), "The last student admitted scored %.0f", "Medium", False),
-        Factor("Cost of living", F.col(f"{CITY}.cost_of_living_index"), "The city's cost index is %.0f", "Low", False),
-    ]
-    figures = (
-        F.struct(it.figure.cast("double").alias("value"), F.concat_ws("", *it.unit_columns).alias("unit"))
-        for it in factors
-    )
     current = current_documents(enrichments, RATE, f"{SALARIES}.*", f"{TRAINING}.*", f"{CITY}.*")
     programmes = programme_traits(records).join(current, list(PROGRAMME), "left").fillna({"training_field": UNKNOWN})
-    stated = programmes.select(*PROGRAMME, "training_field", F.posexplode(F.array(*figures)).alias("index", "figure"))
+    figures = {
+        "employment_rate": plausible_employment_rate(),
+        "starting_salary": positive_salary("starting_salary_average"),
+        "partner_companies": F.col(f"{TRAINING}.partner_companies"),
+        "cost_of_living": F.col(f"{CITY}.cost_of_living_index"),
+        "currency": F.col(f"{SALARIES}.currency"),
+    }
+    figured = checkpoint(programmes.withColumns(figures).select(*PROGRAMME, "training_field", "mean_cutoff", *figures))
+    stated = figured.select(*PROGRAMME, "training_field", F.inline(F.array(*map(_factor_row, FACTORS))))
     compared = with_group_totals(
-        checkpoint(stated.select(*PROGRAMME, "training_field", "index", "figure.*").where("value IS NOT NULL")),
-        ["training_field", "index", "unit"],
+        stated.where("value IS NOT NULL"),
+        ["training_field", "factor", "unit"],
         F.count("*").alias("n_peers"),
         F.avg("value").alias("peer_mean"),
         F.stddev_pop("value").alias("peer_spread"),
     )
-    notable = compared.withColumn("deviation", F.expr("try_divide(value - peer_mean, peer_spread)")).where(
-        f"n_peers >= {MIN_PEERS} AND abs(deviation) >= {NOTABLE}"
+    return (
+        compared.selectExpr("*", "try_divide(value - peer_mean, peer_spread) AS deviation")
+        .where(f"n_peers >= {MIN_PEERS} AND abs(deviation) >= {NOTABLE}")
+        .selectExpr(
+            *PROGRAMME,
+            "factor",
+            "IF((deviation > 0) = higher_is_better, 'advantage', 'disadvantage') AS kind",
+            f"IF(abs(deviation) >= {OUTSTANDING}, if_outstanding, if_notable) AS importance",
+            "printf(wording || ', against %.0f across the field.', value, peer_mean) AS description",
+            "value",
+            "peer_mean",
+        )
     )
 
-    def factor_property(values: list) -> Column:
-        return F.lit(values)[F.col("index")]
-
-    is_better = (F.col("deviation") > 0) == factor_property([it.higher_is_better for it in factors])
-    stands_out = F.abs("deviation") >= OUTSTANDING
-    level = factor_property([IMPORTANCE.index(it.importance) for it in factors]) + stands_out.cast("int")
-    wording = factor_property([f"{it.wording}, against %.0f across the field." for it in factors])
-    return notable.select(
-        *PROGRAMME,
-        factor_property([it.name for it in factors]).alias("factor"),
-        first_label([("advantage", is_better)], "disadvantage").alias("kind"),
-        F.lit(list(IMPORTANCE))[level].alias("importance"),
-        F.printf(wording, "value", "peer_mean").alias("description"),
-        "value",
-        "peer_mean",
+
+def _factor_row(factor: Factor) -> Column:
+    return F.struct(
+        F.lit(factor.name).alias("factor"),
+        F.col(factor.figure).cast("double").alias("value"),
+        F.concat_ws("", factor.unit or F.lit("")).alias("unit"),
+        F.lit(factor.wording).alias("wording"),
+        F.lit(factor.higher_is_better).alias("higher_is_better"),
+        F.lit(factor.importance).alias("if_notable"),
+        F.lit(IMPORTANCE[IMPORTANCE.index(factor.importance) + 1]).alias("if_outstanding"),
     )
 
 
@@ -106,25 +110,10 @@ def career_paths(choices: DataFrame, offerings: DataFrame, enrichments: DataFram
     """For each student, the choice with the best expected first salary and the jobs that it leads to.
 
     The expected salary is that of the best-paid entry-level job times the programme's employment rate, or times
-    the mean rate where it states none. A student whose choices name no job keeps their first choice, without a path.
+    the mean rate where it states none. A student whose choices name no such job keeps their first choice.
     """
-    ladders = current_documents(enrichments, RATE, "career_paths.*").select(
-        *PROGRAMME,
-        plausible_employment_rate().alias("rate"),
-        _best_paid(ENTRY_POSITIONS).alias("entry"),
-        _best_paid("career_paths.mid_level_positions").alias("mid"),
-        _best_paid("career_paths.senior_positions").alias("senior"),
-    )
-    ladders = checkpoint(ladders)
-    rate = F.coalesce("rate", ladders.agg(F.avg("rate")).scalar(), F.lit(100.0))
-    ladders = ladders.withColumns(
-        {
-            "expected_salary": F.col("entry.average_salary") * rate / 100,
-            "skills": F.array_join(F.sort_array(position_skills(F.col("entry"))), ", "),
-        }
-    )
     named = offerings.select("record_id", *PROGRAMME, if_stated("specialization").alias("specialization"))
-    options = skew_join(choices, skew_join(named, ladders, PROGRAMME), ["record_id"])
+    options = skew_join(choices, skew_join(named, _prospects(enrichments), PROGRAMME), ["record_id"])
     best = first_per_key(options, ["student_id"], [F.desc_nulls_last("expected_salary"), "position"])
     jobs = (
         f"{stage}.{member} AS {stage}_{name}"
@@ -134,6 +123,22 @@ def career_paths(choices: DataFrame, offerings: DataFrame, enrichments: DataFram
     return best.selectExpr("student_id", "record_id", "specialization", "cutoff", "expected_salary", *jobs, "skills")
 
 
+def _prospects(enrichments: DataFrame) -> DataFrame:
+    """Each programme's best-paid job at every stage, the skills for the first, and the salary to expect from it."""
+    jobs = checkpoint(
+        current_documents(enrichments, RATE, "career_paths.*").select(
+            *PROGRAMME,
+            plausible_employment_rate().alias("rate"),
+            _best_paid(ENTRY_POSITIONS).alias("entry"),
+            _best_paid("career_paths.mid_level_positions").alias("mid"),
+            _best_paid("career_paths.senior_positions").alias("senior"),
+        )
+    )
+    rate = F.coalesce("rate", jobs.agg(F.avg("rate")).scalar(), F.lit(100.0))
+    skills = F.array_join(F.sort_array(position_skills(F.col("entry"))), ", ")
+    return jobs.withColumns({"expected_salary": F.col("entry.average_salary") * rate / 100, "skills": skills})
+
+
 def _best_paid(positions: str) -> Column:
     paid = F.filter(positions, lambda job: is_stated(job["job_title"]) & (job["average_salary"] > 0))
     return F.array_max(F.transform(paid, lambda job: F.struct(job["average_salary"], job.alias("job"))))["job"]

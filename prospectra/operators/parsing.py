@@ -1,4 +1,4 @@
-"""From detail pages to records. Every step stays within one row, so none shuffles and all work on streams."""
+"""From detail pages to records. A page is parsed within its row, which needs no shuffle and works on streams."""
 
 import re
 from collections.abc import Mapping
@@ -74,6 +74,7 @@ def with_page_fields(pages: DataFrame, html: str, labels: Mapping[str, str] = la
     def last_piece(field: str) -> Column:
         return F.get(F.array_remove(F.transform("_contacts", lambda cell: contact_piece(cell, field)), ""), 0)
 
+    # The rows are reversed below, so that the first match is a field's last value.
     filled = F.filter(_label_rows(F.col("_page.tables")), lambda row: row["value"] != "")
     values = {field: last_value(field) for field in labels} | {field: last_piece(field) for field in _CONTACT_PATTERNS}
     has_page = F.isnotnull(html)

@@ -104,42 +104,41 @@ def numeric_rows(rows: DataFrame, field: str, into: str) -> DataFrame:
 def histogram(rows: DataFrame, field: str = CUTOFF_FIELD, bins: int = 20) -> DataFrame:
     """Counts of the field's numbers in equal bins from least to greatest. The last bin includes its upper edge.
 
-    Edges are compared in exact decimals, and in doubles only if a number has more than 18 digits before its point.
+    If all numbers are equal, the bins reach half a point to either side of them.
     """
-    # A few distinct values stand for many rows, so the table is read once and the rest works on their counts.
-    counts = rows.groupBy(number_text(field).alias("text")).count().where("text IS NOT NULL")
-    values = counts.selectExpr(
-        "count", f"struct(CAST(text AS DOUBLE) AS rough, try_cast(text AS {_WIDE_DECIMAL}) AS exact) AS value"
-    )
-    # The filter drops nothing. It keeps the counts in this branch too, so that both share one shuffle.
-    span = values.where("count > 0").selectExpr("struct(min(value) AS low, max(value) AS high)").scalar()
-    offset = f"""CASE WHEN low = high THEN {bins // 2} ELSE coalesce(
-        ((value.exact - low.exact) * {bins}BD) DIV nullif(high.exact - low.exact, 0),
-        floor(try_divide(value.rough - low.rough, high.rough - low.rough) * {bins})) END"""
-    filled = (
-        values.withColumn("span", span)
-        .select("count", "value", "span.*")
-        .groupBy("low", "high", F.expr(f"CAST(least({offset} + 1, {bins}) AS INT) AS bin"))
-        .agg(F.sum("count").alias("n"))
+    counts = F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("counts")
+    spans = _filled_bins(rows, field, bins).groupBy("low", "high").agg(counts)
+    all_bins = spans.selectExpr(
+        "counts",
+        "low.rough - IF(low = high, 0.5D, 0D) AS start",
+        "IF(low = high, 1D, high.rough - low.rough) AS width",
+        f"explode(sequence(1, {bins})) AS bin",
     )
-    return (
-        filled.groupBy("low", "high")
-        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("counts"))
-        .selectExpr(
-            "counts",
-            "low.rough - IF(low = high, 0.5D, 0D) AS start",
-            "IF(low = high, 1D, high.rough - low.rough) AS width",
-            f"explode(sequence(1, {bins})) AS bin",
-        )
-        .selectExpr(
-            "bin",
-            f"start + width * (bin - 1) / {bins} AS lower_edge",
-            f"start + width * bin / {bins} AS upper_edge",
-            "coalesce(try_element_at(counts, bin), 0) AS n_scores",
-        )
+    return all_bins.selectExpr(
+        "bin",
+        f"start + width * (bin - 1) / {bins} AS lower_edge",
+        f"start + width * bin / {bins} AS upper_edge",
+        "coalesce(try_element_at(counts, bin), 0) AS n_scores",
     )
 
 
+def _filled_bins(rows: DataFrame, field: str, bins: int) -> DataFrame:
+    """The count ``n`` of each ``bin`` that has any, with the ``low`` and ``high`` end of all the numbers.
+
+    Edges are compared in ``exact`` decimals, and in ``rough`` doubles only for a number too large for those.
+    """
+    counts = rows.groupBy(number_text(field).alias("text")).count().where("text IS NOT NULL")
+    value = f"struct(double(text) AS rough, try_cast(text AS {_WIDE_DECIMAL}) AS exact) AS value"
+    values = counts.selectExpr("count", value)
+    # The filter drops nothing. It keeps the counts in this branch too, so that both share one scan and shuffle.
+    span = values.where("count > 0").selectExpr("struct(min(value) AS low, max(value) AS high)").scalar()
+    exact = f"((value.exact - low.exact) * {bins}BD) DIV nullif(high.exact - low.exact, 0)"
+    rough = f"floor(try_divide(value.rough - low.rough, high.rough - low.rough) * {bins})"
+    bin_number = F.expr(f"int(least(coalesce({exact}, {rough}, {bins // 2}) + 1, {bins})) AS bin")
+    spanned = values.withColumn("span", span).select("count", "value", "span.*")
+    return spanned.groupBy("low", "high", bin_number).agg(F.sum("count").alias("n"))
+
+
 def catalogue_report(records: DataFrame) -> DataFrame:
     """The main figures about the records as ``section``, ``item`` and ``value``. Nothing without records."""
     sizes = ["records", "universities", "institutions", "bac_types"]

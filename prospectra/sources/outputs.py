@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from prospectra.operators.joins import skew_join
 from prospectra.session import fresh_folder, run_together
 from prospectra.sources import files
 
@@ -68,14 +69,19 @@ class StoredTable:
         """Whether any write has finished."""
         return bool(self._live_commits())
 
-    def read(self) -> DataFrame:
-        """The table's current rows. Before its first write, a table with a declared schema is empty."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table's current rows. Before its first write, a table with a declared schema is empty.
+
+        With ``keys``, whose columns must be among those that rows are merged by, only the matching rows are merged.
+        """
         commits = self._live_commits()
         if not commits:
             if self.schema is None:
                 raise FileNotFoundError(f"No finished write in {self.path}")
             return self.spark.createDataFrame([], self.schema).limit(0)
         rows = self._load(commits)
+        if keys is not None:
+            rows = skew_join(rows, keys, keys.columns, "left_semi")
         return (self.merge(rows) if self.merge and len(commits) > 1 else rows).drop("commit")
 
     def create(self, build: Callable[[], DataFrame]) -> DataFrame:

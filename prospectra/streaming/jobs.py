@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospectra.operators import captures, enrichment, monitoring, parsing, records
-from prospectra.operators.joins import skew_join
 from prospectra.schemas import OFFERING
 from prospectra.session import run_together
 from prospectra.sources.outputs import OutputFolder
@@ -93,8 +92,8 @@ def stream_score_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     alerts = folder.table("open_alerts", schema=monitoring.score_alerts(cutoffs).schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        touched = latest_runs.append(monitoring.two_latest_runs(batch), batch_id)
-        judged = monitoring.score_alerts(latest_runs.read().join(touched, list(OFFERING), "left_semi"))
+        touched = latest_runs.append(monitoring.two_latest_runs(batch), batch_id).select(*OFFERING)
+        judged = monitoring.score_alerts(latest_runs.read(touched))
         alerts.replace(alerts.read().join(touched, list(OFFERING), "left_anti").unionByName(judged), batch_id)
 
     for_each_batch(cutoffs, folder, "open_alerts", update)
@@ -116,7 +115,7 @@ def stream_employment_stats(spark: SparkSession, data_dir: str, out_dir: str | N
     def update_statistics(batch: DataFrame, batch_id: int) -> None:
         arrived = enrichment.newest_versions(enrichment.employment_figures(batch))
         touched = figures.append(arrived, batch_id).select("site").distinct()
-        recomputed = enrichment.site_employment(skew_join(figures.read(), touched, ["site"], "left_semi"))
+        recomputed = enrichment.site_employment(figures.read(touched))
         statistics.replace(statistics.read().join(touched, "site", "left_anti").unionByName(recomputed), batch_id)
 
     def update(batch: DataFrame, batch_id: int) -> None:

@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # The tests run many tiny queries, which end before the JVM's optimising compiler could pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # A zone with a fractional offset exposes any result that depends on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
