@@ -23,8 +23,6 @@ DEFAULT_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Passes and micro-batches repeat more generated classes than the default 100 that Spark keeps compiled.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression dominates the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
