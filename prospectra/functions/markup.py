@@ -11,10 +11,11 @@ markup, and an element left open ends with its parent or with the page.
 import re
 import sys
 from bisect import bisect
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import cache
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cache, partial
 from html import unescape
+from html.entities import html5
 from itertools import accumulate, chain
 from typing import NamedTuple
 
@@ -22,7 +23,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from prospectra.functions.expressions import ColumnOrName, as_column
 from prospectra.functions.text import WHITE_SPACE
@@ -50,20 +52,29 @@ _TOKENS = re.compile(f"(?ais)<({_TOKEN})")
 _TAG = re.compile(rf"(?ai)(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>")
 _ATTRIBUTE = re.compile(r"""(?a)([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_REFERENCE = re.compile("&(#[0-9A-Za-z]+;?|[0-9A-Za-z]+[;=]?)")
+_OFFSET_FIELDS = ("start", "stop")
+
+# Elements that are left open nest, so what is selected inside them can grow with the square of the page. A selection
+# that outgrows its page by this many characters is an error, and a batch of results ends at about the same size.
+_RESULT_CHARACTERS = 32 << 20
+_CHARACTERS_PER_ELEMENT = 16
 
 
 class Select(NamedTuple):
     """Which elements to return, in document order, and what to say about each.
 
     ``tags`` and ``fields`` are space-separated names. A field is ``tag``, ``text`` (all text inside the element,
-    stripped), ``source`` (the content of a script or style) or an attribute, which is null when absent. ``inside``
-    selects among the element's descendants and is returned under that name. ``first`` asks for only that many.
+    stripped), ``start`` or ``stop`` (the bytes between which that text lies in the page's), ``source`` (the content of
+    a script or style) or an attribute, which is null when absent. ``inside`` selects among the element's descendants
+    and is returned under that name. ``first`` asks for only that many, of those ``with_class`` if one is named.
     """
 
     tags: str
     fields: str = ""
     inside: "Select | None" = None
     first: int | None = None
+    with_class: str | None = None
 
 
 def start_tags(html: ColumnOrName, tags: Sequence[str]) -> Column:
@@ -86,33 +97,35 @@ def _extract_tokens(html: ColumnOrName, form: str) -> Column:
 def select_elements(html: ColumnOrName, **selects: Select) -> Column:
     """A struct with one array of elements per named selection, from a single scan of the page.
 
-    No input makes the scan fail, and a null page has no elements.
+    A null page has no elements. The struct also has the page's ``text`` in UTF-8, if a selection asks for offsets into
+    it, and an ``error``: a selection that fails on a page is empty there, and harms no other selection or page.
     """
-
-    @F.arrow_udf(StructType([StructField(name, _result_type(select)) for name, select in selects.items()]))
-    def scan_pages(pages: pa.Array) -> pa.Array:
-        collectors = [_Collector(select) for select in selects.values()]
-        classify = cache(_classify)
-
-        # Pages made from one template have the same tags in the same order, so their nesting is worked out once.
-        @cache
-        def locate(tags: tuple[str, ...]) -> list[_Places]:
-            elements = _elements(tags)
-            return [collector.locate(elements, [slice(-1, len(tags))]) for collector in collectors]
-
-        distinct = pages.fill_null(b"").dictionary_encode()
-        for page in distinct.dictionary.to_pylist():
-            parts = _TOKENS.split(page.decode("utf-8", "replace"))
-            tokens, texts = parts[1::2], parts[2::2]
-            for collector, places in zip(collectors, locate(tuple(map(classify, tokens)))):
-                collector.add(places, tokens, texts)
-        found = pa.StructArray.from_arrays([collector.finish() for collector in collectors], list(selects))
-        return found.take(distinct.indices)
+    fields = [StructField(name, _result_type(select)) for name, select in selects.items()]
+
+    @F.arrow_udf(StructType(fields).add("text", "binary").add("error", "string"))
+    def scan_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for pages in batches:
+            scan = _Scan(selects)
+            for page in pages.fill_null(b"").to_pylist():
+                if scan.size > _RESULT_CHARACTERS:
+                    yield scan.finish()
+                    scan = _Scan(selects)
+                scan.add(page)
+            yield scan.finish()
 
     # The mark stops Catalyst from copying the scan into every filter on its result.
     return scan_pages.asNondeterministic()(as_column(html).cast("binary"))
 
 
+class _Page(NamedTuple):
+    """A page's tokens, the text after each, and the byte at which each of those texts begins, if that is needed."""
+
+    tokens: list[str]
+    texts: list[str]
+    offsets: list[int]
+    size: int
+
+
 class _Places(NamedTuple):
     """Where a selection lies on a page. An element is the slice of tokens from its start to its end.
 
@@ -124,64 +137,145 @@ class _Places(NamedTuple):
     inside: "_Places | None"
 
 
+class _Scan:
+    """One batch of results. A repeated page is scanned once."""
+
+    def __init__(self, selects: Mapping[str, Select]) -> None:
+        self.collectors = {name: _Collector(select) for name, select in selects.items()}
+        nested = [it for select in selects.values() for it in _with_inner(select)]
+        self.wants_text = any(field in _OFFSET_FIELDS for it in nested for field in it.fields.split())
+        self.classify = cache(partial(_classify, {it.with_class for it in nested} - {None}))
+        # Pages made from one template have the same tags in the same order, so their nesting is worked out once.
+        self.template = cache(lambda tags: (_elements(tags), {}))
+        self.scanned, self.rows, self.texts, self.errors, self.size = {}, [], [], [], 0
+
+    def add(self, page: bytes) -> None:
+        if page not in self.scanned:
+            self.scanned[page] = len(self.scanned), self._read(page)
+        row, size = self.scanned[page]
+        self.rows.append(row)
+        self.size += size
+
+    def _read(self, source: bytes) -> int:
+        parts = _TOKENS.split(source.decode("utf-8", "replace"))
+        pieces = [_decode(it).encode() for it in parts[2::2]] if self.wants_text else []
+        page = _Page(parts[1::2], parts[2::2], list(accumulate(map(len, pieces), initial=0)), len(source))
+        elements, located = self.template(tuple(map(self.classify, page.tokens)))
+        size, error = page.offsets[-1], None
+        for name, collector in self.collectors.items():
+            try:
+                if name not in located:
+                    located[name] = collector.locate(elements, [slice(-1, len(page.tokens))], page)
+                collector.check_size(located[name], page)
+            except OverflowError as failure:
+                error = f"{name}: {failure}"
+                collector.counts.append(0)
+            else:
+                size += collector.add(located[name], page)
+        self.texts.append(b"".join(pieces))
+        self.errors.append(error)
+        return size
+
+    def finish(self) -> pa.Array:
+        columns = {name: collector.finish() for name, collector in self.collectors.items()}
+        columns |= {"text": pa.array(self.texts, pa.binary()), "error": pa.array(self.errors, pa.string())}
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns)).take(pa.array(self.rows, pa.int32()))
+
+
 class _Collector:
     """Gathers one selection over a batch of pages, column by column."""
 
     def __init__(self, select: Select) -> None:
-        self.tags, self.first = select.tags.split(), select.first
+        self.tags = [f"{tag} {select.with_class}" if select.with_class else tag for tag in select.tags.split()]
+        self.first = select.first or sys.maxsize
         self.counts = []
         self.columns = {field: [] for field in select.fields.split()}
         self.inside = select.inside and _Collector(select.inside)
 
-    def locate(self, elements: dict[str, list[slice]], scopes: list[slice]) -> _Places:
+    def locate(self, elements: dict[str, list[slice]], scopes: list[slice], page: _Page) -> _Places:
         wanted = sorted(chain.from_iterable(elements[tag] for tag in self.tags))
         starts = [element.start for element in wanted]
-        groups = [wanted[bisect(starts, scope.start) : bisect(starts, scope.stop)][: self.first] for scope in scopes]
-        found = list(chain.from_iterable(groups))
-        return _Places(list(map(len, groups)), found, self.inside and self.inside.locate(elements, found))
+        firsts = [bisect(starts, scope.start) for scope in scopes]
+        counts = [min(bisect(starts, scope.stop) - first, self.first) for first, scope in zip(firsts, scopes)]
+        if (sum(counts) - len(page.tokens)) * _CHARACTERS_PER_ELEMENT > _RESULT_CHARACTERS:
+            raise OverflowError(f"nesting repeats {len(wanted)} elements {sum(counts)} times")
+        found = list(chain.from_iterable(wanted[first : first + count] for first, count in zip(firsts, counts)))
+        return _Places(counts, found, self.inside and self.inside.locate(elements, found, page))
+
+    def check_size(self, places: _Places, page: _Page) -> None:
+        if len(places.elements) * page.size > _RESULT_CHARACTERS:
+            size = sum(len(page.tokens[element.start]) for element in places.elements)
+            if "text" in self.columns:
+                ends = list(accumulate(map(len, page.texts), initial=0))
+                size += sum(ends[element.stop] - ends[element.start] for element in places.elements)
+            if size - page.size > _RESULT_CHARACTERS:
+                raise OverflowError(f"nesting turns {page.size} bytes into {size} characters")
+        if self.inside:
+            self.inside.check_size(places.inside, page)
 
-    def add(self, places: _Places, tokens: list[str], texts: list[str]) -> None:
+    def add(self, places: _Places, page: _Page) -> int:
+        """Take the selection from one page, and return about how many characters that is."""
         self.counts += places.counts
-        for field, values in self.columns.items():
+        size = len(places.elements) * _CHARACTERS_PER_ELEMENT
+        for field, column in self.columns.items():
+            if field in _OFFSET_FIELDS:
+                column += [page.offsets[getattr(element, field)] for element in places.elements]
+                continue
             if field == "text":
-                values.extend([_text(texts[element]) for element in places.elements])
+                values = [_text(page.texts[element]) for element in places.elements]
             else:
-                values.extend([_token_field(tokens[element.start], field) for element in places.elements])
-        if self.inside:
-            self.inside.add(places.inside, tokens, texts)
+                values = [_token_field(page.tokens[element.start], field) for element in places.elements]
+            column += values
+            size += sum(map(len, filter(None, values)))
+        return size + (self.inside.add(places.inside, page) if self.inside else 0)
 
     def finish(self) -> pa.Array:
-        columns = {field: pa.array(values, pa.string()) for field, values in self.columns.items()}
+        columns = {field: pa.array(it, to_arrow_type(_field_type(field))) for field, it in self.columns.items()}
         if self.inside:
             columns["inside"] = self.inside.finish()
         offsets = pa.array(accumulate(self.counts, initial=0), pa.int32())
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(columns.values()), list(columns)))
 
 
-def _classify(token: str) -> str:
-    """``td`` for a start tag, ``/td`` for an end tag, ``br/`` for a tag that is both, and nothing for the rest."""
+def _with_inner(select: Select | None) -> list[Select]:
+    return [select, *_with_inner(select.inside)] if select else []
+
+
+def _classify(classes: set[str], token: str) -> str:
+    """``td`` for a start tag, ``/td`` for an end tag, ``br/`` for a tag that is both, and nothing for the rest.
+
+    Those of the ``classes`` that the tag has follow, each after a space.
+    """
     if not (match := _TAG.match(token)):
         return ""
     name = match[1].lower()
-    return f"{name}/" if name in _VOID_TAGS or match[2][-2:].lstrip() in ("/", '"/', "'/") else name
+    tag = f"{name}/" if name in _VOID_TAGS or match[2][-2:].lstrip() in ("/", '"/', "'/") else name
+    own_classes = re.split(r"(?a)\s", _token_field(token, "class") or "") if classes and match[2] else ()
+    return " ".join([tag, *classes.intersection(own_classes)])
 
 
 def _elements(tags: tuple[str, ...]) -> dict[str, list[slice]]:
     """The elements by name. An end tag also ends all that is open inside its element, and a stray one ends nothing."""
-    elements, open_names, open_starts = defaultdict(list), [], []
-    for at, tag in enumerate(tags):
+    elements, opened, n_open = defaultdict(list), [], Counter()
+
+    def close_innermost(at: int) -> str:
+        name, start, classes = opened.pop()
+        n_open[name] -= 1
+        for key in (name, *(f"{name} {it}" for it in classes)):
+            elements[key].append(slice(start, at))
+        return name
+
+    for at, described in enumerate(tags):
+        tag, *classes = described.split(" ")
         name = tag.strip("/")
-        opens, closes = bool(name) and not tag.startswith("/"), name != tag
-        if opens:
-            open_names.append(name)
-            open_starts.append(at)
-        if closes and name in reversed(open_names):
-            closed = None
-            while closed != name:
-                closed = open_names.pop()
-                elements[closed].append(slice(open_starts.pop(), at))
-    for name, start in zip(open_names, open_starts):
-        elements[name].append(slice(start, len(tags)))
+        if name and not tag.startswith("/"):
+            opened.append((name, at, classes))
+            n_open[name] += 1
+        closing = name != tag and n_open[name]
+        while closing:
+            closing = close_innermost(at) != name
+    while opened:
+        close_innermost(len(tags))
     return elements
 
 
@@ -199,10 +293,15 @@ def _token_field(token: str, field: str) -> str | None:
         return token[tag.end() :]
     for name, *value in reversed(_ATTRIBUTE.findall(tag[2])):
         if name.lower() == field:
-            return _decode("".join(value))
+            return _REFERENCE.sub(_decode_in_attribute, "".join(value))
     return None
 
 
+def _decode_in_attribute(reference: re.Match) -> str:
+    """Only a whole name counts here, so that the ``&reg`` in ``?id=1&region=3`` stays as it is."""
+    return _decode(reference[0]) if reference[1].startswith("#") else html5.get(reference[1], reference[0])
+
+
 def _decode(text: str) -> str:
     try:
         return unescape(text)
@@ -211,6 +310,10 @@ def _decode(text: str) -> str:
         return unescape(re.sub("&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", text))
 
 
+def _field_type(field: str) -> IntegerType | StringType:
+    return IntegerType() if field in _OFFSET_FIELDS else StringType()
+
+
 def _result_type(select: Select) -> ArrayType:
-    element = StructType([StructField(field, StringType()) for field in select.fields.split()])
+    element = StructType([StructField(field, _field_type(field)) for field in select.fields.split()])
     return ArrayType(element.add("inside", _result_type(select.inside)) if select.inside else element)

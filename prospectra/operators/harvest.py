@@ -63,10 +63,13 @@ def search_results(responses: DataFrame) -> DataFrame:
     """The captures of searches, with each body replaced by ``candidates``: the programme links on it, in order.
 
     Popup anchors come first, then anchors in table cells that show a code, then direct anchors. A capture that did
-    not deliver a page has none. Results are read where they are scanned, so no body is shuffled.
+    not deliver a page has none. Results are read where they are scanned, so no body is shuffled. Where open cells
+    repeat their anchors by the million, the page has a ``scan_error`` and only its popup and direct links.
     """
     anchor = Select("a", "href")
-    page = select_elements(F.expr("IF(status = 200, body, NULL)"), anchors=anchor, cells=Select("td", "text", anchor))
+    # Cells nest when they are left open, so they point into the page's text instead of each carrying their own.
+    cells = Select("td", "start stop", anchor)
+    page = select_elements(F.expr("IF(status = 200, body, NULL)"), anchors=anchor, cells=cells)
 
     def resolve(find: Column) -> Column:
         def link(ramz_id: Column) -> Column:
@@ -77,7 +80,8 @@ def search_results(responses: DataFrame) -> DataFrame:
 
     candidates = F.filter(F.transform(_finds("page"), resolve), lambda link: F.isnotnull(link["ramz_id"]))
     searches = responses.where("params IS NOT NULL").withColumn("page", page)
-    return searches.withColumn("candidates", computed_once(candidates)).drop("page", "body")
+    found = {"scan_error": F.col("page.error"), "candidates": computed_once(candidates)}
+    return searches.withColumns(found).drop("page", "body")
 
 
 def first_per_code(candidates: str = "candidates") -> Column:
@@ -159,7 +163,8 @@ def _finds(page: str) -> Column:
     def finds(found_by: str, code: str, targets: str) -> str:
         return f"transform({targets}, target -> struct('{found_by}' AS found_by, {code} AS code, target))"
 
-    no_code, cell_code = "string(NULL)", f"regexp_extract(cell.text, r'{_STANDALONE_CODE}', 0)"
+    cell_text = f"string(substring({page}.text, cell.start + 1, cell.stop - cell.start))"
+    no_code, cell_code = "string(NULL)", f"regexp_extract({cell_text}, r'{_STANDALONE_CODE}', 0)"
     in_cells = f"transform({page}.cells, cell -> {popups('cell', cell_code, 'cell.inside', layout.POPUP_FUNCTION)})"
     is_direct = f"contains(href, '{layout.DETAIL_SCRIPT}') AND contains(href, 'id=') AND href NOT ILIKE 'javascript:%'"
     return F.concat(

@@ -1,6 +1,5 @@
 """From detail pages to records. A page is parsed within its row, which needs no shuffle and works on streams."""
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +13,8 @@ from prospectra.functions.text import SPACES, name_key, strip
 from prospectra.functions.times import iso_text
 from prospectra.schemas import CONTENT_FIELDS, RECORD_FIELDS, RUN
 
-_TABLES = Select("table", "class", Select("tr", inside=Select("td", "text", first=2)))
+_ROWS = Select("tr", inside=Select("td", "text", first=2))
+_DATA_TABLE = Select("table", inside=_ROWS, first=1, with_class=layout.DATA_TABLE_CLASS)
 
 _MARKERS = {field: f"{word}{SPACES}:" for field, word in layout.CONTACT_MARKERS.items()}
 _PIECE = rf"([^\r\n]*?)(?=[\r\n]|{'|'.join(_MARKERS.values())}|\z)"
@@ -31,7 +31,8 @@ def parse_archive(pages: DataFrame, extracted_at: Column, labels: Mapping[str, s
     """Replace ``ramz_info`` and ``html_content`` by a ``reject_reason``, the 20 record fields and a ``kind``.
 
     That is ``record`` or ``reject``. A rejected page keeps its link's code, URL and track and has no page fields.
-    A page without the data table is not rejected; its fields are empty.
+    A page without the data table is not rejected; its fields are empty. One whose data table the scanner cannot
+    take in is rejected as ``unreadable_html``.
     """
     others = [name for name in pages.columns if name not in ("ramz_info", "html_content", "kind")]
     linked = _with_reject_reason(pages).selectExpr(
@@ -42,15 +43,16 @@ def parse_archive(pages: DataFrame, extracted_at: Column, labels: Mapping[str, s
         "IF(reject_reason IS NULL, html_content, NULL) AS usable_html",
     )
     parsed = with_page_fields(linked, "usable_html", labels).withColumn("extraction_timestamp", iso_text(extracted_at))
-    return parsed.selectExpr(
+    reason = F.coalesce("reject_reason", F.when(F.isnotnull("scan_error"), "unreadable_html"))
+    return parsed.withColumn("reject_reason", reason).selectExpr(
         *others, "reject_reason", *RECORD_FIELDS, "nvl2(reject_reason, 'reject', 'record') AS kind"
     )
 
 
-def rejected_pages(pages: DataFrame) -> DataFrame:
-    """The distinct pages that :func:`parse_archive` rejects, found without parsing any."""
-    rejects = _with_reject_reason(pages).where("reject_reason IS NOT NULL")
-    return rejects.select("raw_id", *RUN, "ramz_info", "reject_reason").distinct()
+def rejected_pages(parsed: DataFrame) -> DataFrame:
+    """The distinct pages that :func:`parse_archive` rejected."""
+    rejects = parsed.where("kind = 'reject'")
+    return rejects.select("raw_id", *RUN, "ramz_code", "ramz_url", "bac_type", "reject_reason").distinct()
 
 
 def parse_results(parsed: DataFrame, *leading: str) -> DataFrame:
@@ -59,7 +61,7 @@ def parse_results(parsed: DataFrame, *leading: str) -> DataFrame:
 
 
 def with_page_fields(pages: DataFrame, html: str, labels: Mapping[str, str] = layout.FIELD_LABELS) -> DataFrame:
-    """Add the 15 page fields and ``score_history``, which are null where the page is.
+    """Add the 15 page fields and ``score_history``, which are null where the page is or there is a ``scan_error``.
 
     A row of the data table feeds the first field whose phrase is in its label, and a field keeps its last
     non-empty value.
@@ -77,11 +79,11 @@ def with_page_fields(pages: DataFrame, html: str, labels: Mapping[str, str] = la
     # The rows are reversed below, so that the first match is a field's last value.
     filled = F.filter(_label_rows(F.col("_page.tables")), lambda row: row["value"] != "")
     values = {field: last_value(field) for field in labels} | {field: last_piece(field) for field in _CONTACT_PATTERNS}
-    has_page = F.isnotnull(html)
+    has_page = F.isnotnull(html) & F.isnull("scan_error")
     absent = F.when(has_page, "")
     return (
-        pages.withColumn("_page", select_elements(html, tables=_TABLES, scripts=Select("script", "source")))
-        .withColumn("_rows", F.reverse(F.transform(filled, labelled)))
+        pages.withColumn("_page", select_elements(html, tables=_DATA_TABLE, scripts=Select("script", "source")))
+        .withColumns({"_rows": F.reverse(F.transform(filled, labelled)), "scan_error": F.col("_page.error")})
         .withColumn("_contacts", F.expr("filter(_rows, row -> row.field = 'institution').value"))
         .withColumns({field: F.coalesce(value, absent) for field, value in values.items()})
         .withColumn("score_history", F.when(has_page, score_history("_page.scripts.source")))
@@ -120,9 +122,9 @@ def score_history(scripts: ColumnOrName, pattern: str = layout.YEAR_SCORE_PATTER
 def label_rows(pages: DataFrame, *kept: str) -> DataFrame:
     """One row per row of each archived page's data table, with the page's ``raw_id`` and ``kept`` columns.
 
-    Repeated pages are not dropped here, so that callers can filter first.
+    Repeated pages are not dropped here, so that callers can filter first. An unreadable page has no rows.
     """
-    rows = _label_rows(select_elements("html_content", tables=_TABLES)["tables"])
+    rows = _label_rows(select_elements("html_content", tables=_DATA_TABLE)["tables"])
     exploded = pages.select("raw_id", *kept, F.posexplode(rows))
     return exploded.selectExpr("raw_id", *kept, "pos + 1 AS position", "col.label", "col.value")
 
@@ -161,7 +163,5 @@ def _with_reject_reason(pages: DataFrame) -> DataFrame:
 
 def _label_rows(tables: Column) -> Column:
     """The first two cells of each row of the first data table; null without such a table."""
-    class_token = rf"(?<!\S){re.escape(layout.DATA_TABLE_CLASS)}(?!\S)"
-    data_table = F.get(F.filter(tables, lambda table: table["class"].rlike(class_token)), 0)
-    rows = F.filter(data_table["inside"]["inside"], lambda cells: F.size(cells) >= 2)
+    rows = F.filter(F.get(tables, 0)["inside"]["inside"], lambda cells: F.size(cells) >= 2)
     return F.transform(rows, lambda cells: F.struct(cells[0]["text"].alias("label"), cells[1]["text"].alias("value")))

@@ -38,13 +38,13 @@ def upsert_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = N
     folder = OutputFolder(spark, out_dir)
     catalogue = folder.table("catalogue", merge=records.winning_entries)
     rejected = folder.table("rejected_pages", merge=lambda rows: drop_copies(rows, "raw_id"))
-    pages = read_table(spark, data_dir, "raw_pages", spread=True)
+    parsed = checkpoint(parsing.parse_archive(read_table(spark, data_dir, "raw_pages"), F.col("scraped_at")))
 
     def merge() -> None:
         catalogue.create(lambda: records.record_entries(all_records(spark, data_dir)))
-        catalogue.append(records.page_entries(parsing.parse_archive(pages, F.col("scraped_at"))))
+        catalogue.append(records.page_entries(parsed))
 
-    run_together(spark, merge, lambda: rejected.append(parsing.rejected_pages(pages)))
+    run_together(spark, merge, lambda: rejected.append(parsing.rejected_pages(parsed)))
     return records.catalogue_actions(catalogue.read())
 
 

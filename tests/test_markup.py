@@ -6,7 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from prospectra.functions.markup import Select, script_texts, select_elements, start_tags
+from prospectra.registry import JOBS
+from tests.support.compare import tuples_of
 from tests.support.plain_web import tree
+from tests.support.tables import SITE, detail_page, raw_page, response, write_tables
+
+OPEN_ROWS = f"<tr><td>{'a' * 30}<td>{'b' * 30}" * 7000
 
 
 def evaluate(spark, pages, column):
@@ -92,3 +97,46 @@ def test_hostile_pages_are_read_to_their_end(spark):
 def test_invalid_utf8_does_not_stop_the_scan(spark):
     cells = select_elements(F.lit(b"<td>a\xff").cast("string"), cells=Select("td", "text"))["cells"]["text"]
     assert evaluate(spark, [""], cells) == [["a\N{REPLACEMENT CHARACTER}"]]
+
+
+def test_a_bare_ampersand_in_an_attribute_starts_no_entity(spark):
+    values = ["?id=110101&region=3", "?a&copy=1&not;", "&lt &ltx &#65&#x42; &nosuch;"]
+    hrefs = select_elements("html", anchors=Select("a", "href"))["anchors"]["href"]
+    assert evaluate(spark, ["".join(f'<a href="{it}">' for it in values)], hrefs) == [
+        ["?id=110101&region=3", "?a&copy=1¬", "< &ltx AB &nosuch;"]
+    ]
+
+
+def test_a_batch_of_large_results_is_split_and_loses_nothing(spark):
+    nested = "<td>" * 40 + "x" * 250_000
+    pages = spark.createDataFrame([(nested + "y" * (n // 2),) for n in range(9)], "html string").coalesce(1)
+    texts = select_elements("html", cells=Select("td", "text"))["cells"]["text"]
+    assert tuples_of(pages.select(F.length(F.array_join(texts, "")))) == [(40 * (250_000 + n // 2),) for n in range(9)]
+
+
+@pytest.mark.parametrize("job", ["parse_pages", "incremental_parse"])
+def test_open_rows_beside_the_data_table_are_harmless_and_inside_it_are_quarantined(spark, tmp_path, job):
+    pages = [
+        detail_page(university="Before the news") + f'<table class="news">{OPEN_ROWS}</table>',
+        f'<table class="news table">{OPEN_ROWS}</table>',
+        detail_page(university="Sound"),
+    ]
+    data = write_tables(tmp_path, raw_pages=[raw_page(*it) for it in enumerate(pages)])
+    assert tuples_of(JOBS[job](spark, data), "raw_id", "university", "reject_reason") == [
+        (0, "Before the news", None),
+        (1, None, "unreadable_html"),
+        (2, "Sound", None),
+    ]
+
+
+def test_open_rows_on_a_search_page_lose_no_link(spark, tmp_path):
+    def popup(code, scheme=""):
+        return f"""<tr><td> {code} <a href='{scheme}PopupCentrer("filiere.php?id=1{code}&region=3")'></a>"""
+
+    bodies = [
+        f"<table>{OPEN_ROWS}</table><table>{popup(10101)}</table>",
+        "".join(popup(code, "javascript:") for code in range(20000, 23000)),
+    ]
+    searches = [response(at, f"https://{SITE}/find.php", body, params="nbac=1") for at, body in enumerate(bodies)]
+    found = JOBS["harvest_links"](spark, write_tables(tmp_path, responses=searches))
+    assert tuples_of(found, "ramz_code", "ramz_id") == [(str(it), f"1{it}") for it in (10101, *range(20000, 23000))]
