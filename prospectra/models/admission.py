@@ -3,27 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prospectra.functions.scores import LAST_YEAR, MAX_SCORE, MIN_SCORE
+from prospectra.functions.scores import FIRST_YEAR, LAST_YEAR, MAX_SCORE, MIN_SCORE
 from prospectra.models.regression import clamp, fit_linear
 from prospectra.operators.scores import PER_RECORD, valid_scores
 from prospectra.session import checkpoint, run_together
 
 MIN_HISTORY = 3
 
-_TRAINING_YEARS = 2
 _INPUTS = ("to_recent_mean", "to_mean", "to_trend")
 
-# Moves beyond this many points are mostly errors in the data, and are cut down so that they cannot steer the fit.
-_LARGEST_MOVE = 30
 
-
-def score_forecasts(offerings: DataFrame) -> DataFrame:
+def score_forecasts(offerings: DataFrame, largest_move: float = 30) -> DataFrame:
     """A back-test on the last covered year and a forecast of the next, for offerings with enough earlier scores.
 
     A linear model learns how far a score moves from its last value towards its recent mean, its long-run mean and
-    its trend. The back-test's model is fitted only on the years before the one it predicts.
+    its trend. Each model is fitted on all years before the one it predicts. Moves beyond ``largest_move`` points are
+    mostly errors in the data, and count as that many so that they cannot steer the fit.
     """
-    examples = checkpoint(_examples(offerings))
+    examples = checkpoint(_examples(offerings, largest_move))
 
     def forecast(year: int) -> Column:
         training = examples.where(f"year < {year} AND move IS NOT NULL")
@@ -46,12 +43,12 @@ def score_forecasts(offerings: DataFrame) -> DataFrame:
     )
 
 
-def _examples(offerings: DataFrame) -> DataFrame:
+def _examples(offerings: DataFrame, largest_move: float) -> DataFrame:
     """One row per offering and year to predict, with inputs that use only the scores before that year."""
     scores = valid_scores(offerings, *PER_RECORD).selectExpr(
-        "*", f"explode(sequence({LAST_YEAR - _TRAINING_YEARS}, {LAST_YEAR + 1})) AS year"
+        "*", f"explode(sequence(greatest(score_year, {FIRST_YEAR + MIN_HISTORY}), {LAST_YEAR + 1})) AS year"
     )
-    aged = scores.where("score_year <= year").selectExpr(
+    aged = scores.selectExpr(
         "*", "IF(score_year < year, score, NULL) AS earlier", "IF(score_year < year, year - score_year, NULL) AS age"
     )
     histories = aged.groupBy(*PER_RECORD, "year").agg(
@@ -64,7 +61,7 @@ def _examples(offerings: DataFrame) -> DataFrame:
     )
 
     def from_last(value: str) -> Column:
-        return clamp(F.col(value) - F.col("last_score"), -_LARGEST_MOVE, _LARGEST_MOVE)
+        return clamp(F.col(value) - F.col("last_score"), -largest_move, largest_move)
 
     # A trend through few points is mostly noise, so it counts for more as the history grows.
     trend_weight = F.expr("n_earlier / (n_earlier + 10)")

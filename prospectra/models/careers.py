@@ -1,12 +1,14 @@
 """Employment rates, salary growth and industry demand, learned from enrichment documents."""
 
 from collections.abc import Mapping
+from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prospectra.functions.expressions import first_label
 from prospectra.functions.text import UNKNOWN, is_stated, strip
+from prospectra.functions.times import utc_day
 from prospectra.models.regression import clamp, fit_linear
 from prospectra.operators.advice import programme_traits
 from prospectra.operators.enrichment import (
@@ -33,11 +35,7 @@ _INPUT_MEMBERS = ("program_details.*", f"{CITY}.cost_of_living_index")
 # A training field's mean is blended with the overall mean as if it had this many more, average, programmes.
 _FIELD_PRIOR = 3
 
-# Salaries are taken to grow or shrink by at most e to this power.
-_LARGEST_LOG_GROWTH = 5
-
-# Statistics count towards demand if they are at most this old when their document arrives.
-_DEMAND_HISTORY_YEARS = 15
+_DATA_YEAR = f"{SALARIES}.data_year"
 
 # A trend is reported as growth or decline once it is this many standard errors from none.
 _SIGNIFICANT = 2
@@ -58,8 +56,11 @@ def employment_predictions(enrichments: DataFrame, records: DataFrame) -> DataFr
     )
 
 
-def salary_forecasts(enrichments: DataFrame, records: DataFrame) -> DataFrame:
-    """Each document's stated and predicted experienced salary, with the mean growth's result as ``baseline``."""
+def salary_forecasts(enrichments: DataFrame, records: DataFrame, largest_growth: float = 150) -> DataFrame:
+    """Each document's stated and predicted experienced salary, with the mean growth's result as ``baseline``.
+
+    However far out a document's inputs lie, its salary is predicted to grow or shrink at most ``largest_growth`` times.
+    """
     salaries = {
         "starting_salary": positive_salary("starting_salary_average"),
         "actual_salary": positive_salary("experienced_salary_average"),
@@ -70,7 +71,7 @@ def salary_forecasts(enrichments: DataFrame, records: DataFrame) -> DataFrame:
     inputs = _programme_inputs() | {"log_starting_salary": F.log("starting_salary")}
     learned = _learn(paid, records, F.log(growth), inputs, list(salaries))
 
-    predicted_growth = F.exp(clamp(F.zeroifnull("prediction"), -_LARGEST_LOG_GROWTH, _LARGEST_LOG_GROWTH))
+    predicted_growth = F.exp(clamp(F.zeroifnull("prediction"), -log(largest_growth), log(largest_growth)))
     mean_growth = learned.where("NOT held_out").agg(F.avg(growth)).scalar()
     return learned.select(
         "enrichment_id",
@@ -113,19 +114,28 @@ def _learn(
     )
 
 
+def impossible_years(enrichments: DataFrame) -> DataFrame:
+    """The current documents whose ``data_year`` cannot be true, with the ``reason``."""
+    judged = current_documents(enrichments, _DATA_YEAR).withColumn("reason", _year_fault())
+    return judged.where("reason IS NOT NULL").select("enrichment_id", *PROGRAMME, _DATA_YEAR, "reason")
+
+
+def _year_fault() -> Column:
+    year = F.col(_DATA_YEAR)
+    return first_label([("before_1900", year < 1900), ("after_receipt", year > F.year(utc_day("received_at")))])
+
+
 def demand_forecasts(enrichments: DataFrame) -> DataFrame:
     """For each programme, the sectors and skills that it leads to, with the trend and next year of their demand.
 
     Demand in a year is the percentage of that year's documents that name the sector or skill. Its trend is the
     least-squares slope over all dated documents, in points per year, shrunk towards 0 by its own uncertainty.
+    Documents with :func:`impossible_years` keep their rows and count as undated.
     """
-    current = current_documents(
-        enrichments, f"{SECTORS}.sector", f"{ENTRY_POSITIONS}.skills_required", f"{SALARIES}.data_year"
-    )
+    current = current_documents(enrichments, f"{SECTORS}.sector", f"{ENTRY_POSITIONS}.skills_required", _DATA_YEAR)
     sectors = F.array_distinct(F.transform(F.filter(f"{SECTORS}.sector", is_stated), strip))
     skills = F.array_distinct(F.flatten(F.array_compact(F.transform(ENTRY_POSITIONS, position_skills))))
-    year, received = F.col(f"{SALARIES}.data_year"), F.year("received_at")
-    dated_year = F.when(year.between(received - _DEMAND_HISTORY_YEARS, received), year).cast("int")
+    dated_year = F.when(F.isnull(_year_fault()), F.col(_DATA_YEAR)).cast("int")
     listed = checkpoint(
         current.select(*PROGRAMME, dated_year.alias("year"), sectors.alias("sector"), skills.alias("skill"))
     )

@@ -5,7 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prospectra.functions.scores import CUTOFF_FIELD, exact_score
+from prospectra.functions.expressions import first_label
+from prospectra.functions.scores import CUTOFF_FIELD, exact_score, in_score_range
 from prospectra.functions.text import UNKNOWN, if_stated, is_stated
 from prospectra.operators.enrichment import (
     CITY,
@@ -18,16 +19,18 @@ from prospectra.operators.enrichment import (
     position_skills,
     positive_salary,
 )
-from prospectra.operators.joins import skew_join, with_group_totals
-from prospectra.operators.ranking import first_per_key
-from prospectra.schemas import PROGRAMME
+from prospectra.operators.joins import skew_join
+from prospectra.operators.matching import best_in_reach
+from prospectra.schemas import OFFERING, PROGRAMME
 from prospectra.session import checkpoint
 
 IMPORTANCE = ("Low", "Medium", "High", "Critical")
 
 # A figure is worth mentioning this many standard deviations from its peers' mean, and stands out from the second.
 NOTABLE, OUTSTANDING = 0.5, 1.5
-MIN_PEERS = 5
+
+_ADMISSION_FIELDS = ("training_field", "governorate", "geographic_distribution", CUTOFF_FIELD)
+_OFFERING_COLUMNS = ("record_id", *OFFERING, "specialization", *_ADMISSION_FIELDS)
 
 
 class Factor(NamedTuple):
@@ -45,6 +48,7 @@ FACTORS = (
     Factor("Employment rate", "employment_rate", "%.0f%% of graduates find work within a year", "High"),
     Factor("Starting salary", "starting_salary", "Graduates start on %.0f", "High", unit="currency"),
     Factor("Industry connections", "partner_companies", "%.0f companies are partners", "Medium"),
+    Factor("Practical training", "internship", "%.0f%% of students must do an internship", "Medium"),
     Factor("Ease of admission", "mean_cutoff", "The cutoff is %.0f points", "Medium", higher_is_better=False),
     Factor("Cost of living", "cost_of_living", "The city's cost index is %.0f", "Low", higher_is_better=False),
 )
@@ -59,37 +63,54 @@ def programme_traits(records: DataFrame) -> DataFrame:
     )
 
 
-def pros_and_cons(records: DataFrame, enrichments: DataFrame) -> DataFrame:
-    """Where each programme is notably better or worse than the rest of its training field, and how much it matters."""
+def pros_and_cons(records: DataFrame, enrichments: DataFrame, min_peers: int = 5) -> DataFrame:
+    """A ``verdict`` on every factor of every programme and, where that is notable, how much it matters.
+
+    The verdict is ``advantage``, ``disadvantage``, ``typical``, ``not_stated``, or ``no_peers`` if no other programme
+    states the figure. The ``peers`` are the training ``field`` if at least ``min_peers`` of it do, and else ``all``.
+    """
     current = current_documents(enrichments, RATE, f"{SALARIES}.*", f"{TRAINING}.*", f"{CITY}.*")
     programmes = programme_traits(records).join(current, list(PROGRAMME), "left").fillna({"training_field": UNKNOWN})
     figures = {
         "employment_rate": plausible_employment_rate(),
         "starting_salary": positive_salary("starting_salary_average"),
         "partner_companies": F.col(f"{TRAINING}.partner_companies"),
+        "internship": F.col(f"{TRAINING}.internship_required").cast("int") * 100,
         "cost_of_living": F.col(f"{CITY}.cost_of_living_index"),
         "currency": F.col(f"{SALARIES}.currency"),
     }
     figured = checkpoint(programmes.withColumns(figures).select(*PROGRAMME, "training_field", "mean_cutoff", *figures))
-    stated = figured.select(*PROGRAMME, "training_field", F.inline(F.array(*map(_factor_row, FACTORS))))
-    compared = with_group_totals(
-        stated.where("value IS NOT NULL"),
-        ["training_field", "factor", "unit"],
-        F.count("*").alias("n_peers"),
-        F.avg("value").alias("peer_mean"),
-        F.stddev_pop("value").alias("peer_spread"),
-    )
+    factors = figured.select(*PROGRAMME, "training_field", F.inline(F.array(*map(_factor_row, FACTORS))))
+
+    def peers(name: str, *keys: str) -> DataFrame:
+        summary = f"struct('{name}' AS peers, count(value) AS n_peers, avg(value) peer_mean, stddev_pop(value) spread)"
+        return factors.groupBy(*keys, "factor", "unit").agg(F.expr(summary).alias(f"in_{name}"))
+
+    fields = peers("field", "training_field").where(F.col("in_field.n_peers") >= min_peers)
+    in_field = skew_join(factors, fields, ["training_field", "factor", "unit"])
+    verdicts = [
+        ("not_stated", "value IS NULL"),
+        ("no_peers", "n_peers = 1"),
+        ("typical", f"abs(deviation) < {NOTABLE}"),
+        ("advantage", "(deviation > 0) = higher_is_better"),
+    ]
+    importance = f"CASE WHEN size >= {OUTSTANDING} THEN if_outstanding WHEN size >= {NOTABLE} THEN if_notable END"
+    wording = "wording || ', against %.0f across ' || IF(peers = 'field', 'the field.', 'all programmes.')"
     return (
-        compared.selectExpr("*", "try_divide(value - peer_mean, peer_spread) AS deviation")
-        .where(f"n_peers >= {MIN_PEERS} AND abs(deviation) >= {NOTABLE}")
-        .selectExpr(
+        skew_join(in_field, peers("all"), ["factor", "unit"])
+        .withColumn("chosen", F.coalesce("in_field", "in_all"))
+        .selectExpr("*", "chosen.*", "zeroifnull(try_divide(value - chosen.peer_mean, chosen.spread)) AS deviation")
+        .withColumn("size", F.abs("deviation"))
+        .select(
             *PROGRAMME,
             "factor",
-            "IF((deviation > 0) = higher_is_better, 'advantage', 'disadvantage') AS kind",
-            f"IF(abs(deviation) >= {OUTSTANDING}, if_outstanding, if_notable) AS importance",
-            "printf(wording || ', against %.0f across the field.', value, peer_mean) AS description",
+            first_label(((verdict, F.expr(test)) for verdict, test in verdicts), "disadvantage").alias("verdict"),
+            F.expr(importance).alias("importance"),
+            F.expr(f"IF(value IS NULL, NULL, printf({wording}, value, peer_mean))").alias("description"),
             "value",
             "peer_mean",
+            "peers",
+            "n_peers",
         )
     )
 
@@ -106,21 +127,33 @@ def _factor_row(factor: Factor) -> Column:
     )
 
 
-def career_paths(choices: DataFrame, offerings: DataFrame, enrichments: DataFrame) -> DataFrame:
-    """For each student, the choice with the best expected first salary and the jobs that it leads to.
+def career_paths(students: DataFrame, offerings: DataFrame, tracks: DataFrame, enrichments: DataFrame) -> DataFrame:
+    """For every student, the offering within reach with the best expected first salary, and the jobs it leads to.
 
-    The expected salary is that of the best-paid entry-level job times the programme's employment rate, or times
-    the mean rate where it states none. A student whose choices name no such job keeps their first choice.
+    The expected salary is that of the best-paid entry-level job times the programme's employment rate, or times the
+    mean rate where it states none. The ``status`` is ``suggested``; ``no_career_data`` if nothing within reach names
+    such a job, when the most selective offering is given; or ``invalid_score``, ``unknown_track``, ``out_of_reach``.
     """
-    named = offerings.select("record_id", *PROGRAMME, if_stated("specialization").alias("specialization"))
-    options = skew_join(choices, skew_join(named, _prospects(enrichments), PROGRAMME), ["record_id"])
-    best = first_per_key(options, ["student_id"], [F.desc_nulls_last("expected_salary"), "position"])
+    described = checkpoint(skew_join(offerings.select(*_OFFERING_COLUMNS), _prospects(enrichments), PROGRAMME))
+    best = best_in_reach(students, described, tracks, "expected_salary")
+    paths = skew_join(best, described.drop("site", "governorate"), ["record_id"], "inner")
+    known = skew_join(students, tracks.selectExpr("bac_value", "true AS has_track").distinct(), ["bac_value"])
+    obstacles = [
+        ("invalid_score", ~in_score_range("score").eqNullSafe(True)),
+        ("unknown_track", F.isnull("has_track")),
+        ("out_of_reach", F.isnull("record_id")),
+        ("no_career_data", F.isnull("expected_salary")),
+    ]
     jobs = (
         f"{stage}.{member} AS {stage}_{name}"
         for stage in ("entry", "mid", "senior")
         for member, name in (("job_title", "job"), ("average_salary", "salary"))
     )
-    return best.selectExpr("student_id", "record_id", "specialization", "cutoff", "expected_salary", *jobs, "skills")
+    return (
+        known.join(paths, "student_id", "left")
+        .withColumns({"status": first_label(obstacles, "suggested"), "specialization": if_stated("specialization")})
+        .selectExpr("student_id", "status", "record_id", "specialization", "cutoff", "expected_salary", *jobs, "skills")
+    )
 
 
 def _prospects(enrichments: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from prospectra.functions.scores import EXACT_SCORE, in_score_range
 from prospectra.functions.text import is_blank, is_stated, name_key
 from prospectra.operators.joins import skew_join
 from prospectra.operators.ladders import BAND_RUNGS, Nearest, NearestOfOthers, ladder_id, with_neighbours
-from prospectra.operators.ranking import top_per_key
+from prospectra.operators.ranking import running_max, top_per_key
 from prospectra.operators.records import with_cutoff
 from prospectra.session import checkpoint
 
@@ -88,6 +88,21 @@ def reachable_offerings(
     )
 
 
+def best_in_reach(students: DataFrame, offerings: DataFrame, tracks: DataFrame, merit: str) -> DataFrame:
+    """For each student who can reach any, the offering with the greatest ``merit``, then the highest cutoff.
+
+    The best so far is carried up each ladder, and a student reads it off at their own level.
+    """
+    option = F.struct(merit, F.col("level").alias("cutoff"), F.bitwise_not("record_id").alias("earliness"), "record_id")
+    options = _ladder_options(offerings, merit).select(*_RUNG, option.alias("best"))
+    views = _student_views(students, tracks)
+    stops = options.unionByName(views.select(*_RUNG), allowMissingColumns=True)
+    rungs = running_max(stops.groupBy(*_RUNG).agg(F.max("best").alias("best")), ["ladder"], ["level"], "best")
+    seen = skew_join(views, rungs.where("best IS NOT NULL"), _RUNG, "inner")
+    chosen = seen.groupBy("student_id").agg(F.max("best").alias("best"))
+    return chosen.selectExpr("student_id", "best.record_id", "double(best.cutoff) AS cutoff")
+
+
 def _student_views(students: DataFrame, tracks: DataFrame) -> DataFrame:
     """One row for each ladder that a student looks at, with the ``level`` they reach on it."""
     score = F.round("score", 2).try_cast("decimal(5, 2)")
@@ -101,13 +116,13 @@ def _student_views(students: DataFrame, tracks: DataFrame) -> DataFrame:
     )
 
 
-def _ladder_options(offerings: DataFrame) -> DataFrame:
+def _ladder_options(offerings: DataFrame, *kept: str) -> DataFrame:
     """One row for each ladder that an offering stands on: its own or any field, and its favoured or any region."""
     return (
         with_cutoff(offerings)
         .withColumn("field", _any_and(F.when(~is_blank("training_field"), F.col("training_field"))))
         .withColumn("region", _any_and(F.when(F.col("geographic_distribution") == layout.YES, F.col("governorate"))))
-        .select(_student_ladder("bac_type", F.col("field")), F.col("cutoff").alias("level"), "record_id")
+        .select(_student_ladder("bac_type", F.col("field")), F.col("cutoff").alias("level"), "record_id", *kept)
     )
 
 

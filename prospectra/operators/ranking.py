@@ -78,13 +78,26 @@ def running_totals(
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: Column) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the group's size as ``position_total``.
 
-    Further ``amounts`` are summed as in :func:`running_totals`. The blocks are range partitions, which split a
-    large group evenly whatever its values are. Their sampled bounds are fixed by a checkpoint.
+    Further ``amounts`` are summed as in :func:`running_totals`.
     """
-    ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = _in_ranges(rows, keys, order)
     return running_totals(ranged, keys, order, F.col("_range"), position=F.lit(1), **amounts).drop("_range")
 
 
+def running_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Replace ``value`` by the greatest in the row's group up to and including it. ``keys`` are never null."""
+    ranged, block_key = _in_ranges(rows, keys, order), [*keys, "_range"]
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranged.groupBy(*block_key).agg(F.max(F.max(value)).over(earlier_blocks).alias("_carried"))
+    in_block = ranged.withColumn(value, F.max(value).over(Window.partitionBy(*block_key).orderBy(*order)))
+    return in_block.join(carried, block_key).withColumn(value, F.greatest(value, "_carried")).drop("_range", "_carried")
+
+
+def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Range partitions split a large group evenly whatever its values are. A checkpoint fixes their sampled bounds."""
+    return checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+
+
 def describe_values(rows: DataFrame, keys: Sequence[str], value: str, block: Column) -> DataFrame:
     """Per group the ``count``, ``min``, ``max``, ``mean`` and exact ``median`` of a non-null numeric column.
 

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from prospectra.models import admission, careers, segments, training_field
 from prospectra.models.regression import error_report
 from prospectra.operators import advice
-from prospectra.plans import scores as score_jobs
 from prospectra.plans.inputs import all_documents, all_records, current_offerings
 from prospectra.session import checkpoint
 from prospectra.sources.outputs import OutputFolder
+from prospectra.sources.tables import read_table
 
 
 def forecast_admission_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,17 +47,22 @@ def cluster_score_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.score_segments(current_offerings(spark, data_dir))
 
 
-def predict_industry_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project next year's demand for each sector and skill that a programme leads to, and say if it is growing."""
-    return careers.demand_forecasts(all_documents(spark, data_dir))
+def predict_industry_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Project next year's demand for each sector and skill that a programme leads to, and say if it is growing.
+
+    Writes ``impossible_years``: the documents that count as undated because their year cannot be true.
+    """
+    documents = all_documents(spark, data_dir)
+    OutputFolder(spark, out_dir).save("impossible_years", careers.impossible_years(documents))
+    return careers.demand_forecasts(documents)
 
 
 def assess_pros_and_cons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word each programme's advantages and disadvantages against its training field, each with its importance."""
+    """Judge every programme on six factors against its peers, and word its advantages and disadvantages."""
     return advice.pros_and_cons(all_records(spark, data_dir), all_documents(spark, data_dir))
 
 
 def suggest_career_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick for each student the recommended offering with the best prospects, and lay out the jobs it leads to."""
-    choices = score_jobs.match_students(spark, data_dir)
-    return advice.career_paths(choices, current_offerings(spark, data_dir), all_documents(spark, data_dir))
+    """Give every student the offering within reach with the best prospects and the jobs it leads to, or a reason."""
+    students, tracks = read_table(spark, data_dir, "student_profiles"), read_table(spark, data_dir, "bac_tracks")
+    return advice.career_paths(students, current_offerings(spark, data_dir), tracks, all_documents(spark, data_dir))

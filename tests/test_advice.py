@@ -13,6 +13,7 @@ def test_pros_and_cons_compare_a_programme_with_its_field(spark, tmp_path):
         return {
             "employment_data": {"employment_rate_12_months": rate, "salary_statistics": salaries},
             "location_details": {"city_profile": {"cost_of_living_index": cost}},
+            "program_details": {"practical_training": {"internship_required": rate == "45%"}},
         }
 
     payloads = [
@@ -26,12 +27,23 @@ def test_pros_and_cons_compare_a_programme_with_its_field(spark, tmp_path):
     found = predictions.assess_pros_and_cons(
         spark, write_tables(tmp_path, detail_records=records, enrichments=documents)
     )
-    assert tuples_of(found, "ramz_code", "factor", "kind", "importance", "peer_mean") == [
-        ("10000", "Cost of living", "disadvantage", "Medium", 80),
-        ("10000", "Employment rate", "advantage", "Critical", 70),
-        ("10001", "Employment rate", "disadvantage", "Critical", 70),
+    notable = found.where("importance IS NOT NULL")
+    assert tuples_of(notable, "ramz_code", "factor", "verdict", "importance", "peer_mean", "peers") == [
+        ("10000", "Cost of living", "disadvantage", "Medium", 80, "field"),
+        ("10000", "Employment rate", "advantage", "Critical", 70, "field"),
+        ("10001", "Employment rate", "disadvantage", "Critical", 70, "field"),
+        ("10001", "Practical training", "advantage", "High", 100 / 7, "field"),
+        ("10008", "Employment rate", "disadvantage", "Critical", 421 / 7, "all"),
     ]
-    assert ("The city's cost index is 140, against 80 across the field.",) in tuples_of(found, "description")
+    rows = {(row["ramz_code"], row["factor"]): row for row in rows_of(found)}
+    assert len(rows) == 9 * 6
+    assert [rows[code, "Starting salary"]["verdict"] for code in ("10005", "10006", "10007")] == [
+        "typical",
+        "no_peers",
+        "not_stated",
+    ]
+    assert rows["10000", "Cost of living"]["description"] == "The city's cost index is 140, against 80 across the field."
+    assert rows["10008", "Employment rate"]["description"].endswith("against 60 across all programmes.")
 
 
 def test_a_career_path_starts_from_the_best_prospect_within_reach(spark, tmp_path):
@@ -41,23 +53,35 @@ def test_a_career_path_starts_from_the_best_prospect_within_reach(spark, tmp_pat
         paths = {"entry_level_positions": jobs, "senior_positions": [{"job_title": "Head", "average_salary": 5000}]}
         return {"employment_data": {"employment_rate_12_months": rate}, "career_paths": paths}
 
+    # For the first student, the best paid offering is only the eighth most selective.
+    cutoffs = [90, 100, 110, 200, *range(111, 117)]
     data = write_tables(
         tmp_path,
-        detail_records=[record(at, cutoff=cutoff) for at, cutoff in enumerate(["90", "100", "110", "200"])],
+        detail_records=[
+            record(at, cutoff=str(it), governorate="North", geographic_distribution="نعم")
+            for at, it in enumerate(cutoffs)
+        ],
         enrichments=[
             document(1, payload("90%", "Analyst", 1000)),
             document(2, payload("50%", "Artist", 1500)),
             document(3, payload("100%", "Pilot", 9000)),
         ],
         student_profiles=[
-            dict(student_id=at, site=SITE, bac_value="1", score=it) for at, it in enumerate([120, 95, 5])
+            *(dict(student_id=at, site=SITE, bac_value="1", score=it) for at, it in enumerate([120, 95, 5, None, 221])),
+            dict(student_id=5, site=SITE, bac_value="7", score=120),
+            dict(student_id=6, site=SITE, bac_value="1", score=95, governorate="North"),
         ],
         bac_tracks=[dict(bac_value="1", bac_text="T1", prefix="1")],
     )
-    columns = ["student_id", "record_id", "expected_salary", "entry_job", "mid_job", "senior_job", "skills"]
+    columns = ["student_id", "status", "record_id", "expected_salary", "entry_job", "mid_job", "senior_job", "skills"]
     assert tuples_of(predictions.suggest_career_paths(spark, data), *columns) == [
-        (0, 1, 900, "Analyst", None, "Head", "excel, sql"),
-        (1, 0, None, None, None, None, None),
+        (0, "suggested", 1, 900, "Analyst", None, "Head", "excel, sql"),
+        (1, "no_career_data", 0, *[None] * 5),
+        (2, "out_of_reach", *[None] * 6),
+        (3, "invalid_score", *[None] * 6),
+        (4, "invalid_score", *[None] * 6),
+        (5, "unknown_track", *[None] * 6),
+        (6, "suggested", 1, 900, "Analyst", None, "Head", "excel, sql"),
     ]
 
 

@@ -208,3 +208,26 @@ def test_demand_follows_a_trend_into_a_year_it_has_not_seen(spark):
         ("Steady", "stable", 2025, pytest.approx(50, abs=1)),
         ("undated", "unknown", None, None),
     ]
+
+
+def test_the_oldest_years_teach_the_score_model_too(spark):
+    def forecast(old_scores):
+        old = [record(at, score_history=dict(zip(map(str, range(2011, 2016)), old_scores))) for at in range(5)]
+        recent = record(9, score_history={"2021": "100", "2022": "100", "2023": "110"})
+        forecasts = admission.score_forecasts(frame(spark, "detail_records", [*old, recent]))
+        return dict(tuples_of(forecasts, "record_id", "predicted_2024"))[9]
+
+    assert forecast(["100", "100", "110", "100", "100"]) < 105 < 115 < forecast(["100", "100", "110", "120", "130"])
+
+
+def test_old_statistics_count_towards_demand_and_impossible_years_are_set_aside(spark, tmp_path):
+    def payload(sector, year):
+        statistics = {"employment_sectors": [{"sector": sector}], "salary_statistics": {"data_year": year}}
+        return {"employment_data": statistics}
+
+    payloads = [payload("Typo", 24), payload("Typo", 2026), *[payload("Telex", 1990), payload("Web", 2024)] * 10]
+    data = write_tables(tmp_path / "data", enrichments=[document(*it) for it in enumerate(payloads)])
+    outlooks = set(tuples_of(predictions.predict_industry_demand(spark, data, tmp_path), "name", "outlook"))
+    assert outlooks == {("Telex", "declining"), ("Typo", "unknown"), ("Web", "growing")}
+    set_aside = OutputFolder(spark, tmp_path).table("impossible_years").read()
+    assert tuples_of(set_aside, "data_year", "reason") == [(24, "before_1900"), (2026, "after_receipt")]
