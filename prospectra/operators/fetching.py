@@ -12,6 +12,9 @@ from prospectra.schemas import LINK_FIELDS, RUN
 
 BATCH_SIZE = 100
 
+# Resumed pages are numbered downwards from here, far from any id that a scraper may still hand out.
+_RESUMED_IDS_BELOW = -(2**62)
+
 
 def link_outcomes(links: DataFrame, responses: DataFrame) -> DataFrame:
     """The links with ``outcome``, ``response_id``, ``status`` and ``body_bytes``. No page is shuffled."""
@@ -112,7 +115,8 @@ def links_to_resume(states: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def new_archive_pages(links: DataFrame, responses: DataFrame, archive: DataFrame) -> DataFrame:
-    """The links' captured pages as rows for the archive, with ids above all those it holds."""
-    raw_id = archive.agg(F.max("raw_id")).scalar() + 1 + F.monotonically_increasing_id()
+    """The links' captured pages as rows for the archive, with ids below all those it holds."""
+    lowest = F.least(archive.agg(F.min("raw_id")).scalar(), F.lit(_RESUMED_IDS_BELOW))
+    raw_id = lowest - 1 - F.monotonically_increasing_id()
     fetched = fetch_links(links, responses).where("outcome = 'fetched'")
     return fetched.withColumn("raw_id", raw_id).select(*archive.columns)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospectra.operators import fetching
+from prospectra.operators.joins import skew_join
 from prospectra.operators.ranking import last_per_key
 from prospectra.schemas import RUN, TABLES
 from prospectra.session import checkpoint, run_together
@@ -34,17 +35,23 @@ def fetch_and_archive(spark: SparkSession, data_dir: str, out_dir: str | None =
 def resume_fetch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Finish the runs that stopped, and say of each of their links whether it was archived, is resumed or failed.
 
-    ``archive`` starts as a copy of the archived pages and only ever gains the missing ones, so a second restart
-    appends nothing. ``failed_links`` lists what still cannot be fetched.
+    ``archive`` is a copy of the archived pages. A restart appends those that have arrived since and the missing
+    ones, so on unchanged input it appends nothing. ``failed_links`` lists what still cannot be fetched.
     """
     links, pages, responses = (read_table(spark, data_dir, name) for name in ("ramz_links", "raw_pages", "responses"))
     folder = OutputFolder(spark, out_dir)
     archive = folder.table("archive", schema=TABLES["raw_pages"])
-    stored, states = run_together(
-        spark,
-        lambda: archive.create(lambda: pages),
-        lambda: checkpoint(fetching.resume_states(links, pages, responses)),
-    )
+
+    def copy_pages() -> DataFrame:
+        if not archive.exists():
+            return archive.replace(pages)
+        unseen = checkpoint(pages.select("raw_id").distinct().join(archive.read(), "raw_id", "left_anti"))
+        if not unseen.isEmpty():
+            archive.append(skew_join(pages, unseen, ["raw_id"], "left_semi"))
+        return archive.read()
+
+    judged = fetching.resume_states(links, pages, responses)
+    stored, states = run_together(spark, copy_pages, lambda: checkpoint(judged))
 
     def append_missing_pages() -> None:
         missing = checkpoint(fetching.links_to_resume(states, stored))

@@ -45,7 +45,7 @@ def scrape_to_catalogue(
     counts = outcomes.groupBy("site", "source", "outcome", "reason").agg(F.count("*").alias("n_links"))
     run_together(
         spark,
-        lambda: exports.export_both(records.select(*RECORD_FIELDS), folder, "catalogue", run_id),
+        lambda: exports.export_both(records.select(*RECORD_FIELDS), folder, "catalogue", run_id, resume=True),
         lambda: folder.table("quarantine").create(lambda: quarantine),
         lambda: folder.table("counts").create(lambda: counts),
         lambda: folder.table("completeness").create(lambda: profiling.nonblank_completeness(records)),

@@ -12,33 +12,39 @@ from prospectra.sources.outputs import OutputFolder, StoredTable
 _LINK_COLUMNS = ", ".join(f"{name} string" for name in LINK_FIELDS)
 
 
-def export_json(rows: DataFrame, folder: OutputFolder, name: str) -> DataFrame:
-    """Write JSON lines, null fields included, unless that export is already there. Returns what reads back."""
-    return folder.table(f"{name}.json", schema=rows.schema).create(lambda: rows)
+def export_json(rows: DataFrame, folder: OutputFolder, name: str, *, resume: bool = False) -> DataFrame:
+    """Write JSON lines, null fields included, and return what reads back. ``resume`` keeps a finished export."""
+    return _export(folder.table(f"{name}.json", schema=rows.schema), rows, resume)
 
 
-def export_csv(rows: DataFrame, folder: OutputFolder, name: str) -> DataFrame:
-    """Write CSV with a header and maps as JSON text, unless that export is already there or would be empty.
+def export_csv(rows: DataFrame, folder: OutputFolder, name: str, *, resume: bool = False) -> DataFrame:
+    """Write CSV with a header and maps as JSON text. Without rows, there is a file only to replace an earlier one.
 
     Returns what reads back, in which empty text has become null: CSV cannot tell the two apart.
     """
-    if rows.isEmpty():
-        return rows
     maps = {field.name: field.dataType for field in rows.schema if isinstance(field.dataType, MapType)}
     flat = rows.withColumns({column: F.to_json(column) for column in maps})
-    stored = folder.table(f"{name}.csv", schema=flat.schema).create(lambda: flat)
-    return stored.withColumns({column: F.from_json(column, map_type) for column, map_type in maps.items()})
+    table = folder.table(f"{name}.csv", schema=flat.schema)
+    if not table.exists() and rows.isEmpty():
+        return rows
+    return _export(table, flat, resume).withColumns({column: F.from_json(column, it) for column, it in maps.items()})
 
 
-def export_both(rows: DataFrame, folder: OutputFolder, prefix: str, run_id: str) -> list[DataFrame]:
+def export_both(
+    rows: DataFrame, folder: OutputFolder, prefix: str, run_id: str, *, resume: bool = False
+) -> list[DataFrame]:
     """Write ``<prefix>_<run_id>.json`` and ``<prefix>_<run_id>.csv``, and return what each reads back."""
     return run_together(
         folder.spark,
-        lambda: export_json(rows, folder, f"{prefix}_{run_id}"),
-        lambda: export_csv(rows, folder, f"{prefix}_{run_id}"),
+        lambda: export_json(rows, folder, f"{prefix}_{run_id}", resume=resume),
+        lambda: export_csv(rows, folder, f"{prefix}_{run_id}", resume=resume),
     )
 
 
+def _export(table: StoredTable, rows: DataFrame, resume: bool) -> DataFrame:
+    return table.create(lambda: rows) if resume else table.replace(rows)
+
+
 def collected_links_table(folder: OutputFolder, run_id: str) -> StoredTable:
     """The JSON snapshot of the links that one run collected."""
     schema = f"site string, position long, source string, {_LINK_COLUMNS}"

@@ -40,7 +40,9 @@ CSV = FileFormat(
         "header": True,
         "quoteAll": True,
         "escape": '"',
+        # A file whose fields may hold line breaks is read by a single task, so files are kept small.
         "multiLine": True,
+        "maxRecordsPerFile": 200_000,
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,

@@ -151,10 +151,28 @@ def test_resuming_appends_each_missing_page_once(spark, tmp_path, out, stored):
     assert tuples_of(fetching.resume_fetch(spark, data, out), "link_id", "state") == first
     assert first == [(1, "archived"), (2, "resumed"), (3, "resumed"), (4, "failed")]
     assert data_files_in(out / "archive") == written
-    *copied, (new_id, new_page) = tuples_of(stored("archive"), "raw_id", "html_content")
-    assert (copied, new_page) == ([(7, "archived"), (8, None)], "resumed") and new_id > 8
+    (new_id, new_page), *copied = tuples_of(stored("archive"), "raw_id", "html_content")
+    assert (copied, new_page) == ([(7, "archived"), (8, None)], "resumed") and new_id < 0
     assert tuples_of(stored("failed_links"), "link_id", "outcome") == [(4, "no_response")]
 
+    add_file(data, "raw_pages", [raw_page(9, "arrived between restarts", "10003")])
+    add_file(data, "ramz_links", [link(6, "10004")])
+    add_file(data, "responses", [response(3, detail_url("110004"), "resumed later")])
+    assert tuples_of(fetching.resume_fetch(spark, data, out), "link_id", "state")[3:] == [(4, "archived"), (6, "resumed")]
+    pages = dict(tuples_of(stored("archive"), "raw_id", "html_content"))
+    assert list(pages.values()) == ["resumed later", "resumed", "archived", None, "arrived between restarts"]
+    assert stored("archive").count() == 5 and stored("failed_links").isEmpty()
+
+
+@pytest.mark.parametrize(("job", "prefix"), [("export_records", "records"), ("publish_dataset", "published")])
+def test_a_rerun_on_changed_input_stores_what_it_returns(spark, tmp_path, out, stored, job, prefix):
+    names = dict(university="U", institution="I", specialization="S")
+    for attempt, codes in enumerate([{"a"}, {"a", "b"}, set()]):
+        records = [record(at, code, **names) for at, code in enumerate(codes)]
+        found = JOBS[job](spark, write_tables(tmp_path / str(attempt), detail_records=records), out, RUN_ID)
+        for rows in (found, stored(f"{prefix}_{RUN_ID}.json"), stored(f"{prefix}_{RUN_ID}.csv")):
+            assert {row.ramz_code for row in rows.collect()} == codes
+
 
 def test_parsing_stores_records_and_rejects_apart(spark, tmp_path, out, stored):
     cell = "Institute A\nالعنوان : 1 Main St الهاتف : 00 000 000"
