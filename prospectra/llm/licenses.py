@@ -8,11 +8,10 @@ A *paragraph* ends at a blank line, or at a line break after a full stop, questi
 notice that is wrapped over several lines stays whole.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ Templates = Mapping[str, Sequence[str]]
 
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\r?\n)|\s*\n)"
 _TEMPERATURES = [2 ** (step / 4) for step in range(-8, 9)]
+_GRADIENT_STEPS = 400
 
 
 class LicenseModel(NamedTuple):
@@ -73,7 +73,8 @@ def training_examples(
         let(paragraphs(whole_text()), lambda it: F.get(it, F.pmod(draw, F.size(it)).cast("int"))).alias("text"),
     )
     grams = F.flatten(F.map_values(_template_table(templates)))["grams"]
-    resemblance = let(ngrams(F.col("text")), lambda own: F.array_max(F.transform(grams, lambda it: _overlap(it, own))))
+    familiar = F.array_intersect(ngrams(F.col("text")), F.array_distinct(F.flatten(grams)))
+    resemblance = let(familiar, lambda own: F.array_max(F.transform(grams, lambda it: _overlap(it, own))))
     background = stored(drawn.where(resemblance < 0.6).orderBy("draw").limit(n_background))
 
     notices = [{"family": family, "notice": it} for family in templates for it in templates[family]]
@@ -92,36 +93,38 @@ def train_license_model(
     examples: DataFrame,
     max_examples: int = 20_000,
     max_features: int = 2048,
-    penalty: float = 0.0005,
+    penalty: float = 0.0001,
     false_alarms: float = 0.001,
 ) -> LicenseModel:
     """Fit the classifier on at most ``max_examples`` labelled paragraphs, of which a fifth calibrate it.
 
-    Features are the ``max_features`` n-grams that are likeliest within some family. The temperature minimises the
-    calibration loss, and the threshold is the least, from one half, that names a family for at most ``false_alarms``
-    of the unknown calibration paragraphs. Rows with a null are ignored; without any family, all text is unknown.
+    Spark draws the sample and turns it into features, the ``max_features`` n-grams that most notices have, and NumPy
+    solves the small regression. The temperature minimises the calibration loss. The threshold is the least, from one
+    half, that names a family for at most ``false_alarms`` of the unknown calibration paragraphs. Rows with a null are
+    ignored, and without any family all text is unknown.
     """
     drawn = examples.select("text", "family").dropna().withColumn("draw", F.xxhash64("text", "family"))
     bounded = drawn.orderBy("draw").limit(max_examples)
-    sample = stored(bounded.withColumn("grams", F.array_distinct(ngrams(F.col("text")))))
-    fitting, calibration = sample.where("pmod(draw, 5) > 0"), sample.where("pmod(draw, 5) = 0")
-
-    notices = fitting.where(F.col("family") != UNKNOWN)
-    classes = [UNKNOWN, *notices.agg(F.sort_array(F.collect_set("family"))).first()[0]]
-    counts = notices.select(F.explode("grams").alias("gram")).groupBy("gram").count()
+    sample = stored(bounded.select("draw", "family", F.array_distinct(ngrams(F.col("text"))).alias("grams")))
+    counts = sample.where(F.col("family") != UNKNOWN).select(F.explode("grams").alias("gram")).groupBy("gram").count()
     vocabulary = [row.gram for row in counts.orderBy(F.desc("count"), "gram").take(max_features)]
     if not vocabulary:
         return LicenseModel([UNKNOWN], [0.0], {})
 
-    label = (F.array_position(F.lit(classes), F.col("family")) - 1).cast("int")
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
-    # One sorted partition makes the sums, and so the model, the same in every run.
-    vectors = vectorizer.transform(fitting.coalesce(1).sortWithinPartitions("draw")).withColumn("label", label)
-    fitted = LogisticRegression(family="multinomial", regParam=penalty, elasticNetParam=0.9, maxIter=60).fit(vectors)
-    columns = fitted.coefficientMatrix.toArray().T.tolist()
-    weights = {gram: column for gram, column in zip(vocabulary, columns) if any(column)}
-    model = LicenseModel(classes, fitted.interceptVector.toArray().tolist(), weights)
-    return _calibrated(model, calibration.withColumn("label", label).where("label >= 0"), false_alarms)
+    known = F.array_intersect(constant(vocabulary, "array<string>"), "grams")
+    rows = sorted(sample.withColumn("grams", known).collect())
+    classes = [UNKNOWN, *sorted({row.family for row in rows} - {UNKNOWN})]
+    targets = np.array([[row.family == name for name in classes] for row in rows], np.float32)
+    features = np.zeros((len(rows), 1 + len(vocabulary)), bool)
+    columns = {gram: number for number, gram in enumerate(vocabulary, 1)}
+    for present, row in zip(features, rows):
+        present[[0, *map(columns.get, row.grams)]] = True
+
+    held_out = np.arange(len(rows)) % 5 == 4
+    weights = _fit(features[~held_out], targets[~held_out], penalty)
+    sparse = {gram: weights[number].tolist() for gram, number in columns.items() if weights[number].any()}
+    calibration = _calibrate(_sparse_product(features[held_out])(weights), targets[held_out], false_alarms)
+    return LicenseModel(classes, weights[0].tolist(), sparse, *calibration)
 
 
 def find_licenses(
@@ -160,7 +163,7 @@ def find_licenses(
             family = F.element_at(F.lit(model.classes), F.array_position(probabilities, best).cast("int"))
             return F.when((best > model.threshold) & (family != UNKNOWN), compared(paragraph, number, family, best))
 
-        return let(_softmax(_logits(model, ngrams(paragraph)), F.lit(model.temperature)), decided)
+        return let(_softmax(_logits(model, ngrams(paragraph)), model.temperature), decided)
 
     findings = F.filter(F.transform(paragraphs(whole_text()), finding), F.isnotnull)
     confirmed = F.filter("findings", lambda it: it["confirmed"])
@@ -195,7 +198,7 @@ def _logits(model: LicenseModel, grams: Column) -> Column:
     return F.aggregate(features, intercepts, lambda sums, gram: F.zip_with(sums, weights[gram], lambda a, b: a + b))
 
 
-def _softmax(logits: Column, temperature: Column) -> Column:
+def _softmax(logits: Column, temperature: float) -> Column:
     def odds(values: Column) -> Column:
         return let(F.array_max(values), lambda top: F.transform(values, lambda it: F.exp((it - top) / temperature)))
 
@@ -206,16 +209,45 @@ def _softmax(logits: Column, temperature: Column) -> Column:
     return let(let(logits, odds), shares)
 
 
-def _calibrated(model: LicenseModel, held_out: DataFrame, false_alarms: float) -> LicenseModel:
-    """Fit the temperature, then the threshold. Platt's smoothed targets keep a flawless fold from looking certain."""
-    scored = stored(held_out.select("label", _logits(model, F.col("grams")).alias("logits")))
-    doubt = 1 / (scored.count() + 2)
-    tried = scored.withColumn("temperature", F.explode(F.lit(_TEMPERATURES)))
-    right = F.get(_softmax(F.col("logits"), F.col("temperature")), F.col("label"))
-    loss = let(right, lambda it: -(1 - doubt) * F.log(it + 1e-12) - doubt * F.log(1 - it + 1e-12))
-    losses = tried.groupBy("temperature").agg(F.sum(loss).alias("loss"))
-    temperature = losses.agg(F.min(F.struct("loss", "temperature"))["temperature"]).first()[0] or 1.0
-
-    claim = F.array_max(F.slice(_softmax(F.col("logits"), F.lit(temperature)), 2, len(model.classes)))
-    alarm = scored.where("label = 0").agg(F.percentile(claim, 1 - false_alarms)).first()[0] or 0.0
-    return model._replace(temperature=temperature, threshold=max(model.threshold, alarm))
+def _probabilities(logits: np.ndarray) -> np.ndarray:
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def _fit(features: np.ndarray, targets: np.ndarray, penalty: float) -> np.ndarray:
+    """Minimise the log loss plus an L1 penalty by accelerated proximal gradient steps. Row 0 has the intercepts."""
+    by_example, by_feature = _sparse_product(features), _sparse_product(features.T)
+    # The curvature along a feature is at most half its row sum in the features' second moments.
+    steps = 2 / np.maximum(by_feature(features.sum(axis=1, keepdims=True, dtype=np.float32)), 1)
+    shrinkage = steps * penalty * len(targets)
+    shrinkage[0] = 0
+    weights = ahead = np.zeros((features.shape[1], targets.shape[1]), np.float32)
+    for done in range(_GRADIENT_STEPS):
+        moved = ahead - steps * by_feature(_probabilities(by_example(ahead)) - targets)
+        shrunk = moved - moved.clip(-shrinkage, shrinkage)
+        weights, ahead = shrunk, shrunk + done / (done + 3) * (shrunk - weights)
+    return weights.astype(float).round(3)
+
+
+def _sparse_product(flags: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Multiplication from the left by a matrix of flags, of which few are set."""
+    rows, columns = np.nonzero(flags)
+    filled, starts = np.unique(rows, return_index=True)
+
+    def multiply(matrix: np.ndarray) -> np.ndarray:
+        product = np.zeros((len(flags), matrix.shape[1]), matrix.dtype)
+        product[filled] = np.add.reduceat(matrix.T.take(columns, axis=1), starts, axis=1).T
+        return product
+
+    return multiply
+
+
+def _calibrate(logits: np.ndarray, targets: np.ndarray, false_alarms: float) -> tuple[float, float]:
+    """The temperature and the threshold. Platt's smoothed targets keep a flawless fold from looking certain."""
+    if not len(targets):
+        return 1.0, 0.5
+    doubt = 1 / (targets @ targets.sum(axis=0) + 2)[:, None]
+    smoothed = np.where(targets > 0, 1 - doubt, doubt / (targets.shape[1] - 1))
+    temperature = max(_TEMPERATURES, key=lambda it: (smoothed * np.log(_probabilities(logits / it) + 1e-12)).sum())
+    claims = _probabilities(logits / temperature)[targets[:, 0] > 0, 1:].max(axis=1)
+    return temperature, max(0.5, float(np.quantile(np.append(claims, 0), 1 - false_alarms, method="higher")))
