@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from prospectra.functions.times import utc_day
 from prospectra.functions.urls import split_site_url, storage_key
-from prospectra.operators.joins import with_group_totals
+from prospectra.operators.joins import skew_join, with_group_totals
 from prospectra.operators.ranking import last_per_key
 from prospectra.session import checkpoint
 
@@ -41,9 +41,17 @@ def captured_sites(responses: DataFrame) -> DataFrame:
 
 
 def on_captured_sites(captures: DataFrame, responses: DataFrame) -> DataFrame:
-    """The captures whose URL lies on one of the sites, with ``site`` and ``path`` read from the URL."""
+    """The captures whose URL lies on one of the sites, with ``site`` and ``path`` read from the URL.
+
+    A capture on its own site vouches for that site itself. Only the few others look theirs up, and the rest pass the
+    join under their URL, so a large site's captures never meet in one task.
+    """
     site, path = split_site_url("url")
-    return captures.withColumns({"site": site, "path": path}).join(captured_sites(responses), "site", "left_semi")
+    at_home = site == F.col("site")
+    lookups = {"_at_home": at_home, "_sought": F.when(at_home, F.col("url")).otherwise(site)}
+    sites = captured_sites(responses).selectExpr("site AS _sought", "true AS _found")
+    checked = skew_join(captures.withColumns({"site": site, "path": path, **lookups}), sites, ["_sought"])
+    return checked.where("_at_home OR _found").drop("_found", *lookups)
 
 
 def site_pages(responses: DataFrame, paths: Sequence[str]) -> DataFrame:

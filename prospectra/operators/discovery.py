@@ -22,9 +22,15 @@ RANGE_SIZE = 1000
 _SITE_TRACK = ("site", "bac_value")
 
 
-def answered_ids(responses: DataFrame) -> DataFrame:
-    """The ``site``, ``ramz_id`` and ``url`` of each detail page whose newest HEAD probe answered 200."""
-    probes = current_captures(responses.where(F.col("url").contains(layout.DETAIL_PATH)), "HEAD")
+def answered_ids(responses: DataFrame, codes: Sequence[str] | None = None) -> DataFrame:
+    """The ``site``, ``ramz_id`` and ``url`` of each detail page whose newest HEAD probe answered 200.
+
+    With ``codes``, the probes of all other programme codes are dropped where they are read.
+    """
+    wanted = responses.where(F.col("url").contains(layout.DETAIL_PATH))
+    if codes is not None:
+        wanted = wanted.where(F.array_contains(_code_list(codes), id_code("url")))
+    probes = current_captures(wanted, "HEAD")
     hits = on_captured_sites(probes.where("status = 200"), responses)
     ramz_id = F.substr("path", F.lit(len(layout.DETAIL_PATH) + 1))
     return hits.where(F.col("path").startswith(layout.DETAIL_PATH)).select("site", ramz_id.alias("ramz_id"), "url")
@@ -32,7 +38,7 @@ def answered_ids(responses: DataFrame) -> DataFrame:
 
 def id_forms(tracks: DataFrame, codes: Sequence[str] = layout.KNOWN_CODES) -> DataFrame:
     """The distinct ids that each track may give each code, with ``form_rank`` 1 for the likeliest."""
-    coded = tracks.withColumn("ramz_code", F.explode(F.lit(list(codes))))
+    coded = tracks.withColumn("ramz_code", F.explode(_code_list(codes)))
     forms = "array_distinct(array(prefix || ramz_code, ramz_code, bac_value || ramz_code))"
     ids = coded.selectExpr("bac_value", "bac_text", "ramz_code", f"posexplode({forms}) AS (form_rank, ramz_id)")
     return ids.withColumn("form_rank", F.col("form_rank") + 1)
@@ -140,6 +146,10 @@ def range_closure(seeds: DataFrame, hits: DataFrame, size: int = RANGE_SIZE) ->
     return steps.groupBy(*link).agg(F.min("step").alias("found_round"))
 
 
+def _code_list(codes: Sequence[str]) -> Column:
+    return F.array_remove(F.array_distinct(F.split(F.lit(" ".join(codes)), " ")), "")
+
+
 def _steps_to(code: Column, ends: Column) -> Column:
     return F.size(F.filter(ends, lambda end: end < code)) + 1
 

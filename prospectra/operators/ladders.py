@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prospectra.operators.joins import skew_join
+from prospectra.operators.ranking import number_rows
 from prospectra.session import checkpoint, spread
 
 BAND_RUNGS = 1000
@@ -83,20 +83,19 @@ def ladder_id(**keys: Column) -> Column:
 def with_neighbours(rungs: DataFrame, keep: Nearest, *sides: str, band_rungs: int = BAND_RUNGS) -> DataFrame:
     """Add a column named for each side, ``below`` or ``above``: the shortlist of entries there, nearest first."""
     rungs, own_entries = checkpoint(rungs), dict.fromkeys(sides, "entries")
-    ladders = rungs.groupBy("ladder").agg(F.count("*").alias("n"), F.expr("double(max(level) - min(level)) AS span"))
-    widths = ladders.where(f"n > {band_rungs} AND span > 0").selectExpr("ladder", f"span * {band_rungs} / n AS _width")
-    if widths.isEmpty():
+    if rungs.groupBy("ladder").count().where(F.col("count") > band_rungs).isEmpty():
         return _look(spread(rungs, "ladder"), ["ladder"], _RUNG_ORDER, keep, own_entries)
 
-    # A long ladder's levels are cut into bands of equal width. A short ladder's band is null.
+    # A long ladder is cut into bands of equally many rungs, however its levels crowd. A short ladder's band is null.
     band = ["ladder", "_band"]
-    banded = skew_join(rungs, widths, ["ladder"]).withColumn("_band", F.expr("floor(level / _width)"))
+    number = F.expr(f"IF(position_total > {band_rungs}, (position - 1) DIV {band_rungs}, NULL) AS _band")
+    banded = number_rows(rungs, ["ladder"], _RUNG_ORDER.split(", ")).select(*rungs.columns, number)
     in_band = _look(spread(banded, *band), band, _RUNG_ORDER, keep, own_entries)
     return (
         in_band.join(_from_other_bands(in_band.where("_band IS NOT NULL"), keep, sides), band, "left")
         .withColumns({side: F.expr(_chain(side, f"_carried.{side}")) for side in sides})
         .withColumns({side: F.expr(keep.shortlist(side)) for side in sides})
-        .drop("_width", "_band", "_carried")
+        .drop("_band", "_carried")
     )
 
 

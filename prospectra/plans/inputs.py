@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from prospectra.layout import KNOWN_CODES
 from prospectra.operators import discovery, harvest, link_lists, records
 from prospectra.session import checkpoint
 from prospectra.sources import data_files
@@ -40,7 +41,7 @@ def form_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pattern_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that probing the known codes found."""
-    hits = discovery.answered_ids(read_table(spark, data_dir, "responses"))
+    hits = discovery.answered_ids(read_table(spark, data_dir, "responses"), KNOWN_CODES)
     return discovery.pattern_links(hits, read_table(spark, data_dir, "bac_tracks"))
 
 
