@@ -3,6 +3,7 @@
 import heapq
 import sys
 from collections import defaultdict
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -15,6 +16,12 @@ from prospectra.session import checkpoint, spread
 # The block search travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Most pages lie a few clicks deep. Only a search that is still going after this many passes starts to contract chains.
+_PLAIN_PASSES = 6
+
+# A frontier whose node names have at most this many bytes is broadcast, so that the edges stay where they are.
+_BROADCAST_BYTES = 8 << 20
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of the undirected edges ``a``-``b`` to ``root``, the least node of its component.
@@ -53,26 +60,69 @@ def shortest_depths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The least number of edges from any source to each ``node`` that can be reached, as ``depth``.
 
     ``sources`` has ``node`` and ``block``; ``edges`` also has ``target`` and ``target_block``. Nodes are text. A
-    block is a numbered set of nodes whose edges fit in one task. Each pass follows paths as far as they stay in a
-    block, so a chain of any length inside one costs a single pass, and only crossings need another. Blocks affect
-    the speed, never the result.
+    block is a numbered set of nodes whose edges fit in one task, and affects the speed but never the result.
+
+    One pass follows all paths that stay inside their source's block. Each further pass joins the nodes that have
+    just come nearer to their own edges, and writes only those that come nearer in turn. A long search also bridges
+    over a share of the chain-like nodes in each pass and fills them in afterwards, so that the passes grow with the
+    logarithm of a chain's length.
     """
-    frontier = sources.selectExpr("node", "block", "0 AS depth")
-    known = frontier.withColumn("pending", F.lit(False))
-    while True:
-        active_edges = edges.join(frontier.select("block").distinct(), "block", "left_semi")
-        starts = spread(frontier.toDF("start", "start_block", "start_depth"), "start_block")
-        blocks = starts.groupBy("start_block").cogroup(spread(active_edges, "block").groupBy("block"))
-        reached = blocks.applyInArrow(_search_block, "node string, block long, depth int, pending boolean")
-        # On equal depth a node that was already searched from wins over a pending one.
-        best = F.min(F.struct("depth", "pending")).alias("best")
-        known = checkpoint(
-            known.unionByName(reached).groupBy("node", "block").agg(best).select("node", "block", "best.*")
-        )
-        frontier = known.where("pending").drop("pending")
-        if frontier.isEmpty():
-            return known.select("node", "depth")
-        known = known.withColumn("pending", F.lit(False))
+    starts = sources.selectExpr("node AS start", "block AS start_block", "0 AS start_depth")
+    own_edges = spread(edges.join(sources.select("block").distinct(), "block", "left_semi"), "block")
+    blocks = spread(starts, "start_block").groupBy("start_block").cogroup(own_edges.groupBy("block"))
+    reached = checkpoint(blocks.applyInArrow(_search_block, "node string, block long, depth int, pending boolean"))
+
+    found, bridged = [reached.where("NOT pending").select("node", "depth")], []
+    frontier = checkpoint(_nearer(reached.where("pending"), found))
+    steps = edges.selectExpr("node", "target", "1 AS length")
+    while n_bytes := frontier.agg(F.sum(F.octet_length("node") + 32)).first()[0]:
+        found.append(frontier)
+        if len(found) > _PLAIN_PASSES:
+            steps, entrances = _contract(_unsettled(steps, frontier, found), frontier, len(found))
+            bridged.append(entrances)
+        offers = _follow(steps, F.broadcast(frontier) if n_bytes <= _BROADCAST_BYTES else frontier)
+        frontier = checkpoint(_nearer(offers, found))
+    for entrances in reversed(bridged):
+        found.append(checkpoint(_least([_follow(entrances, _least(found))])))
+    return _least(found)
+
+
+def _least(depths: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, depths).groupBy("node").agg(F.min("depth").alias("depth"))
+
+
+def _follow(steps: DataFrame, depths: DataFrame) -> DataFrame:
+    return skew_join(steps, depths, ["node"], "inner").selectExpr("target AS node", "depth + length AS depth")
+
+
+def _nearer(offers: DataFrame, found: list[DataFrame]) -> DataFrame:
+    """The best offer for each node that beats what was found for it."""
+    known = reduce(DataFrame.union, found).selectExpr("node", "depth AS known")
+    both = offers.select("node", "depth").unionByName(known, allowMissingColumns=True)
+    best = both.groupBy("node").agg(F.min("depth").alias("depth"), F.min("known").alias("known"))
+    return best.where("depth < coalesce(known, depth + 1)").drop("known")
+
+
+def _unsettled(steps: DataFrame, frontier: DataFrame, found: list[DataFrame]) -> DataFrame:
+    """Without the steps to nodes that are no deeper than the frontier, such as every page's links to the menu."""
+    settled = reduce(DataFrame.union, found).where(F.col("depth") <= frontier.agg(F.min("depth")).scalar())
+    return skew_join(steps, settled.selectExpr("node AS target"), ["target"], "left_anti")
+
+
+def _contract(steps: DataFrame, frontier: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Bridge over nodes with at most two ways in, no two of them neighbours. Returns the steps, and those ways in."""
+    steps = checkpoint(steps.groupBy("node", "target").agg(F.min("length").alias("length")))
+    ways_in = steps.groupBy("target").count().where("count <= 2").select("target")
+    narrow = ways_in.join(frontier.selectExpr("node AS target"), "target", "left_anti")
+    entrances = skew_join(steps, narrow, ["target"], "left_semi")
+    rivals = skew_join(entrances, narrow.toDF("node"), ["node"], "left_semi")
+    loser = f"IF(xxhash64({seed}, node) < xxhash64({seed}, target), target, node) AS target"
+    entrances = checkpoint(entrances.join(rivals.selectExpr(loser).distinct(), "target", "left_anti"))
+
+    ways = entrances.selectExpr("target AS node", "node AS origin", "length AS lead")
+    onward = skew_join(skew_join(steps, entrances.select("target"), ["target"], "left_anti"), ways, ["node"])
+    joined = onward.selectExpr("coalesce(origin, node) AS node", "target", "zeroifnull(lead) + length AS length")
+    return joined.where("node <> target"), entrances
 
 
 def _search_block(starts: pa.Table, edges: pa.Table) -> pa.Table:

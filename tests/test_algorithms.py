@@ -80,6 +80,19 @@ def test_a_shortcut_through_other_blocks_corrects_a_long_chain(spark):
     assert dict(tuples_of(depths)) == expected
 
 
+def test_a_long_chain_across_blocks_takes_few_passes(spark, monkeypatch, with_settings):
+    with_settings({"spark.sql.shuffle.partitions": "2"})
+    links = [(page, other) for page in range(1000) for other in (page + 1, page - 1, 0) if 0 <= other < 1000]
+    links.append((300, 900))
+    rows = [(f"n{page}", page % 97, f"n{other}", other % 97) for page, other in links]
+    edges = spark.createDataFrame(rows, "node string, block long, target string, target_block long")
+    passes, follow = [], graphs._follow
+    monkeypatch.setattr(graphs, "_follow", lambda *arguments: passes.append(1) or follow(*arguments))
+    depths = graphs.shortest_depths(edges, spark.createDataFrame([("n0", 0)], "node string, block long"))
+    assert dict(tuples_of(depths)) == {f"n{page}": min(page, 301 + abs(page - 900)) for page in range(1000)}
+    assert len(passes) < 50
+
+
 @pytest.mark.parametrize("crowd", [2, 200])
 def test_near_texts_finds_every_pair_within_two_edits(spark, chance, crowd):
     def edit(text):
