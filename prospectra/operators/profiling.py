@@ -11,6 +11,9 @@ from prospectra.functions.scores import CUTOFF_FIELD, number, number_text
 from prospectra.functions.text import is_blank, is_filled
 from prospectra.operators.ranking import leaders
 from prospectra.schemas import CONTENT_FIELDS, PAGE_FIELDS, RECORD_FIELDS, RUN
+from prospectra.session import checkpoint
+
+LEADERS, BINS = 10, 20
 
 # Leaves room to multiply a difference by the number of bins without rounding.
 _WIDE_DECIMAL = "DECIMAL(33, 15)"
@@ -22,9 +25,12 @@ def value_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return values.groupBy("field", "value").agg(F.count("*").alias("n_records"), is_blank("value").alias("is_blank"))
 
 
-def leading_values(rows: DataFrame, field: str, k: int = 10) -> DataFrame:
+def leading_values(rows: DataFrame, field: str, k: int = LEADERS) -> DataFrame:
     """The ``k`` commonest non-null values, blank ones included, each with its share of their combined rows."""
-    counts = rows.where(F.isnotnull(field)).groupBy(field).agg(F.count("*").alias("n_records"))
+    return _leading(rows.where(F.isnotnull(field)).groupBy(field).agg(F.count("*").alias("n_records")), field, k)
+
+
+def _leading(counts: DataFrame, field: str, k: int) -> DataFrame:
     top = leaders(counts, field, "n_records", k)
     return top.selectExpr(field, "n_records", "position", "100 * n_records / leaders_total AS share_percent")
 
@@ -101,13 +107,17 @@ def numeric_rows(rows: DataFrame, field: str, into: str) -> DataFrame:
     return rows.withColumn(into, number(field)).where(F.isnotnull(into))
 
 
-def histogram(rows: DataFrame, field: str = CUTOFF_FIELD, bins: int = 20) -> DataFrame:
+def histogram(rows: DataFrame, field: str = CUTOFF_FIELD, bins: int = BINS) -> DataFrame:
     """Counts of the field's numbers in equal bins from least to greatest. The last bin includes its upper edge.
 
     If all numbers are equal, the bins reach half a point to either side of them.
     """
+    return _histogram(rows.groupBy(number_text(field).alias("text")).count(), bins)
+
+
+def _histogram(numbers: DataFrame, bins: int) -> DataFrame:
     counts = F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("counts")
-    spans = _filled_bins(rows, field, bins).groupBy("low", "high").agg(counts)
+    spans = _filled_bins(numbers, bins).groupBy("low", "high").agg(counts)
     all_bins = spans.selectExpr(
         "counts",
         "low.rough - IF(low = high, 0.5D, 0D) AS start",
@@ -122,14 +132,13 @@ def histogram(rows: DataFrame, field: str = CUTOFF_FIELD, bins: int = 20) -> Dat
     )
 
 
-def _filled_bins(rows: DataFrame, field: str, bins: int) -> DataFrame:
+def _filled_bins(numbers: DataFrame, bins: int) -> DataFrame:
     """The count ``n`` of each ``bin`` that has any, with the ``low`` and ``high`` end of all the numbers.
 
     Edges are compared in ``exact`` decimals, and in ``rough`` doubles only for a number too large for those.
     """
-    counts = rows.groupBy(number_text(field).alias("text")).count().where("text IS NOT NULL")
     value = f"struct(double(text) AS rough, try_cast(text AS {_WIDE_DECIMAL}) AS exact) AS value"
-    values = counts.selectExpr("count", value)
+    values = numbers.where("text IS NOT NULL").selectExpr("count", value)
     # The filter drops nothing. It keeps the counts in this branch too, so that both share one scan and shuffle.
     span = values.where("count > 0").selectExpr("struct(min(value) AS low, max(value) AS high)").scalar()
     exact = f"((value.exact - low.exact) * {bins}BD) DIV nullif(high.exact - low.exact, 0)"
@@ -140,15 +149,24 @@ def _filled_bins(rows: DataFrame, field: str, bins: int) -> DataFrame:
 
 
 def catalogue_report(records: DataFrame) -> DataFrame:
-    """The main figures about the records as ``section``, ``item`` and ``value``. Nothing without records."""
-    sizes = ["records", "universities", "institutions", "bac_types"]
-    overview = cardinalities(records).where("n_records > 0").selectExpr(*(f"n_{item} AS {item}" for item in sizes))
+    """The main figures about the records as ``section``, ``item`` and ``value``. Nothing without records.
+
+    The records are read twice: once for completeness, and once to count the values that all other sections need.
+    """
+    sizes = {"university": "universities", "institution": "institutions", "bac_type": "bac_types"}
+    counts = checkpoint(value_counts(records.withColumn("records", F.lit("")), ["records", *sizes, CUTOFF_FIELD]))
+
+    def counted(field: str) -> DataFrame:
+        return counts.where(F.col("field") == field).select("value", "n_records")
+
+    size = F.expr("IF(field = 'records', sum(n_records), count(*)) AS size")
+    numbers = counted(CUTOFF_FIELD).select(number_text("value").alias("text"), F.col("n_records").alias("count"))
     sections = {
-        "overview": overview.unpivot([], sizes, "item", "value"),
+        "overview": counts.where(F.col("field") != CUTOFF_FIELD).groupBy("field").agg(size).replace(sizes),
         "completeness": strict_completeness(records).select("field", "percent"),
-        "top_universities": leading_values(records, "university").select("university", "share_percent"),
-        "bac_types": value_counts(records, ["bac_type"]).select("value", "n_records"),
-        "score_histogram": histogram(records).select("bin", "n_scores"),
+        "top_universities": _leading(counted("university"), "value", LEADERS).select("value", "share_percent"),
+        "bac_types": counted("bac_type"),
+        "score_histogram": _histogram(numbers, BINS).select("bin", "n_scores"),
     }
     parts = (
         pairs.toDF("item", "value").selectExpr(f"'{section}' AS section", "string(item)", "double(value)")

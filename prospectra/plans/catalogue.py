@@ -23,7 +23,7 @@ def export_records(
     prefix: str = "records",
 ) -> DataFrame:
     """Export all records as ``<prefix>_<run_id>.json`` and ``.csv``, and return what each format reads back."""
-    rows = read_table(spark, data_dir, "detail_records", spread=True).select("record_id", *RECORD_FIELDS)
+    rows = read_table(spark, data_dir, "detail_records").select("record_id", *RECORD_FIELDS)
     as_json, as_csv = exports.export_both(rows, OutputFolder(spark, out_dir), prefix, run_id_or_now(run_id))
     both = as_json.selectExpr("'json' AS format", "*").unionByName(as_csv.selectExpr("'csv' AS format", "*"))
     return both.withColumn("score_history", history_text("score_history"))

@@ -16,7 +16,7 @@ def current_offerings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All versions of the enrichment documents, ready to be decoded."""
-    return read_table(spark, data_dir, "enrichments", spread=True)
+    return read_table(spark, data_dir, "enrichments")
 
 
 def all_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def search_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured searches with the programme links on each."""
-    return harvest.search_results(read_table(spark, data_dir, "responses", spread=True))
+    return harvest.search_results(read_table(spark, data_dir, "responses"))
 
 
 def form_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,4 +59,4 @@ def unmatched_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_pages", spread=True)
+    return read_table(spark, data_dir, "raw_pages")

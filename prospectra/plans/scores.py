@@ -9,7 +9,7 @@ from prospectra.sources.tables import read_table
 
 def validate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every history entry of every record is a number from 0 to 220 for a year from 2011 to 2024."""
-    return scores.checked_scores(read_table(spark, data_dir, "detail_records", spread=True), "record_id")
+    return scores.checked_scores(read_table(spark, data_dir, "detail_records"), "record_id")
 
 
 def score_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,4 +64,4 @@ def approx_crawl_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _served_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return captures.served_pages(read_table(spark, data_dir, "responses", spread=True))
+    return captures.served_pages(read_table(spark, data_dir, "responses"))

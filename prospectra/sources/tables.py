@@ -5,28 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from prospectra.schemas import TABLES
-from prospectra.sources import files
-
-# Spark does not cut a scan into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
 
 # A stream works off its backlog in batches of about this much input per core.
 _BATCH_BYTES_PER_CORE = 256 << 20
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read an input table with its declared schema.
-
-    ``spread`` is for jobs that do heavy work on each row. Pages compress so well that a table can be too small
-    to give every core a split and still take long to parse; such a table is dealt out to all cores. A larger
-    one is never shuffled for this.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(TABLES[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and files.size_in_bytes(spark, path) < cores * _SMALLEST_SPLIT_BYTES:
-        return table.repartition(cores)
-    return table
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def ensure_table(spark: SparkSession, data_dir: str, name: str, rows: Sequence[tuple] = ()) -> None:

@@ -13,8 +13,9 @@ from prospectra.streaming.runner import append_to_files, first_arrivals, for_eac
 
 def incremental_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse each archived page once, as its file arrives, into ``parsed_pages/kind=record`` or ``kind=reject``."""
-    pages = first_arrivals(stream_table(spark, data_dir, "raw_pages"), ["raw_id"])
-    parsed = parsing.parse_archive(pages, F.current_timestamp())
+    # Repeats are dropped after parsing, so that no HTML is shuffled or sent to Python a second time.
+    pages = stream_table(spark, data_dir, "raw_pages")
+    parsed = first_arrivals(parsing.parse_archive(pages, F.current_timestamp()), ["raw_id"])
     stored = append_to_files(parsed, OutputFolder(spark, out_dir), "parsed_pages", partition_by="kind")
     return parsing.parse_results(stored, "raw_id", "reject_reason")
 

@@ -7,9 +7,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from prospectra.operators import captures, fetching, joins, parsing
+from prospectra.operators import captures, fetching, joins, parsing, profiling
 from prospectra.registry import JOBS
 from prospectra.sources.tables import read_table
+from prospectra.streaming import jobs as streaming
 
 
 def plan_of(rows, *, executed=False):
@@ -63,3 +64,24 @@ def test_a_hot_key_is_split_even_against_a_table_reduced_by_that_key(spark, with
     )
     rows = spark.range(0, 50_000, 1, 8).selectExpr("id", "IF(id % 10 = 0, id, 1) AS key")
     assert "skew=true" in plan_of(joins.with_group_totals(rows, ["key"], F.count("*")), executed=True)
+
+
+def test_a_stream_sends_html_to_python_once_and_never_shuffles_it(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(streaming, "append_to_files", lambda stream, *_, **__: stream)
+    plan = plan_of(streaming.incremental_parse(spark, sample_dir))
+    crossings = [line for line in plan.splitlines() if re.search("ArrowEvalPython|MapInArrow|Exchange", line)]
+    assert ["html" in line for line in crossings] == [False, False, True]
+
+
+def test_the_analysis_reads_the_records_twice(spark, sample_dir, monkeypatch):
+    plans, checkpoint = [], profiling.checkpoint
+    monkeypatch.setattr(profiling, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    plans.append(plan_of(profiling.catalogue_report(read_table(spark, sample_dir, "detail_records"))))
+    assert sum(plan.count("FileScan") for plan in plans) == 2
+
+
+def test_a_large_sites_captures_are_confirmed_by_all_tasks_even_if_they_lie_together(spark, with_settings):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    responses = spark.range(0, 4000, 1, 1).selectExpr("'a.org' AS site", "'https://a.org/' || id AS url")
+    per_task = captures.on_captured_sites(responses, responses).groupBy(F.spark_partition_id()).count()
+    assert all(300 < row["count"] < 700 for row in per_task.collect())
