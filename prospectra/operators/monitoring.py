@@ -1,9 +1,9 @@
 """What the streaming monitors compute. Every reduction here gives the same result in any batches and any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prospectra.functions.times import DAY_SECONDS, utc_hour
+from prospectra.functions.times import DAY_SECONDS, utc_day, utc_hour
 from prospectra.operators.joins import skew_join
 from prospectra.operators.ranking import last_per_key, top_per_key
 from prospectra.schemas import OFFERING
@@ -36,9 +36,7 @@ def summed_outcomes(counts: DataFrame) -> DataFrame:
 
 def two_latest_runs(cutoffs: DataFrame) -> DataFrame:
     """Each offering's ``cutoff`` in its two latest runs; within a run, the greatest record id counts."""
-    per_run = last_per_key(
-        cutoffs.select(*OFFERING, "run_id", "record_id", "cutoff"), [*OFFERING, "run_id"], ["record_id"]
-    )
+    per_run = last_per_key(cutoffs, [*OFFERING, "run_id"], ["record_id"])
     return top_per_key(per_run, OFFERING, [F.desc("run_id")], 2).drop("position")
 
 
@@ -61,23 +59,28 @@ def score_alerts(latest_runs: DataFrame, points: int = ALERT_POINTS) -> DataFram
 
 
 def fetch_events(links: DataFrame, responses: DataFrame) -> DataFrame:
-    """Collected links and plain GET requests in one shape: ``kind``, ``id``, ``url``, ``micros`` and ``status``."""
+    """Links and plain GET requests in one shape: ``kind``, ``id``, ``url``, ``micros``, ``status``, ``day``."""
     collected = links.where("url IS NOT NULL").selectExpr(
         "'link' AS kind", "link_id AS id", "url", "unix_micros(collected_at) AS micros"
     )
     requested = responses.where("method = 'GET' AND params IS NULL").selectExpr(
         "'request' AS kind", "response_id AS id", "url", "unix_micros(fetched_at) AS micros", "status"
     )
-    return collected.unionByName(requested, allowMissingColumns=True)
+    return collected.unionByName(requested, allowMissingColumns=True).withColumn("day", _day(F.col("micros")))
+
+
+def _day(micros: Column) -> Column:
+    return utc_day(F.timestamp_micros(micros)).cast("string")
 
 
 def new_fetch_pairs(arrived: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """The pairs of a link and its fetch that the distinct ``arrived`` events add to those of the ``earlier`` ones."""
     if earlier is None:
         return _fetch_pairs(arrived, arrived)
-    # Literal bounds reach the Parquet scan, which then skips the history that is too old or too new to matter.
-    first, last = arrived.agg(F.min("micros") - FETCH_WINDOW_MICROS, F.max("micros") + FETCH_WINDOW_MICROS).first()
-    nearby = earlier.where(F.col("micros").between(first, last)).distinct()
+    # A literal list of days reaches the scan, which then skips the partitions that are too old or too new to matter.
+    around = F.explode(F.array(*(_day(F.col("micros") + side * FETCH_WINDOW_MICROS) for side in (-1, 0, 1))))
+    days = arrived.select(around.alias("day")).agg(F.collect_set("day")).first()[0]
+    nearby = earlier.where(F.col("day").isin(days)).distinct()
     new = arrived.join(nearby, ["kind", "id"], "left_anti")
     return _fetch_pairs(new, new.unionByName(nearby)).unionByName(_fetch_pairs(nearby, new))
 

@@ -5,6 +5,7 @@ its ``_SUCCESS`` marker, so a write that stops midway is invisible and no rename
 one writer at a time.
 """
 
+import math
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from prospectra.operators.joins import skew_join
@@ -21,8 +23,10 @@ from prospectra.sources import files
 
 RUN_ID_FORMAT = "%Y%m%d_%H%M%S"
 
-_COMMIT_NAME = re.compile(r"commit=(?P<number>\d+)-(?P<kind>full|delta)(?:-batch(?P<batch_id>\d+))?")
-_APPENDS_BETWEEN_SIZE_CHECKS = 8
+_COMMIT_NAME = re.compile(
+    r"commit=(?P<number>\d+)-(?P<kind>full|delta|from(?P<first>\d+))(?:-batch(?P<batch_id>\d+))?"
+)
+_COMMITS_BEFORE_MERGING = 8
 
 
 class FileFormat(NamedTuple):
@@ -55,7 +59,8 @@ class StoredTable:
     """The newest full commit in a folder, together with the deltas appended since.
 
     ``merge`` turns appends into upserts. It reduces the rows of several commits, which it can order by their
-    ``commit`` column, to those that stand. The rows of each single commit must already be so reduced.
+    ``commit`` column, to those that stand. The rows of each single commit must already be so reduced. Such a table
+    merges its newest commits from time to time, so that a reader always meets only a few.
 
     A write that names a ``batch_id`` is skipped if that batch is already in the table, so a stream may replay it.
     """
@@ -75,6 +80,7 @@ class StoredTable:
         """The table's current rows. Before its first write, a table with a declared schema is empty.
 
         With ``keys``, whose columns must be among those that rows are merged by, only the matching rows are merged.
+        If the partition column is one of them, only those partitions are read.
         """
         commits = self._live_commits()
         if not commits:
@@ -83,6 +89,8 @@ class StoredTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         rows = self._load(commits)
         if keys is not None:
+            if self.partition_by in keys.columns:
+                rows = rows.where(F.col(self.partition_by).isin(keys.agg(F.collect_set(self.partition_by)).first()[0]))
             rows = skew_join(rows, keys, keys.columns, "left_semi")
         return (self.merge(rows) if self.merge and len(commits) > 1 else rows).drop("commit")
 
@@ -100,17 +108,21 @@ class StoredTable:
         return self._commit(rows, "delta", batch_id)
 
     def superseded(self) -> list[str]:
-        """The folders that precede the current content. Removing them is left to the owner's retention policy."""
+        """The folders that later writes have replaced. Removing them is left to the owner's retention policy."""
         live = self._live_commits()
-        return [f"{self.path}/{name}" for name in self._all_commits() if live and name < live[0]]
+        return [f"{self.path}/{it}" for it in self._all_commits() if live and it < live[-1] and it not in live]
 
     def _compact_if_due(self) -> None:
-        """Merge the deltas once they outweigh the base, which keeps all rewriting linear in the data."""
+        """Merge the newest commits, back to one that outweighs them twice over, so that old rows are seldom moved."""
         commits = self._live_commits() if self.merge else []
-        if commits and len(commits) % _APPENDS_BETWEEN_SIZE_CHECKS == 0:
-            base, *deltas = (files.size_in_bytes(self.spark, f"{self.path}/{name}") for name in commits)
-            if sum(deltas) > base:
-                self.replace(self.read())
+        if len(commits) < _COMMITS_BEFORE_MERGING:
+            return
+        sizes = [files.size_in_bytes(self.spark, f"{self.path}/{name}") for name in commits]
+        first = len(commits) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        kind = f"from{int(_COMMIT_NAME.fullmatch(commits[first - 1])['number']) + 1}" if first else "full"
+        self._commit(self.merge(self._load(commits[first:])).drop("commit"), kind, None)
 
     def _commit(self, rows: DataFrame, kind: str, batch_id: int | None) -> DataFrame:
         self.schema = self.schema or rows.schema
@@ -142,12 +154,11 @@ class StoredTable:
         return {match.string: match for match in matches if match}
 
     def _live_commits(self) -> list[str]:
-        live = []
+        live, replaced_from = [], math.inf
         for name, parts in reversed(self._all_commits().items()):
-            if self._is_finished(name):
+            if int(parts["number"]) < replaced_from and self._is_finished(name):
                 live.append(name)
-                if parts["kind"] == "full":
-                    break
+                replaced_from = 0 if parts["kind"] == "full" else int(parts["first"] or parts["number"])
         return live[::-1]
 
     def _is_finished(self, commit: str) -> bool:

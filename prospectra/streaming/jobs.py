@@ -1,14 +1,17 @@
 """Jobs that keep tables up to date while pages, captures, links, records and documents arrive."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospectra.operators import captures, enrichment, monitoring, parsing, records
+from prospectra.operators.ranking import last_per_key
 from prospectra.schemas import OFFERING
 from prospectra.session import run_together
 from prospectra.sources.outputs import OutputFolder
 from prospectra.sources.tables import stream_table
-from prospectra.streaming.runner import append_to_files, first_arrivals, for_each_batch
+from prospectra.streaming.runner import append_to_files, first_arrivals, for_each_batch, in_site_buckets
 
 
 def incremental_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,11 +72,13 @@ def stream_link_fetches(spark: SparkSession, data_dir: str, out_dir: str | None
     events = monitoring.fetch_events(
         stream_table(spark, data_dir, "ramz_links"), stream_table(spark, data_dir, "responses")
     )
-    history = folder.table("fetch_events", schema=events.withColumn("batch_id", F.lit(0).cast("long")).schema)
-    pairs = folder.table("link_fetches", schema=monitoring.new_fetch_pairs(events, None).schema)
+    shape = events.withColumn("batch_id", F.lit(0).cast("long"))
+    history = folder.table("fetch_events", schema=shape.schema, partition_by="day", merge=_by_day)
+    pairs = folder.table("link_fetches", schema=monitoring.new_fetch_pairs(events, None).schema, merge=lambda it: it)
 
     def pair(batch: DataFrame, batch_id: int) -> None:
-        arrived = history.append(batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        stamped = batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
+        arrived = history.append(_by_day(stamped), batch_id)
         earlier = history.read().where(f"batch_id < {batch_id}").drop("batch_id") if batch_id else None
         pairs.append(monitoring.new_fetch_pairs(arrived.drop("batch_id"), earlier), batch_id)
 
@@ -84,40 +89,43 @@ def stream_link_fetches(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_score_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep ``open_alerts``: the offerings whose cutoff moved by five points or more between their two latest runs.
 
-    A batch judges afresh only the offerings that it touches, which also withdraws alerts that no longer hold.
+    A batch judges afresh only the offerings that it touches, and appends a row for each. One without a
+    ``direction`` withdraws any earlier alert.
     """
     folder = OutputFolder(spark, out_dir)
     arriving = stream_table(spark, data_dir, "detail_records")
-    cutoffs = records.with_cutoff(arriving).select(*OFFERING, "run_id", "record_id", "cutoff")
-    latest_runs = folder.table("latest_runs", schema=cutoffs.schema, merge=monitoring.two_latest_runs)
-    alerts = folder.table("open_alerts", schema=monitoring.score_alerts(cutoffs).schema)
+    cutoffs = in_site_buckets(records.with_cutoff(arriving).select(*OFFERING, "run_id", "record_id", "cutoff"))
+    runs = folder.table("latest_runs", schema=cutoffs.schema, partition_by="bucket", merge=monitoring.two_latest_runs)
+    alerts = folder.table("open_alerts", schema=monitoring.score_alerts(cutoffs).schema, merge=_last_written(OFFERING))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        touched = latest_runs.append(monitoring.two_latest_runs(batch), batch_id).select(*OFFERING)
-        judged = monitoring.score_alerts(latest_runs.read(touched))
-        alerts.replace(alerts.read().join(touched, list(OFFERING), "left_anti").unionByName(judged), batch_id)
+        touched = runs.append(monitoring.two_latest_runs(batch), batch_id).select(*OFFERING, "bucket").distinct()
+        judged = monitoring.score_alerts(runs.read(touched))
+        alerts.append(touched.drop("bucket").join(judged, list(OFFERING), "left"), batch_id)
 
     for_each_batch(cutoffs, folder, "open_alerts", update)
-    return alerts.read()
+    return alerts.read().where("direction IS NOT NULL")
 
 
 def stream_employment_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep ``employment_stats``: each site's mean employment rate and starting salary over its current documents.
 
-    A batch recomputes only the sites that it touches. Malformed payloads are appended to ``malformed_arrivals``.
+    A batch appends only the sites that it touches, recomputed. Malformed payloads go to ``malformed_arrivals``.
     """
     folder = OutputFolder(spark, out_dir)
     enrichments = stream_table(spark, data_dir, "enrichments")
-    shape = enrichment.employment_figures(enrichments)
-    figures = folder.table("employment_figures", schema=shape.schema, merge=enrichment.newest_versions)
-    statistics = folder.table("employment_stats", schema=enrichment.site_employment(shape).schema)
+    shape = in_site_buckets(enrichment.employment_figures(enrichments))
+    figures = folder.table(
+        "employment_figures", schema=shape.schema, partition_by="bucket", merge=enrichment.newest_versions
+    )
+    summary = enrichment.site_employment(shape)
+    statistics = folder.table("employment_stats", schema=summary.schema, merge=_last_written(["site"]))
     malformed = folder.table("malformed_arrivals")
 
     def update_statistics(batch: DataFrame, batch_id: int) -> None:
-        arrived = enrichment.newest_versions(enrichment.employment_figures(batch))
-        touched = figures.append(arrived, batch_id).select("site").distinct()
-        recomputed = enrichment.site_employment(figures.read(touched))
-        statistics.replace(statistics.read().join(touched, "site", "left_anti").unionByName(recomputed), batch_id)
+        arrived = in_site_buckets(enrichment.newest_versions(enrichment.employment_figures(batch)))
+        touched = figures.append(arrived, batch_id).select("site", "bucket").distinct()
+        statistics.append(enrichment.site_employment(figures.read(touched)), batch_id)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         run_together(
@@ -128,3 +136,12 @@ def stream_employment_stats(spark: SparkSession, data_dir: str, out_dir: str | N
 
     for_each_batch(enrichments, folder, "employment_stats", update)
     return statistics.read()
+
+
+def _last_written(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: last_per_key(rows, keys, ["commit"])
+
+
+def _by_day(events: DataFrame) -> DataFrame:
+    """Gather each day into few files. Spark splits a day that is too large for one task."""
+    return events.hint("rebalance", "day")

@@ -2,13 +2,16 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
+from prospectra.operators.ranking import last_per_key
 from prospectra.registry import JOBS, result_sql
+from prospectra.sources.outputs import OutputFolder
 from prospectra.streaming import jobs
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
-from tests.support.tables import RUNS, add_file, record, run_sql, table_rows, write_tables
+from tests.support.tables import RUNS, add_file, at, document, link, record, run_sql, table_rows, write_tables
 
 INPUTS = {
     "incremental_parse": ["raw_pages"],
@@ -73,3 +76,38 @@ def test_a_late_run_withdraws_an_alert(spark, tmp_path):
     first, last = record(1, "10101", "123.01"), record(2, "10101", "128.01", run_id=RUNS[2])
     assert alerts_after(first, last) == [(123.01, 128.01, "up")]
     assert alerts_after(record(3, "10101", "126", run_id=RUNS[1])) == []
+
+
+def rows_written(folder):
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
+
+
+def test_fifty_small_batches_keep_few_commits_live_and_leave_a_large_base_alone(spark, tmp_path):
+    table = OutputFolder(spark, tmp_path).table("state", merge=lambda rows: last_per_key(rows, ["id"], ["commit"]))
+    table.append(spark.range(0, 50_000, 1, 1).selectExpr("id", "0 AS batch"), 0)
+    for batch in range(1, 51):
+        table.append(spark.range(batch, batch + 2, 1, 1).selectExpr("id", f"{batch} AS batch"), batch)
+        assert len(list(tmp_path.glob("state/commit=*"))) - len(table.superseded()) <= 8
+    assert rows_written(tmp_path) < 50_000 + 50 * 10
+    assert tuples_of(table.read().where("batch > 0")) == [(it, min(it, 50)) for it in range(1, 52)]
+    assert table.read().count() == 50_000
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "row"),
+    [
+        ("stream_score_alerts", "detail_records", lambda n, site: record(n, cutoff="100", site=site)),
+        ("stream_employment_stats", "enrichments", lambda n, site: document(n, {}, site=site)),
+        ("stream_link_fetches", "ramz_links", lambda n, site: link(n, site=site, collected_at=at(n))),
+    ],
+)
+def test_a_small_batch_neither_reads_nor_rewrites_unrelated_history(spark, tmp_path, name, table, row):
+    data, out = write_tables(tmp_path / "data", **{table: [row(n, "old.org") for n in range(100)]}), tmp_path / "out"
+    JOBS[name](spark, data, out)
+    # The stored history is corrupted on purpose, so that reading any of it would fail.
+    history = set(out.rglob("part-*.parquet"))
+    for path in history:
+        path.write_bytes(b"unreadable")
+    add_file(data, table, [row(1000, "new.org")])
+    JOBS[name](spark, data, out)
+    assert 1 <= sum(pq.read_metadata(path).num_rows for path in set(out.rglob("part-*.parquet")) - history) <= 2
