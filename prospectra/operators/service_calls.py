@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prospectra.functions.text import if_stated, name_key, squeeze
+from prospectra.functions.text import if_stated, is_stated, name_key, squeeze
 from prospectra.functions.times import parse_utc_time
 from prospectra.operators.joins import skew_join, with_group_totals
 from prospectra.operators.ranking import drop_copies, last_per_key
@@ -93,16 +93,19 @@ def open_tasks(register: DataFrame, calls: DataFrame) -> DataFrame:
 def institution_profiles(register: DataFrame, calls: DataFrame, offerings: DataFrame, images: DataFrame) -> DataFrame:
     """Each institution with the best description that a logged call returned, and its usable images.
 
-    An answer that was grounded in a search beats one that was not, and then the newer one wins. ``images`` are the
-    listed images of programmes, which ``offerings`` tie to their institution.
+    Its ``state`` says whether that is a ``full`` answer, only the ``preview`` that a log kept of one, or ``none``. An
+    answer that was grounded in a search wins, then a full one, then the newer. ``images`` are the listed images of
+    programmes, which ``offerings`` tie to their institution.
     """
     answers = calls.where("task = 'description' AND success AND name_key <> ''").withColumns(
         {
             "description": F.coalesce(if_stated("response"), if_stated("response_preview")),
             "grounded": F.expr("has_grounding IS TRUE"),
+            "is_full": is_stated("response"),
         }
     )
-    best = last_per_key(answers.where("description IS NOT NULL"), _INSTITUTION, ["grounded", "called_at", "log_id"])
+    preference = ["grounded", "is_full", "called_at", "log_id", "service"]
+    best = last_per_key(answers.where("description IS NOT NULL"), _INSTITUTION, preference)
 
     hosts = offerings.select(*PROGRAMME, name_key(if_stated("institution")).alias("name_key")).dropna().distinct()
     usable = images.where("image_list = 'institution_images' AND state = 'ok'").join(hosts, list(PROGRAMME))
@@ -114,14 +117,23 @@ def institution_profiles(register: DataFrame, calls: DataFrame, offerings: DataF
         "institution_id",
         "site",
         "table_institution",
+        "CASE is_full WHEN true THEN 'full' WHEN false THEN 'preview' ELSE 'none' END AS state",
         "description",
         "grounded",
         "log_id",
+        "service",
         "called_at AS described_at",
         "coalesce(n_images, 0) AS n_images",
         "cover_image",
     )
 
 
+def remaining_calls(profiles: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The :func:`open_tasks`, and as ``incomplete`` the further descriptions that the profiles lack in full."""
+    lacking = profiles.where("state <> 'full'").selectExpr("institution_id", "'description' AS task")
+    both = tasks.join(lacking, ["institution_id", "task"], "full")
+    return both.selectExpr("institution_id", "task", "coalesce(state, 'incomplete') AS state")
+
+
 def _keyed(register: DataFrame) -> DataFrame:
     return register.withColumn("name_key", name_key("table_institution"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from prospectra.operators import assets, enrichment, service_calls
 from prospectra.plans.inputs import all_documents, all_records, current_offerings
 from prospectra.schemas import PROGRAMME
+from prospectra.session import checkpoint
 from prospectra.sources.outputs import OutputFolder
 from prospectra.sources.tables import read_table
 
@@ -81,18 +82,22 @@ def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return service_calls.open_tasks(read_table(spark, data_dir, "institutions"), calls)
 
 
-def describe_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every registered institution its best logged description and its verified images.
+def describe_institutions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give every registered institution its best logged description, marked if it is an excerpt, and its images.
 
-    The job calls no service itself. It uses the calls and downloads that were captured, and names the log that each
-    description came from; :func:`enrichment_backlog` lists the calls that are still to be made.
+    The job calls no service itself, but uses the calls and downloads that were captured. It writes ``calls_used``,
+    the call behind each description, and ``calls_open``: the tasks that are ``untried`` or need a ``retry``, and the
+    descriptions that were answered but are ``incomplete`` in the log.
     """
-    return service_calls.institution_profiles(
-        read_table(spark, data_dir, "institutions"),
-        service_calls.logged_calls(read_table(spark, data_dir, "call_logs")),
-        current_offerings(spark, data_dir),
-        _listed_images(spark, data_dir),
+    register = read_table(spark, data_dir, "institutions")
+    calls = checkpoint(service_calls.logged_calls(read_table(spark, data_dir, "call_logs")))
+    offerings, images = current_offerings(spark, data_dir), _listed_images(spark, data_dir)
+    profiles = checkpoint(service_calls.institution_profiles(register, calls, offerings, images))
+    OutputFolder(spark, out_dir).save_all(
+        calls_used=profiles.where("state <> 'none'").select("institution_id", "log_id", "service", "described_at"),
+        calls_open=service_calls.remaining_calls(profiles, service_calls.open_tasks(register, calls)),
     )
+    return profiles
 
 
 def _listed_images(spark: SparkSession, data_dir: str) -> DataFrame:

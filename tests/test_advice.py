@@ -3,6 +3,7 @@
 import json
 
 from prospectra.plans import enrichment, predictions
+from prospectra.sources.outputs import OutputFolder
 from tests.support.compare import rows_of, tuples_of
 from tests.support.tables import SITE, START, document, record, write_tables
 
@@ -86,8 +87,8 @@ def test_a_career_path_starts_from_the_best_prospect_within_reach(spark, tmp_pat
 
 
 def test_an_institution_gets_its_grounded_description_and_only_real_images(spark, tmp_path):
-    def log(log_id, **services):
-        about = {"timestamp": f"2025-07-0{log_id} 00:00:00", "test_university": {"institution": "Law  School"}}
+    def log(log_id, name="Law  School", **services):
+        about = {"timestamp": f"2025-07-0{log_id} 00:00:00", "test_university": {"institution": name}}
         return dict(log_id=log_id, site=SITE, payload=json.dumps(about | services))
 
     contents = {"a.jpg": b"<html>", "b.jpg": b"\xff\xd8\xff"}
@@ -95,13 +96,15 @@ def test_an_institution_gets_its_grounded_description_and_only_real_images(spark
     data = write_tables(
         tmp_path,
         institutions=[
-            register | dict(institution_id=at, table_institution=it) for at, it in enumerate(["Law School", "X"])
+            register | dict(institution_id=at, table_institution=it) for at, it in enumerate(["Law School", "X", "Y"])
         ],
         # The answers are made up for the test.
         call_logs=[
             log(1, gemini_search_grounding={"success": True, "has_grounding": True, "response_preview": "Grounded."}),
             log(2, gemini_analysis={"success": True, "response": "Newer, but not grounded."}),
             log(3, gemini_search_grounding={"success": False, "has_grounding": True, "response_preview": "Failed."}),
+            log(4, "Y", gemini_analysis={"success": True, "response": "Whole."}),
+            log(5, "Y", gemini_search_grounding={"success": True, "response_preview": "Newer, but cut"}),
         ],
         detail_records=[record(1, institution="LawSchool")],
         enrichments=[document(1, {"institution_images": [*contents, "never-downloaded.jpg"]})],
@@ -110,11 +113,16 @@ def test_an_institution_gets_its_grounded_description_and_only_real_images(spark
             for at, it in enumerate(contents)
         ],
     )
-    found = enrichment.describe_institutions(spark, data)
-    assert tuples_of(found, "institution_id", "description", "log_id", "n_images", "cover_image") == [
-        (0, "Grounded.", 1, 1, "b.jpg"),
-        (1, None, None, 0, None),
+    out = OutputFolder(spark, tmp_path / "out")
+    found = enrichment.describe_institutions(spark, data, out.path)
+    assert tuples_of(found, "institution_id", "state", "description", "log_id", "n_images", "cover_image") == [
+        (0, "preview", "Grounded.", 1, 1, "b.jpg"),
+        (1, "none", None, None, 0, None),
+        (2, "full", "Whole.", 4, 0, None),
     ]
+    assert tuples_of(out.table("calls_used").read(), "institution_id", "log_id") == [(0, 1), (2, 4)]
+    still_open = out.table("calls_open").read().where("task = 'description'")
+    assert tuples_of(still_open, "institution_id", "state") == [(0, "incomplete"), (1, "untried")]
 
 
 def test_web_searches_name_the_country_if_one_is_given(spark, awkward_dir):
