@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from prospectra.functions.expressions import ColumnOrName, as_column
-from prospectra.functions.text import SPACES
+from prospectra.functions.text import SPACES, strip, whole_match
 
 MIN_SCORE, MAX_SCORE = 0, 220
 FIRST_YEAR, LAST_YEAR = 2011, 2024
@@ -36,6 +36,11 @@ def _number_before(text: ColumnOrName, suffix: str) -> Column:
     return F.nullif(F.regexp_extract(text, rf"\A{SPACES}({_NUMBER}){suffix}{SPACES}\z", 1), F.lit(""))
 
 
+def seats(capacity: ColumnOrName = "capacity_2025") -> Column:
+    """A record's number of seats, if its stripped capacity is one to nine ASCII digits; else null."""
+    return whole_match(strip(capacity), "[0-9]{1,9}").cast("long")
+
+
 def in_score_range(score: ColumnOrName) -> Column:
     """Whether a number is a possible admission score."""
     return as_column(score).between(MIN_SCORE, MAX_SCORE)

@@ -19,8 +19,9 @@ from prospectra.sources.json_text import decode_object, malformed_objects, only_
 
 REPORT_DATE = date(2025, 8, 1)
 
-# The percentage of each group's items that a site's catalogue should have.
+# The percentage of each group's items that a site's catalogue should have, and of its documents to be verified.
 COMPLETENESS_TARGETS = {"essential": 100, "enhanced": 85, "visual": 90, "career": 80}
+VERIFIED_TARGET = 95
 ESSENTIAL_FIELDS = ("ramz_code", "bac_type", "university", "governorate", "institution", "specialization")
 
 RATE = "employment_data.employment_rate_12_months"
@@ -38,8 +39,9 @@ def documents(enrichments: DataFrame, *members: str) -> DataFrame:
 
 
 def malformed_documents(enrichments: DataFrame) -> DataFrame:
-    """The rows that :func:`documents` leaves out, unchanged."""
-    return malformed_objects(enrichments, "payload")
+    """The rows that :func:`documents` leaves out, with the ``reason``."""
+    reason = first_label([("no_payload", is_blank("payload"))], "not_one_json_object")
+    return malformed_objects(enrichments, "payload").withColumn("reason", reason)
 
 
 def documents_without_record(enrichments: DataFrame, records: DataFrame) -> DataFrame:
@@ -185,6 +187,19 @@ def completeness_verdicts(per_record: DataFrame) -> DataFrame:
     )
 
 
+def verification_verdicts(records: DataFrame, enrichments: DataFrame, target: int = VERIFIED_TARGET) -> DataFrame:
+    """Whether at least ``target`` percent of the current documents of each site's programmes are verified."""
+    current = current_documents(enrichments, "verification_status")
+    programmes = records.select(*PROGRAMME).distinct().join(current, list(PROGRAMME), "left")
+    counts = programmes.groupBy("site").agg(
+        F.count("*").alias("n_programs"),
+        F.count("enrichment_id").alias("n_documents"),
+        F.count_if(F.col("verification_status") == "Verified").alias("n_verified"),
+    )
+    passed = f"n_documents > 0 AND 100 * n_verified >= {target} * n_documents AS passed"
+    return counts.selectExpr("*", "try_divide(100 * n_verified, n_documents) AS percent", passed)
+
+
 def employment_figures(enrichments: DataFrame) -> DataFrame:
     """Each document version reduced to what :func:`site_employment` needs."""
     return documents(enrichments, RATE, f"{SALARIES}.starting_salary_average").select(

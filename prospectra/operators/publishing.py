@@ -28,8 +28,8 @@ PUBLISHED_NAMES = {
 }
 
 
-def published_offerings(offerings: DataFrame, links: DataFrame, register: DataFrame) -> DataFrame:
-    """The complete offerings with ``site`` and the 14 fields; ``historical_scores`` maps years to score text."""
+def published_offerings(offerings: DataFrame, links: DataFrame, register: DataFrame, *kept: str) -> DataFrame:
+    """The complete offerings with any ``kept`` columns, ``site`` and the 14 fields. Historical scores stay text."""
     link_key = ["ramz_url", "bac_type"]
     named_links = links.selectExpr("link_id", "url AS ramz_url", "bac_text AS bac_type", "ramz_id", "bac_value")
     newest_links = last_per_key(named_links, link_key, ["link_id"])
@@ -41,7 +41,7 @@ def published_offerings(offerings: DataFrame, links: DataFrame, register: DataFr
         {"university_key": name_key("university"), "historical_scores": F.coalesce(scores, F.create_map())}
     )
     identified = skew_join(skew_join(complete, newest_links, link_key), universities, ["site", "university_key"])
-    return identified.withColumnsRenamed(PUBLISHED_NAMES).select("site", *PUBLISHED_FIELDS)
+    return identified.withColumnsRenamed(PUBLISHED_NAMES).select(*kept, "site", *PUBLISHED_FIELDS)
 
 
 def incomplete_offerings(offerings: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prospectra.functions.expressions import computed_once
-from prospectra.functions.scores import in_score_range, is_score_year, number
-from prospectra.functions.text import is_stated, name_key, or_unknown, strip, whole_match
+from prospectra.functions.scores import in_score_range, is_score_year, number, seats
+from prospectra.functions.text import is_stated, name_key, or_unknown
 from prospectra.operators.joins import skew_join
 from prospectra.operators.ranking import describe_values, running_totals
 from prospectra.operators.records import with_cutoff
@@ -79,8 +79,7 @@ def score_quantiles(offerings: DataFrame, percents: Sequence[int] = (10, 25, 50,
 def seat_totals(offerings: DataFrame) -> DataFrame:
     """Offerings and seats per region and training field, with a subtotal per region and a grand total."""
     keys = ["governorate", "training_field"]
-    seats = whole_match(strip("capacity_2025"), "[0-9]{1,9}").cast("long")
-    figures = {"n_offerings": F.count("*"), "n_with_capacity": F.count(seats), "total_seats": F.sum(seats)}
+    figures = {"n_offerings": F.count("*"), "n_with_capacity": F.count(seats()), "total_seats": F.sum(seats())}
     named = offerings.groupBy(*(or_unknown(key).alias(key) for key in keys))
     fields = named.agg(*(figure.alias(name) for name, figure in figures.items()))
 

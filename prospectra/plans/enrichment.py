@@ -33,6 +33,11 @@ def completeness_gate(spark: SparkSession, data_dir: str, out_dir: str | None =
     return enrichment.completeness_verdicts(OutputFolder(spark, out_dir).save("record_completeness", per_record))
 
 
+def verification_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test each site against the target that 95 percent of its programmes' current documents are verified."""
+    return enrichment.verification_verdicts(all_records(spark, data_dir), all_documents(spark, data_dir))
+
+
 def flatten_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten every document version into sector rows with numeric rates, and check that the shares total 100.
 

@@ -12,6 +12,7 @@ from prospectra.plans import (
     crawl,
     enrichment,
     fetching,
+    guide,
     institutions,
     links,
     parsing,
@@ -40,6 +41,7 @@ JOB_MODULES = (
     institutions,
     enrichment,
     predictions,
+    guide,
     streaming,
 )
 

@@ -104,6 +104,14 @@ TABLES = {
         score=DoubleType(),
         **_texts("governorate", "preferred_field"),
     ),
+    "job_postings": _struct(
+        posting_id=LONG,
+        **_texts("sector", "job_title"),
+        skills=ArrayType(TEXT),
+        governorate=TEXT,
+        salary=LONG,
+        posted_at=TIME,
+    ),
     "bac_tracks": _struct(**_texts("bac_value", "bac_text", "prefix")),
     "program_codes": _struct(**_texts("program_code", "program_name")),
 }

@@ -1,14 +1,14 @@
-"""Jobs that keep tables up to date while pages, captures, links, records and documents arrive."""
+"""Jobs that keep tables up to date while pages, captures, links, records, documents and adverts arrive."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prospectra.operators import captures, enrichment, monitoring, parsing, records
+from prospectra.operators import captures, enrichment, market, monitoring, parsing, records
 from prospectra.operators.ranking import last_per_key
 from prospectra.schemas import OFFERING
-from prospectra.session import run_together
+from prospectra.session import checkpoint, run_together
 from prospectra.sources.outputs import OutputFolder
 from prospectra.sources.tables import stream_table
 from prospectra.streaming.runner import append_to_files, first_arrivals, for_each_batch, in_site_buckets
@@ -138,6 +138,33 @@ def stream_employment_stats(spark: SparkSession, data_dir: str, out_dir: str | N
     return statistics.read()
 
 
+def stream_market_trends(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep ``market_flags``: the quarters in which a sector or skill was named far more or less than a year before.
+
+    A batch adds its counts to ``quarterly_counts`` and judges its own tags afresh, or all tags if it widens the
+    observed span. Postings with an impossible date are appended to ``impossible_dates``, with the reason.
+    """
+    folder = OutputFolder(spark, out_dir)
+    postings = first_arrivals(stream_table(spark, data_dir, "job_postings"), ["posting_id"])
+    shape = market.quarterly_counts(postings)
+    counts = folder.table("quarterly_counts", schema=shape.schema, merge=market.summed_counts)
+    flags = folder.table("market_flags", schema=market.tag_flags(shape, 0, 0).schema, merge=_last_written(market.TAG))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        batch = checkpoint(batch.withColumn("reason", market.date_fault()))
+        folder.table("impossible_dates").append(batch.where("reason IS NOT NULL"), batch_id)
+        added = counts.append(market.quarterly_counts(batch), batch_id)
+        if own := market.quarter_totals(added):
+            totals = market.quarter_totals(counts.read())
+            span = min(totals), max(totals)
+            is_wider = any(own.get(end) == totals[end] for end in span)
+            touched = None if is_wider else added.select(*market.TAG).distinct()
+            flags.append(market.tag_flags(counts.read(touched), *span), batch_id)
+
+    for_each_batch(postings, folder, "market_flags", update)
+    return market.flag_rows(flags.read())
+
+
 def _last_written(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: last_per_key(rows, keys, ["commit"])
 

@@ -79,6 +79,7 @@ def awkward_tables(seed):
         "student_profiles": [make.student(student_id) for student_id in range(300)],
         "bac_tracks": [dict(zip(("bac_value", "bac_text", "prefix"), track)) for track in tracks],
         "program_codes": [dict(program_code=it, program_name=make.choice(NAMES)) for it in ("101", "012", "7", "200")],
+        "job_postings": make.with_repeats([make.posting(posting_id) for posting_id in range(600)]),
     }
 
 
@@ -326,13 +327,25 @@ class _Maker(random.Random):
             "last_updated": self.mostly(
                 ["2024-07-31", "2024-08-01", "2026-01-01"], ["2025-02-30", "2025-1-5", "2025-01-05 "]
             ),
-            "verification_status": "Verified",
+            "verification_status": "Verified" if enrichment_id % 9 else "verified",
         }
         programme = dict(
             site=self.choice(SITES), ramz_code=self.mostly(CODES, [str(self.randrange(20000, 20500))], 0.6)
         )
         return dict(enrichment_id=enrichment_id, payload=self.json_text(payload), received_at=self.time()) | programme
 
+    def posting(self, posting_id):
+        edges = [(2000, 1), (2023, 1), (2023, 4), (2024, 1), (2024, 4), (2024, 4), (2025, 1), (2025, 8)]
+        posted_at = datetime(*self.choice(edges), 1, tzinfo=UTC) - timedelta(microseconds=self.choice([0, 0, 1]))
+        return dict(
+            posting_id=posting_id,
+            sector=self.mostly(["P", " p\xa0", "Q", "Only advertised"], MISSING),
+            skills=self.mostly([self.some(["Excel", " excel\xa0", "ÉCRIT", "", None, "SQL"], 4)], [None]),
+            governorate=self.mostly(["North", "South", " North"], MISSING),
+            salary=self.choice([900, 1000, 1700, 0, -1, None]),
+            posted_at=self.mostly([posted_at], [None], 0.95),
+        )
+
     def call_log(self, log_id):
         times = (
             ["2025-07-01 10:00:00", "2025-07-02 23:59:59"], ["2025-07-03", "2025-02-30 10:00:00", "2025-07-04T10:00:00"]

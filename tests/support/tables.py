@@ -103,3 +103,8 @@ def document(enrichment_id, payload, code=None, **changes):
     text = json.dumps(payload) if isinstance(payload, dict) else payload
     code = code or str(10000 + enrichment_id)
     return dict(enrichment_id=enrichment_id, site=SITE, ramz_code=code, payload=text, received_at=START) | changes
+
+
+def posting(posting_id, day, sector=None, **changes):
+    posted_at = day and datetime.fromisoformat(day).replace(tzinfo=UTC)
+    return dict(posting_id=posting_id, sector=sector, posted_at=posted_at) | changes

@@ -20,6 +20,7 @@ INPUTS = {
     "stream_link_fetches": ["ramz_links", "responses"],
     "stream_score_alerts": ["detail_records"],
     "stream_employment_stats": ["enrichments"],
+    "stream_market_trends": ["job_postings"],
 }
 
 
