@@ -6,9 +6,9 @@ from pyspark.sql.types import DecimalType
 
 from prospectra.functions.expressions import ColumnOrName, as_column
 from prospectra.functions.text import SPACES, strip, whole_match
+from prospectra.layout import STANDARD_RULES
 
 MIN_SCORE, MAX_SCORE = 0, 220
-FIRST_YEAR, LAST_YEAR = 2011, 2024
 CUTOFF_FIELD = "last_oriented_score_2024"
 
 # Fifteen decimals are the most that keep a three-digit score within Spark's fast 64-bit decimals.
@@ -46,9 +46,9 @@ def in_score_range(score: ColumnOrName) -> Column:
     return as_column(score).between(MIN_SCORE, MAX_SCORE)
 
 
-def is_score_year(year: ColumnOrName) -> Column:
+def is_score_year(year: ColumnOrName, years: range = STANDARD_RULES.years) -> Column:
     """Whether the text is exactly one of the years that the catalogue covers."""
-    return as_column(year).rlike(rf"\A(?:{'|'.join(map(str, range(FIRST_YEAR, LAST_YEAR + 1)))})\z")
+    return as_column(year).rlike(rf"\A(?:{'|'.join(map(str, years))})\z")
 
 
 def exact_score(text: ColumnOrName) -> Column:

@@ -1,5 +1,9 @@
 """What an admission-guide site looks like: its paths, form fields and page labels."""
 
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
 SCHEME = "https://"
 HOME_PATH = "/index.php"
 DETAIL_PATH = "/ar/dynamique/filiere.php?id="
@@ -80,3 +84,37 @@ YEAR_SCORE_PATTERN = r"(?U)(20\d{2})[^\d]*(\d+(?:\.\d+)?)"
 
 # How a page says "yes".
 YES = "نعم"
+
+# The years that the catalogue has scores for.
+FIRST_YEAR, LAST_YEAR = 2011, 2024
+
+
+@dataclass(frozen=True)
+class SiteRules:
+    """The rules that change from site to site or from year to year, for the jobs that take them as an argument.
+
+    ``search_paths`` are tried in order after the form's own action, and ``known_codes`` are probed. ``labels`` gives
+    each page field its phrase, in order of priority. A rebuilt catalogue keeps the scores of ``years``.
+    """
+
+    search_paths: Sequence[str] = SEARCH_PATHS
+    known_codes: Sequence[str] = KNOWN_CODES
+    labels: Mapping[str, str] = field(default_factory=FIELD_LABELS.copy)
+    years: range = range(FIRST_YEAR, LAST_YEAR + 1)
+
+    def __post_init__(self) -> None:
+        if self.labels.keys() != FIELD_LABELS.keys():
+            raise ValueError(f"There must be one label for each of {', '.join(FIELD_LABELS)}.")
+        if not all(re.fullmatch(f"[0-9]{{{CODE_WIDTH}}}", code) for code in self.known_codes):
+            raise ValueError(f"A programme code has {CODE_WIDTH} digits.")
+
+
+STANDARD_RULES = SiteRules()
+
+# For the 2025 guides: shorter phrases ("capacity", "requires", "admitted") that outlast rewordings, and more codes.
+REVISED_RULES = SiteRules(
+    search_paths=SEARCH_PATHS[::-1],
+    known_codes=tuple(map(str, range(10101, 11000))),
+    labels=FIELD_LABELS | {"capacity_2025": "طاقة", "requires_test": "تتطلب", "last_oriented_score_2024": "موجه"},
+    years=range(FIRST_YEAR, 2026),
+)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prospectra.functions.scores import FIRST_YEAR, LAST_YEAR, MAX_SCORE, MIN_SCORE
+from prospectra.functions.scores import MAX_SCORE, MIN_SCORE
+from prospectra.layout import FIRST_YEAR, LAST_YEAR
 from prospectra.models.regression import clamp, fit_linear
 from prospectra.operators.scores import PER_RECORD, valid_scores
 from prospectra.session import checkpoint, run_together

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from prospectra.functions.expressions import computed_once
-from prospectra.functions.scores import LAST_YEAR, in_score_range, number
+from prospectra.functions.scores import in_score_range, number
+from prospectra.layout import LAST_YEAR
 from prospectra.session import checkpoint
 
 PROFILE_YEARS = range(LAST_YEAR - 4, LAST_YEAR + 1)

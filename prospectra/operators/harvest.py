@@ -1,6 +1,7 @@
 """Programme links by way of the search form: its tracks, its endpoints and the links in their results."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,10 +100,10 @@ def link_rows(pages: DataFrame, links: ColumnOrName) -> DataFrame:
     return pages.select("*", F.posexplode(links)).selectExpr("*", "pos + 1L AS position", "col.*").drop("pos", "col")
 
 
-def form_links(tracks: DataFrame, results: DataFrame) -> DataFrame:
+def form_links(tracks: DataFrame, results: DataFrame, paths: Sequence[str] = layout.SEARCH_PATHS) -> DataFrame:
     """For each of :func:`form_tracks`, the links of the first endpoint whose answer in ``results`` has any."""
     fruitful = _search_answers(results).where("size(links) > 0")
-    answered = skew_join(_searches(tracks), fruitful.hint("merge"), ["url", "params"], "inner").drop("url")
+    answered = skew_join(_searches(tracks, paths), fruitful.hint("merge"), ["url", "params"], "inner").drop("url")
     winners = first_per_key(answered, ["site", "bac_value"], ["endpoint_rank"])
     track = ["bac_text", "track_position", "endpoint_rank", "method"]
     return link_rows(winners, "links").select("site", "bac_value", "ramz_code", *track, "position", "ramz_id", "url")
@@ -118,10 +119,10 @@ def next_searches(tracks: DataFrame, results: DataFrame) -> DataFrame:
     return first.where("method IS NOT NULL").select("site", "url", "method", "params")
 
 
-def _searches(tracks: DataFrame) -> DataFrame:
+def _searches(tracks: DataFrame, paths: Sequence[str] = layout.SEARCH_PATHS) -> DataFrame:
     """The ``url`` and ``params`` of each track's search at every endpoint, the form's own action first."""
     own_endpoint = F.when(F.col("action") != "", resolve_url(site_url("site", F.lit("")), "action"))
-    endpoints = F.array(own_endpoint, *(site_url("site", F.lit(path)) for path in layout.SEARCH_PATHS))
+    endpoints = F.array(own_endpoint, *(site_url("site", F.lit(path)) for path in paths))
     return tracks.withColumnRenamed("position", "track_position").select(
         "*",
         F.format_string(layout.SEARCH_PARAMS, "bac_value").alias("params"),

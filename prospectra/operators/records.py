@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prospectra.functions.expressions import computed_once, first_label, size_or_zero
-from prospectra.functions.scores import CUTOFF_FIELD, exact_score
+from prospectra.functions.scores import CUTOFF_FIELD, exact_score, history_text, is_score_year
 from prospectra.functions.text import shorten
-from prospectra.operators.ranking import last_per_key, top_per_key
+from prospectra.operators.ranking import first_per_key, last_per_key, top_per_key
 from prospectra.schemas import OFFERING, PAGE_FIELDS, RECORD_FIELDS, RUN
 
 PREVIEW_FIELDS = ("university", "institution", "specialization", "bac_type", CUTOFF_FIELD)
@@ -87,3 +87,25 @@ def catalogue_actions(catalogue: DataFrame) -> DataFrame:
     action = first_label([("inserted", ~F.col("was_stored")), ("updated", F.col("from_page"))], "kept")
     n_scores = size_or_zero("score_history").alias("n_scores")
     return catalogue.select(*OFFERING, action.alias("action"), "run_id", "ramz_url", *PAGE_FIELDS, n_scores)
+
+
+def first_listed(parsed: DataFrame, years: range) -> DataFrame:
+    """The record of each offering whose link has the lowest ``position``, with only the scores of ``years``."""
+    history = F.map_filter("score_history", lambda year, _: is_score_year(year, years))
+    firsts = first_per_key(parsed.where("kind = 'record'"), OFFERING, ["position"])
+    return firsts.withColumn("score_history", history).select("site", *RECORD_FIELDS)
+
+
+def catalogue_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row for each offering that was ``added`` or ``removed``, and one for each ``changed`` field of the others."""
+    texts = F.array(*PAGE_FIELDS, history_text("score_history"))
+    before, after = old.select(*OFFERING, texts.alias("old")), new.select(*OFFERING, texts.alias("new"))
+    change = first_label([("added", F.isnull("old")), ("removed", F.isnull("new"))], "changed").alias("change")
+    fields = F.inline_outer(F.arrays_zip(F.lit([*PAGE_FIELDS, "score_history"]), "old", "new"))
+    return (
+        before.join(after, list(OFFERING), "full")
+        .where("old IS DISTINCT FROM new")
+        .select(*OFFERING, change, fields.alias("field", "old_value", "new_value"))
+        .where("field IS NULL OR old_value <> new_value")
+        .selectExpr(*OFFERING, "coalesce(field, '') AS field", "change", "old_value", "new_value")
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prospectra.layout import KNOWN_CODES
+from prospectra.layout import STANDARD_RULES, SiteRules
 from prospectra.operators import discovery, harvest, link_lists, records
 from prospectra.session import checkpoint
 from prospectra.sources import data_files
@@ -34,24 +34,25 @@ def search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return harvest.search_results(read_table(spark, data_dir, "responses"))
 
 
-def form_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_links(spark: SparkSession, data_dir: str, rules: SiteRules = STANDARD_RULES) -> DataFrame:
     """The links that each site's search form leads to."""
-    return harvest.form_links(harvest.form_tracks(search_forms(spark, data_dir)), search_results(spark, data_dir))
+    tracks = harvest.form_tracks(search_forms(spark, data_dir))
+    return harvest.form_links(tracks, search_results(spark, data_dir), rules.search_paths)
 
 
-def pattern_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def pattern_links(spark: SparkSession, data_dir: str, rules: SiteRules = STANDARD_RULES) -> DataFrame:
     """The links that probing the known codes found."""
-    hits = discovery.answered_ids(read_table(spark, data_dir, "responses"), KNOWN_CODES)
-    return discovery.pattern_links(hits, read_table(spark, data_dir, "bac_tracks"))
+    hits = discovery.answered_ids(read_table(spark, data_dir, "responses"), rules.known_codes)
+    return discovery.pattern_links(hits, read_table(spark, data_dir, "bac_tracks"), rules.known_codes)
 
 
-def offered_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def offered_links(spark: SparkSession, data_dir: str, rules: SiteRules = STANDARD_RULES) -> DataFrame:
     """Each site's links from its form, from patterns and from its newest snapshot."""
     snapshots = data_files.link_snapshots(read_table(spark, data_dir, "data_files"), newest_only=True)
     saved = data_files.snapshot_links(snapshots).where("position > 0")
-    return link_lists.offered_links(form_links(spark, data_dir), pattern_links(spark, data_dir), saved)
+    return link_lists.offered_links(form_links(spark, data_dir, rules), pattern_links(spark, data_dir, rules), saved)
 
 
-def chosen_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def chosen_links(spark: SparkSession, data_dir: str, rules: SiteRules = STANDARD_RULES) -> DataFrame:
     """Each site's links from its best source."""
-    return link_lists.chosen_links(checkpoint(offered_links(spark, data_dir)))
+    return link_lists.chosen_links(checkpoint(offered_links(spark, data_dir, rules)))

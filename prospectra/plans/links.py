@@ -73,7 +73,12 @@ def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_links(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_id: str | None = None,
+    *,
+    rules: layout.SiteRules = layout.STANDARD_RULES,
 ) -> DataFrame:
     """Collect each site's links from its search form, else from probed patterns, else from its newest snapshot.
 
@@ -82,7 +87,7 @@ def collect_links(
     """
     folder = OutputFolder(spark, out_dir)
     snapshot = exports.collected_links_table(folder, run_id_or_now(run_id))
-    links = snapshot.create(lambda: inputs.chosen_links(spark, data_dir))
+    links = snapshot.create(lambda: inputs.chosen_links(spark, data_dir, rules))
     responses, files = (read_table(spark, data_dir, name).select("site") for name in ("responses", "data_files"))
     folder.save_all(
         links_per_track=link_lists.links_per_track(links, ("site",)),

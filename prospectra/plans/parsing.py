@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospectra.functions.text import is_blank
+from prospectra.layout import STANDARD_RULES, SiteRules
 from prospectra.operators import captures, parsing
 from prospectra.operators.ranking import drop_copies, leaders
 from prospectra.schemas import RUN
@@ -11,15 +12,17 @@ from prospectra.sources.outputs import OutputFolder
 from prospectra.sources.tables import read_table
 
 
-def parse_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn each archived page into a 20-field record, or reject it for having no HTML or an incomplete link.
+def parse_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rules: SiteRules = STANDARD_RULES
+) -> DataFrame:
+    """Turn each archived page into a 20-field record, or reject it for absent or unreadable HTML or a bad link.
 
     One pass writes the table ``parsed``, with the parts ``kind=record`` and ``kind=reject``. ``parse_counts`` sums
     them up per run.
     """
     folder = OutputFolder(spark, out_dir)
-    parsed = drop_copies(parsing.parse_archive(_archive(spark, data_dir), F.current_timestamp()), "raw_id")
-    stored = folder.table("parsed", partition_by="kind").replace(parsed)
+    parsed = parsing.parse_archive(_archive(spark, data_dir), F.current_timestamp(), rules.labels)
+    stored = folder.table("parsed", partition_by="kind").replace(drop_copies(parsed, "raw_id"))
     folder.save("parse_counts", stored.groupBy(*RUN, "kind", "reject_reason").agg(F.count("*").alias("n_pages")))
     return parsing.parse_results(stored, "raw_id", "reject_reason")
 

@@ -1,12 +1,15 @@
-"""The whole scrape as one restartable job."""
+"""The whole scrape as one restartable job, and its replay under other rules."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prospectra import layout
 from prospectra.operators import fetching, parsing, profiling
+from prospectra.operators.records import catalogue_changes, first_listed
+from prospectra.plans import inputs
 from prospectra.plans import links as link_jobs
 from prospectra.schemas import RECORD_FIELDS
-from prospectra.session import run_together
+from prospectra.session import checkpoint, run_together
 from prospectra.sources import exports
 from prospectra.sources.outputs import OutputFolder, run_id_or_now, run_start
 from prospectra.sources.tables import read_table
@@ -15,7 +18,12 @@ _LINK = ("site", "position", "source")
 
 
 def scrape_to_catalogue(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_id: str | None = None,
+    *,
+    rules: layout.SiteRules = layout.STANDARD_RULES,
 ) -> DataFrame:
     """Collect every site's links, fetch, archive and parse their pages, export the records and report on the run.
 
@@ -29,12 +37,12 @@ def scrape_to_catalogue(
     folder = OutputFolder(spark, out_dir).child(run_id)
 
     def fetch() -> DataFrame:
-        links = link_jobs.collect_links(spark, data_dir, folder.path, run_id)
+        links = link_jobs.collect_links(spark, data_dir, folder.path, run_id, rules=rules)
         return fetching.fetch_links(links, read_table(spark, data_dir, "responses"))
 
     def parse() -> DataFrame:
         pages = fetches.where("kind = 'archive'").select(*_LINK, "ramz_info", "html_content")
-        return parsing.parse_archive(pages, F.lit(run_start(run_id)))
+        return parsing.parse_archive(pages, F.lit(run_start(run_id)), rules.labels)
 
     fetches = folder.table("fetches", partition_by="kind").create(fetch)
     parsed = folder.table("parsed", partition_by="kind").create(parse)
@@ -53,6 +61,33 @@ def scrape_to_catalogue(
     return parsing.parse_results(outcomes, *_LINK, "outcome")
 
 
+def rebuild_with_site_rules(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    old: layout.SiteRules = layout.STANDARD_RULES,
+    new: layout.SiteRules = layout.REVISED_RULES,
+) -> DataFrame:
+    """Rebuild the catalogue from the stored captures under ``new`` rules, and list what differs from the ``old`` ones.
+
+    Writes ``rebuilt_catalogue``, the returned ``changes``, and ``change_counts`` per site and field.
+    """
+    folder = OutputFolder(spark, out_dir)
+
+    def catalogue(rules: layout.SiteRules) -> DataFrame:
+        links = inputs.chosen_links(spark, data_dir, rules)
+        pages = fetching.fetch_links(links, read_table(spark, data_dir, "responses")).where("kind = 'archive'")
+        return first_listed(parsing.parse_archive(pages, F.col("scraped_at"), rules.labels), rules.years)
+
+    before, after = run_together(
+        spark, lambda: checkpoint(catalogue(old)), lambda: folder.save("rebuilt_catalogue", catalogue(new))
+    )
+    changes = folder.save("changes", catalogue_changes(before, after))
+    folder.save("change_counts", changes.groupBy("site", "field", "change").agg(F.count("*").alias("n_offerings")))
+    return changes
+
+
 def _outcomes(fetches: DataFrame, parsed: DataFrame) -> DataFrame:
     """Every link with its ``outcome``, the ``stage`` where that was settled and, for a failure, the ``reason``."""
     unfetched = fetches.where("kind = 'failed'").selectExpr(
