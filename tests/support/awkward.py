@@ -8,8 +8,8 @@ import json
 import random
 from datetime import UTC, datetime, timedelta
 
-from prospectra import layout
 from prospectra.schemas import IMAGE_LISTS, LINK_FIELDS, PAGE_FIELDS, PUBLISHED_FIELDS, SERVICE_TASKS
+from tests.support.site import ARABIC_ENTRY_PATHS, FIELD_LABELS, SEARCH_PARAMS, SEARCH_PATHS
 from tests.support.tables import RUNS, at, data_file, detail_url, link_fields, response
 
 SITES = [f"{letter}.example.org" for letter in "aaaabcdef"]
@@ -49,7 +49,7 @@ HREFS = [
     *["../../n2.html", "/a/./b/../../n3.html#x", "..", "n4.html?x=../y", " \n/n5.html\xa0", "//b.example.org/ar/"],
     *["HTTP://c.example.org/x/..", "mailto:a@example.org", "javascript:void(0)", "https://c.example.org/n1.html"],
 ]
-PATHS = ["/index.php", *layout.ARABIC_ENTRY_PATHS, *(f"/n{it}.html" for it in range(1, 7)), "/n1_html", "/n1/html", ""]
+PATHS = ["/index.php", *ARABIC_ENTRY_PATHS, *(f"/n{it}.html" for it in range(1, 7)), "/n1_html", "/n1/html", ""]
 NOISE = [
     "<!-- <table class=table><form><a href='ar/hidden'><script>function</script> -->",
     "<script>var s = '<form><td></p>'; function f() {}</script>",
@@ -111,8 +111,8 @@ class _Maker(random.Random):
         requests = []
         for site in sorted(set(SITES)):
             requests += [(site, f"https://{site}{path}", "GET", None, self.plain_page) for path in PATHS]
-            for path in ("/find.php", *layout.SEARCH_PATHS):
-                for params in (*(layout.SEARCH_PARAMS % track for track in "123"), "nbac=&nbac=%34+", ""):
+            for path in ("/find.php", *SEARCH_PATHS):
+                for params in (*(SEARCH_PARAMS % track for track in "123"), "nbac=&nbac=%34+", ""):
                     requests += [
                         (site, f"https://{site}{path}", it, params, self.result_page) for it in ("GET", "POST")
                     ]
@@ -167,7 +167,7 @@ class _Maker(random.Random):
 
     def detail_page(self):
         def row():
-            phrase = self.choice([*layout.FIELD_LABELS.values(), *["المؤسسة", "الجامعة"] * 3])
+            phrase = self.choice([*FIELD_LABELS.values(), *["المؤسسة", "الجامعة"] * 3])
             label = self.mostly([phrase, f"<b>{phrase} :</b>"], ["", "other", "طاقة الاستعاب", f"المؤسسة {phrase}"])
             pieces = [*NAMES[:4], "العنوان :", "الهاتف\xa0\n:", "الهاتف", "\r\n", "<br>", " ", "00 123 456"]
             nested = "<table><tr><td>الولاية</td><td>inner</td></tr></table>"

@@ -9,10 +9,10 @@ from functools import cache
 from itertools import product
 from statistics import fmean
 
-from prospectra import layout
 from prospectra.registry import result_sql
 from prospectra.schemas import LINK_FIELDS, OFFERING, PAGE_FIELDS, PUBLISHED_FIELDS
 from tests.support.plain_web import field_value, id_of, resolve, tree
+from tests.support.site import FIELD_LABELS, KNOWN_CODES, SEARCH_PARAMS, SEARCH_PATHS
 from tests.support.tables import detail_url, run_sql, table_rows
 
 VERSIONS = {}
@@ -234,7 +234,7 @@ def endpoint_fallback(data):
         site, params = track["site"], f"nbac={track['bac_value']}&univ=&inst=&spec="
         action = next((form.get("action") for form in home(data, site).all("form")), None)
         outcomes = []
-        for rank, path in enumerate([action, *layout.SEARCH_PATHS]):
+        for rank, path in enumerate([action, *SEARCH_PATHS]):
             url = path and resolve(f"https://{site}", path)
             answer = current(data, url, "GET", params)
             if answer["status"] not in (None, 200):
@@ -284,7 +284,7 @@ def pending_requests(data):
 
     def searches(site, params):
         action = next((form.get("action") for form in home(data, site).all("form")), None)
-        for url in (resolve(f"https://{site}", path) for path in (action, *layout.SEARCH_PATHS) if path):
+        for url in (resolve(f"https://{site}", path) for path in (action, *SEARCH_PATHS) if path):
             yield site, url, "GET", params
             if current(data, url, "GET", params)["status"] not in (None, 200):
                 yield site, url, "POST", params
@@ -292,13 +292,13 @@ def pending_requests(data):
     wanted, fruitful = defaultdict(set), grouped(harvest_links(data), "response_id")
     for site in sites(data) | {file["site"] for file in table_rows(data, "data_files")}:
         wanted["home"].add((site, f"https://{site}/index.php", "GET", None))
-        for track, code in product(table_rows(data, "bac_tracks"), layout.KNOWN_CODES):
+        for track, code in product(table_rows(data, "bac_tracks"), KNOWN_CODES):
             urls = (detail_url(prefix + code, site) for prefix in (track["prefix"], "", track["bac_value"]))
             wanted["probe"] |= first_missing(
                 ((site, url, "HEAD", None) for url in urls), lambda it: it["status"] == 200
             )
     for track in track_options(data):
-        tries = searches(track["site"], layout.SEARCH_PARAMS % track["bac_value"])
+        tries = searches(track["site"], SEARCH_PARAMS % track["bac_value"])
         wanted["search"] |= first_missing(tries, lambda it: it["response_id"] in fruitful)
     wanted["detail"] = {
         (it["site"], it["url"], "GET", None) for it in collect_links(data) if "://" in (it["url"] or "")
@@ -333,7 +333,7 @@ def table_cells(html):
 
 
 def field_of(label, fold=str):
-    return next((field for field, phrase in layout.FIELD_LABELS.items() if fold(phrase) in fold(label)), None)
+    return next((field for field, phrase in FIELD_LABELS.items() if fold(phrase) in fold(label)), None)
 
 
 def contact(value):

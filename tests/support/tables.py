@@ -11,8 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from prospectra.layout import FIELD_LABELS
 from prospectra.schemas import TABLES
+from tests.support.site import FIELD_LABELS
 
 SITE = "a.example.org"
 START = datetime(2025, 3, 1, tzinfo=UTC)

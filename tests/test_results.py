@@ -1,5 +1,6 @@
 """Every job with an exact result equals its SQL or its brute-force version, on ordinary and on awkward tables."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -10,10 +11,14 @@ from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import run_sql
 
+HAS_SAMPLE = "TEST_DATA_DIR" in os.environ
+SAMPLE = pytest.param("sample", marks=pytest.mark.skipif(not HAS_SAMPLE, reason="TEST_DATA_DIR is not set."))
+
 
 @pytest.fixture(scope="module")
-def folders(sample_dir, awkward_dir, empty_dir):
-    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+def folders(request):
+    kinds = ["sample"] * HAS_SAMPLE + ["awkward", "empty"]
+    return {kind: request.getfixturevalue(f"{kind}_dir") for kind in kinds}
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +38,7 @@ def column_types(table):
     return [(field.name, "time" if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("tables", [SAMPLE, "awkward"])
 @pytest.mark.parametrize("name", [name for name in JOBS if result_sql(name)])
 def test_job_equals_its_sql(results, folders, name, tables):
     found, expected = results[name, tables].result(), run_sql(folders[tables], result_sql(name))
@@ -42,7 +47,7 @@ def test_job_equals_its_sql(results, folders, name, tables):
     assert_same_rows(rows_of(found), rows_of(expected))
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("tables", [SAMPLE, "awkward"])
 @pytest.mark.parametrize("name", plain.VERSIONS)
 def test_job_equals_its_brute_force_version(results, folders, name, tables):
     found, expected = results[name, tables].result(), plain.VERSIONS[name](folders[tables])
