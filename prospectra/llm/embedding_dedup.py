@@ -8,18 +8,22 @@ A window on one projection holds a fixed share of all vectors, which would make
 projection is kept in *cells*, named by the signs of a few further projections, and a window ends with its cell. More
 vectors get more sign bits, and as many more sorted projections as keep the recall. Pairs stay inside their task, which
 returns a count and a root for each linked vector.
+
+A *crowd* is the vectors within half the threshold angle of an overfull cell's mean. By the triangle inequality they
+all link with each other, so they are counted rather than compared, and are searched only against other vectors.
 """
 
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import product
 from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prospectra.llm.scratch import stored
@@ -38,6 +42,9 @@ _GRID = 1 << 16
 # The windows of this many vectors are counted together.
 _QUERY_ROWS = 96
 
+# The means of at most this many cells are broadcast. Any other cell holds under 0.1% of the vectors.
+_MAX_CROWDS = 1000
+
 
 class SearchPlan(NamedTuple):
     """How pairs are looked for. ``window`` is a half-width, and the first ``n_sorted`` projections are sorted."""
@@ -88,9 +95,9 @@ def link_similar_vectors(
     empty or zero, or has a null or non-finite component, links with nothing; nor do vectors of different lengths.
     Repeated rows are copies that link with each other, a null id names no component, and other columns are ignored.
 
-    Equal vectors are searched once. Cells hold about ``cell_rows`` vectors, and a crowded one is cut into strips of
+    Equal vectors are searched once. Cells hold about ``cell_rows`` vectors, and an overfull one is cut into strips of
     about ``tile_rows``, of which a task holds two. A pass shuffles the vectors ``sorts_per_pass`` times and then frees
-    that space. Counting the links within a crowd of distinct near copies takes quadratic time, spread over its tiles.
+    that space.
     """
     usable = F.expr(
         "forall(embedding, x -> coalesce(abs(x) < double('inf'), false)) AND exists(embedding, x -> x <> 0)"
@@ -99,25 +106,19 @@ def link_similar_vectors(
     linkable = rows.where("embedding IS NOT NULL")
     plan = plan_search(rows.count(), threshold, recall, cell_rows, seed)
 
-    @F.arrow_udf("array<long>")
-    def cells_of(embeddings: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(embeddings).to_numpy()
-        cells = np.empty((len(lengths), plan.n_sorted), np.int64)
-        for length in np.unique(lengths):
-            cells[lengths == length] = _project(_matrix(embeddings.filter(lengths == length)), plan)[1]
-        return pa.FixedSizeListArray.from_arrays(cells.ravel(), plan.n_sorted).cast(pa.list_(pa.int64()))
-
     distinct = linkable.groupBy("embedding").agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
-    nodes = stored(distinct.withColumns({"cells": cells_of("embedding"), "node": F.monotonically_increasing_id()}))
-    places = nodes.select("node", "copies", "embedding", F.posexplode("cells").alias("sort", "cell"))
-    strips = places.groupBy("sort", "cell").agg(F.ceil(F.count("*") / tile_rows).alias("n_strips"))
-    crowded = stored(strips.where("n_strips > 1"))
+    nodes = stored(distinct.withColumns({"cells": _cells(plan), "node": F.monotonically_increasing_id()}))
+    nodes = _with_crowds(nodes, threshold, tile_rows)
+    places = nodes.select("node", "copies", "crowd", "embedding", F.posexplode("cells").alias("sort", "cell"))
+    overfull = stored(_overfull_cells(places, tile_rows))
 
     passes = (
-        stored(_search(places.where(F.col("sort").between(first, first + sorts_per_pass - 1)), crowded, plan))
+        stored(_search(places.where(F.col("sort").between(first, first + sorts_per_pass - 1)), overfull, plan))
         for first in range(0, plan.n_sorted, sorts_per_pass)
     )
-    found = reduce(DataFrame.union, passes)
+    totals = F.sum("copies").alias("all_copies"), F.min("node").alias("root")
+    crowds = with_group_totals(nodes.where("crowd IS NOT NULL"), ["crowd"], *totals)
+    found = reduce(DataFrame.union, passes, crowds.selectExpr("node", "all_copies - copies AS n_links", "root"))
     roots = connected_components(found.selectExpr("node AS a", "root AS b"))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_others"))
     placed = nodes.join(degrees.join(roots, "node", "left"), "node", "left").selectExpr(
@@ -132,13 +133,65 @@ def link_similar_vectors(
     )
 
 
-def _search(places: DataFrame, crowded: DataFrame, plan: SearchPlan) -> DataFrame:
-    """Search every tile: a whole cell, or one or two strips of a crowded one."""
+def _cells(plan: SearchPlan) -> Column:
+    """The embedding's cell in each sorted projection."""
+
+    @F.arrow_udf("array<long>")
+    def cells_of(embeddings: pa.Array) -> pa.Array:
+        cells = np.empty((len(embeddings), plan.n_sorted), np.int64)
+        for chosen, matrix in _by_length(embeddings):
+            cells[chosen] = _project(matrix, plan)[1]
+        return pa.FixedSizeListArray.from_arrays(cells.ravel(), plan.n_sorted).cast(pa.list_(pa.int64()))
+
+    return cells_of("embedding")
+
+
+def _with_crowds(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """Add the first ``crowd`` that a vector belongs to, if any. The cells of the first sorted projection show them."""
+    members = nodes.selectExpr("cells[0] AS cell", "embedding")
+    sizes = members.groupBy("cell").count().where(F.col("count") > tile_rows)
+    fullest = [row.cell for row in sizes.orderBy(F.desc("count"), "cell").take(_MAX_CROWDS)]
+    if not fullest:
+        return nodes.withColumn("crowd", F.lit(None).cast("long"))
+    components = members.where(F.col("cell").isin(fullest)).select("cell", F.posexplode("embedding"))
+    means = components.groupBy("cell", "pos").agg(F.struct("pos", F.avg("col").alias("mean")).alias("component"))
+    centres = dict(means.groupBy("cell").agg(F.sort_array(F.collect_list("component"))["mean"]).collect())
+    shared = nodes.sparkSession.sparkContext.broadcast(pa.array([centres[cell] for cell in fullest]))
+    least_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
+
+    @F.arrow_udf("long")
+    def crowd_of(embeddings: pa.Array) -> pa.Array:
+        near = np.zeros((len(embeddings), len(shared.value)), bool)
+        for (rows, matrix), (crowds, middles) in product(_by_length(embeddings), _by_length(shared.value)):
+            if matrix.shape[1] == middles.shape[1]:
+                near[np.ix_(rows, crowds)] = _cosines(matrix, middles) > least_cosine
+        return pa.array(near.argmax(axis=1), mask=~near.any(axis=1))
+
+    return stored(nodes.withColumn("crowd", crowd_of("embedding")))
+
+
+def _overfull_cells(places: DataFrame, tile_rows: int) -> DataFrame:
+    """Each such cell's strips: ``n_loose`` for all but its ``main_crowd``, which fills the rest of ``n_strips``."""
+    parts = places.groupBy("sort", "cell", "crowd").count()
+    main = F.max(F.when(F.isnotnull("crowd"), F.struct("count", "crowd"))).alias("main")
+    cells = parts.groupBy("sort", "cell").agg(F.sum("count").alias("n"), main).where(F.col("n") > tile_rows)
+    n_loose, n_main = (f"ceil({it} / {tile_rows})" for it in ("(n - zeroifnull(main.count))", "zeroifnull(main.count)"))
+    return cells.selectExpr(
+        "sort", "cell", "main.crowd AS main_crowd", f"{n_loose} AS n_loose", f"{n_loose} + {n_main} AS n_strips"
+    )
+
+
+def _search(places: DataFrame, overfull: DataFrame, plan: SearchPlan) -> DataFrame:
+    """Search every tile: a whole cell, or one or two strips of an overfull one, but never two of its main crowd."""
+    strip = "IF(crowd = main_crowd, n_loose + pmod(xxhash64(node), n_strips - n_loose), pmod(xxhash64(node), n_loose))"
     tiles = (
-        skew_join(places, crowded, ["sort", "cell"])
-        .fillna(1, ["n_strips"])
-        .selectExpr("*", "pmod(xxhash64(node), n_strips) AS strip", "explode(sequence(0, n_strips - 1)) AS partner")
+        skew_join(places, overfull, ["sort", "cell"])
+        .fillna(1, ["n_loose", "n_strips"])
+        .where("n_loose > 0")
+        .withColumn("strip", F.expr(strip))
+        .withColumn("partner", F.expr("explode(sequence(0, IF(strip < n_loose, n_strips, n_loose) - 1))"))
         .withColumn("tile", F.expr("least(strip, partner) * n_strips + greatest(strip, partner)"))
+        .drop("main_crowd", "n_loose", "n_strips")
     )
     key = ["sort", "cell", "tile"]
     grouped = spread(tiles, *key).groupBy(*key)
@@ -151,6 +204,17 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length that occurs, which vectors have it, and their matrix."""
+    lengths = pc.list_value_length(embeddings).to_numpy()
+    for length in np.unique(lengths):
+        yield lengths == length, _matrix(embeddings.filter(lengths == length))
+
+
+def _cosines(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return rows @ others.T / np.outer(np.linalg.norm(rows, axis=1), np.linalg.norm(others, axis=1))
+
+
 def _project(matrix: np.ndarray, plan: SearchPlan) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's tick on every projection, and its cell in every sorted one. A cell holds vectors of one length."""
     (n_vectors, length), n_ticks = matrix.shape, max(plan.n_projections, plan.n_sorted)
@@ -167,11 +231,11 @@ def _search_tile(tile: pa.Table, plan: SearchPlan) -> pa.Table:
     tile = tile.sort_by("node")
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     matrix = _matrix(tile["embedding"])
-    norms = np.linalg.norm(matrix, axis=1)
+    crowds = pc.coalesce(tile["crowd"], -1 - nodes).to_numpy()
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for queries, others, is_candidate in _candidates(tile, *_project(matrix, plan), plan):
-        cosines = matrix[queries] @ matrix[others].T / np.outer(norms[queries], norms[others])
-        links = is_candidate & (cosines >= plan.threshold)
+        is_close = _cosines(matrix[queries], matrix[others]) >= plan.threshold
+        links = is_candidate & is_close & (crowds[queries, None] != crowds[others])
         n_links[queries] += links @ copies[others]
         n_links[others] += copies[queries] @ links
         a, b = np.nonzero(links)

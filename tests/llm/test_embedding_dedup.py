@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from prospectra.llm import embedding_dedup
 from prospectra.llm.embedding_dedup import link_similar_vectors, plan_search
 from tests.llm.corpus import components, with_columns
 from tests.support.compare import tuples_of
@@ -23,19 +24,36 @@ def turned(vectors, cosine, rng):
     return cosine * vectors + math.sqrt(1 - cosine**2) * across
 
 
-def test_clusters_chains_and_a_crowded_cell_agree_with_comparing_all_pairs(spark):
+def by_comparing_all_pairs(matrix):
+    linked = (unit(matrix.astype(float)) @ unit(matrix.astype(float)).T >= 0.9) & ~np.eye(len(matrix), dtype=bool)
+    least = components(range(len(matrix)), np.argwhere(linked).tolist())
+    return [(n, linked[n].sum(), least[n], n == least[n]) for n in range(len(matrix))]
+
+
+def test_a_tight_crowd_is_counted_exactly_without_pairing_its_strips(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    loose = unit(rng.standard_normal((60, 32)))
+    crowd, fringe = turned(loose[[0] * 900], 0.995, rng), turned(loose[[0] * 10], 0.905, rng)
+    matrix = rng.permutation(np.vstack([loose, crowd, crowd[:50], fringe]))
+    cells, search = [], embedding_dedup._search
+    monkeypatch.setattr(embedding_dedup, "_search", lambda *given: cells.append(given[1]) or search(*given))
+    vectors = table(spark, enumerate(matrix.tolist()))
+    result = link_similar_vectors(vectors, recall=1 - 1e-9, cell_rows=600, tile_rows=100, sorts_per_pass=20)
+    assert tuples_of(result) == by_comparing_all_pairs(matrix)
+    assert cells[0].selectExpr("max(n_loose)", "max(n_strips)").first() == (1, 11)
+
+
+def test_clusters_chains_and_a_loose_cloud_agree_with_comparing_all_pairs(spark):
     rng = np.random.default_rng(1)
     chain = [unit(rng.standard_normal((40, 32)))]
     for cosine in (0.93, 0.9001, 0.8999, 0.97, 0.92):
         chain.append(turned(chain[-1], cosine, rng))
-    crowd = turned(chain[0][[0] * 150], 0.948, rng)
-    matrix = rng.permutation(np.vstack([*chain, 7 * crowd, chain[1][[3] * 90]])).astype(np.float32)
+    cloud = turned(chain[0][[0] * 150], 0.948, rng)
+    matrix = rng.permutation(np.vstack([*chain, 7 * cloud, chain[1][[3] * 90]])).astype(np.float32)
 
-    linked = (unit(matrix.astype(float)) @ unit(matrix.astype(float)).T >= 0.9) & ~np.eye(len(matrix), dtype=bool)
-    least = components(range(len(matrix)), np.argwhere(linked).tolist())
     vectors = table(spark, enumerate(matrix.tolist()), "float")
     result = link_similar_vectors(vectors, recall=1 - 1e-9, cell_rows=128, tile_rows=110, sorts_per_pass=12)
-    assert tuples_of(result) == [(n, linked[n].sum(), least[n], n == least[n]) for n in range(len(matrix))]
+    assert tuples_of(result) == by_comparing_all_pairs(matrix)
 
 
 def test_pairs_right_at_the_threshold_are_found_as_often_as_promised(spark):

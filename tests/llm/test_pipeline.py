@@ -48,5 +48,5 @@ def test_jobs_return_what_their_sql_states(spark, sample_dir, job):
     database = duckdb.connect()
     for table in ("documents", "pages"):
         database.execute(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
-    expected = database.execute(result_sql(job.__name__)).to_arrow_table()
+    expected = database.sql(result_sql(job.__name__)).to_arrow_table()
     assert_same_rows(rows_of(job(spark, sample_dir)), rows_of(expected))
