@@ -120,7 +120,7 @@ def _directory(loads: DataFrame, bucket_bytes: int, hash_bits: int) -> tuple[Dat
     )
     depth = overfull.agg(F.max("local_depth") + 1).first()[0] or 0
 
-    slots = loads.sparkSession.sql("SELECT 0 AS slot, 0 AS local_depth, 0 AS prefix")
+    slots = loads.sparkSession.range(0, 1, 1, 1).selectExpr("int(id) slot", "int(id) local_depth", "int(id) prefix")
     for _ in range(depth):
         doubled = slots.withColumn("slot", F.expr("explode(array(2 * slot, 2 * slot + 1))"))
         slots = doubled.join(F.broadcast(overfull), ["local_depth", "prefix"], "left").selectExpr(
