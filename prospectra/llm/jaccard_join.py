@@ -5,7 +5,7 @@ after its shortest safe prefix, the two prefixes share at least ``m`` shingles (
 Prefix Filtering?", 2012). Each text chooses its own ``m`` from the cost that its posting lists predict, and a pair is
 verified only if its prefixes share the smaller of the two numbers.
 
-Groups are what is wanted, so a pair that is known to be connected is not looked at:
+Where only groups are wanted, a pair that is known to be connected is not looked at:
 
 1. Equal texts become one *node*. A node with too many shingles of its own cannot link and is set aside.
 2. Each node is verified against one *hub*, the most typical text on its posting lists. That joins a crowd of near
@@ -43,7 +43,7 @@ _MAX_MATCHES = 8
 
 
 class NearDuplicates(NamedTuple):
-    """The result of :func:`jaccard_groups`."""
+    """Each document's node and group, and verified links between nodes."""
 
     documents: DataFrame
     links: DataFrame
@@ -63,26 +63,34 @@ def jaccard_groups(
     and repeated rows get the same result. ``links`` has enough verified pairs of nodes ``a`` and ``b``, with their
     ``similarity``, to connect each group. Other columns are ignored. The two sizes affect only speed and memory.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("The width must be positive, and the threshold above 0 and at most 1.")
-    ratio = Fraction(threshold).limit_denominator(10**6)
-    text = whole_text().cast("binary").alias("text")
-    digest = F.unhex(F.sha2(text, 256)).alias("digest")
-    members = stored(docs.select("doc_id", text_hash(), digest, F.octet_length(text).alias("n_bytes")))
-
-    total_bytes = members.agg(F.sum(F.col("n_bytes") + _ROW_BYTES)).first()[0] or 0
-    blocks = deal_into_blocks(docs.select(text), total_bytes, block_bytes)
-    n_buckets = blocks.count
-    frequencies = count_repeats(blocks, lambda block: _shingle_sets(block["text"], width)[0])
-    nodes = stored(blocks.apply(frequencies, lambda block, mail: _nodes(block, mail, width, ratio, n_buckets), _NODES))
-
+    ratio = _checked_ratio(width, threshold)
+    members, nodes = _members_and_nodes(docs, width, ratio, block_bytes)
     linkable = nodes.where("matches > 0")
     to_hubs = stored(_verified(_hub_candidates(linkable, ratio), linkable, ratio))
-    others = _with_enough_matches(_candidates_across_hubs(linkable, to_hubs, ratio, tile_rows), linkable)
-    links = to_hubs.unionByName(stored(_verified(stored(others), linkable, ratio)))
+    links = to_hubs.union(_links_across_hubs(linkable, to_hubs, ratio, tile_rows))
     return NearDuplicates(_label(members, nodes, connected_components(links)), links)
 
 
+def jaccard_links(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES, tile_rows: int = 2048
+) -> NearDuplicates:
+    """As :func:`jaccard_groups`, but with every link between different texts, and each row's ``n_links`` to others.
+
+    Copies are still one node. A crowd of near copies, though, has and costs a link for each of its pairs.
+    """
+    ratio = _checked_ratio(width, threshold)
+    members, nodes = _members_and_nodes(docs, width, ratio, block_bytes)
+    no_hubs = nodes.selectExpr("node AS a", "node AS b").limit(0)
+    links = _links_across_hubs(nodes.where("matches > 0"), no_hubs, ratio, tile_rows)
+    documents = _label(members, nodes, connected_components(links))
+
+    copies = documents.where("n_shingles > 0").groupBy("node").count()
+    ends = skew_join(links.selectExpr("stack(2, a, b, b, a) AS (own, node)"), copies, ["node"], "inner")
+    linked_rows = copies.selectExpr("node", "count - 1 AS count").union(ends.select("own", "count"))
+    degrees = linked_rows.groupBy("node").agg(F.sum("count").alias("n_links"))
+    return NearDuplicates(skew_join(documents, degrees, ["node"]).fillna(0, ["n_links"]), links)
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row, with all its columns, of the first document of each group of :func:`jaccard_groups`."""
     return keep_documents(docs, stored(jaccard_groups(docs, width, threshold).documents.where("kept")))
@@ -102,6 +110,26 @@ def required_matches(frequencies: np.ndarray, size: int, overlap: int) -> int:
     return int(matches[cost.argmin()])
 
 
+def _checked_ratio(width: int, threshold: float) -> Fraction:
+    if width < 1 or not 0 < threshold <= 1:
+        raise ValueError("The width must be positive, and the threshold above 0 and at most 1.")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _members_and_nodes(docs: DataFrame, width: int, ratio: Fraction, block_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The ``digest`` of each row's text, and the :func:`_nodes` of all distinct texts."""
+    text = whole_text().cast("binary").alias("text")
+    digest = F.unhex(F.sha2(text, 256)).alias("digest")
+    members = stored(docs.select("doc_id", text_hash(), digest, F.octet_length(text).alias("n_bytes")))
+
+    total_bytes = members.agg(F.sum(F.col("n_bytes") + _ROW_BYTES)).first()[0] or 0
+    blocks = deal_into_blocks(docs.select(text), total_bytes, block_bytes)
+    n_buckets = blocks.count
+    frequencies = count_repeats(blocks, lambda block: _shingle_sets(block["text"], width)[0])
+    nodes = blocks.apply(frequencies, lambda block, mail: _nodes(block, mail, width, ratio, n_buckets), _NODES)
+    return members, stored(nodes)
+
+
 def _shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingle hashes of each text, end to end, and the offsets between which each set lies."""
     data, offsets = arrays.flat_bytes(texts)
@@ -175,6 +203,11 @@ def _hub_candidates(nodes: DataFrame, ratio: Fraction) -> DataFrame:
     return qualified.groupBy(F.col("own.node").alias("a")).agg(F.max("hub")["node"].alias("b"))
 
 
+def _links_across_hubs(nodes: DataFrame, to_hubs: DataFrame, ratio: Fraction, tile_rows: int) -> DataFrame:
+    candidates = _with_enough_matches(_candidates_across_hubs(nodes, to_hubs, ratio, tile_rows), nodes)
+    return stored(_verified(stored(candidates), nodes, ratio))
+
+
 def _candidates_across_hubs(nodes: DataFrame, to_hubs: DataFrame, ratio: Fraction, tile_rows: int) -> DataFrame:
     """The pairs with different hubs that meet on a shingle early enough to be the first of a sufficient overlap."""
     overlap = F.expr(f"(size * {ratio.numerator} + {ratio.denominator - 1}) DIV {ratio.denominator}")

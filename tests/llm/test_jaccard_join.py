@@ -5,12 +5,12 @@ import numpy as np
 import pytest
 
 from prospectra.llm import jobs
-from prospectra.llm.jaccard_join import drop_near_duplicates, jaccard_groups, required_matches
+from prospectra.llm.jaccard_join import drop_near_duplicates, jaccard_groups, jaccard_links, required_matches
 from tests.llm.corpus import components, corpus, edited, prose, split, with_columns, words
 from tests.support.compare import tuples_of
 
 
-def by_comparing_all_pairs(rows, width, percent):
+def sets_and_links(rows, width, percent):
     sets = {}
     for doc_id, text in rows:
         folded = [word.lower() for word in split(text)]
@@ -21,7 +21,12 @@ def by_comparing_all_pairs(rows, width, percent):
             return False
         return 100 * len(a & b) >= percent * len(a | b)
 
-    least = components(sets, [(a, b) for a, b in combinations(sets, 2) if linked(sets[a], sets[b])])
+    return sets, [(a, b) for a, b in combinations(sets, 2) if linked(sets[a], sets[b])]
+
+
+def by_comparing_all_pairs(rows, width, percent):
+    sets, links = sets_and_links(rows, width, percent)
+    least = components(sets, links)
     return sorted((doc_id, len(sets[doc_id]), least[doc_id], doc_id == least[doc_id]) for doc_id in sets)
 
 
@@ -45,6 +50,17 @@ def test_families_of_edits_agree_with_comparing_all_pairs(spark, width, percent)
     assert groups.links.where(f"similarity < {percent / 100}").isEmpty()
 
 
+def test_the_full_join_loses_no_link(spark):
+    texts = [edited(prose(80, n % 3), n % 4, n) for n in range(60)] + [None, None, "alone"]
+    rows = list(enumerate(texts))
+    _, expected = sets_and_links(rows, 3, 80)
+    documents, links = jaccard_links(corpus(spark, rows), 3, 0.8, tile_rows=4)
+    node = dict(tuples_of(documents, "doc_id", "node"))
+    between_texts = {tuple(sorted((node[a], node[b]))) for a, b in expected if texts[a] != texts[b]}
+    assert tuples_of(links.selectExpr("least(a, b)", "greatest(a, b)")) == sorted(between_texts)
+    assert tuples_of(documents, "doc_id", "n_links") == [(n, sum(n in pair for pair in expected)) for n, _ in rows]
+
+
 def test_the_threshold_itself_links_and_odd_texts_have_their_own_sets(spark):
     twenty, hundred, long = words(23, 1), words(103, 2), prose(120_000, 3)
     texts = [" ".join(it) for it in (twenty, twenty[:20], hundred, hundred[:87])]
