@@ -48,7 +48,8 @@ def test_colliding_keys_are_chained_and_told_apart_by_their_bytes(spark, tmp_pat
     rows = with_copies(150)
     verdicts = find_copies(corpus(spark, rows), str(tmp_path), bucket_bytes=4000, hash_bits=6)
     assert tuples_of(verdicts, *VERDICT) == by_grouping(rows)
-    assert {(0, 1), (0, 2), (1, 2)} <= set(tuples_of(HashIndex.open(spark, str(tmp_path)).entries, "link", "chain_length"))
+    entries = HashIndex.open(spark, str(tmp_path)).entries
+    assert {(0, 1), (0, 2), (1, 2)} <= set(tuples_of(entries, "link", "chain_length"))
 
 
 def test_an_index_answers_for_new_texts_and_grows_by_them(spark, tmp_path):

@@ -57,7 +57,8 @@ def test_the_notices_of_the_sample_corpus_are_found_and_nothing_else(spark, mode
 def test_a_prediction_counts_only_when_a_template_confirms_it(spark, model):
     docs = corpus(spark, [(1, "Released under the MIT License.")])
     [row] = rows_of(find_licenses(docs, model, {"mit": ["Quite another wording of the notice"]}))
-    assert (row["license"], [(it["family"], it["confirmed"]) for it in row["findings"]]) == ("unknown", [("mit", False)])
+    assert row["license"] == "unknown"
+    assert [(it["family"], it["confirmed"]) for it in row["findings"]] == [("mit", False)]
     assert tuples_of(find_licenses(docs, model._replace(threshold=1.0)), "findings") == [([],)]
 
 

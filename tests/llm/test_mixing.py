@@ -91,6 +91,7 @@ def test_the_job_takes_one_and_a_half_times_the_corpus(spark, sample_dir):
     ]
     sources = tuples_of(result.groupBy("source", "source_size", "target").sum("size", "taken"))
     _, stated, targets, sizes, taken = zip(*sources)
-    assert stated == sizes and sum(targets) == pytest.approx(1.5 * sum(sizes)) and taken == pytest.approx(targets, abs=0.5)
+    assert stated == sizes and sum(targets) == pytest.approx(1.5 * sum(sizes))
+    assert taken == pytest.approx(targets, abs=0.5)
     rate = max(target / (5, 2, 1)[n % 3] for n, target in enumerate(targets))
     assert targets == pytest.approx([min(2 * size, rate * (5, 2, 1)[n % 3]) for n, size in enumerate(sizes)])

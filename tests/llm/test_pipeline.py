@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 import corpus_pipeline
+from prospectra.llm import __main__ as command
 from prospectra.llm import jobs
 from prospectra.registry import result_sql
 from tests.llm.corpus import corpus, edited, prose, split, with_columns
@@ -15,7 +16,7 @@ def run_on(spark, docs, folder):
     return corpus_pipeline.run(spark, str(folder), f"{folder}/stages")
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, tokenizer_dir):
     langs = ["en", "fr", "de"] * 12
     clean = [(n, prose(150, n, lang), lang, ("a", "b", "c", None)[n % 4]) for n, lang in enumerate(langs)]
     no_language = [(50, None, "en", "a"), (51, "", None, None), (52, "1 + 1 = 2", "en", "a")]
@@ -38,7 +39,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(n for (n,) in tuples_of(result.where("round_trips AND n_tokens > 2"), "doc_id")) == mixed
 
 
-def test_an_empty_table_stays_empty(spark, tmp_path):
+def test_an_empty_table_stays_empty(spark, tmp_path, tokenizer_dir):
     result = run_on(spark, corpus(spark, []), tmp_path)
     assert result.isEmpty() and result.columns == ["doc_id", "lang", "source", "ids", "n_tokens", "round_trips"]
 
@@ -50,3 +51,9 @@ def test_jobs_return_what_their_sql_states(spark, sample_dir, job):
         database.execute(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
     expected = database.sql(result_sql(job.__name__)).to_arrow_table()
     assert_same_rows(rows_of(job(spark, sample_dir)), rows_of(expected))
+
+
+def test_the_command_line_stores_a_jobs_result(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command, "build_session", lambda: spark)
+    command.main(["filter_urls", "--data", sample_dir, "--out", f"{tmp_path}/out"])
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/out")) == tuples_of(jobs.filter_urls(spark, sample_dir))

@@ -48,7 +48,8 @@ def test_one_crowded_cell_is_cut_like_any_stretch_and_partitioning_does_not_matt
     docs = corpus(spark, [(n, "same", "en", None) for n in range(50)])
     first = write_shards(docs, f"{tmp_path}/a", ["lang", "source"], 4, "rows")
     assert sorted(map(len, by_shard(first).values())) == [12, 12, 13, 13]
-    assert tuples_of(write_shards(docs.repartition(5), f"{tmp_path}/b", ["lang", "source"], 4, "rows")) == tuples_of(first)
+    second = write_shards(docs.repartition(5), f"{tmp_path}/b", ["lang", "source"], 4, "rows")
+    assert tuples_of(second) == tuples_of(first)
 
 
 def test_odd_rows_are_all_kept(spark, tmp_path):
