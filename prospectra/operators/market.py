@@ -137,7 +137,7 @@ def quarter_totals(counts: DataFrame) -> dict[int, int]:
 
 
 def tag_flags(counts: DataFrame, first: int, last: int, least: int = 5, least_percent: int = 25) -> DataFrame:
-    """Each tag with its ``flags``: the quarters up to ``last`` that differ enough from a year before, from ``first``."""
+    """Each tag with its ``flags``: the quarters that differ enough from a year before, both within the span."""
     by_quarter = F.map_from_entries(F.collect_list(F.struct("quarter", "n_postings"))).alias("counts")
     quarters = f"filter(sequence({first}, {last}), quarter -> quarter - 4 >= {first})"
     pair = "struct(quarter, zeroifnull(counts[quarter]) AS now, zeroifnull(counts[quarter - 4]) AS before)"

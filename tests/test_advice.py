@@ -43,7 +43,8 @@ def test_pros_and_cons_compare_a_programme_with_its_field(spark, tmp_path):
         "no_peers",
         "not_stated",
     ]
-    assert rows["10000", "Cost of living"]["description"] == "The city's cost index is 140, against 80 across the field."
+    expensive = rows["10000", "Cost of living"]
+    assert expensive["description"] == "The city's cost index is 140, against 80 across the field."
     assert rows["10008", "Employment rate"]["description"].endswith("against 60 across all programmes.")
 
 

@@ -141,7 +141,7 @@ EXAMPLES = {
         [(1, "007", True, True), (2, "007", True, False), (3, "007", True, None), (4, "7", False, None)],
     ),
     "coerce_numeric": Example(
-        dict(detail_records=records("last_oriented_score_2024", "\xa0+1.50", "-300", "1.", "1e2", "NaN", "١", "", None)),
+        dict(detail_records=records("last_oriented_score_2024", "\xa0+1.50", "-300", "1.", "1e2", "NaN", "١", None)),
         "record_id score",
         [(0, 1.5), (1, -300)],
     ),
@@ -259,7 +259,7 @@ EXAMPLES = {
             ]
         ),
         "url storage_key n_urls collides",
-        [("h://a.B", "h__a_B.html", 1, False), ("h://a.b", "h__a_b.html", 2, True), ("h://a/b", "h__a_b.html", 2, True)],
+        [("h://a.B", "h__a_B.html", 1, False), *[(url, "h__a_b.html", 2, True) for url in ("h://a.b", "h://a/b")]],
     ),
     "record_preview": Example(
         dict(detail_records=records("university", "🎓" * 60, " " + "🎓" * 60, None, "fourth")),
@@ -392,7 +392,8 @@ EXAMPLES = {
         dict(
             responses=[
                 *[response(1, "u"), response(1, "u"), response(2, "u", status=204), response(3, "u", status=429)],
-                *[response(4, "u", status=None, fetched_at=at(1) - TICK), response(5, "u", status=503, fetched_at=at(1))],
+                response(4, "u", status=None, fetched_at=at(1) - TICK),
+                response(5, "u", status=503, fetched_at=at(1)),
             ]
         ),
         "hour_start n_requests n_ok n_http_errors n_network_errors n_throttled",

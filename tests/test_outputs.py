@@ -158,7 +158,8 @@ def test_resuming_appends_each_missing_page_once(spark, tmp_path, out, stored):
     add_file(data, "raw_pages", [raw_page(9, "arrived between restarts", "10003")])
     add_file(data, "ramz_links", [link(6, "10004")])
     add_file(data, "responses", [response(3, detail_url("110004"), "resumed later")])
-    assert tuples_of(fetching.resume_fetch(spark, data, out), "link_id", "state")[3:] == [(4, "archived"), (6, "resumed")]
+    later = tuples_of(fetching.resume_fetch(spark, data, out), "link_id", "state")
+    assert later[3:] == [(4, "archived"), (6, "resumed")]
     pages = dict(tuples_of(stored("archive"), "raw_id", "html_content"))
     assert list(pages.values()) == ["resumed later", "resumed", "archived", None, "arrived between restarts"]
     assert stored("archive").count() == 5 and stored("failed_links").isEmpty()
