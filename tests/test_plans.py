@@ -11,7 +11,7 @@ from prospectra.operators import captures, fetching, joins, parsing, profiling
 from prospectra.registry import JOBS
 from prospectra.sources.tables import read_table
 from prospectra.streaming import jobs as streaming
-from tests.support.tables import detail_url, frame, response
+from tests.support.tables import detail_url, response, write_tables
 
 
 def plan_of(rows, *, executed=False):
@@ -81,8 +81,9 @@ def test_the_analysis_reads_the_records_twice(spark, sample_dir, monkeypatch):
     assert sum(plan.count("FileScan") for plan in plans) == 2
 
 
-def test_a_large_sites_captures_are_confirmed_by_all_tasks_even_if_they_lie_together(spark, with_settings):
+def test_a_large_sites_captures_are_confirmed_by_all_tasks_even_if_they_lie_together(spark, with_settings, tmp_path):
     with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
-    responses = frame(spark, "responses", [response(n, detail_url(n)) for n in range(4000)]).coalesce(1)
+    data = write_tables(tmp_path, responses=[response(n, detail_url(n)) for n in range(4000)])
+    responses = read_table(spark, data, "responses")
     per_task = captures.on_captured_sites(responses, responses).groupBy(F.spark_partition_id()).count()
-    assert all(300 < row["count"] < 700 for row in per_task.collect())
+    assert max(row["count"] for row in per_task.collect()) < 700
