@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from prospectra.functions.expressions import ColumnOrName, as_column
-from prospectra.functions.text import WHITE_SPACE
+from prospectra.functions.text import WHITE_SPACE, strip
 
 # The scanner travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -117,6 +117,12 @@ def select_elements(html: ColumnOrName, **selects: Select) -> Column:
     return scan_pages.asNondeterministic()(as_column(html).cast("binary"))
 
 
+def element_text(page: ColumnOrName, element: Column) -> Column:
+    """The ``text`` of an element that was selected with its offsets, which is cheaper where few texts are needed."""
+    spelt = F.substring(as_column(page)["text"], element["start"] + 1, element["stop"] - element["start"])
+    return strip(spelt.cast("string"))
+
+
 class _Page(NamedTuple):
     """A page's tokens, the text after each, and the byte at which each of those texts begins, if that is needed."""
 

@@ -14,6 +14,11 @@ from prospectra.operators.captures import CAPTURE_ORDER, served_pages, site_page
 from prospectra.operators.joins import skew_join
 from prospectra.operators.ranking import first_per_key
 
+SELECTS = Select("select", "name", Select("option", "value text"))
+
+# Cells nest when they are left open, so they point into the page's text instead of each carrying their own.
+CELLS = Select("td", "start stop", Select("a", "href"))
+
 _QUOTED_TARGET = rf'"([^"]*{re.escape(layout.DETAIL_SCRIPT)}[^"]*)"'
 _STANDALONE_CODE = r"(?<![\p{L}\p{N}_])\p{Nd}{5,6}(?![\p{L}\p{N}_])"
 _CANDIDATE = "struct<found_by: string, ramz_code: string, ramz_id: string, url: string>"
@@ -22,8 +27,7 @@ _CANDIDATE = "struct<found_by: string, ramz_code: string, ramz_id: string, url:
 def search_forms(responses: DataFrame) -> DataFrame:
     """One row per site with a home page: the page's ``selects`` and the ``action`` of its first form."""
     homes = served_pages(site_pages(responses, [layout.HOME_PATH]))
-    selects = Select("select", "name", Select("option", "value text"))
-    page = select_elements("body", forms=Select("form", "action"), selects=selects)
+    page = select_elements("body", forms=Select("form", "action"), selects=SELECTS)
     return homes.withColumn("page", page).selectExpr("site", "page.selects", "get(page.forms, 0).action AS action")
 
 
@@ -67,10 +71,7 @@ def search_results(responses: DataFrame) -> DataFrame:
     not deliver a page has none. Results are read where they are scanned, so no body is shuffled. Where open cells
     repeat their anchors by the million, the page has a ``scan_error`` and only its popup and direct links.
     """
-    anchor = Select("a", "href")
-    # Cells nest when they are left open, so they point into the page's text instead of each carrying their own.
-    cells = Select("td", "start stop", anchor)
-    page = select_elements(F.expr("IF(status = 200, body, NULL)"), anchors=anchor, cells=cells)
+    page = select_elements(F.expr("IF(status = 200, body, NULL)"), anchors=CELLS.inside, cells=CELLS)
 
     def resolve(find: Column) -> Column:
         def link(ramz_id: Column) -> Column:

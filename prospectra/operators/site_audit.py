@@ -10,15 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prospectra import layout
-from prospectra.functions.markup import Select, script_texts, select_elements, start_tags
+from prospectra.functions.markup import Select, element_text, script_texts, select_elements, start_tags
 from prospectra.functions.text import strip
 from prospectra.functions.urls import query_value, resolve_url, web_page_url
 from prospectra.operators.captures import IS_SERVED
+from prospectra.operators.harvest import CELLS, SELECTS
 
 AUDITED_PATHS = (layout.HOME_PATH, *layout.ARABIC_ENTRY_PATHS)
 CENSUS_TAGS = ("form", "table", "select")
 
-_FORMS = Select("form", "action method", Select("input select button", "tag name type", Select("option", "value text")))
+_CONTROLS = Select("input select button", "tag name type", Select("option", "value start stop"))
+_FORMS = Select("form", "action method", _CONTROLS)
 _OPTIONS_SHOWN = 3
 
 
@@ -42,14 +44,16 @@ def resolved_anchors(pages: DataFrame, parameter: str = "id") -> DataFrame:
 
 def matching_anchors(pages: DataFrame, needle: str = layout.ARABIC_SECTION, n: int = 5, width: int = 50) -> DataFrame:
     """Each page's first ``n`` anchors whose href contains ``needle``, with the count of all that do."""
-    anchors = select_elements("body", anchors=Select("a", "href text"))["anchors"]
-    matches = F.filter(anchors, lambda anchor: anchor["href"].contains(needle))
+
+    def shown(anchor: Column) -> Column:
+        return F.struct(anchor["href"].alias("href"), F.left(element_text("page", anchor), F.lit(width)).alias("text"))
+
     return (
-        pages.select("response_id", matches.alias("matches"))
-        .selectExpr("response_id", "CAST(size(matches) AS BIGINT) AS n_matching", f"posexplode(slice(matches, 1, {n}))")
-        .selectExpr(
-            "response_id", "pos + 1 AS position", "col.href", f"left(col.text, {width}) AS link_text", "n_matching"
-        )
+        pages.select("response_id", select_elements("body", anchors=Select("a", "href start stop")).alias("page"))
+        .withColumn("matches", F.filter("page.anchors", lambda anchor: anchor["href"].contains(needle)))
+        .withColumn("n_matching", F.size("matches").cast("long"))
+        .select("response_id", "n_matching", F.posexplode(F.transform(F.slice("matches", 1, n), shown)))
+        .selectExpr("response_id", "pos + 1 AS position", "col.href", "col.text AS link_text", "n_matching")
         .distinct()
     )
 
@@ -79,16 +83,17 @@ def form_controls(pages: DataFrame, page_key: str = "response_id") -> DataFrame:
     """One row per control of every form, and one with ``control_position`` 0 for a form without any."""
 
     def describe(option: Column) -> Column:
-        return F.concat_ws(": ", F.coalesce(option["value"], F.lit("No value")), option["text"])
+        return F.concat_ws(": ", F.coalesce(option["value"], F.lit("No value")), element_text("page", option))
 
     is_select = F.col("control.tag") == "select"
     first_options = F.array_join(F.transform(F.slice("control.inside", 1, _OPTIONS_SHOWN), describe), " | ")
-    forms = select_elements("body", forms=_FORMS)["forms"]
     # Most pages have no form, and those never leave the JVM. The byte searches spare most of them the pattern.
     may_have_form = "(contains(body, '<f') OR contains(body, '<F')) AND body RLIKE '(?i)<form'"
     return (
         pages.where(may_have_form)
-        .select(page_key, F.posexplode(forms).alias("form_index", "form"))
+        .select(page_key, select_elements("body", forms=_FORMS).alias("page"))
+        .select("*", F.posexplode("page.forms").alias("form_index", "form"))
+        .withColumn("page", F.struct("page.text"))
         .select("*", F.posexplode_outer("form.inside").alias("control_index", "control"))
         .select(
             page_key,
@@ -129,6 +134,12 @@ def structure_report(sites: DataFrame, pages: DataFrame, paths: Sequence[str] =
     return expected.join(counted, ["site", "path"], "left").fillna({"captured": False})
 
 
+def scan_errors(pages: DataFrame) -> DataFrame:
+    """Each page with any ``scan_error`` that keeps its options, cell links or form controls from being read."""
+    page = select_elements("body", options=SELECTS, cell_links=CELLS, form_controls=_FORMS)
+    return pages.select("response_id", "site", "url", page["error"].alias("scan_error")).distinct()
+
+
 def _tag_counts(tags: Sequence[str]) -> list[Column]:
     return [F.expr(f"array_size(tags) - array_size(array_remove(tags, '{tag}')) AS n_{tag}s") for tag in tags]
 

@@ -13,7 +13,7 @@ from prospectra.plans import predictions, scores, site_audit
 from prospectra.sources.outputs import OutputFolder
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
-from tests.support.tables import document, frame, record, table_rows
+from tests.support.tables import document, frame, record, table_rows, write_tables
 
 
 def report(spark, folder, name):

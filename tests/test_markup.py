@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from prospectra.functions.markup import Select, script_texts, select_elements, start_tags
 from prospectra.registry import JOBS
+from prospectra.sources.outputs import OutputFolder
 from tests.support.compare import tuples_of
 from tests.support.plain_web import tree
 from tests.support.tables import SITE, detail_page, raw_page, response, write_tables
@@ -138,5 +139,17 @@ def test_open_rows_on_a_search_page_lose_no_link(spark, tmp_path):
         "".join(popup(code, "javascript:") for code in range(20000, 23000)),
     ]
     searches = [response(at, f"https://{SITE}/find.php", body, params="nbac=1") for at, body in enumerate(bodies)]
-    found = JOBS["harvest_links"](spark, write_tables(tmp_path, responses=searches))
+    data = write_tables(tmp_path, responses=searches)
+    assert tuples_of(JOBS["unreadable_pages"](spark, data, tmp_path / "out")) == [(SITE, 2, 1)]
+    set_aside = OutputFolder(spark, tmp_path / "out").table("unreadable_pages").read()
+    assert tuples_of(set_aside, "scan_error") == [("cell_links: nesting repeats 3000 elements 4501500 times",)]
+    found = JOBS["harvest_links"](spark, data)
     assert tuples_of(found, "ramz_code", "ramz_id") == [(str(it), f"1{it}") for it in (10101, *range(20000, 23000))]
+
+
+def test_open_anchors_and_options_are_counted_without_copying_all_their_texts(spark, tmp_path):
+    anchor, option = "<a href=ar/>" + "a" * 30, "<option value=1>" + "b" * 30
+    body = f"<p>{anchor * 7000}</p><form><select>{option * 7000}"
+    data = write_tables(tmp_path, responses=[response(1, f"https://{SITE}/", body)])
+    assert tuples_of(JOBS["links_matching"](spark, data), "link_text", "n_matching") == [("a" * 50, 7000)] * 5
+    assert tuples_of(JOBS["form_inventory"](spark, data), "n_options") == [(7000,)]
