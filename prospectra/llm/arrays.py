@@ -27,7 +27,9 @@ class Words(NamedTuple):
 
 def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets between which each lies. Null counts as empty."""
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    texts = texts.cast(pa.large_binary())
+    if texts.null_count:
+        texts = texts.fill_null(b"")
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     if not len(texts):

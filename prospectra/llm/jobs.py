@@ -81,9 +81,7 @@ def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     def sha256_of_ids(lists: pa.Array) -> pa.Array:
         return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
 
-    model = standard_piece_model(tokenizer_dir)
-    encoded = tokenization.encode_texts(read_corpus_table(spark, data_dir), model)
-    return tokenization.decode_ids(encoded, model).select(
+    return tokenization.round_trip(read_corpus_table(spark, data_dir), standard_piece_model(tokenizer_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         sha256_of_ids("ids").alias("ids_sha256"),

@@ -33,7 +33,7 @@ _HIGHEST_ORDER = 6
 _BIT_FRACTION = 2.0**-24
 
 # Texts are worked through this many bytes at a time, however long one of them is.
-_STEP_BYTES = 2 << 20
+_STEP_BYTES = 1 << 20
 
 
 class ContextTree(NamedTuple):

@@ -10,6 +10,7 @@ Texts are first cut into *segments* between bytes that no piece has side by side
 encoded once, and Arrow puts the results in place. Nothing is shuffled.
 """
 
+import gc
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,11 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prospectra.llm.arrays import binary_array, flat_bytes, slices_of_weight
-from prospectra.llm.columns import whole_text
+from prospectra.llm.columns import unused_name, whole_text
 from prospectra.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_SYMBOL, UNKNOWN, PieceModel
 
 # Bytes of text, or ids, that a task works on at a time, and the entries in each of its two caches.
-_SLICE_SIZE = 2 << 20
+_SLICE_SIZE = 1 << 20
 _CACHE_ENTRIES = 1 << 17
 
 _FINISHED = (-inf, "", "")
@@ -47,10 +48,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, delimit: bool = True) -> Da
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PrefixTableEncoder(**tables.value)
-        for batch in batches:
-            for texts in slices_of_weight(batch, pc.binary_length(batch), _SLICE_SIZE):
-                yield encoder.encode(texts, opening, closing)
+        yield from _encoded(batches, tables.value, opening, closing)
 
     return docs.withColumn("ids", encode(F.make_valid_utf8(whole_text())))
 
@@ -67,11 +65,42 @@ def decode_ids(rows: DataFrame, model: PieceModel) -> DataFrame:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for lists in slices_of_weight(batch, pc.list_value_length(batch), _SLICE_SIZE):
-                yield pa.array([spell(ids.values, **tables.value) for ids in lists], pa.string())
+                yield _decoded(lists, tables.value)
 
     return rows.withColumn("decoded", decode("ids"))
 
 
+def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_ids`, with one Python worker for each task instead of two."""
+    tables = docs.sparkSession.sparkContext.broadcast((encoder_tables(model), decoder_tables(model)))
+    opening, closing = [model.begin_id], [model.end_id]
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoding, decoding = tables.value
+        for lists in _encoded(batches, encoding, opening, closing):
+            yield pa.StructArray.from_arrays([lists, _decoded(lists, decoding)], ["ids", "decoded"])
+
+    both = unused_name(docs, "both")
+    coded = docs.withColumn(both, there_and_back.asNondeterministic()(F.make_valid_utf8(whole_text())))
+    return coded.withColumns({name: F.col(both)[name] for name in ("ids", "decoded")}).drop(both)
+
+
+def _encoded(batches: Iterator[pa.Array], tables: dict, opening: list[int], closing: list[int]) -> Iterator[pa.Array]:
+    encoder = PrefixTableEncoder(**tables)
+    for batch in batches:
+        for texts in slices_of_weight(batch, pc.binary_length(batch), _SLICE_SIZE):
+            yield encoder.encode(texts, opening, closing)
+    # The worker outlives the task, and would otherwise hold on to the caches and buffers while it runs other work.
+    del encoder
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
+def _decoded(lists: pa.Array, tables: dict) -> pa.Array:
+    return pa.array([spell(ids.values, **tables) for ids in lists], pa.string())
+
+
 def encoder_tables(model: PieceModel) -> dict:
     """The arguments of :class:`PrefixTableEncoder`. Pieces are spelt with a space for the space symbol."""
     normal = {
