@@ -38,9 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row of the mix its ``ids``, and say whether decoding them restores its text."""
-    model = jobs.standard_piece_model()
-    decoded = tokenization.decode_ids(tokenization.encode_texts(docs, model), model)
-    return decoded.selectExpr(
+    return tokenization.round_trip(docs, jobs.standard_piece_model()).selectExpr(
         "doc_id", "lang", "source", "ids", "bigint(size(ids)) n_tokens", "decoded = coalesce(text, '') AS round_trips"
     )
 
