@@ -52,7 +52,7 @@ _TOKENS = re.compile(f"(?ais)<({_TOKEN})")
 _TAG = re.compile(rf"(?ai)(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>")
 _ATTRIBUTE = re.compile(r"""(?a)([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_REFERENCE = re.compile("&(#[0-9A-Za-z]+;?|[0-9A-Za-z]+[;=]?)")
+_ENTITY = re.compile("&(#[0-9A-Za-z]+;?|[0-9A-Za-z]+[;=]?)")
 _OFFSET_FIELDS = ("start", "stop")
 
 # Elements that are left open nest, so what is selected inside them can grow with the square of the page. A selection
@@ -299,13 +299,13 @@ def _token_field(token: str, field: str) -> str | None:
         return token[tag.end() :]
     for name, *value in reversed(_ATTRIBUTE.findall(tag[2])):
         if name.lower() == field:
-            return _REFERENCE.sub(_decode_in_attribute, "".join(value))
+            return _ENTITY.sub(_decode_in_attribute, "".join(value))
     return None
 
 
-def _decode_in_attribute(reference: re.Match) -> str:
+def _decode_in_attribute(entity: re.Match) -> str:
     """Only a whole name counts here, so that the ``&reg`` in ``?id=1&region=3`` stays as it is."""
-    return _decode(reference[0]) if reference[1].startswith("#") else html5.get(reference[1], reference[0])
+    return _decode(entity[0]) if entity[1].startswith("#") else html5.get(entity[1], entity[0])
 
 
 def _decode(text: str) -> str:
