@@ -2,8 +2,8 @@
 
 A corpus is a DataFrame with an integer ``doc_id`` and a ``text``; some operators also read ``lang`` or ``source``. A
 *word* is a run of characters other than space, tab, line feed, vertical tab, form feed and carriage return. Each
-operator's docstring says what becomes of nulls, repeated rows and other columns. :mod:`prospectra.llm.jobs` applies
-the operators to stored tables.
+operator's docstring says what becomes of nulls, ties, repeated rows and other columns. All of them read a text whole,
+however long it is, and give an empty table an empty result. :mod:`prospectra.llm.jobs` applies them to stored tables.
 """
 
 import sys

@@ -94,6 +94,7 @@ def link_similar_vectors(
     links lead to) and ``kept`` (whether that is its own). No pair below the threshold links. A vector that is null,
     empty or zero, or has a null or non-finite component, links with nothing; nor do vectors of different lengths.
     Repeated rows are copies that link with each other, a null id names no component, and other columns are ignored.
+    An empty table gives no rows.
 
     Equal vectors are searched once. Cells hold about ``cell_rows`` vectors, and an overfull one is cut into strips of
     about ``tile_rows``, of which a task holds two. A pass shuffles the vectors ``sorts_per_pass`` times and then frees

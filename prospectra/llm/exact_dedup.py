@@ -63,8 +63,9 @@ def find_copies(
 
     Returns ``doc_id``, ``keep_id`` (the largest id with an equal key), ``group_size`` (rows with that key), ``kept``,
     the key's ``text_sha256``, and ``text_hash``. Null text counts as empty. Repeated rows each count, and get the same
-    verdict. A row without an id is kept only if no row of its group has one. Other columns are ignored.
-    ``bucket_bytes`` and ``hash_bits`` shape the index and never change a verdict.
+    verdict. A row without an id is kept only if no row of its group has one. Other columns are ignored, and an empty
+    table gives no rows. ``bucket_bytes`` and ``hash_bits`` shape the index and never change a verdict; a key longer
+    than a bucket is stored whole, in a bucket of its own.
     """
     if not 1 <= hash_bits <= 63 or (base and base.hash_bits != hash_bits):
         raise ValueError("A hash has 1 to 63 bits, and as many as in the base index.")

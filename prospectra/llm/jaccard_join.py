@@ -61,7 +61,8 @@ def jaccard_groups(
     ``documents`` has a row for each input row: ``doc_id``, ``n_shingles``, ``component_id`` (the group's least id),
     ``kept`` (for that document), its ``node`` and its ``text_hash``. Null ids rank last, equal ids by ``text_hash``,
     and repeated rows get the same result. ``links`` has enough verified pairs of nodes ``a`` and ``b``, with their
-    ``similarity``, to connect each group. Other columns are ignored. The two sizes affect only speed and memory.
+    ``similarity``, to connect each group. Other columns are ignored, and an empty table gives no rows. The two sizes
+    affect only speed and memory; a text longer than ``block_bytes`` is read whole by one task.
     """
     ratio = _checked_ratio(width, threshold)
     members, nodes = _members_and_nodes(docs, width, ratio, block_bytes)

@@ -80,6 +80,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only the whole ``text`` is read. Languages are equally likely beforehand, and a tie goes to the first by name. A
     text that is null or has no letter is ``und`` with score 0, as is every text if the model has no language. Many bits
     per byte point to a language that the model lacks. Every row is kept, and columns of those names are replaced.
+    A long text is scored to its end, in steps of bounded memory, and an empty table stays empty.
     """
     order, names = model.order, [*model.trees, UNDETERMINED]
     trees = docs.sparkSession.sparkContext.broadcast([tuple(tree) for tree in model.trees.values()])

@@ -136,7 +136,8 @@ def find_licenses(
     ``template``, and the share of that template's n-grams in the paragraph as ``overlap``. It is ``confirmed`` from
     ``min_overlap``; the others are for a person to review. ``licenses`` lists the confirmed families, and ``license``
     is the most probable of them, the last by name on a tie, or else ``unknown``. Null and empty texts have no findings.
-    Every row is kept, repeated ones too, and columns with those three names are replaced.
+    Paragraphs of any length are read whole. Every row is kept, repeated ones too, an empty table stays empty, and
+    columns with those three names are replaced.
     """
     table = _template_table(templates)
 

@@ -58,13 +58,15 @@ def plan_mix(
     A target stops at ``max_epochs`` times its source's size, and the excess is shared out again among the others. A
     source takes its target to the nearest word: its last seat, and the last block of each epoch, may be short.
 
-    - ``documents`` has for each row ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``source``.
+    - ``documents`` has for each row ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``, and the
+      ``first_shard`` that has words of it.
     - ``quotas`` has ``n_blocks`` and ``n_words`` for each ``shard`` and ``source``.
     - ``spans`` says which ``n_words`` from the ``first_word`` of a ``document`` go to which ``shard`` and ``slot``.
 
     Null is a source like any other. One without a positive weight takes nothing, and of several weights the largest
     counts. Null text has no words. Every row counts, repeated ones and those without an id too. Equal quotients go
-    to the first source by code point. Other columns are ignored, and the same seed gives the same mix.
+    to the first source by code point. Other columns are ignored, and the same seed gives the same mix. A long document
+    spans many blocks, and an empty table gives an empty mix.
     """
     if min(budget, max_epochs) < 0 or min(block_words, shard_blocks) < 1:
         raise ValueError("The budget and the epochs cannot be negative, nor can a block or a shard be empty.")
@@ -79,10 +81,11 @@ def plan_mix(
     blocks = _select_blocks(seats, block_words, seed)
     spans = _spans(laid, blocks, block_words)
 
-    taken = spans.groupBy("source_key", "position", "document", "size").agg(F.sum("n_words").alias("taken"))
+    uses = F.sum("n_words").alias("taken"), F.min(F.when(F.col("n_words") > 0, F.col("shard"))).alias("first_shard")
+    taken = spans.groupBy("source_key", "position", "document", "size").agg(*uses)
     documents = skew_join(taken, sources, ["source_key"], "inner")
     return Mix(
-        documents.select("document.doc_id", "size", "source_size", "target", "taken", "source"),
+        documents.select("document.doc_id", "size", "source_size", "target", "taken", "source", "first_shard"),
         quotas,
         spans.where("n_words > 0").drop("source_key"),
     )

@@ -50,7 +50,8 @@ def write_shards(
 
     Every row is kept, and nulls lie at the low end of their dimension. Rows in one cell of the curve are ordered by
     hashes of text and id, so a crowded cell is cut like any other stretch and copies lie side by side. Only rows that
-    also share text and id cannot be parted; they count as one long document.
+    also share text and id cannot be parted; they count as one long document. A document larger than a share leaves
+    shards beside its own empty, and an empty table writes no run.
     """
     if law not in LAWS or n_shards < 1:
         raise ValueError(f"The law must be one of {LAWS}, and there must be a shard.")

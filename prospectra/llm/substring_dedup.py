@@ -62,7 +62,8 @@ def cut_repeated_passages(
     Returns ``doc_id``, the remaining ``text`` with its own spacing, ``n_words``, ``n_removed``, and the ``removed``
     ranges of word positions. Null text counts as empty, and a text of fewer words than a window is unchanged. Rows
     with the same id and text are one document and yield one row. Documents without an id come last, and those that
-    share an id are ordered by a hash of their text. Other columns are ignored.
+    share an id are ordered by a hash of their text. Other columns are ignored. A text longer than ``block_bytes`` is
+    read whole by one task, and an empty table gives no rows.
     """
     if not 1 <= period <= min(window, _LONGEST_PERIOD):
         raise ValueError(f"The period must be from 1 to the window length, and at most {_LONGEST_PERIOD}.")

@@ -40,8 +40,8 @@ def encode_texts(docs: DataFrame, model: PieceModel, delimit: bool = True) -> Da
     """Add the ``ids`` of each whole ``text``, between the begin and end ids unless ``delimit`` is off.
 
     Null text counts as empty, a character outside the vocabulary becomes its bytes, and the spelling of a control
-    piece is ordinary text. Every row is kept, repeated ones too, and a column named ``ids`` is replaced. The broadcast
-    is the vocabulary, whatever the corpus.
+    piece is ordinary text. Every row is kept, repeated ones too, and a column named ``ids`` is replaced. There is no
+    limit on length, and an empty table stays empty. The broadcast is the vocabulary, whatever the corpus.
     """
     tables = docs.sparkSession.sparkContext.broadcast(encoder_tables(model))
     opening, closing = ([model.begin_id], [model.end_id]) if delimit else ([], [])

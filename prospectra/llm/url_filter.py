@@ -74,8 +74,9 @@ def judge_urls(
     longest host and path together wins, then that with the longer host, then a block. Where none fits, ``rule`` is
     null and the verdict is ``default``.
 
-    Every row is kept, repeated ones too, and columns with those four names are replaced. ``max_rules`` bounds the
-    broadcast, which takes about a kilobyte per rule in each Python worker; a longer list is refused.
+    Every row is kept, repeated ones too, and columns with those four names are replaced. An empty table stays empty.
+    ``max_rules`` bounds the broadcast, which takes about a kilobyte per rule in each Python worker; a longer list is
+    refused.
     """
     rules = list(islice(rules, max_rules + 1))
     if len(rules) > max_rules:
