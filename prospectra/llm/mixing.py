@@ -153,7 +153,8 @@ def _apportion(sources: DataFrame, block_words: int, shard_blocks: int) -> DataF
     )
     length = f"least({block_words}, least(source_size, words - epoch * source_size) - turn * {block_words}) AS length"
     highest_first = "-(target / (2 * seat + 1)) AS negated_quotient"
-    bids = seats.selectExpr(highest_first, "source_key", "source", "source_size", "epoch", "turn", length)
+    # Until they are stored, Spark takes the seats to be as few as the sources, and would broadcast them at any size.
+    bids = stored(seats.selectExpr(highest_first, "source_key", "source", "source_size", "epoch", "turn", length))
     ranked = number_rows(bids, [], ["negated_quotient", "source_key", "epoch", "turn"])
     return ranked.selectExpr("*", f"(position - 1) DIV {shard_blocks} shard", f"(position - 1) % {shard_blocks} slot")
 
@@ -169,7 +170,8 @@ def _select_blocks(seats: DataFrame, block_words: int, seed: int) -> DataFrame:
 def _spans(laid: DataFrame, blocks: DataFrame, block_words: int) -> DataFrame:
     """Intersect the documents with the chosen blocks. Each document has a row, if only with no words."""
     touched = f"IF(size > 0, sequence((end - size) DIV {block_words}, (end - 1) DIV {block_words}), array(-position))"
-    met = laid.selectExpr("*", f"explode({touched}) AS block").join(blocks, ["source_key", "block"], "left")
+    pieces = laid.selectExpr("*", f"explode({touched}) AS block")
+    met = pieces.join(blocks.hint("merge"), ["source_key", "block"], "left")
     start = f"greatest(block * {block_words}, end - size)"
     stop = f"least(block * {block_words} + zeroifnull(length), end)"
     described = "source_key", "position", "document", "size", "epoch", "shard", "slot"
