@@ -71,7 +71,8 @@ def test_depths_do_not_depend_on_how_sites_are_split(spark, awkward_dir):
     assert_same_rows(rows_of(depths), plain.link_depths(awkward_dir))
 
 
-def test_a_shortcut_through_other_blocks_corrects_a_long_chain(spark):
+def test_a_shortcut_through_other_blocks_corrects_a_long_chain(spark, with_settings):
+    with_settings({"spark.sql.shuffle.partitions": "2"})
     chain = [(f"n{it}", 0, f"n{it + 1}", 0) for it in range(2000)]
     detour = [("n0", 0, "x", 1), ("x", 1, "y", 2), ("y", 2, "n1500", 0), ("n2000", 0, "end", 3), ("lost", 3, "n0", 0)]
     edges = spark.createDataFrame(chain + detour, "node string, block long, target string, target_block long")
