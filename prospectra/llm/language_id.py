@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from prospectra.llm.arrays import flat_bytes
 from prospectra.llm.columns import constant, text_hash, unused_name
+from prospectra.llm.scratch import stored
 from prospectra.operators.ranking import first_per_key, top_per_key
 from prospectra.session import spread
 
@@ -122,14 +123,17 @@ def _training_sample(labelled: DataFrame, max_texts: int, max_bytes: int, max_la
     """Choose the sample from hashes and sizes, so that only the chosen texts are shuffled."""
     usable = labelled.where("lang IS NOT NULL AND text <> ''")
     texts = usable.select(F.col("lang").cast("string"), text_hash(), F.col("text").cast("binary"))
-    n_languages = labelled.select("lang").dropna().distinct().count()
-    if n_languages > max_languages:
-        raise ValueError(f"The labels name {n_languages} languages, more than max_languages.")
-
-    sizes = texts.groupBy("lang", "text_hash").agg(F.max(F.octet_length("text")).alias("size"))
+    sizes = stored(texts.groupBy("lang", "text_hash").agg(F.max(F.octet_length("text")).alias("size")))
+    n_texts = dict(sizes.groupBy("lang").count().take(max_languages + 1))
+    if len(n_texts) > max_languages:
+        raise ValueError(f"The labels name at least {len(n_texts)} languages, more than max_languages.")
+
+    # Hashes are uniform, so a language's lowest lie in a known stretch, and only that has to meet in one task.
+    stretch = (2 * max_texts + 50) / F.element_at(constant(n_texts, "map<string, long>"), F.col("lang"))
+    lowest = sizes.where(F.col("text_hash") / 2.0**64 + 0.5 <= stretch)
     before = F.sum("size").over(Window.partitionBy("lang").orderBy("text_hash")) - F.col("size")
-    leading = top_per_key(sizes, ["lang"], ["text_hash"], max_texts).withColumn("before", before)
-    chosen = leading.where(F.col("before") * n_languages < max_bytes)
+    leading = top_per_key(lowest, ["lang"], ["text_hash"], max_texts).withColumn("before", before)
+    chosen = leading.where(F.col("before") * len(n_texts) < max_bytes)
     last_hashes = constant(dict(chosen.groupBy("lang").max("text_hash").collect()), "map<string, long>")
     sample = texts.where(F.col("text_hash") <= F.try_element_at(last_hashes, "lang"))
     return spread(first_per_key(sample, ["lang", "text_hash"], ["text"]), "text_hash")
