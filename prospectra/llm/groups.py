@@ -18,13 +18,17 @@ def packed_documents(docs: DataFrame, *further_keys: str) -> DataFrame:
     key the one whose other columns come first as JSON is taken, and the rest are dropped before the shuffle.
     """
     packed = docs.select(F.struct("doc_id", text_hash(), *further_keys).alias("key"), F.struct("*").alias("row"))
+    # Ids are nearly always unique, which their own column shows at far less cost than a shuffle of the texts.
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return packed
     return first_per_key(packed, ["key"], [F.to_json(F.col("row").dropFields("text"))])
 
 
 def keep_documents(docs: DataFrame, keepers: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``doc_id`` and ``text_hash`` of ``keepers``."""
     keys = keepers.select(F.struct("doc_id", "text_hash").alias("key"))
-    return packed_documents(docs).join(keys, "key", "left_semi").select("row.*")
+    # Catalyst would run a semi-join before repeated rows are dropped, and so send them all to one task.
+    return packed_documents(docs).join(keys.distinct(), "key").select("row.*")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> DataFrame:
