@@ -54,6 +54,7 @@ _ATTRIBUTE = re.compile(r"""(?a)([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENTITY = re.compile("&(#[0-9A-Za-z]+;?|[0-9A-Za-z]+[;=]?)")
 _OFFSET_FIELDS = ("start", "stop")
+_TALLY_FIELDS = ("n_before", "n_inside")
 
 # Elements that are left open nest, so what is selected inside them can grow with the square of the page. A selection
 # that outgrows its page by this many characters is an error, and a batch of results ends at about the same size.
@@ -68,6 +69,7 @@ class Select(NamedTuple):
     stripped), ``start`` or ``stop`` (the bytes between which that text lies in the page's), ``source`` (the content of
     a script or style) or an attribute, which is null when absent. ``inside`` selects among the element's descendants
     and is returned under that name. ``first`` asks for only that many, of those ``with_class`` if one is named.
+    The fields ``n_before`` and ``n_inside`` count the elements of the tag ``counting`` that start before and inside it.
     """
 
     tags: str
@@ -75,6 +77,7 @@ class Select(NamedTuple):
     inside: "Select | None" = None
     first: int | None = None
     with_class: str | None = None
+    counting: str | None = None
 
 
 def start_tags(html: ColumnOrName, tags: Sequence[str]) -> Column:
@@ -140,6 +143,7 @@ class _Places(NamedTuple):
 
     counts: list[int]
     elements: list[slice]
+    tallies: dict[str, list[int]]
     inside: "_Places | None"
 
 
@@ -193,7 +197,7 @@ class _Collector:
 
     def __init__(self, select: Select) -> None:
         self.tags = [f"{tag} {select.with_class}" if select.with_class else tag for tag in select.tags.split()]
-        self.first = select.first or sys.maxsize
+        self.first, self.counting = select.first or sys.maxsize, select.counting
         self.counts = []
         self.columns = {field: [] for field in select.fields.split()}
         self.inside = select.inside and _Collector(select.inside)
@@ -206,7 +210,8 @@ class _Collector:
         if (sum(counts) - len(page.tokens)) * _CHARACTERS_PER_ELEMENT > _RESULT_CHARACTERS:
             raise OverflowError(f"nesting repeats {len(wanted)} elements {sum(counts)} times")
         found = list(chain.from_iterable(wanted[first : first + count] for first, count in zip(firsts, counts)))
-        return _Places(counts, found, self.inside and self.inside.locate(elements, found, page))
+        tallies = _tallies(found, elements[self.counting]) if self.counting else {}
+        return _Places(counts, found, tallies, self.inside and self.inside.locate(elements, found, page))
 
     def check_size(self, places: _Places, page: _Page) -> None:
         if len(places.elements) * page.size > _RESULT_CHARACTERS:
@@ -227,6 +232,9 @@ class _Collector:
             if field in _OFFSET_FIELDS:
                 column += [page.offsets[getattr(element, field)] for element in places.elements]
                 continue
+            if field in _TALLY_FIELDS:
+                column += places.tallies[field]
+                continue
             if field == "text":
                 values = [_text(page.texts[element]) for element in places.elements]
             else:
@@ -247,6 +255,12 @@ def _with_inner(select: Select | None) -> list[Select]:
     return [select, *_with_inner(select.inside)] if select else []
 
 
+def _tallies(elements: list[slice], counted: list[slice]) -> dict[str, list[int]]:
+    starts = sorted(it.start for it in counted)
+    n_before = [bisect(starts, it.start) for it in elements]
+    return {"n_before": n_before, "n_inside": [bisect(starts, it.stop) - n for it, n in zip(elements, n_before)]}
+
+
 def _classify(classes: set[str], token: str) -> str:
     """``td`` for a start tag, ``/td`` for an end tag, ``br/`` for a tag that is both, and nothing for the rest.
 
@@ -317,7 +331,7 @@ def _decode(text: str) -> str:
 
 
 def _field_type(field: str) -> IntegerType | StringType:
-    return IntegerType() if field in _OFFSET_FIELDS else StringType()
+    return IntegerType() if field in _OFFSET_FIELDS + _TALLY_FIELDS else StringType()
 
 
 def _result_type(select: Select) -> ArrayType:

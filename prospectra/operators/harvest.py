@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prospectra import layout
-from prospectra.functions.expressions import ColumnOrName, computed_once, let
+from prospectra.functions.expressions import computed_once, let
 from prospectra.functions.markup import Select, select_elements
 from prospectra.functions.urls import id_code, query_value, resolve_url, site_url, web_page_url
 from prospectra.operators.captures import CAPTURE_ORDER, served_pages, site_pages
@@ -16,12 +16,12 @@ from prospectra.operators.ranking import first_per_key
 
 SELECTS = Select("select", "name", Select("option", "value text"))
 
-# Cells nest when they are left open, so they point into the page's text instead of each carrying their own.
-CELLS = Select("td", "start stop", Select("a", "href"))
+# Cells nest when they are left open, so they point into the page's text and anchors instead of carrying their own.
+_CELLS = Select("td", "start stop n_before n_inside", counting="a")
 
 _QUOTED_TARGET = rf'"([^"]*{re.escape(layout.DETAIL_SCRIPT)}[^"]*)"'
 _STANDALONE_CODE = r"(?<![\p{L}\p{N}_])\p{Nd}{5,6}(?![\p{L}\p{N}_])"
-_CANDIDATE = "struct<found_by: string, ramz_code: string, ramz_id: string, url: string>"
+_FIND = "struct<found_by: string, ramz_code: string, ramz_id: string, target: string>"
 
 
 def search_forms(responses: DataFrame) -> DataFrame:
@@ -64,41 +64,48 @@ def form_tracks(forms: DataFrame) -> DataFrame:
     return tracks.selectExpr("site", "value AS bac_value", "text AS bac_text", "position", "select_name", "action")
 
 
-def search_results(responses: DataFrame) -> DataFrame:
-    """The captures of searches, with each body replaced by ``candidates``: the programme links on it, in order.
+def link_candidates(responses: DataFrame, finds_per_part: int = 250_000) -> DataFrame:
+    """One row for each programme link on each captured search, with its ``position`` on the page from 1.
 
-    Popup anchors come first, then anchors in table cells that show a code, then direct anchors. A capture that did
-    not deliver a page has none. Results are read where they are scanned, so no body is shuffled. Where open cells
-    repeat their anchors by the million, the page has a ``scan_error`` and only its popup and direct links.
+    Popup anchors come first, then anchors in table cells that show a code, then direct anchors. An anchor is found
+    again by every cell around it, so open cells can repeat a page's anchors by the million. The cells are therefore
+    worked off in parts of at most ``finds_per_part`` finds, or of one cell, which never changes the result.
     """
-    page = select_elements(F.expr("IF(status = 200, body, NULL)"), anchors=CELLS.inside, cells=CELLS)
-
-    def resolve(find: Column) -> Column:
-        def link(ramz_id: Column) -> Column:
-            url = resolve_url(site_url("site", F.lit("")), find["target"])
-            return F.struct(find["found_by"], F.coalesce(find["code"], id_code(ramz_id)), ramz_id, url)
-
-        return let(F.coalesce(query_value(find["target"], "id"), find["code"]), link).cast(_CANDIDATE)
-
-    candidates = F.filter(F.transform(_finds("page"), resolve), lambda link: F.isnotnull(link["ramz_id"]))
-    searches = responses.where("params IS NOT NULL").withColumn("page", page)
-    found = {"scan_error": F.col("page.error"), "candidates": computed_once(candidates)}
-    return searches.withColumns(found).drop("page", "body")
-
+    sized = F.transform("cells", lambda cell: cell.withField("n_finds", F.size(_cell_targets(cell))))
+    per_part = F.expr(f"int(greatest(1, {finds_per_part} DIV greatest(1, size(targets))))")
+    pages = _with_finds(responses).withColumns({"cells": sized, "per_part": per_part})
+    parts = pages.withColumn("skipped", F.expr("explode(sequence(0, size(cells), per_part))"))
+
+    finds = F.concat(
+        F.expr("IF(skipped = 0, popups, array())"),
+        _cell_finds(F.expr("slice(cells, skipped + 1, per_part)")),
+        F.expr("IF(skipped + per_part > size(cells), direct, array())"),
+    )
+    in_skipped_cells = "aggregate(slice(cells.n_finds, 1, skipped), 0L, (total, n) -> total + n)"
+    n_earlier = F.expr(f"IF(skipped = 0, 0, size(popups) + {in_skipped_cells}) AS n_earlier")
+    rows = parts.select("response_id", "site", n_earlier, computed_once(finds).alias("finds"))
+    return (
+        rows.select("response_id", "site", "n_earlier", F.posexplode("finds"))
+        .select("response_id", F.expr("n_earlier + pos + 1 AS position"), _resolved(F.col("col")).alias("link"))
+        .select("response_id", "position", "link.*")
+    )
 
-def first_per_code(candidates: str = "candidates") -> Column:
-    """The first of a page's candidates for every code, in their order."""
-    by_code = F.expr(f"sort_array(transform({candidates}, (link, at) -> struct(link.ramz_code AS code, at)))")
 
-    def firsts(ordered: Column) -> Column:
-        return F.filter(ordered, lambda it, index: ~F.equal_null(it["code"], F.get(ordered, index - 1)["code"]))["at"]
+def search_results(responses: DataFrame) -> DataFrame:
+    """The captures of searches, each body replaced by ``links``: the first of its :func:`link_candidates` per code.
 
-    return F.transform(F.sort_array(let(by_code, firsts)), lambda at: F.get(candidates, at))
+    A capture that did not deliver a page has none. Results are read where they are scanned, so no body is shuffled.
+    All finds of a cell share its code, so only its first is looked at, however deeply cells nest.
+    """
+    finds = F.concat("popups", _cell_finds(F.col("cells"), first_only=True), "direct")
+    links = computed_once(F.transform(let(finds, _first_per_code), _resolved)).alias("links")
+    return _with_finds(responses).select(*(name for name in responses.columns if name != "body"), links)
 
 
-def link_rows(pages: DataFrame, links: ColumnOrName) -> DataFrame:
-    """One row per link in each page's array, with its fields and its ``position`` from 1."""
-    return pages.select("*", F.posexplode(links)).selectExpr("*", "pos + 1L AS position", "col.*").drop("pos", "col")
+def link_rows(pages: DataFrame) -> DataFrame:
+    """One row for each of a page's ``links``, with its fields and its ``position`` from 1."""
+    rows = pages.select("*", F.posexplode("links")).selectExpr("*", "pos + 1L AS position", "col.*")
+    return rows.drop("links", "pos", "col")
 
 
 def form_links(tracks: DataFrame, results: DataFrame, paths: Sequence[str] = layout.SEARCH_PATHS) -> DataFrame:
@@ -107,7 +114,7 @@ def form_links(tracks: DataFrame, results: DataFrame, paths: Sequence[str] = lay
     answered = skew_join(_searches(tracks, paths), fruitful.hint("merge"), ["url", "params"], "inner").drop("url")
     winners = first_per_key(answered, ["site", "bac_value"], ["endpoint_rank"])
     track = ["bac_text", "track_position", "endpoint_rank", "method"]
-    return link_rows(winners, "links").select("site", "bac_value", "ramz_code", *track, "position", "ramz_id", "url")
+    return link_rows(winners).select("site", "bac_value", "ramz_code", *track, "position", "ramz_id", "url")
 
 
 def next_searches(tracks: DataFrame, results: DataFrame) -> DataFrame:
@@ -139,8 +146,7 @@ def _search_answers(results: DataFrame) -> DataFrame:
         return F.max_by(F.struct("method", "status", "links"), order).alias(f"by_{method.lower()}")
 
     return (
-        results.withColumn("links", first_per_code())
-        .groupBy("url", "params")
+        results.groupBy("url", "params")
         .agg(newest("GET"), newest("POST"))
         .selectExpr("*", "CASE by_get.status = 200 WHEN true THEN by_get WHEN false THEN by_post END AS answer")
         .selectExpr(
@@ -154,23 +160,70 @@ def _search_answers(results: DataFrame) -> DataFrame:
     )
 
 
-def _finds(page: str) -> Column:
-    """How each link on the page was found, the code that its cell shows if that is how, and its unresolved target."""
+def _with_finds(responses: DataFrame) -> DataFrame:
+    """The captures of searches with their ``popups`` and ``direct`` finds, and the ``cells`` with a code and anchors.
 
-    def popups(found_by: str, code: str, anchors: str, call: str) -> str:
-        calls = f"filter({anchors}.href, href -> contains(href, '{call}'))"
-        targets = f"array_remove(transform({calls}, href -> regexp_extract(href, r'{_QUOTED_TARGET}')), '')"
-        return finds(found_by, code, targets)
+    ``targets`` has an entry for each anchor of the page: what it opens in a popup, or else empty text.
+    """
 
-    def finds(found_by: str, code: str, targets: str) -> str:
-        return f"transform({targets}, target -> struct('{found_by}' AS found_by, {code} AS code, target))"
+    def popup_target(href: Column) -> Column:
+        return F.when(href.contains(layout.POPUP_FUNCTION), F.regexp_extract(href, _QUOTED_TARGET, 1)).otherwise("")
 
-    cell_text = f"string(substring({page}.text, cell.start + 1, cell.stop - cell.start))"
-    no_code, cell_code = "string(NULL)", f"regexp_extract({cell_text}, r'{_STANDALONE_CODE}', 0)"
-    in_cells = f"transform({page}.cells, cell -> {popups('cell', cell_code, 'cell.inside', layout.POPUP_FUNCTION)})"
-    is_direct = f"contains(href, '{layout.DETAIL_SCRIPT}') AND contains(href, 'id=') AND href NOT ILIKE 'javascript:%'"
-    return F.concat(
-        F.expr(popups("popup", no_code, f"{page}.anchors", f"javascript:{layout.POPUP_FUNCTION}")),
-        F.expr(f"filter(flatten({in_cells}), find -> find.code <> '')"),
-        F.expr(finds("direct", no_code, f"filter({page}.anchors.href, href -> {is_direct})")),
-    )
+    def is_popup(target: Column, at: Column) -> Column:
+        return (target != "") & F.get("page.anchors", at)["href"].contains(f"javascript:{layout.POPUP_FUNCTION}")
+
+    def is_direct(href: Column) -> Column:
+        return href.contains(layout.DETAIL_SCRIPT) & href.contains("id=") & ~href.ilike("javascript:%")
+
+    def with_code(cell: Column) -> Column:
+        text = F.substring("page.text", cell["start"] + 1, cell["stop"] - cell["start"]).cast("string")
+        return cell.withField("code", F.regexp_extract(text, _STANDALONE_CODE, 0))
+
+    def identified(found_by: str, targets: Column) -> Column:
+        finds = F.transform(targets, lambda target: _find(found_by, target, F.lit(None)))
+        return F.filter(finds, lambda find: F.isnotnull(find["ramz_id"]))
+
+    page = select_elements(F.expr("IF(status = 200, body, NULL)"), anchors=Select("a", "href"), cells=_CELLS)
+    anchored = F.filter("page.cells", lambda cell: cell["n_inside"] > 0)
+    found = {
+        "popups": identified("popup", F.filter("targets", is_popup)),
+        "cells": F.filter(F.transform(anchored, with_code), lambda cell: cell["code"] != ""),
+        "direct": identified("direct", F.filter("page.anchors.href", is_direct)),
+    }
+    searches = responses.where("params IS NOT NULL").withColumn("page", page)
+    return searches.withColumn("targets", F.transform("page.anchors.href", popup_target)).withColumns(found)
+
+
+def _cell_targets(cell: Column) -> Column:
+    return F.array_remove(F.slice("targets", cell["n_before"] + 1, cell["n_inside"]), "")
+
+
+def _cell_finds(cells: Column, first_only: bool = False) -> Column:
+    def finds(cell: Column) -> Column:
+        targets = F.slice(_cell_targets(cell), 1, 1) if first_only else _cell_targets(cell)
+        return F.transform(targets, lambda target: _find("cell", target, cell["code"]))
+
+    return F.flatten(F.transform(cells, finds))
+
+
+def _find(found_by: str, target: Column, code: Column) -> Column:
+    """A link before it is resolved. The ``code`` that a cell shows stands in for an id that the target lacks."""
+
+    def described(ramz_id: Column) -> Column:
+        return F.struct(F.lit(found_by), F.coalesce(code, id_code(ramz_id)), ramz_id, target)
+
+    return let(F.coalesce(query_value(target, "id"), code), described).cast(_FIND)
+
+
+def _resolved(find: Column) -> Column:
+    return find.withField("url", resolve_url(site_url("site", F.lit("")), find["target"])).dropFields("target")
+
+
+def _first_per_code(finds: Column) -> Column:
+    """The first find of every code, in their order."""
+
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda it, index: ~F.equal_null(it["code"], F.get(ordered, index - 1)["code"]))["at"]
+
+    placed = F.transform(finds, lambda find, at: F.struct(find["ramz_code"].alias("code"), at.alias("at")))
+    return F.transform(F.sort_array(let(F.sort_array(placed), firsts)), lambda at: F.get(finds, at))

@@ -14,7 +14,7 @@ from prospectra.functions.markup import Select, element_text, script_texts, sele
 from prospectra.functions.text import strip
 from prospectra.functions.urls import query_value, resolve_url, web_page_url
 from prospectra.operators.captures import IS_SERVED
-from prospectra.operators.harvest import CELLS, SELECTS
+from prospectra.operators.harvest import SELECTS
 
 AUDITED_PATHS = (layout.HOME_PATH, *layout.ARABIC_ENTRY_PATHS)
 CENSUS_TAGS = ("form", "table", "select")
@@ -135,8 +135,8 @@ def structure_report(sites: DataFrame, pages: DataFrame, paths: Sequence[str] =
 
 
 def scan_errors(pages: DataFrame) -> DataFrame:
-    """Each page with any ``scan_error`` that keeps its options, cell links or form controls from being read."""
-    page = select_elements("body", options=SELECTS, cell_links=CELLS, form_controls=_FORMS)
+    """Each page with any ``scan_error`` that keeps its options or form controls from being read."""
+    page = select_elements("body", options=SELECTS, form_controls=_FORMS)
     return pages.select("response_id", "site", "url", page["error"].alias("scan_error")).distinct()
 
 

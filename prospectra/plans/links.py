@@ -27,15 +27,14 @@ def track_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every programme link from the search results: popup anchors, coded table cells and direct anchors."""
-    pages = inputs.search_results(spark, data_dir).select("response_id", "candidates")
-    return harvest.link_rows(pages, "candidates").drop("candidates").distinct()
+    return harvest.link_candidates(read_table(spark, data_dir, "responses")).distinct()
 
 
 def harvest_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one link per programme code on each search result, preferring popup, then cell, then direct links."""
     track = form_value("params", layout.TRACK_FIELD).alias("bac_value")
-    pages = inputs.search_results(spark, data_dir).select("response_id", "site", track, "candidates")
-    links = harvest.link_rows(pages, harvest.first_per_code()).drop("candidates").distinct()
+    pages = inputs.search_results(spark, data_dir).select("response_id", "site", track, "links")
+    links = harvest.link_rows(pages).distinct()
     return links.select("response_id", "ramz_code", "position", "site", "bac_value", "found_by", "ramz_id", "url")
 
 

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from prospectra.functions.markup import Select, script_texts, select_elements, start_tags
+from prospectra.operators.harvest import link_candidates
 from prospectra.registry import JOBS
 from prospectra.sources.outputs import OutputFolder
+from prospectra.sources.tables import read_table
 from tests.support.compare import tuples_of
 from tests.support.plain_web import tree
 from tests.support.tables import SITE, detail_page, raw_page, response, write_tables
@@ -130,21 +132,54 @@ def test_open_rows_beside_the_data_table_are_harmless_and_inside_it_are_quaranti
     ]
 
 
+def open_result_row(code, scheme=""):
+    return f"""<tr><td> {code} <a href='{scheme}PopupCentrer("filiere.php?id=1{code}&region=3")'></a>"""
+
+
+def searches_with(tmp_path, *bodies):
+    searches = [response(at, f"https://{SITE}/find.php", body, params="nbac=1") for at, body in enumerate(bodies)]
+    return write_tables(tmp_path, responses=searches)
+
+
+def test_elements_count_the_anchors_before_and_inside_them(spark):
+    cells = select_elements("html", cells=Select("td", "n_before n_inside", counting="a"))["cells"]
+    [found] = evaluate(spark, ["<a></a><tr><td><a></a><td><a/><a></a></tr><a><td></td></a><a>"], cells)
+    assert [tuple(cell) for cell in found] == [(1, 3), (2, 2), (5, 0)]
+
+
 def test_open_rows_on_a_search_page_lose_no_link(spark, tmp_path):
-    def popup(code, scheme=""):
-        return f"""<tr><td> {code} <a href='{scheme}PopupCentrer("filiere.php?id=1{code}&region=3")'></a>"""
+    data = searches_with(
+        tmp_path,
+        f"<table>{OPEN_ROWS}</table><table>{open_result_row(10101)}</table>",
+        "".join(open_result_row(code, "javascript:") for code in range(20000, 23000)),
+        "".join(open_result_row(code) for code in range(23000, 26000)),
+    )
+    assert tuples_of(JOBS["harvest_links"](spark, data), "ramz_code", "ramz_id", "found_by") == [
+        (str(it), f"1{it}", "popup" if 20000 <= it < 23000 else "cell") for it in (10101, *range(20000, 26000))
+    ]
+
 
-    bodies = [
-        f"<table>{OPEN_ROWS}</table><table>{popup(10101)}</table>",
-        "".join(popup(code, "javascript:") for code in range(20000, 23000)),
+@pytest.mark.parametrize("finds_per_part", [1, 30, 36, 250_000])
+def test_every_open_cell_finds_all_later_anchors_in_parts_of_any_size(spark, tmp_path, finds_per_part):
+    codes = range(20000, 20006)
+    rows = "".join(open_result_row(code, "javascript:") + "<a href=other></a>" * (code % 2) for code in codes)
+    data = searches_with(tmp_path, f"<a href=filiere.php?id=130000></a><table>{rows}</table>")
+    expected = [
+        *(("popup", str(code), f"1{code}") for code in codes),
+        *(("cell", str(code), f"1{later}") for code in codes for later in range(code, codes.stop)),
+        ("direct", "30000", "130000"),
     ]
-    searches = [response(at, f"https://{SITE}/find.php", body, params="nbac=1") for at, body in enumerate(bodies)]
-    data = write_tables(tmp_path, responses=searches)
+    found = link_candidates(read_table(spark, data, "responses"), finds_per_part)
+    assert tuples_of(found, "position", "found_by", "ramz_code", "ramz_id") == [
+        (position, *find) for position, find in enumerate(expected, 1)
+    ]
+
+
+def test_pages_whose_open_options_outgrow_them_are_listed(spark, tmp_path):
+    data = searches_with(tmp_path, "<select>" + f"<option>{'b' * 30}" * 7000, "<select><option>b")
     assert tuples_of(JOBS["unreadable_pages"](spark, data, tmp_path / "out")) == [(SITE, 2, 1)]
     set_aside = OutputFolder(spark, tmp_path / "out").table("unreadable_pages").read()
-    assert tuples_of(set_aside, "scan_error") == [("cell_links: nesting repeats 3000 elements 4501500 times",)]
-    found = JOBS["harvest_links"](spark, data)
-    assert tuples_of(found, "ramz_code", "ramz_id") == [(str(it), f"1{it}") for it in (10101, *range(20000, 23000))]
+    assert tuples_of(set_aside, "scan_error") == [("options: nesting turns 266008 bytes into 735154000 characters",)]
 
 
 def test_open_anchors_and_options_are_counted_without_copying_all_their_texts(spark, tmp_path):
