@@ -57,9 +57,9 @@ def exact_score(text: ColumnOrName) -> Column:
     return F.when(in_score_range(score), score)
 
 
-def is_valid_entry(year: ColumnOrName, score: ColumnOrName) -> Column:
+def is_valid_entry(year: ColumnOrName, score: ColumnOrName, years: range = STANDARD_RULES.years) -> Column:
     """Whether a history entry gives a possible score for a covered year."""
-    return F.coalesce(is_score_year(year) & in_score_range(number(score)), F.lit(False))
+    return F.coalesce(is_score_year(year, years) & in_score_range(number(score)), F.lit(False))
 
 
 def history_text(history: ColumnOrName) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from prospectra.functions.expressions import first_label
 from prospectra.functions.scores import is_valid_entry
 from prospectra.functions.text import is_stated, name_key, strip
+from prospectra.layout import STANDARD_RULES
 from prospectra.operators.joins import skew_join
 from prospectra.operators.ranking import last_per_key
 from prospectra.operators.scores import checked_scores
@@ -28,7 +29,9 @@ PUBLISHED_NAMES = {
 }
 
 
-def published_offerings(offerings: DataFrame, links: DataFrame, register: DataFrame, *kept: str) -> DataFrame:
+def published_offerings(
+    offerings: DataFrame, links: DataFrame, register: DataFrame, *kept: str, years: range = STANDARD_RULES.years
+) -> DataFrame:
     """The complete offerings with any ``kept`` columns, ``site`` and the 14 fields. Historical scores stay text."""
     link_key = ["ramz_url", "bac_type"]
     named_links = links.selectExpr("link_id", "url AS ramz_url", "bac_text AS bac_type", "ramz_id", "bac_value")
@@ -36,7 +39,8 @@ def published_offerings(offerings: DataFrame, links: DataFrame, register: DataFr
     universities = register.groupBy("site", name_key("university_name").alias("university_key")).agg(
         F.min("university_id").alias("university_id")
     )
-    scores = F.transform_values(F.map_filter("score_history", is_valid_entry), lambda _, score: strip(score))
+    valid = F.map_filter("score_history", lambda year, score: is_valid_entry(year, score, years))
+    scores = F.transform_values(valid, lambda _, score: strip(score))
     complete = offerings.where(F.isnull(_missing_field())).withColumns(
         {"university_key": name_key("university"), "historical_scores": F.coalesce(scores, F.create_map())}
     )
@@ -49,9 +53,9 @@ def incomplete_offerings(offerings: DataFrame) -> DataFrame:
     return offerings.withColumn("reason", _missing_field()).where("reason IS NOT NULL")
 
 
-def dropped_scores(offerings: DataFrame) -> DataFrame:
+def dropped_scores(offerings: DataFrame, years: range = STANDARD_RULES.years) -> DataFrame:
     """The history entries that published offerings lose, with the ``reason``."""
-    checked = checked_scores(offerings.where(F.isnull(_missing_field())), "record_id", *OFFERING)
+    checked = checked_scores(offerings.where(F.isnull(_missing_field())), "record_id", *OFFERING, years=years)
     reason = first_label((flag, F.col(flag)) for flag in ("not_numeric", "score_out_of_range", "year_out_of_range"))
     return checked.where("NOT is_valid").select(
         "record_id", *OFFERING, "year_text", "score_text", reason.alias("reason")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from prospectra.functions.expressions import computed_once
 from prospectra.functions.scores import in_score_range, is_score_year, number, seats
 from prospectra.functions.text import is_stated, name_key, or_unknown
+from prospectra.layout import STANDARD_RULES
 from prospectra.operators.joins import skew_join
 from prospectra.operators.ranking import describe_values, running_totals
 from prospectra.operators.records import with_cutoff
@@ -23,30 +24,30 @@ _FLAT_SLOPE = 1e-9
 _QUANTILE_ACCURACY = 1000
 
 
-def checked_scores(records: DataFrame, *kept: str) -> DataFrame:
+def checked_scores(records: DataFrame, *kept: str, years: range = STANDARD_RULES.years) -> DataFrame:
     """One row per history entry, with the ``kept`` columns and flags for what is wrong with it."""
     entries = records.select(*kept, F.explode("score_history").alias("year_text", "score_text"))
     flags = {
         "not_numeric": F.isnull("score"),
         "score_out_of_range": F.isnotnull("score") & ~in_score_range("score"),
-        "year_out_of_range": ~is_score_year("year_text"),
+        "year_out_of_range": ~is_score_year("year_text", years),
     }
     flagged = entries.withColumn("score", computed_once(number("score_text"))).withColumns(flags)
     return flagged.withColumn("is_valid", F.expr(f"NOT ({' OR '.join(flags)})"))
 
 
-def valid_scores(records: DataFrame, *kept: str) -> DataFrame:
+def valid_scores(records: DataFrame, *kept: str, years: range = STANDARD_RULES.years) -> DataFrame:
     """The ``kept`` columns, ``score_year`` and ``score`` of every valid history entry."""
     entries = records.select(*kept, F.explode("score_history")).withColumn("score", computed_once(number("value")))
-    valid = entries.where(is_score_year("key") & in_score_range("score"))
+    valid = entries.where(is_score_year("key", years) & in_score_range("score"))
     return valid.selectExpr(*kept, "try_cast(key AS INT) AS score_year", "score")
 
 
-def trends(offerings: DataFrame) -> DataFrame:
+def trends(offerings: DataFrame, years: range = STANDARD_RULES.years) -> DataFrame:
     """Each valid score's change from the record's score before it, and the record's least-squares slope."""
     by_year = Window.partitionBy(*PER_RECORD).orderBy("score_year")
     whole_record = by_year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    moves = valid_scores(offerings, *PER_RECORD).select(
+    moves = valid_scores(offerings, *PER_RECORD, years=years).select(
         "record_id",
         "score_year",
         "score",
@@ -57,20 +58,22 @@ def trends(offerings: DataFrame) -> DataFrame:
     return moves.withColumn("slope", F.when(F.abs("slope") <= _FLAT_SLOPE, 0.0).otherwise(F.col("slope")))
 
 
-def yearly_summary(offerings: DataFrame) -> DataFrame:
+def yearly_summary(offerings: DataFrame, years: range = STANDARD_RULES.years) -> DataFrame:
     """The count, extremes, mean and exact median of the valid scores per track, training field and year."""
     keys = ["bac_type", "training_field"]
-    scores = valid_scores(offerings.withColumn("training_field", or_unknown("training_field")), *keys)
+    scores = valid_scores(offerings.withColumn("training_field", or_unknown("training_field")), *keys, years=years)
     summary = describe_values(scores, [*keys, "score_year"], "score", F.floor(F.col("score") / 10))
     statistics = (f"{name} AS {name}_score" for name in ("min", "max", "mean", "median"))
     return summary.selectExpr(*keys, "score_year", "count AS n_scores", *statistics)
 
 
-def score_quantiles(offerings: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90)) -> DataFrame:
+def score_quantiles(
+    offerings: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90), years: range = STANDARD_RULES.years
+) -> DataFrame:
     """Estimated percentiles of the valid scores per track and year, from sketches that are merged across tasks."""
     quantiles = F.percentile_approx("score", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     return (
-        valid_scores(offerings, "bac_type")
+        valid_scores(offerings, "bac_type", years=years)
         .groupBy("bac_type", "score_year")
         .agg(F.count("*").alias("n_scores"), *(quantiles[at].alias(f"p{it}") for at, it in enumerate(percents)))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospectra.functions.scores import history_text
+from prospectra.layout import STANDARD_RULES, SiteRules
 from prospectra.operators import parsing, publishing, records
 from prospectra.operators.ranking import drop_copies
 from prospectra.plans.inputs import all_records
@@ -55,7 +56,12 @@ def record_versions(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def publish_dataset(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_id: str | None = None,
+    *,
+    rules: SiteRules = STANDARD_RULES,
 ) -> DataFrame:
     """Publish the complete current offerings, with valid scores only, as ``published_<run_id>.json`` and ``.csv``.
 
@@ -66,7 +72,7 @@ def publish_dataset(
 
     def publish() -> DataFrame:
         links, register = read_table(spark, data_dir, "ramz_links"), read_table(spark, data_dir, "institutions")
-        dataset = checkpoint(publishing.published_offerings(offerings, links, register))
+        dataset = checkpoint(publishing.published_offerings(offerings, links, register, years=rules.years))
         scores = F.col("historical_scores").cast("map<string, double>")
         exports.export_both(dataset.withColumn("historical_scores", scores).drop("site"), folder, "published", run_id)
         return dataset
@@ -75,6 +81,6 @@ def publish_dataset(
         spark,
         publish,
         lambda: folder.save("incomplete_records", publishing.incomplete_offerings(offerings)),
-        lambda: folder.save("dropped_scores", publishing.dropped_scores(offerings)),
+        lambda: folder.save("dropped_scores", publishing.dropped_scores(offerings, rules.years)),
     )
     return dataset.withColumn("historical_scores", history_text("historical_scores"))

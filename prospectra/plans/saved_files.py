@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from prospectra.layout import STANDARD_RULES, SiteRules
 from prospectra.schemas import LINK_FIELDS
 from prospectra.sources import data_files
 from prospectra.sources.outputs import OutputFolder
@@ -35,9 +36,11 @@ def read_code_lists(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return rows.drop("record")
 
 
-def read_published_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def read_published_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rules: SiteRules = STANDARD_RULES
+) -> DataFrame:
     """Load published 14-field datasets and check their scores. Faulty records go to ``faulty_published_rows``."""
-    rows = data_files.published_rows(read_table(spark, data_dir, "data_files"))
+    rows = data_files.published_rows(read_table(spark, data_dir, "data_files"), rules.years)
     faulty = rows.where("row_state <> 'ok'").select("file_id", "position", "row_state", "record")
     OutputFolder(spark, out_dir).save("faulty_published_rows", faulty)
     return rows.drop("record")

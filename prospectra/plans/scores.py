@@ -2,29 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from prospectra.layout import STANDARD_RULES, SiteRules
 from prospectra.operators import matching, scores
 from prospectra.plans.inputs import current_offerings
 from prospectra.sources.tables import read_table
 
 
-def validate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that every history entry of every record is a number from 0 to 220 for a year from 2011 to 2024."""
-    return scores.checked_scores(read_table(spark, data_dir, "detail_records"), "record_id")
+def validate_scores(spark: SparkSession, data_dir: str, *, rules: SiteRules = STANDARD_RULES) -> DataFrame:
+    """Check that every history entry of every record is a number from 0 to 220 for one of the rules' years."""
+    return scores.checked_scores(read_table(spark, data_dir, "detail_records"), "record_id", years=rules.years)
 
 
-def score_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_trends(spark: SparkSession, data_dir: str, *, rules: SiteRules = STANDARD_RULES) -> DataFrame:
     """Show how each offering's admission score moved from year to year, and its slope over all years."""
-    return scores.trends(current_offerings(spark, data_dir))
+    return scores.trends(current_offerings(spark, data_dir), rules.years)
 
 
-def yearly_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_score_summary(spark: SparkSession, data_dir: str, *, rules: SiteRules = STANDARD_RULES) -> DataFrame:
     """Summarise the admission scores per track, training field and year, with exact medians."""
-    return scores.yearly_summary(current_offerings(spark, data_dir))
+    return scores.yearly_summary(current_offerings(spark, data_dir), rules.years)
 
 
-def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_score_quantiles(spark: SparkSession, data_dir: str, *, rules: SiteRules = STANDARD_RULES) -> DataFrame:
     """Estimate the spread of admission scores per track and year as five percentiles."""
-    return scores.score_quantiles(current_offerings(spark, data_dir))
+    return scores.score_quantiles(current_offerings(spark, data_dir), years=rules.years)
 
 
 def capacity_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, DoubleType, MapType, StringType
 
 from prospectra.functions.expressions import first_label
 from prospectra.functions.scores import in_score_range, is_score_year
+from prospectra.layout import STANDARD_RULES
 from prospectra.operators.ranking import last_per_key
 from prospectra.schemas import LINK, PUBLISHED_FIELDS
 from prospectra.sources.csv_text import csv_records
@@ -60,12 +61,12 @@ def code_list_rows(data_files: DataFrame) -> DataFrame:
     )
 
 
-def published_rows(data_files: DataFrame) -> DataFrame:
+def published_rows(data_files: DataFrame, years: range = STANDARD_RULES.years) -> DataFrame:
     """The records of every published dataset, with their ``row_state``, score counts and raw text as ``record``."""
     records = csv_records(data_files.where(F.col("file_name") == PUBLISHED_NAME))
     complete = records.withColumn("fields", F.when(F.size("fields") == len(PUBLISHED_FIELDS), F.col("fields")))
     named = complete.selectExpr("*", *(f"get(fields, {at}) AS {name}" for at, name in enumerate(PUBLISHED_FIELDS)))
-    valid = F.map_filter("scores", lambda year, score: is_score_year(year) & F.isnotnull(score) & in_score_range(score))
+    valid = F.map_filter("scores", lambda year, it: is_score_year(year, years) & F.isnotnull(it) & in_score_range(it))
     faults = [("malformed", F.isnull("fields")), ("bad_scores", F.isnull("scores"))]
     return (
         decode_value(named, "historical_scores", MapType(StringType(), DoubleType()), "scores")

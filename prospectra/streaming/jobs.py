@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prospectra.layout import STANDARD_RULES, SiteRules
 from prospectra.operators import captures, enrichment, market, monitoring, parsing, records
 from prospectra.operators.ranking import last_per_key
 from prospectra.schemas import OFFERING
@@ -14,11 +15,13 @@ from prospectra.sources.tables import stream_table
 from prospectra.streaming.runner import append_to_files, first_arrivals, for_each_batch, in_site_buckets
 
 
-def incremental_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def incremental_parse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rules: SiteRules = STANDARD_RULES
+) -> DataFrame:
     """Parse each archived page once, as its file arrives, into ``parsed_pages/kind=record`` or ``kind=reject``."""
     # Repeats are dropped after parsing, so that no HTML is shuffled or sent to Python a second time.
     pages = stream_table(spark, data_dir, "raw_pages")
-    parsed = first_arrivals(parsing.parse_archive(pages, F.current_timestamp()), ["raw_id"])
+    parsed = first_arrivals(parsing.parse_archive(pages, F.current_timestamp(), rules.labels), ["raw_id"])
     stored = append_to_files(parsed, OutputFolder(spark, out_dir), "parsed_pages", partition_by="kind")
     return parsing.parse_results(stored, "raw_id", "reject_reason")
 

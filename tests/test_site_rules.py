@@ -5,10 +5,12 @@ from dataclasses import replace
 import pytest
 
 from prospectra.layout import STANDARD_RULES, SiteRules
-from prospectra.plans import parsing, scrape
+from prospectra.plans import scrape
+from prospectra.registry import JOBS
+from prospectra.schemas import PUBLISHED_FIELDS
 from prospectra.sources.outputs import OutputFolder
 from tests.support.compare import tuples_of
-from tests.support.tables import SITE, detail_url, raw_page, response, write_tables
+from tests.support.tables import SITE, detail_url, raw_page, record, response, write_tables
 
 NEXT_YEARS_PAGE = (
     '<table class="table"><tr><td>مجموع آخر موجه 2025</td><td>131.5</td></tr></table>'
@@ -16,10 +18,34 @@ NEXT_YEARS_PAGE = (
 )
 
 
-def test_next_years_label_is_parsed_under_rules_that_name_it(spark, tmp_path):
+@pytest.mark.parametrize("job", ["parse_pages", "incremental_parse"])
+def test_next_years_label_is_parsed_under_rules_that_name_it(spark, tmp_path, job):
     data = write_tables(tmp_path, raw_pages=[raw_page(1, NEXT_YEARS_PAGE)])
     rules = SiteRules(labels=STANDARD_RULES.labels | {"last_oriented_score_2024": "مجموع آخر موجه 2025"})
-    assert tuples_of(parsing.parse_pages(spark, data, rules=rules), "last_oriented_score_2024") == [("131.5",)]
+    assert tuples_of(JOBS[job](spark, data, rules=rules), "last_oriented_score_2024") == [("131.5",)]
+
+
+@pytest.mark.parametrize(
+    ("job", "columns", "expected"),
+    [
+        ("validate_scores", "year_text is_valid", [("2011", False), ("2024", True), ("2025", True)]),
+        ("score_trends", "score_year change", [(2024, None), (2025, 11.5)]),
+        ("yearly_score_summary", "score_year median_score", [(2024, 120.0), (2025, 131.5)]),
+        ("approx_score_quantiles", "score_year p50", [(2024, 120.0), (2025, 131.5)]),
+        ("publish_dataset", "historical_scores", [("2024=120;2025=131.5",)]),
+        ("read_published_csv", "n_valid mean_score", [(2, 125.75)]),
+    ],
+)
+def test_scores_count_for_the_years_that_the_rules_name(spark, tmp_path, job, columns, expected):
+    history = {"2011": "100", "2024": "120", "2025": "131.5"}
+    named = dict(university="U", institution="I", specialization="S")
+    published = ",".join(PUBLISHED_FIELDS) + '\n,,,,,,,,"{""2011"": 100, ""2024"": 120, ""2025"": 131.5}",,,,,\n'
+    data = write_tables(
+        tmp_path,
+        detail_records=[record(1, score_history=history, **named)],
+        data_files=[dict(file_id=1, site=SITE, file_name="published.csv", content=published)],
+    )
+    assert tuples_of(JOBS[job](spark, data, rules=SiteRules(years=range(2012, 2026))), *columns.split()) == expected
 
 
 @pytest.mark.parametrize("change", [{"labels": {"university": "U"}}, {"known_codes": ["1010"]}])
