@@ -24,7 +24,7 @@ _COUNT_PACKETS = "address int, sender int, token array<int>, count array<long>"
 
 @dataclass(frozen=True)
 class Blocks:
-    """Distinct rows with their ``block`` number, and the number of blocks."""
+    """Distinct rows with their ``block`` and ``row_hash``, and the number of blocks. A block is a range of hashes."""
 
     rows: DataFrame
     count: int
@@ -37,8 +37,9 @@ class Blocks:
 def deal_into_blocks(rows: DataFrame, total_bytes: int, block_bytes: int) -> Blocks:
     """Spread the distinct rows evenly. Equal rows are merged before the shuffle, so copies cannot swell a block."""
     count = max(rows.sparkSession.sparkContext.defaultParallelism, -(-total_bytes // block_bytes))
-    block = F.pmod(F.xxhash64(*rows.columns), F.lit(count)).cast("int").alias("block")
-    members = rows.groupBy(block).agg(F.collect_set(F.struct(*rows.columns)).alias("members"))
+    hashed = rows.withColumn("row_hash", F.shiftrightunsigned(F.xxhash64(*rows.columns), 1))
+    block = F.shiftright(F.shiftright("row_hash", 31) * count, 32).cast("int").alias("block")
+    members = hashed.groupBy(block).agg(F.collect_set(F.struct(*hashed.columns)).alias("members"))
     return Blocks(members.select("block", F.inline_outer("members")), count)
 
 

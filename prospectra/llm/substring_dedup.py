@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from prospectra.llm import arrays
 from prospectra.llm.blocks import BLOCK_BYTES, corpus_counts, count_repeats, deal_into_blocks, opened, packets
-from prospectra.llm.columns import text_hash, whole_text
+from prospectra.llm.columns import whole_text
 
 _WINDOW_PACKETS = (
-    "address int, sender int, high array<long>, low array<long>, doc_id array<long>, text_hash array<long>, "
-    "start array<int>, settled array<boolean>"
+    "address int, sender int, high array<long>, low array<long>, doc_id array<long>, start array<int>, "
+    "settled array<boolean>"
 )
 _REPEAT_PACKETS = "address int, sender int, start array<int>"
 _RESULT = "doc_id long, text binary, n_words long, n_removed long, removed array<struct<start: long, stop: long>>"
@@ -62,12 +62,12 @@ def cut_repeated_passages(
     Returns ``doc_id``, the remaining ``text`` with its own spacing, ``n_words``, ``n_removed``, and the ``removed``
     ranges of word positions. Null text counts as empty, and a text of fewer words than a window is unchanged. Rows
     with the same id and text are one document and yield one row. Documents without an id come last, and those that
-    share an id are ordered by a hash of their text. Other columns are ignored. A text longer than ``block_bytes`` is
+    share an id are ordered by a hash of id and text. Other columns are ignored. A text longer than ``block_bytes`` is
     read whole by one task, and an empty table gives no rows.
     """
     if not 1 <= period <= min(window, _LONGEST_PERIOD):
         raise ValueError(f"The period must be from 1 to the window length, and at most {_LONGEST_PERIOD}.")
-    rows = docs.select(F.col("doc_id").cast("long"), text_hash(), whole_text().cast("binary").alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
     total_bytes = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     blocks = deal_into_blocks(rows, total_bytes, block_bytes)
     anchoring = _Anchoring(window, period, difference_cover(period), blocks.count)
@@ -81,7 +81,7 @@ def cut_repeated_passages(
 
 def _in_corpus_order(block: pa.Table) -> pa.Table:
     """Word positions count along this order, so they mean the same in every pass and in every retry."""
-    return block.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
+    return block.sort_by([("doc_id", "ascending"), ("row_hash", "ascending")])
 
 
 def _anchors(anchoring: _Anchoring, words: arrays.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -112,6 +112,8 @@ def _extend(anchoring: _Anchoring, block: pa.Table, counts: pa.Table) -> pa.Tabl
 
     # A window that repeats within the block needs no verdict. It passes through the bucket of the block's own number.
     settled = _repeats(high, low)
+    sent = ~_is_implied(starts, settled, anchoring.window)
+    starts, high, low, settled = starts[sent], high[sent], low[sent], settled[sent]
     number = block["block"][0].as_py()
     return packets(
         number,
@@ -119,7 +121,6 @@ def _extend(anchoring: _Anchoring, block: pa.Table, counts: pa.Table) -> pa.Tabl
         high=high,
         low=low,
         doc_id=block["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()[owners[starts]],
-        text_hash=block["text_hash"].to_numpy()[owners[starts]],
         start=starts.astype(np.int32),
         settled=settled,
     )
@@ -133,9 +134,17 @@ def _repeats(high: np.ndarray, low: np.ndarray, *precedence: np.ndarray) -> np.n
     return repeats
 
 
+def _is_implied(starts: np.ndarray, settled: np.ndarray, window: int) -> np.ndarray:
+    """Which settled windows add nothing: a run of them is covered by its two ends and every ``window``-th between."""
+    continues = np.zeros(len(starts) + 1, bool)
+    continues[1:-1] = settled[1:] & settled[:-1] & (np.diff(starts) == 1)
+    return continues[:-1] & continues[1:] & (starts % window > 0)
+
+
 def _all_but_earliest(mail: pa.Table) -> pa.Table:
+    """Blocks are ranges of the row hash, so their numbers order the documents of one id as that hash does."""
     windows = opened(mail)
-    later = windows["settled"] | _repeats(windows["high"], windows["low"], windows["doc_id"], windows["text_hash"])
+    later = windows["settled"] | _repeats(windows["high"], windows["low"], windows["doc_id"], windows["sender"])
     return packets(mail["address"][0].as_py(), windows["sender"][later], start=windows["start"][later])
 
 

@@ -59,6 +59,20 @@ def test_dense_overlaps_agree_with_looking_at_every_window(spark, window, period
         assert (row["n_words"], row["n_removed"], split(row["text"])) == (len(split(text)), len(gone), kept(text, gone))
 
 
+@pytest.mark.parametrize("n_words", [20, 21, 22, 39, 40, 41, 42, 97])
+def test_a_passage_that_repeats_within_its_document_goes_to_the_word(spark, n_words):
+    passage = prose(n_words, 1)
+    result = cut_repeated_passages(corpus(spark, [(1, f"{passage} and {passage} end")]))
+    assert tuples_of(result, "n_removed", "text") == [(n_words, f"{passage} and end")]
+
+
+def test_the_block_size_does_not_decide_between_documents_of_one_id(spark):
+    docs = corpus(spark, [(doc_id, f"own{n} {prose(30, doc_id)}") for doc_id in (None, 1, 2) for n in range(40)])
+    first, *others = (tuples_of(cut_repeated_passages(docs, block_bytes=it), "text") for it in (400, 1500, 1 << 20))
+    assert sum(len(split(text)) > 1 for (text,) in first) == 3
+    assert others == [first, first]
+
+
 def test_odd_rows(spark):
     passage, twice, long = prose(25, 1), prose(30, 2), prose(200_000, 3)
     rows = [(1, None), (2, ""), (3, " \n"), (4, passage), (4, passage), (None, f"Top\n\n{passage}\tend \n")]
