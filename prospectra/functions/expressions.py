@@ -35,6 +35,11 @@ def first_label(cases: Iterable[tuple[str, Column]], default: str | None = None)
     return chain.otherwise(default)
 
 
+def part_of(values: ColumnOrName, n_before: Column, n: Column) -> Column:
+    """The ``n`` entries, at least one, after the first ``n_before``. In a lambda, ``slice`` copies the whole array."""
+    return F.transform(F.sequence(n_before, n_before + n - 1), lambda at: F.get(values, at))
+
+
 def size_or_zero(values: ColumnOrName) -> Column:
     """The number of entries of an array or map; a null one has none."""
     return F.greatest(F.size(values), F.lit(0))

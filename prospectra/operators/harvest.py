@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prospectra import layout
-from prospectra.functions.expressions import computed_once, let
+from prospectra.functions.expressions import computed_once, let, part_of
 from prospectra.functions.markup import Select, select_elements
 from prospectra.functions.urls import id_code, query_value, resolve_url, site_url, web_page_url
 from prospectra.operators.captures import CAPTURE_ORDER, served_pages, site_pages
@@ -195,7 +195,7 @@ def _with_finds(responses: DataFrame) -> DataFrame:
 
 
 def _cell_targets(cell: Column) -> Column:
-    return F.array_remove(F.slice("targets", cell["n_before"] + 1, cell["n_inside"]), "")
+    return F.array_remove(part_of("targets", cell["n_before"], cell["n_inside"]), "")
 
 
 def _cell_finds(cells: Column, first_only: bool = False) -> Column:
