@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from prospectra.functions.expressions import let, part_of
 from prospectra.llm.columns import SPACE, WORD, text_hash, whole_text
 from prospectra.llm.groups import packed_documents
 from prospectra.llm.scratch import stored
@@ -95,24 +96,33 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The words that a mix takes, as rows of ``docs``: one for each epoch and unbroken stretch of a document.
 
     A document that is taken whole is unchanged. Otherwise ``text``, and ``n_chars`` if there is one, are those of the
-    stretch. Rows keep their ``doc_id``, which therefore repeats.
+    stretch. Rows keep their ``doc_id``, which therefore repeats. A text is split into words once for all its
+    stretches, so a very long one costs only its length.
     """
     copy = ["document", "position", "epoch"]
     taken_before = F.sum("n_words").over(Window.partitionBy(*copy).orderBy("first_word")) - F.col("n_words")
-    stretches = (
+    stretch = F.expr("struct(int(min(first_word)) AS first_word, int(sum(n_words)) AS n_words) AS stretch")
+    copies = (
         mix.spans.withColumn("skipped", F.col("first_word") - taken_before)
         .groupBy(*copy, "size", "skipped")
-        .agg(F.min("first_word").cast("int").alias("first_word"), F.sum("n_words").cast("int").alias("n_words"))
-        .selectExpr("document AS key", "first_word", "n_words", "n_words = size AS is_whole")
+        .agg(stretch)
+        .groupBy(*copy, "size")
+        .agg(F.collect_list("stretch").alias("stretches"))
+        .selectExpr("document AS key", "stretches", "stretches[0].n_words = size AS is_whole")
     )
-    words = F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0)
-    excerpt = F.array_join(F.slice(words, F.col("first_word") + 1, F.col("n_words")), "")
-    rows = skew_join(stored(stretches), packed_documents(docs, "source"), ["key"], "inner")
-    cut = F.col("row").withField("text", F.col("excerpt"))
-    if "n_chars" in docs.columns:
-        cut = cut.withField("n_chars", F.length("excerpt").cast(docs.schema["n_chars"].dataType))
-    rows = rows.withColumn("excerpt", F.when(~F.col("is_whole"), excerpt))
-    return rows.select(F.when(F.col("is_whole"), F.col("row")).otherwise(cut).alias("row")).select("row.*")
+
+    def with_text(text: Column) -> Column:
+        row = F.col("row").withField("text", text)
+        if "n_chars" in docs.columns:
+            row = row.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+        return row
+
+    def excerpts(words: Column) -> Column:
+        return F.transform("stretches", lambda it: F.array_join(part_of(words, it["first_word"], it["n_words"]), ""))
+
+    cut = F.transform(let(F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0), excerpts), with_text)
+    rows = skew_join(stored(copies), packed_documents(docs, "source"), ["key"], "inner")
+    return rows.select(F.inline(F.when(F.col("is_whole"), F.array("row")).otherwise(cut)))
 
 
 def _source_key() -> Column:

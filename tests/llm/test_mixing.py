@@ -95,3 +95,12 @@ def test_the_job_takes_one_and_a_half_times_the_corpus(spark, sample_dir):
     assert taken == pytest.approx(targets, abs=0.5)
     rate = max(target / (5, 2, 1)[n % 3] for n, target in enumerate(targets))
     assert targets == pytest.approx([min(2 * size, rate * (5, 2, 1)[n % 3]) for n, size in enumerate(sizes)])
+
+
+def test_a_very_long_text_yields_thousands_of_unbroken_stretches(spark):
+    docs = corpus(spark, [(1, " ".join(map(str, range(200_000))), "en", "books")])
+    mix = plan_mix(docs, repeating_weights(docs, [1]), budget=0.4, block_words=8)
+    stretches = [list(map(int, text.split())) for (text,) in tuples_of(mixed_documents(docs, mix), "text")]
+    assert len(stretches) > 2000
+    assert all(words == list(range(words[0], words[-1] + 1)) for words in stretches)
+    assert len({word for words in stretches for word in words}) == sum(map(len, stretches)) == 80_000
