@@ -61,6 +61,9 @@ _TALLY_FIELDS = ("n_before", "n_inside")
 _RESULT_CHARACTERS = 32 << 20
 _CHARACTERS_PER_ELEMENT = 16
 
+# A task forgets its page templates after the batch in which they pass this size.
+_TEMPLATE_CHARACTERS = 4 << 20
+
 
 class Select(NamedTuple):
     """Which elements to return, in document order, and what to say about each.
@@ -107,14 +110,13 @@ def select_elements(html: ColumnOrName, **selects: Select) -> Column:
 
     @F.arrow_udf(StructType(fields).add("text", "binary").add("error", "string"))
     def scan_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scan = _Scan(selects)
         for pages in batches:
-            scan = _Scan(selects)
             for page in pages.fill_null(b"").to_pylist():
                 if scan.size > _RESULT_CHARACTERS:
-                    yield scan.finish()
-                    scan = _Scan(selects)
+                    yield scan.finish_batch()
                 scan.add(page)
-            yield scan.finish()
+            yield scan.finish_batch()
 
     # The mark stops Catalyst from copying the scan into every filter on its result.
     return scan_pages.asNondeterministic()(as_column(html).cast("binary"))
@@ -148,15 +150,22 @@ class _Places(NamedTuple):
 
 
 class _Scan:
-    """One batch of results. A repeated page is scanned once."""
+    """One task's scan, batch by batch. A page that repeats within a batch is scanned once."""
 
     def __init__(self, selects: Mapping[str, Select]) -> None:
-        self.collectors = {name: _Collector(select) for name, select in selects.items()}
+        self.selects = selects
         nested = [it for select in selects.values() for it in _with_inner(select)]
         self.wants_text = any(field in _OFFSET_FIELDS for it in nested for field in it.fields.split())
-        self.classify = cache(partial(_classify, {it.with_class for it in nested} - {None}))
+        self.classes = {it.with_class for it in nested} - {None}
         # Pages made from one template have the same tags in the same order, so their nesting is worked out once.
-        self.template = cache(lambda tags: (_elements(tags), {}))
+        self.templates, self.template_size = {}, 0
+        self._start_batch()
+
+    def _start_batch(self) -> None:
+        if self.template_size > _TEMPLATE_CHARACTERS:
+            self.templates, self.template_size = {}, 0
+        self.collectors = {name: _Collector(select) for name, select in self.selects.items()}
+        self.classify = cache(partial(_classify, self.classes))
         self.scanned, self.rows, self.texts, self.errors, self.size = {}, [], [], [], 0
 
     def add(self, page: bytes) -> None:
@@ -170,7 +179,9 @@ class _Scan:
         parts = _TOKENS.split(source.decode("utf-8", "replace"))
         pieces = [_decode(it).encode() for it in parts[2::2]] if self.wants_text else []
         page = _Page(parts[1::2], parts[2::2], list(accumulate(map(len, pieces), initial=0)), len(source))
-        elements, located = self.template(tuple(map(self.classify, page.tokens)))
+        tags = tuple(map(self.classify, page.tokens))
+        known = self.templates.get(tags)
+        elements, located = known or self.templates.setdefault(tags, (_elements(tags), {}))
         size, error = page.offsets[-1], None
         for name, collector in self.collectors.items():
             try:
@@ -182,14 +193,18 @@ class _Scan:
                 collector.counts.append(0)
             else:
                 size += collector.add(located[name], page)
+        if not known:
+            self.template_size += size + len(tags) * _CHARACTERS_PER_ELEMENT
         self.texts.append(b"".join(pieces))
         self.errors.append(error)
         return size
 
-    def finish(self) -> pa.Array:
+    def finish_batch(self) -> pa.Array:
         columns = {name: collector.finish() for name, collector in self.collectors.items()}
         columns |= {"text": pa.array(self.texts, pa.binary()), "error": pa.array(self.errors, pa.string())}
-        return pa.StructArray.from_arrays(list(columns.values()), list(columns)).take(pa.array(self.rows, pa.int32()))
+        batch = pa.StructArray.from_arrays(list(columns.values()), list(columns)).take(pa.array(self.rows, pa.int32()))
+        self._start_batch()
+        return batch
 
 
 class _Collector:

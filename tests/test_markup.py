@@ -110,6 +110,15 @@ def test_a_bare_ampersand_in_an_attribute_starts_no_entity(spark):
     ]
 
 
+def test_templates_serve_later_batches_and_are_forgotten_without_harm(spark, with_settings):
+    with_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    texts = ["a", "b", "c", "x" * (5 << 20), "d", "e", "f"]
+    pages = [(n, f"<td>{text}</td>" + "<br>" * (len(text) > 1)) for n, text in enumerate(texts)]
+    cells = select_elements("html", cells=Select("td", "text"))["cells"]
+    found = spark.createDataFrame(pages, "n int, html string").coalesce(1).select("n", cells[0]["text"])
+    assert tuples_of(found) == list(enumerate(texts))
+
+
 def test_a_batch_of_large_results_is_split_and_loses_nothing(spark):
     nested = "<td>" * 40 + "x" * 250_000
     pages = spark.createDataFrame([(nested + "y" * (n // 2),) for n in range(9)], "html string").coalesce(1)
