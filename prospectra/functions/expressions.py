@@ -36,8 +36,8 @@ def first_label(cases: Iterable[tuple[str, Column]], default: str | None = None)
 
 
 def part_of(values: ColumnOrName, n_before: Column, n: Column) -> Column:
-    """The ``n`` entries, at least one, after the first ``n_before``. In a lambda, ``slice`` copies the whole array."""
-    return F.transform(F.sequence(n_before, n_before + n - 1), lambda at: F.get(values, at))
+    """The ``n`` entries after the first ``n_before``. In a lambda, ``slice`` would copy the whole array."""
+    return F.transform(F.array_repeat(n_before, n), lambda first, at: F.get(values, first + at))
 
 
 def size_or_zero(values: ColumnOrName) -> Column:

@@ -6,28 +6,33 @@ neither knows anything about a site: such rules are Spark expressions over what
 
 Tag and attribute names ignore case, entities are decoded, nothing inside a comment, script or style is
 markup, and an element left open ends with its parent or with the page.
+
+Open elements nest, so their texts and descendants can add up to the square of the page. The scanner therefore copies
+neither. It returns the page's text once and each element once, with a *span* of that text and a range of the elements
+inside it, and Spark cuts out what a job needs.
 """
 
 import re
 import sys
-from bisect import bisect
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from array import array
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cache, partial
 from html import unescape
 from html.entities import html5
-from itertools import accumulate, chain
+from itertools import count, pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_type
 
-from prospectra.functions.expressions import ColumnOrName, as_column
-from prospectra.functions.text import WHITE_SPACE, strip
+from prospectra.functions.expressions import ColumnOrName, as_column, let
+from prospectra.functions.text import WHITE_SPACE
 
 # The scanner travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,39 +53,51 @@ _TOKEN_FORMS = (
 )
 _TOKEN = "|".join(_TOKEN_FORMS)
 
-_TOKENS = re.compile(f"(?ais)<({_TOKEN})")
-_TAG = re.compile(rf"(?ai)(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>")
+_TOKENS = re.compile(f"(?is)<({_TOKEN})".encode())
+_TAG = re.compile(rf"(?ai)(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>")
 _ATTRIBUTE = re.compile(r"""(?a)([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENTITY = re.compile("&(#[0-9A-Za-z]+;?|[0-9A-Za-z]+[;=]?)")
-_OFFSET_FIELDS = ("start", "stop")
-_TALLY_FIELDS = ("n_before", "n_inside")
+_AMPERSAND = ord("&")
+_SPACE_FLAGS = bytes(code < 128 and chr(code) in WHITE_SPACE for code in range(256))
+_WIDE_SPACES = [space.encode() for space in WHITE_SPACE if not space.isascii()]
+
+# Pages are scanned about this many bytes at a time. A larger page is scanned whole.
+_SCAN_BYTES = 1 << 20
+
 
-# Elements that are left open nest, so what is selected inside them can grow with the square of the page. A selection
-# that outgrows its page by this many characters is an error, and a batch of results ends at about the same size.
-_RESULT_CHARACTERS = 32 << 20
-_CHARACTERS_PER_ELEMENT = 16
+class FirstOf(NamedTuple):
+    """A search for the first of the ``phrases`` that an element's text contains. Gives its index, or else null."""
 
-# A task forgets its page templates after the batch in which they pass this size.
-_TEMPLATE_CHARACTERS = 4 << 20
+    phrases: Sequence[str]
+
+
+class Piece(NamedTuple):
+    """A search for the span of an element's text ``after`` a pattern's first match and ``until`` any of some others.
+
+    Without ``after`` the piece begins with the text, and where ``after`` does not match it is empty. The patterns are
+    matched on UTF-8 bytes, and two matches of one pattern must not overlap.
+    """
+
+    after: str | None
+    until: Sequence[str]
 
 
 class Select(NamedTuple):
     """Which elements to return, in document order, and what to say about each.
 
-    ``tags`` and ``fields`` are space-separated names. A field is ``tag``, ``text`` (all text inside the element,
-    stripped), ``start`` or ``stop`` (the bytes between which that text lies in the page's), ``source`` (the content of
-    a script or style) or an attribute, which is null when absent. ``inside`` selects among the element's descendants
-    and is returned under that name. ``first`` asks for only that many, of those ``with_class`` if one is named.
-    The fields ``n_before`` and ``n_inside`` count the elements of the tag ``counting`` that start before and inside it.
+    ``tags`` and ``fields`` are space-separated names. A field is ``tag``, ``text`` (the span of all text inside the
+    element, stripped), ``source`` (the content of a script or style) or an attribute, which is null when absent. The
+    results of ``searches`` are further fields. With ``counting``, ``n_before`` and ``n_inside`` count the elements of
+    those tags that start up to and inside it, which is where its descendants lie in their own selection.
+    ``outermost`` leaves out the elements that lie inside another selected one.
     """
 
     tags: str
     fields: str = ""
-    inside: "Select | None" = None
-    first: int | None = None
-    with_class: str | None = None
-    counting: str | None = None
+    counting: str = ""
+    searches: Mapping[str, FirstOf | Piece] = {}
+    outermost: bool = False
 
 
 def start_tags(html: ColumnOrName, tags: Sequence[str]) -> Column:
@@ -103,230 +120,186 @@ def _extract_tokens(html: ColumnOrName, form: str) -> Column:
 def select_elements(html: ColumnOrName, **selects: Select) -> Column:
     """A struct with one array of elements per named selection, from a single scan of the page.
 
-    A null page has no elements. The struct also has the page's ``text`` in UTF-8, if a selection asks for offsets into
-    it, and an ``error``: a selection that fails on a page is empty there, and harms no other selection or page.
+    A null page has no elements. If a selection asks for a ``text`` or searches it, the struct also has the page's
+    ``text`` in UTF-8. The result is never more than a few times the size of the page.
     """
-    fields = [StructField(name, _result_type(select)) for name, select in selects.items()]
 
-    @F.arrow_udf(StructType(fields).add("text", "binary").add("error", "string"))
+    @F.arrow_udf(from_arrow_type(_scan([], selects).type))
     def scan_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scan = _Scan(selects)
-        for pages in batches:
-            for page in pages.fill_null(b"").to_pylist():
-                if scan.size > _RESULT_CHARACTERS:
-                    yield scan.finish_batch()
-                scan.add(page)
-            yield scan.finish_batch()
+        for batch in batches:
+            pages = batch.fill_null(b"")
+            group = _offsets(pc.binary_length(pages).to_numpy())[:-1] // _SCAN_BYTES
+            for first, stop in pairwise([*np.flatnonzero(np.diff(group, prepend=-1)), len(pages)]):
+                yield _scan(pages[first:stop].to_pylist(), selects)
 
     # The mark stops Catalyst from copying the scan into every filter on its result.
-    return scan_pages.asNondeterministic()(as_column(html).cast("binary"))
+    return scan_pages.asNondeterministic()(F.make_valid_utf8(html).cast("binary"))
 
 
-def element_text(page: ColumnOrName, element: Column) -> Column:
-    """The ``text`` of an element that was selected with its offsets, which is cheaper where few texts are needed."""
-    spelt = F.substring(as_column(page)["text"], element["start"] + 1, element["stop"] - element["start"])
-    return strip(spelt.cast("string"))
+def span_length(span: Column) -> Column:
+    """The number of bytes in a span. Spans are stripped, so that of a blank text has none."""
+    return span["stop"] - span["start"]
 
 
-class _Page(NamedTuple):
-    """A page's tokens, the text after each, and the byte at which each of those texts begins, if that is needed."""
+def span_text(page: ColumnOrName, span: Column) -> Column:
+    """The text in one span of a scanned page. Each call reads the page's whole text; see :func:`with_texts`."""
+    return _cut(as_column(page)["text"], span)
 
-    tokens: list[str]
-    texts: list[str]
-    offsets: list[int]
-    size: int
 
+def with_texts(page: ColumnOrName, body: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """``body(text_of)``, in which ``text_of(span)`` costs only the length of the span, however often it is used."""
+    return let(as_column(page)["text"], lambda text: body(lambda span: _cut(text, span)))
 
-class _Places(NamedTuple):
-    """Where a selection lies on a page. An element is the slice of tokens from its start to its end.
 
-    ``counts`` says how many of the ``elements`` belong to each element of the enclosing selection.
-    """
-
-    counts: list[int]
-    elements: list[slice]
-    tallies: dict[str, list[int]]
-    inside: "_Places | None"
-
-
-class _Scan:
-    """One task's scan, batch by batch. A page that repeats within a batch is scanned once."""
-
-    def __init__(self, selects: Mapping[str, Select]) -> None:
-        self.selects = selects
-        nested = [it for select in selects.values() for it in _with_inner(select)]
-        self.wants_text = any(field in _OFFSET_FIELDS for it in nested for field in it.fields.split())
-        self.classes = {it.with_class for it in nested} - {None}
-        # Pages made from one template have the same tags in the same order, so their nesting is worked out once.
-        self.templates, self.template_size = {}, 0
-        self._start_batch()
-
-    def _start_batch(self) -> None:
-        if self.template_size > _TEMPLATE_CHARACTERS:
-            self.templates, self.template_size = {}, 0
-        self.collectors = {name: _Collector(select) for name, select in self.selects.items()}
-        self.classify = cache(partial(_classify, self.classes))
-        self.scanned, self.rows, self.texts, self.errors, self.size = {}, [], [], [], 0
-
-    def add(self, page: bytes) -> None:
-        if page not in self.scanned:
-            self.scanned[page] = len(self.scanned), self._read(page)
-        row, size = self.scanned[page]
-        self.rows.append(row)
-        self.size += size
-
-    def _read(self, source: bytes) -> int:
-        parts = _TOKENS.split(source.decode("utf-8", "replace"))
-        pieces = [_decode(it).encode() for it in parts[2::2]] if self.wants_text else []
-        page = _Page(parts[1::2], parts[2::2], list(accumulate(map(len, pieces), initial=0)), len(source))
-        tags = tuple(map(self.classify, page.tokens))
-        known = self.templates.get(tags)
-        elements, located = known or self.templates.setdefault(tags, (_elements(tags), {}))
-        size, error = page.offsets[-1], None
-        for name, collector in self.collectors.items():
-            try:
-                if name not in located:
-                    located[name] = collector.locate(elements, [slice(-1, len(page.tokens))], page)
-                collector.check_size(located[name], page)
-            except OverflowError as failure:
-                error = f"{name}: {failure}"
-                collector.counts.append(0)
-            else:
-                size += collector.add(located[name], page)
-        if not known:
-            self.template_size += size + len(tags) * _CHARACTERS_PER_ELEMENT
-        self.texts.append(b"".join(pieces))
-        self.errors.append(error)
-        return size
-
-    def finish_batch(self) -> pa.Array:
-        columns = {name: collector.finish() for name, collector in self.collectors.items()}
-        columns |= {"text": pa.array(self.texts, pa.binary()), "error": pa.array(self.errors, pa.string())}
-        batch = pa.StructArray.from_arrays(list(columns.values()), list(columns)).take(pa.array(self.rows, pa.int32()))
-        self._start_batch()
-        return batch
-
-
-class _Collector:
-    """Gathers one selection over a batch of pages, column by column."""
-
-    def __init__(self, select: Select) -> None:
-        self.tags = [f"{tag} {select.with_class}" if select.with_class else tag for tag in select.tags.split()]
-        self.first, self.counting = select.first or sys.maxsize, select.counting
-        self.counts = []
-        self.columns = {field: [] for field in select.fields.split()}
-        self.inside = select.inside and _Collector(select.inside)
-
-    def locate(self, elements: dict[str, list[slice]], scopes: list[slice], page: _Page) -> _Places:
-        wanted = sorted(chain.from_iterable(elements[tag] for tag in self.tags))
-        starts = [element.start for element in wanted]
-        firsts = [bisect(starts, scope.start) for scope in scopes]
-        counts = [min(bisect(starts, scope.stop) - first, self.first) for first, scope in zip(firsts, scopes)]
-        if (sum(counts) - len(page.tokens)) * _CHARACTERS_PER_ELEMENT > _RESULT_CHARACTERS:
-            raise OverflowError(f"nesting repeats {len(wanted)} elements {sum(counts)} times")
-        found = list(chain.from_iterable(wanted[first : first + count] for first, count in zip(firsts, counts)))
-        tallies = _tallies(found, elements[self.counting]) if self.counting else {}
-        return _Places(counts, found, tallies, self.inside and self.inside.locate(elements, found, page))
-
-    def check_size(self, places: _Places, page: _Page) -> None:
-        if len(places.elements) * page.size > _RESULT_CHARACTERS:
-            size = sum(len(page.tokens[element.start]) for element in places.elements)
-            if "text" in self.columns:
-                ends = list(accumulate(map(len, page.texts), initial=0))
-                size += sum(ends[element.stop] - ends[element.start] for element in places.elements)
-            if size - page.size > _RESULT_CHARACTERS:
-                raise OverflowError(f"nesting turns {page.size} bytes into {size} characters")
-        if self.inside:
-            self.inside.check_size(places.inside, page)
-
-    def add(self, places: _Places, page: _Page) -> int:
-        """Take the selection from one page, and return about how many characters that is."""
-        self.counts += places.counts
-        size = len(places.elements) * _CHARACTERS_PER_ELEMENT
-        for field, column in self.columns.items():
-            if field in _OFFSET_FIELDS:
-                column += [page.offsets[getattr(element, field)] for element in places.elements]
-                continue
-            if field in _TALLY_FIELDS:
-                column += places.tallies[field]
-                continue
-            if field == "text":
-                values = [_text(page.texts[element]) for element in places.elements]
-            else:
-                values = [_token_field(page.tokens[element.start], field) for element in places.elements]
-            column += values
-            size += sum(map(len, filter(None, values)))
-        return size + (self.inside.add(places.inside, page) if self.inside else 0)
-
-    def finish(self) -> pa.Array:
-        columns = {field: pa.array(it, to_arrow_type(_field_type(field))) for field, it in self.columns.items()}
-        if self.inside:
-            columns["inside"] = self.inside.finish()
-        offsets = pa.array(accumulate(self.counts, initial=0), pa.int32())
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(columns.values()), list(columns)))
-
-
-def _with_inner(select: Select | None) -> list[Select]:
-    return [select, *_with_inner(select.inside)] if select else []
+def _cut(text: Column, span: Column) -> Column:
+    return F.substring(text, span["start"] + 1, span_length(span)).cast("string")
 
 
-def _tallies(elements: list[slice], counted: list[slice]) -> dict[str, list[int]]:
-    starts = sorted(it.start for it in counted)
-    n_before = [bisect(starts, it.start) for it in elements]
-    return {"n_before": n_before, "n_inside": [bisect(starts, it.stop) - n for it, n in zip(elements, n_before)]}
+def _scan(pages: list[bytes], selects: Mapping[str, Select]) -> pa.Array:
+    """Lay the tokens of all pages end to end. An element is the index of its start tag and that of its end."""
+    wants_text = any(select.searches or "text" in select.fields.split() for select in selects.values())
+    tokens, which, bounds, text = _tokenize(pages, wants_text)
+    tags, numbers = [_TAG.match(token.decode()) for token in tokens], {}
+    names, effects = np.array([_classify(tag, numbers) for tag in tags], np.int32).reshape(-1, 2).T.take(which, axis=1)
 
+    # Pages made from one template have the same tags in the same order, so their nesting is worked out once.
+    extents = cache(_extents)
+    lengths = np.concatenate([effects[:0], *(extents(effects[a:b].tobytes()) for a, b in pairwise(bounds.tolist()))])
 
-def _classify(classes: set[str], token: str) -> str:
-    """``td`` for a start tag, ``/td`` for an end tag, ``br/`` for a tag that is both, and nothing for the rest.
+    def starts_of(wanted: str) -> np.ndarray:
+        return np.flatnonzero(np.isin(names, [numbers.get(name, -1) for name in wanted.split()]))
 
-    Those of the ``classes`` that the tag has follow, each after a space.
-    """
-    if not (match := _TAG.match(token)):
-        return ""
-    name = match[1].lower()
-    tag = f"{name}/" if name in _VOID_TAGS or match[2][-2:].lstrip() in ("/", '"/', "'/") else name
-    own_classes = re.split(r"(?a)\s", _token_field(token, "class") or "") if classes and match[2] else ()
-    return " ".join([tag, *classes.intersection(own_classes)])
-
-
-def _elements(tags: tuple[str, ...]) -> dict[str, list[slice]]:
-    """The elements by name. An end tag also ends all that is open inside its element, and a stray one ends nothing."""
-    elements, opened, n_open = defaultdict(list), [], Counter()
-
-    def close_innermost(at: int) -> str:
-        name, start, classes = opened.pop()
-        n_open[name] -= 1
-        for key in (name, *(f"{name} {it}" for it in classes)):
-            elements[key].append(slice(start, at))
-        return name
-
-    for at, described in enumerate(tags):
-        tag, *classes = described.split(" ")
-        name = tag.strip("/")
-        if name and not tag.startswith("/"):
-            opened.append((name, at, classes))
-            n_open[name] += 1
-        closing = name != tag and n_open[name]
-        while closing:
-            closing = close_innermost(at) != name
-    while opened:
-        close_innermost(len(tags))
-    return elements
-
-
-def _text(pieces: list[str]) -> str:
-    # The commonest entity by far is replaced directly, which is much faster than the general decoder.
-    text = "".join(pieces).replace("&nbsp;", "\xa0")
-    return ("".join(map(_decode, pieces)) if "&" in text else text).strip(WHITE_SPACE)
-
-
-def _token_field(token: str, field: str) -> str | None:
-    tag = _TAG.match(token)
+    def selection(select: Select) -> pa.Array:
+        starts = starts_of(select.tags)
+        if select.outermost:
+            starts = starts[starts >= np.maximum.accumulate(np.append(0, starts + lengths[starts]))[:-1]]
+        ends, firsts = starts + lengths[starts], np.searchsorted(starts, bounds)
+        columns, searches = {}, dict(select.searches)
+        for field in select.fields.split():
+            if field == "text":
+                searches[field] = Piece(None, ())
+            else:
+                distinct, places = np.unique(which[starts], return_inverse=True)
+                columns[field] = pa.array([_tag_field(tags[it], field) for it in distinct], pa.string()).take(places)
+        if searches:
+            spans = text.stripped(text.offsets[starts], text.offsets[ends])
+            origins = np.repeat(text.offsets[bounds[:-1]], np.diff(firsts))
+            columns |= {field: text.answer(search, *spans, origins) for field, search in searches.items()}
+        if select.counting:
+            counted = starts_of(select.counting)
+            n_earlier = np.searchsorted(counted, starts, "right")
+            columns["n_before"] = _ints(n_earlier - np.repeat(np.searchsorted(counted, bounds[:-1]), np.diff(firsts)))
+            columns["n_inside"] = _ints(np.maximum(np.searchsorted(counted, ends) - n_earlier, 0))
+        return pa.ListArray.from_arrays(_ints(firsts), _structs(columns))
+
+    columns = {name: selection(select) for name, select in selects.items()}
+    return _structs(columns | {"text": pa.array(text.pages, pa.binary())} if wants_text else columns)
+
+
+def _tokenize(pages: list[bytes], wants_text: bool) -> tuple[list[bytes], np.ndarray, np.ndarray, "_Text"]:
+    """The distinct tokens, which of them each token is, where each page's tokens begin, and the text between them."""
+    numbers, decode = defaultdict(count().__next__), cache(lambda piece: _decode(piece.decode()).encode())
+    which, bounds, texts, lengths = array("i"), [0], [], array("i")
+    for page in pages:
+        parts = _TOKENS.split(page)
+        which.fromlist([numbers[token] for token in parts[1::2]])
+        bounds.append(len(which))
+        if wants_text:
+            pieces = [decode(piece) if _AMPERSAND in piece else piece for piece in parts[2::2]]
+            texts.append(b"".join(pieces))
+            lengths.fromlist(list(map(len, pieces)))
+    return list(numbers), np.array(which, np.int32), np.array(bounds), _Text(texts, _offsets(lengths))
+
+
+class _Text:
+    """The decoded texts after all tokens, end to end. It is searched once, and spans find matches by bisection."""
+
+    def __init__(self, pages: list[bytes], offsets: np.ndarray) -> None:
+        data = b"".join(pages)
+        self.pages, self.offsets, self.matches = pages, offsets, cache(partial(_matches, data))
+        for space in _WIDE_SPACES:
+            data = data.replace(space, b" " * len(space)) if space[0] in data else data
+        self.is_space = np.frombuffer(data.translate(_SPACE_FLAGS) + b"\0", bool)
+        self.space_edges = np.flatnonzero(np.diff(self.is_space, prepend=False))
+
+    def stripped(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        start, stop = spans = np.array([start, stop])
+        padded = np.flatnonzero(self.is_space[start] & (start < stop))
+        run_ends = self.space_edges[self.space_edges.searchsorted(start[padded], "right")]
+        start[padded] = np.minimum(run_ends, stop[padded])
+        padded = np.flatnonzero(self.is_space[stop - 1] & (start < stop))
+        stop[padded] = self.space_edges[self.space_edges.searchsorted(stop[padded]) - 1]
+        return spans
+
+    def answer(self, search: FirstOf | Piece, start: np.ndarray, stop: np.ndarray, origin: np.ndarray) -> pa.Array:
+        """Search each span. The span of a piece counts from the ``origin`` of its page."""
+        if isinstance(search, FirstOf):
+            found = np.array([self._first(phrase, False, start, stop)[0] < stop for phrase in search.phrases])
+            return pa.array(found.argmax(axis=0), pa.int32(), mask=~found.any(axis=0))
+        if search.after:
+            start = self._first(search.after, True, start, stop)[1]
+        stop = np.min([stop, *(self._first(pattern, True, start, stop)[0] for pattern in search.until)], axis=0)
+        start, stop = self.stripped(start, stop) - origin
+        return _structs({"start": _ints(start), "stop": _ints(stop)})
+
+    def _first(self, sought: str, is_pattern: bool, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """Where the first match inside each span starts and stops. Without one, both are the span's stop."""
+        matches = self.matches(sought.encode(), is_pattern)
+        match = matches.take(matches[0].searchsorted(start), axis=1)
+        return np.where(match[1] <= stop, match, stop)
+
+
+def _matches(text: bytes, sought: bytes, is_pattern: bool) -> np.ndarray:
+    """The starts and the stops of all matches, overlapping ones of a phrase too, and of one beyond the text."""
+    if len(sought) == 1 and (sought.isspace() or not is_pattern):
+        starts = np.flatnonzero(np.frombuffer(text + sought, np.uint8) == sought[0])
+    elif is_pattern:
+        return np.array([*map(re.Match.span, re.finditer(sought, text)), (len(text), len(text) + 1)]).T.copy()
+    else:
+        starts, at = [], -1
+        while (at := text.find(sought, at + 1)) >= 0:
+            starts.append(at)
+        starts = np.array([*starts, len(text)])
+    return np.array([starts, starts + len(sought)])
+
+
+def _classify(tag: re.Match | None, numbers: dict[str, int]) -> tuple[int, int]:
+    """The number of the name that a token starts, and of the one that it leaves open or, negated, ends; else 0."""
+    if not tag:
+        return 0, 0
+    name = tag[2].lower()
+    number = numbers.setdefault(name, len(numbers) + 1)
+    if tag[1]:
+        return 0, -number
+    return number, 0 if name in _VOID_TAGS or tag[3][-2:].lstrip() in ("/", '"/', "'/") else number
+
+
+def _extents(template: bytes) -> np.ndarray:
+    """How many tokens each element lasts. An end tag also ends all that is open inside, and a stray one nothing."""
+    effects = np.frombuffer(template, np.int32).tolist()
+    extents, opened, n_open = [0] * len(effects), [], dict.fromkeys(effects, 0)
+    for at, effect in enumerate(effects):
+        if effect > 0:
+            opened.append(at)
+            n_open[effect] += 1
+        elif effect and n_open.get(-effect):
+            while True:
+                start = opened.pop()
+                extents[start] = at - start
+                n_open[effects[start]] -= 1
+                if effects[start] == -effect:
+                    break
+    for start in opened:
+        extents[start] = len(effects) - start
+    return np.array(extents, np.int32)
+
+
+def _tag_field(tag: re.Match, field: str) -> str | None:
     if field == "tag":
-        return tag[1].lower()
+        return tag[2].lower()
     if field == "source":
-        return token[tag.end() :]
-    for name, *value in reversed(_ATTRIBUTE.findall(tag[2])):
+        return tag.string[tag.end() :]
+    for name, *value in reversed(_ATTRIBUTE.findall(tag[3])):
         if name.lower() == field:
             return _ENTITY.sub(_decode_in_attribute, "".join(value))
     return None
@@ -339,16 +312,20 @@ def _decode_in_attribute(entity: re.Match) -> str:
 
 def _decode(text: str) -> str:
     try:
-        return unescape(text)
+        # The commonest entity by far is replaced directly, which is much faster than the general decoder.
+        return unescape(text.replace("&nbsp;", "\xa0"))
     except ValueError:
         # Python refuses to read a numeric entity that is thousands of digits long.
         return unescape(re.sub("&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", text))
 
 
-def _field_type(field: str) -> IntegerType | StringType:
-    return IntegerType() if field in _OFFSET_FIELDS + _TALLY_FIELDS else StringType()
+def _offsets(lengths: Sequence[int]) -> np.ndarray:
+    return np.append(0, np.cumsum(lengths, dtype=np.int64))
+
+
+def _ints(values: np.ndarray) -> pa.Array:
+    return pa.array(values.astype(np.int32))
 
 
-def _result_type(select: Select) -> ArrayType:
-    element = StructType([StructField(field, _field_type(field)) for field in select.fields.split()])
-    return ArrayType(element.add("inside", _result_type(select.inside)) if select.inside else element)
+def _structs(columns: Mapping[str, pa.Array]) -> pa.Array:
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))

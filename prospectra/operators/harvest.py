@@ -3,65 +3,78 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prospectra import layout
 from prospectra.functions.expressions import computed_once, let, part_of
-from prospectra.functions.markup import Select, select_elements
+from prospectra.functions.markup import FirstOf, Select, select_elements, span_length, with_texts
 from prospectra.functions.urls import id_code, query_value, resolve_url, site_url, web_page_url
 from prospectra.operators.captures import CAPTURE_ORDER, served_pages, site_pages
+from prospectra.operators.elements import TextOf, byte_count, entry_rows, nested_rows
 from prospectra.operators.joins import skew_join
 from prospectra.operators.ranking import first_per_key
 
-SELECTS = Select("select", "name", Select("option", "value text"))
-
-# Cells nest when they are left open, so they point into the page's text and anchors instead of carrying their own.
-_CELLS = Select("td", "start stop n_before n_inside", counting="a")
-
 _QUOTED_TARGET = rf'"([^"]*{re.escape(layout.DETAIL_SCRIPT)}[^"]*)"'
 _STANDALONE_CODE = r"(?<![\p{L}\p{N}_])\p{Nd}{5,6}(?![\p{L}\p{N}_])"
 _FIND = "struct<found_by: string, ramz_code: string, ramz_id: string, target: string>"
 
 
 def search_forms(responses: DataFrame) -> DataFrame:
-    """One row per site with a home page: the page's ``selects`` and the ``action`` of its first form."""
-    homes = served_pages(site_pages(responses, [layout.HOME_PATH]))
-    page = select_elements("body", forms=Select("form", "action"), selects=SELECTS)
-    return homes.withColumn("page", page).selectExpr("site", "page.selects", "get(page.forms, 0).action AS action")
+    """One row per site with a home page: the scanned ``page`` and the ``action`` of its first form."""
+    page = select_elements(
+        "body",
+        forms=Select("form", "action"),
+        selects=Select("select", "name", counting="option"),
+        outer_selects=Select("select", "name", counting="option", outermost=True),
+        options=Select("option", "value text", searches={"prompt": FirstOf([layout.PLACEHOLDER_WORD])}),
+    )
+    homes = served_pages(site_pages(responses, [layout.HOME_PATH])).withColumn("page", page)
+    return homes.selectExpr("site", "get(page.forms, 0).action AS action", "page")
 
 
 def form_options(forms: DataFrame) -> DataFrame:
     """One row per option of every select in :func:`search_forms`; both are numbered from 1."""
-    return (
-        forms.selectExpr("site", "action", "posexplode(selects) AS (select_index, control)")
-        .selectExpr("*", "posexplode(control.inside) AS (option_index, option)")
-        .selectExpr(
-            "site",
-            "action",
-            "select_index + 1 AS select_position",
-            "option_index + 1 AS option_position",
-            "control.name AS select_name",
-            "option.value",
-            "option.text",
-        )
-    )
 
+    def size(select: Column, option: Column) -> Column:
+        return byte_count(select["name"], option["value"]) + span_length(option["text"])
+
+    def describe(select: Column, option: Column, text_of: TextOf) -> dict[str, Column]:
+        return {"select_name": select["name"], "value": option["value"], "text": text_of(option["text"])}
+
+    options = nested_rows(forms, "selects", "options", size, describe).where("inner_position > 0")
+    return options.withColumnsRenamed({"outer_position": "select_position", "inner_position": "option_position"})
 
-def without_placeholders(options: DataFrame) -> DataFrame:
-    """The options that stand for a real choice rather than for "please choose"."""
-    is_prompt = F.col("text").contains(layout.PLACEHOLDER_WORD)
-    return options.where("value NOT IN ('', '0') AND text <> ''").where(~is_prompt)
+
+def is_choice(option: Column) -> Column:
+    """Whether an option of :func:`search_forms` stands for a real choice rather than for "please choose"."""
+    return ~option["value"].isin("", "0") & (span_length(option["text"]) > 0) & F.isnull(option["prompt"])
 
 
 def form_tracks(forms: DataFrame) -> DataFrame:
-    """The first real option of each value on a site's home page, as ``bac_value`` and ``bac_text``."""
-    page_order = ["select_position", "option_position"]
-    # A site has one home page here, so neither window holds more than one page's options.
-    options = without_placeholders(form_options(forms)).repartition("site")
-    position = F.row_number().over(Window.partitionBy("site").orderBy(*page_order))
-    tracks = first_per_key(options, ["site", "value"], page_order).withColumn("position", position)
-    return tracks.selectExpr("site", "value AS bac_value", "text AS bac_text", "position", "select_name", "action")
+    """The first real option of each value on a site's home page, as ``bac_value`` and ``bac_text``.
+
+    Options are chosen within their page's row and by their spans, so only the texts of tracks are cut out. An option
+    inside nested selects comes first in the outermost of them.
+    """
+
+    def choices(select: Column, at: Column) -> Column:
+        options = F.filter(part_of("page.options", select["n_before"], select["n_inside"]), is_choice)
+        return F.transform(options, lambda option: option.withField("select", at))
+
+    def track(option: Column, at: Column) -> Column:
+        return option.withField("position", at + 1)
+
+    def name(option: Column) -> Column:
+        return F.get("page.outer_selects", option["select"])["name"]
+
+    def describe(option: Column, text_of: TextOf) -> dict[str, Column]:
+        own = {"bac_value": option["value"], "bac_text": text_of(option["text"]), "position": option["position"]}
+        return own | {"select_name": name(option)}
+
+    offered = F.flatten(F.transform("page.outer_selects", choices))
+    tracks = forms.withColumn("entries", F.transform(let(offered, lambda it: _firsts(it, "value")), track))
+    return entry_rows(tracks, lambda option: byte_count(name(option)) + span_length(option["text"]), describe)
 
 
 def link_candidates(responses: DataFrame, finds_per_part: int = 250_000) -> DataFrame:
@@ -98,7 +111,7 @@ def search_results(responses: DataFrame) -> DataFrame:
     All finds of a cell share its code, so only its first is looked at, however deeply cells nest.
     """
     finds = F.concat("popups", _cell_finds(F.col("cells"), first_only=True), "direct")
-    links = computed_once(F.transform(let(finds, _first_per_code), _resolved)).alias("links")
+    links = computed_once(F.transform(let(finds, lambda it: _firsts(it, "ramz_code")), _resolved)).alias("links")
     return _with_finds(responses).select(*(name for name in responses.columns if name != "body"), links)
 
 
@@ -175,19 +188,22 @@ def _with_finds(responses: DataFrame) -> DataFrame:
     def is_direct(href: Column) -> Column:
         return href.contains(layout.DETAIL_SCRIPT) & href.contains("id=") & ~href.ilike("javascript:%")
 
-    def with_code(cell: Column) -> Column:
-        text = F.substring("page.text", cell["start"] + 1, cell["stop"] - cell["start"]).cast("string")
-        return cell.withField("code", F.regexp_extract(text, _STANDALONE_CODE, 0))
+    def coded_cells(text_of: TextOf) -> Column:
+        def with_code(cell: Column) -> Column:
+            return cell.withField("code", F.regexp_extract(text_of(cell["text"]), _STANDALONE_CODE, 0))
+
+        anchored = F.filter("page.cells", lambda cell: cell["n_inside"] > 0)
+        return F.filter(F.transform(anchored, with_code), lambda cell: cell["code"] != "")
 
     def identified(found_by: str, targets: Column) -> Column:
         finds = F.transform(targets, lambda target: _find(found_by, target, F.lit(None)))
         return F.filter(finds, lambda find: F.isnotnull(find["ramz_id"]))
 
-    page = select_elements(F.expr("IF(status = 200, body, NULL)"), anchors=Select("a", "href"), cells=_CELLS)
-    anchored = F.filter("page.cells", lambda cell: cell["n_inside"] > 0)
+    selections = {"anchors": Select("a", "href"), "cells": Select("td", "text", counting="a")}
+    page = select_elements(F.expr("IF(status = 200, body, NULL)"), **selections)
     found = {
         "popups": identified("popup", F.filter("targets", is_popup)),
-        "cells": F.filter(F.transform(anchored, with_code), lambda cell: cell["code"] != ""),
+        "cells": with_texts("page", coded_cells),
         "direct": identified("direct", F.filter("page.anchors.href", is_direct)),
     }
     searches = responses.where("params IS NOT NULL").withColumn("page", page)
@@ -219,11 +235,11 @@ def _resolved(find: Column) -> Column:
     return find.withField("url", resolve_url(site_url("site", F.lit("")), find["target"])).dropFields("target")
 
 
-def _first_per_code(finds: Column) -> Column:
-    """The first find of every code, in their order."""
+def _firsts(entries: Column, key: str) -> Column:
+    """The first entry with each value of the field ``key``, in their order."""
 
     def firsts(ordered: Column) -> Column:
-        return F.filter(ordered, lambda it, index: ~F.equal_null(it["code"], F.get(ordered, index - 1)["code"]))["at"]
+        return F.filter(ordered, lambda it, index: ~F.equal_null(it["key"], F.get(ordered, index - 1)["key"]))["at"]
 
-    placed = F.transform(finds, lambda find, at: F.struct(find["ramz_code"].alias("code"), at.alias("at")))
-    return F.transform(F.sort_array(let(F.sort_array(placed), firsts)), lambda at: F.get(finds, at))
+    placed = F.transform(entries, lambda entry, at: F.struct(entry[key].alias("key"), at.alias("at")))
+    return F.transform(F.sort_array(let(F.sort_array(placed), firsts)), lambda at: F.get(entries, at))

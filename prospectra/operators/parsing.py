@@ -1,24 +1,26 @@
 """From detail pages to records. A page is parsed within its row, which needs no shuffle and works on streams."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prospectra import layout
-from prospectra.functions.expressions import ColumnOrName, first_label, let
-from prospectra.functions.markup import Select, script_texts, select_elements
+from prospectra.functions.expressions import ColumnOrName, computed_once, first_label, let
+from prospectra.functions.markup import FirstOf, Piece, Select, script_texts, select_elements, span_length, span_text
 from prospectra.functions.scores import history_text
-from prospectra.functions.text import SPACES, name_key, strip
+from prospectra.functions.text import WHITE_SPACE, name_key
 from prospectra.functions.times import iso_text
+from prospectra.operators.elements import text_rows
+from prospectra.operators.ranking import drop_copies
 from prospectra.schemas import CONTENT_FIELDS, RECORD_FIELDS, RUN
 
-_ROWS = Select("tr", inside=Select("td", "text", first=2))
-_DATA_TABLE = Select("table", inside=_ROWS, first=1, with_class=layout.DATA_TABLE_CLASS)
+Labels = Mapping[str, str]
 
-_MARKERS = {field: f"{word}{SPACES}:" for field, word in layout.CONTACT_MARKERS.items()}
-_PIECE = rf"([^\r\n]*?)(?=[\r\n]|{'|'.join(_MARKERS.values())}|\z)"
-_CONTACT_PATTERNS = {"institution": rf"\A{_PIECE}"} | {field: it + _PIECE for field, it in _MARKERS.items()}
+# In an institution's cell, the name comes first and the rest follows its marker. Each ends at a line or a marker.
+_MARKERS = {field: f"{word}(?:{'|'.join(WHITE_SPACE)})*+:" for field, word in layout.CONTACT_MARKERS.items()}
+_BREAKS = ("\r", "\n", *_MARKERS.values())
+_CONTACT_PIECES = {field: Piece(_MARKERS.get(field), _BREAKS) for field in ("institution", *_MARKERS)}
 
 
 def reject_reason(html_bytes: Column, link: Column) -> Column:
@@ -27,12 +29,11 @@ def reject_reason(html_bytes: Column, link: Column) -> Column:
     return first_label([("no_html", F.zeroifnull(html_bytes) == 0), ("bad_link", incomplete)])
 
 
-def parse_archive(pages: DataFrame, extracted_at: Column, labels: Mapping[str, str] = layout.FIELD_LABELS) -> DataFrame:
+def parse_archive(pages: DataFrame, extracted_at: Column, labels: Labels = layout.FIELD_LABELS) -> DataFrame:
     """Replace ``ramz_info`` and ``html_content`` by a ``reject_reason``, the 20 record fields and a ``kind``.
 
     That is ``record`` or ``reject``. A rejected page keeps its link's code, URL and track and has no page fields.
-    A page without the data table is not rejected; its fields are empty. One whose data table the scanner cannot
-    take in is rejected as ``unreadable_html``.
+    A page without the data table is not rejected; its fields are empty.
     """
     others = [name for name in pages.columns if name not in ("ramz_info", "html_content", "kind")]
     linked = _with_reject_reason(pages).selectExpr(
@@ -43,8 +44,7 @@ def parse_archive(pages: DataFrame, extracted_at: Column, labels: Mapping[str, s
         "IF(reject_reason IS NULL, html_content, NULL) AS usable_html",
     )
     parsed = with_page_fields(linked, "usable_html", labels).withColumn("extraction_timestamp", iso_text(extracted_at))
-    reason = F.coalesce("reject_reason", F.when(F.isnotnull("scan_error"), "unreadable_html"))
-    return parsed.withColumn("reject_reason", reason).selectExpr(
+    return parsed.selectExpr(
         *others, "reject_reason", *RECORD_FIELDS, "nvl2(reject_reason, 'reject', 'record') AS kind"
     )
 
@@ -60,45 +60,26 @@ def parse_results(parsed: DataFrame, *leading: str) -> DataFrame:
     return parsed.select(*leading, *CONTENT_FIELDS, history_text("score_history").alias("score_history"))
 
 
-def with_page_fields(pages: DataFrame, html: str, labels: Mapping[str, str] = layout.FIELD_LABELS) -> DataFrame:
-    """Add the 15 page fields and ``score_history``, which are null where the page is or there is a ``scan_error``.
+def with_page_fields(pages: DataFrame, html: str, labels: Labels = layout.FIELD_LABELS) -> DataFrame:
+    """Replace ``html`` by the 15 page fields and ``score_history``, which are null where the page is.
 
     A row of the data table feeds the first field whose phrase is in its label, and a field keeps its last
-    non-empty value.
+    non-empty value. Rows are judged by their spans and only those values are cut out, so the work follows the size of
+    the page even if its cells are left open and each holds all that come after it.
     """
+    return _with_fields(_scanned(pages, html, [labels]), list(labels), lambda label: label["phrase_0"])
 
-    def labelled(row: Column) -> Column:
-        return F.struct(label_field(row["label"], labels).alias("field"), row["value"].alias("value"))
 
-    def last_value(field: str) -> Column:
-        return F.expr(f"get(_rows.value, CAST(array_position(_rows.field, '{field}') AS INT) - 1)")
+def with_fields_by_labels(pages: DataFrame, html: str, label_sets: Sequence[Labels]) -> DataFrame:
+    """As :func:`with_page_fields` from one scan, with a row for each of the label sets. ``rule_set`` is its index."""
+    fields = list(layout.FIELD_LABELS)
 
-    def last_piece(field: str) -> Column:
-        return F.get(F.array_remove(F.transform("_contacts", lambda cell: contact_piece(cell, field)), ""), 0)
+    def field_number(label: Column) -> Column:
+        numbers = (F.lit([fields.index(field) for field in labels]) for labels in label_sets)
+        return F.get(F.array(*(F.get(it, label[f"phrase_{at}"]) for at, it in enumerate(numbers))), "rule_set")
 
-    # The rows are reversed below, so that the first match is a field's last value.
-    filled = F.filter(_label_rows(F.col("_page.tables")), lambda row: row["value"] != "")
-    values = {field: last_value(field) for field in labels} | {field: last_piece(field) for field in _CONTACT_PATTERNS}
-    has_page = F.isnotnull(html) & F.isnull("scan_error")
-    absent = F.when(has_page, "")
-    return (
-        pages.withColumn("_page", select_elements(html, tables=_DATA_TABLE, scripts=Select("script", "source")))
-        .withColumns({"_rows": F.reverse(F.transform(filled, labelled)), "scan_error": F.col("_page.error")})
-        .withColumn("_contacts", F.expr("filter(_rows, row -> row.field = 'institution').value"))
-        .withColumns({field: F.coalesce(value, absent) for field, value in values.items()})
-        .withColumn("score_history", F.when(has_page, score_history("_page.scripts.source")))
-        .drop("_page", "_rows", "_contacts")
-    )
-
-
-def label_field(label: ColumnOrName, labels: Mapping[str, str] = layout.FIELD_LABELS) -> Column:
-    """The first field whose phrase occurs in the label, else null."""
-    return first_label((field, F.contains(label, F.lit(phrase))) for field, phrase in labels.items())
-
-
-def contact_piece(cell: ColumnOrName, field: str) -> Column:
-    """The ``institution``, ``address`` or ``phone`` in an institution's cell. Each ends at a line or a marker."""
-    return strip(F.regexp_extract(cell, _CONTACT_PATTERNS[field], 1))
+    scanned = _scanned(pages, html, label_sets).withColumn("rule_set", F.explode(F.lit(list(range(len(label_sets))))))
+    return _with_fields(scanned, fields, field_number)
 
 
 def score_history(scripts: ColumnOrName, pattern: str = layout.YEAR_SCORE_PATTERN) -> Column:
@@ -119,21 +100,30 @@ def score_history(scripts: ColumnOrName, pattern: str = layout.YEAR_SCORE_PATTER
     return let(F.reverse(plausible), first_per_year)
 
 
-def label_rows(pages: DataFrame, *kept: str) -> DataFrame:
-    """One row per row of each archived page's data table, with the page's ``raw_id`` and ``kept`` columns.
+def label_rows(pages: DataFrame) -> DataFrame:
+    """The ``position``, ``label`` and ``value`` of each row of each distinct archived page's data table.
 
-    Repeated pages are not dropped here, so that callers can filter first. An unreadable page has no rows.
+    Repeated pages are dropped before the texts are cut out, so what is shuffled is never more than the pages.
     """
-    rows = _label_rows(select_elements("html_content", tables=_DATA_TABLE)["tables"])
-    exploded = pages.select("raw_id", *kept, F.posexplode(rows))
-    return exploded.selectExpr("raw_id", *kept, "pos + 1 AS position", "col.label", "col.value")
+
+    def entry(row: Column) -> Column:
+        return F.struct(_position(row), *(row[cell]["text"].alias(cell) for cell in ("label", "value")))
+
+    tables = _table_entries(pages, ["raw_id"], {}, lambda _: F.lit(True), entry)
+    return text_rows(drop_copies(tables, "raw_id"), "label", "value")
 
 
-def contact_rows(pages: DataFrame) -> DataFrame:
+def contact_rows(pages: DataFrame, labels: Labels = layout.FIELD_LABELS) -> DataFrame:
     """The name, address and phone in every non-empty institution cell."""
-    cells = label_rows(pages).where(label_field("label") == "institution").where("value <> ''")
-    pieces = (contact_piece("value", field).alias(field) for field in _CONTACT_PATTERNS)
-    return cells.select("raw_id", "position", *pieces).distinct()
+
+    def is_contact(row: Column) -> Column:
+        return (row["label"]["phrase"] == list(labels).index("institution")) & _is_filled(row["value"])
+
+    def entry(row: Column) -> Column:
+        return F.struct(_position(row), *(row["value"][field].alias(field) for field in _CONTACT_PIECES))
+
+    searches = {"phrase": FirstOf(list(labels.values())), **_CONTACT_PIECES}
+    return text_rows(_table_entries(pages, ["raw_id"], searches, is_contact, entry), *_CONTACT_PIECES).distinct()
 
 
 def year_scores(pages: DataFrame) -> DataFrame:
@@ -142,10 +132,17 @@ def year_scores(pages: DataFrame) -> DataFrame:
     return pages.select("raw_id", F.explode(history).alias("score_year", "score")).distinct()
 
 
-def unknown_labels(pages: DataFrame, labels: Mapping[str, str] = layout.FIELD_LABELS) -> DataFrame:
+def unknown_labels(pages: DataFrame, labels: Labels = layout.FIELD_LABELS) -> DataFrame:
     """Per site, the labels that carry a value but feed no field, with the field they are probably a spelling of."""
-    rows = label_rows(pages, *RUN).where("label <> '' AND value <> ''")
-    unknown = rows.where(F.isnull(label_field("label", labels))).drop("value").distinct()
+
+    def is_unknown(row: Column) -> Column:
+        return F.isnull(row["label"]["phrase"]) & _is_filled(row["label"]) & _is_filled(row["value"])
+
+    def entry(row: Column) -> Column:
+        return F.struct(_position(row), row["label"]["text"].alias("label"))
+
+    tables = _table_entries(pages, ["raw_id", *RUN], {"phrase": FirstOf(list(labels.values()))}, is_unknown, entry)
+    unknown = text_rows(drop_copies(tables, "raw_id"), "label")
     label_key = name_key("label")
     likely_field = first_label((field, F.contains(label_key, name_key(F.lit(it)))) for field, it in labels.items())
     return unknown.groupBy("site", "label").agg(
@@ -161,7 +158,69 @@ def _with_reject_reason(pages: DataFrame) -> DataFrame:
     return pages.withColumn("reject_reason", reject_reason(F.octet_length("html_content"), F.col("ramz_info")))
 
 
-def _label_rows(tables: Column) -> Column:
-    """The first two cells of each row of the first data table; null without such a table."""
-    rows = F.filter(F.get(tables, 0)["inside"]["inside"], lambda cells: F.size(cells) >= 2)
-    return F.transform(rows, lambda cells: F.struct(cells[0]["text"].alias("label"), cells[1]["text"].alias("value")))
+def _scan_tables(html: str, searches: Mapping[str, FirstOf | Piece], **others: Select) -> Column:
+    tables, rows = Select("table", "class", counting="tr"), Select("tr", counting="td")
+    return select_elements(html, tables=tables, rows=rows, cells=Select("td", "text", searches=searches), **others)
+
+
+def _data_rows(page: str) -> Column:
+    """The ``position`` and the first two cells of each row of the first data table; null without such a table."""
+    is_data_table = rf"array_contains(split(it.class, r'\s'), '{layout.DATA_TABLE_CLASS}')"
+    rows = f"filter(slice({page}.rows, table.n_before + 1, table.n_inside), row -> row.n_inside >= 2)"
+    cells = f"struct(at + 1 AS position, {page}.cells[row.n_before] AS label, {page}.cells[row.n_before + 1] AS value)"
+    first_table = f"slice(filter({page}.tables, it -> {is_data_table}), 1, 1)"
+    return F.expr(f"get(transform({first_table}, table -> transform({rows}, (row, at) -> {cells})), 0)")
+
+
+def _position(row: Column) -> Column:
+    return row["position"].alias("position")
+
+
+def _is_filled(cell: Column) -> Column:
+    return span_length(cell["text"]) > 0
+
+
+def _table_entries(
+    pages: DataFrame,
+    kept: Sequence[str],
+    searches: Mapping[str, FirstOf | Piece],
+    is_wanted: Callable[[Column], Column],
+    entry: Callable[[Column], Column],
+) -> DataFrame:
+    """The archived pages whose data table has wanted rows, with their text and an entry for each such row."""
+    entries = computed_once(F.transform(F.filter(_data_rows("page"), is_wanted), entry)).alias("entries")
+    scanned = pages.withColumn("page", _scan_tables("html_content", searches))
+    return scanned.select(*kept, F.struct("page.text").alias("page"), entries).where("size(entries) > 0")
+
+
+def _scanned(pages: DataFrame, html: str, label_sets: Sequence[Labels]) -> DataFrame:
+    """Replace ``html`` by its ``score_history`` and its scan, in which each cell knows its first phrase of each set."""
+    phrases = {f"phrase_{at}": FirstOf(list(labels.values())) for at, labels in enumerate(label_sets)}
+    page = _scan_tables(html, phrases | _CONTACT_PIECES, scripts=Select("script", "source"))
+    history = F.when(F.isnotnull(html), score_history("_page.scripts.source"))
+    return pages.withColumn("_page", page).withColumn("score_history", history).drop(html)
+
+
+def _with_fields(scanned: DataFrame, fields: list[str], field_number: Callable[[Column], Column]) -> DataFrame:
+    def fed(row: Column) -> Column:
+        field = F.when(_is_filled(row["value"]), field_number(row["label"]))
+        return F.struct(field.alias("field"), row["value"].alias("value"))
+
+    def last_value(number: int) -> str:
+        return f"get(_rows, int(array_position(_rows.field, {number})) - 1).value.text"
+
+    def last_piece(field: str) -> str:
+        return f"get(filter(_contacts.{field}, span -> span.stop > span.start), 0)"
+
+    spans = {field: last_value(number) for number, field in enumerate(fields)}
+    spans |= {field: last_piece(field) for field in _CONTACT_PIECES}
+    found = F.expr(f"struct({', '.join(f'{span} AS {field}' for field, span in spans.items())})")
+    absent = F.when(F.isnotnull("score_history"), "")
+    return (
+        # The rows are reversed, so that the first match is a field's last value.
+        scanned.withColumn("_rows", F.reverse(F.transform(_data_rows("_page"), fed)))
+        .withColumn("_contacts", F.expr(f"filter(_rows, row -> row.field = {fields.index('institution')}).value"))
+        .withColumn("_spans", found)
+        .withColumns({field: F.coalesce(span_text("_page", F.col("_spans")[field]), absent) for field in spans})
+        .drop("_page", "_rows", "_contacts", "_spans")
+    )

@@ -10,17 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prospectra import layout
-from prospectra.functions.markup import Select, element_text, script_texts, select_elements, start_tags
+from prospectra.functions.expressions import part_of
+from prospectra.functions.markup import Select, script_texts, select_elements, span_length, span_text, start_tags
 from prospectra.functions.text import strip
 from prospectra.functions.urls import query_value, resolve_url, web_page_url
 from prospectra.operators.captures import IS_SERVED
-from prospectra.operators.harvest import SELECTS
+from prospectra.operators.elements import TextOf, byte_count, nested_rows
+from prospectra.operators.ranking import drop_copies
 
 AUDITED_PATHS = (layout.HOME_PATH, *layout.ARABIC_ENTRY_PATHS)
 CENSUS_TAGS = ("form", "table", "select")
 
-_CONTROLS = Select("input select button", "tag name type", Select("option", "value start stop"))
-_FORMS = Select("form", "action method", _CONTROLS)
+_CONTROL_TAGS = "input select button"
 _OPTIONS_SHOWN = 3
 
 
@@ -46,10 +47,11 @@ def matching_anchors(pages: DataFrame, needle: str = layout.ARABIC_SECTION, n: i
     """Each page's first ``n`` anchors whose href contains ``needle``, with the count of all that do."""
 
     def shown(anchor: Column) -> Column:
-        return F.struct(anchor["href"].alias("href"), F.left(element_text("page", anchor), F.lit(width)).alias("text"))
+        text = F.left(span_text("page", anchor["text"]), F.lit(width))
+        return F.struct(anchor["href"].alias("href"), text.alias("text"))
 
     return (
-        pages.select("response_id", select_elements("body", anchors=Select("a", "href start stop")).alias("page"))
+        pages.select("response_id", select_elements("body", anchors=Select("a", "href text")).alias("page"))
         .withColumn("matches", F.filter("page.anchors", lambda anchor: anchor["href"].contains(needle)))
         .withColumn("n_matching", F.size("matches").cast("long"))
         .select("response_id", "n_matching", F.posexplode(F.transform(F.slice("matches", 1, n), shown)))
@@ -80,34 +82,45 @@ def script_flags(pages: DataFrame, words: Sequence[str] = layout.LOGIC_WORDS) ->
 
 
 def form_controls(pages: DataFrame, page_key: str = "response_id") -> DataFrame:
-    """One row per control of every form, and one with ``control_position`` 0 for a form without any."""
-
-    def describe(option: Column) -> Column:
-        return F.concat_ws(": ", F.coalesce(option["value"], F.lit("No value")), element_text("page", option))
-
-    is_select = F.col("control.tag") == "select"
-    first_options = F.array_join(F.transform(F.slice("control.inside", 1, _OPTIONS_SHOWN), describe), " | ")
+    """One row per control of every form, and one with ``control_position`` 0 for a form without any.
+
+    Forms, controls and options are scanned as flat lists and nested here, so a control inside several open forms has
+    a row for each of them.
+    """
+
+    def shown_options(control: Column) -> Column:
+        return part_of("page.options", control["n_before"], F.least(control["n_inside"], F.lit(_OPTIONS_SHOWN)))
+
+    def size(form: Column, control: Column) -> Column:
+        own = byte_count(form["action"], form["method"], control["name"], control["type"])
+        shown = F.aggregate(shown_options(control), own, lambda n, it: n + byte_count(it.value) + span_length(it.text))
+        return F.when(control["tag"] == "select", shown).otherwise(own)
+
+    def describe(form: Column, control: Column, text_of: TextOf) -> dict[str, Column]:
+        def spelt(option: Column) -> Column:
+            return F.concat_ws(": ", F.coalesce(option["value"], F.lit("No value")), text_of(option["text"]))
+
+        is_select = control["tag"] == "select"
+        return {
+            "action": F.coalesce(form["action"], F.lit("No action")),
+            "method": F.coalesce(form["method"], F.lit("GET")),
+            "control_name": F.when(F.isnotnull(control), F.coalesce(control["name"], F.lit("No name"))),
+            "control_type": F.coalesce(control["type"], control["tag"]),
+            "n_options": F.when(is_select, control["n_inside"]),
+            "first_options": F.when(is_select, F.array_join(F.transform(shown_options(control), spelt), " | ")),
+        }
+
+    page = select_elements(
+        "body",
+        forms=Select("form", "action method", counting=_CONTROL_TAGS),
+        controls=Select(_CONTROL_TAGS, "tag name type", counting="option"),
+        options=Select("option", "value text"),
+    )
     # Most pages have no form, and those never leave the JVM. The byte searches spare most of them the pattern.
     may_have_form = "(contains(body, '<f') OR contains(body, '<F')) AND body RLIKE '(?i)<form'"
-    return (
-        pages.where(may_have_form)
-        .select(page_key, select_elements("body", forms=_FORMS).alias("page"))
-        .select("*", F.posexplode("page.forms").alias("form_index", "form"))
-        .withColumn("page", F.struct("page.text"))
-        .select("*", F.posexplode_outer("form.inside").alias("control_index", "control"))
-        .select(
-            page_key,
-            F.expr("form_index + 1 AS form_position"),
-            F.expr("coalesce(control_index + 1, 0) AS control_position"),
-            F.expr("coalesce(form.action, 'No action') AS action"),
-            F.expr("coalesce(form.method, 'GET') AS method"),
-            F.expr("IF(control IS NULL, NULL, coalesce(control.name, 'No name')) AS control_name"),
-            F.expr("coalesce(control.type, control.tag) AS control_type"),
-            F.when(is_select, F.size("control.inside")).alias("n_options"),
-            F.when(is_select, first_options).alias("first_options"),
-        )
-        .distinct()
-    )
+    scanned = drop_copies(pages.where(may_have_form).select(page_key, page.alias("page")), page_key)
+    controls = nested_rows(scanned, "forms", "controls", size, describe)
+    return controls.withColumnsRenamed({"outer_position": "form_position", "inner_position": "control_position"})
 
 
 def structure_report(sites: DataFrame, pages: DataFrame, paths: Sequence[str] = AUDITED_PATHS) -> DataFrame:
@@ -134,12 +147,6 @@ def structure_report(sites: DataFrame, pages: DataFrame, paths: Sequence[str] =
     return expected.join(counted, ["site", "path"], "left").fillna({"captured": False})
 
 
-def scan_errors(pages: DataFrame) -> DataFrame:
-    """Each page with any ``scan_error`` that keeps its options or form controls from being read."""
-    page = select_elements("body", options=SELECTS, form_controls=_FORMS)
-    return pages.select("response_id", "site", "url", page["error"].alias("scan_error")).distinct()
-
-
 def _tag_counts(tags: Sequence[str]) -> list[Column]:
     return [F.expr(f"array_size(tags) - array_size(array_remove(tags, '{tag}')) AS n_{tag}s") for tag in tags]
 

@@ -15,7 +15,7 @@ from prospectra.sources.tables import read_table
 def parse_pages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rules: SiteRules = STANDARD_RULES
 ) -> DataFrame:
-    """Turn each archived page into a 20-field record, or reject it for absent or unreadable HTML or a bad link.
+    """Turn each archived page into a 20-field record, or reject it for absent HTML or a bad link.
 
     One pass writes the table ``parsed``, with the parts ``kind=record`` and ``kind=reject``. ``parse_counts`` sums
     them up per run.
@@ -43,7 +43,7 @@ def top_universities_from_pages(spark: SparkSession, data_dir: str) -> DataFrame
 
 def label_value_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the label and value of every row of each archived page's data table."""
-    return parsing.label_rows(_archive(spark, data_dir)).distinct()
+    return parsing.label_rows(_archive(spark, data_dir))
 
 
 def split_contact_block(spark: SparkSession, data_dir: str) -> DataFrame:

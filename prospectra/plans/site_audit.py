@@ -1,7 +1,6 @@
 """Jobs that describe the captured sites, to notice when their structure no longer suits the scraper."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from prospectra import layout
 from prospectra.functions.urls import storage_key
@@ -49,16 +48,6 @@ def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_audit.resolved_anchors(_served_pages(spark, data_dir))
 
 
-def unreadable_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count each site's pages whose open elements nest too deeply for their options, cell links or controls to be read.
-
-    Other jobs use what else such a page has. The pages are written, with the reason, as ``unreadable_pages``.
-    """
-    scanned = checkpoint(site_audit.scan_errors(_served_pages(spark, data_dir)))
-    OutputFolder(spark, out_dir).save("unreadable_pages", scanned.where("scan_error IS NOT NULL"))
-    return scanned.groupBy("site").agg(F.count("*").alias("n_pages"), F.count("scan_error").alias("n_unreadable"))
-
-
 def link_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many clicks each page lies from a home page. A null depth marks a page that no link chain reaches."""
     return link_graph.click_depths(read_table(spark, data_dir, "responses"))

@@ -1,18 +1,18 @@
 """HTML scanning. All broken markup here is made up for the tests."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from prospectra.functions.markup import Select, script_texts, select_elements, start_tags
+from prospectra.functions.markup import FirstOf, Piece, Select, script_texts, select_elements, start_tags, with_texts
 from prospectra.operators.harvest import link_candidates
 from prospectra.registry import JOBS
-from prospectra.sources.outputs import OutputFolder
 from prospectra.sources.tables import read_table
 from tests.support.compare import tuples_of
 from tests.support.plain_web import tree
-from tests.support.tables import SITE, detail_page, raw_page, response, write_tables
+from tests.support.tables import SITE, response, write_tables
 
 OPEN_ROWS = f"<tr><td>{'a' * 30}<td>{'b' * 30}" * 7000
 
@@ -23,8 +23,19 @@ def evaluate(spark, pages, column):
     ]
 
 
+def texts_of_cells(html):
+    def texts(page):
+        return with_texts(page, lambda text_of: F.transform(page["cells"]["text"], text_of))
+
+    return F.transform(F.array(select_elements(html, cells=Select("td", "text"))), texts)[0]
+
+
 def cell_texts(spark, *pages):
-    return evaluate(spark, pages, select_elements("html", cells=Select("td", "text"))["cells"]["text"])
+    return evaluate(spark, pages, texts_of_cells("html"))
+
+
+def cut(page, span):
+    return page.text[span.start : span.stop].decode()
 
 
 @pytest.mark.parametrize(
@@ -73,8 +84,11 @@ def test_both_scanners_agree_with_the_standard_library_on_tag_soup(spark):
     pages = ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(500)]
     roots = [tree(page) for page in pages]
 
-    rows = select_elements("html", rows=Select("tr", inside=Select("td", "text")))["rows"]
-    found = [[[cell.text for cell in row.inside] for row in page] for page in evaluate(spark, pages, rows)]
+    scan = select_elements("html", rows=Select("tr", counting="td"), cells=Select("td", "text"))
+    found = [
+        [[cut(page, cell.text) for cell in page.cells[row.n_before :][: row.n_inside]] for row in page.rows]
+        for page in evaluate(spark, pages, scan)
+    ]
     assert found == [[[cell.text() for cell in row.all("td")] for row in root.all("tr")] for root in roots]
     assert evaluate(spark, pages, script_texts("html")) == [
         [it.content() for it in root.all("script")] for root in roots
@@ -83,6 +97,29 @@ def test_both_scanners_agree_with_the_standard_library_on_tag_soup(spark):
     assert tags == [[it.tag for it in root.all("td", "form")] for root in roots]
 
 
+def test_searches_by_span_equal_searches_of_each_text(spark):
+    pieces = ["<td>", "<td>", "</td>", "<tr>", "</tr>", "a", "a", "b", "é", ":", " ", "\n", "&nbsp;", "\u2003"]
+    chance = random.Random(1)
+    pages = ["".join(chance.choices(pieces, k=chance.randrange(60))) for _ in range(500)]
+    phrases, marker = ["aaa", "éb", "aa", "b"], "b(?: |\n)*:"
+    searches = {"phrase": FirstOf(phrases), "head": Piece(None, ["\n", marker]), "tail": Piece(marker, ["\n", marker])}
+
+    def plainly(text):
+        head, tail = (re.split(f"\n|{marker}", it)[0].strip() for it in (text, [*re.split(marker, text), ""][1]))
+        return next((at for at, phrase in enumerate(phrases) if phrase in text), None), head, tail
+
+    scans = evaluate(spark, pages, select_elements("html", cells=Select("td", searches=searches)))
+    found = [[(cell.phrase, cut(page, cell.head), cut(page, cell.tail)) for cell in page.cells] for page in scans]
+    assert found == [[plainly(cell.text()) for cell in tree(page).all("td")] for page in pages]
+    assert sum(bool(tail) for cells in found for _, _, tail in cells) > 20
+
+
+def test_outermost_elements_leave_out_those_inside_them(spark):
+    page = "<p><b id=1><b id=2></b><b id=3></p><b id='4'/><b id=5></b><b id=6><b id='7'/>"
+    ids = select_elements("html", bold=Select("b", "id", outermost=True))["bold"]["id"]
+    assert evaluate(spark, [page] * 20, ids) == [["1", "4", "5", "6"]] * 20
+
+
 def test_hostile_pages_are_read_to_their_end(spark):
     size = 100_000
     starts = [
@@ -98,7 +135,7 @@ def test_hostile_pages_are_read_to_their_end(spark):
 
 
 def test_invalid_utf8_does_not_stop_the_scan(spark):
-    cells = select_elements(F.lit(b"<td>a\xff").cast("string"), cells=Select("td", "text"))["cells"]["text"]
+    cells = texts_of_cells(F.lit(b"<td>a\xff").cast("string"))
     assert evaluate(spark, [""], cells) == [["a\N{REPLACEMENT CHARACTER}"]]
 
 
@@ -110,35 +147,16 @@ def test_a_bare_ampersand_in_an_attribute_starts_no_entity(spark):
     ]
 
 
-def test_templates_serve_later_batches_and_are_forgotten_without_harm(spark, with_settings):
-    with_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
-    texts = ["a", "b", "c", "x" * (5 << 20), "d", "e", "f"]
-    pages = [(n, f"<td>{text}</td>" + "<br>" * (len(text) > 1)) for n, text in enumerate(texts)]
-    cells = select_elements("html", cells=Select("td", "text"))["cells"]
-    found = spark.createDataFrame(pages, "n int, html string").coalesce(1).select("n", cells[0]["text"])
-    assert tuples_of(found) == list(enumerate(texts))
+def test_a_batch_with_large_pages_is_scanned_in_steps_and_loses_nothing(spark):
+    texts = ["a", "b", "x" * (5 << 20), "y" * (1 << 20), "c", "z" * (1 << 20), "d"]
+    pages = spark.createDataFrame([(n, f"<td>{text}</td>") for n, text in enumerate(texts)], "n int, html string")
+    assert tuples_of(pages.coalesce(1).select("n", texts_of_cells("html")[0])) == list(enumerate(texts))
 
 
-def test_a_batch_of_large_results_is_split_and_loses_nothing(spark):
-    nested = "<td>" * 40 + "x" * 250_000
-    pages = spark.createDataFrame([(nested + "y" * (n // 2),) for n in range(9)], "html string").coalesce(1)
-    texts = select_elements("html", cells=Select("td", "text"))["cells"]["text"]
-    assert tuples_of(pages.select(F.length(F.array_join(texts, "")))) == [(40 * (250_000 + n // 2),) for n in range(9)]
-
-
-@pytest.mark.parametrize("job", ["parse_pages", "incremental_parse"])
-def test_open_rows_beside_the_data_table_are_harmless_and_inside_it_are_quarantined(spark, tmp_path, job):
-    pages = [
-        detail_page(university="Before the news") + f'<table class="news">{OPEN_ROWS}</table>',
-        f'<table class="news table">{OPEN_ROWS}</table>',
-        detail_page(university="Sound"),
-    ]
-    data = write_tables(tmp_path, raw_pages=[raw_page(*it) for it in enumerate(pages)])
-    assert tuples_of(JOBS[job](spark, data), "raw_id", "university", "reject_reason") == [
-        (0, "Before the news", None),
-        (1, None, "unreadable_html"),
-        (2, "Sound", None),
-    ]
+def test_the_scan_of_open_cells_is_no_larger_than_their_page(spark):
+    [page] = evaluate(spark, [OPEN_ROWS], select_elements("html", cells=Select("td", "text", counting="td")))
+    assert len(page.text) == 7000 * 60
+    assert [(*it.text, it.n_inside) for it in page.cells] == [(30 * n, 420_000, 13_999 - n) for n in range(14_000)]
 
 
 def open_result_row(code, scheme=""):
@@ -151,7 +169,7 @@ def searches_with(tmp_path, *bodies):
 
 
 def test_elements_count_the_anchors_before_and_inside_them(spark):
-    cells = select_elements("html", cells=Select("td", "n_before n_inside", counting="a"))["cells"]
+    cells = select_elements("html", cells=Select("td", counting="a"))["cells"]
     [found] = evaluate(spark, ["<a></a><tr><td><a></a><td><a/><a></a></tr><a><td></td></a><a>"], cells)
     assert [tuple(cell) for cell in found] == [(1, 3), (2, 2), (5, 0)]
 
@@ -184,13 +202,6 @@ def test_every_open_cell_finds_all_later_anchors_in_parts_of_any_size(spark, tmp
     ]
 
 
-def test_pages_whose_open_options_outgrow_them_are_listed(spark, tmp_path):
-    data = searches_with(tmp_path, "<select>" + f"<option>{'b' * 30}" * 7000, "<select><option>b")
-    assert tuples_of(JOBS["unreadable_pages"](spark, data, tmp_path / "out")) == [(SITE, 2, 1)]
-    set_aside = OutputFolder(spark, tmp_path / "out").table("unreadable_pages").read()
-    assert tuples_of(set_aside, "scan_error") == [("options: nesting turns 266008 bytes into 735154000 characters",)]
-
-
 def test_open_anchors_and_options_are_counted_without_copying_all_their_texts(spark, tmp_path):
     anchor, option = "<a href=ar/>" + "a" * 30, "<option value=1>" + "b" * 30
     body = f"<p>{anchor * 7000}</p><form><select>{option * 7000}"
