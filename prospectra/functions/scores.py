@@ -2,18 +2,15 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from prospectra.functions.expressions import ColumnOrName, as_column
+from prospectra.functions.decimals import digits_of, to_digits
+from prospectra.functions.expressions import ColumnOrName, as_column, let
 from prospectra.functions.text import SPACES, strip, whole_match
 from prospectra.layout import STANDARD_RULES
 
 MIN_SCORE, MAX_SCORE = 0, 220
 CUTOFF_FIELD = "last_oriented_score_2024"
 
-# Fifteen decimals are the most that keep a three-digit score within Spark's fast 64-bit decimals.
-EXACT_SCORE = DecimalType(18, 15)
-
 _NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 
 
@@ -52,9 +49,8 @@ def is_score_year(year: ColumnOrName, years: range = STANDARD_RULES.years) -> Co
 
 
 def exact_score(text: ColumnOrName) -> Column:
-    """The text as an exact decimal if it is a possible admission score, else null."""
-    score = number_text(text).try_cast(EXACT_SCORE)
-    return F.when(in_score_range(score), score)
+    """The text's exact digits, as in :mod:`prospectra.functions.decimals`, if it is a possible score; else null."""
+    return let(let(number_text(text), to_digits), lambda digits: F.when(digits <= digits_of(MAX_SCORE), digits))
 
 
 def is_valid_entry(year: ColumnOrName, score: ColumnOrName, years: range = STANDARD_RULES.years) -> Column:

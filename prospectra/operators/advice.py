@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prospectra.functions.decimals import to_double
 from prospectra.functions.expressions import first_label
 from prospectra.functions.scores import CUTOFF_FIELD, exact_score, in_score_range
 from prospectra.functions.text import UNKNOWN, if_stated, is_stated
@@ -59,7 +60,8 @@ def programme_traits(records: DataFrame) -> DataFrame:
     recency = F.when(is_stated("training_field"), F.struct("run_id", "record_id"))
     return records.groupBy(*PROGRAMME).agg(
         F.max_by("training_field", recency).alias("training_field"),
-        F.avg(exact_score(CUTOFF_FIELD)).cast("double").alias("mean_cutoff"),
+        # A sum of decimals does not depend on the order of its terms, so reruns agree.
+        F.avg(to_double(exact_score(CUTOFF_FIELD)).cast("decimal(18, 15)")).cast("double").alias("mean_cutoff"),
     )
 
 

@@ -1,7 +1,7 @@
 """Offerings near a score: alternatives to an offering, and choices within a student's reach.
 
 Both reduce their inputs to a few rows per distinct score and then read answers off a ladder, so the work grows
-with students plus offerings and never with their product.
+with students plus offerings and never with their product. Scores are compared by their exact digits.
 """
 
 from decimal import Decimal
@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prospectra import layout
-from prospectra.functions.expressions import first_label
-from prospectra.functions.scores import EXACT_SCORE, in_score_range
+from prospectra.functions.decimals import digits_of, distance, to_digits, to_double
+from prospectra.functions.expressions import first_label, let
+from prospectra.functions.scores import in_score_range
 from prospectra.functions.text import is_blank, is_stated, name_key
 from prospectra.operators.joins import skew_join
 from prospectra.operators.ladders import BAND_RUNGS, Nearest, NearestOfOthers, ladder_id, with_neighbours
@@ -43,20 +44,22 @@ def nearest_alternatives(
     rungs = shortlisted.groupBy(*_RUNG).agg(entries, F.expr("0 AS step"))
     nearby = with_neighbours(rungs, NearestOfOthers(count), "below", "above", band_rungs=band_rungs)
 
-    others = "filter(concat(entries, below, above), it -> it.owner <> owner)"
-    by_distance = f"sort_array(transform({others}, it -> struct(abs(it.level - level), it.record_id, it.level)))"
-    difficulties = [("Higher", F.col("gap") > similar_within), ("Lower", F.col("gap") < -similar_within)]
+    def measured(other: Column) -> Column:
+        gap = distance(other["level"], "level").alias("gap")
+        return F.struct(gap, other["record_id"].alias("record_id"), (other["level"] < F.col("level")).alias("is_lower"))
+
+    others = F.expr("filter(concat(entries, below, above), it -> it.owner <> owner)")
+    nearest = F.posexplode(F.slice(F.sort_array(F.transform(others, measured)), 1, count)).alias("index", "other")
+    difficulties = [("Similar", F.col("other.gap") <= digits_of(similar_within)), ("Lower", F.col("other.is_lower"))]
     return (
         skew_join(rows, nearby, _RUNG, "inner")
-        .selectExpr("record_id", "level", f"posexplode(slice({by_distance}, 1, {count})) AS (index, other)")
-        .selectExpr("*", "other.level - level AS gap")
-        .withColumn("admission_difficulty", first_label(difficulties, "Similar"))
-        .selectExpr(
+        .select("record_id", nearest)
+        .select(
             "record_id",
-            "index + 1 AS position",
-            "other.record_id AS other_record_id",
-            "double(gap) AS score_gap",
-            "admission_difficulty",
+            F.expr("index + 1 AS position"),
+            F.expr("other.record_id AS other_record_id"),
+            (to_double("other.gap") * F.expr("IF(other.is_lower, -1, 1)")).alias("score_gap"),
+            first_label(difficulties, "Higher").alias("admission_difficulty"),
         )
     )
 
@@ -72,7 +75,7 @@ def reachable_offerings(
     views = _student_views(students, tracks)
     # A level that students reach is a rung even if no offering has it. Its rows have no record and come last.
     stops = _ladder_options(offerings).unionByName(views.select(*_RUNG), allowMissingColumns=True)
-    entries = "IF(record_id IS NULL, NULL, array(struct(-level AS order, record_id))) AS entries"
+    entries = "IF(record_id IS NULL, NULL, array(struct(level AS cutoff, record_id))) AS entries"
     best = top_per_key(stops, _RUNG, [F.asc_nulls_last("record_id")], count)
     rungs = best.selectExpr(*_RUNG, "-position AS step", entries)
     # The top rung of a level has below it all else that the level reaches.
@@ -82,10 +85,10 @@ def reachable_offerings(
     # A student has at most two short lists from here on. An offering on both counts with the raised score.
     seen = skew_join(views, in_reach, _RUNG).selectExpr("student_id", "level", "inline_outer(options)")
     per_student = seen.where("record_id IS NOT NULL").repartition("student_id")
-    choices = per_student.groupBy("student_id", "order", "record_id").agg(F.max("level").alias("score"))
-    return top_per_key(choices, ["student_id"], ["order", "record_id"], count).selectExpr(
-        "student_id", "position", "record_id", "double(-order) AS cutoff", "double(score) AS effective_score"
-    )
+    choices = per_student.groupBy("student_id", "cutoff", "record_id").agg(F.max("level").alias("score"))
+    scores = to_double("cutoff").alias("cutoff"), to_double("score").alias("effective_score")
+    chosen = top_per_key(choices, ["student_id"], [F.desc("cutoff"), "record_id"], count)
+    return chosen.select("student_id", "position", "record_id", *scores)
 
 
 def best_in_reach(students: DataFrame, offerings: DataFrame, tracks: DataFrame, merit: str) -> DataFrame:
@@ -100,13 +103,13 @@ def best_in_reach(students: DataFrame, offerings: DataFrame, tracks: DataFrame,
     rungs = running_max(stops.groupBy(*_RUNG).agg(F.max("best").alias("best")), ["ladder"], ["level"], "best")
     seen = skew_join(views, rungs.where("best IS NOT NULL"), _RUNG, "inner")
     chosen = seen.groupBy("student_id").agg(F.max("best").alias("best"))
-    return chosen.selectExpr("student_id", "best.record_id", "double(best.cutoff) AS cutoff")
+    return chosen.select("student_id", "best.record_id", to_double("best.cutoff").alias("cutoff"))
 
 
 def _student_views(students: DataFrame, tracks: DataFrame) -> DataFrame:
     """One row for each ladder that a student looks at, with the ``level`` they reach on it."""
     score = F.round("score", 2).try_cast("decimal(5, 2)")
-    level = F.nvl2("region", score * REGIONAL_BONUS, score).cast(EXACT_SCORE)
+    level = let(F.nvl2("region", score * REGIONAL_BONUS, score).cast("string"), to_digits)
     field = F.when(~is_blank("preferred_field"), F.col("preferred_field"))
     return (
         students.where(in_score_range("score"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prospectra.functions.decimals import digits_of, distance, to_double
 from prospectra.functions.times import DAY_SECONDS, utc_day, utc_hour
 from prospectra.operators.joins import skew_join
 from prospectra.operators.ranking import last_per_key, top_per_key
@@ -46,14 +47,14 @@ def score_alerts(latest_runs: DataFrame, points: int = ALERT_POINTS) -> DataFram
     return (
         latest_runs.groupBy(*OFFERING)
         .agg(F.max(run).alias("newer"), F.min(run).alias("older"))
-        .where(f"abs(newer.cutoff - older.cutoff) >= {points}")
-        .selectExpr(
+        .where(distance("newer.cutoff", "older.cutoff") >= digits_of(points))
+        .select(
             *OFFERING,
             "newer.run_id",
-            "double(newer.cutoff) AS cutoff",
-            "older.run_id AS previous_run_id",
-            "double(older.cutoff) AS previous_cutoff",
-            "IF(newer.cutoff > older.cutoff, 'up', 'down') AS direction",
+            to_double("newer.cutoff").alias("cutoff"),
+            F.expr("older.run_id AS previous_run_id"),
+            to_double("older.cutoff").alias("previous_cutoff"),
+            F.expr("IF(newer.cutoff > older.cutoff, 'up', 'down') AS direction"),
         )
     )
 

@@ -1,12 +1,14 @@
 """Counts, completeness and distributions of a table's columns."""
 
 from collections.abc import Mapping, Sequence
+from decimal import MAX_EMAX, MIN_EMIN, ROUND_CEILING, Decimal, localcontext
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from prospectra.functions.decimals import order_key
 from prospectra.functions.scores import CUTOFF_FIELD, number, number_text
 from prospectra.functions.text import is_blank, is_filled
 from prospectra.operators.ranking import leaders
@@ -15,9 +17,6 @@ from prospectra.session import checkpoint
 
 LEADERS, BINS = 10, 20
 
-# Leaves room to multiply a difference by the number of bins without rounding.
-_WIDE_DECIMAL = "DECIMAL(33, 15)"
-
 
 def value_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """How many rows have each non-null value of each field, and whether that value is blank."""
@@ -110,42 +109,32 @@ def numeric_rows(rows: DataFrame, field: str, into: str) -> DataFrame:
 def histogram(rows: DataFrame, field: str = CUTOFF_FIELD, bins: int = BINS) -> DataFrame:
     """Counts of the field's numbers in equal bins from least to greatest. The last bin includes its upper edge.
 
-    If all numbers are equal, the bins reach half a point to either side of them.
+    If all numbers are equal, the bins reach half a point to either side of them. Numbers of any length are compared
+    with the edges exactly.
     """
-    return _histogram(rows.groupBy(number_text(field).alias("text")).count(), bins)
+    return _histogram(checkpoint(rows.groupBy(number_text(field).alias("text")).count()), bins)
 
 
 def _histogram(numbers: DataFrame, bins: int) -> DataFrame:
-    counts = F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("counts")
-    spans = _filled_bins(numbers, bins).groupBy("low", "high").agg(counts)
-    all_bins = spans.selectExpr(
-        "counts",
-        "low.rough - IF(low = high, 0.5D, 0D) AS start",
-        "IF(low = high, 1D, high.rough - low.rough) AS width",
-        f"explode(sequence(1, {bins})) AS bin",
-    )
-    return all_bins.selectExpr(
-        "bin",
-        f"start + width * (bin - 1) / {bins} AS lower_edge",
-        f"start + width * bin / {bins} AS upper_edge",
-        "coalesce(try_element_at(counts, bin), 0) AS n_scores",
+    values = numbers.where("text IS NOT NULL").withColumn("key", order_key("text"))
+    low, high, longest = values.agg(F.min_by("text", "key"), F.max_by("text", "key"), F.max(F.length("text"))).first()
+    edges = _bin_edges(low or "0", high or "0", bins, longest or 1)
+    lower_edges = F.lit([f"{edge:f}" for edge in edges[:-1]])
+    bin_number = F.size(F.filter(lower_edges, lambda edge: order_key(edge) <= F.col("key")))
+    filled = values.groupBy(bin_number.alias("bin")).agg(F.sum("count").alias("n"))
+    counts = filled.agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("counts"))
+    all_bins = counts.where("size(counts) > 0").selectExpr("counts", f"explode(sequence(1, {bins})) AS bin")
+    return all_bins.withColumn("edges", F.lit([float(edge) for edge in edges])).selectExpr(
+        "bin", "edges[bin - 1] AS lower_edge", "edges[bin] AS upper_edge", "zeroifnull(counts[bin]) AS n_scores"
     )
 
 
-def _filled_bins(numbers: DataFrame, bins: int) -> DataFrame:
-    """The count ``n`` of each ``bin`` that has any, with the ``low`` and ``high`` end of all the numbers.
-
-    Edges are compared in ``exact`` decimals, and in ``rough`` doubles only for a number too large for those.
-    """
-    value = f"struct(double(text) AS rough, try_cast(text AS {_WIDE_DECIMAL}) AS exact) AS value"
-    values = numbers.where("text IS NOT NULL").selectExpr("count", value)
-    # The filter drops nothing. It keeps the counts in this branch too, so that both share one scan and shuffle.
-    span = values.where("count > 0").selectExpr("struct(min(value) AS low, max(value) AS high)").scalar()
-    exact = f"((value.exact - low.exact) * {bins}BD) DIV nullif(high.exact - low.exact, 0)"
-    rough = f"floor(try_divide(value.rough - low.rough, high.rough - low.rough) * {bins})"
-    bin_number = F.expr(f"int(least(coalesce({exact}, {rough}, {bins // 2}) + 1, {bins})) AS bin")
-    spanned = values.withColumn("span", span).select("count", "value", "span.*")
-    return spanned.groupBy("low", "high", bin_number).agg(F.sum("count").alias("n"))
+def _bin_edges(low: str, high: str, bins: int, n_digits: int) -> list[Decimal]:
+    """An edge that no decimal states is rounded up, too finely for a number of ``n_digits`` to lie in between."""
+    with localcontext(prec=2 * n_digits + 40, rounding=ROUND_CEILING, Emin=MIN_EMIN, Emax=MAX_EMAX):
+        margin = Decimal("0.5") if Decimal(low) == Decimal(high) else 0
+        start, end = Decimal(low) - margin, Decimal(high) + margin
+        return [(start * (bins - edge) + end * edge) / bins for edge in range(bins + 1)]
 
 
 def catalogue_report(records: DataFrame) -> DataFrame:

@@ -103,14 +103,24 @@ def describe_values(rows: DataFrame, keys: Sequence[str], value: str, block: Col
 
     Equal values are counted before the shuffle. ``block`` is an expression of ``value`` that never decreases.
     """
-    counts = checkpoint(rows.groupBy(*keys, value).agg(F.count("*").alias("n")))
-    placed = running_totals(counts, keys, [value], block, through=F.col("n"))
-    # A value is in the middle if at most half of the group lies on either side of it. One or two values are.
-    middle = F.expr(f"IF(2 * (through - n) <= through_total AND 2 * through >= through_total, `{value}`, NULL)")
-    return placed.groupBy(*keys).agg(
+    return _counted_values(rows, keys, value, block).groupBy(*keys).agg(
         F.sum("n").alias("count"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),
         F.expr(f"sum(CAST(`{value}` AS DOUBLE) * n) / sum(n) AS mean"),
-        F.avg(middle).alias("median"),
+        F.avg("middle").alias("median"),
     )
+
+
+def middle_values(rows: DataFrame, keys: Sequence[str], value: str, block: Column) -> DataFrame:
+    """As :func:`describe_values` for values that can only be sorted: ``count``, ``lower`` and ``upper`` middle one."""
+    middles = F.min("middle").alias("lower"), F.max("middle").alias("upper")
+    return _counted_values(rows, keys, value, block).groupBy(*keys).agg(F.sum("n").alias("count"), *middles)
+
+
+def _counted_values(rows: DataFrame, keys: Sequence[str], value: str, block: Column) -> DataFrame:
+    counts = checkpoint(rows.groupBy(*keys, value).agg(F.count("*").alias("n")))
+    placed = running_totals(counts, keys, [value], block, through=F.col("n"))
+    # A value is in the middle if at most half of the group lies on either side of it. One or two values are.
+    middle = F.expr(f"IF(2 * (through - n) <= through_total AND 2 * through >= through_total, `{value}`, NULL)")
+    return placed.withColumn("middle", middle)

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from prospectra.functions.decimals import to_double, total
 from prospectra.functions.expressions import computed_once
-from prospectra.functions.scores import in_score_range, is_score_year, number, seats
-from prospectra.functions.text import is_stated, name_key, or_unknown
+from prospectra.functions.scores import in_score_range, is_score_year, is_valid_entry, number, seats
+from prospectra.functions.text import is_stated, name_key, or_unknown, strip
 from prospectra.layout import STANDARD_RULES
 from prospectra.operators.joins import skew_join
-from prospectra.operators.ranking import describe_values, running_totals
+from prospectra.operators.ranking import describe_values, last_per_key, middle_values, running_totals
 from prospectra.operators.records import with_cutoff
 from prospectra.schemas import OFFERING
 from prospectra.session import checkpoint
@@ -43,6 +44,24 @@ def valid_scores(records: DataFrame, *kept: str, years: range = STANDARD_RULES.y
     return valid.selectExpr(*kept, "try_cast(key AS INT) AS score_year", "score")
 
 
+def with_merged_histories(offerings: DataFrame, records: DataFrame, years: range) -> DataFrame:
+    """Give each offering, for each of ``years``, the newest valid score that any of its ``records`` has.
+
+    A later run may lose scores that an earlier one had. ``n_recovered`` counts those that the offering's own record
+    did not supply. The newest score is picked before the shuffle, so an offering may have any number of records.
+    """
+    valid = F.map_filter("score_history", lambda year, score: is_valid_entry(year, score, years))
+    entries = records.select(*OFFERING, "run_id", "record_id", F.explode(valid).alias("year", "score"))
+    newest = last_per_key(entries, [*OFFERING, "year"], ["run_id", "record_id"])
+    kept = F.sort_array(F.collect_list(F.struct("year", strip("score").alias("score"), "record_id")))
+    merged = {
+        "score_history": F.expr("coalesce(map_from_arrays(kept.year, kept.score), map())"),
+        "n_recovered": F.expr("zeroifnull(array_size(array_remove(kept.record_id, record_id)))"),
+    }
+    histories = newest.groupBy(*OFFERING).agg(kept.alias("kept"))
+    return offerings.join(histories, list(OFFERING), "left").withColumns(merged).drop("kept")
+
+
 def trends(offerings: DataFrame, years: range = STANDARD_RULES.years) -> DataFrame:
     """Each valid score's change from the record's score before it, and the record's least-squares slope."""
     by_year = Window.partitionBy(*PER_RECORD).orderBy("score_year")
@@ -99,24 +118,25 @@ def selectivity_ranks(offerings: DataFrame) -> DataFrame:
     keys = ["training_field", "site", "institution_key"]
     named = with_cutoff(offerings).where(is_stated("institution") & is_stated("training_field"))
     keyed = named.withColumn("institution_key", name_key("institution"))
-    medians = checkpoint(describe_values(keyed, keys, "cutoff", F.floor("cutoff")).select(*keys, "count", "median"))
+    middles = middle_values(keyed, keys, "cutoff", F.floor(to_double("cutoff")))
+    medians = checkpoint(middles.select(*keys, "count", total("lower", "upper").alias("twice_median")))
 
     # Institutions that tie are counted together first, so a common median is one row when ranks are summed up.
-    ties = medians.groupBy("training_field", "median").agg(
-        F.count("*").alias("n_tied"), F.sum("count").alias("n_offered")
+    ties = medians.groupBy("training_field", "twice_median").agg(
+        F.count("*").alias("n_tied"), F.sum("count").alias("n_offered"), (to_double("twice_median") / 2).alias("median")
     )
     ranks = running_totals(
         ties,
         ["training_field"],
-        [F.desc("median")],
+        [F.desc("twice_median")],
         -F.floor("median"),
         placed=F.col("n_tied"),
         offered=F.col("n_offered"),
     )
-    return skew_join(medians, ranks, ["training_field", "median"]).selectExpr(
+    return skew_join(medians, ranks, ["training_field", "twice_median"]).selectExpr(
         *keys,
         "count AS n_offerings",
-        "double(median) AS median_cutoff",
+        "median AS median_cutoff",
         "placed - n_tied + 1 AS selectivity_rank",
         "placed_total AS n_competitors",
         "count / offered_total AS offering_share",

@@ -31,7 +31,11 @@ def apply(spark, function, values):
             {" +1.50\xa0": 1.5, "-2": -2.0} | dict.fromkeys(["12,5", "NaN", "1e2", "1.", ".5", "١٢", "1d", ""]),
         ),
         (scores.rate, {"87%": 87.0, " 87.5 % ": 87.5, "120": 120.0} | dict.fromkeys(["87%%", "%", "n/a", "8 7%"])),
-        (scores.exact_score, {"0": 0, "220": 220, "220.001": None, "-1": None, "9" * 50: None}),
+        (
+            scores.exact_score,
+            {"0": "", "-0.0": "", "220": "22", " +098.50": "0985", f"1.{'0' * 50}7": f"001{'0' * 50}7"}
+            | dict.fromkeys(["220.001", f"220.{'0' * 50}1", "-1", f"-0.{'0' * 50}1", "1000", "9" * 50, "x"]),
+        ),
         (scores.is_score_year, {"2011": True, "2024": True, "2010": False, "2025": False, "2024\n": False}),
         (
             times.parse_date,
