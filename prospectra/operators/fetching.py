@@ -12,6 +12,8 @@ from prospectra.schemas import LINK_FIELDS, RUN
 
 BATCH_SIZE = 100
 
+_ANSWER = ("response_id", "status", "error")
+
 # Resumed pages are numbered downwards from here, far from any id that a scraper may still hand out.
 _RESUMED_IDS_BELOW = -(2**62)
 
@@ -29,7 +31,7 @@ def fetch_links(links: DataFrame, responses: DataFrame) -> DataFrame:
     The link fields are nested as ``ramz_info``, and ``kind`` is ``archive`` for a fetched link. Any other
     is ``failed`` and has no ``html_content``.
     """
-    captures = current_captures(responses).select("url", "response_id", "status", "error", "body", "fetched_at")
+    captures = current_captures(responses).select("url", *_ANSWER, "body", "fetched_at")
     archived = {
         "outcome": _outcome(F.isnull("body")),
         "ramz_info": F.struct(*LINK_FIELDS),
@@ -40,11 +42,28 @@ def fetch_links(links: DataFrame, responses: DataFrame) -> DataFrame:
     return fetches.selectExpr("*", "IF(outcome = 'fetched', 'archive', 'failed') AS kind")
 
 
-def changed_links(links: DataFrame, responses: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The links that earlier ``fetches`` lack, or answered from a capture that is no longer the current one."""
-    answered = skew_join(links, current_captures(responses).select("url", "response_id"), ["url"])
-    answer = F.struct("link_id", "response_id").alias("answer")
-    return answered.select(*links.columns, answer).join(fetches.select(answer), "answer", "left_anti").drop("answer")
+def archive_changes(links: DataFrame, responses: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The links for which earlier ``fetches`` do not hold what :func:`fetch_links` would give now.
+
+    Those are new links, edited ones, and those whose capture has changed. A link that is no longer listed has only its
+    ``link_id``, and ``is_listed`` false. Pages are compared by hash where they are read, so none is shuffled.
+    """
+    page_hash = F.xxhash64(F.when(F.col("status") == 200, F.col("body"))).alias("page_hash")
+    captures = current_captures(responses.select("*", page_hash)).select("url", *_ANSWER, "fetched_at", "page_hash")
+    compared = F.struct(*links.columns, *_ANSWER, "fetched_at", "page_hash")
+    wanted = skew_join(links, captures, ["url"]).select(*links.columns, compared.alias("wanted"))
+
+    stored_hash = F.when(F.isnotnull("response_id"), F.xxhash64("html_content")).alias("page_hash")
+    stored = fetches.select("*", "ramz_info.*", F.col("scraped_at").alias("fetched_at"), stored_hash)
+    both = wanted.join(stored.select("link_id", compared.alias("stored")), "link_id", "full")
+    return both.where("wanted IS DISTINCT FROM stored").select(*links.columns, F.isnotnull("wanted").alias("is_listed"))
+
+
+def archive_updates(changes: DataFrame, responses: DataFrame) -> DataFrame:
+    """The rows that bring an archive up to date with its :func:`archive_changes`."""
+    fetched = fetch_links(changes.where("is_listed").drop("is_listed"), responses)
+    removed = changes.where("NOT is_listed").selectExpr("link_id", "'removed' AS kind")
+    return fetched.unionByName(removed, allowMissingColumns=True)
 
 
 def _outcome(lacks_body: Column) -> Column:

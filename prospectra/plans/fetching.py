@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from prospectra.operators import fetching
 from prospectra.operators.joins import skew_join
-from prospectra.operators.ranking import last_per_key
 from prospectra.schemas import RUN, TABLES
 from prospectra.session import checkpoint, run_together
+from prospectra.sources.archive import current_fetches, fetch_table
 from prospectra.sources.outputs import OutputFolder
 from prospectra.sources.tables import read_table
 
@@ -16,17 +16,17 @@ def fetch_and_archive(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Answer every link from the newest capture of its URL, archive the pages and set the failures aside.
 
     One pass writes the table ``fetches``: its part ``kind=archive`` holds the pages, and ``kind=failed`` the other
-    links with their reason. ``fetch_counts`` sums them up. A rerun writes only the links whose capture has changed.
+    links with their reason. ``fetch_counts`` sums them up. A rerun writes only the links that are new or edited, or
+    whose capture has changed, and withdraws those no longer listed. So the table answers exactly the current links.
     """
     links, responses = read_table(spark, data_dir, "ramz_links"), read_table(spark, data_dir, "responses")
     folder = OutputFolder(spark, out_dir)
-    table = folder.table("fetches", partition_by="kind", merge=lambda rows: last_per_key(rows, ["link_id"], ["commit"]))
-    is_rerun = table.exists()
-    if is_rerun:
-        links = checkpoint(fetching.changed_links(links, responses, table.read()))
-    if not (is_rerun and links.isEmpty()):
+    table = fetch_table(folder)
+    if not table.exists():
         table.append(fetching.fetch_links(links, responses))
-    fetches = table.read()
+    elif not (changes := checkpoint(fetching.archive_changes(links, responses, current_fetches(table)))).isEmpty():
+        table.append(fetching.archive_updates(changes, responses))
+    fetches = current_fetches(table)
     folder.save("fetch_counts", fetches.groupBy(*RUN, "outcome").agg(F.count("*").alias("n_links")))
     html_length = F.length("html_content").cast("long").alias("html_length")
     return fetches.select("link_id", *RUN, "ramz_info.url", "outcome", "response_id", "status", html_length)

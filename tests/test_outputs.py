@@ -9,6 +9,7 @@ import pytest
 from prospectra.plans import catalogue, fetching, institutions, links, parsing, scrape
 from prospectra.registry import JOBS
 from prospectra.schemas import PUBLISHED_FIELDS, RECORD_FIELDS
+from prospectra.sources.archive import current_fetches, fetch_table
 from prospectra.sources.outputs import OutputFolder, StoredTable
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
@@ -139,6 +140,34 @@ def test_fetching_again_archives_only_what_changed(spark, tmp_path, out, stored)
     assert tuples_of(stored("fetch_counts"), "outcome", "n_links") == [("fetched", 2), ("no_response", 1)]
 
 
+def test_the_archive_follows_removed_edited_and_restored_links(spark, tmp_path, out, stored):
+    listed = [link(n, f"1000{n}") for n in range(10)]
+    captures = [response(n, it["url"], f"page {n}") for n, it in enumerate(listed[:8])]
+    edited = [listed[0] | {"bac_text": "Arts"}, listed[1] | {"run_id": RUNS[1]}, listed[9] | {"url": detail_url(7)}]
+    steps = [
+        (listed, captures),
+        ([*edited, *listed[2:5]], captures),
+        (listed[2:7], [*captures[:2], captures[2] | {"body": "corrected"}, *captures[3:]]),
+        ([], captures),
+    ]
+    for number, (ramz_links, responses) in enumerate(steps):
+        data = write_tables(tmp_path / str(number), ramz_links=ramz_links, responses=responses)
+        found = fetching.fetch_and_archive(spark, data, out)
+        bodies = {it["url"]: it["body"] for it in responses}
+        expected = sorted((it["link_id"], it["run_id"], it["url"], it["bac_text"]) for it in ramz_links)
+        assert tuples_of(found, "link_id", "run_id", "url") == [it[:3] for it in expected]
+        archive = current_fetches(fetch_table(OutputFolder(spark, out)))
+        columns = "link_id", "run_id", "ramz_info.url", "ramz_info.bac_text", "html_content"
+        assert tuples_of(archive, *columns) == [(*it, bodies.get(it[2])) for it in expected]
+        assert sum(n for (n,) in tuples_of(stored("fetch_counts"), "n_links")) == len(expected)
+
+    # Ten links, then three edits and four removals, then one new page, two returns and three removals, then five.
+    assert stored("fetches").count() == 10 + 7 + 6 + 5
+    written = data_files_in(out / "fetches")
+    fetching.fetch_and_archive(spark, data, out)
+    assert data_files_in(out / "fetches") == written
+
+
 def test_resuming_appends_each_missing_page_once(spark, tmp_path, out, stored):
     data = write_tables(
         tmp_path,
