@@ -23,7 +23,7 @@ def current_records(records: DataFrame) -> DataFrame:
 
 
 def with_cutoff(records: DataFrame) -> DataFrame:
-    """The records that state a possible score for the last student admitted, as the exact decimal ``cutoff``."""
+    """The records that state a possible score for the last student admitted, with its exact digits as ``cutoff``."""
     return records.withColumn("cutoff", computed_once(exact_score(CUTOFF_FIELD))).where("cutoff IS NOT NULL")
 
 
@@ -92,7 +92,7 @@ def catalogue_actions(catalogue: DataFrame) -> DataFrame:
 def first_listed(parsed: DataFrame, years: range) -> DataFrame:
     """The record of each offering whose link has the lowest ``position``, with only the scores of ``years``."""
     history = F.map_filter("score_history", lambda year, _: is_score_year(year, years))
-    firsts = first_per_key(parsed.where("kind = 'record'"), OFFERING, ["position"])
+    firsts = first_per_key(parsed, OFFERING, ["position"])
     return firsts.withColumn("score_history", history).select("site", *RECORD_FIELDS)
 
 

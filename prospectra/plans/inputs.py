@@ -1,10 +1,14 @@
 """Views of the input tables that jobs of several kinds start from."""
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from prospectra.layout import STANDARD_RULES, SiteRules
 from prospectra.operators import discovery, harvest, link_lists, records
-from prospectra.session import checkpoint
+from prospectra.session import checkpoint, run_together
 from prospectra.sources import data_files
 from prospectra.sources.tables import read_table
 
@@ -46,13 +50,35 @@ def pattern_links(spark: SparkSession, data_dir: str, rules: SiteRules = STANDAR
     return discovery.pattern_links(hits, read_table(spark, data_dir, "bac_tracks"), rules.known_codes)
 
 
+def saved_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links of each site's newest snapshot."""
+    snapshots = data_files.link_snapshots(read_table(spark, data_dir, "data_files"), newest_only=True)
+    return data_files.snapshot_links(snapshots).where("position > 0")
+
+
 def offered_links(spark: SparkSession, data_dir: str, rules: SiteRules = STANDARD_RULES) -> DataFrame:
     """Each site's links from its form, from patterns and from its newest snapshot."""
-    snapshots = data_files.link_snapshots(read_table(spark, data_dir, "data_files"), newest_only=True)
-    saved = data_files.snapshot_links(snapshots).where("position > 0")
-    return link_lists.offered_links(form_links(spark, data_dir, rules), pattern_links(spark, data_dir, rules), saved)
+    form, pattern = form_links(spark, data_dir, rules), pattern_links(spark, data_dir, rules)
+    return link_lists.offered_links(form, pattern, saved_links(spark, data_dir))
 
 
 def chosen_links(spark: SparkSession, data_dir: str, rules: SiteRules = STANDARD_RULES) -> DataFrame:
     """Each site's links from its best source."""
     return link_lists.chosen_links(checkpoint(offered_links(spark, data_dir, rules)))
+
+
+def links_by_rules(spark: SparkSession, data_dir: str, rule_sets: Sequence[SiteRules]) -> DataFrame:
+    """The :func:`chosen_links` under each of the rule sets, whose index is ``rule_set``. Each page is read once."""
+    tracks, results, saved = run_together(
+        spark,
+        lambda: checkpoint(harvest.form_tracks(search_forms(spark, data_dir))),
+        lambda: checkpoint(search_results(spark, data_dir)),
+        lambda: checkpoint(saved_links(spark, data_dir)),
+    )
+
+    def chosen(number: int, rules: SiteRules) -> DataFrame:
+        form = harvest.form_links(tracks, results, rules.search_paths)
+        offered = link_lists.offered_links(form, pattern_links(spark, data_dir, rules), saved)
+        return link_lists.chosen_links(checkpoint(offered)).withColumn("rule_set", F.lit(number))
+
+    return reduce(DataFrame.union, run_together(spark, *(partial(chosen, *it) for it in enumerate(rule_sets))))

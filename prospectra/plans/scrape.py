@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospectra import layout
-from prospectra.operators import fetching, parsing, profiling
+from prospectra.functions.times import iso_text
+from prospectra.operators import captures, fetching, parsing, profiling
+from prospectra.operators.joins import skew_join
 from prospectra.operators.records import catalogue_changes, first_listed
 from prospectra.plans import inputs
 from prospectra.plans import links as link_jobs
@@ -71,18 +73,20 @@ def rebuild_with_site_rules(
 ) -> DataFrame:
     """Rebuild the catalogue from the stored captures under ``new`` rules, and list what differs from the ``old`` ones.
 
-    Writes ``rebuilt_catalogue``, the returned ``changes``, and ``change_counts`` per site and field.
+    Writes ``rebuilt_catalogue``, the returned ``changes``, and ``change_counts`` per site and field. Each page is
+    scanned once, and both rule sets are applied to what was extracted.
     """
     folder = OutputFolder(spark, out_dir)
-
-    def catalogue(rules: layout.SiteRules) -> DataFrame:
-        links = inputs.chosen_links(spark, data_dir, rules)
-        pages = fetching.fetch_links(links, read_table(spark, data_dir, "responses")).where("kind = 'archive'")
-        return first_listed(parsing.parse_archive(pages, F.col("scraped_at"), rules.labels), rules.years)
-
-    before, after = run_together(
-        spark, lambda: checkpoint(catalogue(old)), lambda: folder.save("rebuilt_catalogue", catalogue(new))
-    )
+    links = checkpoint(inputs.links_by_rules(spark, data_dir, [old, new]).dropna(subset=["ramz_code", "bac_text"]))
+    pages = captures.current_captures(read_table(spark, data_dir, "responses")).where("status = 200 AND body <> ''")
+    linked = pages.join(links.select("url").distinct(), "url", "left_semi")
+    dated = linked.select("url", "body", iso_text("fetched_at").alias("extraction_timestamp"))
+    fields = parsing.with_fields_by_labels(dated, "body", [old.labels, new.labels])
+    named = {"url": "ramz_url", "bac_text": "bac_type"}
+    parsed = checkpoint(skew_join(links, fields.hint("merge"), ["url", "rule_set"], "inner").withColumnsRenamed(named))
+
+    before = first_listed(parsed.where("rule_set = 0"), old.years)
+    after = folder.save("rebuilt_catalogue", first_listed(parsed.where("rule_set = 1"), new.years))
     changes = folder.save("changes", catalogue_changes(before, after))
     folder.save("change_counts", changes.groupBy("site", "field", "change").agg(F.count("*").alias("n_offerings")))
     return changes
