@@ -78,16 +78,6 @@ def with_lanes(requests: DataFrame, politeness: Politeness = Politeness()) -> Da
     return requests.withColumns({"host": host, "lane": F.pmod(F.xxhash64("url", "params"), F.lit(politeness.lanes))})
 
 
-def fetch_durations(requests: DataFrame, politeness: Politeness = Politeness()) -> DataFrame:
-    """Per host, its requests and the least time that fetching them politely takes: that of its longest lane."""
-    lanes = with_lanes(requests, politeness).groupBy("host", "lane").count()
-    return lanes.groupBy("host").agg(
-        F.sum("count").alias("n_requests"),
-        F.count("*").alias("n_lanes"),
-        (F.max("count") * float(politeness.delay_seconds)).alias("min_seconds"),
-    )
-
-
 def fetch_requests(
     requests: DataFrame, politeness: Politeness = Politeness(), transport: Transport = send_request
 ) -> DataFrame:

@@ -25,11 +25,6 @@ def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovering.unionByName(_detail_requests(spark, data_dir))
 
 
-def fetch_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per host how long a polite live fetch of the listed links takes at the least."""
-    return live_fetch.fetch_durations(live_fetch.page_requests(read_table(spark, data_dir, "ramz_links")))
-
-
 def fetch_live_pages(
     spark: SparkSession,
     data_dir: str,

@@ -75,13 +75,6 @@ def test_a_crawl_from_nothing_captures_just_what_the_scrape_needs(spark, tmp_pat
     ]
 
 
-def test_the_schedule_counts_each_url_once(spark, tmp_path):
-    links = [link(it, str(it % 300)) for it in range(600)] + [link(600, site="b.example.org"), link(601, url=None)]
-    large, small = tuples_of(crawl.fetch_schedule(spark, write_tables(tmp_path, ramz_links=links)))
-    assert large[:3] == (SITE, 300, 15) and 20 <= large[3] <= 40
-    assert small == ("b.example.org", 1, 1, 1.0)
-
-
 @pytest.mark.parametrize(
     ("method", "status", "sent", "answer"),
     [
