@@ -18,6 +18,9 @@ JOBS = {
         jobs.remove_repeated_passages,
         jobs.group_near_duplicates,
         jobs.filter_urls,
+        jobs.whiten_embeddings,
+        jobs.cluster_embeddings,
+        jobs.remove_common_lines,
     )
 }
 

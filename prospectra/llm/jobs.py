@@ -12,19 +12,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospectra.llm import (
+    clustering,
     embedding_dedup,
     exact_dedup,
     jaccard_join,
     language_id,
     licenses,
+    line_dedup,
     mixing,
     sharding,
     substring_dedup,
     tokenization,
     url_filter,
+    whitening,
 )
-from prospectra.llm.columns import single_spaced, whole_text
+from prospectra.llm.columns import constant, single_spaced, whole_text
 from prospectra.llm.piece_model import PieceModel, read_piece_model
+from prospectra.llm.scratch import stored
 from prospectra.llm.url_filter import Rule
 from prospectra.session import fresh_folder
 
@@ -144,3 +148,50 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each page's URL by :data:`URL_RULES`, and allow those that no rule fits."""
     judged = url_filter.judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each embedding's eight leading whitened components, one a row, with the share of variance in each.
+
+    ``identity_error`` says how far the covariance of the returned values is from the identity.
+    """
+    grid = stored(whitening.grid_vectors(read_corpus_table(spark, data_dir, "embeddings"), scale=1024, offset=100_000))
+    model = whitening.fit_whitening(grid, n_components=8)
+    whitened = stored(whitening.whiten(grid, model))
+    shares = constant([variance / model.total_variance for variance in model.variances], "array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        F.expr("pos + 1 AS component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(shares, "pos").alias("explained"),
+        F.lit(whitening.identity_error(whitened, len(model.variances))).alias("identity_error"),
+    )
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the 64-component embeddings into 40 clusters in five rounds, and give the SHA-256 of each one's centroid.
+
+    An inertia is a sum of squared distances, over a cluster or over all, and null where 64 bits cannot hold it.
+    """
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    members, centroids = clustering.cluster_vectors(vectors, width=64, n_clusters=40, n_rounds=5, scale=256, seed=2)
+    sums = dict(members.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(28)"))).collect())
+    inertias = constant([int(sums.get(cluster, 0)) for cluster in range(len(centroids))], "array<decimal(38)>")
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+    return members.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        F.get(inertias, "cluster").try_cast("long").alias("cluster_inertia"),
+        F.lit(str(sum(map(int, sums.values())))).try_cast("long").alias("inertia"),
+        F.get(constant(digests, "array<string>"), "cluster").alias("centroid_sha256"),
+        "n_candidates",
+    )
+
+
+def remove_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leave each line of 40 characters that five documents share only in the last, and give the SHA-256 of the rest."""
+    remaining = line_dedup.drop_common_lines(read_corpus_table(spark, data_dir), min_documents=5, min_length=40)
+    return remaining.select("doc_id", "n_lines", "n_dropped", F.sha2(whole_text(), 256).alias("kept_sha256"))

@@ -51,3 +51,12 @@ def components(nodes, links):
         for a, b in links:
             least[a] = least[b] = min(least[a], least[b])
     return least
+
+
+def embeddings(spark, rows, component="double"):
+    """Embeddings from tuples of id and vector."""
+    return spark.createDataFrame(list(rows), f"vec_id long, embedding array<{component}>")
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
