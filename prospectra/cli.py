@@ -2,10 +2,12 @@
 
 import argparse
 import inspect
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from prospectra.layout import SiteRules
 from prospectra.registry import JOBS
 from prospectra.session import build_session
 from prospectra.sources.outputs import OutputFolder
@@ -30,12 +32,13 @@ def _run_job(parser: argparse.ArgumentParser, arguments: argparse.Namespace) ->
     job = JOBS[arguments.job]
     accepted = inspect.signature(job).parameters
     given = {"out_dir": arguments.out, "run_id": arguments.run_id, "sites": arguments.sites}
-    for option in ("run_id", "sites"):
+    given |= {"years": arguments.years, "rules": arguments.years and SiteRules(years=arguments.years)}
+    for option in ("run_id", "sites", "rules" if "rules" in accepted else "years"):
         if given[option] and option not in accepted:
             parser.error(f"{arguments.job} takes no --{option.replace('_', '-')}")
 
     spark = _session(arguments)
-    result = job(spark, arguments.data, **{name: value for name, value in given.items() if name in accepted})
+    result = job(spark, arguments.data, **{name: value for name, value in given.items() if value and name in accepted})
     if arguments.out:
         result = OutputFolder(spark, arguments.out).child("results").save(arguments.job, result)
     result.show(arguments.show, truncate=40)
@@ -52,6 +55,13 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _years(text: str) -> range:
+    match = re.fullmatch("([0-9]{4})-([0-9]{4})", text)
+    if not match or match[1] > match[2]:
+        raise argparse.ArgumentTypeError(f"expected FIRST-LAST, such as 2011-2025, got {text!r}")
+    return range(int(match[1]), int(match[2]) + 1)
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data", required=True, help="folder of the input tables")
@@ -67,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out", help="folder for the job's outputs, and for its result under results/JOB")
     run.add_argument("--run-id", help="yyyyMMdd_HHmmss; naming a stopped run resumes it")
     run.add_argument("--sites", nargs="+", default=(), metavar="HOST", help="sites for crawl_sites to add")
+    run.add_argument("--years", type=_years, metavar="FIRST-LAST", help="the years whose scores are valid")
     run.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print")
 
     load = commands.add_parser("import", parents=[shared], help="write input tables from scraper folders")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prospectra.functions.scores import MAX_SCORE, MIN_SCORE
-from prospectra.layout import FIRST_YEAR, LAST_YEAR
+from prospectra.layout import STANDARD_RULES
 from prospectra.models.regression import clamp, fit_linear
 from prospectra.operators.scores import PER_RECORD, valid_scores
 from prospectra.session import checkpoint, run_together
@@ -14,14 +14,14 @@ MIN_HISTORY = 3
 _INPUTS = ("to_recent_mean", "to_mean", "to_trend")
 
 
-def score_forecasts(offerings: DataFrame, largest_move: float = 30) -> DataFrame:
-    """A back-test on the last covered year and a forecast of the next, for offerings with enough earlier scores.
+def score_forecasts(offerings: DataFrame, years: range = STANDARD_RULES.years, largest_move: float = 30) -> DataFrame:
+    """A back-test on the last of ``years`` and a forecast of the next, for offerings with enough earlier scores.
 
     A linear model learns how far a score moves from its last value towards its recent mean, its long-run mean and
     its trend. Each model is fitted on all years before the one it predicts. Moves beyond ``largest_move`` points are
     mostly errors in the data, and count as that many so that they cannot steer the fit.
     """
-    examples = checkpoint(_examples(offerings, largest_move))
+    examples, final = checkpoint(_examples(offerings, years, largest_move)), years[-1]
 
     def forecast(year: int) -> Column:
         training = examples.where(f"year < {year} AND move IS NOT NULL")
@@ -31,23 +31,23 @@ def score_forecasts(offerings: DataFrame, largest_move: float = 30) -> DataFrame
     def in_year(year: int, value: Column) -> Column:
         return F.max(F.when(F.col("year") == year, value))
 
-    forecasts = run_together(offerings.sparkSession, lambda: forecast(LAST_YEAR), lambda: forecast(LAST_YEAR + 1))
+    forecasts = run_together(offerings.sparkSession, lambda: forecast(final), lambda: forecast(final + 1))
     return (
-        examples.where(f"year >= {LAST_YEAR}")
+        examples.where(f"year >= {final}")
         .groupBy("record_id")
         .agg(
-            in_year(LAST_YEAR, F.col("last_score")).alias("last_score"),
-            in_year(LAST_YEAR, F.col("actual")).alias(f"actual_{LAST_YEAR}"),
+            in_year(final, F.col("last_score")).alias("last_score"),
+            in_year(final, F.col("actual")).alias(f"actual_{final}"),
             *forecasts,
         )
         .where("last_score IS NOT NULL")
     )
 
 
-def _examples(offerings: DataFrame, largest_move: float) -> DataFrame:
+def _examples(offerings: DataFrame, years: range, largest_move: float) -> DataFrame:
     """One row per offering and year to predict, with inputs that use only the scores before that year."""
-    scores = valid_scores(offerings, *PER_RECORD).selectExpr(
-        "*", f"explode(sequence(greatest(score_year, {FIRST_YEAR + MIN_HISTORY}), {LAST_YEAR + 1})) AS year"
+    scores = valid_scores(offerings, *PER_RECORD, years=years).selectExpr(
+        "*", f"explode(sequence(greatest(score_year, {min(years[0] + MIN_HISTORY, years.stop)}), {years.stop})) AS year"
     )
     aged = scores.selectExpr(
         "*", "IF(score_year < year, score, NULL) AS earlier", "IF(score_year < year, year - score_year, NULL) AS age"

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from prospectra.functions.expressions import computed_once
 from prospectra.functions.scores import in_score_range, number
-from prospectra.layout import LAST_YEAR
+from prospectra.layout import STANDARD_RULES
 from prospectra.session import checkpoint
 
-PROFILE_YEARS = range(LAST_YEAR - 4, LAST_YEAR + 1)
+PROFILE_YEARS = 5
 
 _SEED = 1
 
@@ -18,14 +18,13 @@ _SEED = 1
 _TOLERANCE = 0.5
 
 
-def score_segments(offerings: DataFrame, k: int = 5) -> DataFrame:
-    """The tier of each offering with a valid score in every profile year, and its distance from the tier's mean.
+def score_segments(offerings: DataFrame, k: int = 5, final_year: int = STANDARD_RULES.years[-1]) -> DataFrame:
+    """The tier of each offering with a valid score in the five years to ``final_year``, and its distance from it.
 
     Tiers are k-means clusters, numbered from the least selective. There are ``k`` unless fewer profiles differ.
     """
-    scores = F.transform(
-        F.lit([str(year) for year in PROFILE_YEARS]), lambda year: number(F.try_element_at("score_history", year))
-    )
+    years = F.lit([str(year + 1) for year in range(final_year - PROFILE_YEARS, final_year)])
+    scores = F.transform(years, lambda year: number(F.try_element_at("score_history", year)))
     profiles = offerings.select("record_id", computed_once(scores).alias("profile"))
     profiles = checkpoint(profiles.where(F.forall("profile", in_score_range)))
 
@@ -48,7 +47,7 @@ def _fit_centres(profiles: DataFrame, k: int) -> list[list[float]]:
     """Spark's k-means fails unless it starts from ``k`` different points, so it draws them from distinct profiles."""
     weighted = checkpoint(profiles.groupBy("profile").count())
     if len(few := weighted.take(k + 1)) <= k:
-        return [row.profile for row in few] or [[0.0] * len(PROFILE_YEARS)]
+        return [row.profile for row in few] or [[0.0] * PROFILE_YEARS]
     k_means = KMeans(k=k, initMode="random", seed=_SEED, tol=_TOLERANCE, weightCol="count")
     model = k_means.fit(weighted.withColumn("features", array_to_vector("profile")))
     return [centre.tolist() for centre in model.clusterCenters()]
@@ -64,7 +63,7 @@ def _assigned(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
 
 def _clusters(profiles: DataFrame, centres: list[list[float]]) -> list[Row]:
     """One row per centre that has members: their ``mean`` profile and the ``farthest`` of them."""
-    mean = F.array(*(F.avg(F.col("profile")[at]) for at in range(len(PROFILE_YEARS))))
+    mean = F.array(*(F.avg(F.col("profile")[at]) for at in range(PROFILE_YEARS)))
     members = _assigned(profiles, centres).groupBy("centre")
     return sorted(members.agg(mean.alias("mean"), F.max(F.struct("distance", "profile")).alias("farthest")).collect())
 

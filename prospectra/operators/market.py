@@ -1,4 +1,4 @@
-"""The job market as adverts show it: pay trends, demand by region, and quarterly surges and slumps.
+"""The job market as adverts show it: pay trends and ranges, demand by region, and quarterly surges and slumps.
 
 A *tag* is the name of a sector or skill, stripped and in lower case. Tags tie adverts to enrichment documents.
 """
@@ -11,11 +11,19 @@ from pyspark.sql import functions as F
 
 from prospectra.functions.expressions import ColumnOrName, first_label
 from prospectra.functions.scores import seats
-from prospectra.functions.text import or_unknown, strip
+from prospectra.functions.text import if_stated, or_unknown, strip
 from prospectra.functions.times import utc_day
-from prospectra.operators.enrichment import REPORT_DATE, SALARIES, SECTORS, current_documents, positive_salary
+from prospectra.operators.enrichment import (
+    CITY,
+    ENTRY_POSITIONS,
+    REPORT_DATE,
+    SALARIES,
+    SECTORS,
+    current_documents,
+    positive_salary,
+)
 from prospectra.operators.joins import skew_join, with_group_totals
-from prospectra.operators.ranking import drop_copies
+from prospectra.operators.ranking import drop_copies, number_rows
 from prospectra.schemas import PROGRAMME
 from prospectra.session import checkpoint
 
@@ -79,6 +87,60 @@ def salary_projections(
     )
 
 
+def advertised_pay(postings: DataFrame) -> DataFrame:
+    """Per job ``title``, ``year`` and ``city``, the paid postings and their exact 10th and 90th percentile as ``pay``.
+
+    The empty city stands for the whole market. Equal salaries are counted before the shuffle, and the counts are summed
+    in range partitions, so one title may have any share of the postings.
+    """
+    keys = ["title", "year", "city"]
+    paid = postings.withColumn("title", tag("job_title")).where("salary > 0 AND title IS NOT NULL")
+    cities = F.explode(F.array_compact(F.array(F.lit(""), if_stated("governorate"))))
+    counts = dated_postings(paid).withColumn("city", cities).groupBy(*keys, "salary").count()
+    placed = number_rows(counts, keys, ["salary"], through=F.col("count"))
+    reaching = ", ".join(f"min(IF(100 * through >= {it} * through_total, salary, NULL)) AS p{it}" for it in (10, 90))
+    return placed.groupBy(*keys).agg(F.expr(f"struct(sum(count) AS n, {reaching}) AS pay"))
+
+
+def salary_verdicts(enrichments: DataFrame, postings: DataFrame, enough: int = 10) -> DataFrame:
+    """Each entry-level position of a current document, with a ``verdict`` on the salary that it claims.
+
+    The evidence is the job's postings of their latest year that is not after the document's: those of its city if they
+    are ``enough``, and else all. A claim outside their 10th to 90th percentile is ``low`` or ``high``.
+    """
+    pay = checkpoint(advertised_pay(postings))
+    # A title has at most one entry for each possible year.
+    markets = pay.where("city = ''").groupBy("title").agg(F.collect_list(F.struct("year", "pay")).alias("years"))
+    cities = pay.where(f"city <> '' AND pay.n >= {enough}").withColumnRenamed("pay", "in_city")
+
+    current = current_documents(enrichments, f"{ENTRY_POSITIONS}.*", f"{SALARIES}.data_year", f"{CITY}.name")
+    place = F.col(f"{SALARIES}.data_year"), if_stated(f"{CITY}.name").alias("city")
+    claims = current.select("enrichment_id", *place, F.posexplode(ENTRY_POSITIONS).alias("index", "job"))
+    market = F.expr("array_max(filter(years, it -> it.year <= coalesce(data_year, it.year))) AS market")
+    dated = skew_join(claims.withColumn("title", tag("job.job_title")), markets, ["title"]).select("*", market)
+    verdicts = [
+        ("no_claim", "zeroifnull(claimed_salary) <= 0"),
+        ("no_evidence", "p10 IS NULL"),
+        ("low", "claimed_salary < p10"),
+        ("high", "claimed_salary > p90"),
+    ]
+    return (
+        skew_join(dated.select("*", "market.year").drop("years"), cities, ["title", "year", "city"])
+        .withColumn("used", F.coalesce("in_city", "market.pay"))
+        .selectExpr(
+            "enrichment_id",
+            "index + 1 AS position",
+            "job.job_title",
+            "job.average_salary AS claimed_salary",
+            "year AS market_year",
+            "nvl2(in_city, 'city', 'market') AS basis",
+            "zeroifnull(used.n) AS n_postings",
+            *(f"IF(used.n >= {enough}, used.{it}, NULL) AS {it}" for it in ("p10", "p90")),
+        )
+        .withColumn("verdict", first_label(((label, F.expr(test)) for label, test in verdicts), "plausible"))
+    )
+
+
 def supply_and_demand(offerings: DataFrame, enrichments: DataFrame, postings: DataFrame, year: int = 2024) -> DataFrame:
     """Per region and sector, the graduates that seats lead to, the postings of ``year``, and which share is greater."""
     key = or_unknown("governorate").alias("governorate"), tag("sector").alias("sector")

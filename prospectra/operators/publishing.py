@@ -55,7 +55,12 @@ def incomplete_offerings(offerings: DataFrame) -> DataFrame:
 
 def dropped_scores(offerings: DataFrame, years: range = STANDARD_RULES.years) -> DataFrame:
     """The history entries that published offerings lose, with the ``reason``."""
-    checked = checked_scores(offerings.where(F.isnull(_missing_field())), "record_id", *OFFERING, years=years)
+    return invalid_scores(offerings.where(F.isnull(_missing_field())), years)
+
+
+def invalid_scores(records: DataFrame, years: range) -> DataFrame:
+    """The history entries that give no possible score for one of ``years``, with the ``reason``."""
+    checked = checked_scores(records, "record_id", *OFFERING, years=years)
     reason = first_label((flag, F.col(flag)) for flag in ("not_numeric", "score_out_of_range", "year_out_of_range"))
     return checked.where("NOT is_valid").select(
         "record_id", *OFFERING, "year_text", "score_text", reason.alias("reason")

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prospectra.models import careers
-from prospectra.operators import advice, enrichment, guide, market, publishing
+from prospectra.functions.scores import history_text
+from prospectra.layout import REVISED_RULES, STANDARD_RULES, SiteRules
+from prospectra.models import admission, careers
+from prospectra.models.regression import error_report
+from prospectra.operators import advice, enrichment, guide, market, publishing, scores
 from prospectra.operators.joins import skew_join
 from prospectra.plans.inputs import all_documents, all_records, current_offerings
 from prospectra.schemas import ENRICHMENT_DOCUMENT, PROGRAMME, PUBLISHED_FIELDS
@@ -33,16 +36,55 @@ def graduate_supply_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.supply_and_demand(current_offerings(spark, data_dir), all_documents(spark, data_dir), postings)
 
 
-def publish_student_guide(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def benchmark_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each entry-level salary that a document claims against the pay advertised for that job, city and year."""
+    return market.salary_verdicts(all_documents(spark, data_dir), read_table(spark, data_dir, "job_postings"))
+
+
+def publish_student_guide(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rules: SiteRules = STANDARD_RULES
+) -> DataFrame:
     """Write every published offering with its enrichment, pros and cons, alternatives and outlook, and sum each up.
 
     The nested records replace those in ``student_guide.json``. ``quality_results`` has each site against the
     completeness and verification targets; the records of a site that fails stay, and name the gates.
     ``incomplete_records`` and ``malformed_documents`` hold what was left out, with the reason.
     """
-    folder = OutputFolder(spark, out_dir)
-    records, documents = all_records(spark, data_dir), all_documents(spark, data_dir)
     offerings = checkpoint(current_offerings(spark, data_dir))
+    return guide.guide_summary(_write_guide(offerings, data_dir, OutputFolder(spark, out_dir), rules.years))
+
+
+def annual_score_update(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, years: range = REVISED_RULES.years
+) -> DataFrame:
+    """Merge all runs' scores for ``years``, forecast the year after, and publish the student guide anew with both.
+
+    ``predicted_final`` is a back-test: it predicts the last of the years without any of that year's scores.
+    ``predicted_next`` uses them all. An offering with fewer than three scores before the last year has neither.
+    Besides the outputs of :func:`publish_student_guide`, this writes ``invalid_scores`` with their reason, and
+    ``backtest_error``, which sets the model's error beside that of repeating the previous score.
+    """
+    folder, records, final = OutputFolder(spark, out_dir), all_records(spark, data_dir), years[-1]
+    merged = checkpoint(scores.with_merged_histories(current_offerings(spark, data_dir), records, years))
+    names = {f"predicted_{final}": "predicted_final", f"predicted_{final + 1}": "predicted_next"}
+    forecasts = checkpoint(admission.score_forecasts(merged, years).withColumnsRenamed(names))
+    offerings = merged.join(forecasts.select("record_id", *names.values()), "record_id", "left")
+    added = ("n_recovered", *names.values())
+    written, _ = run_together(
+        spark,
+        lambda: _write_guide(checkpoint(offerings), data_dir, folder, years, *added),
+        lambda: folder.save("invalid_scores", publishing.invalid_scores(records, years)),
+    )
+    published = forecasts.join(written, "record_id", "left_semi")
+    folder.save("backtest_error", error_report(published, f"actual_{final}", "predicted_final", "last_score"))
+    history = history_text("historical_scores").alias("historical_scores")
+    return written.select("record_id", "enrichment_id", history, *added)
+
+
+def _write_guide(offerings: DataFrame, data_dir: str, folder: OutputFolder, years: range, *added: str) -> DataFrame:
+    """Write the guide, with the ``added`` columns of the offerings, and its side tables. Returns what reads back."""
+    spark = offerings.sparkSession
+    records, documents = all_records(spark, data_dir), all_documents(spark, data_dir)
 
     def judge_quality() -> DataFrame:
         completeness = enrichment.completeness_verdicts(enrichment.group_completeness(offerings, documents))
@@ -70,8 +112,8 @@ def publish_student_guide(spark: SparkSession, data_dir: str, out_dir: str | Non
         lambda: guide.similar_programs(guide.compared_alternatives(offerings, documents)),
     )
     links, register = read_table(spark, data_dir, "ramz_links"), read_table(spark, data_dir, "institutions")
-    published = publishing.published_offerings(offerings, links, register, "record_id")
+    published = publishing.published_offerings(offerings, links, register, "record_id", *added, years=years)
     advised = skew_join(skew_join(published, gates, ["site"]), factors, PROGRAMME)
     nested = advised.join(described, "record_id").join(alternatives, "record_id", "left")
-    ordered = nested.select("record_id", "site", *PUBLISHED_FIELDS, *_DOCUMENT, *_ADVICE)
-    return guide.guide_summary(exports.export_json(ordered, folder, "student_guide"))
+    ordered = nested.select("record_id", "site", *PUBLISHED_FIELDS, *added, *_DOCUMENT, *_ADVICE)
+    return exports.export_json(ordered, folder, "student_guide")

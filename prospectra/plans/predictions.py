@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from prospectra.layout import STANDARD_RULES, SiteRules
 from prospectra.models import admission, careers, segments, training_field
 from prospectra.models.regression import error_report
 from prospectra.operators import advice
@@ -11,10 +12,15 @@ from prospectra.sources.outputs import OutputFolder
 from prospectra.sources.tables import read_table
 
 
-def forecast_admission_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Forecast each offering's 2025 admission score. ``backtest_error`` compares 2024 with repeating the last score."""
-    forecasts = admission.score_forecasts(current_offerings(spark, data_dir))
-    report = error_report(forecasts, "actual_2024", "predicted_2024", "last_score")
+def forecast_admission_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rules: SiteRules = STANDARD_RULES
+) -> DataFrame:
+    """Forecast each offering's admission score for the year after the rules' last, by default 2025.
+
+    ``backtest_error`` compares the model's error in that last year with that of repeating the score before it.
+    """
+    forecasts, final = admission.score_forecasts(current_offerings(spark, data_dir), rules.years), rules.years[-1]
+    report = error_report(forecasts, f"actual_{final}", f"predicted_{final}", "last_score")
     OutputFolder(spark, out_dir).save("backtest_error", report)
     return forecasts
 
@@ -42,9 +48,9 @@ def fill_training_field(spark: SparkSession, data_dir: str, out_dir: str | None
     return predictions.drop("baseline")
 
 
-def cluster_score_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the offerings into five market tiers by their last five years of admission scores."""
-    return segments.score_segments(current_offerings(spark, data_dir))
+def cluster_score_profiles(spark: SparkSession, data_dir: str, *, rules: SiteRules = STANDARD_RULES) -> DataFrame:
+    """Sort the offerings into five market tiers by their admission scores in the rules' last five years."""
+    return segments.score_segments(current_offerings(spark, data_dir), final_year=rules.years[-1])
 
 
 def predict_industry_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -339,6 +339,7 @@ class _Maker(random.Random):
         posted_at = datetime(*self.choice(edges), 1, tzinfo=UTC) - timedelta(microseconds=self.choice([0, 0, 1]))
         return dict(
             posting_id=posting_id,
+            job_title=["X", " x\xa0", "X", "Y", " ", None][posting_id % 6],
             sector=self.mostly(["P", " p\xa0", "Q", "Only advertised"], MISSING),
             skills=self.mostly([self.some(["Excel", " excel\xa0", "ÉCRIT", "", None, "SQL"], 4)], [None]),
             governorate=self.mostly(["North", "South", " North"], MISSING),

@@ -1,10 +1,13 @@
 """Jobs under other site rules than the standard ones. The site and its pages are made up."""
 
+import json
 from dataclasses import replace
 
 import pytest
 
+from prospectra import cli
 from prospectra.layout import STANDARD_RULES, SiteRules
+from prospectra.operators import harvest, parsing
 from prospectra.plans import scrape
 from prospectra.registry import JOBS
 from prospectra.schemas import PUBLISHED_FIELDS
@@ -54,7 +57,33 @@ def test_incomplete_rules_are_refused(change):
         replace(STANDARD_RULES, **change)
 
 
-def test_a_rebuild_shows_what_other_endpoints_codes_labels_and_years_change(spark, tmp_path):
+def test_a_score_of_the_rules_last_year_reaches_the_models_and_the_guide(spark, tmp_path):
+    history = {str(year): str(year - 1900) for year in range(2020, 2026)}
+    named = dict(university="U", institution="I", specialization="S")
+    data = write_tables(tmp_path / "data", detail_records=[record(1, score_history=history, **named)])
+    rules = SiteRules(years=range(2011, 2026))
+    forecast = JOBS["forecast_admission_scores"](spark, data, rules=rules)
+    assert tuples_of(forecast, "last_score", "actual_2025", "predicted_2026") == [(124, 125, pytest.approx(126))]
+    assert tuples_of(JOBS["cluster_score_profiles"](spark, data, rules=rules), "mean_score") == [(123,)]
+
+    cli.main(["run", "publish_student_guide", "--data", data, "--out", str(tmp_path / "out"), "--years", "2024-2025"])
+    [line] = "".join(path.read_text() for path in tmp_path.glob("out/student_guide.json/*/part-*")).splitlines()
+    assert json.loads(line)["historical_scores"] == {"2024": "124", "2025": "125"}
+
+
+def test_each_label_set_keeps_its_own_priorities_on_one_scan(spark):
+    labels = STANDARD_RULES.labels
+    page = f'<table class="table"><tr><td>{labels["university"]} {labels["measure"]}</td><td>both</td></tr></table>'
+    pages = spark.createDataFrame([(page,)], "html string")
+    fields = parsing.with_fields_by_labels(pages, "html", [labels, dict(reversed(labels.items()))])
+    assert tuples_of(fields, "rule_set", "university", "measure") == [(0, "both", ""), (1, "", "both")]
+
+
+def test_a_rebuild_shows_what_other_endpoints_codes_labels_and_years_change(spark, tmp_path, monkeypatch):
+    scans, select_elements = [], parsing.select_elements
+    for module in (harvest, parsing):
+        monkeypatch.setattr(module, "select_elements", lambda *it, **by: scans.append(it) or select_elements(*it, **by))
+
     def search(path, *ids):
         anchors = "".join(f'<a href="/ar/dynamique/filiere.php?id={it}"></a>' for it in ids)
         return dict(url=f"https://{SITE}{path}", body=anchors, params="nbac=1&univ=&inst=&spec=")
@@ -80,3 +109,4 @@ def test_a_rebuild_shows_what_other_endpoints_codes_labels_and_years_change(spar
     ]
     assert tuples_of(out.table("rebuilt_catalogue").read(), "ramz_code") == [("10999",), ("20002",)]
     assert tuples_of(out.table("change_counts").read(), "n_offerings") == [(1,)] * 4
+    assert len(scans) == len(["home pages", "search results", "detail pages"])
