@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ DEFAULT_SETTINGS = {
 
 _settings_lock = threading.Lock()
 _earlier_values = defaultdict(list)
+_scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -71,10 +73,37 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/output-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A :func:`fresh_folder` for an intermediate result, which an enclosing :func:`scratch_scope` removes."""
+    return _as_scratch(fresh_folder(spark))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, for reuse and to cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    if _scratch_folders.get() is not None:
+        _as_scratch(kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return kept
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints and scratch folders that this thread makes in the block. Write any result inside it."""
+    made = []
+    token = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(token)
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _as_scratch(folder: str) -> str:
+    if (made := _scratch_folders.get()) is not None:
+        made.append(folder)
+    return folder
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -8,7 +8,14 @@ import pytest
 
 from prospectra import cli
 from prospectra.registry import JOBS
-from prospectra.session import SHARED_FOLDER_SETTING, checkpoint, fresh_folder, shared_folder
+from prospectra.session import (
+    SHARED_FOLDER_SETTING,
+    checkpoint,
+    fresh_folder,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
 from prospectra.sources.tables import read_table
 from tests.support.compare import tuples_of
 from tests.support.tables import RUNS, SITE, detail_page, link_fields
@@ -22,6 +29,17 @@ def test_checkpoints_and_outputs_go_to_the_shared_folder(spark):
     assert Path(fresh_folder(spark)).parent == folder
 
 
+def test_a_scope_removes_its_own_intermediate_results_and_nothing_else(spark):
+    earlier, result = checkpoint(spark.range(3)), fresh_folder(spark)
+    before = set(Path(shared_folder(spark)).glob("*/*"))
+    with scratch_scope(spark):
+        step = scratch_folder(spark)
+        checkpoint(earlier.where("id > 0")).write.parquet(step)
+        spark.read.parquet(step).write.parquet(result)
+    assert {path.parent for path in set(Path(shared_folder(spark)).glob("*/*")) - before} == {Path(result)}
+    assert (earlier.count(), spark.read.parquet(result).count()) == (3, 2)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
