@@ -1,14 +1,16 @@
 """A training mix of sources at target weights, apportioned by the Sainte-Laguë method.
 
-Each source's documents are laid end to end in a seeded order and cut into *blocks* of equally many words. The mix is a
-row of *seats*, one block each. Seat after seat goes to the source with the highest quotient, its target over one more
-than twice the seats it has. The method never takes a seat back, so every beginning of the row is itself a proportional
-mix, and cutting the row into shards gives each shard an integer quota per source. Only then does a seeded permutation
-say which block fills which seat. All blocks of a source are used before any is used again.
+Each source's documents are laid end to end in a seeded order, once for each epoch that is allowed, and cut into
+*blocks* of equally many words. The mix is a row of as many *seats* as blocks fit its budget. Seat after seat goes to
+the source with the highest quotient, its target over one more than twice the seats it has, among those with a block
+left. The method never takes a seat back, so every beginning of the row is itself a proportional mix, and cutting the
+row into shards gives each shard an integer quota per source. Only then does the seed say which block fills which seat.
+All blocks of an epoch are used before any of the next.
 
 Quotients are ranked, and words are laid out, by range partitions, so no task holds a source or the row of seats.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -23,11 +25,8 @@ from prospectra.operators.joins import skew_join
 from prospectra.operators.ranking import number_rows
 from prospectra.session import spread
 
-# A prime above any number of blocks: stepping by it visits each block once.
-_STRIDE = 2**61 - 1
-
-# A source's seats are listed in pieces of this many, which different tasks can take.
-_SEATS_PER_PIECE = 1 << 16
+# A source's bids are listed in pieces of this many, which different tasks can take.
+_BIDS_PER_PIECE = 1 << 16
 
 
 class Mix(NamedTuple):
@@ -50,14 +49,15 @@ def plan_mix(
     weights: DataFrame,
     budget: float = 1.0,
     max_epochs: float = 1.0,
-    block_words: int = 1024,
-    shard_blocks: int = 16384,
+    block_words: int = 256,
+    shard_blocks: int = 65536,
     seed: int = 0,
 ) -> Mix:
     """Share ``budget`` times the corpus's words among the sources by their ``weight``, and choose the words.
 
     A target stops at ``max_epochs`` times its source's size, and the excess is shared out again among the others. A
-    source takes its target to the nearest word: its last seat, and the last block of each epoch, may be short.
+    source takes one block for each seat that it wins, which is within about a block of its target. Only the block with
+    which a source reaches its limit may be short.
 
     - ``documents`` has for each row ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``, and the
       ``first_shard`` that has words of it.
@@ -76,7 +76,9 @@ def plan_mix(
     sized = stored(docs.select(document, _source_key(), size).withColumn("draw", F.xxhash64(F.lit(seed), "document")))
     sources = _with_targets(sized, weights, budget, max_epochs)
 
-    seats = _apportion(sources, block_words, shard_blocks)
+    n_words, n_weighted = sources.selectExpr("sum(source_size)", "sum(IF(weight > 0, source_size, 0))").first()
+    n_seats = math.floor(min(budget * (n_words or 0), max_epochs * (n_weighted or 0)) / block_words + 0.5)
+    seats = _apportion(_bids(sources, max_epochs, block_words), n_seats, shard_blocks)
     quotas = seats.groupBy("shard", "source").agg(F.count("*").alias("n_blocks"), F.sum("length").alias("n_words"))
     laid = number_rows(sized, ["source_key"], ["draw", "document"], end=F.col("size"))
     blocks = _select_blocks(seats, block_words, seed)
@@ -147,42 +149,63 @@ def _with_targets(sized: DataFrame, weights: DataFrame, budget: float, max_epoch
         rate = raised
 
 
-def _apportion(sources: DataFrame, block_words: int, shard_blocks: int) -> DataFrame:
-    """Each source's seats, with the ``shard`` and ``slot`` that their quotients earn, and their ``length`` in words.
+def _divisor(n_seats: Column) -> Column:
+    return 2 * n_seats + 1
+
 
-    A source's seats are its ``turn`` 0, 1, ... of ``epoch`` 0, then of epoch 1, and so on.
+def _bids(sources: DataFrame, max_epochs: float, block_words: int) -> DataFrame:
+    """The quotient that each source bids for its ``seat`` 0, 1, ..., up to its ``limit`` of words.
+
+    A source can beat its target by at most half a seat for each other source, so any further bid would lose.
     """
-    wanting = sources.withColumn("words", F.round("target").cast("long")).where("words > 0")
-    per_epoch = f"((source_size + {block_words - 1}) DIV {block_words})"
-    n_seats = f"words DIV source_size * {per_epoch} + (words % source_size + {block_words - 1}) DIV {block_words}"
-    pieces = wanting.selectExpr("*", f"explode(sequence(0L, {n_seats} - 1, {_SEATS_PER_PIECE})) AS piece")
-    seats = (
-        spread(pieces, "source_key", "piece")
-        .selectExpr("*", f"explode(sequence(piece, least(piece + {_SEATS_PER_PIECE}, {n_seats}) - 1)) AS seat")
-        .selectExpr("*", f"seat DIV {per_epoch} AS epoch", f"seat % {per_epoch} AS turn")
+    n_blocks = f"(limit + {block_words - 1}) DIV {block_words}"
+    n_bids = f"least({n_blocks}, ceil(target / {block_words}) + {sources.count() // 2 + 1}) AS n_bids"
+    limited = sources.withColumn("limit", F.floor(F.col("source_size") * max_epochs)).where("target > 0 AND limit > 0")
+    bidders = limited.selectExpr("*", n_bids)
+    pieces = bidders.selectExpr("*", f"explode(sequence(0L, n_bids - 1, {_BIDS_PER_PIECE})) AS piece")
+    seats = spread(pieces, "source_key", "piece").selectExpr(
+        "*", f"explode(sequence(piece, least(piece + {_BIDS_PER_PIECE}, n_bids) - 1)) AS seat"
     )
-    length = f"least({block_words}, least(source_size, words - epoch * source_size) - turn * {block_words}) AS length"
-    highest_first = "-(target / (2 * seat + 1)) AS negated_quotient"
-    # Until they are stored, Spark takes the seats to be as few as the sources, and would broadcast them at any size.
-    bids = stored(seats.selectExpr(highest_first, "source_key", "source", "source_size", "epoch", "turn", length))
-    ranked = number_rows(bids, [], ["negated_quotient", "source_key", "epoch", "turn"])
-    return ranked.selectExpr("*", f"(position - 1) DIV {shard_blocks} shard", f"(position - 1) % {shard_blocks} slot")
+    highest_first = (-F.col("target") / _divisor(F.col("seat"))).alias("negated_quotient")
+    length = F.expr(f"least({block_words}, limit - seat * {block_words}) AS length")
+    # Until they are stored, Spark takes the bids to be as few as the sources, and would broadcast them at any size.
+    return stored(seats.select(highest_first, "source_key", "seat", "source", "source_size", "limit", length))
+
+
+def _apportion(bids: DataFrame, n_seats: int, shard_blocks: int) -> DataFrame:
+    """The highest bids, with the ``shard`` and ``slot`` that their quotients earn."""
+    won = number_rows(bids, [], ["negated_quotient", "source_key", "seat"]).where(F.col("position") <= n_seats)
+    return won.selectExpr("*", f"(position - 1) DIV {shard_blocks} shard", f"(position - 1) % {shard_blocks} slot")
 
 
 def _select_blocks(seats: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """Fill each seat with a ``block``. Whole blocks are permuted anew in each epoch, and a short one comes last."""
-    n_whole = F.expr(f"source_size DIV {block_words}")
-    stepped = F.col("turn").cast("decimal(18)") * _STRIDE + F.xxhash64(F.lit(seed), "source_key", "epoch")
-    block = F.when(F.col("turn") < n_whole, F.pmod(stepped, n_whole).cast("long")).otherwise(F.col("turn"))
-    return seats.select("source_key", block.alias("block"), "epoch", "length", "shard", "slot")
+    """Fill each seat with a block, given as the words from ``low`` to ``high`` of the source in each ``epoch``.
+
+    An epoch's blocks are used in turn from a seeded one, which keeps documents whole. One that runs on into the next
+    epoch, or is short, comes last.
+    """
+    epoch = f"(seat * {block_words} DIV source_size)"
+    first = F.expr(f"({epoch} * source_size + {block_words - 1}) DIV {block_words}")
+    stop = F.expr(f"least(({epoch} + 1) * source_size, limit) DIV {block_words}")
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source_key", first), 2)
+    turned = first + (F.col("seat") + draw) % (stop - first)
+    start = F.when(F.col("seat") < stop, turned).otherwise(F.col("seat")) * block_words
+    epochs = "explode(sequence(start DIV source_size, (start + length - 1) DIV source_size)) AS epoch"
+    low = "greatest(start - epoch * source_size, 0) AS low"
+    high = "least(start + length - epoch * source_size, source_size) AS high"
+    in_epochs = seats.withColumn("start", start).selectExpr("*", epochs)
+    return in_epochs.selectExpr("source_key", "epoch", low, high, "shard", "slot")
 
 
 def _spans(laid: DataFrame, blocks: DataFrame, block_words: int) -> DataFrame:
-    """Intersect the documents with the chosen blocks. Each document has a row, if only with no words."""
-    touched = f"IF(size > 0, sequence((end - size) DIV {block_words}, (end - 1) DIV {block_words}), array(-position))"
-    pieces = laid.selectExpr("*", f"explode({touched}) AS block")
-    met = pieces.join(blocks.hint("merge"), ["source_key", "block"], "left")
-    start = f"greatest(block * {block_words}, end - size)"
-    stop = f"least(block * {block_words} + zeroifnull(length), end)"
-    described = "source_key", "position", "document", "size", "epoch", "shard", "slot"
-    return met.selectExpr(*described, f"{start} - (end - size) AS first_word", f"greatest({stop} - {start}, 0) n_words")
+    """Intersect the documents with the chosen blocks, cell by cell. Each document has a row, if only with no words."""
+    cell_words = 4 * block_words
+    touched = f"IF(size > 0, sequence((end - size) DIV {cell_words}, (end - 1) DIV {cell_words}), array(-position))"
+    pieces = laid.selectExpr("*", f"explode({touched}) AS cell")
+    chosen = blocks.selectExpr("*", f"explode(sequence(low DIV {cell_words}, (high - 1) DIV {cell_words})) AS own_cell")
+    start = F.expr(f"greatest(cell * {cell_words}, end - size, low)")
+    stop = F.expr(f"least((cell + 1) * {cell_words}, end, high)")
+    overlaps = F.expr("source_key = own_key AND cell = own_cell") & (start < stop)
+    met = pieces.join(chosen.withColumnRenamed("source_key", "own_key").hint("merge"), overlaps, "left")
+    words = (start - F.expr("end - size")).alias("first_word"), F.nvl2("shard", stop - start, F.lit(0)).alias("n_words")
+    return met.select("source_key", "position", "document", "size", "epoch", "shard", "slot", *words)

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from prospectra.llm import jobs
+from prospectra.llm import jobs, mixing
 from prospectra.llm.mixing import mixed_documents, plan_mix, repeating_weights
 from tests.llm.corpus import corpus, split, with_columns
 from tests.support.compare import rows_of, tuples_of
@@ -24,6 +24,30 @@ def weights_of(spark, weights):
     return spark.createDataFrame(list(weights.items()), "source string, weight long")
 
 
+def words_dealt(targets, sizes, block_words, step=2):
+    """What each source takes if seat after seat goes to the highest quotient among those short of two epochs."""
+    seats = dict.fromkeys(sorted(targets, key=lambda source: (source is None, source)), 0)
+    for _ in range(int(sum(targets.values()) / block_words + 0.500001)):
+        open_sources = [source for source in seats if seats[source] * block_words < 2 * sizes[source]]
+        seats[max(open_sources, key=lambda source: targets[source] / (step * seats[source] + 1))] += 1
+    return {source: min(n * block_words, 2 * sizes[source]) for source, n in seats.items()}
+
+
+def test_the_quotients_decide_how_many_words_a_source_takes(spark, monkeypatch):
+    sizes, weights = {"a": 1000, "b": 300, "c": 300, "capped": 45}, {"a": 820, "b": 166, "c": 163, "capped": 900}
+    docs, targets = numbered_words(spark, sizes), {"a": 820, "b": 166, "c": 163, "capped": 90}
+
+    def taken():
+        mix = plan_mix(docs, weights_of(spark, weights), budget=1239 / 1645, max_epochs=2, block_words=100)
+        found = tuples_of(mix.documents.groupBy("source", "target").sum("taken"))
+        assert {source: target for source, target, _ in found} == pytest.approx(targets)
+        return {source: words for source, _, words in found}
+
+    assert taken() == words_dealt(targets, sizes, 100) == {"a": 800, "b": 200, "c": 100, "capped": 90}
+    monkeypatch.setattr(mixing, "_divisor", lambda n_seats: n_seats + 1)
+    assert taken() == words_dealt(targets, sizes, 100, step=1) == {"a": 900, "b": 100, "c": 100, "capped": 90}
+
+
 def test_each_shard_has_the_quotas_of_dealing_seat_after_seat_to_the_highest_quotient(spark):
     votes = {"a": 530, "b": 240, "c": 230}
     docs = numbered_words(spark, dict.fromkeys(votes, 1000))
@@ -50,7 +74,8 @@ def test_the_excess_is_shared_out_until_no_source_is_over_and_the_words_are_real
     for row in documents:
         taken[row["source"]] += row["taken"]
     targets = {"B": 200, "a": 320, "é": 380, None: 600}
-    assert taken == targets and {row["source"]: row["target"] for row in documents} == pytest.approx(targets)
+    assert taken == words_dealt(targets, {"B": 100, "a": 160, "é": 440, None: 300}, 16)
+    assert {row["source"]: row["target"] for row in documents} == pytest.approx(targets)
 
     texts, uses, emitted = dict(tuples_of(docs, "doc_id", "text")), Counter(), Counter()
     for row in rows_of(mixed_documents(docs, mix)):
@@ -58,7 +83,9 @@ def test_the_excess_is_shared_out_until_no_source_is_over_and_the_words_are_real
         uses.update((row["source"], word) for word in split(row["text"]))
         emitted[row["doc_id"]] += len(split(row["text"]))
     assert emitted == {row["doc_id"]: row["taken"] for row in documents if row["taken"]}
-    assert all(n == (1 if source == "é" else 2) for (source, _), n in uses.items())
+    for source, size in {"B": 100, "a": 160, "é": 440, None: 300}.items():
+        counts = Counter(n for (own, _), n in uses.items() if own == source)
+        assert counts == Counter({1: min(taken[source], 2 * size - taken[source]), 2: max(taken[source] - size, 0)})
 
 
 def test_the_seed_and_nothing_else_chooses_the_blocks(spark):
@@ -90,17 +117,18 @@ def test_the_job_takes_one_and_a_half_times_the_corpus(spark, sample_dir):
         (n, len(split(text))) for n, text in rows
     ]
     sources = tuples_of(result.groupBy("source", "source_size", "target").sum("size", "taken"))
-    _, stated, targets, sizes, taken = zip(*sources)
+    names, stated, targets, sizes, taken = zip(*sources)
     assert stated == sizes and sum(targets) == pytest.approx(1.5 * sum(sizes))
-    assert taken == pytest.approx(targets, abs=0.5)
+    assert dict(zip(names, taken)) == words_dealt(dict(zip(names, targets)), dict(zip(names, sizes)), 256)
+    assert taken == pytest.approx(targets, abs=256)
     rate = max(target / (5, 2, 1)[n % 3] for n, target in enumerate(targets))
     assert targets == pytest.approx([min(2 * size, rate * (5, 2, 1)[n % 3]) for n, size in enumerate(sizes)])
 
 
-def test_a_very_long_text_yields_thousands_of_unbroken_stretches(spark):
+def test_thousands_of_blocks_of_a_very_long_text_make_at_most_two_unbroken_stretches(spark):
     docs = corpus(spark, [(1, " ".join(map(str, range(200_000))), "en", "books")])
     mix = plan_mix(docs, repeating_weights(docs, [1]), budget=0.4, block_words=8)
     stretches = [list(map(int, text.split())) for (text,) in tuples_of(mixed_documents(docs, mix), "text")]
-    assert len(stretches) > 2000
+    assert len(stretches) <= 2
     assert all(words == list(range(words[0], words[-1] + 1)) for words in stretches)
     assert len({word for words in stretches for word in words}) == sum(map(len, stretches)) == 80_000
