@@ -4,7 +4,8 @@ Each dimension is quantised by rank, so that skewed values still fill their axis
 close in every dimension, so a *run* of the curve, which becomes one file, covers a small box, and a reader that
 restricts any of the dimensions can skip most files.
 
-The cuts are worked out from a narrow table. The documents themselves are shuffled once, straight to their files.
+The cuts are worked out from a narrow table, and stay a table: the plan holds only a few, and a document finds its own
+by descending a shallow tree. The documents themselves are shuffled once, straight to their files.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from prospectra.functions.expressions import let
-from prospectra.llm.columns import constant, text_hash, unused_name, whole_text
+from prospectra.llm.columns import constant, text_hash, whole_text
 from prospectra.llm.scratch import stored, write_table
-from prospectra.operators.ranking import number_rows
+from prospectra.operators.ranking import first_per_key, number_rows
 from prospectra.session import run_together
 
 LAWS = ("bytes", "rows")
@@ -25,6 +26,9 @@ LAWS = ("bytes", "rows")
 _MAX_DIMENSIONS = 6
 _MAX_BITS = 16
 
+# Each node of the tree of cuts has at most this many. The root is part of the plan.
+_FAN_OUT = 128
+
 
 def document_size() -> Column:
     """What a document weighs under the ``bytes`` law: the UTF-8 bytes of its text, and one for a separator."""
@@ -46,12 +50,12 @@ def write_shards(
     Returns the written rows, with ``curve_index``, ``shard``, ``run`` and ``slot`` (the place in the shard, gapless
     from 0) replacing any columns of those names. Under the ``bytes`` law a shard is within one document of an equal
     share of :func:`document_size`; under ``rows`` the counts are at most one apart. A shard is cut into runs of about
-    ``file_bytes``. Runs grow instead beyond ``max_files``, which bounds the list of cuts that every task is given.
+    ``file_bytes``. Runs grow instead beyond ``max_files``, which bounds the broadcast of the cuts.
 
     Every row is kept, and nulls lie at the low end of their dimension. Rows in one cell of the curve are ordered by
-    hashes of text and id, so a crowded cell is cut like any other stretch and copies lie side by side. Only rows that
-    also share text and id cannot be parted; they count as one long document. A document larger than a share leaves
-    shards beside its own empty, and an empty table writes no run.
+    hashes of text and id, so a crowded cell is cut like any other stretch and copies lie side by side. Cuts also fall
+    between repeated rows, however many there are. A document larger than a share leaves shards beside its own empty,
+    and an empty table writes no run.
     """
     if law not in LAWS or n_shards < 1:
         raise ValueError(f"The law must be one of {LAWS}, and there must be a shard.")
@@ -72,15 +76,13 @@ def write_shards(
     keyed = narrow.select(F.struct(curve_index(axes), "tie").alias("key"), "size")
     cuts = _cuts(keyed, F.col("size") if law == "bytes" else F.lit(1), n_shards, runs_per_shard)
 
-    cut, key = unused_name(docs, "cut"), F.struct("curve_index", tie.alias("tie"))
-    placed = (
-        docs.withColumn("curve_index", curve_index(dimensions))
-        .withColumn(cut, _step_at(cuts, key))
-        .withColumns({name: F.col(cut)[name] for name in ("slot", "shard", "run")})
-        .drop(cut)
-        .repartitionById(n_shards * runs_per_shard, "run")
-        .withColumn("slot", F.col("slot") + F.row_number().over(Window.partitionBy("shard", "run").orderBy(key)) - 1)
-    )
+    indexed = docs.withColumn("curve_index", curve_index(dimensions))
+    packed = indexed.select(F.struct("curve_index", tie.alias("tie")).alias("key"), F.struct("*").alias("row"))
+    n_runs = n_shards * runs_per_shard
+    routed = _with_cuts(packed, cuts, n_runs).select("row", "place", "cut.*").repartitionById(n_runs, "run")
+    slot = F.col("slot") + F.row_number().over(Window.partitionBy("shard", "run").orderBy("place")) - 1
+    own = [F.col("row")[name].alias(name) for name in indexed.columns if name.lower() not in ("slot", "shard", "run")]
+    placed = routed.select(*own, slot.alias("slot"), "shard", "run")
     written = write_table(placed, f"{folder}/documents", "shard", "run")
     boxes = [F.struct(F.min(it).alias("low"), F.max(it).alias("high")).alias(it) for it in dimensions]
     manifest = written.groupBy("shard", "run").agg(F.count("*").alias("n_rows"), F.struct(*boxes).alias("box"))
@@ -155,15 +157,54 @@ def _rank_scale(narrow: DataFrame, axis: str, bits: int) -> Column:
     return _steps(ranked.groupBy(_share_at_middle(1 << bits).alias("level")).agg(F.min(axis).alias("start")))
 
 
-def _cuts(keyed: DataFrame, weight: Column, n_shards: int, runs_per_shard: int) -> Column:
-    """The steps that map a sort key to its run, that run's shard, and the run's first slot."""
-    points = keyed.groupBy("key").agg(F.sum(weight).alias("weight"), F.count("*").alias("n"))
-    ranked = number_rows(points, [], ["key"], through=F.col("weight"), n_through=F.col("n"))
-    runs = ranked.groupBy(_share_at_middle(n_shards * runs_per_shard).alias("run")).agg(
-        F.min("key").alias("start"), F.expr("min(n_through - n) AS slot")
-    )
-    runs = runs.withColumn("shard", F.expr(f"CAST(run DIV {runs_per_shard} AS INT)"))
-    return _steps(runs.withColumn("slot", F.col("slot") - F.min("slot").over(Window.partitionBy("shard"))))
+def _cuts(keyed: DataFrame, weight: Column, n_shards: int, runs_per_shard: int) -> DataFrame:
+    """Each ``run`` that has rows, with its ``start``, its ``shard`` and its first ``slot``.
+
+    A start is a *place*: a sort key, and the number of a row among its repeats. The row whose middle lies in a run's
+    share of all weight belongs to that run.
+    """
+    n_runs = n_shards * runs_per_shard
+    points = keyed.groupBy("key").agg(F.max(weight).alias("weight"), F.count("*").alias("n"))
+    ranked = number_rows(points, [], ["key"], through=F.expr("weight * n"), n_through=F.col("n"))
+
+    def middle(repeat: str) -> str:
+        return f"CAST(2 * through - (2 * (n - {repeat}) - 1) * weight AS DECIMAL(20)) * {n_runs}"
+
+    def run_of(repeat: str) -> str:
+        return f"int({middle(repeat)} DIV (2 * through_total))"
+
+    step = f"(2BD * weight * {n_runs})"
+    first_repeat = f"greatest((2BD * through_total * run - {middle('0')} + {step} - 1) DIV {step}, 0) AS repeat"
+    reached = ranked.selectExpr("*", f"explode(sequence({run_of('0')}, {run_of('(n - 1)')})) AS run")
+    runs = reached.selectExpr("*", first_repeat).where(f"{run_of('repeat')} = run").groupBy("run")
+    starts = runs.agg(F.expr("min(struct(key, repeat)) AS start"), F.expr("min(n_through - n + repeat) AS slot"))
+    starts = starts.withColumn("shard", F.expr(f"CAST(run DIV {runs_per_shard} AS INT)"))
+    return stored(starts.withColumn("slot", F.col("slot") - F.min("slot").over(Window.partitionBy("shard"))))
+
+
+def _with_cuts(rows: DataFrame, cuts: DataFrame, n_runs: int) -> DataFrame:
+    """Add each row's ``place`` and the last ``cut`` at or before it. Only repeats that a cut parts need numbers."""
+    placed = _descended(rows.withColumn("place", F.expr(f"struct(key, {2**63 - 1} AS repeat)")), cuts, n_runs)
+    if cuts.where("start.repeat > 0").isEmpty():
+        return placed
+    is_parted = F.expr("cut.start.key = key AND cut.start.repeat > 0")
+    order = F.xxhash64(F.to_json("row")).alias("row_hash"), F.monotonically_increasing_id().alias("serial")
+    repeats = stored(placed.where(is_parted).select("key", "row", *order))
+    numbered = number_rows(repeats, ["key"], ["row_hash", "serial"])
+    parted = numbered.selectExpr("key", "row", "struct(key, position - 1 AS repeat) AS place")
+    return placed.where(~is_parted).unionByName(_descended(parted, cuts, n_runs))
+
+
+def _descended(rows: DataFrame, cuts: DataFrame, n_runs: int, span: int = 1) -> DataFrame:
+    """Add as ``cut`` the last at or before each ``place`` among the first cuts of every ``span`` runs."""
+    firsts = first_per_key(cuts, [F.expr(f"run DIV {span}")], ["run"]) if span > 1 else cuts
+    if n_runs <= span * _FAN_OUT:
+        return rows.withColumn("cut", _step_at(_steps(firsts), F.col("place")))
+    steps = F.sort_array(F.collect_list(F.struct(*cuts.columns))).alias("steps")
+    nodes = firsts.groupBy(F.expr(f"run DIV {span * _FAN_OUT} AS node")).agg(steps)
+    above = _descended(rows, cuts, n_runs, span * _FAN_OUT).withColumn("node", F.expr(f"cut.run DIV {span * _FAN_OUT}"))
+    found = above.join(F.broadcast(nodes), "node", "left").withColumn("cut", _step_at(F.col("steps"), F.col("place")))
+    return found.drop("node", "steps")
 
 
 def _steps(table: DataFrame) -> Column:

@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from prospectra.llm import jobs
+from prospectra.llm import jobs, sharding
 from prospectra.llm.sharding import hilbert_index, read_box, runs_in_box, write_shards
 from tests.llm.corpus import corpus, with_columns
 from tests.support.compare import rows_of, tuples_of
@@ -52,6 +52,34 @@ def test_one_crowded_cell_is_cut_like_any_stretch_and_partitioning_does_not_matt
     assert tuples_of(second) == tuples_of(first)
 
 
+@pytest.mark.parametrize(("law", "fan_out"), [("bytes", 128), ("bytes", 4), ("rows", 128)])
+def test_shards_and_slots_are_those_of_a_plain_sort_and_cut_when_a_third_of_the_rows_repeat(
+    spark, tmp_path, monkeypatch, law, fan_out
+):
+    monkeypatch.setattr(sharding, "_FAN_OUT", fan_out)
+    rng = random.Random(2)
+    rows = [(n, "x" * rng.randrange(60), rng.choice(["en", "fr", None]), f"s{rng.randrange(9)}") for n in range(200)]
+    rows += [(7000, "y" * 40, "en", "s4")] * 100 + [(7001, "z" * 400, "fr", "s1")] * 3
+    docs = corpus(spark, rows)
+
+    def level(value, column):
+        known = [row[column] for row in rows if row[column] is not None]
+        return value and (2 * sum(it < value for it in known) + known.count(value)) * 4 // (2 * len(known)) or 0
+
+    x, y = F.expr("int(id DIV 4)"), F.expr("int(id % 4)")
+    curve = {(a, b): index for a, b, index in spark.range(16).select(x, y, hilbert_index([x, y], 2)).collect()}
+    ties = {doc_id: tie for doc_id, *tie in docs.select("doc_id", F.xxhash64("text"), F.xxhash64("doc_id")).collect()}
+    rows = sorted(rows, key=lambda row: (curve[level(row[2], 2), level(row[3], 3)], ties[row[0]]))
+    weights = [len(row[1]) + 1 if law == "bytes" else 1 for row in rows]
+    shards = [(2 * sum(weights[:at]) + weight) * 16 // (2 * sum(weights)) for at, weight in enumerate(weights)]
+    expected = [(shard, at - shards.index(shard), row[0]) for at, (shard, row) in enumerate(zip(shards, rows))]
+
+    written = write_shards(docs, str(tmp_path), ["lang", "source"], 16, law, bits=2, file_bytes=300)
+    assert tuples_of(written, "shard", "slot", "doc_id") == expected
+    loads = [sum(weight for own, weight in zip(shards, weights) if own == shard) for shard in range(16)]
+    assert all(abs(load - sum(weights) / 16) <= max(weights) for load in loads)
+
+
 def test_odd_rows_are_all_kept(spark, tmp_path):
     rows = [(None, None), (None, None), (1, ""), (2, "é" * 1_000_000, "fr"), *[(3, "twice", "en", "web")] * 2]
     docs = with_columns(corpus(spark, rows), "shard", "Slot", "cut", "key", "size")
