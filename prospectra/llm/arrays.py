@@ -45,6 +45,11 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A to Z in lower case."""
+    return np.frombuffer(data.tobytes().lower(), np.uint8)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where items of these lengths begin when laid end to end, followed by their total."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

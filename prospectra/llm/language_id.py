@@ -4,22 +4,26 @@ Each language has a tree of byte contexts with counts. A byte is coded in the lo
 an *escape* from each longer one. Escapes follow method C (Moffat, 1990): a context with ``n`` observations of ``d``
 different bytes escapes with probability ``d / (n + d)``, and bytes that it would have predicted are excluded from the
 shorter contexts. The statistics are frozen after training, so a text's code length is a sum over its bytes, and the
-language with the shortest code wins.
+language with the shortest code wins. A to Z are read in lower case.
+
+Some language is always the least bad, so the winner is also held against what it costs to code texts of its own that
+it did not learn from. A text that takes no fewer bits than it has is in none of the languages.
 
 A *gram* is a byte with the bytes before it, packed into an integer at nine bits each. No digit is zero, so the shorter
 grams at the start of a text are just smaller numbers, and a gram's context is the gram without its last digit.
 """
 
+import warnings
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from prospectra.llm.arrays import flat_bytes
+from prospectra.llm.arrays import binary_array, flat_bytes, lower_case
 from prospectra.llm.columns import constant, text_hash, unused_name
 from prospectra.llm.scratch import stored
 from prospectra.operators.ranking import first_per_key, top_per_key
@@ -30,6 +34,11 @@ UNDETERMINED = "und"
 _DIGIT_BITS = 9
 _HIGHEST_ORDER = 6
 
+# Every tenth sampled text is held back. A language's usual rate is that which this share of them do not exceed.
+_HELD_BACK_EVERY = 10
+_USUAL_SHARE = 0.95
+_UNCODED_RATE = 8.0
+
 # Code lengths are whole multiples of this many bits, so that sums do not depend on how texts are batched.
 _BIT_FRACTION = 2.0**-24
 
@@ -47,10 +56,11 @@ class ContextTree(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """The longest context in bytes, and each language's tree, in order of their names."""
+    """The longest context in bytes, and each language's tree and usual bits per byte, in order of their names."""
 
     order: int
     trees: dict[str, ContextTree]
+    usual_rates: list[float]
 
 
 def train_language_model(
@@ -58,55 +68,72 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the contexts of each ``lang`` in a bounded sample of its whole texts.
 
-    A language's distinct texts are taken in the order of their hashes, until it has ``max_texts`` or its equal share
-    of ``max_bytes``. The model has at most ``order + 1`` grams per sampled byte, which bounds its broadcast. Rows with
-    a null language or a null or empty text are ignored, and more than ``max_languages`` labels are refused.
+    Each language has an equal share of ``max_bytes``. Of its distinct texts that fit the share, the ``max_texts`` with
+    the lowest hashes are drawn, and taken from the shortest on while they fit together. So the sample never exceeds
+    ``max_bytes``, and the model, which has at most ``order + 1`` grams per byte, is bounded too. A language none of
+    whose texts fits is not learned, with a warning. One with fewer than ten texts is calibrated on those it learned.
+
+    Rows with a null language or a null or empty text are ignored, repeated texts count once, and more than
+    ``max_languages`` labels are refused.
     """
     if not 0 <= order <= _HIGHEST_ORDER:
         raise ValueError(f"The order must be from 0 to {_HIGHEST_ORDER}.")
     sample = _training_sample(labelled, max_texts, max_bytes, max_languages)
-    longest = sample.mapInArrow(lambda batches: _count_grams(batches, order), "lang string, gram long, n long")
+    learned = spread(sample.where("NOT held_back"), "text_hash")
+    longest = learned.mapInArrow(lambda batches: _count_grams(batches, order), "lang string, gram long, n long")
     suffixes = F.array_distinct(F.array(*(F.col("gram").bitwiseAND(_mask(n)) for n in range(1, order + 2))))
     counts = longest.withColumn("gram", F.explode(suffixes)).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
     table = counts.toArrow().sort_by("gram")
     parts = {lang: table.filter(pc.field("lang") == lang) for lang in sorted(table["lang"].unique().to_pylist())}
     trees = {lang: _freeze(part["gram"].to_numpy(), part["n"].to_numpy()) for lang, part in parts.items()}
-    return LanguageModel(order, trees)
+    trials = sample.where("calibrates").select("lang", "text").toArrow()
+    rates = [_usual_rate(trials.filter(pc.field("lang") == lang)["text"], order, tree) for lang, tree in trees.items()]
+    return LanguageModel(order, trees, rates)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, its posterior probability as ``score``, and ``bits_per_byte`` in that language.
+    """Add ``lang_pred``, the text's ``bits_per_byte`` in that language, and a ``score`` from 0 to 1.
+
+    The score is the language's probability among those learned, times how familiar the text is: 1 up to the language's
+    usual bits per byte, and falling evenly to 0 at eight. So text in another script, or in no language, scores 0.
 
     Only the whole ``text`` is read. Languages are equally likely beforehand, and a tie goes to the first by name. A
-    text that is null or has no letter is ``und`` with score 0, as is every text if the model has no language. Many bits
-    per byte point to a language that the model lacks. Every row is kept, and columns of those names are replaced.
-    A long text is scored to its end, in steps of bounded memory, and an empty table stays empty.
+    text that is null or has no letter is ``und`` with score 0, as is every text if the model has no language. Every row
+    is kept, repeated ones too, and columns of those names are replaced. A long text is scored to its end, in steps of
+    bounded memory, and an empty table stays empty.
     """
-    order, names = model.order, [*model.trees, UNDETERMINED]
+    order, names, usual_rates = model.order, [*model.trees, UNDETERMINED], np.array([*model.usual_rates, 0])
     trees = docs.sparkSession.sparkContext.broadcast([tuple(tree) for tree in model.trees.values()])
 
     @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
     def predict(texts: pa.Array) -> pa.Array:
         sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-        bits = code_lengths(texts, order, [ContextTree(*tree) for tree in trees.value])
+        bits = code_lengths(_folded(texts), order, [ContextTree(*tree) for tree in trees.value])
         known = (sizes > 0) & (len(bits) > 0)
         bits = bits if len(bits) else np.zeros((1, len(texts)))
-        shortest = bits.min(axis=0)
+        shortest, best = bits.min(axis=0), bits.argmin(axis=0)
+        rates = shortest / np.maximum(sizes, 1)
+        familiarity = np.clip((_UNCODED_RATE - rates) / (_UNCODED_RATE - usual_rates[best]), 0, 1)
         fields = {
-            "lang_pred": pa.array(names).take(np.where(known, bits.argmin(axis=0), len(names) - 1)),
-            "score": known / np.exp2(shortest - bits).sum(axis=0),
-            "bits_per_byte": pa.array(shortest / np.maximum(sizes, 1), mask=~known),
+            "lang_pred": pa.array(names).take(np.where(known, best, len(names) - 1)),
+            "score": known * familiarity / np.exp2(shortest - bits).sum(axis=0),
+            "bits_per_byte": pa.array(rates, mask=~known),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     # Catalyst would otherwise score every text again for each filter on the prediction.
     once = predict.asNondeterministic()
     prediction = unused_name(docs, "prediction")
-    scored = docs.withColumn(prediction, once(F.when(F.col("text").rlike(r"\p{L}"), F.col("text").cast("binary"))))
+    scored = docs.withColumn(prediction, once(F.when(has_letter(), F.col("text").cast("binary"))))
     return scored.withColumns({name: F.col(prediction)[name] for name in predict.returnType.names}).drop(prediction)
 
 
+def has_letter() -> Column:
+    """Whether the ``text`` has anything that could be in a language."""
+    return F.col("text").rlike(r"\p{L}")
+
+
 def code_lengths(texts: pa.Array, order: int, trees: list[ContextTree]) -> np.ndarray:
     """The bits that each tree, by row, needs for each text, by column."""
     totals = np.zeros((len(trees), len(texts)), np.int64)
@@ -124,19 +151,36 @@ def _training_sample(labelled: DataFrame, max_texts: int, max_bytes: int, max_la
     usable = labelled.where("lang IS NOT NULL AND text <> ''")
     texts = usable.select(F.col("lang").cast("string"), text_hash(), F.col("text").cast("binary"))
     sizes = stored(texts.groupBy("lang", "text_hash").agg(F.max(F.octet_length("text")).alias("size")))
-    n_texts = dict(sizes.groupBy("lang").count().take(max_languages + 1))
-    if len(n_texts) > max_languages:
-        raise ValueError(f"The labels name at least {len(n_texts)} languages, more than max_languages.")
+    languages = {row.lang for row in sizes.select("lang").distinct().take(max_languages + 1)}
+    if len(languages) > max_languages:
+        raise ValueError(f"The labels name at least {len(languages)} languages, more than max_languages.")
+    share = max_bytes // max(len(languages), 1)
+    fitting = sizes.where(F.col("size") <= share)
+    n_texts = dict(fitting.groupBy("lang").count().collect())
+    if unlearned := sorted(languages - n_texts.keys()):
+        warnings.warn(f"No text of {', '.join(unlearned)} fits a share of {share} bytes. Raise max_bytes to learn it.")
 
     # Hashes are uniform, so a language's lowest lie in a known stretch, and only that has to meet in one task.
-    stretch = (2 * max_texts + 50) / F.element_at(constant(n_texts, "map<string, long>"), F.col("lang"))
-    lowest = sizes.where(F.col("text_hash") / 2.0**64 + 0.5 <= stretch)
-    before = F.sum("size").over(Window.partitionBy("lang").orderBy("text_hash")) - F.col("size")
-    leading = top_per_key(lowest, ["lang"], ["text_hash"], max_texts).withColumn("before", before)
-    chosen = leading.where(F.col("before") * len(n_texts) < max_bytes)
-    last_hashes = constant(dict(chosen.groupBy("lang").max("text_hash").collect()), "map<string, long>")
-    sample = texts.where(F.col("text_hash") <= F.try_element_at(last_hashes, "lang"))
-    return spread(first_per_key(sample, ["lang", "text_hash"], ["text"]), "text_hash")
+    stretch = (2 * max_texts + 50) / F.try_element_at(constant(n_texts, "map<string, long>"), F.col("lang"))
+    lowest = fitting.where(F.col("text_hash") / 2.0**64 + 0.5 <= stretch)
+    drawn = top_per_key(lowest, ["lang"], ["text_hash"], max_texts)
+    language = Window.partitionBy("lang")
+    chosen = drawn.withColumn("through", F.sum("size").over(language.orderBy("size", "text_hash")))
+    held_back = F.row_number().over(language.orderBy("text_hash")) % _HELD_BACK_EVERY == 0
+    roles = {"held_back": held_back, "calibrates": held_back | (F.count("*").over(language) < _HELD_BACK_EVERY)}
+    # There are at most max_texts rows for each of max_languages.
+    listed = F.broadcast(chosen.where(F.col("through") <= share).withColumns(roles).select("lang", "text_hash", *roles))
+    return stored(first_per_key(texts.join(listed, ["lang", "text_hash"]), ["lang", "text_hash"], ["text"]))
+
+
+def _usual_rate(texts: pa.ChunkedArray, order: int, tree: ContextTree) -> float:
+    rates = code_lengths(_folded(texts), order, [tree])[0] / pc.binary_length(texts).to_numpy()
+    return min(float(np.quantile(rates, _USUAL_SHARE)), _UNCODED_RATE - 1)
+
+
+def _folded(texts: pa.Array | pa.ChunkedArray) -> pa.Array:
+    data, offsets = flat_bytes(texts)
+    return binary_array(lower_case(data), offsets)
 
 
 def _mask(n_digits: int) -> int:
@@ -161,7 +205,7 @@ def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in batch["lang"].unique():
-            for grams, _ in _grams(batch["text"].filter(pc.equal(batch["lang"], lang)), order):
+            for grams, _ in _grams(_folded(batch["text"].filter(pc.equal(batch["lang"], lang))), order):
                 distinct, counts = np.unique(grams, return_counts=True)
                 yield pa.record_batch({"lang": pa.repeat(lang, len(distinct)), "gram": distinct, "n": counts})
 
