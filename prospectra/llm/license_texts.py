@@ -1,94 +1,159 @@
 """What the licence classifier knows beforehand."""
 
-# The customary notices and key sentences of each licence family, as their stewards and common practice word them.
-TEMPLATES = {
-    "mit": (
-        "Released under the MIT License.",
-        "This project is licensed under the terms of the MIT license.",
-        "SPDX-License-Identifier: MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction',
-    ),
-    "apache": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Released under the Apache 2.0 license.",
-        "SPDX-License-Identifier: Apache-2.0",
-        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    ),
-    "bsd": (
-        "Licensed under the BSD 3-Clause License.",
-        "Distributed under the 2-clause BSD license.",
-        "Use of this source code is governed by a BSD-style license.",
-        "SPDX-License-Identifier: BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-    ),
-    "gpl": (
-        "Licensed under the GNU General Public License, version 3.",
-        "Released under the GNU GPL, version 2 or later.",
-        "SPDX-License-Identifier: GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+from collections.abc import Sequence
+from typing import NamedTuple
+
+
+class Family(NamedTuple):
+    """A family's ``templates``, and the lower-case words and word pairs that tell it from its neighbours.
+
+    A paragraph of the family has at least one of its ``marks`` and none of its ``vetoes``.
+    """
+
+    marks: Sequence[str]
+    templates: Sequence[str]
+    vetoes: Sequence[str] = ()
+
+
+def _gnu(name: str, short: str, work: str = "program") -> tuple[str, ...]:
+    """The title, notices and clauses that the GNU licences word alike."""
+    return (
+        f"GNU {name} Public License, Version 3",
+        f"Licensed under the GNU {name} Public License, version 2.",
+        f"Released under the GNU {short}, version 2 or later.",
+        f"Distributed under the terms of the {short} license.",
+        f"SPDX-License-Identifier: {short}-3.0",
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
         "Public License as published by the Free Software Foundation",
+        f"You should have received a copy of the GNU {name} Public License along with this {work}.",
+        f"See the GNU {name} Public License for more details.",
+        f"The Free Software Foundation may publish revised and/or new versions of the GNU {name} Public License from "
+        "time to time.",
+    )
+
+
+def _creative_commons(codes: Sequence[str], names: Sequence[str]) -> tuple[str, ...]:
+    """The notices that the Creative Commons licences word alike."""
+    return (
+        *(f"Licensed under CC {code} 4.0." for code in codes),
+        *(f"SPDX-License-Identifier: CC-{code}-3.0" for code in codes),
+        *(f"https://creativecommons.org/licenses/{code}/4.0/" for code in codes),
+        *(f"This work is licensed under a Creative Commons {name} 4.0 International License." for name in names),
+        *(f"Available under the Creative Commons {name} 3.0 Unported License." for name in names),
+    )
+
+
+# How notices spell the three restrictions of Creative Commons.
+_SHARE_ALIKE = ("by sa", "sharealike", "share alike")
+_NON_COMMERCIAL = ("by nc", "noncommercial", "non commercial")
+_NO_DERIVATIVES = ("by nd", "noderivs", "noderivatives", "no derivs", "no derivatives", "no derivative")
+
+# The customary notices, titles and key sentences of each licence family, as the licences and common practice word them.
+FAMILIES = {
+    "mit": Family(
+        ("mit license", "identifier mit", "under mit", "to deal", "substantial portions"),
+        (
+            "The MIT License",
+            "Released under the MIT License.",
+            "This project is licensed under the terms of the MIT license.",
+            "SPDX-License-Identifier: MIT",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            'associated documentation files (the "Software"), to deal in the Software without restriction',
+            "The above copyright notice and this permission notice shall be included in all copies or substantial "
+            "portions of the Software.",
+        ),
+    ),
+    "apache": Family(
+        ("apache",),
+        (
+            "Apache License, Version 2.0, January 2004",
+            "Licensed under the Apache License, Version 2.0.",
+            "Released under the Apache 2.0 license.",
+            "SPDX-License-Identifier: Apache-2.0",
+            "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+            "To apply the Apache License to your work, attach the following boilerplate notice",
+        ),
     ),
-    "lgpl": (
-        "Licensed under the GNU Lesser General Public License, version 3.",
-        "Released under the GNU LGPL, version 2.1 or later.",
-        "SPDX-License-Identifier: LGPL-3.0",
-        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
-        "General Public License as published by the Free Software Foundation",
+    "bsd": Family(
+        ("bsd", "binary forms", "redistributions in"),
+        (
+            "Licensed under the BSD 3-Clause License.",
+            "Distributed under the 2-clause BSD license.",
+            "Use of this source code is governed by a BSD-style license.",
+            "SPDX-License-Identifier: BSD-3-Clause",
+            "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+            "that the following conditions are met",
+            "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+            "following disclaimer",
+        ),
     ),
-    "agpl": (
-        "Licensed under the GNU Affero General Public License, version 3.",
-        "Released under the GNU AGPL, version 3 or later.",
-        "SPDX-License-Identifier: AGPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
-        "General Public License as published by the Free Software Foundation",
+    "gpl": Family(("gnu general", "gpl"), _gnu("General", "GPL"), ("lesser general", "library general", "affero")),
+    "lgpl": Family(
+        ("lesser general", "library general", "lgpl"),
+        tuple(dict.fromkeys(_gnu("Lesser General", "LGPL", "library") + _gnu("Library General", "LGPL", "library"))),
     ),
-    "mpl": (
-        "Licensed under the Mozilla Public License, version 2.0.",
-        "SPDX-License-Identifier: MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "agpl": Family(("affero", "agpl"), _gnu("Affero General", "AGPL")),
+    "mpl": Family(
+        ("mozilla public", "mpl"),
+        (
+            "Mozilla Public License Version 1.1",
+            "Licensed under the Mozilla Public License, version 2.0.",
+            "SPDX-License-Identifier: MPL-2.0",
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+            "The contents of this file are subject to the Mozilla Public License",
+        ),
     ),
-    "cc-by": (
-        "Licensed under CC BY 4.0.",
-        "SPDX-License-Identifier: CC-BY-4.0",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-        "Available under the Creative Commons Attribution 3.0 Unported License.",
+    "cc-by": Family(
+        ("cc by", "licenses by", "commons attribution"),
+        _creative_commons(["BY"], ["Attribution"]),
+        _SHARE_ALIKE + _NON_COMMERCIAL + _NO_DERIVATIVES,
     ),
-    "cc-by-sa": (
-        "Licensed under CC BY-SA 4.0.",
-        "SPDX-License-Identifier: CC-BY-SA-4.0",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-        "Text is available under the Creative Commons Attribution-Share Alike License.",
+    "cc-by-sa": Family(
+        _SHARE_ALIKE,
+        _creative_commons(["BY-SA"], ["Attribution-ShareAlike", "Attribution-Share Alike"]),
+        _NON_COMMERCIAL,
     ),
-    "cc-by-nc": (
-        "Licensed under CC BY-NC 4.0.",
-        "Licensed under CC BY-NC-SA 4.0.",
-        "Licensed under CC BY-NC-ND 4.0.",
-        "SPDX-License-Identifier: CC-BY-NC-4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-        "Available under the Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License.",
+    "cc-by-nc": Family(
+        _NON_COMMERCIAL,
+        _creative_commons(
+            ["BY-NC", "BY-NC-SA", "BY-NC-ND"],
+            [f"Attribution-{it}" for it in ("Non Commercial", "NonCommercial-ShareAlike", "NonCommercial-NoDerivs")],
+        ),
     ),
-    "cc-by-nd": (
-        "Licensed under CC BY-ND 4.0.",
-        "SPDX-License-Identifier: CC-BY-ND-4.0",
-        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    "cc-by-nd": Family(
+        _NO_DERIVATIVES,
+        _creative_commons(
+            ["BY-ND"], ["Attribution-NoDerivatives", "Attribution-NoDerivs", "Attribution-No Derivative Works"]
+        ),
+        _NON_COMMERCIAL,
     ),
-    "public-domain": (
-        "This work is dedicated to the public domain.",
-        "This work is marked with CC0 1.0 Universal.",
-        "SPDX-License-Identifier: CC0-1.0",
-        "This is free and unencumbered software released into the public domain.",
+    "public-domain": Family(
+        ("public domain", "cc0", "publicdomain", "affirmer"),
+        (
+            "CC0 1.0 Universal",
+            "This work is dedicated to the public domain.",
+            "This file has been placed in the public domain by its author.",
+            "This work is marked with CC0 1.0.",
+            "SPDX-License-Identifier: CC0-1.0",
+            "https://creativecommons.org/publicdomain/zero/1.0/",
+            "This is free and unencumbered software released into the public domain.",
+            "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and "
+            "surrenders all of Affirmer's Copyright and Related Rights",
+        ),
     ),
-    "proprietary": (
-        "All rights reserved.",
-        "No part of this publication may be reproduced without prior written permission.",
-        "Unauthorized copying of this file, via any medium, is strictly prohibited.",
+    "proprietary": Family(
+        ("rights reserved", "no part", "strictly prohibited"),
+        (
+            "All rights reserved.",
+            "Copyright (c) The authors. All rights reserved.",
+            "No part of this publication may be reproduced without prior written permission.",
+            "Unauthorized copying of this file, via any medium, is strictly prohibited.",
+        ),
     ),
 }
 
-# Made-up sentences that share words with the notices but grant nothing, or name a licence of no family above.
 LOOK_ALIKES = (
+    # Made-up sentences that share words with the notices but grant nothing.
     "She renewed her driving license at the public office last week.",
     "The bar is licensed to sell wine under the terms of its permit.",
     "The prisoner was released under the supervision of the court.",
@@ -102,10 +167,22 @@ LOOK_ALIKES = (
     "The domain was registered by a public library.",
     "Mozilla released version 4.0 of its browser.",
     "Send a copy by mail and cc the project office.",
+    "See the license file for the terms of use.",
+    # Notices of licences that belong to no family above.
     "This work is licensed under the Example Community License, version 1.",
     "Licensed under the Artistic License 2.0.",
     "Released under the Eclipse Public License, version 2.0.",
     "Distributed under the Boost Software License, Version 1.0.",
     "SPDX-License-Identifier: Zlib",
-    "See the license file for the terms of use.",
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+    "Documentation License, Version 1.3 or any later version published by the Free Software Foundation",
+    # Clauses in which one licence speaks of another without granting it.
+    "It complements the GNU General Public License, which is a copyleft license designed for free software.",
+    "we recommend releasing these examples in parallel under your choice of free software license, such as the GNU "
+    "General Public License",
+    '"CC-BY-SA" means the Creative Commons Attribution-Share Alike 3.0 license published by Creative Commons',
+    "Use with the GNU Affero General Public License.",
+    "you have permission to link or combine any covered work with a work licensed under version 3 of the GNU",
+    "use the GNU Lesser General Public License instead of this License.",
+    "Some other Free Software Foundation software is covered by the GNU Lesser General Public License instead.",
 )

@@ -5,9 +5,11 @@ hundred of them, which go into the plan as a literal, so the scan is one project
 join or shuffle. Everything that is not the notice of a known family belongs to the class ``unknown``.
 
 A *paragraph* ends at a blank line, or at a line break after a full stop, question mark or exclamation mark. So a
-notice that is wrapped over several lines stays whole.
+notice that is wrapped over several lines stays whole. What a paragraph denies, as in "is not in the public domain",
+is left out up to the end of its clause.
 """
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -17,16 +19,24 @@ from pyspark.sql import functions as F
 
 from prospectra.functions.expressions import computed_once, let
 from prospectra.llm.columns import constant, whole_text
-from prospectra.llm.license_texts import LOOK_ALIKES, TEMPLATES
+from prospectra.llm.license_texts import FAMILIES, LOOK_ALIKES, Family
 from prospectra.llm.scratch import stored
 
 UNKNOWN = "unknown"
 
-Templates = Mapping[str, Sequence[str]]
+Families = Mapping[str, Family]
 
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\r?\n)|\s*\n)"
+_WORD = r"[\p{L}\p{N}]+"
+
+# A negation and the rest of its clause. "You may not" sets a condition rather than denying a statement.
+_DENIAL = (
+    r"(?s)n(?:['’]t|(?<!\wn)(?:ot|or|ever|either|o longer))\s(?<!may not\s)(?<!must not\s)"
+    r".*?(?=[,;!?]|[.:]\s|\sbut\s|$)"
+)
+
 _TEMPERATURES = [2 ** (step / 4) for step in range(-8, 9)]
-_GRADIENT_STEPS = 400
+_GRADIENT_STEPS = 250
 
 
 class LicenseModel(NamedTuple):
@@ -54,17 +64,23 @@ def ngrams(text: Column) -> Column:
         following = F.slice(words, 2, F.size(words))
         return F.concat(words, F.transform(following, lambda word, i: F.concat_ws(" ", F.get(words, i), word)))
 
-    return let(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0), with_pairs)
+    affirmed = F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), _DENIAL, " not ")
+    return let(F.regexp_extract_all(affirmed, F.lit(_WORD), 0), with_pairs)
 
 
 def training_examples(
-    docs: DataFrame, templates: Templates = TEMPLATES, n_background: int = 3000, n_variants: int = 40
+    docs: DataFrame,
+    families: Families = FAMILIES,
+    look_alikes: Sequence[str] = LOOK_ALIKES,
+    n_background: int = 3000,
+    n_variants: int = 16,
 ) -> DataFrame:
-    """Labelled paragraphs (``text``, ``family``) for a corpus that has no labels of its own.
+    """Labelled paragraphs (``text``, ``family``, ``wording``) for a corpus that has no labels of its own.
 
-    Each template and look-alike yields ``n_variants`` rewordings, with a word left out here and there. One paragraph
-    from each of at most ``n_background`` documents shows what ``unknown`` text looks like, unless it resembles a
-    template. Every other rewording is set into such a paragraph, so that the words around a notice get no weight.
+    Each template and look-alike is a wording with ``n_variants`` examples, in which a word is left out here and there.
+    One paragraph from each of at most ``n_background`` documents shows what ``unknown`` text looks like, unless it
+    resembles a template. Every other example is set into such a paragraph, so that the words around a notice get no
+    weight. An example that has lost its family's marks is not used.
     """
     share = n_background / max(docs.count(), 1)
     draw = F.xxhash64("doc_id", "text")
@@ -72,40 +88,47 @@ def training_examples(
         draw.alias("draw"),
         let(paragraphs(whole_text()), lambda it: F.get(it, F.pmod(draw, F.size(it)).cast("int"))).alias("text"),
     )
-    grams = F.flatten(F.map_values(_template_table(templates)))["grams"]
+    table = _family_table(families)
+    grams = F.flatten(F.map_values(table)["templates"])["grams"]
     familiar = F.array_intersect(ngrams(F.col("text")), F.array_distinct(F.flatten(grams)))
     resemblance = let(familiar, lambda own: F.array_max(F.transform(grams, lambda it: _overlap(it, own))))
     background = stored(drawn.where(resemblance < 0.6).orderBy("draw").limit(n_background))
 
-    notices = [{"family": family, "notice": it} for family in templates for it in templates[family]]
-    notices += [{"family": UNKNOWN, "notice": it} for it in LOOK_ALIKES]
+    notices = [{"family": name, "wording": it} for name, family in families.items() for it in family.templates]
+    notices += [{"family": UNKNOWN, "wording": it} for it in look_alikes]
     n_examples = len(notices) * n_variants
-    notice = constant(notices, "array<struct<family: string, notice: string>>")[F.expr(f"int(id / {n_variants})")]
-    reworded = F.filter(F.split(notice["notice"], " "), lambda word, i: F.pmod(F.xxhash64("id", i), F.lit(24)) > 0)
+    notice = constant(notices, "array<struct<family: string, wording: string>>")[F.expr(f"int(id / {n_variants})")]
+    reworded = F.filter(F.split("wording", " "), lambda word, i: F.pmod(F.xxhash64("id", i), F.lit(8)) > 0)
     variant = (F.pmod(F.xxhash64("draw"), F.lit(n_examples // 2)) * 2).alias("id")
     settings = background.groupBy(variant).agg(F.min_by("text", "draw").alias("setting"))
-    variants = docs.sparkSession.range(n_examples, numPartitions=1).join(settings, "id", "left")
-    examples = variants.select(F.concat_ws(" ", "setting", reworded).alias("text"), notice["family"].alias("family"))
-    return examples.union(background.select("text", F.lit(UNKNOWN)))
+    variants = docs.sparkSession.range(n_examples, numPartitions=1).select("id", F.inline(F.array(notice)))
+    text = F.concat_ws(". ", "setting", F.array_join(reworded, " "))
+    examples = variants.join(settings, "id", "left").withColumn("text", text)
+    is_marked = F.arrays_overlap(ngrams(F.col("text")), F.try_element_at(table, "family")["marks"])
+    marked = examples.where((F.col("family") == UNKNOWN) | is_marked).select("text", "family", "wording")
+    return marked.union(background.select("text", F.lit(UNKNOWN), "text"))
 
 
 def train_license_model(
     examples: DataFrame,
     max_examples: int = 20_000,
     max_features: int = 2048,
-    penalty: float = 0.0001,
-    false_alarms: float = 0.001,
+    penalty: float = 0.00005,
+    false_alarms: float = 0.01,
 ) -> LicenseModel:
-    """Fit the classifier on at most ``max_examples`` labelled paragraphs, of which a fifth calibrate it.
+    """Fit the classifier on at most ``max_examples`` labelled paragraphs.
 
     Spark draws the sample and turns it into features, the ``max_features`` n-grams that most notices have, and NumPy
-    solves the small regression. The temperature minimises the calibration loss. The threshold is the least, from one
-    half, that names a family for at most ``false_alarms`` of the unknown calibration paragraphs. Rows with a null are
-    ignored, and without any family all text is unknown.
+    solves the small regression. A fifth of the wordings are first held out with all their examples, so calibration
+    sees only wordings that are new to the model. Without a ``wording`` column each text is its own. The temperature
+    minimises their loss. The threshold is the least, from one half, that names a family for at most ``false_alarms`` of
+    the unknown ones. The fit then goes on with all examples. Rows with a null are ignored, and without any family all
+    text is unknown.
     """
-    drawn = examples.select("text", "family").dropna().withColumn("draw", F.xxhash64("text", "family"))
+    wording = F.xxhash64("wording" if "wording" in examples.columns else "text").alias("wording")
+    drawn = examples.select("text", "family", wording).dropna().withColumn("draw", F.xxhash64("text", "family"))
     bounded = drawn.orderBy("draw").limit(max_examples)
-    sample = stored(bounded.select("draw", "family", F.array_distinct(ngrams(F.col("text"))).alias("grams")))
+    sample = stored(bounded.select("draw", "family", "wording", F.array_distinct(ngrams(F.col("text"))).alias("grams")))
     counts = sample.where(F.col("family") != UNKNOWN).select(F.explode("grams").alias("gram")).groupBy("gram").count()
     vocabulary = [row.gram for row in counts.orderBy(F.desc("count"), "gram").take(max_features)]
     if not vocabulary:
@@ -120,43 +143,65 @@ def train_license_model(
     for present, row in zip(features, rows):
         present[[0, *map(columns.get, row.grams)]] = True
 
-    held_out = np.arange(len(rows)) % 5 == 4
-    weights = _fit(features[~held_out], targets[~held_out], penalty)
+    wordings = np.array([row.wording for row in rows])
+    weights = _fit(features[wordings % 5 > 0], targets[wordings % 5 > 0], penalty)
+    distinct, firsts = np.unique(wordings, return_index=True)
+    trials = firsts[distinct % 5 == 0]
+    calibration = _calibrate(_sparse_product(features[trials])(weights), targets[trials], false_alarms)
+    weights = _fit(features, targets, penalty, weights).astype(float).round(3)
     sparse = {gram: weights[number].tolist() for gram, number in columns.items() if weights[number].any()}
-    calibration = _calibrate(_sparse_product(features[held_out])(weights), targets[held_out], false_alarms)
     return LicenseModel(classes, weights[0].tolist(), sparse, *calibration)
 
 
 def find_licenses(
-    docs: DataFrame, model: LicenseModel, templates: Templates = TEMPLATES, min_overlap: float = 0.6
+    docs: DataFrame,
+    model: LicenseModel,
+    families: Families = FAMILIES,
+    look_alikes: Sequence[str] = LOOK_ALIKES,
+    min_overlap: float = 0.6,
 ) -> DataFrame:
     """Classify every paragraph of every text, and add the ``findings`` and what they mean for the document.
 
     A finding has the ``paragraph``'s number from 0, its ``family`` and ``probability``, the family's closest
-    ``template``, and the share of that template's n-grams in the paragraph as ``overlap``. It is ``confirmed`` from
-    ``min_overlap``; the others are for a person to review. ``licenses`` lists the confirmed families, and ``license``
-    is the most probable of them, the last by name on a tie, or else ``unknown``. Null and empty texts have no findings.
-    Paragraphs of any length are read whole. Every row is kept, repeated ones too, an empty table stays empty, and
-    columns with those three names are replaced.
+    ``template``, and the share and number of that template's n-grams in the paragraph as ``overlap`` and ``n_shared``.
+    It is ``confirmed`` if the overlap is at least ``min_overlap`` and that of every look-alike, and the paragraph has a
+    mark of the family and none of its vetoes. The others are for a person to review.
+
+    ``licenses`` lists the confirmed families. ``license`` is the one with the most evidence, which is ``n_shared``
+    times ``probability`` summed over its findings; the last by name on a tie, and ``unknown`` without any. So the terms
+    of a licence outweigh the "All rights reserved" above them. Null and empty texts have no findings. Paragraphs of any
+    length are read whole. Every row is kept, repeated ones too, an empty table stays empty, and columns with those
+    three names are replaced.
     """
-    table = _template_table(templates)
+    table = _family_table(families)
+    rivals = constant([_described(text)["grams"] for text in look_alikes], "array<array<string>>")
 
-    def compared(paragraph: Column, number: Column, family: Column, probability: Column) -> Column:
-        def closest(own: Column) -> Column:
-            scored = F.transform(table[family], lambda it: F.struct(_overlap(it["grams"], own), it["template"]))
-            return F.array_max(scored).cast("struct<overlap: double, template: string>")
+    def compared(paragraph: Column, number: Column, name: Column, probability: Column) -> Column:
+        family = F.try_element_at(table, name)
 
-        return let(
-            let(ngrams(paragraph), closest),
-            lambda match: F.struct(
+        def match(own: Column, template: Column) -> Column:
+            size = F.size(template["grams"]).alias("size")
+            return F.struct(_overlap(template["grams"], own).alias("overlap"), size, template["text"].alias("text"))
+
+        def judged(own: Column, closest: Column) -> Column:
+            overlap = F.zeroifnull(closest["overlap"])
+            needed = F.greatest(F.array_max(F.transform(rivals, lambda it: _overlap(it, own))), F.lit(min_overlap))
+            is_marked = F.arrays_overlap(own, family["marks"]) & ~F.arrays_overlap(own, family["vetoes"])
+            return F.struct(
                 number.alias("paragraph"),
-                family.alias("family"),
+                name.alias("family"),
                 probability.alias("probability"),
-                match["template"].alias("template"),
-                F.zeroifnull(match["overlap"]).alias("overlap"),
-                (F.zeroifnull(match["overlap"]) >= min_overlap).alias("confirmed"),
-            ),
-        )
+                closest["text"].alias("template"),
+                overlap.alias("overlap"),
+                F.round(overlap * F.zeroifnull(closest["size"])).cast("int").alias("n_shared"),
+                ((overlap >= needed) & is_marked).eqNullSafe(True).alias("confirmed"),
+            )
+
+        def with_closest(own: Column) -> Column:
+            closest = F.array_max(F.transform(family["templates"], lambda template: match(own, template)))
+            return let(closest, lambda it: judged(own, it))
+
+        return let(F.array_distinct(ngrams(paragraph)), with_closest)
 
     def finding(paragraph: Column, number: Column) -> Column:
         def decided(probabilities: Column) -> Column:
@@ -166,25 +211,30 @@ def find_licenses(
 
         return let(_softmax(_logits(model, ngrams(paragraph)), model.temperature), decided)
 
+    def weighed(name: Column) -> Column:
+        own = F.filter("findings", lambda it: it["confirmed"] & (it["family"] == name))
+        evidence = F.aggregate(own, F.lit(0.0), lambda total, it: total + it["n_shared"] * it["probability"])
+        return F.struct(evidence, name.alias("family"))
+
     findings = F.filter(F.transform(paragraphs(whole_text()), finding), F.isnotnull)
-    confirmed = F.filter("findings", lambda it: it["confirmed"])
-    ranked = F.transform(confirmed, lambda it: F.struct(it["probability"], it["family"].alias("family")))
-    summary = {
-        "license": F.coalesce(F.array_max(ranked)["family"], F.lit(UNKNOWN)),
-        "licenses": F.sort_array(F.array_distinct(confirmed["family"])),
-    }
-    return docs.withColumn("findings", computed_once(findings)).withColumns(summary)
+    names = F.sort_array(F.array_distinct(F.filter("findings", lambda it: it["confirmed"])["family"]))
+    leading = F.coalesce(F.array_max(F.transform(names, weighed))["family"], F.lit(UNKNOWN))
+    return docs.withColumn("findings", computed_once(findings)).withColumns({"license": leading, "licenses": names})
 
 
-def _template_table(templates: Templates) -> Column:
-    """Each family's templates with their distinct n-grams."""
-    described = {family: [_described(text) for text in texts] for family, texts in templates.items()}
-    return constant(described, "map<string, array<struct<template: string, grams: array<string>>>>")
+def _family_table(families: Families) -> Column:
+    """Each family's marks and vetoes, and its templates with their distinct n-grams."""
+    described = {
+        name: {"marks": marks, "vetoes": vetoes, "templates": [_described(text) for text in templates]}
+        for name, (marks, templates, vetoes) in families.items()
+    }
+    fields = "marks: array<string>, vetoes: array<string>, templates: array<struct<text: string, grams: array<string>>>"
+    return constant(described, f"map<string, struct<{fields}>>")
 
 
 def _described(template: str) -> dict:
-    words = "".join(letter if letter.isalnum() else " " for letter in template.lower()).split()
-    return {"template": template, "grams": sorted({*words, *map(" ".join, zip(words, words[1:]))})}
+    words = re.findall(r"[^\W_]+", re.sub(_DENIAL, " not ", template.lower().replace("licence", "license")))
+    return {"text": template, "grams": sorted({*words, *map(" ".join, zip(words, words[1:]))})}
 
 
 def _overlap(template_grams: Column, grams: Column) -> Column:
@@ -215,19 +265,19 @@ def _probabilities(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _fit(features: np.ndarray, targets: np.ndarray, penalty: float) -> np.ndarray:
+def _fit(features: np.ndarray, targets: np.ndarray, penalty: float, start: np.ndarray | float = 0) -> np.ndarray:
     """Minimise the log loss plus an L1 penalty by accelerated proximal gradient steps. Row 0 has the intercepts."""
     by_example, by_feature = _sparse_product(features), _sparse_product(features.T)
     # The curvature along a feature is at most half its row sum in the features' second moments.
     steps = 2 / np.maximum(by_feature(features.sum(axis=1, keepdims=True, dtype=np.float32)), 1)
     shrinkage = steps * penalty * len(targets)
     shrinkage[0] = 0
-    weights = ahead = np.zeros((features.shape[1], targets.shape[1]), np.float32)
+    weights = ahead = np.zeros((features.shape[1], targets.shape[1]), np.float32) + start
     for done in range(_GRADIENT_STEPS):
         moved = ahead - steps * by_feature(_probabilities(by_example(ahead)) - targets)
         shrunk = moved - moved.clip(-shrinkage, shrinkage)
         weights, ahead = shrunk, shrunk + done / (done + 3) * (shrunk - weights)
-    return weights.astype(float).round(3)
+    return weights
 
 
 def _sparse_product(flags: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:

@@ -1,7 +1,13 @@
+import math
+import re
+from collections import Counter
+from pathlib import Path
+
 import pytest
 
 from prospectra.llm import jobs
-from prospectra.llm.licenses import find_licenses, train_license_model, training_examples
+from prospectra.llm.license_texts import FAMILIES, LOOK_ALIKES, Family
+from prospectra.llm.licenses import LicenseModel, find_licenses, train_license_model, training_examples
 from tests.llm.corpus import corpus, prose, with_columns
 from tests.support.compare import rows_of, tuples_of
 
@@ -24,9 +30,48 @@ UNSEEN = {
     "The album was released under another name.": "unknown",
     "Er kam mit dem Rad, und sie kam mit.": "unknown",
     "Licensed under the Imaginary Source License, version 4.": "unknown",
+    "This work is licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License.": "cc-by-nd",
+    "Shared under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International Licence.": "cc-by-nc",
+    "This work is not dedicated to the public domain.": "unknown",
+    "The icons aren't licensed under the Apache License 2.0.": "unknown",
+    "It was never released under the GNU General Public License but is released under the MIT licence.": "mit",
+}
+
+# The whole texts that Debian and its derivatives install, with their families.
+INSTALLED = Path("/usr/share/common-licenses")
+WHOLE_TEXTS = {
+    "Apache-2.0": "apache",
+    "BSD": "bsd",
+    "CC0-1.0": "public-domain",
+    **dict.fromkeys(["GPL-1", "GPL-2", "GPL-3"], "gpl"),
+    **dict.fromkeys(["LGPL-2", "LGPL-2.1", "LGPL-3"], "lgpl"),
+    **dict.fromkeys(["MPL-1.1", "MPL-2.0"], "mpl"),
+    **dict.fromkeys(["Artistic", "GFDL-1.2", "GFDL-1.3"], "unknown"),
 }
 
 
+def plain_grams(text):
+    denial = r"(?s)(n['’]t|\b((?<!may )(?<!must )not|nor|never|neither|no longer))\s.*?(?=[,;!?]|[.:]\s|\sbut\s|$)"
+    words = re.findall(r"[^\W_]+", re.sub(denial, " not ", text.lower().replace("licence", "license")))
+    return {*words, *(f"{a} {b}" for a, b in zip(words, words[1:]))}
+
+
+def plain_findings(text, model):
+    for number, paragraph in enumerate(re.split(r"(?<=[.!?])\n|\n\s*\n", text)):
+        grams = plain_grams(paragraph)
+        logits = map(sum, zip(model.intercepts, *(model.weights[gram] for gram in grams & model.weights.keys())))
+        odds = [math.exp(logit / model.temperature) for logit in logits]
+        name, probability = model.classes[odds.index(max(odds))], max(odds) / sum(odds)
+        if name != "unknown" and probability > model.threshold:
+            marks, templates, vetoes = FAMILIES[name]
+            (overlap, n_shared), (rival, _) = (
+                max((len(grams & it) / len(it), len(grams & it)) for it in map(plain_grams, texts))
+                for texts in (templates, LOOK_ALIKES)
+            )
+            confirmed = overlap >= max(0.6, rival) and not grams.isdisjoint(marks) and grams.isdisjoint(vetoes)
+            yield number, name, probability, overlap, n_shared, confirmed
+
+
 @pytest.fixture(scope="module")
 def model(spark, sample_dir):
     return train_license_model(training_examples(jobs.read_corpus_table(spark, sample_dir)))
@@ -40,6 +85,32 @@ def test_unseen_wordings_get_their_family_and_look_alikes_none(spark, model):
     assert len(model.weights) < 600 and 0.5 <= model.threshold < 1
 
 
+@pytest.mark.skipif(not all((INSTALLED / name).exists() for name in WHOLE_TEXTS), reason="No licence texts here.")
+def test_whole_licence_texts_get_their_own_family_whatever_others_they_speak_of(spark, model):
+    docs = corpus(spark, [(None, (INSTALLED / name).read_text(), None, name) for name in WHOLE_TEXTS])
+    assert dict(tuples_of(find_licenses(docs, model), "source", "license")) == WHOLE_TEXTS
+
+
+def test_findings_and_verdicts_equal_those_of_a_plain_scorer(spark, model):
+    notices = [*UNSEEN, *LOOK_ALIKES, *(text for family in FAMILIES.values() for text in family.templates)]
+    texts = [f"{prose(20, n)}.\n" + "\n\n".join(notices[n::29]) for n in range(29)]
+    for row in rows_of(find_licenses(corpus(spark, enumerate(texts)), model)):
+        expected, evidence = list(plain_findings(row["text"], model)), Counter()
+        found = [tuple(value for key, value in it.items() if key != "template") for it in row["findings"]]
+        assert found == [pytest.approx(it) for it in expected]
+        for _, name, probability, _, n_shared, confirmed in expected:
+            evidence[name] += confirmed * probability * n_shared
+        assert row["license"] == max(evidence, key=evidence.get) and row["licenses"] == sorted(+evidence)
+
+
+def test_findings_add_up_and_a_tie_goes_to_the_last_family_by_name(spark):
+    model = LicenseModel(["unknown", "a", "b"], [0.0] * 3, {"alpha": [0.0, 900.0, 0.0], "beta": [0.0, 0.0, 900.0]})
+    families = {"a": Family(["alpha"], ["Alpha terms"]), "b": Family(["beta"], ["Beta terms"], vetoes=["draft"])}
+    texts = ["Alpha terms.\nBeta terms.", "Alpha terms.\nBeta terms.\nAlpha terms.", "Beta terms, draft."]
+    found = find_licenses(corpus(spark, enumerate(texts)), model, families)
+    assert tuples_of(found, "doc_id", "license") == [(0, "b"), (1, "a"), (2, "unknown")]
+
+
 def test_the_notices_of_the_sample_corpus_are_found_and_nothing_else(spark, model, sample_dir):
     marks = {
         "Apache License": "apache",
@@ -56,7 +127,7 @@ def test_the_notices_of_the_sample_corpus_are_found_and_nothing_else(spark, mode
 
 def test_a_prediction_counts_only_when_a_template_confirms_it(spark, model):
     docs = corpus(spark, [(1, "Released under the MIT License.")])
-    [row] = rows_of(find_licenses(docs, model, {"mit": ["Quite another wording of the notice"]}))
+    [row] = rows_of(find_licenses(docs, model, {"mit": Family(["mit"], ["Quite another wording of the notice"])}))
     assert row["license"] == "unknown"
     assert [(it["family"], it["confirmed"]) for it in row["findings"]] == [("mit", False)]
     assert tuples_of(find_licenses(docs, model._replace(threshold=1.0)), "findings") == [([],)]
@@ -76,4 +147,5 @@ def test_a_model_without_a_family_calls_everything_unknown(spark):
     examples = spark.createDataFrame([("text", "unknown"), (None, "mit"), ("text", None)], "text string, family string")
     result = find_licenses(corpus(spark, [(1, "All rights reserved.")]), train_license_model(examples))
     assert tuples_of(result, "license") == [("unknown",)]
-    assert training_examples(corpus(spark, [(None, None)]), n_variants=2).where("family = 'mit'").count() == 8
+    unmixed = training_examples(corpus(spark, [(None, None)])).where("family = 'mit'")
+    assert {wording for (wording,) in tuples_of(unmixed, "wording")} == set(FAMILIES["mit"].templates)
