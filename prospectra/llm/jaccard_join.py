@@ -5,6 +5,10 @@ after its shortest safe prefix, the two prefixes share at least ``m`` shingles (
 Prefix Filtering?", 2012). Each text chooses its own ``m`` from the cost that its posting lists predict, and a pair is
 verified only if its prefixes share the smaller of the two numbers.
 
+That test begins where two texts meet on a posting list. Each posting carries a *signature* of its lengthened prefix, in
+which every shingle flips one bit. Two signatures differ in no more bits than their prefixes in shingles, which bounds
+the matches, so most pairs that lack them are dropped in their tile and never shuffled.
+
 Where only groups are wanted, a pair that is known to be connected is not looked at:
 
 1. Equal texts become one *node*. A node with too many shingles of its own cannot link and is set aside.
@@ -32,14 +36,18 @@ from prospectra.operators.graphs import connected_components
 from prospectra.operators.joins import skew_join, with_group_totals
 
 _NODES = (
-    "digest binary, node long, size long, matches long, typicality double, prefix array<long>, shared array<long>"
+    "digest binary, node long, size long, matches long, typicality double, prefix array<long>, shared array<long>, "
+    "signature array<long>"
 )
 
 # What a row weighs in a block apart from its text.
 _ROW_BYTES = 64
 
-# The most shared prefix shingles that a text may ask of its candidates.
-_MAX_MATCHES = 8
+# A signature has this many 64-bit words.
+_SIGNATURE_WORDS = 16
+
+# A hub is only a guess, so it is sought with prefixes that are lengthened for no more matches than this.
+_HUB_MATCHES = 8
 
 
 class NearDuplicates(NamedTuple):
@@ -100,14 +108,14 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 def required_matches(frequencies: np.ndarray, size: int, overlap: int) -> int:
     """How many prefix shingles a text should share with a candidate; its prefix grows by one for each beyond the first.
 
-    ``frequencies`` are those of its shared shingles, ascending, of which a partner has at least ``overlap``. Each text
-    met on the shortest prefix costs a comparison of prefixes. A text that passes is on ``m`` of the posting lists, so
-    their total length over ``m`` estimates how many go on to cost a comparison of whole sets.
+    ``frequencies`` are those of its shared shingles, ascending, of which a partner has at least ``overlap``. A text
+    that passes is on the shortest prefix and on ``m`` of the posting lists, so their total length over ``m`` estimates
+    how many pairs pass. Each costs a shuffle and a comparison of the prefixes and of the whole sets.
     """
-    matches = np.arange(1, min(_MAX_MATCHES, overlap) + 1)
+    matches = np.arange(1, overlap + 1)
     lengths = len(frequencies) - overlap + matches
-    postings = np.cumsum(frequencies[: lengths[-1]] - 1.0)[lengths - 1]
-    cost = postings[0] * lengths + np.minimum(postings[0], postings / matches) * size
+    postings = np.cumsum(frequencies - 1.0)[lengths - 1]
+    cost = np.minimum(postings[0], postings / matches) * (lengths + size)
     return int(matches[cost.argmin()])
 
 
@@ -134,8 +142,7 @@ def _members_and_nodes(docs: DataFrame, width: int, ratio: Fraction, block_bytes
 def _shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingle hashes of each text, end to end, and the offsets between which each set lies."""
     data, offsets = arrays.flat_bytes(texts)
-    is_capital = (data >= ord("A")) & (data <= ord("Z"))
-    words = arrays.split_words(data | (is_capital.view(np.uint8) << 5), offsets)
+    words = arrays.split_words(arrays.lower_case(data), offsets)
     n_words = np.diff(words.bounds)
     counts = np.maximum(n_words - width + 1, n_words > 0)
     bounds = arrays.offsets_of(counts)
@@ -184,10 +191,16 @@ def _nodes(block: pa.Table, counts: pa.Table, width: int, ratio: Fraction, n_buc
             "typicality": typicality,
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),
             "shared": pa.array(shared, pa.list_(pa.int64())),
+            "signature": pa.array([it if it is None else _signature(it) for it in prefixes], pa.list_(pa.int64())),
         }
     )
 
 
+def _signature(prefix: np.ndarray) -> np.ndarray:
+    n_bits = 64 * _SIGNATURE_WORDS
+    return np.packbits(np.bincount(prefix % n_bits, minlength=n_bits) & 1).view(np.int64)
+
+
 def _suffices(overlap: Column, size_a: str, size_b: str, ratio: Fraction) -> Column:
     """Whether sets of these sizes reach the threshold when they have ``overlap`` shingles in common."""
     return overlap * ratio.denominator >= (F.col(size_a) + F.col(size_b) - overlap) * ratio.numerator
@@ -195,8 +208,10 @@ def _suffices(overlap: Column, size_a: str, size_b: str, ratio: Fraction) -> Col
 
 def _hub_candidates(nodes: DataFrame, ratio: Fraction) -> DataFrame:
     """Pair each node ``a`` with the most typical node ``b`` that heads enough of its posting lists."""
-    own = F.struct("typicality", "node", "size", "matches").alias("own")
-    postings = nodes.select(own, F.explode("prefix").alias("shingle"))
+    matches = F.least("matches", F.lit(_HUB_MATCHES))
+    own = F.struct("typicality", "node", "size", matches.alias("matches")).alias("own")
+    prefix = F.slice("prefix", 1, F.size("prefix") - F.col("matches") + matches)
+    postings = nodes.select(own, F.explode(prefix).alias("shingle"))
     heads = postings.groupBy("shingle").agg(F.max("own").alias("hub"))
     similar_size = _suffices(F.least("own.size", "hub.size"), "own.size", "hub.size", ratio)
     met = skew_join(postings, heads, ["shingle"], "inner").where("own.node <> hub.node").where(similar_size)
@@ -210,7 +225,7 @@ def _links_across_hubs(nodes: DataFrame, to_hubs: DataFrame, ratio: Fraction, ti
 
 
 def _candidates_across_hubs(nodes: DataFrame, to_hubs: DataFrame, ratio: Fraction, tile_rows: int) -> DataFrame:
-    """The pairs with different hubs that meet on a shingle early enough to be the first of a sufficient overlap."""
+    """The pairs with different hubs that meet early enough for a sufficient overlap, and may have enough matches."""
     overlap = F.expr(f"(size * {ratio.numerator} + {ratio.denominator - 1}) DIV {ratio.denominator}")
     shortest = F.size("prefix") - F.col("matches") + 1
     postings = (
@@ -225,17 +240,21 @@ def _candidates_across_hubs(nodes: DataFrame, to_hubs: DataFrame, ratio: Fractio
         F.expr("count(*) AS n_hubs"), F.expr("max(struct(n, hub)).hub AS crowd"), F.expr("min(s) AS smallest")
     )
     contested = skew_join(postings, lists.where("n_hubs > 1"), ["shingle"], "inner")
-    contested = stored(contested.where(_suffices(F.col("remaining"), "size", "smallest", ratio)))
+    contested = contested.where(_suffices(F.col("remaining"), "size", "smallest", ratio))
+    signed = nodes.select("node", "matches", "signature", F.size("prefix").alias("length"))
+    contested = stored(contested.join(signed, "node"))
 
     # The nodes of a list's largest hub are offered only to the others, so they never meet each other.
     wanted = F.expr("explode(IF(hub = crowd, array(false), array(false, true))) AS in_crowd")
-    fields = F.struct("node", "hub", "size", "remaining")
+    fields = F.struct("node", "hub", "size", "remaining", "matches", "signature", "length")
     smaller = contested.where("is_early").select("shingle", wanted, fields.alias("x"))
     larger = contested.select("shingle", F.expr("hub = crowd AS in_crowd"), fields.alias("y"))
+    unmatched = " + ".join(f"bit_count(x.signature[{at}] ^ y.signature[{at}])" for at in range(_SIGNATURE_WORDS))
     return (
         tiled_join(smaller, larger, ["shingle", "in_crowd"], tile_rows)
         .where("x.hub <> y.hub AND (x.size < y.size OR x.size = y.size AND x.node < y.node)")
         .where(_suffices(F.least("x.remaining", "y.remaining"), "x.size", "y.size", ratio))
+        .where(f"x.length + y.length - ({unmatched}) >= 2 * least(x.matches, y.matches)")
         .selectExpr("x.node AS a", "y.node AS b")
         .distinct()
     )

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from prospectra.llm import jobs
+from prospectra.llm import jaccard_join, jobs
 from prospectra.llm.jaccard_join import drop_near_duplicates, jaccard_groups, jaccard_links, required_matches
 from tests.llm.corpus import components, corpus, edited, prose, split, with_columns, words
 from tests.support.compare import tuples_of
@@ -80,6 +80,19 @@ def test_a_crowd_of_near_copies_costs_about_one_link_each(spark):
     assert groups.links.count() < 2 * 600
 
 
+def test_hardly_any_pair_of_templated_texts_leaves_its_tile(spark, monkeypatch):
+    rng, template = random.Random(0), words(200, 1)
+    texts = [
+        " ".join(f"{word}{rng.randrange(6)}" if at % 10 == 5 else word for at, word in enumerate(template))
+        for _ in range(1000)
+    ]
+    rows = list(enumerate(texts + [edited(text, 3, seed) for seed, text in enumerate(texts[:20])]))
+    shuffled, exact_test = [], jaccard_join._with_enough_matches
+    monkeypatch.setattr(jaccard_join, "_with_enough_matches", lambda *it: shuffled.append(it[0]) or exact_test(*it))
+    assert verdicts(jaccard_groups(corpus(spark, rows), 4, 0.85).documents) == by_comparing_all_pairs(rows, 4, 85)
+    assert shuffled[0].count() < 100
+
+
 def test_a_prefix_grows_only_while_that_is_expected_to_pay():
     assert required_matches(np.full(100, 50), 100, 85) > 4
     assert required_matches(np.array([2] * 16 + [10**6] * 84), 100, 85) == 1
