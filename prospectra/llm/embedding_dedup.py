@@ -6,7 +6,11 @@ that is calibrated to the wanted recall (Huang et al., "Query-Aware Locality-Sen
 
 A window on one projection holds a fixed share of all vectors, which would make the counting quadratic. So each sorted
 projection is kept in *cells*, named by the signs of a few further projections, and a window ends with its cell. More
-vectors get more sign bits, and as many more sorted projections as keep the recall. Pairs stay inside their task, which
+vectors get more sign bits, and as many more sorted projections as keep the recall. So do vectors that lean one way, as
+real embeddings do, since a sign tells fewer of those apart.
+
+Each vector is projected once, and only its id and its *ticks*, one byte for each counted projection, go to its cells.
+A vector is fetched for a cell only if it passes the count with another there. Pairs stay inside their task, which
 returns a count and a root for each linked vector.
 
 A *crowd* is the vectors within half the threshold angle of an overfull cell's mean. By the triangle inequality they
@@ -26,12 +30,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prospectra.llm.arrays import binary_array, flat_bytes
 from prospectra.llm.scratch import stored
+from prospectra.llm.vectors import as_lists, as_matrix
 from prospectra.operators.graphs import connected_components
 from prospectra.operators.joins import skew_join, with_group_totals
 from prospectra.session import spread
 
-_COUNTED_PROJECTIONS = 48
+_COUNTED_PROJECTIONS = 64
+
+# How often two vectors agree in sign is measured on this many projections.
+_SURVEY_PROJECTIONS = 256
+_MAX_CELL_BITS = 40
 
 # Projections are rounded down to ticks, of which a window reaches this many to either side.
 _WINDOW_TICKS = 16
@@ -45,38 +55,58 @@ _QUERY_ROWS = 96
 # The means of at most this many cells are broadcast. Any other cell holds under 0.1% of the vectors.
 _MAX_CROWDS = 1000
 
+_TILE = ("sort", "cell", "tile")
+
 
 class SearchPlan(NamedTuple):
-    """How pairs are looked for. ``window`` is a half-width, and the first ``n_sorted`` projections are sorted."""
+    """How pairs are looked for. ``window`` is a half-width, and the first ``n_sorted`` projections are sorted.
+
+    A pair passes with ``min_collisions``, if the squares of its gaps in ticks add up to at most ``max_gap``.
+    """
 
     threshold: float
     window: float
     n_projections: int
     min_collisions: int
+    max_gap: float
     n_sorted: int
     cell_bits: int
     seed: int
 
 
 def plan_search(
-    n_vectors: int, threshold: float, recall: float, cell_rows: int, seed: int = 0, collision_rate: float = 0.9
+    n_vectors: int,
+    threshold: float,
+    recall: float,
+    cell_rows: int,
+    seed: int = 0,
+    agreement: float = 0.5,
+    collision_rate: float = 0.9,
 ) -> SearchPlan:
     """Calibrate a search that finds even a pair right at the threshold with probability ``recall``.
 
-    Such a pair collides on a projection at ``collision_rate``. Half of the allowed loss goes to never meeting in a
-    sorted projection, and half to the binomial tail below the required count.
+    Such a pair collides on a projection at ``collision_rate``. A third each of the allowed loss goes to never meeting
+    in a sorted projection, to the binomial tail below the required count, and to the chi-squared tail of the gaps. Any
+    two vectors share a sign at the rate ``agreement``, and a vector is to share its cell with ``cell_rows`` others.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("The threshold and the recall must lie between 0 and 1.")
-    loss = (1 - recall) / 2
+    loss = (1 - recall) / 3
     window = math.sqrt(2 - 2 * threshold) * NormalDist().inv_cdf((1 + collision_rate) / 2)
-    cell_bits = (max(n_vectors - 1, 0) // cell_rows).bit_length()
-    meeting_rate = collision_rate * (1 - math.acos(threshold) / math.pi) ** cell_bits
+    close_agreement = 1 - math.acos(threshold) / math.pi
+    # Signs are no use if they part close pairs as often as any others.
+    n_bits = math.log(max(n_vectors / cell_rows, 1)) / -math.log(agreement) if agreement < close_agreement else 0
+    cell_bits = min(math.ceil(n_bits), _MAX_CELL_BITS)
+    meeting_rate = collision_rate * close_agreement**cell_bits
     n_sorted = math.ceil(math.log(loss) / math.log1p(-meeting_rate))
 
     n = _COUNTED_PROJECTIONS
     at_most = np.cumsum([math.comb(n, k) * collision_rate**k * (1 - collision_rate) ** (n - k) for k in range(n + 1)])
-    return SearchPlan(threshold, window, n, int(np.searchsorted(at_most, loss, "right")), n_sorted, cell_bits, seed)
+    # Rounding to ticks adds a sixth to the variance of a gap. The quantile is that of Wilson and Hilferty.
+    variance = (2 - 2 * threshold) * (_WINDOW_TICKS / window) ** 2 + 1 / 6
+    max_gap = n * variance * NormalDist(1 - 2 / (9 * n), math.sqrt(2 / (9 * n))).inv_cdf(1 - loss) ** 3
+    min_collisions = int(at_most.searchsorted(loss, "right"))
+    return SearchPlan(threshold, window, n, min_collisions, max_gap, n_sorted, cell_bits, seed)
 
 
 def link_similar_vectors(
@@ -86,18 +116,18 @@ def link_similar_vectors(
     seed: int = 0,
     cell_rows: int = 2048,
     tile_rows: int = 4096,
-    sorts_per_pass: int = 4,
+    sorts_per_pass: int = 8,
 ) -> DataFrame:
     """Link the rows whose ``embedding`` has a cosine of at least ``threshold``, in double precision, and group them.
 
     Returns for each row its ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the least id that
-    links lead to) and ``kept`` (whether that is its own). No pair below the threshold links. A vector that is null,
-    empty or zero, or has a null or non-finite component, links with nothing; nor do vectors of different lengths.
-    Repeated rows are copies that link with each other, a null id names no component, and other columns are ignored.
-    An empty table gives no rows.
+    links lead to) and ``kept`` (whether that is its own). A pair on the threshold links, and none below it. A vector
+    that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors may have any length,
+    but link only with those of the same. Repeated rows are copies that link with each other, a null id names no
+    component, and other columns are ignored. An empty table gives no rows.
 
     Equal vectors are searched once. Cells hold about ``cell_rows`` vectors, and an overfull one is cut into strips of
-    about ``tile_rows``, of which a task holds two. A pass shuffles the vectors ``sorts_per_pass`` times and then frees
+    about ``tile_rows``, of which a task holds two. A pass shuffles the ticks ``sorts_per_pass`` times and then frees
     that space.
     """
     usable = F.expr(
@@ -105,18 +135,22 @@ def link_similar_vectors(
     )
     rows = vectors.select("vec_id", F.when(usable, F.col("embedding")).alias("embedding"))
     linkable = rows.where("embedding IS NOT NULL")
-    plan = plan_search(rows.count(), threshold, recall, cell_rows, seed)
-
     distinct = linkable.groupBy("embedding").agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
-    nodes = stored(distinct.withColumns({"cells": _cells(plan), "node": F.monotonically_increasing_id()}))
+    distinct = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
+    n_vectors, agreement = _survey(distinct, seed)
+    plan = plan_search(n_vectors, threshold, recall, cell_rows, seed, agreement)
+
+    nodes = stored(distinct.withColumn("projected", _projected(plan)).select(*distinct.columns, "projected.*"))
     nodes = _with_crowds(nodes, threshold, tile_rows)
-    places = nodes.select("node", "copies", "crowd", "embedding", F.posexplode("cells").alias("sort", "cell"))
+    sorts = nodes.selectExpr("node", "crowd", "ticks", "posexplode(arrays_zip(cells, sorted_ticks)) AS (sort, place)")
+    places = sorts.selectExpr("*", "place.cells AS cell", "place.sorted_ticks AS tick").drop("place")
     overfull = stored(_overfull_cells(places, tile_rows))
 
-    passes = (
-        stored(_search(places.where(F.col("sort").between(first, first + sorts_per_pass - 1)), overfull, plan))
-        for first in range(0, plan.n_sorted, sorts_per_pass)
-    )
+    def search(first: int) -> DataFrame:
+        shortlist = _shortlist(places.where(F.col("sort").between(first, first + sorts_per_pass - 1)), overfull, plan)
+        return stored(_verify(shortlist, nodes, plan))
+
+    passes = map(search, range(0, plan.n_sorted, sorts_per_pass))
     totals = F.sum("copies").alias("all_copies"), F.min("node").alias("root")
     crowds = with_group_totals(nodes.where("crowd IS NOT NULL"), ["crowd"], *totals)
     found = reduce(DataFrame.union, passes, crowds.selectExpr("node", "all_copies - copies AS n_links", "root"))
@@ -134,17 +168,37 @@ def link_similar_vectors(
     )
 
 
-def _cells(plan: SearchPlan) -> Column:
-    """The embedding's cell in each sorted projection."""
+def _survey(vectors: DataFrame, seed: int) -> tuple[int, float]:
+    """The number of vectors, and how often two of them have the same sign on a projection."""
+
+    def count_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, matrix in _by_length(batch["embedding"]):
+                n_positive = (matrix @ _directions(seed, matrix.shape[1], _SURVEY_PROJECTIONS) > 0).sum(axis=0)
+                columns = np.arange(_SURVEY_PROJECTIONS), n_positive, np.full_like(n_positive, len(matrix))
+                yield pa.record_batch(list(columns), ["projection", "n_positive", "n"])
+
+    counts = vectors.select("embedding").mapInArrow(count_signs, "projection long, n_positive long, n long")
+    shares = counts.groupBy("projection").agg(F.sum("n").alias("n_all"), F.expr("sum(n_positive) / sum(n) AS share"))
+    n_vectors, agreement = shares.selectExpr("max(n_all)", "round(avg(pow(share, 2) + pow(1 - share, 2)), 3)").first()
+    return n_vectors or 0, agreement or 0.5
 
-    @F.arrow_udf("array<long>")
-    def cells_of(embeddings: pa.Array) -> pa.Array:
+
+def _projected(plan: SearchPlan) -> Column:
+    """The embedding's ``ticks`` on the counted projections, and its ``cells`` and ``sorted_ticks`` on the others."""
+
+    @F.arrow_udf("ticks binary, cells array<long>, sorted_ticks array<short>")
+    def project(embeddings: pa.Array) -> pa.Array:
+        ticks = np.empty((len(embeddings), max(plan.n_projections, plan.n_sorted)), np.int16)
         cells = np.empty((len(embeddings), plan.n_sorted), np.int64)
         for chosen, matrix in _by_length(embeddings):
-            cells[chosen] = _project(matrix, plan)[1]
-        return pa.FixedSizeListArray.from_arrays(cells.ravel(), plan.n_sorted).cast(pa.list_(pa.int64()))
+            ticks[chosen], cells[chosen] = _project(matrix, plan)
+        counted = ticks[:, : plan.n_projections].astype(np.int8).ravel()
+        packed = binary_array(counted, np.arange(len(ticks) + 1) * plan.n_projections).cast(pa.binary())
+        columns = [packed, as_lists(cells), as_lists(ticks[:, : plan.n_sorted])]
+        return pa.StructArray.from_arrays(columns, ["ticks", "cells", "sorted_ticks"])
 
-    return cells_of("embedding")
+    return project("embedding")
 
 
 def _with_crowds(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
@@ -182,8 +236,11 @@ def _overfull_cells(places: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
-def _search(places: DataFrame, overfull: DataFrame, plan: SearchPlan) -> DataFrame:
-    """Search every tile: a whole cell, or one or two strips of an overfull one, but never two of its main crowd."""
+def _shortlist(places: DataFrame, overfull: DataFrame, plan: SearchPlan) -> DataFrame:
+    """The places that pass the count with another in their tile.
+
+    A tile is a whole cell, or one or two strips of an overfull one, but never two of its main crowd.
+    """
     strip = "IF(crowd = main_crowd, n_loose + pmod(xxhash64(node), n_strips - n_loose), pmod(xxhash64(node), n_loose))"
     tiles = (
         skew_join(places, overfull, ["sort", "cell"])
@@ -194,9 +251,21 @@ def _search(places: DataFrame, overfull: DataFrame, plan: SearchPlan) -> DataFra
         .withColumn("tile", F.expr("least(strip, partner) * n_strips + greatest(strip, partner)"))
         .drop("main_crowd", "n_loose", "n_strips")
     )
-    key = ["sort", "cell", "tile"]
-    grouped = spread(tiles, *key).groupBy(*key)
-    return grouped.applyInArrow(lambda tile: _search_tile(tile, plan), "node long, n_links long, root long")
+
+    def passing(tile: pa.Table) -> pa.Table:
+        has_partner = np.zeros(len(tile), bool)
+        for queries, others, _ in _candidates(tile, plan):
+            has_partner[queries] = has_partner[others] = True
+        return tile.filter(has_partner)
+
+    return spread(tiles, *_TILE).groupBy(*_TILE).applyInArrow(passing, tiles.schema)
+
+
+def _verify(shortlist: DataFrame, nodes: DataFrame, plan: SearchPlan) -> DataFrame:
+    """Fetch the shortlisted vectors to their tiles, and link those that are close enough."""
+    vectors = nodes.select("node", "copies", "embedding", "cells", "sorted_ticks").hint("merge")
+    tiles = spread(shortlist.join(vectors, "node"), *_TILE).groupBy(*_TILE)
+    return tiles.applyInArrow(lambda tile: _link_tile(tile, plan), "node long, n_links long, root long")
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -216,27 +285,34 @@ def _cosines(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     return rows @ others.T / np.outer(np.linalg.norm(rows, axis=1), np.linalg.norm(others, axis=1))
 
 
+def _directions(seed: int, length: int, n: int) -> np.ndarray:
+    return np.rint(np.random.default_rng([seed, length]).standard_normal((length, n)) * _GRID)
+
+
 def _project(matrix: np.ndarray, plan: SearchPlan) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's tick on every projection, and its cell in every sorted one. A cell holds vectors of one length."""
     (n_vectors, length), n_ticks = matrix.shape, max(plan.n_projections, plan.n_sorted)
-    shape = length, n_ticks + plan.n_sorted * plan.cell_bits
-    directions = np.rint(np.random.default_rng([plan.seed, length]).standard_normal(shape) * _GRID)
+    directions = _directions(plan.seed, length, n_ticks + plan.n_sorted * plan.cell_bits)
     projected = np.rint(matrix / np.linalg.norm(matrix, axis=1, keepdims=True) * _GRID) @ directions / _GRID**2
-    ticks = np.floor(projected[:, :n_ticks] / plan.window * _WINDOW_TICKS).clip(-16000, 16000)
+    ticks = np.floor(projected[:, :n_ticks] / plan.window * _WINDOW_TICKS).clip(-128, 127)
     signs = (projected[:, n_ticks:] > 0).reshape(n_vectors, plan.n_sorted, plan.cell_bits)
     return ticks.astype(np.int16), (length << plan.cell_bits) + signs @ (1 << np.arange(plan.cell_bits))
 
 
-def _search_tile(tile: pa.Table, plan: SearchPlan) -> pa.Table:
-    """For each linked vector of a tile, the rows that it links with here, and the least node that these links reach."""
+def _link_tile(tile: pa.Table, plan: SearchPlan) -> pa.Table:
+    """For each linked vector of a tile, the rows that it links with here, and the least node that these links reach.
+
+    A pair belongs to the first sorted projection in which it meets, so it is counted once in the whole search.
+    """
     tile = tile.sort_by("node")
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    matrix = _matrix(tile["embedding"])
-    crowds = pc.coalesce(tile["crowd"], -1 - nodes).to_numpy()
+    nodes, copies, matrix = tile["node"].to_numpy(), tile["copies"].to_numpy(), _matrix(tile["embedding"])
+    n_earlier = tile["sort"][0].as_py()
+    cells, ticks = (as_matrix(tile[name], plan.n_sorted).T[:n_earlier] for name in ("cells", "sorted_ticks"))
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for queries, others, is_candidate in _candidates(tile, *_project(matrix, plan), plan):
-        is_close = _cosines(matrix[queries], matrix[others]) >= plan.threshold
-        links = is_candidate & is_close & (crowds[queries, None] != crowds[others])
+    for queries, others, is_candidate in _candidates(tile, plan):
+        links = is_candidate & (_cosines(matrix[queries], matrix[others]) >= plan.threshold)
+        for cell, tick in zip(cells, ticks):
+            links &= (cell[queries, None] != cell[others]) | ~_collide(tick[queries], tick[others])
         n_links[queries] += links @ copies[others]
         n_links[others] += copies[queries] @ links
         a, b = np.nonzero(links)
@@ -244,37 +320,37 @@ def _search_tile(tile: pa.Table, plan: SearchPlan) -> pa.Table:
     return pa.table({"node": nodes, "n_links": n_links, "root": nodes[roots]}).filter(n_links > 0)
 
 
-def _candidates(
-    tile: pa.Table, ticks: np.ndarray, cells: np.ndarray, plan: SearchPlan
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Slide along the tile's sorted projection, and yield rows, further rows, and which of their pairs to verify.
-
-    A pair belongs to the first sorted projection in which it meets, so it is yielded once in the whole search.
-    """
-    sort = tile["sort"][0].as_py()
-    order = np.argsort(ticks[:, sort], kind="stable")
+def _candidates(tile: pa.Table, plan: SearchPlan) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Slide along the tile's sorted projection, and yield rows, further rows, and which of their pairs pass."""
+    ticks = flat_bytes(tile["ticks"])[0].view(np.int8).reshape(len(tile), -1).astype(np.int16)
+    tick, crowds = tile["tick"].to_numpy(), pc.coalesce(tile["crowd"], -1 - np.arange(len(tile))).to_numpy()
+    order = np.argsort(tick, kind="stable")
     rank = np.argsort(order)
     side = np.sign(pc.subtract(tile["strip"], tile["partner"]).to_numpy())[order]
     all_queries, all_others = order[side <= 0], order[side >= 0]
-    line = ticks[all_others, sort]
+    line = tick[all_others]
 
     for start in range(0, len(all_queries), _QUERY_ROWS):
         queries = all_queries[start : start + _QUERY_ROWS]
-        low, high = np.searchsorted(line, ticks[queries[[0, -1]], sort] + [-_WINDOW_TICKS, _WINDOW_TICKS + 1])
+        low, high = np.searchsorted(line, tick[queries[[0, -1]]] + [-_WINDOW_TICKS, _WINDOW_TICKS + 1])
         others = all_others[low if side.any() else start : high]
         collisions = np.zeros((len(queries), len(others)), np.uint8)
-        for own, theirs in zip(ticks[queries].T[: plan.n_projections], ticks[others].T.copy()):
+        for own, theirs in zip(ticks[queries].T, ticks[others].T.copy()):
             collisions += _collide(own, theirs).view(np.uint8)
-        passed = (collisions >= plan.min_collisions) & (side.any() | (rank[queries, None] < rank[others]))
-
-        has_any, is_met = passed.any(axis=1), passed.any(axis=0)
-        if has_any.any():
-            queries, others, passed = queries[has_any], others[is_met], passed[has_any][:, is_met]
-            for earlier in range(sort + 1):
-                in_one_cell = cells[queries, earlier, None] == cells[others, earlier]
-                meet = in_one_cell & _collide(ticks[queries, earlier], ticks[others, earlier])
-                passed &= meet if earlier == sort else ~meet
-            yield queries, others, passed
+        meet = _collide(tick[queries], tick[others]) & (side.any() | (rank[queries, None] < rank[others]))
+        queries, others, passed = _trimmed(queries, others, meet & (collisions >= plan.min_collisions))
+        is_near = _squared_gaps(ticks[queries].astype(float), ticks[others].astype(float)) <= plan.max_gap
+        if (passed := passed & is_near & (crowds[queries, None] != crowds[others])).any():
+            yield _trimmed(queries, others, passed)
+
+
+def _trimmed(queries: np.ndarray, others: np.ndarray, passed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    has_any, is_met = passed.any(axis=1), passed.any(axis=0)
+    return queries[has_any], others[is_met], passed[has_any][:, is_met]
+
+
+def _squared_gaps(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.square(rows).sum(axis=1)[:, None] - 2 * rows @ others.T + np.square(others).sum(axis=1)
 
 
 def _collide(queries: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from prospectra.llm import embedding_dedup
+from prospectra.llm import embedding_dedup, jobs
 from prospectra.llm.embedding_dedup import link_similar_vectors, plan_search
 from tests.llm.corpus import components, with_columns
 from tests.support.compare import tuples_of
@@ -35,8 +35,8 @@ def test_a_tight_crowd_is_counted_exactly_without_pairing_its_strips(spark, monk
     loose = unit(rng.standard_normal((60, 32)))
     crowd, fringe = turned(loose[[0] * 900], 0.995, rng), turned(loose[[0] * 10], 0.905, rng)
     matrix = rng.permutation(np.vstack([loose, crowd, crowd[:50], fringe]))
-    cells, search = [], embedding_dedup._search
-    monkeypatch.setattr(embedding_dedup, "_search", lambda *given: cells.append(given[1]) or search(*given))
+    cells, search = [], embedding_dedup._shortlist
+    monkeypatch.setattr(embedding_dedup, "_shortlist", lambda *given: cells.append(given[1]) or search(*given))
     vectors = table(spark, enumerate(matrix.tolist()))
     result = link_similar_vectors(vectors, recall=1 - 1e-9, cell_rows=600, tile_rows=100, sorts_per_pass=20)
     assert tuples_of(result) == by_comparing_all_pairs(matrix)
@@ -65,6 +65,32 @@ def test_pairs_right_at_the_threshold_are_found_as_often_as_promised(spark):
     assert 0.95 <= sum(n_links for _, n_links, *_ in result) / 3000 < 1
 
 
+@pytest.mark.parametrize(("background", "most_fetched"), [(0, 0.2), (0.5, 0.3), (0.7, 1)])
+def test_the_job_keeps_its_recall_when_vectors_lean_one_way(spark, tmp_path, monkeypatch, background, most_fetched):
+    rng = np.random.default_rng(4)
+    leaning = turned(unit(np.ones((4500, 64))), math.sqrt(background), rng)
+    matrix = np.vstack([leaning, turned(leaning[:300], 0.9001, rng)]).astype(np.float32)
+    table(spark, enumerate(matrix.tolist()), "float").write.parquet(f"{tmp_path}/embeddings.parquet")
+    passes, verify = [], embedding_dedup._verify
+    monkeypatch.setattr(embedding_dedup, "_verify", lambda *given: passes.append(given) or verify(*given))
+
+    found = np.array([row[1] for row in tuples_of(jobs.group_similar_embeddings(spark, str(tmp_path)))])
+    expected = (unit(matrix.astype(float)) @ unit(matrix.astype(float)).T >= 0.9).sum(axis=1) - 1
+    assert (found <= expected).all() and found.sum() >= 0.99 * expected.sum() >= 590
+    shortlist, _, plan = passes[0]
+    assert "embedding" not in shortlist.columns and (plan.cell_bits > 2) == (background > 0)
+    assert shortlist.count() <= most_fetched * len(matrix) * min(8, plan.n_sorted)
+
+
+def test_a_cosine_of_exactly_the_threshold_links_and_very_long_vectors_are_read_whole(spark):
+    long = np.random.default_rng(5).standard_normal(50_000)
+    other_end = np.concatenate([long[:40_000], -long[40_000:]])
+    rows = [[10.0, 0.0, 0.0, 0.0], [9.0, 3.0, 3.0, 1.0], [9.0 - 1e-9, -3.0, -3.0, -1.0]]
+    rows += [it.tolist() for it in (long, long + 0.1, other_end)]
+    result = link_similar_vectors(table(spark, enumerate(rows)))
+    assert tuples_of(result, "vec_id", "component_id") == [(0, 0), (1, 0), (2, 2), (3, 3), (4, 3), (5, 5)]
+
+
 def test_odd_vectors_and_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = list(enumerate(unusable * 2))
