@@ -1,10 +1,10 @@
 """Exact duplicates through an extendible-hash index on shared files, in Spark SQL functions only.
 
 The index has an *entry* for each distinct *key*, which is a text with A to Z in lower case. A *directory* maps the
-leading bits of a key's hash to a *bucket*, which is one Parquet file. An overfull bucket is split by one more bit, and
-the directory doubles to tell the halves apart, while other buckets keep several slots (Fagin et al., "Extendible
-Hashing", 1979). Each task owns a range of hashes. It compares the bytes of the keys that it receives, and keys that
-differ under one hash form a *chain*, so no verdict rests on a hash.
+leading bits of a key's hash to a *bucket*. An overfull bucket is split by one more bit, and the directory doubles to
+tell the halves apart, while other buckets keep several slots (Fagin et al., "Extendible Hashing", 1979). Each task owns
+a range of buckets and writes them in order to one Parquet file. It compares the bytes of the keys that it receives, and
+keys that differ under one hash form a *chain*, so no verdict rests on a hash.
 """
 
 from dataclasses import dataclass
@@ -81,7 +81,7 @@ def find_copies(
     directory, depth = _directory(loads, bucket_bytes, hash_bits)
     directory = write_table(directory, f"{folder}/directory")
     routed = _with_bucket(_with_hot_keys_merged(arrivals, loads, bucket_bytes // 4), directory, depth, hash_bits)
-    entries = write_table(_chained(routed, depth), f"{folder}/buckets", "bucket")
+    entries = write_table(_chained(routed, depth), f"{folder}/buckets")
 
     # The owners have compared every row with its entry, so the hash alone finds an entry that has no neighbour.
     verdicts = _verdicts(skew_join(probes, entries.where("chain_length = 1").drop("key"), ["hash"], "inner"))

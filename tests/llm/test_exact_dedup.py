@@ -3,6 +3,8 @@ import random
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from prospectra.llm.exact_dedup import HashIndex, drop_exact_copies, find_copies
 from prospectra.session import shared_folder
 from tests.llm.corpus import corpus, prose, with_columns
@@ -41,7 +43,8 @@ def test_only_overfull_buckets_are_split_and_verdicts_are_those_of_grouping(spar
     for slot in slots:
         spare_bits = index.depth - slot["local_depth"] + 1
         assert sum(n for bucket, n in loads.items() if bucket >> spare_bits == slot["slot"] >> spare_bits) > 8000
-    assert len(list(tmp_path.glob("buckets/bucket=*/*.parquet"))) == len(loads)
+    files = [pq.read_table(path)["bucket"].to_pylist() for path in sorted(tmp_path.glob("buckets/*.parquet"))]
+    assert len(files) == 3 and sum(files, []) == sorted(sum(files, [])) and sum(map(len, map(set, files))) == len(loads)
 
 
 def test_colliding_keys_are_chained_and_told_apart_by_their_bytes(spark, tmp_path):
