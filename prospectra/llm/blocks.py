@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prospectra.llm.arrays import offsets_of
@@ -34,10 +34,15 @@ class Blocks:
         return self.rows.groupBy("block").cogroup(mail.groupBy("address")).applyInArrow(function, schema)
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns that is never negative."""
+    return F.shiftrightunsigned(F.xxhash64(*rows.columns), 1)
+
+
 def deal_into_blocks(rows: DataFrame, total_bytes: int, block_bytes: int) -> Blocks:
     """Spread the distinct rows evenly. Equal rows are merged before the shuffle, so copies cannot swell a block."""
     count = max(rows.sparkSession.sparkContext.defaultParallelism, -(-total_bytes // block_bytes))
-    hashed = rows.withColumn("row_hash", F.shiftrightunsigned(F.xxhash64(*rows.columns), 1))
+    hashed = rows.withColumn("row_hash", row_hash(rows))
     block = F.shiftright(F.shiftright("row_hash", 31) * count, 32).cast("int").alias("block")
     members = hashed.groupBy(block).agg(F.collect_set(F.struct(*hashed.columns)).alias("members"))
     return Blocks(members.select("block", F.inline_outer("members")), count)

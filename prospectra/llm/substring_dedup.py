@@ -22,15 +22,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prospectra.llm import arrays
-from prospectra.llm.blocks import BLOCK_BYTES, corpus_counts, count_repeats, deal_into_blocks, opened, packets
+from prospectra.llm.blocks import BLOCK_BYTES, corpus_counts, count_repeats, deal_into_blocks, opened, packets, row_hash
 from prospectra.llm.columns import whole_text
+from prospectra.operators.joins import skew_join
 
 _WINDOW_PACKETS = (
     "address int, sender int, high array<long>, low array<long>, doc_id array<long>, start array<int>, "
     "settled array<boolean>"
 )
 _REPEAT_PACKETS = "address int, sender int, start array<int>"
-_RESULT = "doc_id long, text binary, n_words long, n_removed long, removed array<struct<start: long, stop: long>>"
+_RESULT = (
+    "row_hash long, doc_id long, text binary, n_words long, n_removed long, "
+    "removed array<struct<start: long, stop: long>>"
+)
 
 # What a row weighs in a block apart from its text.
 _ROW_BYTES = 24
@@ -59,11 +63,11 @@ def cut_repeated_passages(
     Earlier means in a document with a smaller id, or further up in the same one. Windows are judged on the input and
     compared by 128-bit fingerprints. A longer ``period`` means fewer but shorter anchors, and the same result.
 
-    Returns ``doc_id``, the remaining ``text`` with its own spacing, ``n_words``, ``n_removed``, and the ``removed``
-    ranges of word positions. Null text counts as empty, and a text of fewer words than a window is unchanged. Rows
-    with the same id and text are one document and yield one row. Documents without an id come last, and those that
-    share an id are ordered by a hash of id and text. Other columns are ignored. A text longer than ``block_bytes`` is
-    read whole by one task, and an empty table gives no rows.
+    Each row gives ``doc_id``, the remaining ``text`` with its own spacing, ``n_words``, ``n_removed``, and the
+    ``removed`` ranges of word positions. Null text counts as empty, and a text of fewer words than a window is
+    unchanged. Rows with the same id and text are one document, and fare alike. Documents without an id come last, and
+    those that share an id are ordered by a hash of id and text. Other columns are ignored. A text longer than
+    ``block_bytes`` is read whole by one task, and an empty table gives no rows.
     """
     if not 1 <= period <= min(window, _LONGEST_PERIOD):
         raise ValueError(f"The period must be from 1 to the window length, and at most {_LONGEST_PERIOD}.")
@@ -76,7 +80,15 @@ def cut_repeated_passages(
     windows = blocks.apply(shared_anchors, lambda block, mail: _extend(anchoring, block, mail), _WINDOW_PACKETS)
     repeats = windows.groupBy("address").applyInArrow(_all_but_earliest, _REPEAT_PACKETS)
     remaining = blocks.apply(repeats, lambda block, mail: _cut(window, block, mail), _RESULT)
-    return remaining.withColumn("text", F.col("text").cast("string"))
+    return _with_repeats(remaining, rows).drop("row_hash").withColumn("text", F.col("text").cast("string"))
+
+
+def _with_repeats(results: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each distinct row's result as often as the row occurs. Unique ids show at little cost that none repeats."""
+    if rows.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return results
+    occurrences = rows.select(F.struct("doc_id", row_hash(rows).alias("row_hash")).alias("key"))
+    return skew_join(occurrences, results.withColumn("key", F.struct("doc_id", "row_hash")), ["key"]).drop("key")
 
 
 def _in_corpus_order(block: pa.Table) -> pa.Table:
@@ -166,6 +178,7 @@ def _cut(window: int, block: pa.Table, repeats: pa.Table) -> pa.Table:
     ranges = pa.StructArray.from_arrays([firsts - bounds[owners], stops - bounds[owners]], ["start", "stop"])
     return pa.table(
         {
+            "row_hash": block["row_hash"],
             "doc_id": block["doc_id"],
             "text": texts.cast(pa.binary()),
             "n_words": np.diff(bounds),

@@ -75,8 +75,8 @@ def judge_urls(
     null and the verdict is ``default``.
 
     Every row is kept, repeated ones too, and columns with those four names are replaced. An empty table stays empty.
-    ``max_rules`` bounds the broadcast, which takes about a kilobyte per rule in each Python worker; a longer list is
-    refused.
+    A URL of any length is judged and returned whole. ``max_rules`` bounds the broadcast, which takes about a kilobyte
+    per rule in each Python worker; a longer list is refused.
     """
     rules = list(islice(rules, max_rules + 1))
     if len(rules) > max_rules:

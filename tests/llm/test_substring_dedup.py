@@ -85,6 +85,7 @@ def test_odd_rows(spark):
         (2, 0, ""),
         (3, 0, " \n"),
         (4, 0, passage),
+        (4, 0, passage),
         (5, 49, "la "),
         (6, 0, twice),
         (6, 30, ""),
