@@ -1,11 +1,13 @@
 """Intermediate tables in the shared folder. They cut lineage, so a lost executor costs only the current step."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prospectra.session import fresh_folder, temporary_setting
+from prospectra.session import fresh_folder, scratch_folder, scratch_scope, temporary_setting
+from prospectra.sources import files
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -23,7 +25,22 @@ def write_table(rows: DataFrame, path: str, *partition_columns: str) -> DataFram
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once. Unlike a checkpoint, the result has a known size and is read column by column."""
-    return write_table(rows, fresh_folder(rows.sparkSession))
+    return write_table(rows, scratch_folder(rows.sparkSession))
+
+
+def resumed_table(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Read the finished table at ``path``, or else write ``build()`` there and free its intermediate tables.
+
+    What a stopped write left is neither read nor removed. The next attempt goes to ``<path>.1``, and so on.
+    """
+    for attempt in count():
+        folder = f"{path}.{attempt}" if attempt else path
+        if not files.exists(spark, folder):
+            with scratch_scope(spark):
+                write_table(build(), folder)
+            files.touch(spark, f"{folder}/_SUCCESS")
+        if files.exists(spark, f"{folder}/_SUCCESS"):
+            return spark.read.parquet(folder)
 
 
 @contextmanager
