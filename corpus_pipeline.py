@@ -4,40 +4,67 @@ Each stage takes the session, what the stage before it kept, and the data folder
 that they were given, whatever those are called. An empty table stays empty.
 """
 
+import warnings
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospectra.llm import exact_dedup, jaccard_join, jobs, language_id, mixing, tokenization
-from prospectra.llm.scratch import write_table
+from prospectra.llm.scratch import resumed_table
 from prospectra.session import fresh_folder
 
 MIN_LANGUAGE_SCORE = 0.65
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or fit no learned language clearly. Without labels, none stays."""
+    """Drop the texts that are null, have no letter, or fit no learned language clearly.
+
+    A text that two languages tie for goes, and repeated rows fare alike. A null label or id only keeps a row from
+    teaching or from being held out. A very long text is scored whole, but not learned from. If no language can be
+    learned there is no ground to reject one, so every text with a letter stays, with a warning.
+    """
     model = language_id.train_language_model(docs.where(~jobs.is_held_out()))
+    if not model.trees:
+        warnings.warn("No document teaches a language, so only texts without letters are dropped.")
+        return docs.where(language_id.has_letter())
     predicted = language_id.predict_languages(docs.select("text", F.struct("*").alias("row")), model)
     return predicted.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the texts that are equal but for the case of A to Z, keep one row of that with the largest id."""
+    """Of the texts that are equal but for the case of A to Z, keep one row of that with the largest id.
+
+    Null text equals empty text, and a null id ranks lowest. Repeated rows, and rows that tie in id and text, leave
+    one. Texts of any length are compared to their last byte.
+    """
     return exact_dedup.drop_exact_copies(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group that five-word shingles connect at a similarity of 0.8, keep the document with the least id."""
+    """Of each group that five-word shingles connect at a similarity of 0.8, keep the document with the least id.
+
+    A pair exactly at 0.8 is connected. A null or wordless text joins no group, a null id ranks last, and a hash of the
+    text settles equal ids. Repeated rows leave one. All shingles of a very long text count.
+    """
     return jaccard_join.drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, excerpt or leave out documents so that each source has its target number of words."""
+    """Repeat, excerpt or leave out documents so that each source comes within about a block of its target in words.
+
+    Null is a source like any other, and null or wordless texts go. Repeated rows each count, and equal quotients favour
+    the first source by code point. A very long text may be taken in part, from anywhere in it.
+    """
     return mixing.mixed_documents(docs, jobs.standard_mix(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row of the mix its ``ids``, and say whether decoding them restores its text."""
+    """Give each row of the mix its ``ids``, and say whether decoding them restores its text.
+
+    Null text is encoded as empty text, and a text of any length is encoded whole. Of equal merges the leftmost comes
+    first. Every row stays, repeated ones too.
+    """
     return tokenization.round_trip(docs, jobs.standard_piece_model()).selectExpr(
         "doc_id", "lang", "source", "ids", "bigint(size(ids)) n_tokens", "decoded = coalesce(text, '') AS round_trips"
     )
@@ -53,9 +80,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each is written as Parquet below a new folder and read back."""
+    """Apply the stages to the ``documents`` table. Each is written as Parquet below the output folder and read back.
+
+    Naming the folder of a stopped run resumes it after its last finished stage, so new documents need a new folder. A
+    stage's intermediate tables are removed as soon as its output is written.
+    """
     folder = out_dir or fresh_folder(spark)
     docs = jobs.read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = resumed_table(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
