@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -7,6 +8,7 @@ import corpus_pipeline
 from prospectra.llm import __main__ as command
 from prospectra.llm import jobs
 from prospectra.registry import result_sql
+from prospectra.session import shared_folder
 from tests.llm.corpus import corpus, edited, prose, split, with_columns
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 
@@ -20,6 +22,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, tokenizer_
     langs = ["en", "fr", "de"] * 12
     clean = [(n, prose(150, n, lang), lang, ("a", "b", "c", None)[n % 4]) for n, lang in enumerate(langs)]
     no_language = [(50, None, "en", "a"), (51, "", None, None), (52, "1 + 1 = 2", "en", "a")]
+    no_language += [(53, "Сегодня в городе идёт снег.", None, "a"), (54, "9f86d081884c7d659a2feaa0c55ad015", None, "a")]
     copies = [(60, clean[0][1].upper(), "en", "a"), clean[1], (None, clean[2][1], None, "c")]
     near_copies = [(70, edited(clean[3][1], 2, 1), "en", None), (71, edited(clean[0][1], 1, 1), "en", "a")]
     docs = with_columns(corpus(spark, clean + no_language + copies + near_copies), "score", "kept", "row", "ids")
@@ -35,10 +38,45 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, tokenizer_
     words = Counter()
     for source, text in tuples_of(stages[-1], "source", "text"):
         words[source] += len(split(text))
-    assert words == {"a": 2700, "b": 1800, "c": 900, None: 2700}
+    assert words == {"a": 2700, "b": 7 * 256, "c": 4 * 256, None: 10 * 256}
     assert Counter(n for (n,) in tuples_of(result.where("round_trips AND n_tokens > 2"), "doc_id")) == mixed
 
 
+def test_a_stopped_run_resumes_where_it_was_and_leaves_no_scratch(spark, tmp_path, tokenizer_dir, monkeypatch):
+    rows = [(n, prose(256, n), "en", "a") for n in range(11)] + [(11, prose(256 * 401, 11), "en", "a")]
+    scratch, calls = set(Path(shared_folder(spark)).rglob("*")), []
+
+    def watched(name, stage):
+        def call(*arguments):
+            calls.append(name)
+            result = stage(*arguments)
+            if len(calls) == 4:
+                (tmp_path / "stages" / name / "_temporary").mkdir(parents=True)
+                raise InterruptedError
+            return result
+
+        return name, call
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*it) for it in corpus_pipeline.STAGES])
+    with pytest.raises(InterruptedError):
+        run_on(spark, corpus(spark, rows), tmp_path)
+    resumed, again = (corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages") for _ in range(2))
+    assert calls == ["language_id", "exact_dedup", "near_dedup", "source_mix", "source_mix", "tokenize"]
+    assert set(Path(shared_folder(spark)).rglob("*")) <= scratch
+
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/stages/near_dedup").drop("n_chars")) == rows
+    mixed = tuples_of(spark.read.parquet(f"{tmp_path}/stages/source_mix.1"), "text")
+    assert sum(len(split(text)) for (text,) in mixed) == 1.5 * 256 * 412
+    assert tuples_of(resumed, "round_trips") == tuples_of(again, "round_trips") == [(True,)] * len(mixed)
+
+
+def test_without_labels_the_language_stage_warns_and_keeps_every_text_with_a_letter(spark):
+    with pytest.warns(UserWarning, match="No document teaches"):
+        kept = corpus_pipeline.keep_identified_languages(spark, corpus(spark, [(1, "word"), (2, "1"), (3, None)]), "")
+    assert tuples_of(kept, "doc_id") == [(1,)]
+
+
+@pytest.mark.filterwarnings("ignore:No document teaches")
 def test_an_empty_table_stays_empty(spark, tmp_path, tokenizer_dir):
     result = run_on(spark, corpus(spark, []), tmp_path)
     assert result.isEmpty() and result.columns == ["doc_id", "lang", "source", "ids", "n_tokens", "round_trips"]
