@@ -14,13 +14,11 @@ inside it, and Spark cuts out what a job needs.
 
 import re
 import sys
-from array import array
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cache, partial
 from html import unescape
 from html.entities import html5
-from itertools import count, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -54,11 +52,11 @@ _TOKEN_FORMS = (
 _TOKEN = "|".join(_TOKEN_FORMS)
 
 _TOKENS = re.compile(f"(?is)<({_TOKEN})".encode())
+_PLAIN_TAG = re.compile(rb"""(?i)</.*>|<(?!script|style)[a-z](?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])))*+>""")
 _TAG = re.compile(rf"(?ai)(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>")
 _ATTRIBUTE = re.compile(r"""(?a)([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENTITY = re.compile("&(#[0-9A-Za-z]+;?|[0-9A-Za-z]+[;=]?)")
-_AMPERSAND = ord("&")
 _SPACE_FLAGS = bytes(code < 128 and chr(code) in WHITE_SPACE for code in range(256))
 _WIDE_SPACES = [space.encode() for space in WHITE_SPACE if not space.isascii()]
 
@@ -157,9 +155,11 @@ def _cut(text: Column, span: Column) -> Column:
 
 def _scan(pages: list[bytes], selects: Mapping[str, Select]) -> pa.Array:
     """Lay the tokens of all pages end to end. An element is the index of its start tag and that of its end."""
+    tokens, pieces, bounds = _tokenize(pages)
     wants_text = any(select.searches or "text" in select.fields.split() for select in selects.values())
-    tokens, which, bounds, text = _tokenize(pages, wants_text)
-    tags, numbers = [_TAG.match(token.decode()) for token in tokens], {}
+    text, distinct = _Text(pieces) if wants_text else None, tokens.dictionary_encode()
+    tags = [_TAG.match(token.decode()) for token in distinct.dictionary.to_pylist()]
+    which, numbers = distinct.indices.to_numpy(), {}
     names, effects = np.array([_classify(tag, numbers) for tag in tags], np.int32).reshape(-1, 2).T.take(which, axis=1)
 
     # Pages made from one template have the same tags in the same order, so their nesting is worked out once.
@@ -172,15 +172,15 @@ def _scan(pages: list[bytes], selects: Mapping[str, Select]) -> pa.Array:
     def selection(select: Select) -> pa.Array:
         starts = starts_of(select.tags)
         if select.outermost:
-            starts = starts[starts >= np.maximum.accumulate(np.append(0, starts + lengths[starts]))[:-1]]
+            starts = starts[_is_outermost(starts, starts + lengths[starts])]
         ends, firsts = starts + lengths[starts], np.searchsorted(starts, bounds)
         columns, searches = {}, dict(select.searches)
         for field in select.fields.split():
             if field == "text":
                 searches[field] = Piece(None, ())
             else:
-                distinct, places = np.unique(which[starts], return_inverse=True)
-                columns[field] = pa.array([_tag_field(tags[it], field) for it in distinct], pa.string()).take(places)
+                used, places = np.unique(which[starts], return_inverse=True)
+                columns[field] = pa.array([_tag_field(tags[it], field) for it in used], pa.string()).take(places)
         if searches:
             spans = text.stripped(text.offsets[starts], text.offsets[ends])
             origins = np.repeat(text.offsets[bounds[:-1]], np.diff(firsts))
@@ -193,30 +193,56 @@ def _scan(pages: list[bytes], selects: Mapping[str, Select]) -> pa.Array:
         return pa.ListArray.from_arrays(_ints(firsts), _structs(columns))
 
     columns = {name: selection(select) for name, select in selects.items()}
-    return _structs(columns | {"text": pa.array(text.pages, pa.binary())} if wants_text else columns)
+    if wants_text:
+        columns["text"] = _slices(text.data, text.offsets[bounds[:-1]], text.offsets[bounds[1:]])
+    return _structs(columns)
 
 
-def _tokenize(pages: list[bytes], wants_text: bool) -> tuple[list[bytes], np.ndarray, np.ndarray, "_Text"]:
-    """The distinct tokens, which of them each token is, where each page's tokens begin, and the text between them."""
-    numbers, decode = defaultdict(count().__next__), cache(lambda piece: _decode(piece.decode()).encode())
-    which, bounds, texts, lengths = array("i"), [0], [], array("i")
-    for page in pages:
-        parts = _TOKENS.split(page)
-        which.fromlist([numbers[token] for token in parts[1::2]])
-        bounds.append(len(which))
-        if wants_text:
-            pieces = [decode(piece) if _AMPERSAND in piece else piece for piece in parts[2::2]]
-            texts.append(b"".join(pieces))
-            lengths.fromlist(list(map(len, pieces)))
-    return list(numbers), np.array(which, np.int32), np.array(bounds), _Text(texts, _offsets(lengths))
+def _tokenize(pages: list[bytes]) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """All tokens without their "<", the text after each, and where each page's tokens begin.
+
+    Most tokens are plain tags that end at the next ">", which is checked once for each distinct one. Only at the other
+    places does the token pattern have to be tried.
+    """
+    data, page_ends = b"".join(pages), _offsets(list(map(len, pages)))
+    starts, closes = (_matches(data, bracket, False)[0] for bracket in (b"<", b">"))
+    starts, following = starts[:-1], starts[1:]
+    limits = page_ends[page_ends.searchsorted(starts, "right")]
+    stops = np.minimum(closes[closes.searchsorted(starts)] + 1, np.minimum(following, limits))
+    guesses = _slices(data, starts, stops).dictionary_encode()
+    is_token = np.array(list(map(_PLAIN_TAG.fullmatch, guesses.dictionary.to_pylist())), bool)[guesses.indices]
+    done = 0
+    for at in np.flatnonzero(~is_token).tolist():
+        if starts[at] >= done and (match := _TOKENS.match(data, starts[at], limits[at])):
+            is_token[at], stops[at], done = True, match.end(), match.end()
+    kept = np.flatnonzero(is_token)[_is_outermost(starts[is_token], stops[is_token])]
+    starts, stops = starts[kept], stops[kept]
+    text_ends = np.minimum(np.append(starts[1:], len(data)), limits[kept])
+    return _slices(data, starts + 1, stops), _slices(data, stops, text_ends), starts.searchsorted(page_ends)
+
+
+def _slices(data: bytes, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """Ascending ranges of the bytes, which must not overlap."""
+    edges = np.append(np.column_stack([starts, stops]), len(data)).astype(np.int32)
+    with_gaps = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+    return with_gaps.take(np.arange(0, len(with_gaps), 2))
+
+
+def _is_outermost(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    return starts >= np.maximum.accumulate(np.append(0, stops))[:-1]
 
 
 class _Text:
     """The decoded texts after all tokens, end to end. It is searched once, and spans find matches by bisection."""
 
-    def __init__(self, pages: list[bytes], offsets: np.ndarray) -> None:
-        data = b"".join(pages)
-        self.pages, self.offsets, self.matches = pages, offsets, cache(partial(_matches, data))
+    def __init__(self, pieces: pa.Array) -> None:
+        has_entity = pc.match_substring_regex(pieces, "&")
+        spelt = pieces.filter(has_entity).dictionary_encode()
+        decoded = pa.array([_decode(piece.decode()).encode() for piece in spelt.dictionary.to_pylist()], pa.binary())
+        pieces = pc.replace_with_mask(pieces, has_entity, decoded.take(spelt.indices))
+        self.offsets = _offsets(pc.binary_length(pieces).to_numpy())
+        self.data = data = bytes(pieces.buffers()[2] or b"")[: self.offsets[-1]]
+        self.matches = cache(partial(_matches, data))
         for space in _WIDE_SPACES:
             data = data.replace(space, b" " * len(space)) if space[0] in data else data
         self.is_space = np.frombuffer(data.translate(_SPACE_FLAGS) + b"\0", bool)

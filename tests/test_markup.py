@@ -2,10 +2,12 @@
 
 import random
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from prospectra.functions import markup
 from prospectra.functions.markup import FirstOf, Piece, Select, script_texts, select_elements, start_tags, with_texts
 from prospectra.operators.harvest import link_candidates
 from prospectra.registry import JOBS
@@ -97,6 +99,17 @@ def test_both_scanners_agree_with_the_standard_library_on_tag_soup(spark):
     assert tags == [[it.tag for it in root.all("td", "form")] for root in roots]
 
 
+def test_the_shortcut_for_plain_tags_finds_the_tokens_of_the_pattern():
+    pieces = [b"<", b"<", b">", b"<a", b"</a", b"<b>", b" c=", b"=", b'"', b"'", b"\n", b"<!--", b"-->", b"x", b"/"]
+    pieces += [b"<?", b"<script>", b"</script>", b"<STYLE ", b"</style", b"<scripted>"]
+    chance = random.Random(2)
+    pages = [b"".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(20_000)]
+    tokens, texts, bounds = markup._tokenize(pages)
+    found = list(zip(tokens.to_pylist(), texts.to_pylist()))
+    expected = [list(zip(parts[1::2], parts[2::2])) for parts in map(markup._TOKENS.split, pages)]
+    assert [found[first:stop] for first, stop in pairwise(bounds)] == expected
+
+
 def test_searches_by_span_equal_searches_of_each_text(spark):
     pieces = ["<td>", "<td>", "</td>", "<tr>", "</tr>", "a", "a", "b", "é", ":", " ", "\n", "&nbsp;", "\u2003"]
     chance = random.Random(1)
