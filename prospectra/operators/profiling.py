@@ -13,7 +13,7 @@ from prospectra.functions.scores import CUTOFF_FIELD, number, number_text
 from prospectra.functions.text import is_blank, is_filled
 from prospectra.operators.ranking import leaders
 from prospectra.schemas import CONTENT_FIELDS, PAGE_FIELDS, RECORD_FIELDS, RUN
-from prospectra.session import checkpoint
+from prospectra.session import checkpoint, run_together
 
 LEADERS, BINS = 10, 20
 
@@ -119,8 +119,9 @@ def _histogram(numbers: DataFrame, bins: int) -> DataFrame:
     values = numbers.where("text IS NOT NULL").withColumn("key", order_key("text"))
     low, high, longest = values.agg(F.min_by("text", "key"), F.max_by("text", "key"), F.max(F.length("text"))).first()
     edges = _bin_edges(low or "0", high or "0", bins, longest or 1)
-    lower_edges = F.lit([f"{edge:f}" for edge in edges[:-1]])
-    bin_number = F.size(F.filter(lower_edges, lambda edge: order_key(edge) <= F.col("key")))
+    edge_keys = F.transform(F.split(F.lit(" ".join(f"{edge:f}" for edge in edges[:-1])), " "), order_key)
+    [lower_keys] = values.sparkSession.sql("VALUES (0)").select(edge_keys).first()
+    bin_number = F.expr(f"size(filter(split('{' '.join(lower_keys)}', ' '), edge -> edge <= key))")
     filled = values.groupBy(bin_number.alias("bin")).agg(F.sum("count").alias("n"))
     counts = filled.agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("counts"))
     all_bins = counts.where("size(counts) > 0").selectExpr("counts", f"explode(sequence(1, {bins})) AS bin")
@@ -143,7 +144,11 @@ def catalogue_report(records: DataFrame) -> DataFrame:
     The records are read twice: once for completeness, and once to count the values that all other sections need.
     """
     sizes = {"university": "universities", "institution": "institutions", "bac_type": "bac_types"}
-    counts = checkpoint(value_counts(records.withColumn("records", F.lit("")), ["records", *sizes, CUTOFF_FIELD]))
+    counts, completeness = run_together(
+        records.sparkSession,
+        lambda: checkpoint(value_counts(records.withColumn("records", F.lit("")), ["records", *sizes, CUTOFF_FIELD])),
+        lambda: checkpoint(strict_completeness(records)),
+    )
 
     def counted(field: str) -> DataFrame:
         return counts.where(F.col("field") == field).select("value", "n_records")
@@ -152,7 +157,7 @@ def catalogue_report(records: DataFrame) -> DataFrame:
     numbers = counted(CUTOFF_FIELD).select(number_text("value").alias("text"), F.col("n_records").alias("count"))
     sections = {
         "overview": counts.where(F.col("field") != CUTOFF_FIELD).groupBy("field").agg(size).replace(sizes),
-        "completeness": strict_completeness(records).select("field", "percent"),
+        "completeness": completeness.select("field", "percent"),
         "top_universities": _leading(counted("university"), "value", LEADERS).select("value", "share_percent"),
         "bac_types": counted("bac_type"),
         "score_histogram": _histogram(numbers, BINS).select("bin", "n_scores"),

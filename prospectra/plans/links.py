@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from prospectra import layout
 from prospectra.functions.urls import form_value
 from prospectra.operators import captures, discovery, harvest, link_lists
-from prospectra.operators.ranking import top_per_key
+from prospectra.operators.ranking import drop_copies, top_per_key
 from prospectra.plans import inputs
 from prospectra.schemas import LINK_FIELDS, RUN
 from prospectra.session import checkpoint, run_together
@@ -27,14 +27,14 @@ def track_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every programme link from the search results: popup anchors, coded table cells and direct anchors."""
-    return harvest.link_candidates(read_table(spark, data_dir, "responses")).distinct()
+    return harvest.link_candidates(_distinct_searches(spark, data_dir))
 
 
 def harvest_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one link per programme code on each search result, preferring popup, then cell, then direct links."""
     track = form_value("params", layout.TRACK_FIELD).alias("bac_value")
-    pages = inputs.search_results(spark, data_dir).select("response_id", "site", track, "links")
-    links = harvest.link_rows(pages).distinct()
+    pages = harvest.search_results(_distinct_searches(spark, data_dir)).select("response_id", "site", track, "links")
+    links = harvest.link_rows(pages)
     return links.select("response_id", "ramz_code", "position", "site", "bac_value", "found_by", "ramz_id", "url")
 
 
@@ -155,3 +155,9 @@ def write_link_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None
     snapshots = exports.link_snapshot_table(OutputFolder(spark, out_dir))
     snapshots.append(link_lists.numbered_links(dedup_keep_first(spark, data_dir)))
     return snapshots.read()
+
+
+def _distinct_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A page's links can outweigh it many times, so repeats are dropped from the pages and each is read once."""
+    searches = captures.served_pages(read_table(spark, data_dir, "responses")).where("params IS NOT NULL")
+    return drop_copies(searches, "response_id")

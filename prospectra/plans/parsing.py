@@ -18,11 +18,13 @@ def parse_pages(
     """Turn each archived page into a 20-field record, or reject it for absent HTML or a bad link.
 
     One pass writes the table ``parsed``, with the parts ``kind=record`` and ``kind=reject``. ``parse_counts`` sums
-    them up per run.
+    them up per run. Repeated pages are dropped first, so each is parsed once, and the one shuffle that this takes also
+    evens out the parsing, which costs far more, however the archive's files are laid out.
     """
     folder = OutputFolder(spark, out_dir)
-    parsed = parsing.parse_archive(_archive(spark, data_dir), F.current_timestamp(), rules.labels)
-    stored = folder.table("parsed", partition_by="kind").replace(drop_copies(parsed, "raw_id"))
+    pages = drop_copies(_archive(spark, data_dir), "raw_id")
+    parsed = parsing.parse_archive(pages, F.current_timestamp(), rules.labels)
+    stored = folder.table("parsed", partition_by="kind").replace(parsed)
     folder.save("parse_counts", stored.groupBy(*RUN, "kind", "reject_reason").agg(F.count("*").alias("n_pages")))
     return parsing.parse_results(stored, "raw_id", "reject_reason")
 
