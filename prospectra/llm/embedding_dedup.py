@@ -46,6 +46,9 @@ _MAX_CELL_BITS = 40
 # Projections are rounded down to ticks, of which a window reaches this many to either side.
 _WINDOW_TICKS = 16
 
+# Ticks end here, so that no window wraps around in a byte. That can add a collision but never takes one away.
+_LAST_TICK = 119
+
 # Vectors and directions are projected as integers on this grid. Such sums are exact, so all tasks agree on them.
 _GRID = 1 << 16
 
@@ -187,13 +190,13 @@ def _survey(vectors: DataFrame, seed: int) -> tuple[int, float]:
 def _projected(plan: SearchPlan) -> Column:
     """The embedding's ``ticks`` on the counted projections, and its ``cells`` and ``sorted_ticks`` on the others."""
 
-    @F.arrow_udf("ticks binary, cells array<long>, sorted_ticks array<short>")
+    @F.arrow_udf("ticks binary, cells array<long>, sorted_ticks array<byte>")
     def project(embeddings: pa.Array) -> pa.Array:
-        ticks = np.empty((len(embeddings), max(plan.n_projections, plan.n_sorted)), np.int16)
+        ticks = np.empty((len(embeddings), max(plan.n_projections, plan.n_sorted)), np.int8)
         cells = np.empty((len(embeddings), plan.n_sorted), np.int64)
         for chosen, matrix in _by_length(embeddings):
             ticks[chosen], cells[chosen] = _project(matrix, plan)
-        counted = ticks[:, : plan.n_projections].astype(np.int8).ravel()
+        counted = ticks[:, : plan.n_projections].ravel()
         packed = binary_array(counted, np.arange(len(ticks) + 1) * plan.n_projections).cast(pa.binary())
         columns = [packed, as_lists(cells), as_lists(ticks[:, : plan.n_sorted])]
         return pa.StructArray.from_arrays(columns, ["ticks", "cells", "sorted_ticks"])
@@ -294,9 +297,9 @@ def _project(matrix: np.ndarray, plan: SearchPlan) -> tuple[np.ndarray, np.ndarr
     (n_vectors, length), n_ticks = matrix.shape, max(plan.n_projections, plan.n_sorted)
     directions = _directions(plan.seed, length, n_ticks + plan.n_sorted * plan.cell_bits)
     projected = np.rint(matrix / np.linalg.norm(matrix, axis=1, keepdims=True) * _GRID) @ directions / _GRID**2
-    ticks = np.floor(projected[:, :n_ticks] / plan.window * _WINDOW_TICKS).clip(-128, 127)
+    ticks = np.floor(projected[:, :n_ticks] / plan.window * _WINDOW_TICKS).clip(-_LAST_TICK, _LAST_TICK)
     signs = (projected[:, n_ticks:] > 0).reshape(n_vectors, plan.n_sorted, plan.cell_bits)
-    return ticks.astype(np.int16), (length << plan.cell_bits) + signs @ (1 << np.arange(plan.cell_bits))
+    return ticks.astype(np.int8), (length << plan.cell_bits) + signs @ (1 << np.arange(plan.cell_bits))
 
 
 def _link_tile(tile: pa.Table, plan: SearchPlan) -> pa.Table:
@@ -322,7 +325,7 @@ def _link_tile(tile: pa.Table, plan: SearchPlan) -> pa.Table:
 
 def _candidates(tile: pa.Table, plan: SearchPlan) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Slide along the tile's sorted projection, and yield rows, further rows, and which of their pairs pass."""
-    ticks = flat_bytes(tile["ticks"])[0].view(np.int8).reshape(len(tile), -1).astype(np.int16)
+    ticks = flat_bytes(tile["ticks"])[0].view(np.int8).reshape(len(tile), -1)
     tick, crowds = tile["tick"].to_numpy(), pc.coalesce(tile["crowd"], -1 - np.arange(len(tile))).to_numpy()
     order = np.argsort(tick, kind="stable")
     rank = np.argsort(order)
@@ -355,7 +358,7 @@ def _squared_gaps(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def _collide(queries: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Which of ``others`` lie in the window around each query. Unsigned, those before the window are far beyond it."""
-    return (others - (queries - _WINDOW_TICKS)[:, None]).view(np.uint16) <= 2 * _WINDOW_TICKS
+    return (others - (queries - _WINDOW_TICKS)[:, None]).view(np.uint8) <= 2 * _WINDOW_TICKS
 
 
 def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
