@@ -9,19 +9,24 @@ from prospectra.session import shuffle_partitions
 
 # At most this many keys are salted, which bounds their broadcast. Any other key holds under 0.1% of the rows.
 _MAX_HOT_KEYS = 1000
+_HOT_ROWS = 10_000
+
+_SPLITTING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
 def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """An equi-join that adaptive execution can always split where a key is hot.
+    """An inner, left, semi or anti equi-join that is split where a key is hot among ``rows``.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle and nothing later relies on its
-    partitioning. That fails in the commonest case, when ``table`` was just reduced by the same keys. Joining on
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing later relies on
+    its partitioning. That fails in the commonest case, when ``table`` was just reduced by the same keys. Joining on
     the keys' hash as well gives the join shuffles of its own, and a cheap first sort key. Spark still broadcasts
-    ``table`` when it finds it small enough.
+    ``table`` when it finds it small enough. In a session that does not split joins, the hot keys are salted instead.
     """
     key_hash = F.xxhash64(*keys)
-    hashed_rows, hashed_table = rows.withColumn("_hash", key_hash), table.withColumn("_hash", key_hash)
-    return hashed_rows.join(hashed_table, ["_hash", *keys], how).drop("_hash")
+    rows, table = rows.withColumn("_hash", key_hash), table.withColumn("_hash", key_hash)
+    if not all(rows.sparkSession.conf.get(setting).lower() == "true" for setting in _SPLITTING_SETTINGS):
+        rows, table = _with_salted_hashes(rows, table)
+    return rows.join(table, ["_hash", *keys], how).drop("_hash")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
@@ -29,7 +34,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return skew_join(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot_rows: int = 10_000) -> DataFrame:
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot_rows: int = _HOT_ROWS) -> DataFrame:
     """Left-join a table that is too heavy to broadcast or to shuffle again, such as one of page bodies.
 
     ``table`` has one row per text ``key`` and keeps its partitioning by it. Keys with more than ``hot_rows`` rows
@@ -39,8 +44,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot_rows: int = 1
     # Spark would add this filter to only one of the two joins, and could then not share the table's shuffle.
     table = table.where(F.isnotnull(key))
     row_hash = F.xxhash64(*rows.columns)
-    counts = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > hot_rows)
-    hot_keys = F.broadcast(counts.orderBy(F.desc("count"), key).limit(_MAX_HOT_KEYS).select(key))
+    hot_keys = _hot_keys(rows, key, hot_rows)
 
     # Rows without a key match nothing, so they are scattered instead of all meeting in one partition.
     scattered_key = F.coalesce(key, row_hash.cast("string"))
@@ -52,3 +56,24 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot_rows: int = 1
     hot_table = table.join(hot_keys, key, "left_semi").withColumn("_salt", every_salt).hint("merge")
     salted = rows.join(hot_keys, key, "left_semi").withColumn("_salt", F.pmod(row_hash, F.lit(n_salts)))
     return cold.unionByName(salted.join(hot_table, [key, "_salt"], "left").drop("_salt"))
+
+
+def _with_salted_hashes(rows: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Vary each hot ``_hash`` among ``rows``, and repeat its entries in ``table`` for every variation.
+
+    The salt is the partition that a row comes from. That parts even equal rows, and is the same if a task is retried.
+    """
+    n_salts = shuffle_partitions(rows.sparkSession)
+    hot = _hot_keys(rows, "_hash", _HOT_ROWS).withColumn("_n_salts", F.lit(n_salts))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(hot, "_hash", "left").withColumn("_salt", F.expr(salt))
+        return marked.withColumn("_hash", F.expr("_hash ^ _salt")).drop("_n_salts", "_salt")
+
+    own_salt, every_salt = "spark_partition_id() % nvl(_n_salts, 1)", "explode(sequence(0, nvl(_n_salts, 1) - 1))"
+    return salted(rows, own_salt), salted(table, every_salt)
+
+
+def _hot_keys(rows: DataFrame, key: str, hot_rows: int) -> DataFrame:
+    counts = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > hot_rows)
+    return F.broadcast(counts.orderBy(F.desc("count"), key).limit(_MAX_HOT_KEYS).select(key))

@@ -3,6 +3,7 @@
 import contextlib
 import io
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,6 +68,21 @@ def test_a_hot_key_is_split_even_against_a_table_reduced_by_that_key(spark, with
     assert "skew=true" in plan_of(joins.with_group_totals(rows, ["key"], F.count("*")), executed=True)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_without_adaptive_execution_hot_keys_are_salted_and_the_rows_stay_the_same(spark, with_settings, how):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    key = "CASE id % 4 WHEN 0 THEN id WHEN 1 THEN 0 WHEN 2 THEN -1 END AS key"
+    rows = spark.range(0, 48_000, 1, 8).selectExpr("map('equal', 'rows') AS payload", key)
+    table = spark.range(2000).selectExpr("id DIV 2 AS key", "id AS entry")
+    found, expected = joins.skew_join(rows, table, ["key"], how), rows.join(table, "key", how)
+    assert found.dtypes == expected.dtypes
+    assert Counter(found.drop("payload").collect()) == Counter(expected.drop("payload").collect())
+
+    shares = found.groupBy("key", F.spark_partition_id()).count().groupBy("key").agg(F.max("count"), F.sum("count"))
+    hot = [(largest, total) for _, largest, total in shares.collect() if total > 10_000]
+    assert hot and all(largest < 0.6 * total for largest, total in hot)
+
+
 def test_a_stream_sends_html_to_python_once_and_never_shuffles_it(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(streaming, "append_to_files", lambda stream, *_, **__: stream)
     plan = plan_of(streaming.incremental_parse(spark, sample_dir))
