@@ -56,6 +56,15 @@ def test_a_wrong_member_is_null_and_spares_its_siblings(spark):
     assert repeated == dict(well_formed=True, text="b", count=None, flag=False, share=100.0, items=None)
 
 
+def test_the_last_repeated_member_counts_on_both_sides_of_a_self_join(spark, with_settings):
+    with_settings({"spark.sql.variant.allowDuplicateKeys": "false"})
+    payload = '{"count": 1, "count": 2, "items": [{"id": 3, "id": 4}]}'
+    rows = spark.createDataFrame([(0, payload)], "n int, payload string")
+    decoded = decode_object(rows, "payload", StructType.fromDDL(SCHEMA))
+    # Spark copies the parser for the second side, and each copy looks the setting up when the query runs.
+    assert tuples_of(decoded.select("n", "count").join(decoded.selectExpr("n", "items[0].id"), "n")) == [(0, 2, 4)]
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_schema_reduces_to_the_members_asked_for():
     schema = StructType.fromDDL(SCHEMA)
