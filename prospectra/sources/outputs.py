@@ -13,8 +13,7 @@ from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from prospectra.operators.joins import skew_join
@@ -60,7 +59,8 @@ class StoredTable:
 
     ``merge`` turns appends into upserts. It reduces the rows of several commits, which it can order by their
     ``commit`` column, to those that stand. The rows of each single commit must already be so reduced. Such a table
-    merges its newest commits from time to time, so that a reader always meets only a few.
+    merges its newest commits from time to time, so that a reader always meets only a few. ``arrange`` partitions and
+    sorts the rows of every write.
 
     A write that names a ``batch_id`` is skipped if that batch is already in the table, so a stream may replay it.
     """
@@ -71,26 +71,25 @@ class StoredTable:
     schema: StructType | str | None = None
     partition_by: str | None = None
     merge: Callable[[DataFrame], DataFrame] | None = None
+    arrange: Callable[[DataFrame], DataFrame] | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._live_commits())
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
+    def read(self, keys: DataFrame | None = None, within: Column | None = None) -> DataFrame:
         """The table's current rows. Before its first write, a table with a declared schema is empty.
 
         With ``keys``, whose columns must be among those that rows are merged by, only the matching rows are merged.
-        If the partition column is one of them, only those partitions are read.
+        ``within`` is a condition that all those rows meet, by which the scan can skip folders and row groups.
         """
         commits = self._live_commits()
         if not commits:
             if self.schema is None:
                 raise FileNotFoundError(f"No finished write in {self.path}")
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self._load(commits)
+        rows = self._load(commits) if within is None else self._load(commits).where(within)
         if keys is not None:
-            if self.partition_by in keys.columns:
-                rows = rows.where(F.col(self.partition_by).isin(keys.agg(F.collect_set(self.partition_by)).first()[0]))
             rows = skew_join(rows, keys, keys.columns, "left_semi")
         return (self.merge(rows) if self.merge and len(commits) > 1 else rows).drop("commit")
 
@@ -134,7 +133,7 @@ class StoredTable:
                 return self._load([name]).drop("commit")
         number = max((int(parts["number"]) for parts in earlier.values()), default=0) + 1
         name = f"commit={number:09d}-{kind}" + ("" if batch_id is None else f"-batch{batch_id}")
-        self._write(rows, f"{self.path}/{name}")
+        self._write(self.arrange(rows) if self.arrange else rows, f"{self.path}/{name}")
         return self._load([name]).drop("commit")
 
     def _write(self, rows: DataFrame, folder: str) -> None:

@@ -12,7 +12,8 @@ from prospectra.schemas import OFFERING
 from prospectra.session import checkpoint, run_together
 from prospectra.sources.outputs import OutputFolder
 from prospectra.sources.tables import stream_table
-from prospectra.streaming.runner import append_to_files, first_arrivals, for_each_batch, in_site_buckets
+from prospectra.streaming.runner import append_to_files, first_arrivals, for_each_batch
+from prospectra.streaming.state import SiteState
 
 
 def incremental_parse(
@@ -97,14 +98,14 @@ def stream_score_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     folder = OutputFolder(spark, out_dir)
     arriving = stream_table(spark, data_dir, "detail_records")
-    cutoffs = in_site_buckets(records.with_cutoff(arriving).select(*OFFERING, "run_id", "record_id", "cutoff"))
-    runs = folder.table("latest_runs", schema=cutoffs.schema, partition_by="bucket", merge=monitoring.two_latest_runs)
+    cutoffs = records.with_cutoff(arriving).select(*OFFERING, "run_id", "record_id", "cutoff")
+    runs = SiteState(folder, "latest_runs", cutoffs, monitoring.two_latest_runs)
     alerts = folder.table("open_alerts", schema=monitoring.score_alerts(cutoffs).schema, merge=_last_written(OFFERING))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        touched = runs.append(monitoring.two_latest_runs(batch), batch_id).select(*OFFERING, "bucket").distinct()
-        judged = monitoring.score_alerts(runs.read(touched))
-        alerts.append(touched.drop("bucket").join(judged, list(OFFERING), "left"), batch_id)
+        touched = runs.update(batch, batch_id, *OFFERING)
+        judged = monitoring.score_alerts(runs.rows_of(touched))
+        alerts.append(touched.join(judged, list(OFFERING), "left"), batch_id)
 
     for_each_batch(cutoffs, folder, "open_alerts", update)
     return alerts.read().where("direction IS NOT NULL")
@@ -117,18 +118,15 @@ def stream_employment_stats(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     folder = OutputFolder(spark, out_dir)
     enrichments = stream_table(spark, data_dir, "enrichments")
-    shape = in_site_buckets(enrichment.employment_figures(enrichments))
-    figures = folder.table(
-        "employment_figures", schema=shape.schema, partition_by="bucket", merge=enrichment.newest_versions
-    )
+    shape = enrichment.employment_figures(enrichments)
+    figures = SiteState(folder, "employment_figures", shape, enrichment.newest_versions)
     summary = enrichment.site_employment(shape)
     statistics = folder.table("employment_stats", schema=summary.schema, merge=_last_written(["site"]))
     malformed = folder.table("malformed_arrivals")
 
     def update_statistics(batch: DataFrame, batch_id: int) -> None:
-        arrived = in_site_buckets(enrichment.newest_versions(enrichment.employment_figures(batch)))
-        touched = figures.append(arrived, batch_id).select("site", "bucket").distinct()
-        statistics.append(enrichment.site_employment(figures.read(touched)), batch_id)
+        touched = figures.update(enrichment.employment_figures(batch), batch_id, "site")
+        statistics.append(enrichment.site_employment(figures.rows_of(touched)), batch_id)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         run_together(

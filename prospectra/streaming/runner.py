@@ -32,11 +32,6 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
 
 
-def in_site_buckets(rows: DataFrame, n_buckets: int = 16) -> DataFrame:
-    """Add the ``bucket`` by which a state table is partitioned, so that a batch reads only those of its own sites."""
-    return rows.withColumn("bucket", F.pmod(F.xxhash64("site"), F.lit(n_buckets)).cast("string"))
-
-
 def append_to_files(stream: DataFrame, folder: OutputFolder, name: str, partition_by: str | None = None) -> DataFrame:
     """Append the stream to a Parquet folder, each row exactly once, and return all that the folder holds."""
     path = f"{folder.path}/{name}"

@@ -8,7 +8,7 @@ import pytest
 from prospectra.operators.ranking import last_per_key
 from prospectra.registry import JOBS, result_sql
 from prospectra.sources.outputs import OutputFolder
-from prospectra.streaming import jobs
+from prospectra.streaming import jobs, state
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 from tests.support.tables import RUNS, add_file, at, document, link, record, run_sql, table_rows, write_tables
@@ -112,3 +112,34 @@ def test_a_small_batch_neither_reads_nor_rewrites_unrelated_history(spark, tmp_p
     add_file(data, table, [row(1000, "new.org")])
     JOBS[name](spark, data, out)
     assert 1 <= sum(pq.read_metadata(path).num_rows for path in set(out.rglob("part-*.parquet")) - history) <= 2
+
+
+def rows_scanned(rows, column):
+    """Run the query, and count what its scans of files with that column pass on before any filter of Spark's."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [it for it in map(leaves.apply, range(leaves.size())) if column in it.schema().fieldNames()]
+    return sum(it.metrics().apply("numOutputRows").value() for it in scans)
+
+
+def test_a_batch_with_sites_in_every_bucket_reads_few_row_groups(spark, tmp_path, with_settings, monkeypatch):
+    def versions(start, step, version):
+        columns = "concat('s', id DIV 100, '.org') AS site", "string(id % 100) AS ramz_code", "md5(string(id)) AS text"
+        return spark.range(start, 600_000, step, 4).selectExpr(*columns, f"{version} AS version")
+
+    def newest(rows):
+        return last_per_key(rows, ["site", "ramz_code"], ["version"])
+
+    table = state.SiteState(OutputFolder(spark, tmp_path), "state", versions(0, 1, 0), newest, row_group_bytes=32 << 10)
+    table.update(versions(0, 1, 0), 0, "site")
+    touched = table.update(versions(7, 7500, 1), 1, "site")
+    assert len(list(tmp_path.glob("state/commit=*-batch1/bucket=*"))) >= 15
+
+    with_settings({"spark.sql.adaptive.enabled": "false"})
+    expected = sorted((f"s{n}.org", str(code), int(code == 7)) for n in range(0, 6000, 75) for code in range(100))
+    assert tuples_of(table.rows_of(touched), "site", "ramz_code", "version") == expected
+    assert len(expected) <= rows_scanned(table.rows_of(touched), "text") < 120_000
+
+    monkeypatch.setattr(state, "_MAX_NAMED_SITES", 79)
+    assert tuples_of(table.rows_of(touched), "site", "ramz_code", "version") == expected
+    assert rows_scanned(table.rows_of(touched), "text") > 500_000
