@@ -9,7 +9,8 @@ others. Matrices are NumPy arrays of Python integers, and polynomials list their
 
 import math
 import random
-from decimal import Decimal, localcontext
+from contextlib import suppress
+from decimal import Decimal, DecimalException, localcontext
 from fractions import Fraction
 from functools import cache, partial
 from itertools import accumulate, pairwise
@@ -25,9 +26,18 @@ MAX_SIZE = 2047
 
 # A root is narrowed to this share of its size.
 _ROOT_WIDTH = Fraction(1, 1 << 160)
+_MAX_GUESS_BITS = 48
+
 _DIGITS = 80
 _INVERSE_ITERATIONS = 3
 
+# A vector is final once its residual, as a share of the eigenvalue, is as small as the root's own error allows.
+_RESIDUAL = Decimal(float(2 * _ROOT_WIDTH))
+_CORRECTIONS = 12
+
+# In doubles, the matrix is moved from singular by this share of its size.
+_DOUBLE_SHIFT = 2.0**-46
+
 
 def characteristic_polynomial(spark: SparkSession, matrix: np.ndarray) -> list[int]:
     """The polynomial ``det(xI - matrix)`` of a matrix without negative eigenvalues."""
@@ -69,13 +79,12 @@ def largest_roots(polynomial: list[int], limit: int) -> list[Fraction]:
     roots = []
     for rank in range(min(limit, len(reduced) - 1)):
         low, high = Fraction(0), Fraction(1 << reduced[1].bit_length())
-        is_alone = False
         while high - low > low * _ROOT_WIDTH:
-            middle = (low + high) / 2
-            # Once the root is alone in its interval, the polynomial's sign tells on which side of it a point lies.
-            is_alone = is_alone or n_above(low) - n_above(high) == 1
-            is_below = _value(reduced, middle) * (-1) ** rank < 0 if is_alone else n_above(middle) > rank
-            low, high = (middle, high) if is_below else (low, middle)
+            if n_above(low) - n_above(high) == 1:
+                low, high = _narrowed(reduced, low, high, (-1) ** rank)
+            else:
+                middle = (low + high) / 2
+                low, high = (middle, high) if n_above(middle) > rank else (low, middle)
         roots.append(high)
     return roots
 
@@ -84,21 +93,19 @@ def eigenvectors(matrix: np.ndarray, eigenvalues: list[Fraction]) -> np.ndarray:
     """Orthonormal eigenvectors as rows, each with its largest entry positive.
 
     Less its eigenvalue, the matrix is all but singular, so solving with it stretches any vector into its null space.
-    Earlier eigenvectors are projected out, which gives a repeated eigenvalue a basis of its space.
+    Earlier eigenvectors are projected out, which gives a repeated eigenvalue a basis of its space. The solving is done
+    in doubles and corrected by precise residuals. Only where doubles cannot tell two eigenvalues apart is the matrix
+    factorised in decimals, which is far slower and no less precise.
     """
     found, chance = [], random.Random(0)
+    precise, rounded = np.frompyfunc(Decimal, 1, 1)(matrix), matrix.astype(float)
     for eigenvalue in eigenvalues:
         with localcontext(prec=_DIGITS + len(str(matrix.trace() // eigenvalue))):
-            shift = eigenvalue * (1 + _ROOT_WIDTH / 3)
-            identity = np.identity(len(matrix), object)
-            factors, order = _factorized(matrix - identity * (Decimal(shift.numerator) / shift.denominator))
-            vector = np.array([Decimal(chance.uniform(-1, 1)) for _ in matrix])
-            for _ in range(_INVERSE_ITERATIONS):
-                vector = _solved(factors, vector[order])
-                for earlier in found:
-                    vector -= earlier * (earlier @ vector)
-                vector /= (vector @ vector).sqrt().copy_sign(max(vector, key=abs))
-            found.append(vector)
+            beside = eigenvalue * (1 + _ROOT_WIDTH / 3)
+            shift = Decimal(beside.numerator) / beside.denominator
+            start = np.array([Decimal(chance.uniform(-1, 1)) for _ in matrix])
+            vector = _iterated_in_doubles(precise, rounded, shift, start, found)
+            found.append(_iterated_in_decimals(precise, shift, start, found) if vector is None else vector)
     return np.array(found, float).reshape(len(found), len(matrix))
 
 
@@ -150,6 +157,65 @@ def _n_roots_above(polynomial: list[int], point: Fraction) -> int:
     return sum(one != other for one, other in pairwise(signs))
 
 
+def _narrowed(polynomial: list[int], low: Fraction, high: Fraction, sign_above: int) -> tuple[Fraction, Fraction]:
+    """Close in on the one root above ``low`` and not above ``high`` (Abbott, "Quadratic Interval Refinement").
+
+    The secant points to one of the interval's equal parts, and exact signs at that part's ends decide. Each right guess
+    squares the number of parts, and each wrong one takes it back towards bisection.
+    """
+    value, degree, bits = cache(partial(_value, polynomial)), len(polynomial) - 1, 1
+    while high - low > low * _ROOT_WIDTH:
+        step = (high - low) / (1 << bits)
+        at_low = abs(value(low)) << degree * high.denominator.bit_length()
+        at_high = abs(value(high)) << degree * low.denominator.bit_length()
+        guess = low + step * ((at_low << bits) // (at_low + at_high + 1))
+        for point in (guess, guess + step):
+            if low < point < high:
+                low, high = (point, high) if value(point) * sign_above < 0 else (low, point)
+        bits = min(2 * bits, _MAX_GUESS_BITS) if high - low == step else max(bits // 2, 1)
+    return low, high
+
+
+def _iterated_in_doubles(
+    matrix: np.ndarray, rounded: np.ndarray, shift: Decimal, vector: np.ndarray, earlier: list[np.ndarray]
+) -> np.ndarray | None:
+    """A unit eigenvector for ``shift``, or none if doubles do not lead to one (Neumaier, "Residual Inverse Iteration").
+
+    If ``A`` is the shifted matrix and ``N`` is shifted a little further, ``v - solve(N, A v)`` is a multiple of
+    ``solve(N, v)``. In that form the solver's rounding touches only the correction, which shrinks with the residual.
+    """
+    scaled = rounded / float(shift)
+    nearby = scaled - np.identity(len(scaled)) * (1 + _DOUBLE_SHIFT * np.linalg.norm(scaled, np.inf))
+
+    def solved(values: np.ndarray) -> np.ndarray:
+        return np.array(list(map(Decimal, np.linalg.solve(nearby, values.astype(float)))))
+
+    with suppress(np.linalg.LinAlgError, DecimalException):
+        vector = _unit(solved(vector), earlier)
+        for _ in range(_CORRECTIONS):
+            residual = matrix @ vector / shift - vector
+            if (residual @ residual).sqrt() <= _RESIDUAL:
+                return vector
+            vector = _unit(vector - solved(residual), earlier)
+    return None
+
+
+def _iterated_in_decimals(
+    matrix: np.ndarray, shift: Decimal, vector: np.ndarray, earlier: list[np.ndarray]
+) -> np.ndarray:
+    factors, order = _factorized(matrix - np.identity(len(matrix), object) * shift)
+    for _ in range(_INVERSE_ITERATIONS):
+        vector = _unit(_solved(factors, vector[order]), earlier)
+    return vector
+
+
+def _unit(vector: np.ndarray, earlier: list[np.ndarray]) -> np.ndarray:
+    """The part of the vector at right angles to the earlier ones, with length 1 and its largest entry positive."""
+    for other in earlier:
+        vector = vector - other * (other @ vector)
+    return vector / (vector @ vector).sqrt().copy_sign(max(vector, key=abs))
+
+
 def _factorized(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Both triangular factors in place of the matrix, and the order into which pivoting brought its rows."""
     order = np.arange(len(matrix))

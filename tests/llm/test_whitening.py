@@ -2,10 +2,13 @@
 
 import math
 from fractions import Fraction
+from operator import add
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from prospectra.llm import jobs, spectrum
 from prospectra.llm.whitening import fit_whitening, grid_vectors, identity_error, whiten
@@ -69,6 +72,28 @@ def test_a_repeated_eigenvalue_gets_an_orthonormal_basis(matrix):
     assert np.abs(vectors @ matrix.astype(float) / np.array(roots, float)[:, None] - vectors).max() < 1e-14
 
 
+@settings(max_examples=150, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.builds(add, st.sampled_from([0, 2**20, 10**12, 10**16, 10**30]), st.integers(0, 4)), min_size=1))
+def test_any_mix_of_equal_close_and_distant_eigenvalues_is_resolved(eigenvalues):
+    eigenvalues = sorted(eigenvalues[:7], reverse=True)
+    matrix, factor, vectors = reflected(eigenvalues)
+    roots = spectrum.largest_roots(by_traces(matrix), 8)
+    assert len(roots) == np.count_nonzero(eigenvalues)
+    for root, wanted, vector in zip(roots, eigenvalues, spectrum.eigenvectors(matrix, roots)):
+        assert abs(root / (factor * wanted) - 1) < Fraction(1, 10**45)
+        foreign = vectors[[it != wanted for it in eigenvalues]].astype(float)
+        assert np.abs(foreign @ vector).max(initial=0) < 1e-15 and vector @ vector == pytest.approx(1, abs=1e-15)
+
+
+def test_wide_vectors_are_whitened_without_factorising_in_decimals(spark, monkeypatch):
+    monkeypatch.delattr(spectrum, "_factorized")
+    matrix = np.random.default_rng(3).integers(-1000, 1000, (400, 160))
+    model = fit_whitening(grid_vectors(embeddings(spark, enumerate(matrix.astype(float).tolist())), 1), 8)
+    variances, components = (it[..., :-9:-1] for it in np.linalg.eigh(np.cov(matrix.T, bias=True)))
+    assert model.variances == pytest.approx(variances, rel=1e-12)
+    assert np.abs(np.abs(model.components @ components) - np.identity(8)).max() < 1e-11
+
+
 def test_the_job_agrees_with_lapack_and_plain_integers(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id")
     grid = np.floor(1024 * np.array(table["embedding"].to_pylist())).astype(np.int64) + 100_000
