@@ -1,8 +1,8 @@
 """What a stream remembers about each site, laid out so that a batch reads little besides its own sites.
 
-The rows lie in a few folders by a hash of the site, and within those in the order of site and code, in small Parquet row
-groups. A batch names its sites in a filter, so Spark opens only their folders and Parquet skips every row group whose
-dictionary holds none of them. A larger state has more row groups, not larger ones.
+The rows lie in a few folders by a hash of the site, and within those in the order of site and code, in small Parquet
+row groups. A batch names its sites in a filter, so Spark opens only their folders and Parquet skips every row group
+whose dictionary holds none of them. A larger state has more row groups, not larger ones.
 """
 
 from collections.abc import Callable

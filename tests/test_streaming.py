@@ -114,6 +114,22 @@ def test_a_small_batch_neither_reads_nor_rewrites_unrelated_history(spark, tmp_p
     assert 1 <= sum(pq.read_metadata(path).num_rows for path in set(out.rglob("part-*.parquet")) - history) <= 2
 
 
+def newest(rows):
+    return last_per_key(rows, ["site", "ramz_code"], ["version"])
+
+
+def test_site_state_outlasts_empty_batches_and_merged_commits(spark, tmp_path):
+    def versions(version):
+        sites = spark.range(0, version % 4, 1, 1).selectExpr("concat('s', id) AS site")
+        return sites.selectExpr("site", "'10101' AS ramz_code", f"{version} AS version")
+
+    table = state.SiteState(OutputFolder(spark, tmp_path), "state", versions(0), newest)
+    touched = [table.update(versions(n), n, "site") for n in range(10)]
+    assert list(tmp_path.glob("state/commit=*-full"))
+    assert table.rows_of(touched[8]).isEmpty()
+    assert tuples_of(table.rows_of(touched[3]), "site", "version") == [("s0", 9), ("s1", 7), ("s2", 7)]
+
+
 def rows_scanned(rows, column):
     """Run the query, and count what its scans of files with that column pass on before any filter of Spark's."""
     rows.collect()
@@ -127,9 +143,6 @@ def test_a_batch_with_sites_in_every_bucket_reads_few_row_groups(spark, tmp_path
         columns = "concat('s', id DIV 100, '.org') AS site", "string(id % 100) AS ramz_code", "md5(string(id)) AS text"
         return spark.range(start, 600_000, step, 4).selectExpr(*columns, f"{version} AS version")
 
-    def newest(rows):
-        return last_per_key(rows, ["site", "ramz_code"], ["version"])
-
     table = state.SiteState(OutputFolder(spark, tmp_path), "state", versions(0, 1, 0), newest, row_group_bytes=32 << 10)
     table.update(versions(0, 1, 0), 0, "site")
     touched = table.update(versions(7, 7500, 1), 1, "site")
