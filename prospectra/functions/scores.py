@@ -13,6 +13,9 @@ CUTOFF_FIELD = "last_oriented_score_2024"
 
 _NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 
+# Among numbers whose double is a possible score, these were rounded to an end of the range from beyond it.
+_ROUNDED_INTO_RANGE = rf"(?:-[0.]*+|{MAX_SCORE}\.0*+)[1-9]"
+
 
 def number_text(text: ColumnOrName) -> Column:
     """The stripped text if it is a plain decimal number in ASCII digits, else null."""
@@ -43,6 +46,12 @@ def in_score_range(score: ColumnOrName) -> Column:
     return as_column(score).between(MIN_SCORE, MAX_SCORE)
 
 
+def states_score(text: ColumnOrName, value: ColumnOrName | None = None) -> Column:
+    """Whether a text is a possible score to its last decimal. ``value`` is its :func:`number`, if already at hand."""
+    is_possible = in_score_range(number(text) if value is None else value) & ~as_column(text).rlike(_ROUNDED_INTO_RANGE)
+    return F.coalesce(is_possible, F.lit(False))
+
+
 def is_score_year(year: ColumnOrName, years: range = STANDARD_RULES.years) -> Column:
     """Whether the text is exactly one of the years that the catalogue covers."""
     return as_column(year).rlike(rf"\A(?:{'|'.join(map(str, years))})\z")
@@ -55,7 +64,7 @@ def exact_score(text: ColumnOrName) -> Column:
 
 def is_valid_entry(year: ColumnOrName, score: ColumnOrName, years: range = STANDARD_RULES.years) -> Column:
     """Whether a history entry gives a possible score for a covered year."""
-    return F.coalesce(is_score_year(year, years) & in_score_range(number(score)), F.lit(False))
+    return F.coalesce(is_score_year(year, years) & states_score(score), F.lit(False))
 
 
 def history_text(history: ColumnOrName) -> Column:

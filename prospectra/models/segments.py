@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from prospectra.functions.expressions import computed_once
-from prospectra.functions.scores import in_score_range, number
+from prospectra.functions.scores import number, states_score
 from prospectra.layout import STANDARD_RULES
 from prospectra.session import checkpoint
 
@@ -24,9 +24,9 @@ def score_segments(offerings: DataFrame, k: int = 5, final_year: int = STANDARD_
     Tiers are k-means clusters, numbered from the least selective. There are ``k`` unless fewer profiles differ.
     """
     years = F.lit([str(year + 1) for year in range(final_year - PROFILE_YEARS, final_year)])
-    scores = F.transform(years, lambda year: number(F.try_element_at("score_history", year)))
-    profiles = offerings.select("record_id", computed_once(scores).alias("profile"))
-    profiles = checkpoint(profiles.where(F.forall("profile", in_score_range)))
+    texts = computed_once(F.transform(years, lambda year: F.try_element_at("score_history", year))).alias("texts")
+    complete = offerings.select("record_id", texts).where(F.forall("texts", lambda text: states_score(text)))
+    profiles = checkpoint(complete.select("record_id", F.transform("texts", number).alias("profile")))
 
     centres = _fit_centres(profiles, k)
     clusters = _clusters(profiles, centres)

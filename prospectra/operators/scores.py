@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from prospectra.functions.decimals import to_double, total
 from prospectra.functions.expressions import computed_once
-from prospectra.functions.scores import in_score_range, is_score_year, is_valid_entry, number, seats
+from prospectra.functions.scores import is_score_year, is_valid_entry, number, seats, states_score
 from prospectra.functions.text import is_stated, name_key, or_unknown, strip
 from prospectra.layout import STANDARD_RULES
 from prospectra.operators.joins import skew_join
@@ -30,7 +30,7 @@ def checked_scores(records: DataFrame, *kept: str, years: range = STANDARD_RULES
     entries = records.select(*kept, F.explode("score_history").alias("year_text", "score_text"))
     flags = {
         "not_numeric": F.isnull("score"),
-        "score_out_of_range": F.isnotnull("score") & ~in_score_range("score"),
+        "score_out_of_range": F.isnotnull("score") & ~states_score("score_text", "score"),
         "year_out_of_range": ~is_score_year("year_text", years),
     }
     flagged = entries.withColumn("score", computed_once(number("score_text"))).withColumns(flags)
@@ -40,7 +40,7 @@ def checked_scores(records: DataFrame, *kept: str, years: range = STANDARD_RULES
 def valid_scores(records: DataFrame, *kept: str, years: range = STANDARD_RULES.years) -> DataFrame:
     """The ``kept`` columns, ``score_year`` and ``score`` of every valid history entry."""
     entries = records.select(*kept, F.explode("score_history")).withColumn("score", computed_once(number("value")))
-    valid = entries.where(is_score_year("key", years) & in_score_range("score"))
+    valid = entries.where(is_score_year("key", years) & states_score("value", "score"))
     return valid.selectExpr(*kept, "try_cast(key AS INT) AS score_year", "score")
 
 

@@ -7,10 +7,10 @@ from itertools import product
 import pytest
 
 from prospectra.functions import decimals
-from prospectra.operators import profiling
+from prospectra.operators import profiling, scores
 from prospectra.registry import JOBS
 from tests.support.compare import tuples_of
-from tests.support.tables import RUNS, SITE, record, write_tables
+from tests.support.tables import RUNS, SITE, frame, record, write_tables
 
 
 def tiny(n_decimals, digit=1):
@@ -60,6 +60,17 @@ def test_long_numbers_fall_on_the_right_side_of_a_bin_edge(spark, texts, bins):
     assert tuples_of(found, "bin", "n_scores") == [(it, places.count(it)) for it in range(1, bins + 1)]
 
 
+def test_a_history_score_that_a_double_rounds_into_the_range_is_not_valid(spark):
+    texts = list(map("".join, product("+-", ["0", "00", "220"], ["", ".00", tiny(20), tiny(400)])))
+    texts += ["219." + "9" * 30, " 0220" + tiny(30), "120.5", "22.01", "1.2201", "1220.5"]
+    records = frame(spark, "detail_records", [record(n, score_history={"2024": it}) for n, it in enumerate(texts)])
+    expected = [(n, 0 <= Fraction(it) <= 220) for n, it in enumerate(texts)]
+    assert tuples_of(scores.checked_scores(records, "record_id"), "record_id", "is_valid") == expected
+    assert tuples_of(scores.valid_scores(records, "record_id"), "record_id") == [(n,) for n, valid in expected if valid]
+    merged = scores.with_merged_histories(records, records, range(2024, 2025))
+    assert tuples_of(merged.selectExpr("record_id", "size(score_history) = 1")) == expected
+
+
 @pytest.mark.parametrize("n_decimals", [20, 45])
 def test_the_last_decimal_settles_a_tie_and_the_five_point_limit(spark, tmp_path, n_decimals):
     cutoffs = ["100", "105" + tiny(n_decimals, 2), "94." + "9" * n_decimals, "105" + tiny(n_decimals), "0" * 22 + "095"]
