@@ -2,7 +2,7 @@
 
 ``from_json`` salvages parts of cut documents, ignores trailing text and turns numbers into strings. Here a text is
 either exactly one well-formed value or nothing, a member of the wrong type is null without harming its siblings, and
-of repeated members the last counts. It all runs in the JVM, on variants.
+of repeated members the last counts. It all runs in the JVM, on variants, and needs no session setting.
 """
 
 from collections.abc import Sequence
@@ -13,17 +13,24 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringT
 
 from prospectra.functions.expressions import computed_once
 
+# A string, with the colon after it if it names a member, or all that lies between two strings.
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?(?:\s*+:)?|[^"]++'
+
+# A name is made unique by putting the text's checksum and the token's position before it, each in this many digits.
+_DIGITS = 16
+
 
 def decode_object(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
     """Add ``well_formed``, true if the text is one JSON object, and a column for each member in ``schema``."""
     members = (f"{_typed(f'_json.{field.name}', field.dataType)} AS {field.name}" for field in schema)
-    return _with_json(rows, column, schema).selectExpr("*", "_json IS NOT NULL AS well_formed", *members).drop("_json")
+    parsed = _with_json(rows, column, schema)
+    return parsed.selectExpr("*", "_json IS NOT NULL AS well_formed", *members).drop("_checksum", "_json")
 
 
 def decode_value(rows: DataFrame, column: str, data_type: DataType, into: str) -> DataFrame:
     """Add the column ``into``, which is null unless the text is one JSON value of the given kind."""
     value = computed_once(F.expr(_typed("_json", data_type)))
-    return _with_json(rows, column, data_type).withColumn(into, value).drop("_json")
+    return _with_json(rows, column, data_type).withColumn(into, value).drop("_checksum", "_json")
 
 
 def malformed_objects(rows: DataFrame, column: str) -> DataFrame:
@@ -50,16 +57,56 @@ def only_members(data_type: DataType, paths: Sequence[str]) -> DataType:
 
 
 def _with_json(rows: DataFrame, column: str, data_type: DataType) -> DataFrame:
-    # The parser has no option for this: without the setting, one repeated member voids the whole document.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after one value. In "[text, checksum]" the checksum comes second only if nothing trails it.
-    checksum = f"xxhash64({column})"
-    pair = F.expr(f"try_parse_json(concat('[', {column}, ',', {checksum}, ']'))")
-    is_whole = F.expr(f"try_variant_get(_pair, '$[1]', 'bigint') = {checksum}")
+    rows = rows.withColumn("_checksum", F.expr(f"lpad(hex(xxhash64({column})), {_DIGITS}, '0')"))
+    text = f"""concat('[', {column}, ',"', _checksum, '"]')"""
+    # The parser refuses repeated members, so a text that it refuses gets a second try without them.
+    renamed = _with_unique_names(text, 1 + _depth(data_type))
+    pair = F.expr(f"coalesce(try_parse_json({text}), try_parse_json({renamed}))")
+    is_whole = F.expr("try_variant_get(_pair, '$[1]', 'string') = _checksum")
     value = F.when(is_whole, F.try_variant_get("_pair", "$[0]", _shape(data_type)))
     return rows.withColumn("_pair", computed_once(pair)).withColumn("_json", computed_once(value)).drop("_pair")
 
 
+def _depth(data_type: DataType) -> int:
+    """How many objects and arrays of the type lie inside each other."""
+    match data_type:
+        case StructType():
+            return 1 + max((_depth(field.dataType) for field in data_type), default=0)
+        case ArrayType(elementType=inner) | MapType(valueType=inner):
+            return 1 + _depth(inner)
+        case _:
+            return 0
+
+
+def _with_unique_names(text: str, depth: int) -> str:
+    """SQL for the text with every name numbered, but for the last use of each in the objects down to ``depth``.
+
+    With all names numbered, the parser accepts the text and shows which of them share an object. Only names change, so
+    the values read as they were written and a malformed text stays malformed.
+    """
+    numbered = f"""IF(token LIKE '"%:', concat('"', _checksum, lpad(pos, {_DIGITS}, '0'), substr(token, 2)), token)"""
+    tree = f"try_parse_json(array_join(transform(tokens, (token, pos) -> {numbered}), ''))"
+    by_position = "map_from_entries(transform(tokens, (token, pos) -> (pos, token)))"
+    choose = f"(pos, token, is_last) -> IF(is_last, token, {numbered})"
+    chosen = f"sort_array(map_entries(map_zip_with({by_position}, {_last_uses(tree, depth)}, {choose}))).value"
+    return f"transform(array(regexp_extract_all({text}, r'{_TOKEN}', 0)), tokens -> array_join({chosen}, ''))[0]"
+
+
+def _last_uses(tree: str, depth: int) -> str:
+    """SQL for a map that is true at the position of each numbered name that no later member of its object repeats."""
+    members, items = (f"try_variant_get(node, '$', '{it}')" for it in ("map<string, variant>", "array<variant>"))
+    name = f"struct(substr(key, {2 * _DIGITS + 1}) AS name, int(substr(key, {_DIGITS + 1}, {_DIGITS})) AS pos)"
+    keys = f"coalesce(map_keys({members}), array())"
+    objects = f"transform(walk.level, node -> sort_array(transform({keys}, key -> {name})))"
+    is_last = "(it, at) -> it.name IS DISTINCT FROM get(names, at + 1).name"
+    found = f"concat(walk.found, flatten(transform({objects}, names -> filter(names, {is_last}).pos)))"
+    below = f"flatten(transform(walk.level, node -> coalesce(map_values({members}), {items}, array())))"
+    start = f"struct(array({tree}) AS level, CAST(array() AS array<int>) AS found)"
+    walk = f"aggregate(sequence(1, {depth}), {start}, (walk, _) -> struct({below} AS level, {found} AS found))"
+    return f"map_from_entries(transform({walk}.found, pos -> (pos, true)))"
+
+
 def _shape(data_type: DataType) -> str:
     """The type that a variant is first cast to, which nulls whatever is nested wrongly.
 
@@ -86,7 +133,8 @@ def _typed(value: str, data_type: DataType) -> str:
         case ArrayType():
             return f"transform({value}, item -> {_typed('item', data_type.elementType)})"
         case MapType():
-            return f"transform_values({value}, (_, item) -> {_typed('item', data_type.valueType)})"
+            last_uses = f"map_filter({value}, (name, _) -> NOT startswith(name, _checksum))"
+            return f"transform_values({last_uses}, (_, item) -> {_typed('item', data_type.valueType)})"
         case StringType():
             return f"string({value})"
         # A flag or number is read from its JSON text, in which a string keeps its quotes and so fails.

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from pathlib import Path
 
 import pytest
@@ -9,12 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, MapType, StringType, StructType
 
 from prospectra.operators.ranking import last_per_key
 from prospectra.sources import exports
 from prospectra.sources.csv_text import csv_records
-from prospectra.sources.json_text import decode_object, only_members
+from prospectra.sources.json_text import decode_object, decode_value, only_members
 from prospectra.sources.outputs import OutputFolder, run_id_or_now
 from tests.support.compare import rows_of, tuples_of
 
@@ -61,10 +62,51 @@ def test_the_last_repeated_member_counts_on_both_sides_of_a_self_join(spark, wit
     payload = '{"count": 1, "count": 2, "items": [{"id": 3, "id": 4}]}'
     rows = spark.createDataFrame([(0, payload)], "n int, payload string")
     decoded = decode_object(rows, "payload", StructType.fromDDL(SCHEMA))
-    # Spark copies the parser for the second side, and each copy looks the setting up when the query runs.
     assert tuples_of(decoded.select("n", "count").join(decoded.selectExpr("n", "items[0].id"), "n")) == [(0, 2, 4)]
 
 
+def test_decoding_leaves_the_session_as_it_was(spark):
+    before = spark.conf.getAll
+    assert decode(spark, '{"count": 1, "count": 2}')[0]["count"] == 2
+    assert spark.conf.getAll == before and spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_repeated_members_decode_as_in_a_parser_that_allows_them(spark, with_settings):
+    chance = random.Random(0)
+    names = ["text", r"\u0074ext", "count", "flag", "share", "items", "items", "id", "name", "", f"{3:016}id", r"\":"]
+    scalars = ["1", "-2", "1.50", "1e2", "1e999", "true", "null", '"a"', r'"\"id\": 1,"', r'"\\"', '":"', '"ب🎓"']
+
+    def value(depth):
+        if depth == 0 or chance.random() < 0.6:
+            return chance.choice(scalars)
+        return members(depth) if chance.random() < 0.3 else f"[{members(depth)}, {value(depth - 1)}]"
+
+    def members(depth):
+        pairs = (f'"{name}"{chance.choice(["", " ", "\n"])}:{value(depth - 1)}' for name in chance.choices(names, k=6))
+        return f"{{{','.join(pairs)}}}"
+
+    whole = [members(4) for _ in range(300)]
+    cuts = [(text, chance.randrange(len(text))) for text in whole]
+    texts = [*whole, *(text[:at] for text, at in cuts), *(text[:at] + text[at + 1 :] for text, at in cuts)]
+    decoded = decode(spark, *texts)
+    assert [row["well_formed"] for row in decoded[:600]] == [True] * 300 + [False] * 300
+    with_settings({"spark.sql.variant.allowDuplicateKeys": "true"})
+    assert decoded == decode(spark, *texts)
+
+
+def test_a_map_holds_a_repeated_member_once(spark):
+    rows = spark.createDataFrame([('{"a": 1, "b": 2, "a": 3, "b": {"c": 4, "c": 5}}',)], "payload string")
+    decoded = decode_value(rows, "payload", MapType(StringType(), LongType()), "scores")
+    assert decoded.columns == ["payload", "scores"] and decoded.first().scores == {"a": 3, "b": None}
+
+
+def test_a_very_long_text_with_repeated_members_is_read_whole(spark):
+    items = ",".join(f'{{"id": 0, "id": {n}}}' for n in range(20_000))
+    (row,) = decode(spark, f'{{{'"count": 1,' * 20_000} "count": 2, "text": "{r'a\"' * 200_000}", "items": [{items}]}}')
+    assert (row["count"], row["text"]) == (2, 'a"' * 200_000)
+    assert [item["id"] for item in row["items"]] == list(range(20_000))
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_schema_reduces_to_the_members_asked_for():
     schema = StructType.fromDDL(SCHEMA)
