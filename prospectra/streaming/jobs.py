@@ -19,10 +19,13 @@ from prospectra.streaming.state import SiteState
 def incremental_parse(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rules: SiteRules = STANDARD_RULES
 ) -> DataFrame:
-    """Parse each archived page once, as its file arrives, into ``parsed_pages/kind=record`` or ``kind=reject``."""
-    # Repeats are dropped after parsing, so that no HTML is shuffled or sent to Python a second time.
-    pages = stream_table(spark, data_dir, "raw_pages")
-    parsed = first_arrivals(parsing.parse_archive(pages, F.current_timestamp(), rules.labels), ["raw_id"])
+    """Parse each archived page once, as its file arrives, into ``parsed_pages/kind=record`` or ``kind=reject``.
+
+    A page that is delivered again is dropped before it is read. The shuffle that this takes also evens out the parsing,
+    so a batch of a single new file uses all cores.
+    """
+    pages = first_arrivals(stream_table(spark, data_dir, "raw_pages"), ["raw_id"])
+    parsed = parsing.parse_archive(pages, F.current_timestamp(), rules.labels)
     stored = append_to_files(parsed, OutputFolder(spark, out_dir), "parsed_pages", partition_by="kind")
     return parsing.parse_results(stored, "raw_id", "reject_reason")
 
