@@ -4,12 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from prospectra.llm.columns import text_hash
+from prospectra.llm.columns import text_hash, unused_name
 from prospectra.llm.scratch import stored
 from prospectra.operators.joins import skew_join
 from prospectra.operators.ranking import first_per_key
 
+# At most this many ids are broadcast. Their hash table takes about 32 bytes for each.
+MAX_BROADCAST_IDS = 2_000_000
+
 
 def packed_documents(docs: DataFrame, *further_keys: str) -> DataFrame:
     """Each distinct document as its ``key`` and a struct ``row``, inside which no column name can clash.
@@ -18,14 +22,22 @@ def packed_documents(docs: DataFrame, *further_keys: str) -> DataFrame:
     key the one whose other columns come first as JSON is taken, and the rest are dropped before the shuffle.
     """
     packed = docs.select(F.struct("doc_id", text_hash(), *further_keys).alias("key"), F.struct("*").alias("row"))
-    # Ids are nearly always unique, which their own column shows at far less cost than a shuffle of the texts.
-    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+    if _has_unique_ids(docs):
         return packed
     return first_per_key(packed, ["key"], [F.to_json(F.col("row").dropFields("text"))])
 
 
-def keep_documents(docs: DataFrame, keepers: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``doc_id`` and ``text_hash`` of ``keepers``."""
+def keep_documents(docs: DataFrame, keepers: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """One row, with all its columns, for each ``doc_id`` and ``text_hash`` that ``keepers`` has chosen from ``docs``.
+
+    If integer ids tell the rows apart and at most ``max_broadcast_ids`` rows go, their ids are sent to where the texts
+    are read, and no text moves. Otherwise the texts are shuffled to meet the keepers. The result is the same.
+    """
+    if isinstance(docs.schema["doc_id"].dataType, IntegralType) and _has_unique_ids(docs):
+        lost_id = unused_name(docs, "lost_id")
+        losers = stored(docs.select("doc_id").join(keepers.hint("merge"), "doc_id", "left_anti").toDF(lost_id))
+        if losers.count() <= max_broadcast_ids:
+            return docs.join(F.broadcast(losers), F.col("doc_id") == F.col(lost_id), "left_anti")
     keys = keepers.select(F.struct("doc_id", "text_hash").alias("key"))
     # Catalyst would run a semi-join before repeated rows are dropped, and so send them all to one task.
     return packed_documents(docs).join(keys.distinct(), "key").select("row.*")
@@ -54,3 +66,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
 
     tiles = tiled(left, "left", "right").join(tiled(right, "right", "left"), [*keys, "left_strip", "right_strip"])
     return tiles.drop("left_strip", "right_strip")
+
+
+def _has_unique_ids(docs: DataFrame) -> bool:
+    """Nearly always every row has an id of its own, which that column shows at far less cost than the texts."""
+    return docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty()
