@@ -9,9 +9,10 @@ projection is kept in *cells*, named by the signs of a few further projections,
 vectors get more sign bits, and as many more sorted projections as keep the recall. So do vectors that lean one way, as
 real embeddings do, since a sign tells fewer of those apart.
 
-Each vector is projected once, and only its id and its *ticks*, one byte for each counted projection, go to its cells.
-A vector is fetched for a cell only if it passes the count with another there. Pairs stay inside their task, which
-returns a count and a root for each linked vector.
+Each vector is projected once, and only its id and its *ticks*, one byte for each projection, go to its cells. A vector
+is fetched for a cell only if it passes the count with another there, and the gaps between their ticks are small enough.
+Where unrelated vectors lie close together, the gaps are taken on more projections than are counted. Pairs stay inside
+their task, which returns a count and a root for each linked vector.
 
 A *crowd* is the vectors within half the threshold angle of an overfull cell's mean. By the triangle inequality they
 all link with each other, so they are counted rather than compared, and are searched only against other vectors.
@@ -39,6 +40,11 @@ from prospectra.session import spread
 
 _COUNTED_PROJECTIONS = 64
 
+# Gaps are taken on up to this many projections, to let at most this share of the pairs pass that lie midway between
+# the threshold and unrelated vectors.
+_MAX_PROJECTIONS = 512
+_STRAY_RATE = 0.01
+
 # How often two vectors agree in sign is measured on this many projections.
 _SURVEY_PROJECTIONS = 256
 _MAX_CELL_BITS = 40
@@ -64,7 +70,8 @@ _TILE = ("sort", "cell", "tile")
 class SearchPlan(NamedTuple):
     """How pairs are looked for. ``window`` is a half-width, and the first ``n_sorted`` projections are sorted.
 
-    A pair passes with ``min_collisions``, if the squares of its gaps in ticks add up to at most ``max_gap``.
+    A pair passes with ``min_collisions`` on the counted projections, if the squares of its gaps in ticks on all
+    ``n_projections`` add up to at most ``max_gap``.
     """
 
     threshold: float
@@ -105,11 +112,21 @@ def plan_search(
 
     n = _COUNTED_PROJECTIONS
     at_most = np.cumsum([math.comb(n, k) * collision_rate**k * (1 - collision_rate) ** (n - k) for k in range(n + 1)])
-    # Rounding to ticks adds a sixth to the variance of a gap. The quantile is that of Wilson and Hilferty.
-    variance = (2 - 2 * threshold) * (_WINDOW_TICKS / window) ** 2 + 1 / 6
-    max_gap = n * variance * NormalDist(1 - 2 / (9 * n), math.sqrt(2 / (9 * n))).inv_cdf(1 - loss) ** 3
     min_collisions = int(at_most.searchsorted(loss, "right"))
-    return SearchPlan(threshold, window, n, min_collisions, max_gap, n_sorted, cell_bits, seed)
+
+    midway = (threshold + math.cos(math.pi * (1 - agreement))) / 2
+    for n_projections in range(n, _MAX_PROJECTIONS + 1, n):
+        max_gap = _gap_quantile(threshold, window, n_projections, 1 - loss)
+        if midway >= threshold or max_gap <= _gap_quantile(midway, window, n_projections, _STRAY_RATE):
+            break
+    return SearchPlan(threshold, window, n_projections, min_collisions, max_gap, n_sorted, cell_bits, seed)
+
+
+def _gap_quantile(cosine: float, window: float, n: int, share: float) -> float:
+    """The sum of squared gaps on ``n`` projections that this ``share`` of the pairs at a cosine stay under."""
+    # Rounding to ticks adds a sixth to the variance of a gap. The quantile is that of Wilson and Hilferty.
+    variance = (2 - 2 * cosine) * (_WINDOW_TICKS / window) ** 2 + 1 / 6
+    return n * variance * NormalDist(1 - 2 / (9 * n), math.sqrt(2 / (9 * n))).inv_cdf(share) ** 3
 
 
 def link_similar_vectors(
@@ -188,7 +205,7 @@ def _survey(vectors: DataFrame, seed: int) -> tuple[int, float]:
 
 
 def _projected(plan: SearchPlan) -> Column:
-    """The embedding's ``ticks`` on the counted projections, and its ``cells`` and ``sorted_ticks`` on the others."""
+    """The embedding's ``ticks`` on all projections, and its ``cells`` and ``sorted_ticks`` on the sorted ones."""
 
     @F.arrow_udf("ticks binary, cells array<long>, sorted_ticks array<byte>")
     def project(embeddings: pa.Array) -> pa.Array:
@@ -196,8 +213,8 @@ def _projected(plan: SearchPlan) -> Column:
         cells = np.empty((len(embeddings), plan.n_sorted), np.int64)
         for chosen, matrix in _by_length(embeddings):
             ticks[chosen], cells[chosen] = _project(matrix, plan)
-        counted = ticks[:, : plan.n_projections].ravel()
-        packed = binary_array(counted, np.arange(len(ticks) + 1) * plan.n_projections).cast(pa.binary())
+        flat = ticks[:, : plan.n_projections].ravel()
+        packed = binary_array(flat, np.arange(len(ticks) + 1) * plan.n_projections).cast(pa.binary())
         columns = [packed, as_lists(cells), as_lists(ticks[:, : plan.n_sorted])]
         return pa.StructArray.from_arrays(columns, ["ticks", "cells", "sorted_ticks"])
 
@@ -331,14 +348,14 @@ def _candidates(tile: pa.Table, plan: SearchPlan) -> Iterator[tuple[np.ndarray,
     rank = np.argsort(order)
     side = np.sign(pc.subtract(tile["strip"], tile["partner"]).to_numpy())[order]
     all_queries, all_others = order[side <= 0], order[side >= 0]
-    line = tick[all_others]
+    line, counted = tick[all_others], ticks[:, :_COUNTED_PROJECTIONS]
 
     for start in range(0, len(all_queries), _QUERY_ROWS):
         queries = all_queries[start : start + _QUERY_ROWS]
         low, high = np.searchsorted(line, tick[queries[[0, -1]]] + [-_WINDOW_TICKS, _WINDOW_TICKS + 1])
         others = all_others[low if side.any() else start : high]
         collisions = np.zeros((len(queries), len(others)), np.uint8)
-        for own, theirs in zip(ticks[queries].T, ticks[others].T.copy()):
+        for own, theirs in zip(counted[queries].T, counted[others].T.copy()):
             collisions += _collide(own, theirs).view(np.uint8)
         meet = _collide(tick[queries], tick[others]) & (side.any() | (rank[queries, None] < rank[others]))
         queries, others, passed = _trimmed(queries, others, meet & (collisions >= plan.min_collisions))

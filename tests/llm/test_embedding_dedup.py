@@ -65,7 +65,7 @@ def test_pairs_right_at_the_threshold_are_found_as_often_as_promised(spark):
     assert 0.95 <= sum(n_links for _, n_links, *_ in result) / 3000 < 1
 
 
-@pytest.mark.parametrize(("background", "most_fetched"), [(0, 0.2), (0.5, 0.3), (0.7, 1)])
+@pytest.mark.parametrize(("background", "most_fetched"), [(0, 0.2), (0.5, 0.3), (0.7, 0.2)])
 def test_the_job_keeps_its_recall_when_vectors_lean_one_way(spark, tmp_path, monkeypatch, background, most_fetched):
     rng = np.random.default_rng(4)
     leaning = turned(unit(np.ones((4500, 64))), math.sqrt(background), rng)
@@ -106,6 +106,13 @@ def test_odd_vectors_and_rows(spark):
     assert link_similar_vectors(table(spark, [])).isEmpty()
 
 
+def test_gaps_take_more_projections_only_while_that_parts_unrelated_vectors_from_close_ones():
+    agreements = (1 - math.acos(background) / math.pi for background in (0, 0.5, 0.7, 0.85, 0.95))
+    plans = [plan_search(10**6, 0.9, 0.999, 2048, agreement=agreement) for agreement in agreements]
+    assert [plan.n_projections for plan in plans] == [64, 64, 192, 512, 64]
+    assert len({plan.min_collisions for plan in plans}) == 1
+
+
 def test_a_thousand_times_the_vectors_need_about_five_times_the_sorted_projections():
     small, large = (plan_search(n, 0.9, 0.999, 2048) for n in (10**6, 10**9))
     assert large.cell_bits == small.cell_bits + 10 and large.n_sorted < 6 * small.n_sorted
