@@ -7,7 +7,7 @@ of repeated members the last counts. It all runs in the JVM, on variants.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
 
@@ -22,8 +22,8 @@ def decode_object(rows: DataFrame, column: str, schema: StructType) -> DataFrame
 
 def decode_value(rows: DataFrame, column: str, data_type: DataType, into: str) -> DataFrame:
     """Add the column ``into``, which is null unless the text is one JSON value of the given kind."""
-    value = computed_once(F.expr(_typed("_json", data_type)))
-    return _with_json(rows, column, data_type).withColumn(into, value).drop("_json")
+    value = F.expr(_typed("_json", data_type))
+    return _with_computed(_with_json(rows, column, data_type), into, value).drop("_json")
 
 
 def malformed_objects(rows: DataFrame, column: str) -> DataFrame:
@@ -57,7 +57,16 @@ def _with_json(rows: DataFrame, column: str, data_type: DataType) -> DataFrame:
     pair = F.expr(f"try_parse_json(concat('[', {column}, ',', {checksum}, ']'))")
     is_whole = F.expr(f"try_variant_get(_pair, '$[1]', 'bigint') = {checksum}")
     value = F.when(is_whole, F.try_variant_get("_pair", "$[0]", _shape(data_type)))
-    return rows.withColumn("_pair", computed_once(pair)).withColumn("_json", computed_once(value)).drop("_pair")
+    return _with_computed(_with_computed(rows, "_pair", pair), "_json", value).drop("_pair")
+
+
+def _with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once, and that counts towards the size which Spark expects of the rows.
+
+    Spark adds nothing for a generated column, but takes its width off when it is dropped: 2 KB for each variant.
+    Decoded tables would look many times smaller than they are, and be broadcast. So it is projected first.
+    """
+    return rows.withColumn(name, value).withColumn(name, computed_once(F.col(name)))
 
 
 def _shape(data_type: DataType) -> str:

@@ -8,11 +8,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from prospectra.operators import captures, fetching, joins, parsing, profiling
+from prospectra.operators import captures, enrichment, fetching, joins, parsing, profiling
 from prospectra.registry import JOBS
+from prospectra.schemas import PROGRAMME
+from prospectra.session import checkpoint
 from prospectra.sources.tables import read_table
 from prospectra.streaming import jobs as streaming
-from tests.support.tables import detail_url, response, write_tables
+from tests.support.tables import detail_url, document, record, response, write_tables
 
 
 def plan_of(rows, *, executed=False):
@@ -103,3 +105,21 @@ def test_a_large_sites_captures_are_confirmed_by_all_tasks_even_if_they_lie_toge
     responses = read_table(spark, data, "responses")
     per_task = captures.on_captured_sites(responses, responses).groupBy(F.spark_partition_id()).count()
     assert max(row["count"] for row in per_task.collect()) < 700
+
+
+@pytest.fixture
+def many_documents(with_settings, tmp_path):
+    """Tables whose documents take four times as much room as may be broadcast."""
+    documents = [document(n, {"verification_status": "Verified"}) for n in range(2000)]
+    data = write_tables(tmp_path / "data", enrichments=documents, detail_records=list(map(record, range(2000))))
+    stored = sum(path.stat().st_size for path in tmp_path.glob("data/enrichments.parquet/*"))
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": str(stored // 4)})
+    return data
+
+
+@pytest.mark.parametrize("member", ["*", "verification_status", "employment_data.*"])
+def test_decoding_does_not_make_documents_look_small_enough_to_broadcast(spark, many_documents, member):
+    records, documents = (read_table(spark, many_documents, name) for name in ("detail_records", "enrichments"))
+    current = enrichment.current_documents(documents, member)
+    for table in (current, checkpoint(current)):
+        assert "Broadcast" not in plan_of(joins.skew_join(records, table, PROGRAMME))
