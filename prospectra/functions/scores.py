@@ -67,6 +67,15 @@ def is_valid_entry(year: ColumnOrName, score: ColumnOrName, years: range = STAND
     return F.coalesce(is_score_year(year, years) & states_score(score), F.lit(False))
 
 
+def valid_history(history: ColumnOrName, years: range = STANDARD_RULES.years) -> Column:
+    """The valid entries of a year-to-score map as a list of numeric ``year`` and ``score``, oldest first."""
+    valid = F.filter(F.map_entries(history), lambda entry: is_valid_entry(entry["key"], entry["value"], years))
+    numeric = F.transform(
+        valid, lambda entry: F.struct(entry["key"].try_cast("int").alias("year"), number(entry["value"]).alias("score"))
+    )
+    return F.sort_array(F.coalesce(numeric, F.array()))
+
+
 def history_text(history: ColumnOrName) -> Column:
     """A year-to-score map as ``year=score;year=score``, years ascending. A null map stays null."""
     entries = F.transform(

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prospectra.functions.scores import MAX_SCORE, MIN_SCORE
+from prospectra.functions.scores import MAX_SCORE, MIN_SCORE, valid_history
 from prospectra.layout import STANDARD_RULES
 from prospectra.models.regression import clamp, fit_linear
-from prospectra.operators.scores import PER_RECORD, valid_scores
 from prospectra.session import checkpoint, run_together
 
 MIN_HISTORY = 3
@@ -20,59 +19,73 @@ def score_forecasts(offerings: DataFrame, years: range = STANDARD_RULES.years, l
     A linear model learns how far a score moves from its last value towards its recent mean, its long-run mean and
     its trend. Each model is fitted on all years before the one it predicts. Moves beyond ``largest_move`` points are
     mostly errors in the data, and count as that many so that they cannot steer the fit.
+
+    An offering's inputs come from its own row, so nothing is grouped or shuffled and a task holds one row at a time.
     """
-    examples, final = checkpoint(_examples(offerings, years, largest_move)), years[-1]
+    scored = checkpoint(offerings.select("record_id", valid_history("score_history", years).alias("_scores")))
+    examples, final = checkpoint(_examples(scored, largest_move)), years[-1]
+    has_history = F.size(_before(F.lit(final))) >= MIN_HISTORY
+
+    def fit(year: int) -> Column:
+        return F.zeroifnull(fit_linear(examples.where(f"year < {year}"), _INPUTS, "move"))
+
+    def forecast(rows: DataFrame, year: int, move: Column) -> DataFrame:
+        predicted = F.when(has_history, clamp(F.col("last_score") + move, MIN_SCORE, MAX_SCORE))
+        return _with_inputs(rows, F.lit(year), largest_move).withColumn(f"predicted_{year}", predicted)
+
+    final_move, next_move = run_together(offerings.sparkSession, lambda: fit(final), lambda: fit(final + 1))
+    # The back-test comes second, so that its last score is the one that stays.
+    forecasts = forecast(forecast(scored, final + 1, next_move), final, final_move)
+    tested = forecasts.withColumn(f"actual_{final}", F.when(has_history, _score_in(F.lit(final))))
+    results = ("last_score", f"actual_{final}", f"predicted_{final}", f"predicted_{final + 1}")
+    return tested.where(has_history).select("record_id", *results)
+
+
+def _examples(scored: DataFrame, largest_move: float) -> DataFrame:
+    """One row per offering and year with a score and enough earlier ones: the inputs, and the ``move`` it made."""
+    year = F.col("year")
+    targets = scored.select("_scores", F.explode(F.array_distinct("_scores.year")).alias("year"))
+    examples = _with_inputs(targets.where(F.size(_before(year)) >= MIN_HISTORY), year, largest_move)
+    move = clamp(_score_in(year) - F.col("last_score"), -largest_move, largest_move)
+    return examples.select("year", move.alias("move"), *_INPUTS)
+
 
-    def forecast(year: int) -> Column:
-        training = examples.where(f"year < {year} AND move IS NOT NULL")
-        move = F.zeroifnull(fit_linear(training, _INPUTS, "move"))
-        return in_year(year, clamp(F.col("last_score") + move, MIN_SCORE, MAX_SCORE)).alias(f"predicted_{year}")
+def _with_inputs(rows: DataFrame, year: Column, largest_move: float) -> DataFrame:
+    """Add ``last_score`` and the model's inputs, using only the scores before ``year``."""
+    n, last_score = F.size("_earlier"), F.try_element_at("_earlier", F.lit(-1))["score"]
 
-    def in_year(year: int, value: Column) -> Column:
-        return F.max(F.when(F.col("year") == year, value))
+    def terms(age: Column, gap: Column) -> dict[str, Column]:
+        weight = F.pow(0.6, age)
+        return dict(gap=gap, age=age, age_gap=age * gap, age_age=age * age, weight=weight, weight_gap=weight * gap)
 
-    forecasts = run_together(offerings.sparkSession, lambda: forecast(final), lambda: forecast(final + 1))
+    def add(sums: Column, entry: Column) -> Column:
+        added = terms(year - entry["year"], entry["score"] - last_score)
+        return F.struct(*((sums[name] + term).alias(name) for name, term in added.items()))
+
+    def limited(move: Column) -> Column:
+        return clamp(move, -largest_move, largest_move)
+
+    zero, sums = F.lit(0.0), F.col("_sums")
+    zeros = F.struct(*(zero.alias(name) for name in terms(zero, zero)))
+    # The least-squares line through the gaps, at age 0.
+    trend = F.try_divide(sums.gap * sums.age_age - sums.age * sums.age_gap, n * sums.age_age - sums.age * sums.age)
+    inputs = {
+        "last_score": F.when(n >= MIN_HISTORY, last_score),
+        "to_recent_mean": limited(F.try_divide(sums.weight_gap, sums.weight)),
+        "to_mean": limited(F.try_divide(sums.gap, n)),
+        # A trend through few points is mostly noise, so it counts for more as the history grows.
+        "to_trend": limited(trend) * (n / (n + 10)),
+    }
     return (
-        examples.where(f"year >= {final}")
-        .groupBy("record_id")
-        .agg(
-            in_year(final, F.col("last_score")).alias("last_score"),
-            in_year(final, F.col("actual")).alias(f"actual_{final}"),
-            *forecasts,
-        )
-        .where("last_score IS NOT NULL")
+        rows.withColumn("_earlier", _before(year))
+        .withColumn("_sums", F.aggregate("_earlier", zeros, add))
+        .withColumns(inputs)
     )
 
 
-def _examples(offerings: DataFrame, years: range, largest_move: float) -> DataFrame:
-    """One row per offering and year to predict, with inputs that use only the scores before that year."""
-    scores = valid_scores(offerings, *PER_RECORD, years=years).selectExpr(
-        "*", f"explode(sequence(greatest(score_year, {min(years[0] + MIN_HISTORY, years.stop)}), {years.stop})) AS year"
-    )
-    aged = scores.selectExpr(
-        "*", "IF(score_year < year, score, NULL) AS earlier", "IF(score_year < year, year - score_year, NULL) AS age"
-    )
-    histories = aged.groupBy(*PER_RECORD, "year").agg(
-        F.expr("count(earlier) AS n_earlier"),
-        F.expr("min_by(earlier, age) AS last_score"),
-        F.expr("sum(earlier * pow(0.6D, age)) / sum(pow(0.6D, age)) AS recent_mean"),
-        F.expr("avg(earlier) AS mean"),
-        F.expr("regr_intercept(earlier, age) AS trend"),
-        F.expr("max(IF(score_year = year, score, NULL)) AS actual"),
-    )
+def _before(year: Column) -> Column:
+    return F.filter("_scores", lambda entry: entry["year"] < year)
 
-    def from_last(value: str) -> Column:
-        return clamp(F.col(value) - F.col("last_score"), -largest_move, largest_move)
-
-    # A trend through few points is mostly noise, so it counts for more as the history grows.
-    trend_weight = F.expr("n_earlier / (n_earlier + 10)")
-    return histories.where(f"n_earlier >= {MIN_HISTORY}").select(
-        "record_id",
-        "year",
-        "last_score",
-        "actual",
-        F.when(F.isnotnull("actual"), from_last("actual")).alias("move"),
-        from_last("recent_mean").alias("to_recent_mean"),
-        from_last("mean").alias("to_mean"),
-        (from_last("trend") * trend_weight).alias("to_trend"),
-    )
+
+def _score_in(year: Column) -> Column:
+    return F.array_max(F.filter("_scores", lambda entry: entry["year"] == year)["score"])

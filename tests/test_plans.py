@@ -8,13 +8,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from prospectra.models import admission
 from prospectra.operators import captures, enrichment, fetching, joins, parsing, profiling
 from prospectra.registry import JOBS
 from prospectra.schemas import PROGRAMME
 from prospectra.session import checkpoint
 from prospectra.sources.tables import read_table
 from prospectra.streaming import jobs as streaming
-from tests.support.tables import detail_url, document, record, response, write_tables
+from tests.support.tables import detail_url, document, frame, record, response, write_tables
 
 
 def plan_of(rows, *, executed=False):
@@ -123,3 +124,13 @@ def test_decoding_does_not_make_documents_look_small_enough_to_broadcast(spark,
     current = enrichment.current_documents(documents, member)
     for table in (current, checkpoint(current)):
         assert "Broadcast" not in plan_of(joins.skew_join(records, table, PROGRAMME))
+
+
+def test_score_forecasts_neither_group_nor_shuffle_the_histories(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(admission, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    histories = ({str(year): str(100 + n * year % 17) for year in range(2018, 2025)} for n in range(9))
+    offerings = frame(spark, "detail_records", [record(n, score_history=it) for n, it in enumerate(histories)])
+    forecasts = admission.score_forecasts(offerings)
+    assert not re.search("Aggregate|Exchange|Window|Sort ", "".join([*plans, plan_of(forecasts)]))
+    assert forecasts.dropna().count() == 9
