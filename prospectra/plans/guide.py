@@ -11,7 +11,7 @@ from prospectra.operators import advice, enrichment, guide, market, publishing,
 from prospectra.operators.joins import skew_join
 from prospectra.plans.inputs import all_documents, all_records, current_offerings
 from prospectra.schemas import ENRICHMENT_DOCUMENT, PROGRAMME, PUBLISHED_FIELDS
-from prospectra.session import checkpoint, run_together
+from prospectra.session import checkpoint, measured_broadcasts, run_together
 from prospectra.sources import exports
 from prospectra.sources.outputs import OutputFolder
 from prospectra.sources.tables import read_table
@@ -104,16 +104,17 @@ def _write_guide(offerings: DataFrame, data_dir: str, folder: OutputFolder, year
         enhanced = enrichment.enhanced_records(offerings, current.join(salaries, "enrichment_id").select("*", trends))
         return checkpoint(enhanced.select("record_id", *_DOCUMENT, "future_trends"))
 
-    gates, described, factors, alternatives = run_together(
-        spark,
-        judge_quality,
-        describe,
-        lambda: guide.decision_factors(advice.pros_and_cons(records, documents)),
-        lambda: guide.similar_programs(guide.compared_alternatives(offerings, documents)),
-    )
-    links, register = read_table(spark, data_dir, "ramz_links"), read_table(spark, data_dir, "institutions")
-    published = publishing.published_offerings(offerings, links, register, "record_id", *added, years=years)
-    advised = skew_join(skew_join(published, gates, ["site"]), factors, PROGRAMME)
-    nested = advised.join(described, "record_id").join(alternatives, "record_id", "left")
-    ordered = nested.select("record_id", "site", *PUBLISHED_FIELDS, *added, *_DOCUMENT, *_ADVICE)
-    return exports.export_json(ordered, folder, "student_guide")
+    with measured_broadcasts(spark):
+        gates, described, factors, alternatives = run_together(
+            spark,
+            judge_quality,
+            describe,
+            lambda: guide.decision_factors(advice.pros_and_cons(records, documents)),
+            lambda: guide.similar_programs(guide.compared_alternatives(offerings, documents)),
+        )
+        links, register = read_table(spark, data_dir, "ramz_links"), read_table(spark, data_dir, "institutions")
+        published = publishing.published_offerings(offerings, links, register, "record_id", *added, years=years)
+        advised = skew_join(skew_join(published, gates, ["site"]), factors, PROGRAMME)
+        nested = advised.join(described, "record_id").join(alternatives, "record_id", "left")
+        ordered = nested.select("record_id", "site", *PUBLISHED_FIELDS, *added, *_DOCUMENT, *_ADVICE)
+        return exports.export_json(ordered, folder, "student_guide")

@@ -52,7 +52,23 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
         yield
     finally:
         with _settings_lock:
-            spark.conf.set(name, _earlier_values[spark, name].pop())
+            if (earlier := _earlier_values[spark, name].pop()) is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, earlier)
+
+
+@contextmanager
+def measured_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Let the actions in the block broadcast a table only once Spark has measured it to be under the session's limit.
+
+    Estimates start from the size of compressed files and count every text as 20 bytes. Tables that pass by them can
+    take dozens of times the limit on the driver, which holds all the broadcasts of a job at once.
+    """
+    estimated, measured = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    limit = spark.conf.get(measured) or spark.conf.get(estimated)
+    with temporary_setting(spark, measured, limit), temporary_setting(spark, estimated, "-1"):
+        yield
 
 
 def shared_folder(spark: SparkSession) -> str:

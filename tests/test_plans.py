@@ -13,6 +13,7 @@ from prospectra.operators import captures, enrichment, fetching, joins, parsing,
 from prospectra.registry import JOBS
 from prospectra.schemas import PROGRAMME
 from prospectra.session import checkpoint
+from prospectra.sources.outputs import StoredTable
 from prospectra.sources.tables import read_table
 from prospectra.streaming import jobs as streaming
 from tests.support.tables import detail_url, document, frame, record, response, write_tables
@@ -134,3 +135,23 @@ def test_score_forecasts_neither_group_nor_shuffle_the_histories(spark, monkeypa
     forecasts = admission.score_forecasts(offerings)
     assert not re.search("Aggregate|Exchange|Window|Sort ", "".join([*plans, plan_of(forecasts)]))
     assert forecasts.dropna().count() == 9
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of all rows that are checkpointed or written during the test, before they run."""
+    plans, frames = [], type(spark.range(0))
+    keep, write = frames.checkpoint, StoredTable._write
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: plans.append(plan_of(rows)) or keep(rows))
+    monkeypatch.setattr(StoredTable, "_write", lambda it, rows, to: plans.append(plan_of(rows)) or write(it, rows, to))
+    return plans
+
+
+def test_the_guide_broadcasts_nothing_on_an_estimate_and_restores_the_settings(spark, tmp_path, stored_plans):
+    names = dict(university="U", institution="I", specialization="Law")
+    data = write_tables(tmp_path, detail_records=[record(1, cutoff="100", **names)], enrichments=[document(1, {})])
+    limits = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = list(map(spark.conf.get, limits))
+    assert JOBS["publish_student_guide"](spark, data).count() == 1
+    assert stored_plans and not any("Broadcast" in plan for plan in stored_plans)
+    assert list(map(spark.conf.get, limits)) == before
