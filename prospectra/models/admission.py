@@ -13,7 +13,9 @@ MIN_HISTORY = 3
 _INPUTS = ("to_recent_mean", "to_mean", "to_trend")
 
 
-def score_forecasts(offerings: DataFrame, years: range = STANDARD_RULES.years, largest_move: float = 30) -> DataFrame:
+def score_forecasts(
+    offerings: DataFrame, years: range = STANDARD_RULES.years, largest_move: float = 30, *, keep_all: bool = False
+) -> DataFrame:
     """A back-test on the last of ``years`` and a forecast of the next, for offerings with enough earlier scores.
 
     A linear model learns how far a score moves from its last value towards its recent mean, its long-run mean and
@@ -21,8 +23,10 @@ def score_forecasts(offerings: DataFrame, years: range = STANDARD_RULES.years, l
     mostly errors in the data, and count as that many so that they cannot steer the fit.
 
     An offering's inputs come from its own row, so nothing is grouped or shuffled and a task holds one row at a time.
+    With ``keep_all``, every offering stays with all its columns, and those with too few scores get nulls.
     """
-    scored = checkpoint(offerings.select("record_id", valid_history("score_history", years).alias("_scores")))
+    kept = offerings.columns if keep_all else ["record_id"]
+    scored = checkpoint(offerings.select(*kept, valid_history("score_history", years).alias("_scores")))
     examples, final = checkpoint(_examples(scored, largest_move)), years[-1]
     has_history = F.size(_before(F.lit(final))) >= MIN_HISTORY
 
@@ -38,7 +42,7 @@ def score_forecasts(offerings: DataFrame, years: range = STANDARD_RULES.years, l
     forecasts = forecast(forecast(scored, final + 1, next_move), final, final_move)
     tested = forecasts.withColumn(f"actual_{final}", F.when(has_history, _score_in(F.lit(final))))
     results = ("last_score", f"actual_{final}", f"predicted_{final}", f"predicted_{final + 1}")
-    return tested.where(has_history).select("record_id", *results)
+    return (tested if keep_all else tested.where(has_history)).select(*kept, *results)
 
 
 def _examples(scored: DataFrame, largest_move: float) -> DataFrame:

@@ -1,5 +1,6 @@
 """Enrichment documents: employment, careers, location and images for each programme."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from operator import add
@@ -50,14 +51,17 @@ def documents_without_record(enrichments: DataFrame, records: DataFrame) -> Data
     return decode_object(strays, "payload", StructType()).where("well_formed").select(*enrichments.columns)
 
 
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """The version of each programme's document that was received last."""
-    return last_per_key(versions, PROGRAMME, ["received_at", "enrichment_id"])
+def newest_versions(versions: DataFrame, partitioned_by: Sequence[Column] = ()) -> DataFrame:
+    """The version of each programme's document that was received last.
 
+    Versions that are ``partitioned_by`` values which follow from their programme are not shuffled again.
+    """
+    return last_per_key(versions, [*partitioned_by, *PROGRAMME], ["received_at", "enrichment_id"])
 
-def current_documents(enrichments: DataFrame, *members: str) -> DataFrame:
+
+def current_documents(enrichments: DataFrame, *members: str, partitioned_by: Sequence[Column] = ()) -> DataFrame:
     """Each programme's newest well-formed document, with the named members."""
-    return newest_versions(documents(enrichments, *members))
+    return newest_versions(documents(enrichments, *members), partitioned_by)
 
 
 def employment_rate(months: int = 12) -> Column:
@@ -139,12 +143,21 @@ def overdue_programmes(records: DataFrame, enrichments: DataFrame, report_date:
     return overdue.select(*PROGRAMME, "reason", "enrichment_id", age_days)
 
 
-def enhanced_records(offerings: DataFrame, current: DataFrame) -> DataFrame:
-    """Each offering with its document's sections nested, ``n_images`` and ``data_completeness`` out of 100."""
+def filled_fields() -> Column:
+    """How many of its page fields a record has."""
+    return _count_true(list(map(is_filled, PAGE_FIELDS)))
+
+
+def enhanced_records(offerings: DataFrame, current: DataFrame, n_filled: str | None = None) -> DataFrame:
+    """Each offering with its document's sections nested, ``n_images`` and ``data_completeness`` out of 100.
+
+    Offerings that no longer carry all page fields have their :func:`filled_fields` in the column named ``n_filled``.
+    """
     n_images = reduce(add, map(size_or_zero, IMAGE_LISTS))
     joined = skew_join(offerings, current, PROGRAMME).withColumn("n_images", n_images)
-    items = [*map(is_filled, PAGE_FIELDS), F.col("n_images") > 0, *map(F.isnotnull, DOCUMENT_SECTIONS)]
-    return joined.withColumn("data_completeness", (_count_true(items) * 100 / len(items)).cast("int"))
+    items = [F.col("n_images") > 0, *map(F.isnotnull, DOCUMENT_SECTIONS)]
+    n_present = (F.col(n_filled) if n_filled else filled_fields()) + _count_true(items)
+    return joined.withColumn("data_completeness", (n_present * 100 / (len(PAGE_FIELDS) + len(items))).cast("int"))
 
 
 def enhanced_summary(enhanced: DataFrame) -> DataFrame:
@@ -164,9 +177,12 @@ def enhanced_summary(enhanced: DataFrame) -> DataFrame:
 
 def group_completeness(offerings: DataFrame, enrichments: DataFrame) -> DataFrame:
     """For each offering and field group, how many items it should have and how many it has."""
-    enhanced = enhanced_records(offerings, current_documents(enrichments, *IMAGE_LISTS, *DOCUMENT_SECTIONS))
+    # The fields are judged before the join, so that it moves flags and not texts.
+    essential = {f"has_{field}": is_filled(field) for field in ESSENTIAL_FIELDS}
+    current = current_documents(enrichments, *IMAGE_LISTS, *DOCUMENT_SECTIONS)
+    enhanced = enhanced_records(offerings.withColumns(essential), current)
     groups = {
-        "essential": [is_filled(field) for field in ESSENTIAL_FIELDS],
+        "essential": list(map(F.col, essential)),
         "enhanced": [F.isnotnull("location_details"), F.isnotnull("program_details")],
         "visual": [F.col("n_images") > 0],
         "career": [F.isnotnull("employment_data"), F.isnotnull("career_paths")],

@@ -13,8 +13,11 @@ from prospectra.schemas import PROGRAMME
 from prospectra.session import checkpoint
 
 
-def compared_alternatives(offerings: DataFrame, enrichments: DataFrame) -> DataFrame:
-    """Each offering's nearest alternatives, with the factors on which they are better, worse or cannot be compared."""
+def compared_alternatives(offerings: DataFrame, enrichments: DataFrame, *kept: str) -> DataFrame:
+    """Each offering's nearest alternatives, with the factors on which they are better, worse or cannot be compared.
+
+    The ``kept`` columns are those of the offering itself.
+    """
     # On each of these, more is better.
     merits = {
         "capacity": seats(),
@@ -25,9 +28,9 @@ def compared_alternatives(offerings: DataFrame, enrichments: DataFrame) -> DataF
     }
     described = skew_join(offerings, current_documents(enrichments, RATE, f"{TRAINING}.*", f"{CITY}.*"), PROGRAMME)
     fields = F.struct("university", "institution", *(merit.alias(name) for name, merit in merits.items()))
-    facts = checkpoint(described.select("record_id", fields.alias("own")))
+    facts = checkpoint(described.select(*kept, "record_id", fields.alias("own")))
     pairs = skew_join(nearest_alternatives(offerings), facts, ["record_id"], "inner")
-    pairs = skew_join(pairs, facts.toDF("other_record_id", "other"), ["other_record_id"], "inner")
+    pairs = skew_join(pairs, facts.drop(*kept).toDF("other_record_id", "other"), ["other_record_id"], "inner")
 
     signs = {name: f"int(other.{name} > own.{name}) - int(other.{name} < own.{name})" for name in merits}
     signs["competition"] = "int(admission_difficulty = 'Lower') - int(admission_difficulty = 'Higher')"
@@ -37,6 +40,7 @@ def compared_alternatives(offerings: DataFrame, enrichments: DataFrame) -> DataF
         return f"concat_ws(',', {', '.join(chosen)})"
 
     return pairs.selectExpr(
+        *kept,
         "record_id",
         "position",
         "other_record_id",
@@ -56,9 +60,10 @@ def decision_factors(assessed: DataFrame) -> DataFrame:
     return assessed.groupBy(*PROGRAMME).agg(F.struct(*sides).alias("decision_factors"))
 
 
-def similar_programs(compared: DataFrame) -> DataFrame:
-    """Each offering's few :func:`compared_alternatives` as one section."""
-    return compared.groupBy("record_id").agg(_listed(F.struct(*compared.columns[1:])).alias("similar_programs"))
+def similar_programs(compared: DataFrame, *kept: str) -> DataFrame:
+    """Each offering's few :func:`compared_alternatives` as one section, beside its ``kept`` columns."""
+    alternative = F.struct(*compared.drop(*kept, "record_id").columns)
+    return compared.groupBy(*kept, "record_id").agg(_listed(alternative).alias("similar_programs"))
 
 
 def salary_projections(projected: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prospectra.session import shuffle_partitions
+from prospectra.session import shuffle_partitions, spread
 
 # At most this many keys are salted, which bounds their broadcast. Any other key holds under 0.1% of the rows.
 _MAX_HOT_KEYS = 1000
@@ -29,6 +29,12 @@ def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str =
     return rows.join(table, ["_hash", *keys], how).drop("_hash")
 
 
+def together_unless_hot(rows: DataFrame, keys: Sequence[Column | str], hot_rows: int = _HOT_ROWS) -> DataFrame:
+    """The rows partitioned by ``keys``, or left as they are if any key has more than ``hot_rows`` of them."""
+    hot_keys = rows.groupBy(*keys).count().where(F.col("count") > hot_rows)
+    return spread(rows, *keys) if hot_keys.isEmpty() else rows
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group without bringing the group together. Null keys get nulls."""
     return skew_join(rows, rows.groupBy(*keys).agg(*totals), keys)

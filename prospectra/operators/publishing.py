@@ -11,6 +11,7 @@ from prospectra.operators.joins import skew_join
 from prospectra.operators.ranking import last_per_key
 from prospectra.operators.scores import checked_scores
 from prospectra.schemas import OFFERING, PUBLISHED_FIELDS
+from prospectra.session import checkpoint, spread
 
 REQUIRED_FIELDS = ("university", "institution", "specialization")
 
@@ -30,9 +31,18 @@ PUBLISHED_NAMES = {
 
 
 def published_offerings(
-    offerings: DataFrame, links: DataFrame, register: DataFrame, *kept: str, years: range = STANDARD_RULES.years
+    offerings: DataFrame,
+    links: DataFrame,
+    register: DataFrame,
+    *kept: str,
+    years: range = STANDARD_RULES.years,
+    partition_by: Column | None = None,
 ) -> DataFrame:
-    """The complete offerings with any ``kept`` columns, ``site`` and the 14 fields. Historical scores stay text."""
+    """The complete offerings with any ``kept`` columns, ``site`` and the 14 fields. Historical scores stay text.
+
+    With ``partition_by``, which is never null, links and universities are looked up at once by their keys alone, and
+    whole rows are shuffled only by that value. Each offering needs a ``record_id`` of its own for this.
+    """
     link_key = ["ramz_url", "bac_type"]
     named_links = links.selectExpr("link_id", "url AS ramz_url", "bac_text AS bac_type", "ramz_id", "bac_value")
     newest_links = last_per_key(named_links, link_key, ["link_id"])
@@ -44,7 +54,16 @@ def published_offerings(
     complete = offerings.where(F.isnull(_missing_field())).withColumns(
         {"university_key": name_key("university"), "historical_scores": F.coalesce(scores, F.create_map())}
     )
-    identified = skew_join(skew_join(complete, newest_links, link_key), universities, ["site", "university_key"])
+
+    def identify(rows: DataFrame) -> DataFrame:
+        return skew_join(skew_join(rows, newest_links, link_key), universities, ["site", "university_key"])
+
+    if partition_by is None:
+        identified = identify(complete)
+    else:
+        key, part = ["_part", "record_id"], {"_part": partition_by}
+        ids = checkpoint(identify(complete.withColumns(part)).select(*key, "ramz_id", "bac_value", "university_id"))
+        identified = spread(complete, partition_by).withColumns(part).join(ids, key, "left")
     return identified.withColumnsRenamed(PUBLISHED_NAMES).select(*kept, "site", *PUBLISHED_FIELDS)
 
 
@@ -53,6 +72,12 @@ def incomplete_offerings(offerings: DataFrame) -> DataFrame:
     return offerings.withColumn("reason", _missing_field()).where("reason IS NOT NULL")
 
 
+def kept_only_if_incomplete(records: DataFrame, *fields: str) -> DataFrame:
+    """Null the fields in complete records. The others stay whole for :func:`incomplete_offerings`."""
+    judged = records.withColumn("_incomplete", F.isnotnull(_missing_field()))
+    return judged.withColumns({it: F.when(F.col("_incomplete"), F.col(it)) for it in fields}).drop("_incomplete")
+
+
 def dropped_scores(offerings: DataFrame, years: range = STANDARD_RULES.years) -> DataFrame:
     """The history entries that published offerings lose, with the ``reason``."""
     return invalid_scores(offerings.where(F.isnull(_missing_field())), years)

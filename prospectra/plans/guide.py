@@ -8,10 +8,11 @@ from prospectra.layout import REVISED_RULES, STANDARD_RULES, SiteRules
 from prospectra.models import admission, careers
 from prospectra.models.regression import error_report
 from prospectra.operators import advice, enrichment, guide, market, publishing, scores
-from prospectra.operators.joins import skew_join
+from prospectra.operators.joins import skew_join, together_unless_hot
+from prospectra.operators.records import current_records
 from prospectra.plans.inputs import all_documents, all_records, current_offerings
 from prospectra.schemas import ENRICHMENT_DOCUMENT, PROGRAMME, PUBLISHED_FIELDS
-from prospectra.session import checkpoint, measured_broadcasts, run_together
+from prospectra.session import checkpoint, measured_broadcasts, reused_partitions, run_together, spread
 from prospectra.sources import exports
 from prospectra.sources.outputs import OutputFolder
 from prospectra.sources.tables import read_table
@@ -19,6 +20,12 @@ from prospectra.sources.tables import read_table
 _DOCUMENT = ("enrichment_id", *ENRICHMENT_DOCUMENT.names, "data_completeness")
 _ADVICE = ("decision_factors", "similar_programs", "future_trends", "failed_gates")
 
+# The column that a record's parts are brought together by. A programme has at most one offering per track.
+_PROGRAMME_HASH = "programme_hash"
+
+# The guide neither shows nor compares these fields.
+_UNUSED = ("address", "phone", "specializations", "conditions", "study_duration", "extraction_timestamp")
+
 
 def compare_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say on which of six factors each offering's three nearest alternatives are better or worse than it."""
@@ -50,7 +57,7 @@ def publish_student_guide(
     completeness and verification targets; the records of a site that fails stay, and name the gates.
     ``incomplete_records`` and ``malformed_documents`` hold what was left out, with the reason.
     """
-    offerings = checkpoint(current_offerings(spark, data_dir))
+    offerings = checkpoint(current_records(_lean(all_records(spark, data_dir))))
     return guide.guide_summary(_write_guide(offerings, data_dir, OutputFolder(spark, out_dir), rules.years))
 
 
@@ -65,56 +72,82 @@ def annual_score_update(
     ``backtest_error``, which sets the model's error beside that of repeating the previous score.
     """
     folder, records, final = OutputFolder(spark, out_dir), all_records(spark, data_dir), years[-1]
-    merged = checkpoint(scores.with_merged_histories(current_offerings(spark, data_dir), records, years))
     names = {f"predicted_{final}": "predicted_final", f"predicted_{final + 1}": "predicted_next"}
-    forecasts = checkpoint(admission.score_forecasts(merged, years).withColumnsRenamed(names))
-    offerings = merged.join(forecasts.select("record_id", *names.values()), "record_id", "left")
-    added = ("n_recovered", *names.values())
+    # The records of a programme repeat most of their texts, so they compress well when they travel together.
+    together = together_unless_hot(_lean(records), PROGRAMME)
+    with measured_broadcasts(spark), reused_partitions(spark):
+        merged = scores.with_merged_histories(current_records(together), together, years)
+        forecasts = admission.score_forecasts(merged, years, keep_all=True).withColumnsRenamed(names)
+    offerings, added = forecasts.drop("last_score", f"actual_{final}"), ("n_recovered", *names.values())
     written, _ = run_together(
         spark,
-        lambda: _write_guide(checkpoint(offerings), data_dir, folder, years, *added),
+        lambda: _write_guide(offerings, data_dir, folder, years, *added),
         lambda: folder.save("invalid_scores", publishing.invalid_scores(records, years)),
     )
     published = forecasts.join(written, "record_id", "left_semi")
-    folder.save("backtest_error", error_report(published, f"actual_{final}", "predicted_final", "last_score"))
+    with measured_broadcasts(spark):
+        folder.save("backtest_error", error_report(published, f"actual_{final}", "predicted_final", "last_score"))
     history = history_text("historical_scores").alias("historical_scores")
     return written.select("record_id", "enrichment_id", history, *added)
 
 
+def _lean(records: DataFrame) -> DataFrame:
+    """Count each record's page fields as ``n_filled``, so that the unused ones need not be shuffled."""
+    return publishing.kept_only_if_incomplete(records.withColumn("n_filled", enrichment.filled_fields()), *_UNUSED)
+
+
 def _write_guide(offerings: DataFrame, data_dir: str, folder: OutputFolder, years: range, *added: str) -> DataFrame:
     """Write the guide, with the ``added`` columns of the offerings, and its side tables. Returns what reads back."""
     spark = offerings.sparkSession
     records, documents = all_records(spark, data_dir), all_documents(spark, data_dir)
+    programme, key = F.xxhash64(*PROGRAMME), [_PROGRAMME_HASH, "record_id"]
+    keyed = offerings.withColumn(_PROGRAMME_HASH, programme)
 
     def judge_quality() -> DataFrame:
         completeness = enrichment.completeness_verdicts(enrichment.group_completeness(offerings, documents))
         verification = enrichment.verification_verdicts(offerings, documents)
         results, *_ = folder.save_all(
             quality_results=guide.quality_results(completeness, verification, enrichment.VERIFIED_TARGET),
-            incomplete_records=publishing.incomplete_offerings(offerings),
+            incomplete_records=publishing.incomplete_offerings(offerings.drop("n_filled")),
             malformed_documents=enrichment.malformed_documents(documents),
         )
-        return guide.failed_gates(results)
+        return checkpoint(skew_join(keyed, guide.failed_gates(results), ["site"]).select(*key, "failed_gates"))
 
-    def describe() -> DataFrame:
+    def foresee() -> DataFrame:
         salaries = guide.salary_projections(project_salaries(spark, data_dir))
         outlooks = guide.industry_outlook(careers.demand_forecasts(documents))
-        current = enrichment.current_documents(documents, "*").join(outlooks, list(PROGRAMME), "left")
+        projected = documents.select("enrichment_id", *PROGRAMME).distinct().join(salaries, "enrichment_id")
         trends = F.struct("salary_projections", "industry_outlook").alias("future_trends")
-        enhanced = enrichment.enhanced_records(offerings, current.join(salaries, "enrichment_id").select("*", trends))
-        return checkpoint(enhanced.select("record_id", *_DOCUMENT, "future_trends"))
+        return checkpoint(projected.join(outlooks, list(PROGRAMME), "left").select(*PROGRAMME, trends))
+
+    def compare() -> DataFrame:
+        compared = checkpoint(guide.compared_alternatives(keyed, documents, _PROGRAMME_HASH))
+        return guide.similar_programs(spread(compared, _PROGRAMME_HASH), _PROGRAMME_HASH)
+
+    def publish() -> DataFrame:
+        links, register = read_table(spark, data_dir, "ramz_links"), read_table(spark, data_dir, "institutions")
+        kept = ("record_id", "n_filled", *added)
+        rows = publishing.published_offerings(offerings, links, register, *kept, years=years, partition_by=programme)
+        return rows.withColumn(_PROGRAMME_HASH, programme)
+
+    def describe() -> DataFrame:
+        together = together_unless_hot(documents, [programme])
+        return enrichment.current_documents(together, "*", partitioned_by=[programme])
 
     with measured_broadcasts(spark):
-        gates, described, factors, alternatives = run_together(
+        published, current, gates, alternatives, trends, factors = run_together(
             spark,
-            judge_quality,
+            publish,
             describe,
-            lambda: guide.decision_factors(advice.pros_and_cons(records, documents)),
-            lambda: guide.similar_programs(guide.compared_alternatives(offerings, documents)),
+            judge_quality,
+            compare,
+            foresee,
+            lambda: checkpoint(guide.decision_factors(advice.pros_and_cons(records, documents))),
         )
-        links, register = read_table(spark, data_dir, "ramz_links"), read_table(spark, data_dir, "institutions")
-        published = publishing.published_offerings(offerings, links, register, "record_id", *added, years=years)
-        advised = skew_join(skew_join(published, gates, ["site"]), factors, PROGRAMME)
-        nested = advised.join(described, "record_id").join(alternatives, "record_id", "left")
-        ordered = nested.select("record_id", "site", *PUBLISHED_FIELDS, *added, *_DOCUMENT, *_ADVICE)
-        return exports.export_json(ordered, folder, "student_guide")
+        # Each part moves once, and a programme's sections are copied to its offerings only where they are written.
+        with reused_partitions(spark):
+            own = published.join(gates, key, "left").join(alternatives, key, "left")
+            advised = skew_join(skew_join(own, factors, PROGRAMME), trends, PROGRAMME)
+            nested = enrichment.enhanced_records(advised, current, "n_filled")
+            ordered = nested.select("record_id", "site", *PUBLISHED_FIELDS, *added, *_DOCUMENT, *_ADVICE)
+            return exports.export_json(ordered, folder, "student_guide")

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -71,6 +71,16 @@ def measured_broadcasts(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def reused_partitions(spark: SparkSession) -> Iterator[None]:
+    """Let the joins that run in the block leave rows in place that are partitioned by only some of the join's keys.
+
+    Spark cannot split such a join, so compute beforehand whatever is joined by a key that may be hot.
+    """
+    with temporary_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+        yield
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
     context = spark.sparkContext
@@ -128,7 +138,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle by ``keys``, or evenly without any, into partitions that Spark does not merge afterwards.
 
     Adaptive execution merges partitions by their bytes, which misjudges rows that are about to be multiplied or to

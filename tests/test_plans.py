@@ -155,3 +155,22 @@ def test_the_guide_broadcasts_nothing_on_an_estimate_and_restores_the_settings(s
     assert JOBS["publish_student_guide"](spark, data).count() == 1
     assert stored_plans and not any("Broadcast" in plan for plan in stored_plans)
     assert list(map(spark.conf.get, limits)) == before
+
+
+def test_the_yearly_update_shuffles_whole_records_twice_and_whole_documents_once(spark, tmp_path, stored_plans):
+    names = dict(university="U", institution="I", specialization="Law", score_history={"2024": "100"})
+    data = write_tables(tmp_path, detail_records=[record(1, cutoff="100", **names)], enrichments=[document(1, {})])
+    assert JOBS["annual_score_update"](spark, data).count() == 1
+    merging, (writing,) = stored_plans[0], [it for it in stored_plans if "failed_gates" in it and "future_trends" in it]
+    # The records and their histories; then the records and their six other parts.
+    assert (merging.count("Exchange"), writing.count("Exchange")) == (2, 7)
+
+
+def test_rows_are_not_brought_together_if_that_would_put_a_hot_key_into_one_task(spark):
+    rows = spark.range(0, 100, 1, 4).selectExpr("id % 2 AS key")
+
+    def tasks_per_key(hot_rows):
+        placed = joins.together_unless_hot(rows, ["key"], hot_rows).select("key", F.spark_partition_id())
+        return len(set(placed.collect())) / 2
+
+    assert (tasks_per_key(50), tasks_per_key(49)) == (1, 4)
